@@ -46,5 +46,5 @@ def paged_confirmations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 
 def _confirmations(spark: SparkSession, data_dir: str, run: Run, product: str, kind: str) -> DataFrame:
     items = run_items(read_feed(spark, data_dir), run).where(F.col("product") == product)
-    messages = compose_messages(items, read_templates(spark, data_dir)).where(F.col("kind") == kind)
+    messages = compose_messages(items, {kind: read_templates(spark, data_dir)[kind]}).where(F.col("kind") == kind)
     return messages.select(*INVESTOR, "to_address", "subject", "body_html", "n_items", "client_pos")

@@ -7,6 +7,7 @@ from foliopost.operators.selection import purchase_extract
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.partitioned import export_dated
 from foliopost.sinks.scratch import new_folder
+from foliopost.sinks.spreadsheet import export_text
 from foliopost.sources.feed import read_clients, read_feed, read_transactions
 
 
@@ -24,6 +25,14 @@ def merged_lumpsum_export(
     return export_dated(joins.merged_lumpsums(read_feed(spark, data_dir), run), f"{out}/merged_lumpsums", run.day)
 
 
+def merged_export(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
+    """Store both merged tables as text in ``out/spreadsheets``, for each account's staff, and return them stacked."""
+    out, book = f"{out or new_folder(spark, 'merged')}/spreadsheets", read_feed(spark, data_dir)
+    sips = export_text(joins.merged_sips(book, run), f"{out}/merged_sips", run.day)
+    lumpsums = export_text(joins.merged_lumpsums(book, run), f"{out}/merged_lumpsums", run.day)
+    return sips.unionByName(lumpsums, allowMissingColumns=True)
+
+
 def drop_placeholder(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The week's merged purchases without the empty row that can head an account's table."""
     purchases = purchase_extract(read_transactions(spark, data_dir), run)

@@ -20,7 +20,8 @@ def investor_segments(spark: SparkSession, data_dir: str, segments: int = 4, see
         .groupBy(*CLIENT)
         .agg(F.count("*").alias("n_purchases"), total("amount").alias("total"))
     )
-    if clients.isEmpty():
+    # K-means fails unless there are at least two different points.
+    if len(clients.select("n_purchases", "total").distinct().take(2)) < 2:
         return clients.withColumn("segment", F.lit(0).cast("long"))
     points = clients.withColumns({"often": F.log("n_purchases"), "much": F.log(F.col("total") / F.col("n_purchases"))})
     stages = [

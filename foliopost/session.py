@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Listing those folders is quick, and a task per folder would cost more than the listing.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # One job has more stages than the default cache holds generated classes, and its tables share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

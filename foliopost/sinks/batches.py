@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from foliopost.folders import MARK_SUCCESS, written_folders
+from foliopost.folders import MARK_SUCCESS, escape_glob, written_folders
 
 
 class BatchTable:
@@ -35,7 +35,7 @@ class BatchTable:
         """Store one batch and return it as read back."""
         folder = f"{self.path}/batch={batch}"
         rows.select(*self.schema.names).write.options(**MARK_SUCCESS).parquet(folder, mode="overwrite")
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(escape_glob(folder))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it stood before some batch."""
@@ -46,7 +46,7 @@ class BatchTable:
         if not batches:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        folders = (f"{self.path}/batch={batch}" for batch in batches)
+        folders = (f"{escape_glob(self.path)}/batch={batch}" for batch in batches)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 

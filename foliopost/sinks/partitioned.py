@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from foliopost.folders import MARK_SUCCESS, exists, source_file
+from foliopost.folders import MARK_SUCCESS, escape_glob, exists, source_file
 
 BY_ACCOUNT = ("account",)
 
@@ -32,7 +32,7 @@ def replace_periods(rows: DataFrame, path: str, period: str) -> None:
         # Replacing partitions would miss the accounts that have no rows left in a covered period.
         covered = rows.select(*keys).distinct()
         folder = F.regexp_replace(source_file(), "/[^/]*$", "").alias("folder")
-        stored = spark.read.schema(rows.schema).parquet(path).select(*keys, folder).distinct()
+        stored = spark.read.schema(rows.schema).parquet(escape_glob(path)).select(*keys, folder).distinct()
         for emptied in stored.join(covered, period, "left_semi").join(covered, keys, "left_anti").toLocalIterator():
             rows.drop(*keys).limit(0).write.parquet(emptied.folder, mode="overwrite")
     replace_partitions(rows, path, keys)
@@ -40,8 +40,11 @@ def replace_periods(rows: DataFrame, path: str, period: str) -> None:
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written table. The declared schema keeps account ``007`` from being read as the number 7."""
-    rows = spark.read.schema(schema).parquet(path).select(*schema.names)
-    # A folder name can't tell empty text from null, and an account is never null.
+    return restore_account(spark.read.schema(schema).parquet(escape_glob(path)).select(*schema.names))
+
+
+def restore_account(rows: DataFrame) -> DataFrame:
+    """Undo the one loss in filing by account: a folder name can't tell empty text from null, which no account is."""
     return rows.withColumn("account", F.coalesce("account", F.lit("")))
 
 

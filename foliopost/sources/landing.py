@@ -90,7 +90,8 @@ def read_exports(spark: SparkSession, root: str, chosen: DataFrame) -> DataFrame
 
 def _load(reader: DataFrameReader, root: str, ending: str, paths: list[str] | None) -> DataFrame:
     places = [root] if paths is None else [f"{root}/{path}" for path in paths]
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}").load([*map(escape_glob, places)])
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}").load([*map(escape_glob, places)])
+    return files.where(_relative_path().startswith(_PREFIX))
 
 
 def _relative_path() -> Column:

@@ -31,9 +31,10 @@ def read_sheet(content: bytes) -> dict[int, list[str | None]]:
     rows: dict[int, list[str | None]] = {}
     try:
         for row, column, text in _cells(_workbook_stream(content)):
-            cells = rows.setdefault(row, [])
-            cells.extend([None] * (column + 1 - len(cells)))
-            cells[column] = text
+            if text:
+                cells = rows.setdefault(row, [])
+                cells.extend([None] * (column + 1 - len(cells)))
+                cells[column] = text
     except (StructError, LookupError, OverflowError) as error:
         raise ValueError("the workbook is damaged or cut off") from error
     return rows

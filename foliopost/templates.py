@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from html import escape
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,21 @@ class Template:
 Templates = Mapping[str, Template]
 
 
+def plain_templates(sender_name: str, sender_address: str) -> Templates:
+    """Short default wording, for distributors without a table of their own templates."""
+    plan = "{scheme}<br>Starts on {start_date}, with ₹{amount} per instalment</p>"
+    wording = {
+        "sip_single": ("Your new SIP", "We have registered this plan for you.", "<p>" + plan),
+        "sip_digest": ("Your new SIPs", "We have registered these plans for you.", "<p>{n}. " + plan),
+        "lumpsum": ("Your investment", "We have placed these purchases for you.", "<p>{n}. {scheme}<br>₹{amount}</p>"),
+    }
+    closing = f"<p>Please reply if anything looks wrong.</p><p>{escape(sender_name)}</p>"
+    return {
+        kind: Template(kind, sender_name, sender_address, subject, f"<p>Hello {{investor}},</p><p>{lead}</p>", item, closing)
+        for kind, (subject, lead, item) in wording.items()
+    }
+
+
 def by_kind(templates: Templates, text: Callable[[Template], Column | str]) -> Column:
     """Text from the template that a row's ``kind`` column names."""
     return F.coalesce(*(F.when(F.col("kind") == kind, text(template)) for kind, template in templates.items()))
