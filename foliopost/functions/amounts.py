@@ -8,7 +8,7 @@ from foliopost.functions.text import ColumnOrName, as_column, is_blank
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
-_NUMBER = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
+_NUMBER = r"\A *-?[0-9]{1,15}(?:\.[0-9]+)? *\z"
 
 
 def parse_amount(cell: ColumnOrName) -> Column:
@@ -16,8 +16,8 @@ def parse_amount(cell: ColumnOrName) -> Column:
 
     A blank cell is 0, so null always means unreadable text.
     """
-    digits = F.trim(F.replace(cell, F.lit(",")))
-    return F.when(is_blank(cell), "0").when(digits.rlike(_NUMBER), digits).cast(AMOUNT)
+    digits = F.replace(cell, F.lit(","))
+    return F.when(digits.rlike(_NUMBER), digits).when(is_blank(cell), "0").cast(AMOUNT)
 
 
 def format_amount(amount: ColumnOrName) -> Column:

@@ -11,10 +11,11 @@ SECONDS_PER_DAY = 24 * 3600
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-_DAY = r"\A(?<day>[0-9]{1,2})"
-_YEAR_AND_TIME = r"(?<year>(?!0000)[0-9]{4})(?<time> (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?\z"
-_NUMERIC_DATE = _DAY + r"(?<mark>[-/])(?<month>[0-9]{1,2})\k<mark>" + _YEAR_AND_TIME
-_NAMED_DATE = _DAY + f"-(?i:{'|'.join(_MONTHS)})-" + _YEAR_AND_TIME
+_YEAR_AND_TIME = r"(?!0000)([0-9]{4})( (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
+_USUAL_DATE = rf"\A[0-9][0-9]-[0-9][0-9]-{_YEAR_AND_TIME}\z"
+# The groups are the day, the month, the year and the time.
+_NUMERIC_DATE = rf"\A *([0-9][0-9]?)(?=-[0-9]+-|/[0-9]+/).([0-9][0-9]?)[-/]{_YEAR_AND_TIME} *\z"
+_NAMED_DATE = rf"\A *([0-9][0-9]?)-(?i)({'|'.join(_MONTHS)})-{_YEAR_AND_TIME} *\z"
 
 
 def moment(value: date) -> Column:
@@ -31,14 +32,20 @@ def parse_dayfirst(cell: ColumnOrName) -> Column:
     """Read ``d-M-yyyy``, ``d/M/yyyy`` or ``d-MMM-yyyy``, with an optional ``H:mm`` or ``H:mm:ss``.
 
     Anything else, and any impossible date, gives null; a month-first reading is never tried. The text is checked and
-    rearranged for a plain cast, because trying several formats in turn costs a JVM exception for each miss.
+    rearranged for a plain cast, because trying several formats in turn costs a JVM exception for each miss. Most cells
+    are ``dd-MM-yyyy``, whose parts lie at fixed places.
     """
-    text = F.trim(cell)
-    month_name = F.lower(F.split_part(text, F.lit("-"), F.lit(2)))
-    month = F.find_in_set(month_name, F.lit(",".join(_MONTHS))).cast("string")
-    numeric = F.regexp_replace(text, _NUMERIC_DATE, "${year}-${month}-${day}${time}")
-    named = F.replace(F.regexp_replace(text, _NAMED_DATE, "${year}-M-${day}${time}"), F.lit("M"), month)
-    return F.when(text.rlike(_NUMERIC_DATE), numeric).when(text.rlike(_NAMED_DATE), named).try_cast("timestamp_ntz")
+    text = as_column(cell)
+    usual = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2), text.substr(11, 9))
+    numeric = F.regexp_replace(text, _NUMERIC_DATE, "$3-$2-$1$4")
+    month = F.find_in_set(F.lower(F.regexp_extract(text, _NAMED_DATE, 2)), F.lit(",".join(_MONTHS)))
+    named = F.replace(F.regexp_replace(text, _NAMED_DATE, "$3-M-$1$4"), F.lit("M"), month.cast("string"))
+    return (
+        F.when(text.rlike(_USUAL_DATE), usual)
+        .when(text.rlike(_NUMERIC_DATE), numeric)
+        .when(text.rlike(_NAMED_DATE), named)
+        .try_cast("timestamp_ntz")
+    )
 
 
 def parse_day(cell: ColumnOrName) -> Column:

@@ -37,12 +37,12 @@ def last_filled(text: ColumnOrName, position: ColumnOrName) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z and leave all other letters alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def ascii_upper(text: ColumnOrName) -> Column:
     """Upper-case a to z and leave all other letters alone."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
 
 
 def normalize_key(code: ColumnOrName) -> Column:
@@ -67,7 +67,8 @@ def loose_code(code: ColumnOrName) -> Column:
 
 def normalize_name(name: ColumnOrName) -> Column:
     """A name lower-cased and trimmed, with each run of spaces made one."""
-    return F.lower(F.regexp_replace(F.trim(name), "  +", " "))
+    text = as_column(name)
+    return F.lower(F.trim(F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)))
 
 
 def mailbox(email: ColumnOrName) -> Column:
@@ -78,3 +79,8 @@ def mailbox(email: ColumnOrName) -> Column:
 def is_well_formed_email(email: ColumnOrName) -> Column:
     """True if the trimmed text is one plain address with a dotted domain; never null."""
     return F.isnotnull(email) & F.trim(email).rlike(_EMAIL)
+
+
+def _is_ascii(text: ColumnOrName) -> Column:
+    """Whether ordinary case mapping, which is several times faster than ``translate``, touches only A to Z."""
+    return F.octet_length(text) == F.length(text)

@@ -1,20 +1,24 @@
 """Grouping joined rows into one digest per investor.
 
 An *item* is a due row paired with one of its client's rows, and a digest lists its items by ``client_pos``, then
-``row_pos``. One investor can hold a large share of all items, so a digest is never sorted, numbered or rendered in one
-task. It is cut into *chunks* of bounded size; only the chunks' sizes meet to work out where each one starts.
+``row_pos``. Digests are counted before they are gathered. Those of ordinary size take a single shuffle. An oversized
+one is sorted, numbered and rendered across the cluster, in *chunks* of bounded size.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.functions.text import is_filled
-from foliopost.operators.hot_keys import position_block
+from foliopost.operators.hot_keys import running_total, spread_join
 from foliopost.operators.joins import INVESTOR
+from foliopost.sinks.scratch import Scratch, checkpoint
 
-CHUNK_BITS = 13
+# The most items that are ever gathered in one array: some ten megabytes.
+CHUNK_ITEMS = 100_000
+
+_ITEM_ORDER = ("client_pos", "row_pos")
 
 Fragment = Callable[[Column, Column], Column]
 
@@ -34,43 +38,45 @@ def distinct_investors(rows: DataFrame, keys: Sequence[str] = INVESTOR) -> DataF
     return rows.where(is_filled("investor")).groupBy(*keys).agg(F.bool_or(is_filled("email")).alias("has_email"))
 
 
-def last_recipient(column: str = "email") -> Column:
-    """Aggregate: the address, or another client detail, on a digest's last item."""
-    return F.max_by(column, "client_pos")
+def last_recipient() -> Column:
+    """Aggregate: the address on a digest's last item."""
+    return F.max_by("email", "client_pos")
 
 
-def collect_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
-    """Gather each digest's items in chunks of at most ``2 ** CHUNK_BITS``.
+def collect_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Gather each digest's items in chunks of at most ``CHUNK_ITEMS``. The items are computed at once.
 
-    A chunk belongs to one client row, whose ``details`` it keeps. ``items`` is its array of ``row_pos`` and ``fields``
-    in order, ``before`` the number of items in the digest's earlier chunks and ``n_items`` that in the whole digest.
+    ``items`` is a chunk's array of ``client_pos``, ``row_pos`` and ``fields``, in order. ``before`` is the number of
+    items in the digest's earlier chunks and ``n_items`` that in all of them; ``is_whole`` marks a digest's only chunk.
     """
-    chunk_id = F.struct(*keys, "client_pos", position_block("row_pos", CHUNK_BITS).alias("block"))
-    chunks = items.groupBy(chunk_id.alias("chunk")).agg(
-        F.sort_array(F.collect_list(F.struct("row_pos", *fields, *details))).alias("items")
-    )
-    # Sizes come from the arrays rather than a count of their own, so both sides of the join share one shuffle.
-    size = F.size("items").cast("long")
-    digest = Window.partitionBy(*keys).orderBy("client_pos", "block")
-    starts = chunks.select("chunk", "chunk.*", size.alias("size")).select(
-        "chunk",
-        (F.sum("size").over(digest.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")).alias("before"),
-        F.sum("size").over(digest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n_items"),
-    )
-    return chunks.join(starts, "chunk").select(
-        *(f"chunk.{name}" for name in (*keys, "client_pos")),
-        *(F.col("items")[0][name].alias(name) for name in details),
-        "items",
-        "before",
-        "n_items",
-    )
+    items = checkpoint(items.select(*keys, *_ITEM_ORDER, *fields))
+    in_order = F.sort_array(F.collect_list(F.struct(*_ITEM_ORDER, *fields))).alias("items")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        places = {"before": F.lit(0).cast("long"), "n_items": F.size("items").cast("long"), "is_whole": F.lit(True)}
+        return rows.groupBy(*keys).agg(in_order).withColumns(places)
+
+    def chunked(rows: DataFrame) -> DataFrame:
+        # Ranges are drawn from a sample, so each row's range must be stored before anything relies on it twice.
+        ranged = checkpoint(rows.repartitionByRange(*keys, *_ITEM_ORDER).withColumn("range", F.spark_partition_id()))
+        numbered = running_total(ranged, keys, _ITEM_ORDER, F.col("range"), F.lit(1))
+        start = (F.col("before") - F.col("before") % CHUNK_ITEMS).alias("before")
+        chunks = numbered.groupBy(*keys, start, F.col("overall").alias("n_items")).agg(in_order)
+        return chunks.withColumn("is_whole", F.lit(False))
+
+    oversized = items.groupBy(*keys).count().where(F.col("count") > CHUNK_ITEMS)
+    if oversized.isEmpty():
+        return whole(items)
+    oversized = Scratch(items.sparkSession).keep(oversized)
+    ordinary, hot = (spread_join(items, oversized, keys, how) for how in ("left_anti", "left_semi"))
+    return whole(ordinary).unionByName(chunked(hot))
 
 
 def number_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per item, with ``item_no`` from 1 within its digest and the digest's ``n_items``."""
     spread = collect_items(items, keys, fields).select("*", F.posexplode("items").alias("index", "item"))
     item_no = F.col("before") + F.col("index") + 1
-    return spread.select(*keys, "n_items", item_no.alias("item_no"), "client_pos", "item.*")
+    return spread.select(*keys, "n_items", item_no.alias("item_no"), "item.*")
 
 
 def paginate(chunks: DataFrame, max_items: int) -> DataFrame:
@@ -85,16 +91,31 @@ def paginate(chunks: DataFrame, max_items: int) -> DataFrame:
     return paged.withColumns({"items": kept, "before": first})
 
 
-def concat_items(
-    chunks: DataFrame, keys: Sequence[str], fragment: Fragment, *figures: Column, separator: str = ""
-) -> DataFrame:
-    """One row per digest, with ``text``, ``n_items`` and any further aggregates over its chunks.
+def concat_items(chunks: DataFrame, keys: Sequence[str], fragment: Fragment, separator: str = "") -> DataFrame:
+    """One row per digest, with its ``text``, its ``n_items`` and its ``first`` and ``last`` item.
 
     ``fragment`` turns an item and its number into text. Chunks are rendered where they lie, so all that is left for
-    the task that holds a digest is to join finished pieces.
+    the task that makes an oversized digest's row is to join finished pieces.
     """
     fragments = F.transform("items", lambda item, index: fragment(item, F.col("before") + index + 1))
-    pieces = chunks.withColumns({"piece": F.array_join(fragments, separator), "size": F.size("items")})
-    in_order = F.sort_array(F.collect_list(F.struct("before", "piece")))
-    text = F.array_join(in_order["piece"], separator)
-    return pieces.groupBy(*keys).agg(text.alias("text"), F.sum("size").alias("n_items"), *figures)
+    pieces = chunks.select(
+        *keys,
+        "is_whole",
+        "before",
+        F.array_join(fragments, separator).alias("text"),
+        F.size("items").cast("long").alias("n_items"),
+        F.element_at("items", 1).alias("first"),
+        F.element_at("items", -1).alias("last"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("before", "text")))
+    joined = (
+        pieces.where(~F.col("is_whole"))
+        .groupBy(*keys)
+        .agg(
+            F.array_join(in_order["text"], separator).alias("text"),
+            F.sum("n_items").alias("n_items"),
+            F.min_by("first", "before").alias("first"),
+            F.max_by("last", "before").alias("last"),
+        )
+    )
+    return pieces.where("is_whole").drop("is_whole", "before").unionByName(joined)

@@ -14,6 +14,8 @@ from foliopost.functions.text import ColumnOrName
 
 BLOCK_BITS = 16
 
+_BLOCK = ["_hash", "_block"]
+
 
 def position_block(position: ColumnOrName, bits: int = BLOCK_BITS) -> Column:
     """The block of a whole-number position. Distinct positions put at most ``2 ** bits`` rows in a block."""
@@ -28,7 +30,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     Spark still broadcasts a side that it finds to be small.
     """
     tag = F.xxhash64(*keys)
-    joined = left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), [*keys, "_tag"], how)
+    joined = left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), ["_tag", *keys], how)
     return joined.drop("_tag")
 
 
@@ -41,17 +43,10 @@ def running_total(
     """
     blocked = _with_block(rows, keys, block)
     across, within = _block_windows(keys, order)
-    offsets = (
-        blocked.groupBy("_block")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            "_block",
-            (F.sum("_weight").over(_so_far(across)) - F.col("_weight")).alias("before"),
-            F.sum("_weight").over(_throughout(across)).alias("overall"),
-        )
-    )
-    before = F.col("before") + F.sum(weight).over(_so_far(within)) - weight
-    return blocked.join(offsets, "_block").withColumn("before", before).drop("_block")
+    sums = blocked.groupBy(*_BLOCK).agg(F.sum(weight).alias("_weight"))
+    offsets = sums.withColumns(_totals(F.col("_weight"), across)).drop("_weight")
+    before = F.col("before") + _totals(weight, within)["before"]
+    return blocked.join(offsets, _BLOCK).withColumn("before", before).drop(*_BLOCK)
 
 
 def renumber_rows(
@@ -79,27 +74,25 @@ def with_neighbour(
     blocked = _with_block(rows, keys, block)
     across, within = _block_windows(keys, order)
     carried = (
-        blocked.groupBy("_block")
+        blocked.groupBy(*_BLOCK)
         .agg(at_edge(F.struct(*columns), F.struct(*order)).alias("_edge"))
-        .select("_block", step("_edge").over(across).alias(side))
+        .select(*_BLOCK, step("_edge").over(across).alias(side))
     )
     neighbour = F.coalesce(step(F.struct(*columns)).over(within), side)
-    return blocked.join(carried, "_block").withColumn(side, neighbour).drop("_block")
+    return blocked.join(carried, _BLOCK).withColumn(side, neighbour).drop(*_BLOCK)
 
 
 def _with_block(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    # Structs are equal even where their fields are null, so joining on one loses no row.
-    return rows.withColumn("_block", F.struct(*keys, block.alias("_place")))
+    # Structs are equal even where their fields are null, so joining on one loses no row. The hash makes it sort fast.
+    return rows.withColumn("_block", F.struct(*keys, block.alias("_place"))).withColumn("_hash", F.xxhash64("_block"))
 
 
 def _block_windows(keys: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[WindowSpec, WindowSpec]:
     across = Window.partitionBy(*(f"_block.{key}" for key in keys)).orderBy("_block._place")
-    return across, Window.partitionBy("_block").orderBy(*order)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return across, Window.partitionBy(*_BLOCK).orderBy(*order)
 
 
-def _throughout(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _totals(weight: Column, window: WindowSpec) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {"before": F.sum(weight).over(so_far) - weight, "overall": F.sum(weight).over(throughout)}

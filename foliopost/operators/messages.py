@@ -65,30 +65,26 @@ def compose_messages(
     """One rendered message per digest, addressed as on its last item.
 
     The result has the keys, ``kind``, ``from_address``, ``to_address``, ``subject``, ``body_html``, ``n_items`` and
-    the least ``client_pos``. If the keys leave out the client code, it also has the last item's ``ucc`` and
-    ``n_codes``. With ``max_items``, a longer digest continues in further messages, numbered in ``part``; no row then
-    grows with the size of an investor.
+    the least ``client_pos``. If the keys leave out ``ucc``, it is the last item's. With ``max_items``, a longer digest
+    continues in further messages, numbered in ``part``; no row then grows with the size of an investor.
     """
-    details, figures = ["email"], {"to_address": last_recipient(), "client_pos": F.min("client_pos")}
-    if "ucc" not in keys:
-        details.append("ucc")
-        figures.update(ucc=last_recipient("ucc"), n_codes=F.size(F.collect_set("ucc")).cast("long"))
-    chunks = collect_items(items, keys, ITEM_FIELDS, details)
-    chunks = chunks.withColumn("kind", message_kind())
+    code = [] if "ucc" in keys else ["ucc"]
+    chunks = collect_items(items, keys, [*ITEM_FIELDS, "email", *code]).withColumn("kind", message_kind())
     if max_items is not None:
         chunks, keys = paginate(chunks, max_items), [*keys, "part"]
-    line = partial(render_item, templates)
-    digests = concat_items(chunks, [*keys, "kind"], line, *(figure.alias(name) for name, figure in figures.items()))
+    digests = concat_items(chunks, [*keys, "kind"], partial(render_item, templates))
     greeting = by_kind(templates, lambda t: render_template(t.greeting_html, investor="investor"))
     closing = by_kind(templates, lambda t: render_template(t.closing_html, investor="investor"))
     return digests.select(
         *keys,
+        *(f"last.{name}" for name in code),
         "kind",
-        *figures,
         by_kind(templates, lambda t: f"{t.sender_name} <{t.sender_address}>").alias("from_address"),
+        F.col("last.email").alias("to_address"),
         by_kind(templates, lambda t: t.subject).alias("subject"),
         F.concat(greeting, "text", closing).alias("body_html"),
         "n_items",
+        "first.client_pos",
     )
 
 

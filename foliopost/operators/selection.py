@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliopost.functions.amounts import AMOUNT, format_amount
+from foliopost.functions.amounts import format_amount
 from foliopost.functions.dates import moment
 from foliopost.operators.grid import conform_columns
 from foliopost.run import Run
@@ -16,6 +16,17 @@ from foliopost.layouts import PURCHASE
 LEDGER_ITEM = ("account", "product", "ref_no")
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with some costly columns worked out here and only here.
+
+    Spark copies a column's expression into every filter and branch that mentions it, so a range test alone would
+    parse each date twice. It doesn't look through a generator, while filters on other columns still reach the scan.
+    """
+    for column in columns:
+        rows = rows.withColumn(column, F.explode(F.array(column)))
+    return rows
+
+
 def is_purchase() -> Column:
     """Whether a transaction is a lump sum; never null."""
     return F.col("txn_type").eqNullSafe(PURCHASE)
@@ -33,17 +44,17 @@ def dated_in(run: Run) -> Column:
 
 def trailing_window(rows: DataFrame, run: Run, column: str = "submitted_at") -> DataFrame:
     """The rows whose time lies in the run's look-back. A date without a time counts as midnight."""
-    return rows.where(submitted_in(run, column))
+    return computed_once(rows, column).where(submitted_in(run, column))
 
 
 def purchase_extract(transactions: DataFrame, run: Run) -> DataFrame:
     """The purchases of the run's days, of any amount."""
-    return transactions.where(is_purchase() & dated_in(run))
+    return computed_once(transactions, "txn_date").where(is_purchase() & dated_in(run))
 
 
 def amount_threshold(rows: DataFrame, minimum: Decimal, column: str = "amount") -> DataFrame:
     """The rows of at least the minimum. Each is judged alone, never as part of a sum."""
-    return rows.where(F.col(column) >= minimum)
+    return computed_once(rows, column).where(F.col(column) >= minimum)
 
 
 def fill_nulls(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
@@ -55,7 +66,8 @@ def fill_nulls(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. Spark keeps one row per key and task before it shuffles."""
-    last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    # The most distinctive key comes last by habit, but settles most comparisons if the sort has it first.
+    last_first = Window.partitionBy(*reversed(keys)).orderBy(*map(F.desc, order))
     return rows.withColumn("_rank", F.row_number().over(last_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -66,33 +78,34 @@ def latest_delivery(rows: DataFrame, number: str) -> DataFrame:
 
 def paid_purchases(transactions: DataFrame) -> DataFrame:
     """The purchases with an amount above 0."""
-    return transactions.where(is_purchase() & (F.col("amount") > 0))
+    return computed_once(transactions, "amount").where(is_purchase() & (F.col("amount") > 0))
 
 
 def both_products(sips: DataFrame, transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """SIPs and transactions in one table, with any further columns of both that ``keep`` names.
 
     ``product`` tells them apart, ``ref_no`` is the registration or order number and ``event_date`` the submission or
-    transaction day. ``amount_text`` is what a message shows; ``amount`` is null for SIPs.
+    transaction day. ``amount_text`` is what a message shows. Only SIPs have ``submitted_at`` and ``start_date``, and only
+    transactions have ``amount``.
     """
     shared = ["account", "ucc", "row_pos", "scheme", *keep]
     plans = {
         "product": F.lit("sip"),
         "ref_no": "reg_no",
         "event_date": F.col("submitted_at").cast("date"),
+        "submitted_at": "submitted_at",
         "start_date": "start_date",
-        "amount": F.lit(None).cast(AMOUNT),
         "amount_text": "installment_amt",
     }
     orders = {
         "product": F.lit("lumpsum"),
         "ref_no": "order_no",
         "event_date": "txn_date",
-        "start_date": F.lit(None).cast("string"),
         "amount": "amount",
         "amount_text": format_amount("amount"),
     }
-    return conform_columns(sips, shared, plans).unionByName(conform_columns(transactions, shared, orders))
+    sips, transactions = conform_columns(sips, shared, plans), conform_columns(transactions, shared, orders)
+    return sips.unionByName(transactions, allowMissingColumns=True)
 
 
 def due_in_run(book: Book, run: Run) -> DataFrame:
@@ -101,10 +114,11 @@ def due_in_run(book: Book, run: Run) -> DataFrame:
     return both_products(trailing_window(book.sips, run), purchases)
 
 
-def due_ever(book: Book, minimum: Decimal, keep: Sequence[str] = ()) -> DataFrame:
+def due_ever(book: Book, minimum: Decimal) -> DataFrame:
     """The feed's SIPs and large purchases of any readable date, as in ``both_products`` and with ``received_at``."""
     purchases = amount_threshold(book.transactions.where(is_purchase()), minimum)
-    return both_products(book.sips, purchases, keep=["received_at", *keep]).where(F.col("event_date").isNotNull())
+    sips, purchases = computed_once(book.sips, "submitted_at"), computed_once(purchases, "txn_date")
+    return both_products(sips, purchases, keep=["received_at"]).where(F.col("event_date").isNotNull())
 
 
 def received_by(book: Book, run: Run) -> Book:

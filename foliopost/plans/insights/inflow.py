@@ -10,7 +10,14 @@ from foliopost.functions.amounts import parse_amount, total
 from foliopost.functions.dates import parse_day, week_start
 from foliopost.functions.text import ascii_upper, is_filled, null_if_blank
 from foliopost.operators.joins import CLIENT, INVESTOR, current_contacts, has_contact, with_code
-from foliopost.operators.selection import both_products, is_purchase, latest_delivery, purchase_extract, trailing_window
+from foliopost.operators.selection import (
+    both_products,
+    computed_once,
+    is_purchase,
+    latest_delivery,
+    purchase_extract,
+    trailing_window,
+)
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sources.feed import read_clients, read_settled_purchases, read_sips, read_transactions
 
@@ -55,7 +62,8 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str, minimums: Sequence
             F.lit(minimum).cast("long").alias("minimum"), F.count(amount).alias("n_rows"), total(amount).alias("total")
         )
 
-    purchases = read_transactions(spark, data_dir).where(is_purchase()).dropna(subset=["txn_date", "amount"])
+    transactions = computed_once(read_transactions(spark, data_dir), "txn_date", "amount")
+    purchases = transactions.where(is_purchase() & F.isnotnull("txn_date") & F.isnotnull("amount"))
     client_weeks = purchases.groupBy(*CLIENT, week_start("txn_date").alias("week_start")).agg(
         F.array(*map(reaching, minimums)).alias("trials")
     )

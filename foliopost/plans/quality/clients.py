@@ -87,13 +87,17 @@ def namesake_exposure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 
 def holder_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose holder name disagrees with the client list, a sign of a wrong client code."""
-    listed = read_clients(spark, data_dir).groupBy(*CLIENT).agg(last_filled("investor", "client_pos").alias("listed_name"))
-    held = read_table(spark, data_dir, "fund_transactions").where(is_filled("investor"))
-    pairs = join_clients(listed, held.withColumnRenamed("investor", "txn_name"))
-    differing = pairs.where(normalize_name("txn_name") != normalize_name("listed_name")).withColumns(
-        {"theirs": F.split(normalize_name("txn_name"), " "), "ours": F.split(normalize_name("listed_name"), " ")}
+    listed = (
+        read_clients(spark, data_dir)
+        .groupBy(*CLIENT)
+        .agg(last_filled("investor", "client_pos").alias("listed_name"))
+        .withColumn("ours", normalize_name("listed_name"))
     )
+    held = read_table(spark, data_dir, "fund_transactions").where(is_filled("investor"))
+    pairs = join_clients(listed, held.withColumns({"txn_name": F.col("investor"), "theirs": normalize_name("investor")}))
+    words = {side: F.split(side, " ") for side in ("theirs", "ours")}
     theirs, ours = F.col("theirs"), F.col("ours")
+    differing = pairs.where(theirs != ours).withColumns(words)
     same_initial = F.substring(theirs[0], 1, 1) == F.substring(ours[0], 1, 1)
     mismatch = (
         F.when(F.sort_array(theirs) == F.sort_array(ours), "reordered")

@@ -14,6 +14,7 @@ from foliopost.operators.rejects import sip_fault, transaction_fault
 from foliopost.operators.selection import (
     amount_threshold,
     both_products,
+    computed_once,
     dated_in,
     due_ever,
     is_purchase,
@@ -57,8 +58,8 @@ def confirmation_funnel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
         .when(F.col("amount") < run.minimum, "below_minimum")
     )
     rows = both_products(
-        book.sips.withColumn("outcome", sip_outcome),
-        book.transactions.withColumn("outcome", transaction_outcome),
+        computed_once(book.sips, "submitted_at").withColumn("outcome", sip_outcome),
+        computed_once(book.transactions, "txn_date", "amount").withColumn("outcome", transaction_outcome),
         keep=["outcome"],
     )
     # Only the due rows still need their client; all others collapse to a few rows per account before the join.
@@ -80,18 +81,14 @@ def weekly_window_gaps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     A row is taken by every run from its own time to the end of the look-back after it, once it has arrived. Those runs
     are counted by arithmetic rather than listed.
     """
-    book = read_feed(spark, data_dir)
     # Purchases count by calendar day, as if they were made at the very hour of the runs.
     run_hour = moment(run.as_of) - moment(run.day)
-    timed = book._replace(
-        sips=book.sips.withColumn("event_at", F.col("submitted_at")),
-        transactions=book.transactions.withColumn("event_at", F.col("txn_date").cast("timestamp_ntz") + run_hour),
-    )
-    earliest, latest = F.greatest("event_at", "received_at"), F.col("event_at") + days(run.days)
+    event_at = F.coalesce("submitted_at", F.col("event_date").cast("timestamp_ntz") + run_hour)
+    earliest, latest = F.greatest(event_at, "received_at"), event_at + days(run.days)
     first_run = -F.floor(seconds_between(earliest, moment(run.as_of)) / SECONDS_PER_WEEK)
     last_run = F.floor(seconds_between(moment(run.as_of), latest) / SECONDS_PER_WEEK)
     n_runs = F.greatest(last_run - first_run + 1, F.lit(0)).alias("n_runs")
-    due = due_ever(timed, run.minimum, keep=["event_at"])
+    due = due_ever(read_feed(spark, data_dir), run.minimum)
     return due.select("product", "row_pos", "account", "event_date", "received_at", n_runs).where("n_runs != 1")
 
 

@@ -1,4 +1,5 @@
-SELECT account, ucc, investor, product, min(item_no) AS first_item_no, client_pos,
-    list(row_pos ORDER BY row_pos) AS row_positions, list(scheme ORDER BY row_pos) AS schemes
+SELECT account, ucc, investor, product, min(item_no) AS first_item_no,
+    list(client_pos ORDER BY item_no) AS client_positions, list(row_pos ORDER BY item_no) AS row_positions,
+    list(scheme ORDER BY item_no) AS schemes
 FROM items
-GROUP BY account, ucc, investor, product, client_pos, row_pos >> 13
+GROUP BY account, ucc, investor, product, (item_no - 1) // 100000

@@ -34,7 +34,7 @@ def collect_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return chunks.select(
         *MESSAGE,
         (F.col("before") + 1).alias("first_item_no"),
-        "client_pos",
+        F.col("items.client_pos").alias("client_positions"),
         F.col("items.row_pos").alias("row_positions"),
         F.col("items.scheme").alias("schemes"),
     )

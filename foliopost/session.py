@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tables are written with a folder per account, so even a small one is many files and needs all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Listing those folders is quick, and a task per folder would cost more than the listing.

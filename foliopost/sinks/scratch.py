@@ -5,19 +5,24 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliopost.folders import locate
+from foliopost.folders import escape_glob, locate
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    if not folder and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="foliopost-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="foliopost-"))
+    return folder or context.getCheckpointDir()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return them without their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -26,25 +31,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class Scratch:
-    """A new folder of working tables.
+    """A new folder of working tables. Unlike a checkpoint, such a table tells Spark its size and can be read in part.
 
-    As a context manager it removes that folder at the end, which suits jobs whose results are written elsewhere by
-    then. Otherwise the tables stay, as a returned DataFrame may still read them.
+    As a context manager it removes the folder at the end, which suits jobs whose results are written elsewhere by
+    then. Otherwise the folder lasts as long as the application, as a returned DataFrame may still read from it.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._file_system, self._location = locate(spark, self._folder)
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once and return them as read from disk, without their lineage."""
         path = f"{self._folder}/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by))
-        return self._spark.read.schema(rows.schema).parquet(path)
+        self._file_system.deleteOnExit(self._location)
+        return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, folder = locate(self._spark, self._folder)
-        file_system.delete(folder, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)

@@ -40,6 +40,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def many_tasks(spark):
+    """A session that plans as on large data: nothing is broadcast and no partitions are merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in their three sizes."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliopost.layouts import PURCHASE
-from foliopost.operators.digests import CHUNK_BITS, collect_items
+from foliopost.operators import digests
 from foliopost.operators.grid import union_accounts
 from foliopost.operators.messages import MESSAGE, compose_messages, run_items
 from foliopost.operators.selection import fill_nulls
@@ -53,36 +53,41 @@ def test_only_the_first_row_can_be_a_placeholder(spark, tmp_path):
     assert sorted(tuples(result, "row_pos")) == [(1,), (6,)]
 
 
-@pytest.fixture(scope="module")
-def giant(tmp_path_factory):
-    """One client, listed twice, whose purchases span several chunks."""
-    positions = range(0, 3 << CHUNK_BITS, 2)
+@pytest.fixture
+def giant(tmp_path, monkeypatch):
+    """One client, listed twice, whose purchases fill several chunks."""
+    monkeypatch.setattr(digests, "CHUNK_ITEMS", 700)
+    positions = range(0, 10**12, 5 * 10**8)
     purchases = [purchase(position, "1", scheme=str(position)) for position in reversed(positions)]
-    data_dir = feed(tmp_path_factory.mktemp("giant"), [client(1, "1"), client(1 << 20, "1")], purchases=purchases)
-    return data_dir, [*positions, *positions]
+    clients = [client(1, "1"), client(1 << 20, "1", email="later@example.com"), client(2, "2")]
+    return feed(tmp_path, clients, purchases=[*purchases, purchase(1, "2")]), [*positions, *positions]
 
 
 def lines(positions):
     return [f"[{number} {position} 20,000.00]" for number, position in enumerate(positions, 1)]
 
 
-def test_a_giant_digest_is_whole_and_in_order(spark, giant):
+def test_a_giant_digest_is_whole_and_in_order(many_tasks, giant):
     data_dir, positions = giant
-    (body,) = tuples(letters.lumpsum_confirmations(spark, data_dir), "body_html")
-    assert body == ("Client 1:" + "".join(lines(positions)) + ".",)
-    assert sorted(tuples(audit.number_items(spark, data_dir), "item_no", "row_pos")) == list(enumerate(positions, 1))
+    messages = letters.lumpsum_confirmations(many_tasks, data_dir)
+    assert sorted(tuples(messages, "client_pos", "to_address", "n_items", "body_html")) == [
+        (1, "later@example.com", 4000, "Client 1:" + "".join(lines(positions)) + "."),
+        (2, "2@example.com", 1, "Client 2:[1 Fund 20,000.00]."),
+    ]
+    numbered = audit.number_items(many_tasks, data_dir).where("ucc = '1'")
+    assert sorted(tuples(numbered, "item_no", "row_pos")) == list(enumerate(positions, 1))
 
 
-def test_a_giant_digest_is_gathered_in_bounded_chunks(spark, giant):
-    chunks = collect_items(run_items(read_feed(spark, giant[0]), DEFAULT_RUN), MESSAGE, ["scheme"])
-    assert tuples(chunks.select(F.size("items"))) == [(1 << CHUNK_BITS - 1,)] * 6
+def test_a_giant_digest_is_gathered_in_bounded_chunks(many_tasks, giant):
+    chunks = digests.collect_items(run_items(read_feed(many_tasks, giant[0]), DEFAULT_RUN), MESSAGE, ["scheme"])
+    assert sorted(tuples(chunks.select(F.size("items")))) == [(1,), (500,), *[(700,)] * 5]
 
 
-def test_pages_hold_every_item_once(spark, giant):
+def test_pages_hold_every_item_once(many_tasks, giant):
     data_dir, positions = giant
-    pages = compose_messages(run_items(read_feed(spark, data_dir), DEFAULT_RUN), TEMPLATES, max_items=3000)
-    expected = ["".join(lines(positions)[start : start + 3000]) for start in range(0, len(positions), 3000)]
-    assert sorted(tuples(pages, "part", "body_html")) == [(n, f"Client 1:{text}.") for n, text in enumerate(expected, 1)]
+    pages = compose_messages(run_items(read_feed(many_tasks, data_dir), DEFAULT_RUN), TEMPLATES, max_items=900)
+    expected = [f"Client 1:{''.join(lines(positions)[start : start + 900])}." for start in range(0, 4000, 900)]
+    assert sorted(tuples(pages.where("ucc = '1'"), "part", "body_html")) == list(enumerate(expected, 1))
 
 
 def test_the_outbox_follows_the_run_s_settings(spark, tmp_path):

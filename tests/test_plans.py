@@ -2,34 +2,33 @@
 
 import re
 
-import pytest
-
+from foliopost.operators.messages import run_items
 from foliopost.plans.confirmations.letters import lumpsum_confirmations
 from foliopost.plans.downloads.files import file_catalog, latest_files
+from foliopost.run import DEFAULT_RUN
+from foliopost.sources.feed import read_feed
 from tests.support import final_plan
 
 
-@pytest.fixture(scope="module")
-def large_scale(spark):
-    """A session that treats no table as small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return session
-
-
-def test_confirmations_scan_each_table_once_and_only_what_they_need(large_scale, samples):
-    plan = final_plan(lumpsum_confirmations(large_scale, str(samples / "sf0.001")))
+def test_items_read_only_what_they_need_and_parse_each_date_once(many_tasks, samples):
+    items = run_items(read_feed(many_tasks, str(samples / "sf0.001")), DEFAULT_RUN)
+    plan = final_plan(items.where("product = 'lumpsum'").select("investor", "amount_text", "event_date"))
     scans = {re.search(r"(\w+)\.parquet", line)[1]: line for line in plan.splitlines() if "FileScan" in line}
     assert plan.count("FileScan") == 2 and set(scans) == {"client_list", "fund_transactions"}
     assert "txn_type,Purchase (PIP))" in scans["fund_transactions"].partition("PushedFilters")[2]
     assert "investor" not in scans["fund_transactions"] and "mobile" not in scans["client_list"]
+    assert plan.count("find_in_set") == 1
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan)
 
 
-def test_listings_never_read_file_contents(large_scale, samples):
-    assert "content" not in final_plan(file_catalog(large_scale, str(samples / "sf0.001")))
+def test_ordinary_digests_take_one_shuffle(many_tasks, samples):
+    plan = final_plan(lumpsum_confirmations(many_tasks, str(samples / "sf0.001")))
+    assert re.findall(r"Exchange \w+|Python", plan) == ["Exchange hashpartitioning"]
+
+
+def test_listings_never_read_file_contents(many_tasks, samples):
+    assert "content" not in final_plan(file_catalog(many_tasks, str(samples / "sf0.001")))
 
 
-def test_the_newest_files_are_picked_before_the_shuffle(large_scale, samples):
-    assert re.search("WindowGroupLimit .* Partial", final_plan(latest_files(large_scale, str(samples / "sf0.001"))))
+def test_the_newest_files_are_picked_before_the_shuffle(many_tasks, samples):
+    assert re.search("WindowGroupLimit .* Partial", final_plan(latest_files(many_tasks, str(samples / "sf0.001"))))
