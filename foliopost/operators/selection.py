@@ -6,12 +6,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliopost.functions.amounts import format_amount
+from foliopost.book import Book
+from foliopost.functions.amounts import format_amount, parse_amount
 from foliopost.functions.dates import moment
+from foliopost.layouts import PURCHASE
 from foliopost.operators.grid import conform_columns
 from foliopost.run import Run
-from foliopost.book import Book
-from foliopost.layouts import PURCHASE
 
 LEDGER_ITEM = ("account", "product", "ref_no")
 
@@ -85,8 +85,8 @@ def both_products(sips: DataFrame, transactions: DataFrame, keep: Sequence[str]
     """SIPs and transactions in one table, with any further columns of both that ``keep`` names.
 
     ``product`` tells them apart, ``ref_no`` is the registration or order number and ``event_date`` the submission or
-    transaction day. ``amount_text`` is what a message shows. Only SIPs have ``submitted_at`` and ``start_date``, and only
-    transactions have ``amount``.
+    transaction day. ``amount`` is the instalment or the investment, and ``amount_text`` what a message shows of it.
+    Only SIPs have ``submitted_at``, ``start_date`` and ``status``.
     """
     shared = ["account", "ucc", "row_pos", "scheme", *keep]
     plans = {
@@ -95,6 +95,8 @@ def both_products(sips: DataFrame, transactions: DataFrame, keep: Sequence[str]
         "event_date": F.col("submitted_at").cast("date"),
         "submitted_at": "submitted_at",
         "start_date": "start_date",
+        "status": "status",
+        "amount": parse_amount("installment_amt"),
         "amount_text": "installment_amt",
     }
     orders = {

@@ -57,7 +57,10 @@ def _shared_segments(texts: DataFrame, group: str) -> DataFrame:
     n_variants = F.pow(F.max("length"), 2) / 2
     buckets = (
         entries.groupBy("bucket")
-        .agg((F.count_if("is_own") > n_variants).alias("is_crowded"), (F.bool_or("is_own") & (F.count("*") > 1)).alias("is_shared"))
+        .agg(
+            (F.count_if("is_own") > n_variants).alias("is_crowded"),
+            (F.bool_or("is_own") & (F.count("*") > 1)).alias("is_shared"),
+        )
         .where("is_shared")
     )
     return spread_join(entries, buckets, ["bucket"]).select(group, "text", "bucket", "is_own", "is_crowded")

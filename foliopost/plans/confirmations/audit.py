@@ -53,7 +53,7 @@ def account_run_summary(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
         .agg(
             *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in zip(KINDS, counts)),
             (F.count("*") > 1).alias("has_both"),
-            total("total").alias("total"),
+            total(F.when(F.col("product") == "lumpsum", F.col("total"))).alias("total"),
         )
     )
     sent = per_investor.groupBy("account").agg(

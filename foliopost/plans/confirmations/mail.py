@@ -49,8 +49,9 @@ def outbox_delivery(
     ``out`` sends only what is still open.
     """
     out, book, templates = out or new_folder(spark, "mail"), read_feed(spark, data_dir), read_templates(spark, data_dir)
-    confirmed = read_table(spark, data_dir, "sent_ledger").where(F.col("sent_at") < moment(run.as_of))
-    unconfirmed = spread_join(due_in_run(book, run), confirmed.select(*LEDGER_ITEM).distinct(), LEDGER_ITEM, "left_anti")
+    ledger = read_table(spark, data_dir, "sent_ledger")
+    confirmed = ledger.where(F.col("sent_at") < moment(run.as_of)).select(*LEDGER_ITEM).distinct()
+    unconfirmed = spread_join(due_in_run(book, run), confirmed, LEDGER_ITEM, "left_anti")
     news = unconfirmed.select(*CLIENT, "product", F.lit(True).alias("has_news")).distinct()
     outbox = run_outbox(book, templates, run).withColumn("product", message_product())
     held = F.when(F.col("has_news").isNull(), "already_sent").when(~is_well_formed_email("to_address"), "bad_address")

@@ -47,7 +47,8 @@ class TransactionHistory:
         rows = type_transactions(data_rows(new, grid, [TRANSACTIONS])).withColumn("reason", reason)
         with Scratch(self._spark) as scratch:
             rows = scratch.keep(rows.select(*dict.fromkeys([*_STATEMENT, *self.quarantine.schema.names])))
-            usable = rows.where(F.col("reason").isNull()).withColumns({"least": F.col("amount"), "greatest": F.col("amount")})
+            extremes = {"least": F.col("amount"), "greatest": F.col("amount")}
+            usable = rows.where(F.col("reason").isNull()).withColumns(extremes)
             stated = _last_stated(usable, F.count_distinct("path"))
             self.quarantine.write(rows.where(F.col("reason").isNotNull()), batch)
             self._orders.merge(stated, batch, lambda both: _last_stated(both, F.sum("n_exports")))

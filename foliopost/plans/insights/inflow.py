@@ -100,15 +100,11 @@ def top_schemes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, plac
     """The funds that drew most money this week, per account and product."""
     sips = trailing_window(latest_delivery(read_sips(spark, data_dir), "reg_no"), run)
     purchases = purchase_extract(latest_delivery(read_transactions(spark, data_dir), "order_no"), run)
-    orders = both_products(
-        sips.withColumn("money", parse_amount("installment_amt")),
-        purchases.withColumn("money", F.col("amount")),
-        keep=["money"],
-    )
     schemes = (
-        orders.where((F.col("money") > 0) & is_filled("scheme"))
+        both_products(sips, purchases)
+        .where((F.col("amount") > 0) & is_filled("scheme"))
         .groupBy("account", "product", ascii_upper(F.trim("scheme")).alias("scheme_key"))
-        .agg(F.count("*").alias("n_orders"), total("money").alias("total"))
+        .agg(F.count("*").alias("n_orders"), total("amount").alias("total"))
     )
     richest_first = Window.partitionBy("account", "product").orderBy(F.desc("total"), "scheme_key")
     top = schemes.withColumn("place", F.row_number().over(richest_first)).where(F.col("place") <= places)

@@ -1 +1 @@
-"""The ledger of confirmations already sent. An *item* here is an account, a product and a reference number."""
+"""The ledger of confirmations sent. An *item* here is one SIP registration or order of an account."""

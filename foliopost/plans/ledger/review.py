@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.functions.dates import SECONDS_PER_WEEK, seconds_between
+from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.percentiles import distribution, percentile
 from foliopost.operators.selection import LEDGER_ITEM, both_products, is_purchase
 from foliopost.run import DEFAULT_RUN, Run
@@ -63,3 +64,32 @@ def confirmation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(over_week).alias("n_over_week"),
         )
     )
+
+
+def confirmation_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items whose amount or status the feed changed after their last confirmation, which now needs correcting.
+
+    ``told_*`` is the latest delivery that had arrived when the confirmation went out, ``current_*`` the latest of all.
+    """
+    book = read_feed(spark, data_dir)
+    deliveries = both_products(book.sips, book.transactions, keep=["received_at"])
+    sends = read_table(spark, data_dir, "sent_ledger").groupBy(*LEDGER_ITEM).agg(F.max("sent_at").alias("sent_at"))
+    delivery = F.struct("received_at", "row_pos", "ucc", F.struct("amount", "status").alias("terms"))
+    items = (
+        spread_join(deliveries, sends, LEDGER_ITEM)
+        .groupBy(*LEDGER_ITEM, "sent_at")
+        .agg(
+            F.max(F.when(F.col("received_at") <= F.col("sent_at"), delivery)).alias("told"),
+            F.max(delivery).alias("current"),
+        )
+    )
+    return items.where(F.col("told.terms") != F.col("current.terms")).select(
+        *LEDGER_ITEM,
+        "told.ucc",
+        "sent_at",
+        F.col("current.received_at").alias("changed_at"),
+        F.col("told.terms.amount").alias("told_amount"),
+        F.col("current.terms.amount").alias("current_amount"),
+        F.col("told.terms.status").alias("told_status"),
+        F.col("current.terms.status").alias("current_status"),
+    )

@@ -35,7 +35,10 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     training_cutoff = cutoff - timedelta(days=HORIZON_DAYS)
     bought = F.when(is_purchase() & (F.col("amount") > 0), F.col("amount"))
     rows = read_transactions(spark, data_dir).select(
-        *CLIENT, F.to_date("received_at").alias("day"), bought.alias("bought"), (bought >= run.minimum).alias("is_large")
+        *CLIENT,
+        F.to_date("received_at").alias("day"),
+        bought.alias("bought"),
+        (bought >= run.minimum).alias("is_large"),
     )
     first_day = rows.where(F.col("day") < training_cutoff).agg(F.min("day")).first()[0] or training_cutoff
 
@@ -88,7 +91,8 @@ def sip_rejection_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
         **{f"notice_under_{limit}": F.coalesce(F.col("notice") < limit, F.lit(False)) for limit in NOTICE_LIMITS},
         "account_log_odds": F.log(rate / (1 - rate)),
     }
-    described = spread_join(plans, records, ["account"], "left").fillna(0, ["n_plans", "n_rejected"]).withColumns(features)
+    with_record = spread_join(plans, records, ["account"], "left").fillna(0, ["n_plans", "n_rejected"])
+    described = with_record.withColumns(features)
     probability = fit_probability(described.where("is_known"), list(features), "rejected")
     return described.where(~F.col("is_known")).select("account", "reg_no", probability.alias("probability"), "rejected")
 

@@ -94,10 +94,10 @@ def holder_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("ours", normalize_name("listed_name"))
     )
     held = read_table(spark, data_dir, "fund_transactions").where(is_filled("investor"))
-    pairs = join_clients(listed, held.withColumns({"txn_name": F.col("investor"), "theirs": normalize_name("investor")}))
+    held = held.withColumns({"txn_name": F.col("investor"), "theirs": normalize_name("investor")})
     words = {side: F.split(side, " ") for side in ("theirs", "ours")}
     theirs, ours = F.col("theirs"), F.col("ours")
-    differing = pairs.where(theirs != ours).withColumns(words)
+    differing = join_clients(listed, held).where(theirs != ours).withColumns(words)
     same_initial = F.substring(theirs[0], 1, 1) == F.substring(ours[0], 1, 1)
     mismatch = (
         F.when(F.sort_array(theirs) == F.sort_array(ours), "reordered")

@@ -52,14 +52,15 @@ def concat_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
         return F.concat_ws(" | ", number.cast("string"), item["scheme"], item["amount_text"])
 
     chunks = digests.collect_items(_items(spark, data_dir, run), MESSAGE, ["scheme", "amount_text"])
-    return digests.concat_items(chunks, MESSAGE, line, separator="\n")
+    return digests.concat_items(chunks, MESSAGE, line, separator="\n").drop("first", "last")
 
 
 def render_template(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The HTML that each item contributes to its message."""
     lines = digests.number_items(_items(spark, data_dir, run), MESSAGE, messages.ITEM_FIELDS)
     html = messages.render_item(read_templates(spark, data_dir), F.struct(*messages.ITEM_FIELDS), F.col("item_no"))
-    return lines.withColumn("kind", messages.message_kind()).select(*INVESTOR, "kind", "item_no", html.alias("item_html"))
+    rendered = lines.withColumn("kind", messages.message_kind()).withColumn("item_html", html)
+    return rendered.select(*INVESTOR, "kind", "item_no", "item_html")
 
 
 def union_messages(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

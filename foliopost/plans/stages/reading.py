@@ -69,7 +69,8 @@ def parse_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's amount, as read and as a message would show it."""
-    return parse_amount(spark, data_dir).select("row_pos", "amount", amounts.format_amount("amount").alias("amount_text"))
+    shown = amounts.format_amount("amount").alias("amount_text")
+    return parse_amount(spark, data_dir).select("row_pos", "amount", shown)
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,14 @@ from foliopost.operators.joins import merged_lumpsums, merged_sips
 from foliopost.operators.rejects import rejected_rows
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.outbox import run_outbox
-from foliopost.sinks.partitioned import date_folder, export_dated, read_back, read_dated, replace_table, write_dated_tables
+from foliopost.sinks.partitioned import (
+    date_folder,
+    export_dated,
+    read_back,
+    read_dated,
+    replace_table,
+    write_dated_tables,
+)
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.catalog import ALL_FORMATS, report_per_kind
 from foliopost.sources.landing import list_files, read_exports
@@ -74,7 +81,7 @@ def record_sheets(checked: DataFrame, run: Run, out: str, keep_earlier: bool = F
     if not (keep_earlier and is_written(spark, folder)):
         replace_table(checked, folder, partition_by=())
     stored = read_back(spark, folder, checked.schema)
-    faults = stored.where(F.col("problem").isNotNull()).select("account", "report", "path", "problem", "missing_headers")
+    faults = stored.where(F.isnotnull("problem")).select("account", "report", "path", "problem", "missing_headers")
     replace_table(faults, date_folder(f"{out}/skipped_accounts", run.day), partition_by=())
     return stored
 

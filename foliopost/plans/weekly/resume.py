@@ -52,7 +52,8 @@ def run_in_waves(
             tables = run_tables(book_of(rows.where(in_wave)), templates, run)
             folders = {name: date_folder(f"{out}/{name}", run.day) for name in tables}
             side_by_side(spark, *(partial(replace_partitions, tables[name], folders[name]) for name in tables))
-            finished.write(sheets.where(in_wave).groupBy("account", status).agg(F.count("path").alias("n_reports")), wave)
+            accounts = sheets.where(in_wave).groupBy("account", status).agg(F.count("path").alias("n_reports"))
+            finished.write(accounts, wave)
 
 
 def account_outcomes(spark: SparkSession, run: Run, out: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Results don't depend on any of them."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged in compressed bytes, and a hot key's rows compress so well that the default factor misses it.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tables are written with a folder per account, so even a small one is many files and needs all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -19,8 +22,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without Hadoop's native library, every file written to a local disk starts a chmod process. So on one machine,
+# processes are started the cheap way and no checksum file is written beside each file.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("foliopost").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("foliopost").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from foliopost.folders import MARK_SUCCESS, escape_glob, written_folders
+from foliopost.sinks.scratch import Scratch
 
 
 class BatchTable:
@@ -72,8 +73,13 @@ class KeyedTable(BatchTable):
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the new rows together with the stored rows of the same keys."""
-        stored = self.read(before=batch).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-        self.write(combine(stored.unionByName(rows.select(*self.schema.names))), batch)
+        rows = rows.select(*self.schema.names)
+        with Scratch(self.spark) as scratch:
+            if self.batches(before=batch):
+                new = scratch.keep(rows)
+                stored = self.read(before=batch).join(new.select(*self.keys).distinct(), self.keys, "left_semi")
+                rows = stored.unionByName(new)
+            self.write(combine(rows), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before some batch."""

@@ -19,6 +19,8 @@ from foliopost.sinks.scratch import Scratch
 
 RECEIPT = "message_id string, status string, reply string"
 
+_ENVELOPE = ("message_id", "sender", "to_address", "mime_text")
+
 # Takes a message's ID, sender, recipient and text; gives "accepted", "refused" or "deferred" and the server's words.
 Send = Callable[[str, str, str, str], tuple[str, str]]
 
@@ -91,7 +93,7 @@ def deliver(
     can't be taken back: a message whose receipt was lost with its task goes out again, under the same Message-ID.
     """
     settled = receipts.read().where(F.col("status") != "deferred")
-    pending = mail.join(settled, "message_id", "left_anti").select("message_id", "sender", "to_address", "mime_text")
+    pending = mail.join(settled, "message_id", "left_anti").select(*_ENVELOPE)
     waves = -(-pending.count() // wave_size)
     if not waves:
         return
@@ -105,8 +107,8 @@ def deliver(
 def _hand_over(relay: Relay, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with relay.connect() as send:
         for batch in batches:
-            rows = batch.to_pylist()
-            statuses, replies = zip(*(send(r["message_id"], r["sender"], r["to_address"], r["mime_text"]) for r in rows))
+            mail = zip(*(batch[column].to_pylist() for column in _ENVELOPE))
+            statuses, replies = zip(*(send(*message) for message in mail))
             yield pa.record_batch({"message_id": batch["message_id"], "status": statuses, "reply": replies})
 
 

@@ -104,7 +104,8 @@ def _account() -> Column:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"path": pa.string(), "row_pos": pa.int64(), "cells": pa.list_(pa.string()), "error": pa.string()})
+    text = pa.string()
+    schema = pa.schema({"path": text, "row_pos": pa.int64(), "cells": pa.list_(text), "error": text})
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             try:

@@ -23,7 +23,7 @@ _DATE_FORMATS = (14, 15, 16, 17, 22)
 
 
 def read_sheet(content: bytes) -> dict[int, list[str | None]]:
-    """The text of the cells by row position. Rows without a value, and empty cells at a row's end, are left out.
+    """The text of the cells by row position. Rows end at their last value, which may be empty text.
 
     Whole numbers lose their fraction and dates come out day first, as in a text export. Raises ``ValueError`` for
     anything but an intact, unencrypted Excel 97-2003 workbook.
@@ -31,10 +31,9 @@ def read_sheet(content: bytes) -> dict[int, list[str | None]]:
     rows: dict[int, list[str | None]] = {}
     try:
         for row, column, text in _cells(_workbook_stream(content)):
-            if text:
-                cells = rows.setdefault(row, [])
-                cells.extend([None] * (column + 1 - len(cells)))
-                cells[column] = text
+            cells = rows.setdefault(row, [])
+            cells.extend([None] * (column + 1 - len(cells)))
+            cells[column] = text
     except (StructError, LookupError, OverflowError) as error:
         raise ValueError("the workbook is damaged or cut off") from error
     return rows
@@ -53,10 +52,10 @@ def _workbook_stream(content: bytes) -> bytes:
         index += more
     table = _numbers(b"".join(sectors[number] for number in index if number >= 0))
     entries = _split(_chain(sectors, table, directory), 128)
-    places = {entry[:64].decode("utf-16-le", "replace").split("\0")[0]: unpack_from("<iI", entry, 116) for entry in entries}
-    if "Workbook" not in places:
+    names = [entry[:64].decode("utf-16-le", "replace").partition("\0")[0] for entry in entries]
+    if "Workbook" not in names:
         raise ValueError("not an Excel 97-2003 workbook")
-    start, size = places["Workbook"]
+    start, size = unpack_from("<iI", entries[names.index("Workbook")], 116)
     if size < small_limit:
         small_sectors = _split(_chain(sectors, table, unpack_from("<i", entries[0], 116)[0]), 64)
         sectors, table = small_sectors, _numbers(_chain(sectors, table, small_table))
@@ -98,7 +97,7 @@ def _cells(stream: bytes) -> Iterator[tuple[int, int, str]]:
             texts = list(_texts([data[8:], *rest], unpack_from("<I", data, 4)[0]))
         elif kind == _XF:
             styles.append(unpack_from("<H", data, 2)[0])
-        elif kind == _FORMAT and re.search("[dy]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", next(_texts([data[2:]])).lower())):
+        elif kind == _FORMAT and _shows_date(next(_texts([data[2:]]))):
             date_formats.add(unpack_from("<H", data)[0])
         elif kind == _DATE_1904 and data[0]:
             epoch = datetime(1904, 1, 1)
@@ -130,6 +129,11 @@ def _cells(stream: bytes) -> Iterator[tuple[int, int, str]]:
                 yield row, column + step, shown(number / 100 if packed & 1 else number, style)
 
 
+def _shows_date(number_format: str) -> bool:
+    """Whether a format has a day or a year outside its quoted text, brackets and escapes."""
+    return bool(re.search("[dy]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", number_format.lower())))
+
+
 def _texts(parts: Sequence[bytes], count: int = 1) -> Iterator[str]:
     """Consecutive strings. One that runs on into the next part states its character width again there."""
     part = offset = 0

@@ -1,7 +1,7 @@
 """The jobs' results stated in plain SQL, for checking them with DuckDB on small data.
 
-A job's statement lies beside its module, in a file named after it. It may use the tables of ``common.sql`` and the input
-tables, registered as views under their names.
+A job's statement lies beside its module, in a file named after it. It may use the tables of ``common.sql`` and the
+input tables, registered as views under their names.
 """
 
 import inspect

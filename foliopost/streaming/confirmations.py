@@ -18,7 +18,9 @@ from foliopost.sources.tables import read_templates, stream_table
 from foliopost.streaming.runner import drain
 
 _CLIENT_ITEM = (*CLIENT, "product", "ref_no")
-_CONFIRMED = "account string, ucc string, product string, ref_no long, investor string, to_address string, message_id string"
+_CONFIRMED = (
+    "account string, ucc string, product string, ref_no long, investor string, to_address string, message_id string"
+)
 
 _CLIENT_WEEK = ("week_start", *CLIENT, "product")
 _DIGESTS = (
@@ -97,12 +99,14 @@ def stream_overdue_confirmations(
     span_days = 2 * run.days
 
     def store(events: DataFrame, batch: int) -> None:
-        new_sends = sends.write(_send_slots(events.where(F.col("sent_at").isNotNull()), span_days), batch)
-        new_rows = events.where(F.col("sent_at").isNull()).drop("sent_at")
-        raised = _mark_open(new_rows, sends.read(before=batch + 1), span_days).where("is_open")
-        still_open = alerts.read(before=batch).where("is_open").drop("is_open")
-        closed = _mark_open(still_open, new_sends, span_days).where(~F.col("is_open"))
-        alerts.write(raised.unionByName(closed), batch)
+        with Scratch(spark) as scratch:
+            events = scratch.keep(events)
+            new_sends = sends.write(_send_slots(events.where(F.col("sent_at").isNotNull()), span_days), batch)
+            new_rows = events.where(F.col("sent_at").isNull()).drop("sent_at")
+            raised = _mark_open(new_rows, sends.read(before=batch + 1), span_days).where("is_open")
+            still_open = alerts.read(before=batch).where("is_open").drop("is_open")
+            closed = _mark_open(still_open, new_sends, span_days).where(~F.col("is_open"))
+            alerts.write(raised.unionByName(closed), batch)
 
     drain(waiting.unionByName(stream_table(spark, data_dir, "sent_ledger"), allowMissingColumns=True), out, store)
     return alerts.read().where(F.col("is_open") & (F.col("deadline") <= moment(run.as_of))).drop("is_open")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliopost.functions.amounts import TOTAL, parse_amount, total
+from foliopost.functions.amounts import TOTAL, total
 from foliopost.functions.dates import time_slot
 from foliopost.functions.text import is_blank, is_filled
 from foliopost.operators.joins import CLIENT, with_code
@@ -45,11 +45,9 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out: str | None = Non
     """Per account, product and day of arrival: the rows, and the unreadable, unmatched and late ones among them."""
     out = f"{out or new_folder(spark, 'stream')}/feed_health"
     book = read_feed(spark, data_dir, stream_table)
-    arrivals = both_products(
-        book.sips.withColumn("money", parse_amount("installment_amt")),
-        book.transactions.withColumn("money", F.col("amount")),
-        keep=["money", "received_at"],
-    ).select(*CLIENT, "product", F.to_date("received_at").alias("received_date"), "event_date", "money")
+    arrivals = both_products(book.sips, book.transactions, keep=["received_at"]).select(
+        *CLIENT, "product", F.to_date("received_at").alias("received_date"), "event_date", "amount"
+    )
     listed = with_code(book.clients).select(*CLIENT, F.lit(True).alias("is_listed")).distinct()
     figures = ("n_rows", "n_bad_date", "n_bad_amount", "n_no_client", "n_late")
     schema = "account string, product string, received_date date, " + ", ".join(f"{name} long" for name in figures)
@@ -62,11 +60,12 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out: str | None = Non
         per_code = rows.groupBy(*_FEED_DAY, "ucc").agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("event_date").isNull()).alias("n_bad_date"),
-            F.count_if(F.col("money").isNull()).alias("n_bad_amount"),
+            F.count_if(F.col("amount").isNull()).alias("n_bad_amount"),
             F.count_if(F.datediff("received_date", "event_date") >= LATE_DAYS).alias("n_late"),
         )
         unmatched = F.when(F.col("is_listed").isNull(), F.col("n_rows")).otherwise(0)
-        health.merge(add_up(per_code.join(listed, list(CLIENT), "left").withColumn("n_no_client", unmatched)), batch, add_up)
+        checked = per_code.join(listed, list(CLIENT), "left").withColumn("n_no_client", unmatched)
+        health.merge(add_up(checked), batch, add_up)
 
     drain(arrivals, out, store)
     return health.read()

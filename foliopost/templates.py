@@ -39,9 +39,10 @@ def plain_templates(sender_name: str, sender_address: str) -> Templates:
         "sip_digest": ("Your new SIPs", "We have registered these plans for you.", "<p>{n}. " + plan),
         "lumpsum": ("Your investment", "We have placed these purchases for you.", "<p>{n}. {scheme}<br>₹{amount}</p>"),
     }
+    hello = "<p>Hello {investor},</p>"
     closing = f"<p>Please reply if anything looks wrong.</p><p>{escape(sender_name)}</p>"
     return {
-        kind: Template(kind, sender_name, sender_address, subject, f"<p>Hello {{investor}},</p><p>{lead}</p>", item, closing)
+        kind: Template(kind, sender_name, sender_address, subject, f"{hello}<p>{lead}</p>", item, closing)
         for kind, (subject, lead, item) in wording.items()
     }
 

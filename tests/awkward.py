@@ -28,7 +28,8 @@ DATES = [
     *("18-01-2024 24:00", "18-01-2024 9:5", "18-01-2024  9:05", "18-01-2024 9:05:60", "\t18-01-2024", "१८-01-2024"),
 ]
 AMOUNTS = [
-    *("10000", "9,999.99", "9999.995", "9999.994999", "1,25,000.50", " 20,000 ", "6000", "4000", "750", "0010000.0") * 2,
+    *("10000", "9,999.99", "9999.995", "9999.994999", "0010000.0") * 2,
+    *("1,25,000.50", " 20,000 ", "6000", "4000", "750") * 2,
     *("999999999999999.994", "123456789012345.67", "0", "-0.004", "-15,000", None, "", " "),
     *(",", "1e5", "+20000", "20000.", ".5", "20 000", "NaN", "1234567890123456", "２００００", "20000\t"),
 ]

@@ -7,7 +7,8 @@ from foliopost.layouts import PURCHASE, Layout
 from foliopost.templates import KINDS, Template
 
 TEMPLATES = {
-    kind: Template(kind, "Desk", "desk@example.com", kind, "{investor}:", "[{n} {scheme} {amount}]", ".") for kind in KINDS
+    kind: Template(kind, "Desk", "desk@example.com", kind, "{investor}:", "[{n} {scheme} {amount}]", ".")
+    for kind in KINDS
 }
 TEMPLATE_ROWS = [asdict(template) for template in TEMPLATES.values()]
 

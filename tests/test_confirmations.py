@@ -35,7 +35,8 @@ def test_lump_sums_are_judged_one_by_one_within_their_account(spark, tmp_path):
         *(purchase(5, "2", "6000"), purchase(6, "2", "6000"), purchase(7, " "), purchase(8, None), purchase(9, "01")),
     ]
     result = letters.lumpsum_confirmations(spark, feed(tmp_path, clients, purchases=purchases))
-    assert tuples(result, "account", "ucc", "body_html") == [("007", "1", "Client 1:[1 Fund 125,000.50][2 Fund 10,000.00].")]
+    body = "Client 1:[1 Fund 125,000.50][2 Fund 10,000.00]."
+    assert tuples(result, "account", "ucc", "body_html") == [("007", "1", body)]
 
 
 def test_a_client_listed_twice_gets_a_digest_at_the_later_address(spark, tmp_path):

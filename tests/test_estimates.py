@@ -112,10 +112,11 @@ def test_segments_are_tight_clusters(spark, data_dir):
 
 def test_models_cope_with_next_to_nothing(spark, tmp_path):
     early = datetime(2023, 12, 1)
+    known = [sip(1, "1", received_at=early), sip(2, "1", received_at=early, status="Rejected")]
     data_dir = write_tables(
         tmp_path,
         client_list=[client(1, "1"), client(2, "2")],
-        sip_register=[sip(1, "1", received_at=early), sip(2, "1", received_at=early, status="Rejected"), sip(3, None, None)],
+        sip_register=[*known, sip(3, None, None)],
         fund_transactions=[purchase(1, "1", received_at=datetime(2024, 1, 5))],
     )
     assert tuples(investor_segments(spark, data_dir), "segment") == [(0,)]

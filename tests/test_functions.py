@@ -97,8 +97,8 @@ def test_templates_escape_values_and_leave_other_braces(spark):
     def render(cell):
         return render_template("p{width:100%;} {name}/{n} {other}", name=cell, n=F.lit(3))
 
-    cases = {"A & <B> {n} $1 %s": "p{width:100%;} A &amp; &lt;B&gt; {n} $1 %s/3 {other}", None: "p{width:100%;} /3 {other}"}
-    check(spark, render, cases)
+    cases = {"A & <B> {n} $1 %s": "A &amp; &lt;B&gt; {n} $1 %s", None: ""}
+    check(spark, render, {value: "p{width:100%;} " + html + "/3 {other}" for value, html in cases.items()})
 
 
 def test_lines(spark):

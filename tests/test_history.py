@@ -45,7 +45,10 @@ def test_transaction_exports_merge_in_any_order_twice_and_after_a_failure(spark,
 
 def test_a_change_or_an_absence_starts_a_new_version(spark, tmp_path):
     listings = [[("1", "Pat", None)], [("1.0", "Pat", None)], [], [("1", "Pat", None)], [("1", "Pat", "p@example.com")]]
-    files = [("007", f"ActiveTrading{n}", datetime(2024, 1, n), sheet(CLIENTS, rows)) for n, rows in enumerate(listings, 1)]
+    files = [
+        ("007", f"ActiveTrading{day}", datetime(2024, 1, day), sheet(CLIENTS, rows))
+        for day, rows in enumerate(listings, 1)
+    ]
     history = client_detail_history(spark, write_tables(tmp_path, **workbooks(*files)))
     days = history.select("version", F.dayofmonth("valid_from"), F.dayofmonth("valid_to"))
     assert sorted(tuples(days)) == [(1, 1, 3), (2, 4, 5), (3, 5, None)]

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, final_plan, tuples
 def rows(spark):
     rng = random.Random(2)
     positions = rng.sample(range(-300_000, 300_000), 600) + [2**62, -(2**62)]
-    values = [(rng.choice(["hot", "hot", "a", "b", None]), at, rng.randrange(4), rng.choice(["x", None])) for at in positions]
+    keys = ["hot", "hot", "a", "b", None]
+    values = [(rng.choice(keys), position, rng.randrange(4), rng.choice(["x", None])) for position in positions]
     return spark.createDataFrame(values, "key string, position long, weight long, note string")
 
 

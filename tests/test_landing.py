@@ -54,7 +54,8 @@ def test_small_and_large_workbooks(n_rows):
 
 
 def test_number_date_and_formula_cells():
-    formats = [record(0x041E, pack("<H", 164) + wide_text("dd/mm/yyyy")), record(0x041E, pack("<H", 165) + wide_text('[Red]0 "days"'))]
+    patterns = {164: "dd/mm/yyyy", 165: '[Red]0 "days"'}
+    formats = [record(0x041E, pack("<H", number) + wide_text(pattern)) for number, pattern in patterns.items()]
     styles = [record(0x00E0, pack("<HH16x", 0, number_format)) for number_format in (0, 22, 164, 165)]
     cells = [
         record(0x0203, pack("<3Hd", 0, 0, 0, 1001.0)),
@@ -71,6 +72,7 @@ def test_number_date_and_formula_cells():
         0: ["1001", "22-01-2024 09:00:00", "22-01-2024"],
         1: [None, "-5", "12500.5", "1.5"],
         2: ["2.5", "Total"],
+        4: [""],
     }
 
 
@@ -85,7 +87,9 @@ def test_shared_texts_run_on_into_further_records():
     assert read_sheet(workbook(cells, table)) == {0: ["café ₹", "bold", "last"]}
 
 
-@pytest.mark.parametrize("content", [workbook([], [record(0x002F, bytes(6))]), workbook([], version=0x0500)], ids=["encrypted", "old"])
+@pytest.mark.parametrize(
+    "content", [workbook([], [record(0x002F, bytes(6))]), workbook([], version=0x0500)], ids=["encrypted", "old"]
+)
 def test_unsupported_workbooks_are_refused(content):
     with pytest.raises(ValueError, match="encrypted or older"):
         read_sheet(content)

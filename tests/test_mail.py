@@ -32,21 +32,19 @@ def test_spooled_mail_decodes_to_the_message(spark, tmp_path):
         decoded.append((*key, to_address, part.get_content()))
 
     well_formed = r"regexp_full_match(trim(to_address, ' '), '[A-Za-z0-9._+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+')"
-    expected = f"SELECT account, ucc, investor, kind, trim(to_address, ' '), body_html FROM messages WHERE {well_formed}"
+    expected = f"SELECT account, ucc, investor, kind, trim(to_address), body_html FROM messages WHERE {well_formed}"
     malformed = query(f"SELECT to_address FROM messages WHERE NOT {well_formed}", data_dir)
     assert sorted(decoded) == sorted(query(expected, data_dir))
     assert malformed and stored(tmp_path / "undeliverable", "to_address") == sorted(malformed)
 
 
 def test_delivery_hands_over_only_new_mail_and_only_once(spark, tmp_path):
-    ledger = [
-        {"account": "007", "product": "lumpsum", "ref_no": number, "sent_at": datetime(2024, 1, 15, 9)} for number in (3, 4)
-    ]
+    sent = {"account": "007", "product": "lumpsum", "sent_at": datetime(2024, 1, 15, 9)}
     data_dir = write_tables(
         tmp_path / "in",
         client_list=[client(1, "1"), client(2, "2", email="no address"), client(3, "3")],
         fund_transactions=[purchase(1, "1"), purchase(2, "2"), purchase(3, "3"), purchase(4, "1")],
-        sent_ledger=ledger,
+        sent_ledger=[{**sent, "ref_no": 3}, {**sent, "ref_no": 4}],
         message_templates=TEMPLATE_ROWS,
     )
     expected = [("1", "accepted"), ("2", "bad_address"), ("3", "already_sent")]
@@ -88,7 +86,8 @@ def test_delivery_resumes_after_a_stop_and_retries_deferred_mail(spark, tmp_path
 
 def test_smtp_answers_become_statuses(monkeypatch):
     monkeypatch.setenv("SMTP_PASSWORD", "made-up")
-    answers = [{}, smtplib.SMTPRecipientsRefused({"to@example.com": (550, b"unknown")}), smtplib.SMTPDataError(451, b"busy")]
+    unknown = smtplib.SMTPRecipientsRefused({"to@example.com": (550, b"unknown")})
+    answers = [{}, unknown, smtplib.SMTPDataError(451, b"busy")]
     with patch("smtplib.SMTP") as server:
         connection = server.return_value.__enter__.return_value
         connection.sendmail.side_effect = answers

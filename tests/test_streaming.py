@@ -76,8 +76,9 @@ def test_unsound_files_are_quarantined_once(finished):
 
 
 def test_a_failure_between_two_tables_repeats_no_message(spark, tmp_path):
-    tables = {"client_list": [client(1, "1")], "fund_transactions": [purchase(1, "1")], "message_templates": TEMPLATE_ROWS}
-    start = partial(stream_incremental_outbox, spark, write_tables(tmp_path / "in", **tables), out=str(tmp_path))
+    write_tables(tmp_path / "in", client_list=[client(1, "1")], message_templates=TEMPLATE_ROWS)
+    data_dir = write_tables(tmp_path / "in", fund_transactions=[purchase(1, "1")])
+    start = partial(stream_incremental_outbox, spark, data_dir, out=str(tmp_path))
     with failing_write("confirmed", when="before"), pytest.raises(StreamingQueryException):
         start()
     write_tables(tmp_path / "in", fund_transactions=[purchase(2, "1", order_no=1), purchase(3, "1", "30000")])
@@ -89,7 +90,8 @@ def test_a_failure_between_two_tables_repeats_no_message(spark, tmp_path):
 def test_a_late_purchase_joins_two_sessions(spark, tmp_path):
     def arrive(*seconds):
         rows = [purchase(second, "1", received_at=datetime(2024, 1, 18) + timedelta(0, second)) for second in seconds]
-        sessions = stream_purchase_sessions(spark, write_tables(tmp_path / "in", fund_transactions=rows), out=str(tmp_path))
+        data_dir = write_tables(tmp_path / "in", fund_transactions=rows)
+        sessions = stream_purchase_sessions(spark, data_dir, out=str(tmp_path))
         return [n_items for _, n_items in sorted(tuples(sessions, "first_at", "n_items"))]
 
     assert arrive(0, 3600, 5401) == [1, 1, 1]

@@ -1,4 +1,4 @@
-"""The weekly job on hand-written reports. All clients and addresses are made up, and some cells are broken on purpose."""
+"""The weekly job on hand-written reports. Clients and addresses are made up, and some cells broken on purpose."""
 
 import os
 from datetime import datetime
@@ -115,7 +115,8 @@ def landing(tmp_path):
 
 
 def test_run_from_stored_workbooks_and_rerun(spark, tmp_path):
-    data_dir, out = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*FILES)), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*FILES))
+    out = tmp_path / "out"
     first = sorted(tuples(weekly_run(spark, data_dir, out=str(out))))
     assert sorted(tuples(weekly_run(spark, data_dir, out=str(out)))) == first
     assert_run_is_complete(out)
@@ -127,7 +128,8 @@ def test_run_from_a_folder_of_files(spark, tmp_path, landing):
 
 
 def test_run_from_the_command_line(spark, tmp_path, landing):
-    settings = ["--as-of", "2024-01-18T09:00", "--days", "1", "--minimum", "9000", "--sender", "Desk <desk@example.com>"]
+    settings = ["--as-of", "2024-01-18T09:00", "--days", "1", "--minimum", "9000"]
+    settings += ["--sender", "Desk <desk@example.com>"]
     cli.main(["weekly_run_from_folder", "--input", landing, "--output", str(tmp_path / "out"), *settings])
     messages = stored(tmp_path / "out/outbox/as_of_date=2024-01-18/account=007", "kind", "ucc", "from_address")
     expected = [("lumpsum", "001"), ("lumpsum", "005"), ("sip_single", "003"), ("sip_single", "004")]
@@ -135,7 +137,8 @@ def test_run_from_the_command_line(spark, tmp_path, landing):
 
 
 def test_a_report_from_the_command_line(spark, tmp_path):
-    cli.main(["file_catalog", "--input", write_tables(tmp_path, **workbooks(*FILES)), "--output", str(tmp_path / "out")])
+    data_dir = write_tables(tmp_path / "in", **workbooks(*FILES))
+    cli.main(["file_catalog", "--input", data_dir, "--output", str(tmp_path / "out")])
     assert len(stored(tmp_path / "out/file_catalog", "path")) == len(FILES)
 
 
