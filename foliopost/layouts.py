@@ -74,4 +74,6 @@ REPORTS = tuple(layout.report for layout in LAYOUTS)
 
 def by_report(layouts: Sequence[Layout], setting: Callable[[Layout], object]) -> Column:
     """One setting of the layout that a row's ``report`` column names, so that all reports share a single scan."""
-    return F.coalesce(*(F.when(F.col("report") == layout.report, F.lit(setting(layout))) for layout in layouts))
+    values = {layout.report: setting(layout) for layout in layouts}
+    cases = [F.when(F.col("report") == report, F.lit(value)) for report, value in values.items() if value is not None]
+    return F.coalesce(*cases) if cases else F.lit(None)

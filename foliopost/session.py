@@ -1,10 +1,18 @@
-"""A Spark session with the settings that suit these jobs. Results don't depend on any of them."""
+"""Spark sessions with the settings that suit these jobs. Results don't depend on any of them."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Tables have a folder per account. Writing even a small one takes many files and so needs all cores, while listing the
+# folders is so quick that a task for each would cost more than the listing.
+FOLDER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -12,10 +20,6 @@ SETTINGS = {
     # Skew is judged in compressed bytes, and a hot key's rows compress so well that the default factor misses it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Tables are written with a folder per account, so even a small one is many files and needs all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Listing those folders is quick, and a task per folder would cost more than the listing.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # One job has more stages than the default cache holds generated classes, and its tables share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
@@ -36,3 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def many_folders(spark: SparkSession) -> Iterator[None]:
+    """Apply ``FOLDER_SETTINGS`` for the length of a block, except where the session has values of its own."""
+    unset = [key for key in FOLDER_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, FOLDER_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from foliopost.folders import MARK_SUCCESS, escape_glob, exists, source_file
+from foliopost.session import many_folders
 
 BY_ACCOUNT = ("account",)
 
@@ -40,7 +41,8 @@ def replace_periods(rows: DataFrame, path: str, period: str) -> None:
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written table. The declared schema keeps account ``007`` from being read as the number 7."""
-    return restore_account(spark.read.schema(schema).parquet(escape_glob(path)).select(*schema.names))
+    with many_folders(spark):
+        return restore_account(spark.read.schema(schema).parquet(escape_glob(path)).select(*schema.names))
 
 
 def restore_account(rows: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
 
     All of them have ended when this returns or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(writes)) as pool:
+    with many_folders(spark), ThreadPoolExecutor(len(writes)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
     for write in started:
         write.result()
@@ -91,4 +93,5 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     # Rebalancing gives a small account one file and spreads a large one over as many tasks as its size calls for.
     writer = rows.hint("rebalance", *partition_by).write.options(partitionOverwriteMode=mode, **MARK_SUCCESS)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    with many_folders(rows.sparkSession):
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))

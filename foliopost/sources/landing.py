@@ -9,12 +9,13 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.folders import escape_glob, full_uri, open_file_system, source_file
 from foliopost.functions.delimited import split_cells, split_lines
 from foliopost.operators.hot_keys import running_total
+from foliopost.session import many_folders
 from foliopost.sources.xls import read_sheet
 
 _PREFIX = "account="
@@ -52,7 +53,7 @@ def report_scan(spark: SparkSession, root: str, paths: list[str] | None = None)
     A large file is read in splits like any text file. Lines are numbered within each split, and the splits' line counts
     give the offsets.
     """
-    lines = _load(spark.read.format("text").option("lineSep", "\n"), root, "csv", paths).select(
+    lines = _load(spark, root, "csv", paths, format="text", lineSep="\n").select(
         _relative_path().alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
@@ -71,7 +72,7 @@ def content_grid(files: DataFrame) -> DataFrame:
 
 def decode_workbooks(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """The grid of some or all ``.xls`` exports. A file that can't be read gives one row with only its ``error``."""
-    files = _load(spark.read.format("binaryFile"), root, "xls", paths).select(_relative_path().alias("path"), "content")
+    files = _load(spark, root, "xls", paths, format="binaryFile").select(_relative_path().alias("path"), "content")
     rows = files.mapInArrow(_decode, "path string, row_pos long, cells array<string>, error string")
     return rows.select(_account().alias("account"), "*")
 
@@ -88,9 +89,11 @@ def read_exports(spark: SparkSession, root: str, chosen: DataFrame) -> DataFrame
     return texts.unionByName(workbooks.where(F.col("error").isNull()).drop("error"))
 
 
-def _load(reader: DataFrameReader, root: str, ending: str, paths: list[str] | None) -> DataFrame:
+def _load(spark: SparkSession, root: str, ending: str, paths: list[str] | None, **source: str) -> DataFrame:
     places = [root] if paths is None else [f"{root}/{path}" for path in paths]
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}").load([*map(escape_glob, places)])
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}")
+    with many_folders(spark):
+        files = reader.load([escape_glob(place) for place in places], **source)
     return files.where(_relative_path().startswith(_PREFIX))
 
 
