@@ -29,6 +29,9 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     to reuse the join's partitioning. Joining on a hash of the keys as well matches the same rows and rules out both.
     Spark still broadcasts a side that it finds to be small.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if differing := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"join keys of different types would hash differently: {differing}")
     tag = F.xxhash64(*keys)
     joined = left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), ["_tag", *keys], how)
     return joined.drop("_tag")

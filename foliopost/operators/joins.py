@@ -41,20 +41,14 @@ def join_clients(clients: DataFrame, rows: DataFrame, keys: Sequence[str] = CLIE
 
 def join_sip(clients: DataFrame, sips: DataFrame) -> DataFrame:
     """Each registration beside its client's details."""
-    return join_clients(clients, sips).select(
-        *CLIENT,
-        *("client_pos", "investor", "email", "mobile"),
-        *("row_pos", "reg_no", "scheme", "installment_amt", "submitted_at", "start_date", "status"),
-    )
+    order = ("reg_no", "scheme", "installment_amt", "submitted_at", "start_date", "status")
+    return _beside_clients(clients, sips.drop("submission_date", "received_at"), "sip_", order)
 
 
 def join_lumpsum(clients: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each transaction beside its client's details. Its own spelling of the name becomes ``txn_investor``."""
-    return join_clients(clients, transactions.withColumnRenamed("investor", "txn_investor")).select(
-        *CLIENT,
-        *("client_pos", "investor", "email", "mobile"),
-        *("row_pos", "order_no", "txn_investor", "scheme", "amount", "txn_date"),
-    )
+    typed = transactions.drop("investment_amt", "transaction_date", "txn_type", "received_at")
+    return _beside_clients(clients, typed, "txn_", ("order_no", "txn_investor", "scheme", "amount", "txn_date"))
 
 
 def merged_sips(book: Book, run: Run) -> DataFrame:
@@ -77,3 +71,10 @@ def drop_placeholder(merged: DataFrame, column: str = "amount") -> DataFrame:
     first = merged.groupBy("account").agg(F.min(F.struct("client_pos", "row_pos", column)).alias("first"))
     placeholders = first.where(F.col("first")[column] == 0).select("account", "first.client_pos", "first.row_pos")
     return merged.join(placeholders, ["account", "client_pos", "row_pos"], "left_anti").select(*merged.columns)
+
+
+def _beside_clients(clients: DataFrame, rows: DataFrame, prefix: str, order: Sequence[str]) -> DataFrame:
+    """Join with all columns of both sides. The rows' are prefixed where they clash, and start in the given order."""
+    clashes = {name: prefix + name for name in rows.columns if name in clients.columns and name not in CLIENT}
+    joined = join_clients(clients, rows.withColumnsRenamed(clashes))
+    return joined.select(*dict.fromkeys([*CLIENT, *clients.columns, "row_pos", *order, *joined.columns]))

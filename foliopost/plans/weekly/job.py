@@ -40,7 +40,8 @@ from foliopost.templates import Templates
 def weekly_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Run the week for all accounts from their stored workbooks, and return the outbox as read back."""
     archive, templates = read_archive(spark, data_dir), read_templates(spark, data_dir)
-    return run_sheets(archive.current_sheets(), archive.grid, templates, run, out or new_folder(spark, "weekly"))
+    sheets = archive.current_sheets(run.layouts)
+    return run_sheets(sheets, archive.grid, templates, run, out or new_folder(spark, "weekly"))
 
 
 def weekly_run_from_folder(
@@ -50,15 +51,15 @@ def weekly_run_from_folder(
     with Scratch(spark) as scratch:
         chosen = scratch.keep(report_per_kind(list_files(spark, landing), formats).drop("n_exports"))
         grid = scratch.keep(read_exports(spark, landing, chosen))
-        return run_sheets(describe_sheets(chosen, grid), grid, templates, run, out)
+        return run_sheets(describe_sheets(chosen, grid, run.layouts), grid, templates, run, out)
 
 
 def weekly_run_rejects(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Write only the run's rejects, to review the reports before anything is sent, and return them as read back."""
     out, archive = out or new_folder(spark, "weekly"), read_archive(spark, data_dir)
     with Scratch(spark) as scratch:
-        checked = scratch.keep(check_accounts(archive.current_sheets()))
-        book = book_of(scratch.keep(runnable_rows(checked, archive.grid), "report"))
+        checked = scratch.keep(check_accounts(archive.current_sheets(run.layouts)))
+        book = book_of(scratch.keep(runnable_rows(checked, archive.grid, run.layouts), "report"), run.layouts)
         return export_dated(rejected_rows(book, run), f"{out}/rejects", run.day).drop("as_of_date")
 
 
@@ -67,7 +68,8 @@ def run_sheets(sheets: DataFrame, grid: DataFrame, templates: Templates, run: Ru
     spark = grid.sparkSession
     checked = record_sheets(check_accounts(sheets), run, out)
     with Scratch(spark) as scratch:
-        tables = run_tables(book_of(scratch.keep(runnable_rows(checked, grid), "report")), templates, run)
+        book = book_of(scratch.keep(runnable_rows(checked, grid, run.layouts), "report"), run.layouts)
+        tables = run_tables(book, templates, run)
         write_dated_tables(tables, out, run.day)
     return read_dated(spark, f"{out}/outbox", tables["outbox"].schema, run.day)
 

@@ -22,9 +22,10 @@ def archive_replay(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, w
     archive, scratch, as_of = read_archive(spark, data_dir), Scratch(spark), F.col("as_of")
     times = F.array(*(moment(run.shifted(-back).as_of) for back in range(weeks)))
     visible = archive.files.withColumn("as_of", F.explode(times)).where(F.col("mtime") <= as_of)
-    chosen = report_per_kind(visible, WORKBOOKS, keys=["as_of", "account"])
-    checked = scratch.keep(check_accounts(describe_sheets(chosen, archive.grid), keys=["as_of", "account"]))
-    book = book_of(scratch.keep(runnable_rows(checked, archive.grid, keep=["as_of"]), "report"), keep=["as_of"])
+    keys = ["as_of", "account"]
+    sheets = describe_sheets(report_per_kind(visible, WORKBOOKS, keys), archive.grid, run.layouts)
+    rows = runnable_rows(scratch.keep(check_accounts(sheets, keys)), archive.grid, run.layouts, keep=["as_of"])
+    book = book_of(scratch.keep(rows, "report"), run.layouts, keep=["as_of"])
 
     start = as_of - days(run.days)
     sips = book.sips.where(F.col("submitted_at").between(start, as_of))

@@ -36,7 +36,7 @@ def run_in_waves(
     ``stop_after`` ends this start after so many waves.
     """
     spark = archive.grid.sparkSession
-    planned = check_accounts(archive.current_sheets()).withColumns(
+    planned = check_accounts(archive.current_sheets(run.layouts)).withColumns(
         {"wave": F.pmod(F.xxhash64("account"), F.lit(waves)), "n_waves": F.lit(waves)}
     )
     sheets = record_sheets(planned, run, out, keep_earlier=True)
@@ -45,11 +45,11 @@ def run_in_waves(
     pending = sorted(set(range(planned_waves)) - set(finished.batches()))[:stop_after]
     status = F.coalesce("account_problem", F.lit("done")).alias("status")
     with Scratch(spark) as scratch:
-        rows = runnable_rows(sheets.where(F.col("wave").isin(pending)), archive.grid, keep=["wave"])
+        rows = runnable_rows(sheets.where(F.col("wave").isin(pending)), archive.grid, run.layouts, keep=["wave"])
         rows = scratch.keep(rows, "wave", "report")
         for wave in pending:
             in_wave = F.col("wave") == wave
-            tables = run_tables(book_of(rows.where(in_wave)), templates, run)
+            tables = run_tables(book_of(rows.where(in_wave), run.layouts), templates, run)
             folders = {name: date_folder(f"{out}/{name}", run.day) for name in tables}
             side_by_side(spark, *(partial(replace_partitions, tables[name], folders[name]) for name in tables))
             accounts = sheets.where(in_wave).groupBy("account", status).agg(F.count("path").alias("n_reports"))

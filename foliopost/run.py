@@ -1,9 +1,11 @@
 """The settings that decide what one run confirms."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from foliopost.layouts import LAYOUTS, Layout
+
 
 @dataclass(frozen=True)
 class Run:
@@ -11,13 +13,15 @@ class Run:
 
     Jobs never read the clock, so any run can be repeated later with the same result. ``as_of`` is wall-clock time
     without a zone, like the times in the reports. With ``max_items``, a digest that is longer continues in further
-    messages.
+    messages. ``layouts`` tells the weekly job how to read the three reports, and any further columns that they declare
+    are carried into the merged tables.
     """
 
     as_of: datetime
     days: int = 7
     minimum: Decimal = Decimal(10000)
     max_items: int | None = None
+    layouts: tuple[Layout, ...] = field(default=LAYOUTS, repr=False)
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from foliopost.folders import MARK_SUCCESS, escape_glob, written_folders
+from foliopost.operators.joins import cohort_rows
 from foliopost.sinks.scratch import Scratch
 
 
@@ -42,6 +43,10 @@ class BatchTable:
         """The table, or the table as it stood before some batch."""
         return self._scan(self.batches(before)).drop("batch")
 
+    def lookup(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """The stored rows whose keys occur in ``rows``. If those are few, the table is filtered as it is read."""
+        return cohort_rows(self.read(before), rows, keys)
+
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField("batch", LongType())])
         if not batches:
@@ -77,15 +82,18 @@ class KeyedTable(BatchTable):
         with Scratch(self.spark) as scratch:
             if self.batches(before=batch):
                 new = scratch.keep(rows)
-                stored = self.read(before=batch).join(new.select(*self.keys).distinct(), self.keys, "left_semi")
-                rows = stored.unionByName(new)
+                rows = self.lookup(new, self.keys, before=batch).unionByName(new)
             self.write(combine(rows), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before some batch."""
         batches = self._needed(before)
         rows = self._scan(batches)
-        return (self._newest(rows) if len(batches) > 1 else rows).select(*self.schema.names)
+        return self._newest(rows) if len(batches) > 1 else rows.drop("batch")
+
+    def lookup(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """The current rows whose keys, which must be among the table's, occur in ``rows``."""
+        return self._newest(cohort_rows(self._scan(self._needed(before)), rows, keys))
 
     def _needed(self, before: int | None) -> list[int]:
         batches = self.batches(before)
@@ -94,4 +102,4 @@ class KeyedTable(BatchTable):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
+        return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank", "batch")

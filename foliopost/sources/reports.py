@@ -47,17 +47,22 @@ def check_accounts(sheets: DataFrame, keys: Sequence[str] = ("account",)) -> Dat
     return sheets.withColumns({"problem": problem, "account_problem": F.max(problem).over(Window.partitionBy(*keys))})
 
 
-def runnable_rows(checked: DataFrame, grid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def runnable_rows(
+    checked: DataFrame, grid: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The data rows of all three reports for the accounts without a problem, from one pass over the grid."""
-    rows = data_rows(checked.where(F.col("account_problem").isNull()), grid)
-    return rows.select(*keep, "account", "report", "row_pos", *column_names())
+    rows = data_rows(checked.where(F.col("account_problem").isNull()), grid, layouts)
+    return rows.select(*keep, "account", "report", "row_pos", *column_names(layouts))
 
 
-def book_of(rows: DataFrame, keep: Sequence[str] = ()) -> Book:
+def book_of(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep: Sequence[str] = ()) -> Book:
     """Part data rows by report and type them."""
-
-    def report(layout: Layout) -> DataFrame:
-        return rows.where(F.col("report") == layout.report).select(*keep, "account", "row_pos", *layout.headers)
-
-    clients = report(CLIENTS).withColumnRenamed("row_pos", "client_pos")
-    return Book(clients, type_sips(report(SIPS)), type_transactions(report(TRANSACTIONS)))
+    reports = {
+        layout.report: rows.where(F.col("report") == layout.report).select(*keep, "account", "row_pos", *layout.headers)
+        for layout in layouts
+    }
+    return Book(
+        reports[CLIENTS.report].withColumnRenamed("row_pos", "client_pos"),
+        type_sips(reports[SIPS.report]),
+        type_transactions(reports[TRANSACTIONS.report]),
+    )

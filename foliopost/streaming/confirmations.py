@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from foliopost.functions.dates import SECONDS_PER_DAY, days, moment, time_slot, week_start
 from foliopost.operators.digests import collect_items, concat_items
 from foliopost.operators.hot_keys import spread_join
-from foliopost.operators.joins import CLIENT, cohort_rows, current_contacts, join_clients, with_code
-from foliopost.operators.messages import MESSAGE, mail_items, message_kind, message_product
+from foliopost.operators.joins import CLIENT, current_contacts, join_clients, with_code
+from foliopost.operators.messages import ITEM_FIELDS, MESSAGE, mail_items, message_kind, message_product
 from foliopost.operators.selection import LEDGER_ITEM, due_ever, last_row
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.batches import BatchTable, KeyedTable
@@ -45,16 +45,19 @@ def stream_incremental_outbox(
     confirmed = BatchTable(spark, f"{out}/confirmed", _CONFIRMED)
 
     def store(due: DataFrame, batch: int) -> None:
-        items = last_row(due, _CLIENT_ITEM, ["received_at", "row_pos"])
-        unconfirmed = items.join(confirmed.read(before=batch), list(_CLIENT_ITEM), "left_anti")
         with Scratch(spark) as scratch:
-            new = scratch.keep(join_clients(current_contacts(book.clients), unconfirmed))
+            latest = last_row(due, _CLIENT_ITEM, ["received_at", "row_pos"])
+            new = scratch.keep(join_clients(current_contacts(book.clients), latest))
+            if confirmed.batches(before=batch):
+                repeats = confirmed.lookup(new, _CLIENT_ITEM, before=batch)
+                new = scratch.keep(new.join(repeats, list(_CLIENT_ITEM), "left_anti"))
             messages = batch_outbox(new, templates, f"batch-{batch}")
             messages = BatchTable(spark, f"{out}/outbox", messages.schema).write(messages, batch)
             listing = messages.withColumn("product", message_product())
             confirmed.write(spread_join(new.select(*_CLIENT_ITEM), listing, [*CLIENT, "product"]), batch)
 
-    drain(with_code(due_ever(book, run.minimum)), out, store)
+    arrivals = with_code(due_ever(book, run.minimum)).select(*_CLIENT_ITEM, "received_at", "row_pos", *ITEM_FIELDS)
+    drain(arrivals, out, store)
     return confirmed.read()
 
 
@@ -74,7 +77,7 @@ def stream_weekly_digests(
 
     def store(rows: DataFrame, batch: int) -> None:
         new = stored.write(rows, batch)
-        touched = new.unionByName(cohort_rows(stored.read(before=batch), new, _CLIENT_WEEK))
+        touched = new.unionByName(stored.lookup(new, _CLIENT_WEEK, before=batch))
         chunks = collect_items(mail_items(book.clients, touched), keys, fields=[])
         lists = concat_items(chunks, keys, lambda item, _: item["row_pos"].cast("string"), separator=",")
         digests.write(lists.withColumns({"kind": message_kind(), "row_list": F.col("text")}), batch)
@@ -95,7 +98,7 @@ def stream_overdue_confirmations(
     due = due_ever(read_feed(spark, data_dir, stream_table), run.minimum)
     waiting = due.select(*LEDGER_ITEM, "row_pos", (F.col("received_at") + days(run.days)).alias("deadline"))
     sends = BatchTable(spark, f"{out}/sends", _SENDS)
-    alerts = KeyedTable(spark, f"{out}/alerts", _UNANSWERED, ["product", "row_pos"])
+    alerts = KeyedTable(spark, f"{out}/alerts", _UNANSWERED, [*LEDGER_ITEM, "row_pos"])
     span_days = 2 * run.days
 
     def store(events: DataFrame, batch: int) -> None:
@@ -103,8 +106,9 @@ def stream_overdue_confirmations(
             events = scratch.keep(events)
             new_sends = sends.write(_send_slots(events.where(F.col("sent_at").isNotNull()), span_days), batch)
             new_rows = events.where(F.col("sent_at").isNull()).drop("sent_at")
-            raised = _mark_open(new_rows, sends.read(before=batch + 1), span_days).where("is_open")
-            still_open = alerts.read(before=batch).where("is_open").drop("is_open")
+            all_sends = new_sends.unionByName(sends.lookup(new_rows, LEDGER_ITEM, before=batch))
+            raised = _mark_open(new_rows, all_sends, span_days).where("is_open")
+            still_open = alerts.lookup(new_sends, LEDGER_ITEM, before=batch).where("is_open").drop("is_open")
             closed = _mark_open(still_open, new_sends, span_days).where(~F.col("is_open"))
             alerts.write(raised.unionByName(closed), batch)
 

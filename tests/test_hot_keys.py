@@ -69,3 +69,8 @@ def test_spread_join_lets_spark_split_a_hot_key_between_aggregates(spark):
     assert "skew=true" not in final_plan(plain)
     assert "skew=true" in final_plan(spread)
     assert_same_rows(spread, plain)
+
+
+def test_spread_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="different types"):
+        spread_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])

@@ -5,12 +5,15 @@ from functools import partial
 import pytest
 
 from foliopost.jobs import all_jobs
+from foliopost.operators import digests
 from foliopost.specs import spec_file, spec_sql
 from tests.awkward import awkward_tables
+from tests.rows import TEMPLATE_ROWS
 from tests.support import assert_same_rows, read_tables, run_sql, selected, start_all, write_tables
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if spec_file(job).exists()]
+DIGEST_JOBS = ["confirmations_by_name", "paged_confirmations", "number_items", "stream_weekly_digests"]
 
 
 def results(spark, names, data_dir):
@@ -47,3 +50,10 @@ def test_job_gives_what_its_sql_states(mixed, name):
 def test_empty_input_gives_empty_output(empty, name):
     grand_totals = 1 if name == "weekly_inflow_rollup" else 0
     assert empty[name].result().num_rows == grand_totals
+
+
+def test_results_are_the_same_when_most_digests_count_as_oversized(many_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(digests, "CHUNK_ITEMS", 3)
+    data_dir = write_tables(tmp_path, message_templates=TEMPLATE_ROWS, **awkward_tables(seed=4))
+    for name, result in results(many_tasks, DIGEST_JOBS, data_dir).items():
+        assert_same_rows(result.result(), run_sql(spec_sql(JOBS[name]), data_dir))

@@ -1,6 +1,7 @@
 """The weekly job on hand-written reports. Clients and addresses are made up, and some cells broken on purpose."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -122,6 +123,14 @@ def test_run_from_stored_workbooks_and_rerun(spark, tmp_path):
     assert_run_is_complete(out)
 
 
+def test_layouts_can_keep_the_skipped_row_and_carry_more_columns(spark, tmp_path):
+    clients = replace(CLIENTS, skipped_rows=(), optional={**CLIENTS.optional, "note": "E-Mail ID"})
+    sips = replace(SIPS, optional={**SIPS.optional, "note": "SIP Submission Date"})
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*downloads("007")))
+    weekly_run(spark, data_dir, replace(DEFAULT_RUN, layouts=(clients, sips, TRANSACTIONS)), str(tmp_path))
+    assert ("002", "two@example.com", "18-01-2024") in stored(tmp_path / "merged_sips", "ucc", "note", "sip_note")
+
+
 def test_run_from_a_folder_of_files(spark, tmp_path, landing):
     weekly_run_from_folder(spark, landing, TEMPLATES, DEFAULT_RUN, str(tmp_path / "out"))
     assert_run_is_complete(tmp_path / "out")
