@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from foliopost.functions.amounts import total
 from foliopost.operators import digests, messages
 from foliopost.operators.hot_keys import spread_join
-from foliopost.operators.joins import CLIENT, INVESTOR, cohort_rows, join_sip, with_code
-from foliopost.operators.selection import amount_threshold, due_in_run, fill_nulls, purchase_extract, trailing_window
+from foliopost.operators.joins import CLIENT, INVESTOR, cohort_rows, merged_sips, with_code
+from foliopost.operators.selection import amount_threshold, due_in_run, fill_nulls, purchase_extract
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sources.feed import read_clients, read_feed, read_sips, read_transactions
+from foliopost.sinks.scratch import checkpoint
+from foliopost.sources.feed import read_clients, read_feed, read_transactions
 from foliopost.sources.tables import read_table
 from foliopost.templates import KINDS
 
@@ -31,10 +32,8 @@ def dispatch_order(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 
 def sip_cohort_rows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The week's merged SIP rows, each marked by whether its investor has one of them or several."""
-    merged = join_sip(read_clients(spark, data_dir), trailing_window(read_sips(spark, data_dir), run))
-    cohorts = digests.investor_cohorts(digests.investor_counts(merged))
-    marked = spread_join(merged, cohorts, INVESTOR)
-    return marked.select(*INVESTOR, "client_pos", "row_pos", "scheme", "n_items", "cohort")
+    rows = checkpoint(merged_sips(read_feed(spark, data_dir), run).select(*INVESTOR, "client_pos", "row_pos", "scheme"))
+    return spread_join(rows, digests.investor_cohorts(digests.investor_counts(rows)), INVESTOR)
 
 
 def distinct_investors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -19,6 +19,7 @@ from foliopost.operators.joins import CLIENT, join_clients, with_code
 from foliopost.operators.messages import MESSAGE_BY_NAME, count_messages
 from foliopost.operators.selection import both_products, due_in_run
 from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.scratch import checkpoint
 from foliopost.sources.feed import read_clients, read_feed
 from foliopost.sources.tables import read_table
 
@@ -67,7 +68,7 @@ def duplicate_client_keys(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 def namesake_exposure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whose investments would be mailed to another client if confirmations were grouped by name alone."""
     book = read_feed(spark, data_dir)
-    own = count_messages(book.clients, due_in_run(book, run))
+    own = checkpoint(count_messages(book.clients, due_in_run(book, run)))
     recipients = own.groupBy(*MESSAGE_BY_NAME).agg(
         F.max_by("ucc", "last_pos").alias("recipient_ucc"),
         F.max_by("to_address", "last_pos").alias("recipient_email"),

@@ -7,6 +7,7 @@ from foliopost.operators import digests, joins, messages
 from foliopost.operators.joins import INVESTOR
 from foliopost.operators.messages import MESSAGE
 from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.scratch import checkpoint
 from foliopost.sources.feed import read_feed
 from foliopost.sources.tables import read_templates
 
@@ -23,9 +24,10 @@ def investor_cohorts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def cohort_rows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, cohort: str = "multiple") -> DataFrame:
     """The week's merged SIP rows of the investors in one cohort."""
-    investors = investor_cohorts(spark, data_dir, run).where(F.col("cohort") == cohort)
-    rows = joins.cohort_rows(joins.merged_sips(read_feed(spark, data_dir), run), investors, INVESTOR)
-    return rows.select(*INVESTOR, "client_pos", "row_pos", "scheme")
+    merged = joins.merged_sips(read_feed(spark, data_dir), run)
+    rows = checkpoint(merged.select(*INVESTOR, "client_pos", "row_pos", "scheme"))
+    investors = digests.investor_cohorts(digests.investor_counts(rows)).where(F.col("cohort") == cohort)
+    return joins.cohort_rows(rows, investors, INVESTOR)
 
 
 def collect_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
