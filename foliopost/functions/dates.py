@@ -1,6 +1,8 @@
 """Day-first date cells and calendar arithmetic. Times carry no zone, so the session's zone never matters."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +55,20 @@ def parse_day(cell: ColumnOrName) -> Column:
     return parse_dayfirst(cell).cast("date")
 
 
+def may_fall_between(cell: ColumnOrName, first: date, last: date) -> Column:
+    """A cheap test that every date cell of these days passes: it holds one of their months, or for many, their years.
+
+    Unlike a test of the parsed date it reaches the Parquet scan, which can then skip whole row groups of old rows.
+    """
+    months = [divmod(index, 12) for index in range(12 * first.year + first.month - 1, 12 * last.year + last.month)]
+    marks = set()
+    for year, month in months:
+        letter = _MONTHS[month][-1]
+        endings = (f"{month + 1}-", f"{month + 1}/", f"{letter}-", f"{letter.upper()}-") if len(months) <= 3 else ("",)
+        marks.update(f"{ending}{year:04}" for ending in endings)
+    return reduce(or_, (as_column(cell).contains(mark) for mark in sorted(marks)))
+
+
 def date_shape(cell: ColumnOrName) -> Column:
     """How a date cell is written: blank, unreadable, or month_name, slash or dash, with ``_time`` if it has one."""
     text = as_column(cell)

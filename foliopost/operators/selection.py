@@ -1,6 +1,7 @@
 """The business rules that decide which SIPs and purchases are due a confirmation."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foliopost.book import Book
 from foliopost.functions.amounts import format_amount, parse_amount
-from foliopost.functions.dates import moment
+from foliopost.functions.dates import may_fall_between, moment
 from foliopost.layouts import PURCHASE
 from foliopost.operators.grid import conform_columns
 from foliopost.run import Run
@@ -32,24 +33,25 @@ def is_purchase() -> Column:
     return F.col("txn_type").eqNullSafe(PURCHASE)
 
 
-def submitted_in(run: Run, column: str = "submitted_at") -> Column:
-    """Whether a time lies in the run's look-back, both ends included and to the second."""
-    return F.col(column).between(moment(run.start), moment(run.as_of))
+def submitted_in(run: Run) -> Column:
+    """Whether a SIP was submitted in the run's look-back, both ends included and to the second."""
+    return F.col("submitted_at").between(moment(run.start), moment(run.as_of))
 
 
 def dated_in(run: Run) -> Column:
     """Whether a transaction lies on one of the calendar days that the run's look-back touches."""
-    return F.col("txn_date").between(run.start.date(), run.day)
+    # A list mentions the date once, so a filter on it parses once and runs before any amount is read.
+    return F.col("txn_date").isin([run.day - timedelta(days=back) for back in range(run.days + 1)])
 
 
-def trailing_window(rows: DataFrame, run: Run, column: str = "submitted_at") -> DataFrame:
-    """The rows whose time lies in the run's look-back. A date without a time counts as midnight."""
-    return computed_once(rows, column).where(submitted_in(run, column))
+def trailing_window(sips: DataFrame, run: Run) -> DataFrame:
+    """The SIPs submitted in the run's look-back. A date without a time counts as midnight."""
+    return computed_once(_near_run(sips, "submission_date", run), "submitted_at").where(submitted_in(run))
 
 
 def purchase_extract(transactions: DataFrame, run: Run) -> DataFrame:
     """The purchases of the run's days, of any amount."""
-    return computed_once(transactions, "txn_date").where(is_purchase() & dated_in(run))
+    return _near_run(transactions.where(is_purchase()), "transaction_date", run).where(dated_in(run))
 
 
 def amount_threshold(rows: DataFrame, minimum: Decimal, column: str = "amount") -> DataFrame:
@@ -127,3 +129,8 @@ def received_by(book: Book, run: Run) -> Book:
     """The feed as it stood at the time of a run."""
     arrived = F.col("received_at") <= moment(run.as_of)
     return Book(book.clients, book.sips.where(arrived), book.transactions.where(arrived))
+
+
+def _near_run(rows: DataFrame, cell: str, run: Run) -> DataFrame:
+    """Drop rows of other months unparsed, if the rows still have their date cell."""
+    return rows.where(may_fall_between(cell, run.start, run.as_of)) if cell in rows.columns else rows

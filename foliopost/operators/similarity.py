@@ -30,10 +30,8 @@ def close_pairs(rows: DataFrame, group: str, column: str) -> DataFrame:
     """``group``, ``text_a``, ``text_b`` and ``distance`` for each pair of a group's distinct texts within two edits."""
     texts = rows.select(group, F.col(column).alias("text")).distinct()
     entries = Scratch(rows.sparkSession).keep(_shared_segments(texts, group))
-    sparse = entries.where(~F.col("is_crowded"))
     variants = _variants(entries.where("is_crowded").select(group, "text").distinct(), group)
-    pairs = _matches(sparse.where("is_own"), sparse, group).unionByName(_matches(variants, variants, group))
-    return pairs.distinct()
+    return _matches(entries.where(~F.col("is_crowded")), group).unionByName(_matches(variants, group)).distinct()
 
 
 def _shared_segments(texts: DataFrame, group: str) -> DataFrame:
@@ -76,6 +74,7 @@ def _variants(texts: DataFrame, group: str) -> DataFrame:
         .withColumn("second", F.explode(F.sequence(F.col("first"), F.length(once) + 1)))
         .select(group, "text", F.xxhash64(twice).alias("bucket"))
         .distinct()
+        .withColumn("is_own", F.lit(True))
     )
 
 
@@ -83,11 +82,10 @@ def _without(text: Column, place: Column) -> Column:
     return F.overlay(text, F.lit(""), place, 1)
 
 
-def _matches(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
-    def side(entries: DataFrame, name: str) -> DataFrame:
-        return entries.select(group, "bucket", F.col("text").alias(name))
-
-    met = side(left, "one").join(side(right, "other"), [group, "bucket"]).where(F.col("one") != F.col("other"))
+def _matches(entries: DataFrame, group: str) -> DataFrame:
+    """Compare each bucket's own texts with all its texts, a pair of own texts only once."""
+    owners = entries.where("is_own").select(group, "bucket", F.col("text").alias("one"))
+    met = owners.join(entries.withColumnRenamed("text", "other"), [group, "bucket"]).where("one < other OR NOT is_own")
     return met.select(
         group,
         F.least("one", "other").alias("text_a"),

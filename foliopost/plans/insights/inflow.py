@@ -98,10 +98,10 @@ def split_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def top_schemes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, places: int = 5) -> DataFrame:
     """The funds that drew most money this week, per account and product."""
-    sips = trailing_window(latest_delivery(read_sips(spark, data_dir), "reg_no"), run)
-    purchases = purchase_extract(latest_delivery(read_transactions(spark, data_dir), "order_no"), run)
+    sips = latest_delivery(read_sips(spark, data_dir).drop("submission_date"), "reg_no")
+    orders = latest_delivery(read_transactions(spark, data_dir).drop("transaction_date"), "order_no")
     schemes = (
-        both_products(sips, purchases)
+        both_products(trailing_window(sips, run), purchase_extract(orders, run))
         .where((F.col("amount") > 0) & is_filled("scheme"))
         .groupBy("account", "product", ascii_upper(F.trim("scheme")).alias("scheme_key"))
         .agg(F.count("*").alias("n_orders"), total("amount").alias("total"))

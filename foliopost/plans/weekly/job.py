@@ -10,6 +10,7 @@ A run writes these tables under its output folder, each below ``as_of_date=<day>
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +78,9 @@ def run_sheets(sheets: DataFrame, grid: DataFrame, templates: Templates, run: Ru
 def record_sheets(checked: DataFrame, run: Run, out: str, keep_earlier: bool = False) -> DataFrame:
     """Store which exports a run uses and which accounts it skips, and return the former as read back.
 
-    With ``keep_earlier``, the choice that an earlier start of the same run stored stands.
+    Each choice gets a new ``run_id``. With ``keep_earlier``, the one that an earlier start on this date stored stands.
     """
+    checked = checked.withColumn("run_id", F.lit(uuid4().hex))
     spark, folder = checked.sparkSession, date_folder(f"{out}/sheets", run.day)
     if not (keep_earlier and is_written(spark, folder)):
         replace_table(checked, folder, partition_by=())

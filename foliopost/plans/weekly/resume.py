@@ -30,40 +30,40 @@ def run_in_waves(
 ) -> None:
     """Write the tables of ``weekly_run`` one wave of accounts at a time, going on where an earlier start left off.
 
-    The first start fixes the choice of exports and each account's wave, so files that land in between change nothing.
-    A wave's accounts are recorded in ``out/finished_accounts`` only once all their tables are written. Recorded
-    accounts are never touched again; the others are written anew, which replaces whatever a stop left of them.
+    The first start, which may be a plain ``weekly_run``, fixes the choice of exports, so files that land in between
+    change nothing. A wave's accounts are recorded in ``out/finished_accounts`` only once all their tables are written.
+    Recorded accounts are never touched again; the others are written anew, which replaces whatever a stop left of them.
     ``stop_after`` ends this start after so many waves.
     """
     spark = archive.grid.sparkSession
-    planned = check_accounts(archive.current_sheets(run.layouts)).withColumns(
-        {"wave": F.pmod(F.xxhash64("account"), F.lit(waves)), "n_waves": F.lit(waves)}
-    )
-    sheets = record_sheets(planned, run, out, keep_earlier=True)
+    sheets = record_sheets(check_accounts(archive.current_sheets(run.layouts)), run, out, keep_earlier=True)
     finished = _finished_accounts(spark, run, out)
-    planned_waves = sheets.agg(F.max("n_waves")).first()[0] or waves
-    pending = sorted(set(range(planned_waves)) - set(finished.batches()))[:stop_after]
+    unfinished = sheets.join(finished.read(), ["run_id", "account"], "left_anti")
+    pending = unfinished.withColumn("wave", F.pmod(F.xxhash64("account"), F.lit(waves)))
+    due_waves = sorted(row.wave for row in pending.select("wave").distinct().take(waves))[:stop_after]
     status = F.coalesce("account_problem", F.lit("done")).alias("status")
     with Scratch(spark) as scratch:
-        rows = runnable_rows(sheets.where(F.col("wave").isin(pending)), archive.grid, run.layouts, keep=["wave"])
-        rows = scratch.keep(rows, "wave", "report")
-        for wave in pending:
+        pending = scratch.keep(pending.where(F.col("wave").isin(due_waves)))
+        rows = scratch.keep(runnable_rows(pending, archive.grid, run.layouts, keep=["wave"]), "wave", "report")
+        for wave in due_waves:
             in_wave = F.col("wave") == wave
             tables = run_tables(book_of(rows.where(in_wave), run.layouts), templates, run)
             folders = {name: date_folder(f"{out}/{name}", run.day) for name in tables}
             side_by_side(spark, *(partial(replace_partitions, tables[name], folders[name]) for name in tables))
-            accounts = sheets.where(in_wave).groupBy("account", status).agg(F.count("path").alias("n_reports"))
-            finished.write(accounts, wave)
+            accounts = pending.where(in_wave).groupBy("run_id", "account", status)
+            finished.write(accounts.agg(F.count("path").alias("n_reports")), finished.next_batch())
 
 
 def account_outcomes(spark: SparkSession, run: Run, out: str) -> DataFrame:
     """The status of each finished account that has a workbook, with its messages and items in the stored outbox."""
     outbox = read_dated(spark, f"{out}/outbox", StructType.fromDDL("account string, n_items long"), run.day)
     sent = outbox.groupBy("account").agg(F.count("*").alias("n_messages"), F.sum("n_items").alias("n_items"))
-    accounts = _finished_accounts(spark, run, out).read().where(F.col("n_reports") > 0).drop("n_reports")
+    chosen = read_dated(spark, f"{out}/sheets", StructType.fromDDL("run_id string, account string"), run.day)
+    finished = _finished_accounts(spark, run, out).lookup(chosen, ["run_id", "account"])
+    accounts = finished.where(F.col("n_reports") > 0).select("account", "status")
     return accounts.join(sent, "account", "left").fillna(0)
 
 
 def _finished_accounts(spark: SparkSession, run: Run, out: str) -> BatchTable:
     folder = date_folder(f"{out}/finished_accounts", run.day)
-    return BatchTable(spark, folder, "account string, status string, n_reports long")
+    return BatchTable(spark, folder, "run_id string, account string, status string, n_reports long")

@@ -1,15 +1,16 @@
 """Column functions against worked examples and against Python's own parsers."""
 
 import csv
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foliopost.functions.amounts import amount_shape, format_amount, from_paise, parse_amount, to_paise
-from foliopost.functions.dates import date_shape, moment, parse_dayfirst, seconds_between, week_start
+from foliopost.functions.dates import date_shape, may_fall_between, moment, parse_dayfirst, seconds_between, week_start
 from foliopost.functions.delimited import split_cells, split_lines
 from foliopost.functions.html import render_template
 from foliopost.functions.text import is_well_formed_email, loose_code, mailbox, normalize_key
@@ -47,6 +48,14 @@ def test_every_time_survives_every_format(spark, times):
     assert apply(spark, parse_dayfirst, [form.format(time) for form in formats for time in times]) == times * 3
 
 
+@pytest.mark.parametrize("first, n_days", [(date(2023, 12, 28), 7), (date(2024, 9, 30), 40), (date(2023, 6, 1), 400)])
+def test_the_cheap_date_test_passes_every_spelling_of_every_day(spark, first, n_days):
+    formats = ("{0:%d-%m-%Y}", " {0.day}-{0.month}-{0.year} 9:00", "{0.day}/{0.month}/{0.year}", "{0:%d-%b-%Y}")
+    cells = [form.format(first + timedelta(days)) for days in range(n_days + 1) for form in formats]
+    cases = dict.fromkeys([*cells, *map(str.upper, cells)], True) | {"15-03-2022": False}
+    check(spark, lambda cell: may_fall_between(cell, first, first + timedelta(n_days)), cases)
+
+
 def test_cell_shapes(spark):
     dates = {" ": "blank", "30-2-2024": "unreadable", "1-1-2024": "dash", "1/1/2024 9:00": "slash_time"}
     check(spark, date_shape, dates | {"1-JAN-2024": "month_name"})

@@ -12,10 +12,11 @@ from tests.support import final_plan
 
 def test_items_read_only_what_they_need_and_parse_each_date_once(many_tasks, samples):
     items = run_items(read_feed(many_tasks, str(samples / "sf0.001")), DEFAULT_RUN)
-    plan = final_plan(items.where("product = 'lumpsum'").select("investor", "amount_text", "event_date"))
+    plan = final_plan(items.where("product = 'lumpsum'").select("investor", "scheme", "amount_text"))
     scans = {re.search(r"(\w+)\.parquet", line)[1]: line for line in plan.splitlines() if "FileScan" in line}
     assert plan.count("FileScan") == 2 and set(scans) == {"client_list", "fund_transactions"}
-    assert "txn_type,Purchase (PIP))" in scans["fund_transactions"].partition("PushedFilters")[2]
+    pushed = scans["fund_transactions"].partition("PushedFilters")[2]
+    assert "(txn_type,Purchase (PIP))" in pushed and "StringContains(transaction_date,1-2024)" in pushed
     assert "investor" not in scans["fund_transactions"] and "mobile" not in scans["client_list"]
     assert plan.count("find_in_set") == 1
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan)

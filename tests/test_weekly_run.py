@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -173,3 +174,20 @@ def test_a_restart_finishes_a_broken_run_and_spares_finished_accounts(spark, tmp
     everything = data_files(outbox)
     run_in_waves(read_archive(spark, data_dir), TEMPLATES, DEFAULT_RUN, str(out))
     assert data_files(outbox) == everything
+
+
+def test_a_restart_finishes_a_plain_rerun_that_broke_off(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*downloads("007")))
+    out = str(tmp_path / "out")
+    run_in_waves(read_archive(spark, data_dir), TEMPLATES, DEFAULT_RUN, out)
+    write_tables(tmp_path / "in", **workbooks(*FILES[3:]))
+    with patch("foliopost.plans.weekly.job.write_dated_tables", side_effect=Stop), pytest.raises(Stop):
+        weekly_run(spark, data_dir, out=out)
+    run_in_waves(read_archive(spark, data_dir), TEMPLATES, DEFAULT_RUN, out, waves=1)
+    assert_run_is_complete(tmp_path / "out")
+    assert sorted(tuples(account_outcomes(spark, DEFAULT_RUN, out), "status", "n_messages")) == [
+        ("bad_header", 0),
+        ("done", 3),
+        ("done", 5),
+        ("missing_report", 0),
+    ]
