@@ -33,26 +33,14 @@ def days(count: int) -> Column:
 def parse_dayfirst(cell: ColumnOrName) -> Column:
     """Read ``d-M-yyyy``, ``d/M/yyyy`` or ``d-MMM-yyyy``, with an optional ``H:mm`` or ``H:mm:ss``.
 
-    Anything else, and any impossible date, gives null; a month-first reading is never tried. The text is checked and
-    rearranged for a plain cast, because trying several formats in turn costs a JVM exception for each miss. Most cells
-    are ``dd-MM-yyyy``, whose parts lie at fixed places.
+    Anything else, and any impossible date, gives null; a month-first reading is never tried.
     """
-    text = as_column(cell)
-    usual = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2), text.substr(11, 9))
-    numeric = F.regexp_replace(text, _NUMERIC_DATE, "$3-$2-$1$4")
-    month = F.find_in_set(F.lower(F.regexp_extract(text, _NAMED_DATE, 2)), F.lit(",".join(_MONTHS)))
-    named = F.replace(F.regexp_replace(text, _NAMED_DATE, "$3-M-$1$4"), F.lit("M"), month.cast("string"))
-    return (
-        F.when(text.rlike(_USUAL_DATE), usual)
-        .when(text.rlike(_NUMERIC_DATE), numeric)
-        .when(text.rlike(_NAMED_DATE), named)
-        .try_cast("timestamp_ntz")
-    )
+    return _year_first(cell).try_cast("timestamp_ntz")
 
 
 def parse_day(cell: ColumnOrName) -> Column:
     """The calendar day of a day-first date cell, or null if it is unreadable."""
-    return parse_dayfirst(cell).cast("date")
+    return _year_first(cell).try_cast("date")
 
 
 def may_fall_between(cell: ColumnOrName, first: date, last: date) -> Column:
@@ -75,7 +63,7 @@ def date_shape(cell: ColumnOrName) -> Column:
     style = F.when(text.contains("/"), "slash").when(text.rlike("[A-Za-z]"), "month_name").otherwise("dash")
     return (
         F.when(is_blank(text), "blank")
-        .when(parse_dayfirst(text).isNull(), "unreadable")
+        .when(parse_day(text).isNull(), "unreadable")
         .otherwise(F.concat(style, F.when(text.contains(":"), "_time").otherwise("")))
     )
 
@@ -103,3 +91,21 @@ def window_bounds(as_of: ColumnOrName, look_back_days: int) -> list[Column]:
         as_column(as_of).alias("window_end"),
         F.date_format(start.cast("date"), "dd-MM-yyyy").alias("from_date"),
     ]
+
+
+def _year_first(cell: ColumnOrName) -> Column:
+    """A date cell rearranged for a plain cast, or null if it has none of the formats.
+
+    Trying Spark's date patterns in turn would cost a JVM exception for each miss. Most cells are ``dd-MM-yyyy``, whose
+    parts lie at fixed places.
+    """
+    text = as_column(cell)
+    usual = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2), text.substr(11, 9))
+    numeric = F.regexp_replace(text, _NUMERIC_DATE, "$3-$2-$1$4")
+    month = F.find_in_set(F.lower(F.regexp_extract(text, _NAMED_DATE, 2)), F.lit(",".join(_MONTHS)))
+    named = F.replace(F.regexp_replace(text, _NAMED_DATE, "$3-M-$1$4"), F.lit("M"), month.cast("string"))
+    return (
+        F.when(text.rlike(_USUAL_DATE), usual)
+        .when(text.rlike(_NUMERIC_DATE), numeric)
+        .when(text.rlike(_NAMED_DATE), named)
+    )

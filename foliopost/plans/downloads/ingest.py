@@ -2,6 +2,7 @@
 
 Each job writes ``out/<report>`` by account. An account whose newest export is unsound gives no rows, and the export is
 named in ``out/unsound_<report>``. Rows with unreadable values go to ``out/quarantined_<report>`` as they were written.
+A load never overwrites an earlier one, so each needs an ``out`` of its own.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from foliopost.layouts import CLIENTS, SIPS, TRANSACTIONS, Layout
 from foliopost.operators.grid import data_rows
 from foliopost.operators.hot_keys import renumber_rows
 from foliopost.operators.rejects import sip_fault, transaction_fault
-from foliopost.sinks.partitioned import read_back, replace_table, side_by_side
+from foliopost.sinks.partitioned import read_back, side_by_side, write_table
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.reports import read_archive
 
@@ -79,7 +80,7 @@ def _ingest(
         table = renumber_rows(rows, ["account"], ["row_pos"]).to(schema)
         side_by_side(
             spark,
-            partial(replace_table, table, f"{out}/{name}"),
-            *(partial(replace_table, faulty, f"{out}/{why}_{name}", ()) for why, faulty in set_aside.items()),
+            partial(write_table, table, f"{out}/{name}"),
+            *(partial(write_table, faulty, f"{out}/{why}_{name}", ()) for why, faulty in set_aside.items()),
         )
     return read_back(spark, f"{out}/{name}", schema)

@@ -10,7 +10,7 @@ from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.joins import CLIENT, with_code
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.batches import KeyedTable
-from foliopost.sinks.partitioned import read_back, replace_table
+from foliopost.sinks.partitioned import read_back, write_table
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.catalog import export_age, with_adjacent_export
 from foliopost.sources.reports import read_archive
@@ -64,7 +64,8 @@ def client_master_upsert(
 def client_detail_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the dated versions of each client's name and address to ``out/client_history`` and read them back.
 
-    A version lasts while consecutive exports agree on it, so a change or an absence ends it.
+    A version lasts while consecutive exports agree on it, so a change or an absence ends it. The history is built anew
+    from all exports, and never over an earlier one.
     """
     path, archive = f"{out or new_folder(spark, 'history')}/client_history", read_archive(spark, data_dir)
     with Scratch(spark) as scratch:
@@ -84,7 +85,7 @@ def client_detail_history(spark: SparkSession, data_dir: str, out: str | None =
             .groupBy(*CLIENT, "version", "state.investor", "state.email")
             .agg(F.min("mtime").alias("valid_from"), F.max_by("next.mtime", export_age()).alias("valid_to"))
         )
-        replace_table(versions, path, partition_by=())
+        write_table(versions, path, partition_by=())
     return read_back(spark, path, versions.schema)
 
 

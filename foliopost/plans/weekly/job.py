@@ -27,7 +27,7 @@ from foliopost.sinks.partitioned import (
     export_dated,
     read_back,
     read_dated,
-    replace_table,
+    write_dated,
     write_dated_tables,
 )
 from foliopost.sinks.scratch import Scratch, new_folder
@@ -83,10 +83,10 @@ def record_sheets(checked: DataFrame, run: Run, out: str, keep_earlier: bool = F
     checked = checked.withColumn("run_id", F.lit(uuid4().hex))
     spark, folder = checked.sparkSession, date_folder(f"{out}/sheets", run.day)
     if not (keep_earlier and is_written(spark, folder)):
-        replace_table(checked, folder, partition_by=())
+        write_dated(checked, f"{out}/sheets", run.day, partition_by=())
     stored = read_back(spark, folder, checked.schema)
     faults = stored.where(F.isnotnull("problem")).select("account", "report", "path", "problem", "missing_headers")
-    replace_table(faults, date_folder(f"{out}/skipped_accounts", run.day), partition_by=())
+    write_dated(faults, f"{out}/skipped_accounts", run.day, partition_by=())
     return stored
 
 

@@ -40,7 +40,8 @@ def run_in_waves(
     finished = _finished_accounts(spark, run, out)
     unfinished = sheets.join(finished.read(), ["run_id", "account"], "left_anti")
     pending = unfinished.withColumn("wave", F.pmod(F.xxhash64("account"), F.lit(waves)))
-    due_waves = sorted(row.wave for row in pending.select("wave").distinct().take(waves))[:stop_after]
+    # Without any accounts, one empty wave still creates the tables.
+    due_waves = (sorted(row.wave for row in pending.select("wave").distinct().take(waves)) or [0])[:stop_after]
     status = F.coalesce("account_problem", F.lit("done")).alias("status")
     with Scratch(spark) as scratch:
         pending = scratch.keep(pending.where(F.col("wave").isin(due_waves)))

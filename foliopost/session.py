@@ -6,13 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Tables have a folder per account. Writing even a small one takes many files and so needs all cores, while listing the
-# folders is so quick that a task for each would cost more than the listing.
-FOLDER_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -35,7 +28,7 @@ LOCAL_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or reuse a session; ``settings`` win over those above. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("foliopost").config(map=SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
@@ -44,10 +37,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def many_folders(spark: SparkSession) -> Iterator[None]:
-    """Apply ``FOLDER_SETTINGS`` for the length of a block, except where the session has values of its own."""
-    unset = [key for key in FOLDER_SETTINGS if spark.conf.get(key, None) is None]
+    """Suit a session to tables with a folder per account for the length of a block; values it has set itself stand.
+
+    Writing even a small table takes many files and so needs all cores, while listing a folder is so quick that a task
+    for each would cost more than the listing.
+    """
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, FOLDER_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

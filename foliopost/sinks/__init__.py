@@ -1 +1 @@
-"""Where results go. Every write can be repeated after a failure without losing or doubling rows."""
+"""Where results go. A repeated write replaces its own date or batch, or fails; it never doubles rows."""

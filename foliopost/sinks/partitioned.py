@@ -16,14 +16,14 @@ from foliopost.session import many_folders
 BY_ACCOUNT = ("account",)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_ACCOUNT) -> None:
-    """Write rows in place of everything the table held."""
-    _overwrite(rows, path, partition_by, "static")
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_ACCOUNT) -> None:
+    """Write a new table. This fails if the path exists."""
+    _write(rows, path, partition_by, "errorifexists")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_ACCOUNT) -> None:
     """Write rows in place of the partitions they fall in, and leave the others alone."""
-    _overwrite(rows, path, partition_by, "dynamic")
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def replace_periods(rows: DataFrame, path: str, period: str) -> None:
@@ -55,9 +55,9 @@ def date_folder(path: str, day: date) -> str:
     return f"{path}/as_of_date={day.isoformat()}"
 
 
-def write_dated(rows: DataFrame, path: str, day: date) -> None:
+def write_dated(rows: DataFrame, path: str, day: date, partition_by: Sequence[str] = BY_ACCOUNT) -> None:
     """Replace one date of a table, by account. Accounts that no longer have rows lose theirs; other dates stay."""
-    replace_table(rows, date_folder(path, day))
+    _write(rows, date_folder(path, day), partition_by, "overwrite", partitionOverwriteMode="static")
 
 
 def write_dated_tables(tables: Mapping[str, DataFrame], out: str, day: date) -> None:
@@ -90,8 +90,8 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
         write.result()
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
     # Rebalancing gives a small account one file and spreads a large one over as many tasks as its size calls for.
-    writer = rows.hint("rebalance", *partition_by).write.options(partitionOverwriteMode=mode, **MARK_SUCCESS)
+    writer = rows.hint("rebalance", *partition_by).write.options(**options, **MARK_SUCCESS)
     with many_folders(rows.sparkSession):
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        writer.parquet(path, mode, partitionBy=list(partition_by))

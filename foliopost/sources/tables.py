@@ -25,8 +25,8 @@ SCHEMAS = {
     ),
 }
 
-# A backlog is worked off in batches of about this size, so a failure repeats one batch and not the whole backlog.
-MAX_BATCH_BYTES = 64 << 30
+# A stream works a backlog off in batches, so that a failure repeats one batch and not the whole backlog.
+BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,7 +38,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of the files that are added to it."""
     # A file stream refuses the path of a single file, but takes a pattern that matches either a file or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def read_templates(spark: SparkSession, data_dir: str) -> Templates:

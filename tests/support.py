@@ -56,6 +56,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def copy_tables(source: Path, folder: Path) -> None:
+    """Start a data folder with the sample tables of another, so that more rows can be added."""
+    for name in SCHEMAS:
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(pq.read_table(source / f"{name}.parquet"), folder / f"{name}.parquet" / "samples.parquet")
+
+
 def read_tables(folder: Path) -> dict[str, list[dict]]:
     """The rows of all input tables in a data folder."""
     return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in SCHEMAS}

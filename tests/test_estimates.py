@@ -12,14 +12,14 @@ from foliopost.plans.models.propensity import repeat_purchase_model, sip_rejecti
 from foliopost.plans.models.segments import investor_segments
 from tests.awkward import awkward_tables
 from tests.rows import client, purchase, sip
-from tests.support import query, read_tables, tuples, write_tables
+from tests.support import copy_tables, query, read_tables, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
 def data_dir(samples, tmp_path_factory):
     """The samples with awkward rows, and with an account so large that its sketches can't be exact."""
     folder = tmp_path_factory.mktemp("large")
-    write_tables(folder, **read_tables(samples / "sf0.1"))
+    copy_tables(samples / "sf0.1", folder)
     write_tables(folder, sip_register=[sip(2 * 10**6 + n, str(n), account="big", reg_no=0) for n in range(40_000)])
     return write_tables(folder, **awkward_tables())
 

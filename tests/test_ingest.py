@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from foliopost.layouts import PURCHASE, SIPS, TRANSACTIONS
 from foliopost.plans.downloads.ingest import ingest_sip_reports, ingest_transaction_reports
 from tests.rows import sheet, workbooks
@@ -29,3 +32,11 @@ def test_an_unsound_export_is_named_and_no_older_one_stands_in(spark, tmp_path):
     files = workbooks(("007", "old", OLD, sound), ("007", "new", NEW, misspelled))
     assert ingest_sip_reports(spark, write_tables(tmp_path / "in", **files), out=str(tmp_path)).isEmpty()
     assert stored(tmp_path / "unsound_sips", "path", "missing_headers") == [("account=007/new.xls", ["UCC"])]
+
+
+def test_a_load_overwrites_nothing(spark, tmp_path):
+    (tmp_path / "sips").mkdir()
+    (tmp_path / "sips/notes.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        ingest_sip_reports(spark, write_tables(tmp_path / "in"), out=str(tmp_path))
+    assert (tmp_path / "sips/notes.txt").read_text() == "kept"

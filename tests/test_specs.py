@@ -9,7 +9,7 @@ from foliopost.operators import digests
 from foliopost.specs import spec_file, spec_sql
 from tests.awkward import awkward_tables
 from tests.rows import TEMPLATE_ROWS
-from tests.support import assert_same_rows, read_tables, run_sql, selected, start_all, write_tables
+from tests.support import assert_same_rows, copy_tables, run_sql, selected, start_all, write_tables
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if spec_file(job).exists()]
@@ -26,15 +26,14 @@ def results(spark, names, data_dir):
 @pytest.fixture(scope="module")
 def mixed(spark, samples, tmp_path_factory, request):
     folder = tmp_path_factory.mktemp("mixed")
-    write_tables(folder, **read_tables(samples / "sf0.001"))
+    copy_tables(samples / "sf0.001", folder)
     data_dir = write_tables(folder, **awkward_tables())
     return data_dir, results(spark, selected(request, test_job_gives_what_its_sql_states), data_dir)
 
 
 @pytest.fixture(scope="module")
-def empty(spark, samples, tmp_path_factory, request):
-    templates = read_tables(samples / "sf0.001")["message_templates"]
-    data_dir = write_tables(tmp_path_factory.mktemp("empty"), message_templates=templates)
+def empty(spark, tmp_path_factory, request):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"), message_templates=TEMPLATE_ROWS)
     return results(spark, selected(request, test_empty_input_gives_empty_output), data_dir)
 
 
