@@ -10,6 +10,7 @@ A run writes these tables under its output folder, each below ``as_of_date=<day>
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ def weekly_run_from_folder(
     """Run the week from the files in ``landing/account=<account>/``. Only the chosen files are opened."""
     with Scratch(spark) as scratch:
         chosen = scratch.keep(report_per_kind(list_files(spark, landing), formats).drop("n_exports"))
-        grid = scratch.keep(read_exports(spark, landing, chosen))
+        grid = reduce(DataFrame.unionByName, map(scratch.keep, read_exports(spark, landing, chosen)))
         return run_sheets(describe_sheets(chosen, grid, run.layouts), grid, templates, run, out)
 
 

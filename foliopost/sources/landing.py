@@ -5,6 +5,7 @@ everywhere in Spark, names that start with ``.`` or ``_`` are hidden, which suit
 """
 
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from foliopost.operators.hot_keys import running_total
 from foliopost.session import many_folders
 from foliopost.sources.xls import read_sheet
 
+FILES_PER_READ = 200_000
+
 _PREFIX = "account="
 
 
@@ -77,16 +80,20 @@ def decode_workbooks(spark: SparkSession, root: str, paths: list[str] | None = N
     return rows.select(_account().alias("account"), "*")
 
 
-def read_exports(spark: SparkSession, root: str, chosen: DataFrame) -> DataFrame:
-    """The grid of the exports whose ``path`` is in ``chosen``; no other file is opened.
+def read_exports(spark: SparkSession, root: str, chosen: DataFrame) -> Iterator[DataFrame]:
+    """The grid of the exports whose ``path`` is in ``chosen``, in one or more parts; no other file is opened.
 
-    Spark's readers take their paths as a list, so these are fetched: one name per account and report. An unreadable
+    Spark's readers take their paths as a list, so a part covers at most ``FILES_PER_READ`` files. An unreadable
     workbook gives no rows, and so counts as unsound.
     """
-    paths = [row.path for row in chosen.select("path").dropna().collect()]
-    texts = report_scan(spark, root, [path for path in paths if path.endswith(".csv")])
-    workbooks = decode_workbooks(spark, root, [path for path in paths if path.endswith(".xls")])
-    return texts.unionByName(workbooks.where(F.col("error").isNull()).drop("error"))
+    names = (row.path for row in chosen.select("path").dropna().toLocalIterator())
+    while True:
+        paths = list(islice(names, FILES_PER_READ))
+        texts = report_scan(spark, root, [path for path in paths if path.endswith(".csv")])
+        workbooks = decode_workbooks(spark, root, [path for path in paths if path.endswith(".xls")])
+        yield texts.unionByName(workbooks.where(F.col("error").isNull()).drop("error"))
+        if len(paths) < FILES_PER_READ:
+            return
 
 
 def _load(spark: SparkSession, root: str, ending: str, paths: list[str] | None, **source: str) -> DataFrame:

@@ -132,7 +132,8 @@ def test_layouts_can_keep_the_skipped_row_and_carry_more_columns(spark, tmp_path
     assert ("002", "two@example.com", "18-01-2024") in stored(tmp_path / "merged_sips", "ucc", "note", "sip_note")
 
 
-def test_run_from_a_folder_of_files(spark, tmp_path, landing):
+def test_run_from_a_folder_of_files(spark, tmp_path, landing, monkeypatch):
+    monkeypatch.setattr("foliopost.sources.landing.FILES_PER_READ", 6)
     weekly_run_from_folder(spark, landing, TEMPLATES, DEFAULT_RUN, str(tmp_path / "out"))
     assert_run_is_complete(tmp_path / "out")
 
