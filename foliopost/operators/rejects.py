@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from foliopost.book import Book
 from foliopost.functions.text import is_blank
-from foliopost.operators.joins import CLIENT, has_contact, join_clients
-from foliopost.operators.selection import due_in_run
+from foliopost.operators.hot_keys import spread_join
+from foliopost.operators.joins import CLIENT, has_contact, with_code
+from foliopost.operators.selection import both_products, computed_once, dated_in, is_purchase, submitted_in
 from foliopost.run import Run
 
 
@@ -20,26 +21,35 @@ def transaction_fault() -> Column:
     return F.when(F.col("txn_date").isNull(), "bad_date").when(F.col("amount").isNull(), "bad_amount")
 
 
+def screened_rows(book: Book, run: Run) -> DataFrame:
+    """All SIPs and transactions, as in ``both_products``, with the first ``obstacle`` to their being due, or null."""
+    sip_obstacle = sip_fault().when(~submitted_in(run), "outside_week")
+    transaction_obstacle = (
+        transaction_fault()
+        .when(~is_purchase(), "other_type")
+        .when(~dated_in(run), "outside_week")
+        .when(F.col("amount") < run.minimum, "below_minimum")
+    )
+    return both_products(
+        computed_once(book.sips, "submitted_at").withColumn("obstacle", sip_obstacle),
+        computed_once(book.transactions, "txn_date", "amount").withColumn("obstacle", transaction_obstacle),
+        keep=["obstacle"],
+    )
+
+
 def rejected_rows(book: Book, run: Run) -> DataFrame:
     """``account``, ``report``, ``row_pos`` and ``reason`` of every row that the run can't fully confirm.
 
     Unreadable rows are rejected whatever their week or client. A due row is rejected if any row of its client lacks
     the name or the address. Having no client at all is no reason.
     """
-
-    def unreadable(rows: DataFrame, report: str, fault: Column) -> DataFrame:
-        return rows.where(fault.isNotNull()).select(
-            "account", F.lit(report).alias("report"), "row_pos", fault.alias("reason")
-        )
-
+    obstacle = F.col("obstacle")
+    suspects = screened_rows(book, run).where(obstacle.isNull() | obstacle.isin("bad_date", "bad_amount"))
     gap = F.when(F.bool_or(is_blank("investor")), "missing_name").otherwise("missing_email")
-    incomplete = book.clients.where(~has_contact()).groupBy(*CLIENT).agg(gap.alias("reason"))
+    incomplete = with_code(book.clients).where(~has_contact()).groupBy(*CLIENT).agg(gap.alias("gap"))
     report = F.when(F.col("product") == "sip", "sips").otherwise("transactions")
-    unreachable = join_clients(incomplete, due_in_run(book, run)).select(
-        "account", report.alias("report"), "row_pos", "reason"
-    )
     return (
-        unreadable(book.sips, "sips", sip_fault())
-        .unionByName(unreadable(book.transactions, "transactions", transaction_fault()))
-        .unionByName(unreachable)
+        spread_join(suspects, incomplete, CLIENT, "left")
+        .select("account", report.alias("report"), "row_pos", F.coalesce(obstacle, "gap").alias("reason"))
+        .where(F.col("reason").isNotNull())
     )

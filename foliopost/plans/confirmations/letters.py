@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.operators.joins import INVESTOR
-from foliopost.operators.messages import MESSAGE_BY_NAME, compose_messages, run_items
+from foliopost.operators.messages import ITEM_FIELDS, MESSAGE, MESSAGE_BY_NAME, compose_messages, run_items
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.scratch import checkpoint
 from foliopost.sources.feed import read_feed
@@ -33,7 +33,8 @@ def confirmations_by_name(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
     Mere namesakes then share one too; ``namesake_exposure`` shows who would be affected.
     """
-    items = checkpoint(run_items(read_feed(spark, data_dir), run))
+    items = run_items(read_feed(spark, data_dir), run)
+    items = checkpoint(items.select(*MESSAGE, "client_pos", "row_pos", "email", *ITEM_FIELDS))
     codes = items.groupBy(*MESSAGE_BY_NAME).agg(F.count_distinct("ucc").alias("n_codes"))
     messages = compose_messages(items, read_templates(spark, data_dir), MESSAGE_BY_NAME).join(codes, [*MESSAGE_BY_NAME])
     return messages.select("account", "investor", "kind", "ucc", "to_address", "body_html", "n_items", "n_codes")

@@ -116,7 +116,8 @@ def sip_start_reminders(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     plans = latest_delivery(read_sips(spark, data_dir), "reg_no").withColumn("starts", parse_day("start_date"))
     is_coming = F.col("starts").between(run.day + timedelta(days=1), run.day + timedelta(days=run.days))
     coming = (
-        plans.where(F.col("status").isin(*LIVE_STATUSES) & is_coming)
+        computed_once(plans, "starts")
+        .where(F.col("status").isin(*LIVE_STATUSES) & is_coming)
         .groupBy(*CLIENT)
         .agg(
             F.count("*").alias("n_plans"),

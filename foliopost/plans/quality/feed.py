@@ -10,16 +10,8 @@ from foliopost.functions.dates import SECONDS_PER_WEEK, date_shape, days, moment
 from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.joins import CLIENT, has_contact, with_code
 from foliopost.operators.percentiles import distribution, percentile
-from foliopost.operators.rejects import sip_fault, transaction_fault
-from foliopost.operators.selection import (
-    amount_threshold,
-    both_products,
-    computed_once,
-    dated_in,
-    due_ever,
-    is_purchase,
-    submitted_in,
-)
+from foliopost.operators.rejects import screened_rows
+from foliopost.operators.selection import amount_threshold, dated_in, due_ever
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.scratch import Scratch
 from foliopost.sources.feed import read_feed, read_settled_purchases
@@ -50,28 +42,16 @@ def cell_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def confirmation_funnel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every feed row's fate in the week's run: confirmed, or the first reason why not."""
     book = read_feed(spark, data_dir)
-    sip_outcome = sip_fault().when(~submitted_in(run), "outside_week")
-    transaction_outcome = (
-        transaction_fault()
-        .when(~is_purchase(), "other_type")
-        .when(~dated_in(run), "outside_week")
-        .when(F.col("amount") < run.minimum, "below_minimum")
-    )
-    rows = both_products(
-        computed_once(book.sips, "submitted_at").withColumn("outcome", sip_outcome),
-        computed_once(book.transactions, "txn_date", "amount").withColumn("outcome", transaction_outcome),
-        keep=["outcome"],
-    )
     # Only the due rows still need their client; all others collapse to a few rows per account before the join.
-    pending_code = F.when(F.col("outcome").isNull(), F.col("ucc")).alias("ucc")
-    counts = rows.groupBy("account", pending_code, "product", "outcome").agg(F.count("*").alias("n_rows"))
+    pending_code = F.when(F.col("obstacle").isNull(), F.col("ucc")).alias("ucc")
+    counts = screened_rows(book, run).groupBy("account", pending_code, "product", "obstacle").count()
     clients = with_code(book.clients).groupBy(*CLIENT).agg(F.bool_or(has_contact()).alias("is_reachable"))
     reachable = F.col("is_reachable")
     by_client = F.when(reachable.isNull(), "no_client").when(reachable, "confirmed").otherwise("no_contact")
     return (
         counts.join(clients, list(CLIENT), "left")
-        .groupBy("account", "product", F.coalesce("outcome", by_client).alias("outcome"))
-        .agg(F.sum("n_rows").alias("n_rows"))
+        .groupBy("account", "product", F.coalesce("obstacle", by_client).alias("outcome"))
+        .agg(F.sum("count").alias("n_rows"))
     )
 
 

@@ -7,7 +7,7 @@ from foliopost.functions.dates import days, moment
 from foliopost.operators.grid import describe_sheets
 from foliopost.operators.joins import INVESTOR
 from foliopost.operators.messages import count_messages
-from foliopost.operators.selection import amount_threshold, both_products, is_purchase
+from foliopost.operators.selection import amount_threshold, both_products, computed_once, is_purchase
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.scratch import Scratch
 from foliopost.sources.catalog import WORKBOOKS, report_per_kind
@@ -28,8 +28,9 @@ def archive_replay(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, w
     book = book_of(scratch.keep(rows, "report"), run.layouts, keep=["as_of"])
 
     start = as_of - days(run.days)
-    sips = book.sips.where(F.col("submitted_at").between(start, as_of))
-    purchases = book.transactions.where(is_purchase() & F.col("txn_date").between(F.to_date(start), F.to_date(as_of)))
+    sips = computed_once(book.sips, "submitted_at").where(F.col("submitted_at").between(start, as_of))
+    in_days = F.col("txn_date").between(F.to_date(start), F.to_date(as_of))
+    purchases = computed_once(book.transactions, "txn_date").where(is_purchase() & in_days)
     due = both_products(sips, amount_threshold(purchases, run.minimum), keep=["as_of"])
     messages = count_messages(book.clients, due, scope=["as_of"])
     return messages.select(F.to_date(as_of).alias("as_of_date"), *INVESTOR, "kind", "to_address", "n_items")
