@@ -91,11 +91,14 @@ def paginate(chunks: DataFrame, max_items: int) -> DataFrame:
     return paged.withColumns({"items": kept, "before": first})
 
 
-def concat_items(chunks: DataFrame, keys: Sequence[str], fragment: Fragment, separator: str = "") -> DataFrame:
+def concat_items(
+    chunks: DataFrame, keys: Sequence[str], fragment: Fragment, separator: str = "", listed: Sequence[str] = ()
+) -> DataFrame:
     """One row per digest, with its ``text``, its ``n_items`` and its ``first`` and ``last`` item.
 
     ``fragment`` turns an item and its number into text. Chunks are rendered where they lie, so all that is left for
-    the task that makes an oversized digest's row is to join finished pieces.
+    the task that makes an oversized digest's row is to join finished pieces. Each field in ``listed`` is kept as an
+    array over the items.
     """
     fragments = F.transform("items", lambda item, index: fragment(item, F.col("before") + index + 1))
     pieces = chunks.select(
@@ -106,8 +109,9 @@ def concat_items(chunks: DataFrame, keys: Sequence[str], fragment: Fragment, sep
         F.size("items").cast("long").alias("n_items"),
         F.element_at("items", 1).alias("first"),
         F.element_at("items", -1).alias("last"),
+        *(f"items.{name}" for name in listed),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("before", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct("before", "text", *listed)))
     joined = (
         pieces.where(~F.col("is_whole"))
         .groupBy(*keys)
@@ -116,6 +120,7 @@ def concat_items(chunks: DataFrame, keys: Sequence[str], fragment: Fragment, sep
             F.sum("n_items").alias("n_items"),
             F.min_by("first", "before").alias("first"),
             F.max_by("last", "before").alias("last"),
+            *(F.flatten(in_order[name]).alias(name) for name in listed),
         )
     )
     return pieces.where("is_whole").drop("is_whole", "before").unionByName(joined)

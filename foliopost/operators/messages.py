@@ -60,19 +60,24 @@ def render_item(templates: Templates, item: Column, number: Column) -> Column:
 
 
 def compose_messages(
-    items: DataFrame, templates: Templates, keys: Sequence[str] = MESSAGE, max_items: int | None = None
+    items: DataFrame,
+    templates: Templates,
+    keys: Sequence[str] = MESSAGE,
+    max_items: int | None = None,
+    listed: Sequence[str] = (),
 ) -> DataFrame:
     """One rendered message per digest, addressed as on its last item.
 
     The result has the keys, ``kind``, ``from_address``, ``to_address``, ``subject``, ``body_html``, ``n_items`` and
     the least ``client_pos``. If the keys leave out ``ucc``, it is the last item's. With ``max_items``, a longer digest
-    continues in further messages, numbered in ``part``; no row then grows with the size of an investor.
+    continues in further messages, numbered in ``part``; no row then grows with the size of an investor. Each item
+    column in ``listed`` is kept as an array.
     """
     code = [] if "ucc" in keys else ["ucc"]
-    chunks = collect_items(items, keys, [*ITEM_FIELDS, "email", *code]).withColumn("kind", message_kind())
+    chunks = collect_items(items, keys, [*ITEM_FIELDS, "email", *code, *listed]).withColumn("kind", message_kind())
     if max_items is not None:
         chunks, keys = paginate(chunks, max_items), [*keys, "part"]
-    digests = concat_items(chunks, [*keys, "kind"], partial(render_item, templates))
+    digests = concat_items(chunks, [*keys, "kind"], partial(render_item, templates), listed=listed)
     greeting = by_kind(templates, lambda t: render_template(t.greeting_html, investor="investor"))
     closing = by_kind(templates, lambda t: render_template(t.closing_html, investor="investor"))
     return digests.select(
@@ -85,6 +90,7 @@ def compose_messages(
         F.concat(greeting, "text", closing).alias("body_html"),
         "n_items",
         "first.client_pos",
+        *listed,
     )
 
 

@@ -68,7 +68,7 @@ def fill_nulls(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. Spark keeps one row per key and task before it shuffles."""
-    # The most distinctive key comes last by habit, but settles most comparisons if the sort has it first.
+    # Keys run from coarse to fine, and sorting is faster with the finest first.
     last_first = Window.partitionBy(*reversed(keys)).orderBy(*map(F.desc, order))
     return rows.withColumn("_rank", F.row_number().over(last_first)).where(F.col("_rank") == 1).drop("_rank")
 

@@ -47,7 +47,7 @@ def catch_up(book: Book, templates: Templates, run: Run, ledger: BatchTable, out
     items = last_row(reachable, LEDGER_ITEM, ["received_at", "row_pos"])
     with Scratch(ledger.spark) as scratch:
         new = scratch.keep(items.join(ledger.read(), list(LEDGER_ITEM), "left_anti"))
-        messages = batch_outbox(new, templates, f"catch-up-{batch}")
+        messages = batch_outbox(new, templates, run, f"catch-up-{batch}")
         BatchTable(ledger.spark, outbox_path, messages.schema).write(messages, batch)
         entry = {"first_sent_at": moment(run.as_of), "n_sends": F.lit(1).cast("long"), "is_caught_up": F.lit(True)}
         ledger.write(new.withColumns(entry), batch)

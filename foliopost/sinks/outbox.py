@@ -8,19 +8,22 @@ from foliopost.operators.messages import compose_messages, message_id, run_items
 from foliopost.run import Run
 from foliopost.templates import Templates
 
+# A batch can span any length of time, so its messages are always limited.
+BATCH_MESSAGE_ITEMS = 1000
+
 _COLUMNS = (
     *("account", "ucc", "investor", "kind"),
     *("from_address", "to_address", "subject", "body_html", "n_items", "client_pos"),
 )
 
 
-def outbox_rows(messages: DataFrame, occasion: str) -> DataFrame:
+def outbox_rows(messages: DataFrame, occasion: str, *keep: str) -> DataFrame:
     """Messages in the outbox's columns. The column named by ``occasion``, a date or a batch, goes into their IDs.
 
     Messages that are parts of a longer digest keep ``part``, and each has an ID of its own.
     """
     marks = [occasion, "part"] if "part" in messages.columns else [occasion]
-    return messages.select(message_id(*marks).alias("message_id"), *_COLUMNS, *marks)
+    return messages.select(message_id(*marks).alias("message_id"), *_COLUMNS, *marks, *keep)
 
 
 def run_outbox(book: Book, templates: Templates, run: Run) -> DataFrame:
@@ -29,6 +32,11 @@ def run_outbox(book: Book, templates: Templates, run: Run) -> DataFrame:
     return outbox_rows(messages.withColumn("as_of_date", F.lit(run.day)), "as_of_date").drop("as_of_date")
 
 
-def batch_outbox(items: DataFrame, templates: Templates, batch: str) -> DataFrame:
-    """Outbox rows for items that are confirmed outside a weekly run. ``batch`` must differ from batch to batch."""
-    return outbox_rows(compose_messages(items, templates).withColumn("occasion", F.lit(batch)), "occasion")
+def batch_outbox(items: DataFrame, templates: Templates, run: Run, batch: str) -> DataFrame:
+    """Outbox rows for items that are confirmed outside a weekly run, with the ``ref_nos`` that each message lists.
+
+    ``batch`` must differ from batch to batch.
+    """
+    messages = compose_messages(items, templates, max_items=run.max_items or BATCH_MESSAGE_ITEMS, listed=["ref_no"])
+    labelled = messages.withColumns({"occasion": F.lit(batch), "ref_nos": F.col("ref_no")})
+    return outbox_rows(labelled, "occasion", "ref_nos")

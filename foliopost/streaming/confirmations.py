@@ -51,10 +51,9 @@ def stream_incremental_outbox(
             if confirmed.batches(before=batch):
                 repeats = confirmed.lookup(new, _CLIENT_ITEM, before=batch)
                 new = scratch.keep(new.join(repeats, list(_CLIENT_ITEM), "left_anti"))
-            messages = batch_outbox(new, templates, f"batch-{batch}")
+            messages = batch_outbox(new, templates, run, f"batch-{batch}")
             messages = BatchTable(spark, f"{out}/outbox", messages.schema).write(messages, batch)
-            listing = messages.withColumn("product", message_product())
-            confirmed.write(spread_join(new.select(*_CLIENT_ITEM), listing, [*CLIENT, "product"]), batch)
+        confirmed.write(messages.withColumns({"product": message_product(), "ref_no": F.explode("ref_nos")}), batch)
 
     arrivals = with_code(due_ever(book, run.minimum)).select(*_CLIENT_ITEM, "received_at", "row_pos", *ITEM_FIELDS)
     drain(arrivals, out, store)

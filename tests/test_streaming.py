@@ -96,3 +96,12 @@ def test_a_late_purchase_joins_two_sessions(spark, tmp_path):
 
     assert arrive(0, 3600, 5401) == [1, 1, 1]
     assert arrive(1800) == [3, 1]
+
+
+def test_a_large_batch_of_one_client_is_spread_over_several_messages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("foliopost.operators.digests.CHUNK_ITEMS", 700)
+    tables = {"client_list": [client(1, "1")], "fund_transactions": [purchase(number, "1") for number in range(2500)]}
+    items = stream_incremental_outbox(spark, write_tables(tmp_path, message_templates=TEMPLATE_ROWS, **tables))
+    numbers, messages = zip(*sorted(tuples(items, "ref_no", "message_id")))
+    assert numbers == tuple(range(2500))
+    assert list(Counter(messages).values()) == [1000, 1000, 500]
