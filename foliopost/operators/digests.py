@@ -18,6 +18,9 @@ from foliopost.sinks.scratch import Scratch, checkpoint
 # The most items that are ever gathered in one array: some ten megabytes.
 CHUNK_ITEMS = 100_000
 
+# The most chunks whose text is joined into one value, which Spark limits to 2 GB.
+CHUNKS_PER_ROW = 50
+
 _ITEM_ORDER = ("client_pos", "row_pos")
 
 Fragment = Callable[[Column, Column], Column]
@@ -99,6 +102,9 @@ def concat_items(
     ``fragment`` turns an item and its number into text. Chunks are rendered where they lie, so all that is left for
     the task that makes an oversized digest's row is to join finished pieces. Each field in ``listed`` is kept as an
     array over the items.
+
+    A digest that is not paged and is too long for one value goes on in further rows, so no item is lost and no row is
+    unbounded. ``sequel`` counts those rows from 1, and is null on all others.
     """
     fragments = F.transform("items", lambda item, index: fragment(item, F.col("before") + index + 1))
     pieces = chunks.select(
@@ -112,9 +118,10 @@ def concat_items(
         *(f"items.{name}" for name in listed),
     )
     in_order = F.sort_array(F.collect_list(F.struct("before", "text", *listed)))
+    row_no = F.lit(0) if "part" in keys else F.floor(F.col("before") / (CHUNK_ITEMS * CHUNKS_PER_ROW))
     joined = (
         pieces.where(~F.col("is_whole"))
-        .groupBy(*keys)
+        .groupBy(*keys, F.when(row_no > 0, row_no).alias("sequel"))
         .agg(
             F.array_join(in_order["text"], separator).alias("text"),
             F.sum("n_items").alias("n_items"),
@@ -123,4 +130,4 @@ def concat_items(
             *(F.flatten(in_order[name]).alias(name) for name in listed),
         )
     )
-    return pieces.where("is_whole").drop("is_whole", "before").unionByName(joined)
+    return pieces.where("is_whole").drop("is_whole", "before").unionByName(joined, allowMissingColumns=True)

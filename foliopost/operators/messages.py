@@ -68,10 +68,10 @@ def compose_messages(
 ) -> DataFrame:
     """One rendered message per digest, addressed as on its last item.
 
-    The result has the keys, ``kind``, ``from_address``, ``to_address``, ``subject``, ``body_html``, ``n_items`` and
-    the least ``client_pos``. If the keys leave out ``ucc``, it is the last item's. With ``max_items``, a longer digest
-    continues in further messages, numbered in ``part``; no row then grows with the size of an investor. Each item
-    column in ``listed`` is kept as an array.
+    The result has the keys, ``kind``, ``from_address``, ``to_address``, ``subject``, ``body_html``, ``n_items``, the
+    least ``client_pos``, and ``sequel`` and the ``listed`` item columns as in ``concat_items``. If the keys leave out
+    ``ucc``, it is the last item's. With ``max_items``, a longer digest continues in further messages, numbered in
+    ``part``.
     """
     code = [] if "ucc" in keys else ["ucc"]
     chunks = collect_items(items, keys, [*ITEM_FIELDS, "email", *code, *listed]).withColumn("kind", message_kind())
@@ -90,6 +90,7 @@ def compose_messages(
         F.concat(greeting, "text", closing).alias("body_html"),
         "n_items",
         "first.client_pos",
+        "sequel",
         *listed,
     )
 

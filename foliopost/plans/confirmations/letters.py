@@ -50,4 +50,4 @@ def paged_confirmations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 def _confirmations(spark: SparkSession, data_dir: str, run: Run, product: str, kind: str) -> DataFrame:
     items = run_items(read_feed(spark, data_dir), run).where(F.col("product") == product)
     messages = compose_messages(items, {kind: read_templates(spark, data_dir)[kind]}, max_items=run.max_items)
-    return messages.where(F.col("kind") == kind).drop("product", "kind", "from_address")
+    return messages.where(F.col("kind") == kind).drop("product", "kind", "from_address", "sequel")

@@ -54,7 +54,7 @@ def concat_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
         return F.concat_ws(" | ", number.cast("string"), item["scheme"], item["amount_text"])
 
     chunks = digests.collect_items(_items(spark, data_dir, run), MESSAGE, ["scheme", "amount_text"])
-    return digests.concat_items(chunks, MESSAGE, line, separator="\n").drop("first", "last")
+    return digests.concat_items(chunks, MESSAGE, line, separator="\n").select(*MESSAGE, "text", "n_items")
 
 
 def render_template(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

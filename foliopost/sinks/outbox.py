@@ -20,10 +20,10 @@ _COLUMNS = (
 def outbox_rows(messages: DataFrame, occasion: str, *keep: str) -> DataFrame:
     """Messages in the outbox's columns. The column named by ``occasion``, a date or a batch, goes into their IDs.
 
-    Messages that are parts of a longer digest keep ``part``, and each has an ID of its own.
+    Each further message of a long digest has an ID of its own, and pages keep their ``part``.
     """
     marks = [occasion, "part"] if "part" in messages.columns else [occasion]
-    return messages.select(message_id(*marks).alias("message_id"), *_COLUMNS, *marks, *keep)
+    return messages.select(message_id(*marks, "sequel").alias("message_id"), *_COLUMNS, *marks, *keep)
 
 
 def run_outbox(book: Book, templates: Templates, run: Run) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,15 @@ def test_a_giant_digest_is_gathered_in_bounded_chunks(many_tasks, giant):
     assert sorted(tuples(chunks.select(F.size("items")))) == [(1,), (500,), *[(700,)] * 5]
 
 
+def test_a_digest_too_long_for_one_row_goes_on_in_further_messages(many_tasks, giant, monkeypatch):
+    monkeypatch.setattr(digests, "CHUNKS_PER_ROW", 4)
+    data_dir, positions = giant
+    messages = outbox.outbox_write(many_tasks, data_dir).where("ucc = '1'").orderBy(F.desc("n_items"))
+    bodies, ids = zip(*tuples(messages, "body_html", "message_id"))
+    assert bodies == tuple(f"Client 1:{''.join(part)}." for part in (lines(positions)[:2800], lines(positions)[2800:]))
+    assert ids[0] == sha256(b"007:1:Client 1:lumpsum:2024-01-22").hexdigest() != ids[1]
+
+
 def test_pages_hold_every_item_once(many_tasks, giant):
     data_dir, positions = giant
     pages = compose_messages(run_items(read_feed(many_tasks, data_dir), DEFAULT_RUN), TEMPLATES, max_items=900)
