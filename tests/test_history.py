@@ -1,4 +1,4 @@
-"""Merges come out the same whatever their order, and however often they are repeated or broken off."""
+"""Merges come out the same in any order, however often they are repeated or broken off. All clients are made up."""
 
 from datetime import datetime
 
