@@ -32,9 +32,10 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if differing := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"join keys of different types would hash differently: {differing}")
-    tag = F.xxhash64(*keys)
-    joined = left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), ["_tag", *keys], how)
-    return joined.drop("_tag")
+    name, tag = "_tag", F.xxhash64(*keys)
+    while name in map(str.lower, left_types | right_types):
+        name += "_"
+    return left.withColumn(name, tag).join(right.withColumn(name, tag), [name, *keys], how).drop(name)
 
 
 def running_total(
