@@ -9,7 +9,6 @@ null, out of range or control symbols stand for nothing. Both are column express
 column, so repeated rows, other columns and empty tables pass as they are.
 """
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +21,8 @@ from foliopost.functions.text import ColumnOrName
 from foliopost.llm.piece_model import PieceModel, Segmenter
 from foliopost.llm.words import slices
 
-_SLICE_BYTES = 2 << 20
-_MAX_REMEMBERED_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_MAX_REMEMBERED_CHARS = 4 << 20
 
 
 class PieceCodec:
@@ -70,17 +69,16 @@ class PieceCodec:
 
 def _encode(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Slices of the texts, each with its ids."""
-    segmenter, known, known_bytes = Segmenter(model), {}, 0
+    segmenter, known, known_chars = Segmenter(model), {}, 0
     for texts in (batch[part] for batch in batches for part in slices(batch, _SLICE_BYTES)):
-        if known_bytes > _MAX_REMEMBERED_BYTES:
-            known, known_bytes = {}, 0
+        if known_chars > _MAX_REMEMBERED_CHARS:
+            known, known_chars = {}, 0
         lists = _marked_words(texts)
         words = lists.values.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         new = sorted(word for word in distinct if word not in known)
-        for word, ids in zip(new, segmenter.segment(new)):
-            known[word] = array("i", ids).tobytes()
-            known_bytes += 4 * len(ids)
+        known.update(zip(new, segmenter.segment(new)))
+        known_chars += sum(map(len, new))
         spelled = pa.array([known[word] for word in distinct], pa.binary()).take(words.indices)
         offsets, ids = (np.frombuffer(buffer, np.int32) for buffer in spelled.buffers()[1:])
         yield texts, pa.ListArray.from_arrays(offsets[lists.offsets] // 4, ids, mask=texts.is_null())

@@ -10,14 +10,16 @@ merging would leave standing beside the next. Just one path consists of such ste
 """
 
 import math
+from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 from sentencepiece import SentencePieceProcessor
 
 _MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_MAX_REMEMBERED_PAIRS = 1 << 19
+_MAX_REMEMBERED = 1 << 18
 
 
 class PieceModel(NamedTuple):
@@ -56,14 +58,17 @@ class Segmenter:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._endings = {piece[start:] for piece in model.ids for start in range(len(piece))}
+        self._beginnings = {piece[:end] for piece in model.ids for end in range(len(piece))}
         self._unknown_score = min(model.scores.values()) - 10
-        self._boundaries: dict[str, int] = {}
-
-    def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of each word."""
-        ids, byte_ids = self._model.ids, self._model.byte_ids
-        lattice, previous = [(0.0, "")], ""
+        self._steps = lru_cache(_MAX_REMEMBERED)(self._find_steps)
+        self._last_merged = lru_cache(_MAX_REMEMBERED)(self._merge)
+
+    def segment(self, sorted_words: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each word, as an array of 32-bit numbers."""
+        is_bpe, steps, last_merged = self._model.is_bpe, self._steps, self._last_merged
+        # For each prefix of the current word: the best path's score, its last piece, that piece's ids and the entry
+        # that it follows, and the longest ending from which a piece may still grow.
+        lattice, previous = [(0.0, "", b"", None, "")], ""
         for word in sorted_words:
             shared = 0
             for own, other in zip(word, previous):
@@ -71,32 +76,35 @@ class Segmenter:
                     break
                 shared += 1
             del lattice[shared + 1 :]
-            for _ in range(shared, len(word)):
-                lattice.append(self._best_step(word, lattice))
-            backwards, end, previous = [], len(word), word
-            while end:
-                piece = lattice[end][1]
-                backwards += [ids[piece]] if piece in ids else [byte_ids[byte] for byte in piece.encode()[::-1]]
-                end -= len(piece)
-            yield backwards[::-1]
-
-    def _best_step(self, word: str, lattice: list[tuple[float, str]]) -> tuple[float, str]:
-        """The score and last piece of the best path to the next letter, given those of all shorter prefixes."""
-        scores, is_bpe, boundaries, end = self._model.scores, self._model.is_bpe, self._boundaries, len(lattice)
-        start, letter = end - 1, word[end - 1]
-        best = lattice[start][0] + scores.get(letter, self._unknown_score), letter
-        while start and (piece := word[start - 1 : end]) in self._endings:
-            start -= 1
-            if piece in scores:
-                score, before = lattice[start]
-                if not is_bpe:
-                    best = max(best, (score + scores[piece], piece))
-                elif (boundaries.get(before + piece) or self._merge(before + piece)) == len(piece):
-                    return score + scores[piece], piece
-        return best
+            ending = lattice[-1][4]
+            for letter in word[shared:]:
+                best, (ending, pieces) = None, steps(ending + letter)
+                for piece, length, score, ids in pieces:
+                    before = lattice[-length]
+                    if not is_bpe:
+                        if best is None or before[0] + score > best[0]:
+                            best = before[0] + score, piece, ids, before, ending
+                    elif length == 1 or last_merged(before[1] + piece) == length:
+                        best = 0.0, piece, ids, before, ending
+                        break
+                lattice.append(best)
+            entry, backwards, previous = lattice[-1], [], word
+            while entry:
+                backwards.append(entry[2])
+                entry = entry[3]
+            yield b"".join(backwards[::-1])
+
+    def _find_steps(self, text: str) -> tuple[str, list[tuple[str, int, float, bytes]]]:
+        """The longest ending from which a piece may still grow, and the pieces that end the text, longest first."""
+        model, endings = self._model, [text[start:] for start in range(len(text) + 1)]
+        pieces = [(piece, model.scores[piece], [model.ids[piece]]) for piece in endings if piece in model.ids]
+        if text[-1] not in model.ids:
+            pieces.append((text[-1], self._unknown_score, [model.byte_ids[byte] for byte in text[-1].encode()]))
+        steps = [(piece, len(piece), score, array("i", ids).tobytes()) for piece, score, ids in pieces]
+        return next(ending for ending in endings if ending in self._beginnings), steps
 
     def _merge(self, text: str) -> int:
-        """The length of the last piece if merging by rank leaves one or two pieces of this text, else -1."""
+        """The length of the last piece if merging by rank leaves one or two pieces of this text, else 0."""
         scores, parts = self._model.scores, list(text)
         while len(parts) > 1:
             ranks = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
@@ -104,6 +112,4 @@ class Segmenter:
                 break
             at = ranks.index(first)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        if len(self._boundaries) >= _MAX_REMEMBERED_PAIRS:
-            self._boundaries.clear()
-        return self._boundaries.setdefault(text, len(parts[-1]) if len(parts) <= 2 else -1)
+        return len(parts[-1]) if len(parts) <= 2 else 0
