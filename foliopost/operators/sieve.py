@@ -1,0 +1,65 @@
+"""Joining a narrow list to a wide table without shuffling the rows that the list doesn't name."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foliopost.functions.text import ColumnOrName
+from foliopost.operators.hot_keys import spread_join
+from foliopost.sinks.scratch import Scratch
+
+BITS_PER_KEY = 64
+MAX_BYTES = 32 << 20
+BROADCAST_KEYS = 100_000
+
+# The size of the bitmaps that Spark's ``bitmap_construct_agg`` makes.
+_CHUNK_BITS = 1 << 15
+
+
+def build_sieve(keys: DataFrame) -> Callable[..., Column]:
+    """A test that is true for every row of ``keys`` and for few other values. It takes columns of the same types.
+
+    The test looks a hash up in a bitmap of at most ``MAX_BYTES``, which Spark builds and hands to every task. Beyond
+    some millions of keys, ever more other values pass, which costs work but can't change a result.
+    """
+    spark = keys.sparkSession
+    n_chunks = min(keys.count() * BITS_PER_KEY // _CHUNK_BITS + 1, 8 * MAX_BYTES // _CHUNK_BITS)
+
+    def slot(*columns: ColumnOrName) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(n_chunks * _CHUNK_BITS))
+
+    taken = slot(*keys.columns)
+    chunks = (
+        keys.select(F.floor(taken / _CHUNK_BITS).alias("id"), (taken % _CHUNK_BITS).alias("bit"))
+        .unionByName(spark.range(n_chunks, numPartitions=1), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    bitmap = Scratch(spark).keep(chunks.selectExpr("listagg(bits) WITHIN GROUP (ORDER BY id) AS bits"))
+
+    def may_hold(*columns: ColumnOrName) -> Column:
+        place = slot(*columns).cast("int")
+        byte = F.substring(bitmap.scalar(), F.shiftright(place, 3) + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8) == 1
+
+    return may_hold
+
+
+def sieved_join(rows: DataFrame, listed: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left_semi``, ``left`` or ``left_anti`` join that shuffles only rows which may have a match.
+
+    ``listed`` is read three times and should be stored or cheap.
+    """
+    may_match = build_sieve(listed.select(key))(key)
+    joined = spread_join(rows.where(may_match), listed, [key], how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return rows.where(~may_match).unionByName(joined, allowMissingColumns=True)
+
+
+def narrowed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored list. A list that is counted to be short is broadcast instead of sieved."""
+    if listed.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(listed.select(key)), key, "left_semi")
+    return sieved_join(rows, listed.select(key), key, "left_semi")

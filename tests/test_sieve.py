@@ -1,0 +1,26 @@
+"""Joins that pass a wide table through a bitmap of the listed keys first."""
+
+import pytest
+
+from foliopost.operators import sieve
+from tests.support import assert_same_rows
+
+
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    may_hold = sieve.build_sieve(spark.range(3000))("id")
+    assert spark.range(3000).where(may_hold).count() == 3000
+    assert spark.range(3000, 13_000).where(may_hold).count() < 300
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left", "left_anti"])
+def test_even_an_overfull_sieve_changes_no_join(spark, monkeypatch, how):
+    monkeypatch.setattr(sieve, "MAX_BYTES", 4096)
+    rows = spark.range(500).selectExpr("nullif(id, 7) AS key", "id AS _tag")
+    listed = spark.range(0, 90_000, 3).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(sieve.sieved_join(rows, listed, "key", how), rows.join(listed, "key", how))
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_short_and_long_lists_narrow_alike(spark, monkeypatch, limit):
+    monkeypatch.setattr(sieve, "BROADCAST_KEYS", limit)
+    assert_same_rows(sieve.narrowed(spark.range(50), spark.range(40, 60), "id"), spark.range(40, 50))
