@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from foliopost.functions.text import ColumnOrName
 from foliopost.llm.columns import fold_case, or_empty, quoted_columns, spare_name
-from foliopost.llm.sieve import build_sieve
 from foliopost.operators.hot_keys import spread_join
+from foliopost.operators.sieve import build_sieve
 from foliopost.sinks.scratch import Scratch
 
 PREFIX_CHARS = 128

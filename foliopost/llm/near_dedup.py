@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from foliopost.llm.chosen_path import Search, descend, roots
 from foliopost.llm.columns import quoted_columns
 from foliopost.llm.shingles import is_similar, sketch
-from foliopost.llm.sieve import build_sieve, sieved_join
 from foliopost.llm.tiles import all_between_labels, cut_into_tiles, possible_pairs, spanning_forest
 from foliopost.operators.components import connected_components
 from foliopost.operators.hot_keys import spread_join
+from foliopost.operators.sieve import build_sieve, sieved_join
 from foliopost.sinks.scratch import Scratch
 
 _BUSY_SETS = 32
@@ -77,7 +77,7 @@ class _SimilarityJoin:
 
     def groups(self) -> DataFrame:
         """``id`` and ``label``, the least id of its group, for every document that is linked to another."""
-        tiles = self.keep(cut_into_tiles(self._leaves(), self.search.leaf_size))
+        tiles = self.keep(self._tiles())
         proposed = self.keep(possible_pairs(tiles, self.sets, self.search.percent, spanning_forest))
         likeliest = proposed.groupBy("labels").agg(F.max(F.struct("bound", "a", "b")).alias("pair")).select("pair.*")
         groups = self._connect([*self.links, self._confirm(likeliest)])
@@ -102,32 +102,39 @@ class _SimilarityJoin:
         shared = sizes.where("n_sets > 1").groupBy("n_sets", identity).agg(F.min("node").alias("node"))
         return self.keep(sieved_join(paths, self.keep(shared.select("node", "n_sets")), "node"))
 
-    def _leaves(self) -> DataFrame:
-        """The members of all leaves that still have something to compare, as ``cut_into_tiles`` takes them."""
-        members, settled, leaves = self.top_nodes, self.links[0].limit(0), []
+    def _tiles(self) -> DataFrame:
+        """``tile``, ``id`` and ``label`` of the members of all leaves."""
+        members, settled, tiles = self.top_nodes, self.links[0].limit(0), []
+        leaf_size = self.search.leaf_size
+        is_large = F.col("n_sets") > leaf_size
         for strides_left in reversed(range(self.search.strides)):
             busy = spread_join(members.where(F.col("n_sets") > _BUSY_SETS), settled, ["id"], "left_anti")
             if not busy.isEmpty():
                 settled = settled.union(self._settle(busy))
-            nodes = self.keep(_with_main_label(_with_label(members, settled)).where("n_others > 0"))
-            grows = (F.col("n_others") > self.search.leaf_size) & F.lit(strides_left > 0)
-            leaves.append(nodes.where(~grows))
-            if nodes.where(grows).isEmpty():
+            tiles.append(_with_label(members.where(~is_large), settled).select(F.col("node").alias("tile"), "id", "label"))
+            if members.where(is_large).isEmpty():
                 break
-            growing = nodes.where(grows).groupBy("id").agg(F.collect_set("node").alias("nodes"))
+            large = self.keep(_with_main_label(_with_label(members.where(is_large), settled)))
+            grows = (F.col("n_others") > leaf_size) & F.lit(strides_left > 0)
+            tiles.append(cut_into_tiles(large.where(~grows), leaf_size))
+            if large.where(grows).isEmpty():
+                break
+            growing = large.where(grows).groupBy("id").agg(F.collect_set("node").alias("nodes"))
             members = self._branch(spread_join(self.sets, growing, ["id"]))
         self.links.append(settled)
-        return reduce(DataFrame.unionByName, leaves)
+        return reduce(DataFrame.unionByName, tiles)
 
     def _settle(self, members: DataFrame) -> DataFrame:
-        """``id`` and ``label`` of the sets that match the most central set they share a node with, and of those.
+        """``id`` and ``label`` of the sets that match the most central set of their largest node, and of those.
 
         A set near the middle of a group follows the crowd in every tree, so its nodes' sizes add up to the most.
         """
-        centrality = members.groupBy("id").agg(F.struct(F.sum("n_sets").alias("crowd"), "id").alias("pivot"))
-        pivots = spread_join(members, centrality, ["id"]).groupBy("node").agg(F.max("pivot").alias("pivot"))
-        pairs = spread_join(members, pivots, ["node"]).groupBy(F.col("id").alias("a")).agg(F.max("pivot").id.alias("b"))
-        both_ends = self._confirm(pairs.where("a != b")).select(F.explode(F.array("a", "b")).alias("id"), "b")
+        largest, centrality = F.max(F.struct("n_sets", "node")).node, F.struct(F.sum("n_sets").alias("crowd"), "id")
+        sets = members.groupBy("id").agg(largest.alias("node"), centrality.alias("centrality"))
+        ranked = spread_join(members, sets.drop("node"), ["id"])
+        pivots = ranked.groupBy("node").agg(F.max("centrality").id.alias("b"))
+        pairs = spread_join(sets.withColumnRenamed("id", "a"), pivots, ["node"]).where("a != b").select("a", "b")
+        both_ends = self._confirm(pairs).select(F.explode(F.array("a", "b")).alias("id"), "b")
         return both_ends.groupBy("id").agg(F.min("b").alias("label"))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
@@ -150,8 +157,10 @@ def _with_label(rows: DataFrame, labels: DataFrame, id_col: str = "id", name: st
 
 
 def _with_main_label(members: DataFrame) -> DataFrame:
-    """Add the most frequent label of each node, how many of its sets have it and how many don't."""
+    """Add each node's most frequent label and how many sets have it and don't, dropping nodes in which all have it."""
     uses = members.groupBy("node", "label").count()
-    main = uses.groupBy("node").agg(F.max(F.struct("count", "label")).alias("main")).select("node", "main.*")
-    joined = spread_join(members, main.toDF("node", "n_main", "main_label"), ["node"])
-    return joined.withColumn("n_others", F.col("n_sets") - F.col("n_main"))
+    main = F.max(F.struct("count", "label"))
+    nodes = uses.groupBy("node").agg(
+        main.label.alias("main_label"), main["count"].alias("n_main"), (F.sum("count") - main["count"]).alias("n_others")
+    )
+    return spread_join(members, nodes.where("n_others > 0"), ["node"])

@@ -18,10 +18,10 @@ from foliopost.llm.piece_model import load_piece_model
 from foliopost.llm.quality_classifier import QualityModel, Training, fit_quality_model, quality_score
 from foliopost.llm.quality_rules import apply_quality_rules
 from foliopost.llm.secret_scan import BASE_DETECTORS, DETECTORS, scan_secrets
-from foliopost.llm.sieve import sieved_join
 from foliopost.llm.tables import read_documents, read_pages, read_quality_labels
 from foliopost.llm.url_filters import declared_links, filter_urls
 from foliopost.operators.hot_keys import spread_join
+from foliopost.operators.sieve import sieved_join
 from foliopost.sinks.scratch import Scratch
 
 MIN_QUALITY = 0.7

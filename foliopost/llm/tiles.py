@@ -21,7 +21,7 @@ def cut_into_tiles(leaves: DataFrame, block_size: int) -> DataFrame:
     """``tile``, ``id`` and ``label``, such that any two members of a ``node`` meet unless both have its ``main_label``.
 
     The ``n_main`` members with that label and the ``n_others`` are hashed into separate blocks of about ``block_size``,
-    and a tile is two blocks. Nearly all leaves are a single tile.
+    and a tile is two blocks.
     """
     other_blocks, main_blocks = (F.ceil(F.col(count) / block_size) for count in ("n_others", "n_main"))
     is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node", "id")
@@ -47,7 +47,12 @@ def possible_pairs(tiles: DataFrame, sets: DataFrame, percent: int, choose: Pair
         return pa.array(found, _PAIRS)
 
     by_size = F.sort_array(F.collect_list(F.struct("size", "id", "label", "parity")))
-    gathered = spread_join(tiles, sets.select("id", "size", "parity"), ["id"]).groupBy("tile").agg(by_size.alias("sets"))
+    gathered = (
+        spread_join(tiles, sets.select("id", "size", "parity"), ["id"])
+        .groupBy("tile")
+        .agg(by_size.alias("sets"))
+        .where(F.array_min("sets.label") < F.array_max("sets.label"))
+    )
     first, second = F.get("sets", "first"), F.get("sets", "second")
     return gathered.select("tile", "sets", F.inline(compare("sets"))).select(
         "tile",
