@@ -113,7 +113,7 @@ class Page:
         return novelty is None or novelty > _POOL_NOVELTY or block.element.tag not in _WRAPPERS | {"p"}
 
     def _is_link_list(self, element: Element) -> bool:
-        return self._link_chars[element] > 0.8 * self._chars[element] and element.tag in _WRAPPERS | {"ul", "ol"}
+        return self._link_chars[element] > 0.8 * self._chars[element] and element.tag in ("div", "section", "ul", "ol")
 
     def _weight(self, element: Element) -> float:
         """The prose that this slot holds on an average page of the host, so that no single page misleads."""

@@ -34,7 +34,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+")
 
 
 @dataclass(eq=False, slots=True)
@@ -102,7 +102,7 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
                     n_open[current.tag] -= 1
                     current = current.parent
                 names = _names(attributes) if attributes else ""
-                role = child_role(current.role, f"<{tag} {_DIGITS.sub('', names)}")
+                role = child_role(current.role, f"<{tag} {_SERIAL_NUMBER.sub('', names)}")
                 elements.append(current := Element(tag, names, current, role, position))
                 n_open[tag] += 1
     return elements, blocks
