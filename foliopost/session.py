@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +35,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def many_folders(spark: SparkSession) -> Iterator[None]:
-    """Suit a session to tables with a folder per account for the length of a block; values it has set itself stand.
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Suit a session to tables with a folder per account for the length of a block.
 
     Writing even a small table takes many files and so needs all cores, while listing a folder is so quick that a task
     for each would cost more than the listing.
@@ -46,6 +45,12 @@ def many_folders(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
     }
+    return session_defaults(spark, settings)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block; values that the session has set itself stand."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
