@@ -5,7 +5,7 @@ background's counts are scaled down to the target's size. So only what they were
 Lewis, "Intelligent selection of language model training data", 2010). Every document is scored with its own counts
 left out of both, since a model would otherwise just recognise it.
 
-Every n-gram is counted, by a 64-bit hash, and neither model is ever in one place. A row per token would be too costly
+Every n-gram is counted, by its hash, and neither model is ever in one place. A row per token would be too costly
 to shuffle, so documents travel in *bundles* of a few megabytes. Each bundle sends the counts of its distinct n-grams
 to hashed *shards*, each shard adds up what it gets and answers with the totals, and each bundle is scored with its
 answers. However frequent an n-gram is, it costs its shard one entry per bundle.
@@ -28,15 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.llm.columns import or_empty
-from foliopost.llm.packing import pack, pack_ascending, unpack, unpack_ascending
+from foliopost.llm.packing import pack, unpack
 from foliopost.llm.words import hash_words, pair_ids, scramble, slices, split_words
 from foliopost.sinks.scratch import Scratch
 
 _BUNDLE = "ids array<long>, targets array<boolean>, lengths array<long>, vocabulary binary, words binary"
 _REQUEST = "bundle long, shard long, keys binary, counts binary"
-_ANSWER = "bundle long, shard long, counts binary"
+_ANSWER = "bundle long, shard long, counts binary, n_words long"
 _SCORES = "id long, n_tokens long, is_target boolean, target_entropy double, background_entropy double"
 
+# The bits of an n-gram's hash that tell it from the million others in its shard. The lowest marks single words.
+_KEY_MASK = np.uint64((1 << 42) - 1)
+
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -55,12 +58,14 @@ class _Corpus(NamedTuple):
     n_tokens: int
     n_target_tokens: int
     n_words: int
+    n_shards: int
 
 
 class _Grams(NamedTuple):
-    """A bundle's distinct n-grams in ascending order, and for each order and token the place of the one it ends."""
+    """A bundle's distinct n-grams by shard, and for each order and token the place of the one that it ends."""
 
     keys: np.ndarray
+    shards: np.ndarray
     places: np.ndarray
     owners: np.ndarray
     in_target: np.ndarray
@@ -81,17 +86,20 @@ def cross_entropy_difference(
     """
     texts = docs.select(F.col(id_col).cast("long"), F.coalesce(is_target, F.lit(False)), or_empty(text_col))
     bundled = texts.toDF("id", "target", "text").mapInArrow(partial(_bundle, size=settings.bundle_bytes), _BUNDLE)
-    bundles = Scratch(docs.sparkSession).keep(bundled.withColumn("bundle", F.monotonically_increasing_id()))
+    scratch = Scratch(docs.sparkSession)
+    bundles = scratch.keep(bundled.withColumn("bundle", F.monotonically_increasing_id()))
     sizes = bundles.select(F.inline(F.arrays_zip("lengths", "targets")))
-    n_tokens, n_target_tokens = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("targets"), F.col("lengths")))).first()
-    n_shards = (n_tokens or 0) // settings.shard_tokens + 1
-    corpus = _Corpus(n_tokens or 0, n_target_tokens or 0, _count_words(bundles))
-
-    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(bundle, answers, corpus, settings)
+    totals = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("targets"), F.col("lengths")))).first()
+    n_tokens, n_target_tokens = (total or 0 for total in totals)
+    n_shards = n_tokens // settings.shard_tokens + 1
 
     requests = bundles.drop("ids").mapInArrow(partial(_request, order=settings.order, n_shards=n_shards), _REQUEST)
-    answers = requests.groupBy("shard").applyInArrow(_answer, _ANSWER)
+    answers = scratch.keep(requests.groupBy("shard").applyInArrow(_answer, _ANSWER))
+    corpus = _Corpus(n_tokens, n_target_tokens, answers.agg(F.sum("n_words")).first()[0] or 0, n_shards)
+
+    def score(bundle: pa.Table, own_answers: pa.Table) -> pa.Table:
+        return _score(bundle, own_answers, corpus, settings)
+
     scores = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, _SCORES)
     difference = F.col("target_entropy") - F.col("background_entropy")
     return scores.withColumnRenamed("id", id_col).withColumn("score", difference)
@@ -100,70 +108,68 @@ def cross_entropy_difference(
 def _bundle(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"], size)):
         words = split_words(pc.ascii_lower(rows["text"]))
-        vocabulary, places = np.unique(hash_words(words.vocabulary), return_inverse=True)
-        lists = [pa.ListArray.from_arrays([0, len(rows)], one) for one in (rows["id"], rows["target"], words.per_text())]
-        packed = [[pack_ascending(vocabulary)], [pack(places[words.ids])]]
+        frequent_first = np.argsort(-np.bincount(words.ids))
+        packed = [pack(hash_words(words.vocabulary)[frequent_first] >> 8), pack(np.argsort(frequent_first)[words.ids])]
+        per_row = (rows["id"], rows["target"], words.per_text())
+        lists = [pa.ListArray.from_arrays([0, len(rows)], values) for values in per_row]
         yield pa.record_batch([*lists, *packed], ["ids", "targets", "lengths", "vocabulary", "words"])
 
 
-def _count_words(bundles: DataFrame) -> int:
-    """The size of the shared vocabulary."""
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (cell.as_py() for batch in batches for cell in batch["vocabulary"]):
-            yield pa.record_batch({"word": unpack_ascending(packed).view(np.int64)})
-
-    return bundles.select("vocabulary").mapInArrow(hashes, "word long").distinct().count()
-
-
-def _grams(bundle: pa.RecordBatch | pa.Table, order: int) -> _Grams:
-    """The n-grams of a one-row table. One that would begin before its text has the key 0, which is never used."""
+def _grams(bundle: pa.RecordBatch | pa.Table, order: int, n_shards: int) -> _Grams:
+    """The n-grams of a one-row table. One that would begin before its text has the key 0, whose count isn't used."""
     lengths = bundle["lengths"][0].values.to_numpy()
-    hashes = unpack_ascending(bundle["vocabulary"][0].as_py())[unpack(bundle["words"][0].as_py())]
+    hashes = unpack(bundle["vocabulary"])[0][unpack(bundle["words"])[0]]
     owners = np.repeat(np.arange(len(lengths)), lengths)
     depth = np.arange(len(hashes)) - (np.cumsum(lengths) - lengths)[owners]
-    grams = [hashes]
+    grams = [hashes << 1 | 1]
     for n_before in range(1, order):
-        grams.append((scramble(np.roll(grams[-1], 1)) + hashes) * (depth >= n_before))
+        grams.append((scramble(np.roll(grams[-1], 1)) + hashes << 1) * (depth >= n_before))
     coded = pa.array(np.concatenate(grams)).dictionary_encode()
-    keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    keys = coded.dictionary.to_numpy()
+    shards = (scramble(keys) % n_shards).astype(np.min_scalar_type(n_shards))
+    by_shard, ranks = np.argsort(shards, kind="stable"), np.empty(len(keys), np.int64)
+    ranks[by_shard] = np.arange(len(keys))
     in_target = bundle["targets"][0].values.to_numpy(zero_copy_only=False)[owners]
-    return _Grams(keys, ranks[coded.indices].reshape(order, -1), owners, in_target, depth)
+    return _Grams(keys[by_shard], shards[by_shard], ranks[coded.indices].reshape(order, -1), owners, in_target, depth)
 
 
 def _request(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """For each bundle and shard, the keys of the n-grams, and for each its count in all texts and in target ones."""
     for bundle in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        grams = _grams(bundle, order)
+        grams = _grams(bundle, order, n_shards)
         uses = (grams.places, grams.places[:, grams.in_target])
-        counts = np.stack([np.bincount(places.ravel(), minlength=len(grams.keys)) for places in uses])
-        shards, starts = np.unique((grams.keys >> np.uint64(32)) * n_shards >> np.uint64(32), return_index=True)
-        spans = list(pairwise([*starts, len(grams.keys)]))
+        counts = np.column_stack([np.bincount(places.ravel(), minlength=len(grams.keys)) for places in uses])
+        shards, starts = np.unique(grams.shards, return_index=True)
+        bounds = np.append(starts, len(grams.keys))
         yield pa.record_batch(
             {
-                "bundle": pa.repeat(bundle["bundle"][0], len(spans)),
+                "bundle": pa.repeat(bundle["bundle"][0], len(shards)),
                 "shard": shards.astype(np.int64),
-                "keys": pa.array([pack_ascending(grams.keys[start:stop]) for start, stop in spans], pa.binary()),
-                "counts": pa.array([pack(counts[:, start:stop].ravel()) for start, stop in spans], pa.binary()),
+                "keys": pack(grams.keys & _KEY_MASK, bounds),
+                "counts": pack(counts.ravel(), 2 * bounds),
             }
         )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    keys = [unpack_ascending(cell.as_py()) for cell in requests["keys"]]
-    places = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
-    totals = np.stack([np.bincount(places, counts)[places] for counts in _counts(requests)])
-    spans = pairwise(np.cumsum([0, *map(len, keys)]))
-    packed = pa.array([pack(totals[:, start:stop].ravel()) for start, stop in spans])
-    return requests.select(["bundle", "shard"]).append_column("counts", packed)
+    """Each of a shard's requests with the corpus's counts instead of its own. The first tells the number of words."""
+    keys, bounds = unpack(requests["keys"])
+    coded = pa.array(keys).dictionary_encode()
+    places = coded.indices.to_numpy()
+    totals = np.column_stack([np.bincount(places, counts)[places] for counts in _counts(requests)])
+    n_words = np.zeros(len(requests), np.int64)
+    n_words[0] = np.count_nonzero(coded.dictionary.to_numpy() & 1)
+    answers = requests.select(["bundle", "shard"]).append_column("counts", pack(totals.ravel(), 2 * bounds))
+    return answers.append_column("n_words", [n_words])
 
 
 def _counts(messages: pa.Table) -> np.ndarray:
     """The counts in all documents and in the target ones, as two rows."""
-    return np.hstack([np.zeros((2, 0)), *(unpack(cell.as_py()).reshape(2, -1) for cell in messages["counts"])])
+    return unpack(messages["counts"])[0].reshape(-1, 2).T.astype(float, order="C")
 
 
 def _score(bundle: pa.Table, answers: pa.Table, corpus: _Corpus, settings: NgramSettings) -> pa.Table:
-    grams, lengths = _grams(bundle, settings.order), bundle["lengths"][0].values.to_numpy()
+    grams, lengths = _grams(bundle, settings.order, corpus.n_shards), bundle["lengths"][0].values.to_numpy()
     everywhere, in_target = _counts(answers.sort_by("shard"))
     own = [np.bincount(ids)[ids] for ids in (pair_ids(grams.owners, places) for places in grams.places)]
     target_size = corpus.n_target_tokens - lengths[grams.owners] * grams.in_target

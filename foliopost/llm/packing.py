@@ -1,29 +1,37 @@
-"""Arrays of whole numbers as compact binary cells, for shuffling many of them in one row."""
+"""Runs of whole numbers as compact binary cells, for shuffling many of them in one row.
 
-import numpy as np
-import zstandard
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Numbers from 0 to 2 ** 64 - 1. Bytes of equal significance are stored together, which compresses far better."""
-    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The numbers of ``pack``, as unsigned 64-bit values."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : len(planes)] = planes.T
-    return values.view("<u8").ravel()
+A number takes a byte for every seven bits, the lowest first, and the top bit of a byte says that another follows.
+"""
 
-
-def pack_ascending(values: np.ndarray) -> bytes:
-    """Sorted unsigned 64-bit numbers, by their differences."""
-    return pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def unpack_ascending(packed: bytes) -> np.ndarray:
-    """The numbers of ``pack_ascending``."""
-    return np.cumsum(unpack(packed))
+import numpy as np
+import pyarrow as pa
+
+_LIMITS = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
+
+
+def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """A cell for each run of unsigned numbers between neighbouring ``bounds``; by default one for all."""
+    rest = values.astype(np.uint64)
+    offsets = np.append(0, np.cumsum(np.searchsorted(_LIMITS, rest, side="right") + 1))
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(rest):
+        goes_on = rest > 127
+        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        rest, places = rest[goes_on] >> np.uint64(7), places[goes_on] + 1
+    cuts = offsets[[0, -1] if bounds is None else bounds].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
+def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all cells in one array, and the bounds of each cell's run."""
+    whole = pa.chunked_array(cells if isinstance(cells, pa.ChunkedArray) else [cells]).cast(pa.large_binary())
+    _, cuts, content = pa.concat_arrays([pa.array([], pa.large_binary()), *whole.chunks]).buffers()
+    cuts = np.frombuffer(cuts, np.int64, len(cells) + 1)
+    data = np.frombuffer(content, np.uint8, cuts[-1])
+    starts = np.append(0, np.flatnonzero(data < 128) + 1)
+    values, unfinished = np.zeros(len(starts) - 1, np.uint64), np.arange(len(starts) - 1)
+    for step in range(len(_LIMITS) + 1):
+        parts = data[starts[unfinished] + step]
+        values[unfinished] |= (parts & 127).astype(np.uint64) << np.uint64(7 * step)
+        unfinished = unfinished[parts > 127]
+    return values, np.searchsorted(starts, cuts)
