@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from foliopost.functions.amounts import parse_amount
 from foliopost.functions.dates import parse_day, parse_dayfirst
+from foliopost.run import DEFAULT_RUN, Run
 
 
 class Book(NamedTuple):
@@ -16,11 +17,12 @@ class Book(NamedTuple):
     transactions: DataFrame
 
 
-def type_sips(rows: DataFrame) -> DataFrame:
+def type_sips(rows: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
     """Add ``submitted_at``, null if unreadable. Instalments and start dates are only displayed, and stay text."""
-    return rows.withColumn("submitted_at", parse_dayfirst("submission_date"))
+    return rows.withColumn("submitted_at", parse_dayfirst("submission_date", run.date_formats))
 
 
-def type_transactions(rows: DataFrame) -> DataFrame:
+def type_transactions(rows: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
     """Add ``amount`` and ``txn_date``, each null if unreadable."""
-    return rows.withColumns({"amount": parse_amount("investment_amt"), "txn_date": parse_day("transaction_date")})
+    day = parse_day("transaction_date", run.date_formats)
+    return rows.withColumns({"amount": parse_amount("investment_amt"), "txn_date": day})

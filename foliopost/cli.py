@@ -9,12 +9,21 @@ from email.utils import parseaddr
 
 from foliopost.jobs import Job, all_jobs
 from foliopost.plans.weekly.job import weekly_run_from_folder
-from foliopost.run import Run
+from foliopost.plans.weekly.outputs import spool_outbox
+from foliopost.run import DEFAULT_RUN, Run
 from foliopost.session import build_session
-from foliopost.sinks.relay import SmtpRelay
+from foliopost.sinks.outbox import PAGE_ITEMS
+from foliopost.sinks.relay import CONNECTIONS, SmtpRelay
+from foliopost.sources.catalog import ALL_FORMATS
 from foliopost.sources.tables import read_templates
 from foliopost.templates import plain_templates
 
+_INPUTS = {
+    "data_dir": "folder of input tables",
+    "landing": "landing folder of exports",
+    "run_folder": "output folder of an earlier run",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A job that stores no tables of its own has its result written to ``<output>/<job>``."""
@@ -22,7 +31,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     takes = inspect.signature(args.job).parameters
     spark, options = build_session(), {}
     if "run" in takes:
-        options["run"] = Run(args.as_of, args.days, args.minimum, args.max_items)
+        options["run"] = Run(
+            args.as_of,
+            args.days,
+            args.minimum,
+            getattr(args, "max_items", None),
+            date_formats=tuple(args.date_formats),
+            purchase_types=tuple(args.purchase_types),
+            spreadsheets=getattr(args, "spreadsheets", False),
+        )
+    options |= {name: getattr(args, name) for name in ("formats", "page_items", "connections") if name in takes}
     if "templates" in takes:
         stored = read_templates(spark, args.templates) if args.templates else None
         options["templates"] = stored or plain_templates(*parseaddr(args.sender))
@@ -38,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="foliopost", description="Investor confirmations for fund distributors.")
     commands = parser.add_subparsers(required=True, metavar="<job>")
-    for job in (weekly_run_from_folder, *all_jobs().values()):
+    for job in (weekly_run_from_folder, spool_outbox, *all_jobs().values()):
         summary = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(job.__name__, help=summary.splitlines()[0], description=summary), job)
     return parser
@@ -47,20 +65,29 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     takes = inspect.signature(job).parameters
     command.set_defaults(job=job)
-    source = "landing folder of exports" if "landing" in takes else "folder of input tables"
-    command.add_argument("--input", required=True, help=source)
+    command.add_argument("--input", required=True, help=_INPUTS[list(takes)[1]])
     command.add_argument("--output", required=True, help="folder for the results")
     if "run" in takes:
         command.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="such as 2024-01-22T09:00")
         command.add_argument("--days", type=int, default=Run.days, help="look-back (default: %(default)s)")
         command.add_argument("--minimum", type=amount, default=Run.minimum, help="per purchase (default: %(default)s)")
+        usual = DEFAULT_RUN if takes["run"].default is inspect.Parameter.empty else takes["run"].default
+        command.add_argument("--date-formats", nargs="+", default=usual.date_formats, help="default: %(default)s")
+        command.add_argument("--purchase-types", nargs="+", default=usual.purchase_types, help="default: %(default)s")
+    if "page_items" in takes:
+        command.add_argument("--page-items", type=int, default=PAGE_ITEMS, help="per message (default: %(default)s)")
+    elif "run" in takes:
         command.add_argument("--max-items", type=int, help="continue longer digests in further messages")
+    if "formats" in takes:
+        command.add_argument("--formats", nargs="+", choices=ALL_FORMATS, default=takes["formats"].default)
+        command.add_argument("--spreadsheets", action="store_true", help="also write every report column as text")
     if "templates" in takes:
         wording = command.add_mutually_exclusive_group(required=True)
         wording.add_argument("--templates", help="folder that holds message_templates.parquet")
         wording.add_argument("--sender", help="'Name <address>', to use the built-in wording")
     if "relay" in takes:
         command.add_argument("--smtp-host", help="send through this server instead of filling <output>/pickup")
+        command.add_argument("--connections", type=int, default=CONNECTIONS, help="at once (default: %(default)s)")
         command.add_argument("--smtp-port", type=int, default=SmtpRelay.port)
         command.add_argument("--smtp-user", help="its password is read from SMTP_PASSWORD on the executors")
 

@@ -126,6 +126,14 @@ run_rows AS (
     ) USING (account, format)
     WHERE is_newest
 ),
+-- The exports that a run takes if it accepts both formats.
+mixed_run_sheets AS (
+    SELECT * FROM (
+        SELECT * FROM sheets QUALIFY row_number() OVER (PARTITION BY account, report ORDER BY mtime DESC, path DESC) = 1
+    )
+    QUALIFY count_if(is_sound) OVER (PARTITION BY account) = 3
+),
+mixed_run_rows AS (SELECT * FROM data_rows SEMI JOIN mixed_run_sheets USING (path) WHERE trim(ucc, ' ') <> ''),
 
 -- The feed.
 clients AS (SELECT * FROM client_list WHERE trim(ucc, ' ') <> ''),

@@ -1,5 +1,7 @@
 """Day-first date cells and calendar arithmetic. Times carry no zone, so the session's zone never matters."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -12,8 +14,19 @@ from foliopost.functions.text import ColumnOrName, as_column, is_blank
 SECONDS_PER_DAY = 24 * 3600
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
+# How the portal writes dates.
+DATE_FORMATS = ("d-M-yyyy", "d/M/yyyy", "d-MMM-yyyy")
+
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-_YEAR_AND_TIME = r"(?!0000)([0-9]{4})( (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
+_FIELDS = {
+    "d": "([0-9][0-9]?)",
+    "M": "([0-9][0-9]?)",
+    "MMM": f"((?i:{'|'.join(_MONTHS)}))",
+    "yy": "([0-9][0-9])",
+    "yyyy": "(?!0000)([0-9]{4})",
+}
+_TIME = "( (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
+_YEAR_AND_TIME = _FIELDS["yyyy"] + _TIME
 _USUAL_DATE = rf"\A[0-9][0-9]-[0-9][0-9]-{_YEAR_AND_TIME}\z"
 # The groups are the day, the month, the year and the time.
 _NUMERIC_DATE = rf"\A *([0-9][0-9]?)(?=-[0-9]+-|/[0-9]+/).([0-9][0-9]?)[-/]{_YEAR_AND_TIME} *\z"
@@ -30,23 +43,33 @@ def days(count: int) -> Column:
     return F.make_dt_interval(F.lit(count))
 
 
-def parse_dayfirst(cell: ColumnOrName) -> Column:
-    """Read ``d-M-yyyy``, ``d/M/yyyy`` or ``d-MMM-yyyy``, with an optional ``H:mm`` or ``H:mm:ss``.
+def parse_dayfirst(cell: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Read a date in the first of the formats that gives a possible one, with an optional ``H:mm`` or ``H:mm:ss``.
 
-    Anything else, and any impossible date, gives null; a month-first reading is never tried.
+    A format arranges ``d``, ``M`` or ``MMM``, and ``yyyy`` or ``yy``, meaning 20yy, around any separators. Anything
+    else gives null; no format is ever guessed.
     """
-    return _year_first(cell).try_cast("timestamp_ntz")
+    return F.coalesce(*(text.try_cast("timestamp_ntz") for text in _readings(cell, formats)))
+
+
+def parse_day(cell: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The calendar day of a date cell as ``parse_dayfirst`` reads it, or null if it is unreadable."""
+    return F.coalesce(*(text.try_cast("date") for text in _readings(cell, formats)))
 
 
-def parse_day(cell: ColumnOrName) -> Column:
-    """The calendar day of a day-first date cell, or null if it is unreadable."""
-    return _year_first(cell).try_cast("date")
+def format_fields(date_format: str) -> list[str]:
+    """The three fields of a date format, in its order."""
+    fields = re.findall("[A-Za-z]+", date_format)
+    if not set(fields) <= set(_FIELDS) or sorted(field[0] for field in fields) != ["M", "d", "y"]:
+        raise ValueError(f"a date format needs d, M or MMM, and yy or yyyy, with separators; not {date_format!r}")
+    return fields
 
 
 def may_fall_between(cell: ColumnOrName, first: date, last: date) -> Column:
     """A cheap test that every date cell of these days passes: it holds one of their months, or for many, their years.
 
-    Unlike a test of the parsed date it reaches the Parquet scan, which can then skip whole row groups of old rows.
+    Unlike a test of the parsed date it reaches the Parquet scan, which can then skip whole row groups of old rows. It
+    holds only for the ``DATE_FORMATS``.
     """
     months = [divmod(index, 12) for index in range(12 * first.year + first.month - 1, 12 * last.year + last.month)]
     marks = set()
@@ -93,8 +116,29 @@ def window_bounds(as_of: ColumnOrName, look_back_days: int) -> list[Column]:
     ]
 
 
+def _readings(cell: ColumnOrName, formats: Sequence[str]) -> list[Column]:
+    """A date cell rearranged for a plain cast by each format, or null. The portal's three formats share one reading."""
+    has_usual = tuple(formats[: len(DATE_FORMATS)]) == DATE_FORMATS
+    others = formats[len(DATE_FORMATS) :] if has_usual else formats
+    return [_year_first(cell)] * has_usual + [_rearranged(cell, date_format) for date_format in others]
+
+
+def _rearranged(cell: ColumnOrName, date_format: str) -> Column:
+    shape = re.sub("[A-Za-z]+", lambda field: _FIELDS[field[0]], re.escape(date_format))
+    pattern = rf"\A *{shape}{_TIME} *\z"
+    parts = {field: F.regexp_extract(cell, pattern, group) for group, field in enumerate(format_fields(date_format), 1)}
+    year = parts["yyyy"] if "yyyy" in parts else F.concat(F.lit("20"), parts["yy"])
+    month = parts["M"] if "M" in parts else _month_number(parts["MMM"])
+    day = F.concat_ws("-", year, month, parts["d"])
+    return F.when(as_column(cell).rlike(pattern), F.concat(day, F.regexp_extract(cell, pattern, 4)))
+
+
+def _month_number(name: Column) -> Column:
+    return F.find_in_set(F.lower(name), F.lit(",".join(_MONTHS))).cast("string")
+
+
 def _year_first(cell: ColumnOrName) -> Column:
-    """A date cell rearranged for a plain cast, or null if it has none of the formats.
+    """A date cell rearranged for a plain cast, or null if it has none of the portal's formats.
 
     Trying Spark's date patterns in turn would cost a JVM exception for each miss. Most cells are ``dd-MM-yyyy``, whose
     parts lie at fixed places.
@@ -102,8 +146,8 @@ def _year_first(cell: ColumnOrName) -> Column:
     text = as_column(cell)
     usual = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2), text.substr(11, 9))
     numeric = F.regexp_replace(text, _NUMERIC_DATE, "$3-$2-$1$4")
-    month = F.find_in_set(F.lower(F.regexp_extract(text, _NAMED_DATE, 2)), F.lit(",".join(_MONTHS)))
-    named = F.replace(F.regexp_replace(text, _NAMED_DATE, "$3-M-$1$4"), F.lit("M"), month.cast("string"))
+    month = _month_number(F.regexp_extract(text, _NAMED_DATE, 2))
+    named = F.replace(F.regexp_replace(text, _NAMED_DATE, "$3-M-$1$4"), F.lit("M"), month)
     return (
         F.when(text.rlike(_USUAL_DATE), usual)
         .when(text.rlike(_NUMERIC_DATE), numeric)

@@ -31,6 +31,21 @@ def split_cells(line: ColumnOrName) -> Column:
     return F.transform(fields, _cell)
 
 
+def join_cells(cells: ColumnOrName) -> Column:
+    """The line that ``split_cells`` reads as these cells. Those with a comma, quote or line break are quoted."""
+
+    def field(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, field), ",", "")
+
+
+def split_records(content: ColumnOrName) -> Column:
+    """The lines of a text that ``join_cells`` wrote, each ended by LF. One inside quotes belongs to its cell."""
+    return F.regexp_extract_all(content, F.lit(r'((?:"[^"]*+"|[^"\n]++)*+)\n'))
+
+
 def _cell(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -2,12 +2,12 @@
 
 An *item* is a due row paired with one of its client's rows, and a digest lists its items by ``client_pos``, then
 ``row_pos``. Digests are counted before they are gathered. Those of ordinary size take a single shuffle. An oversized
-one is sorted, numbered and rendered across the cluster, in *chunks* of bounded size.
+one is sorted, numbered and rendered across the cluster, in *chunks* of bounded size, which never show in a result.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliopost.functions.text import is_filled
@@ -18,8 +18,8 @@ from foliopost.sinks.scratch import Scratch, checkpoint
 # The most items that are ever gathered in one array: some ten megabytes.
 CHUNK_ITEMS = 100_000
 
-# The most chunks whose text is joined into one value, which Spark limits to 2 GB.
-CHUNKS_PER_ROW = 50
+# The longest text of one digest. Spark limits a row to 2 GB, and the rest of the message needs room too.
+MAX_TEXT_BYTES = 1_500_000_000
 
 _ITEM_ORDER = ("client_pos", "row_pos")
 
@@ -46,18 +46,21 @@ def last_recipient() -> Column:
     return F.max_by("email", "client_pos")
 
 
-def collect_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Gather each digest's items in chunks of at most ``CHUNK_ITEMS``. The items are computed at once.
+def collect_items(
+    items: DataFrame, keys: Sequence[str], fields: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Gather each digest's items in chunks of at most ``CHUNK_ITEMS``.
 
     ``items`` is a chunk's array of ``client_pos``, ``row_pos`` and ``fields``, in order. ``before`` is the number of
     items in the digest's earlier chunks and ``n_items`` that in all of them; ``is_whole`` marks a digest's only chunk.
+
+    The digests are counted at once. ``sizes``, the keys and ``n_items``, can offer a cheaper way than from the items.
     """
-    items = checkpoint(items.select(*keys, *_ITEM_ORDER, *fields))
+    items = items.select(*keys, *_ITEM_ORDER, *fields)
     in_order = F.sort_array(F.collect_list(F.struct(*_ITEM_ORDER, *fields))).alias("items")
 
     def whole(rows: DataFrame) -> DataFrame:
-        places = {"before": F.lit(0).cast("long"), "n_items": F.size("items").cast("long"), "is_whole": F.lit(True)}
-        return rows.groupBy(*keys).agg(in_order).withColumns(places)
+        return _as_only_chunks(rows.groupBy(*keys).agg(in_order))
 
     def chunked(rows: DataFrame) -> DataFrame:
         # Ranges are drawn from a sample, so each row's range must be stored before anything relies on it twice.
@@ -67,7 +70,8 @@ def collect_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str])
         chunks = numbered.groupBy(*keys, start, F.col("overall").alias("n_items")).agg(in_order)
         return chunks.withColumn("is_whole", F.lit(False))
 
-    oversized = items.groupBy(*keys).count().where(F.col("count") > CHUNK_ITEMS)
+    sizes = items.groupBy(*keys).agg(F.count("*").alias("n_items")) if sizes is None else sizes
+    oversized = checkpoint(sizes.where(F.col("n_items") > CHUNK_ITEMS).select(*keys))
     if oversized.isEmpty():
         return whole(items)
     oversized = Scratch(items.sparkSession).keep(oversized)
@@ -75,6 +79,13 @@ def collect_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str])
     return whole(ordinary).unionByName(chunked(hot))
 
 
+def single_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The chunks of the digests with exactly one item. Those of the others are counted, but never gathered."""
+    only = F.array(F.struct(*(F.any_value(name).alias(name) for name in (*_ITEM_ORDER, *fields))))
+    counted = items.groupBy(*keys).agg(only.alias("items"), F.count("*").alias("n_items"))
+    return _as_only_chunks(counted.where(F.col("n_items") == 1))
+
+
 def number_items(items: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per item, with ``item_no`` from 1 within its digest and the digest's ``n_items``."""
     spread = collect_items(items, keys, fields).select("*", F.posexplode("items").alias("index", "item"))
@@ -103,8 +114,7 @@ def concat_items(
     the task that makes an oversized digest's row is to join finished pieces. Each field in ``listed`` is kept as an
     array over the items.
 
-    A digest that is not paged and is too long for one value goes on in further rows, so no item is lost and no row is
-    unbounded. ``sequel`` counts those rows from 1, and is null on all others.
+    A text of more than ``MAX_TEXT_BYTES`` can't be one value. It fails the job, by name, before it is gathered.
     """
     fragments = F.transform("items", lambda item, index: fragment(item, F.col("before") + index + 1))
     pieces = chunks.select(
@@ -118,10 +128,12 @@ def concat_items(
         *(f"items.{name}" for name in listed),
     )
     in_order = F.sort_array(F.collect_list(F.struct("before", "text", *listed)))
-    row_no = F.lit(0) if "part" in keys else F.floor(F.col("before") / (CHUNK_ITEMS * CHUNKS_PER_ROW))
+    too_long = F.format_string("digest %s is too long for one message; set max_items", F.to_json(F.struct(*keys)))
     joined = (
         pieces.where(~F.col("is_whole"))
-        .groupBy(*keys, F.when(row_no > 0, row_no).alias("sequel"))
+        .withColumn("n_bytes", F.sum(F.octet_length("text")).over(Window.partitionBy(*keys)))
+        .where(F.isnull(F.assert_true(F.col("n_bytes") <= MAX_TEXT_BYTES, too_long)))
+        .groupBy(*keys)
         .agg(
             F.array_join(in_order["text"], separator).alias("text"),
             F.sum("n_items").alias("n_items"),
@@ -130,4 +142,9 @@ def concat_items(
             *(F.flatten(in_order[name]).alias(name) for name in listed),
         )
     )
-    return pieces.where("is_whole").drop("is_whole", "before").unionByName(joined, allowMissingColumns=True)
+    return pieces.where("is_whole").drop("is_whole", "before").unionByName(joined)
+
+
+def _as_only_chunks(digests: DataFrame) -> DataFrame:
+    places = {"before": F.lit(0).cast("long"), "n_items": F.size("items").cast("long"), "is_whole": F.lit(True)}
+    return digests.withColumns(places)

@@ -6,7 +6,6 @@ task.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,12 +96,6 @@ def conform_columns(rows: DataFrame, keep: Sequence[str], renamed: Mapping[str,
     return rows.select(*keep, *(as_column(source).alias(name) for name, source in renamed.items()))
 
 
-def union_accounts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack one table per account by column name, marking each row with its ``account``; lacking columns are null."""
-    marked = (rows.withColumn("account", F.lit(account)) for account, rows in tables.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
-
-
 def cells_by_header(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per filled cell, as ``header`` and ``value``, so that sheets with any columns fit in one table."""
     cells = rows.select(*keep, F.col("header").alias("headers"), F.posexplode("cells").alias("place", "value"))

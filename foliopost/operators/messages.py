@@ -10,10 +10,10 @@ from foliopost.book import Book
 from foliopost.functions.amounts import total
 from foliopost.functions.html import render_template
 from foliopost.functions.text import ColumnOrName
-from foliopost.operators.digests import collect_items, concat_items, last_recipient, paginate
+from foliopost.operators.digests import collect_items, concat_items, last_recipient, paginate, single_items
 from foliopost.operators.hot_keys import renumber_rows
-from foliopost.operators.joins import CLIENT, INVESTOR, has_contact, join_clients
-from foliopost.operators.selection import due_in_run
+from foliopost.operators.joins import CLIENT, INVESTOR, current_contacts, has_contact, join_clients, with_code
+from foliopost.operators.selection import LEDGER_ITEM, due_in_run, last_row
 from foliopost.run import Run
 from foliopost.templates import KINDS, Templates, by_kind
 
@@ -53,28 +53,70 @@ def run_items(book: Book, run: Run) -> DataFrame:
     return mail_items(book.clients, due_in_run(book, run))
 
 
+def distinct_items(clients: DataFrame, due: DataFrame) -> DataFrame:
+    """Each due order or registration once, as last delivered, beside its client's last row with name and address."""
+    return last_row(join_clients(current_contacts(clients), due), LEDGER_ITEM, ["received_at", "row_pos"])
+
+
 def render_item(templates: Templates, item: Column, number: Column) -> Column:
     """The HTML for a struct of ``ITEM_FIELDS``, from the template of the row's ``kind``."""
     values = {"n": number, "scheme": item["scheme"], "start_date": item["start_date"], "amount": item["amount_text"]}
     return by_kind(templates, lambda t: render_template(t.item_html, investor="investor", **values))
 
 
+def digest_sizes(clients: DataFrame, due: DataFrame, keys: Sequence[str] = MESSAGE) -> DataFrame:
+    """The keys and ``n_items`` of the digests of ``mail_items``, from counts per client and without forming an item."""
+    listings = with_code(clients).where(has_contact()).groupBy(*INVESTOR).agg(F.count("*").alias("n_listings"))
+    rows = due.groupBy(*CLIENT, *(key for key in keys if key not in INVESTOR)).agg(F.count("*").alias("n_rows"))
+    sizes = join_clients(listings, rows).select(*keys, (F.col("n_listings") * F.col("n_rows")).alias("n_items"))
+    return sizes if "ucc" in keys else sizes.groupBy(*keys).agg(F.sum("n_items").alias("n_items"))
+
+
+def confirm_rows(
+    clients: DataFrame,
+    due: DataFrame,
+    templates: Templates,
+    keys: Sequence[str] = MESSAGE,
+    max_items: int | None = None,
+    listed: Sequence[str] = (),
+) -> DataFrame:
+    """The messages, as in ``compose_messages``, that confirm some due rows to their clients."""
+    sizes = digest_sizes(clients, due, keys)
+    return compose_messages(mail_items(clients, due), templates, keys, max_items, listed, sizes)
+
+
 def compose_messages(
     items: DataFrame,
     templates: Templates,
     keys: Sequence[str] = MESSAGE,
     max_items: int | None = None,
     listed: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One rendered message per digest, addressed as on its last item.
 
     The result has the keys, ``kind``, ``from_address``, ``to_address``, ``subject``, ``body_html``, ``n_items``, the
-    least ``client_pos``, and ``sequel`` and the ``listed`` item columns as in ``concat_items``. If the keys leave out
-    ``ucc``, it is the last item's. With ``max_items``, a longer digest continues in further messages, numbered in
-    ``part``.
+    least ``client_pos``, and the ``listed`` item columns as in ``concat_items``. If the keys leave out ``ucc``, it is
+    the last item's. With ``max_items``, a longer digest continues in further messages, numbered in ``part``.
     """
     code = [] if "ucc" in keys else ["ucc"]
-    chunks = collect_items(items, keys, [*ITEM_FIELDS, "email", *code, *listed]).withColumn("kind", message_kind())
+    chunks = collect_items(items, keys, [*ITEM_FIELDS, "email", *code, *listed], sizes)
+    return _render(chunks, templates, keys, max_items, listed)
+
+
+def compose_single_messages(items: DataFrame, templates: Templates) -> DataFrame:
+    """Those messages of ``compose_messages`` that have exactly one item."""
+    return _render(single_items(items, MESSAGE, [*ITEM_FIELDS, "email"]), templates, MESSAGE)
+
+
+def _render(
+    chunks: DataFrame,
+    templates: Templates,
+    keys: Sequence[str],
+    max_items: int | None = None,
+    listed: Sequence[str] = (),
+) -> DataFrame:
+    chunks = chunks.withColumn("kind", message_kind())
     if max_items is not None:
         chunks, keys = paginate(chunks, max_items), [*keys, "part"]
     digests = concat_items(chunks, [*keys, "kind"], partial(render_item, templates), listed=listed)
@@ -82,7 +124,7 @@ def compose_messages(
     closing = by_kind(templates, lambda t: render_template(t.closing_html, investor="investor"))
     return digests.select(
         *keys,
-        *(f"last.{name}" for name in code),
+        *([] if "ucc" in keys else ["last.ucc"]),
         "kind",
         by_kind(templates, lambda t: f"{t.sender_name} <{t.sender_address}>").alias("from_address"),
         F.col("last.email").alias("to_address"),
@@ -90,7 +132,6 @@ def compose_messages(
         F.concat(greeting, "text", closing).alias("body_html"),
         "n_items",
         "first.client_pos",
-        "sequel",
         *listed,
     )
 

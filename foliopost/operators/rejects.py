@@ -26,7 +26,7 @@ def screened_rows(book: Book, run: Run) -> DataFrame:
     sip_obstacle = sip_fault().when(~submitted_in(run), "outside_week")
     transaction_obstacle = (
         transaction_fault()
-        .when(~is_purchase(), "other_type")
+        .when(~is_purchase(run), "other_type")
         .when(~dated_in(run), "outside_week")
         .when(F.col("amount") < run.minimum, "below_minimum")
     )
@@ -45,11 +45,29 @@ def rejected_rows(book: Book, run: Run) -> DataFrame:
     """
     obstacle = F.col("obstacle")
     suspects = screened_rows(book, run).where(obstacle.isNull() | obstacle.isin("bad_date", "bad_amount"))
-    gap = F.when(F.bool_or(is_blank("investor")), "missing_name").otherwise("missing_email")
-    incomplete = with_code(book.clients).where(~has_contact()).groupBy(*CLIENT).agg(gap.alias("gap"))
-    report = F.when(F.col("product") == "sip", "sips").otherwise("transactions")
+    incomplete = with_code(book.clients).where(~has_contact()).groupBy(*CLIENT).agg(_contact_gap().alias("gap"))
     return (
         spread_join(suspects, incomplete, CLIENT, "left")
-        .select("account", report.alias("report"), "row_pos", F.coalesce(obstacle, "gap").alias("reason"))
+        .select("account", _report(), "row_pos", F.coalesce(obstacle, "gap").alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def unreadable_rows(book: Book) -> DataFrame:
+    """Those of ``rejected_rows`` that have an unreadable date or amount."""
+    sips = book.sips.withColumn("reason", sip_fault())
+    orders = book.transactions.withColumn("reason", transaction_fault())
+    return both_products(sips, orders, keep=["reason"]).select("account", _report(), "row_pos", "reason").dropna()
+
+
+def unreachable_rows(items: DataFrame) -> DataFrame:
+    """The others of ``rejected_rows``, from due rows that are already paired with all rows of their clients."""
+    return items.where(~has_contact()).groupBy("account", _report(), "row_pos").agg(_contact_gap().alias("reason"))
+
+
+def _contact_gap() -> Column:
+    return F.when(F.bool_or(is_blank("investor")), "missing_name").otherwise("missing_email")
+
+
+def _report() -> Column:
+    return F.when(F.col("product") == "sip", "sips").otherwise("transactions").alias("report")

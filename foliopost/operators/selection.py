@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from foliopost.book import Book
 from foliopost.functions.amounts import format_amount, parse_amount
-from foliopost.functions.dates import may_fall_between, moment
-from foliopost.layouts import PURCHASE
+from foliopost.functions.dates import DATE_FORMATS, may_fall_between, moment
 from foliopost.operators.grid import conform_columns
-from foliopost.run import Run
+from foliopost.run import DEFAULT_RUN, Run
 
 LEDGER_ITEM = ("account", "product", "ref_no")
 
@@ -28,9 +27,9 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def is_purchase() -> Column:
-    """Whether a transaction is a lump sum; never null."""
-    return F.col("txn_type").eqNullSafe(PURCHASE)
+def is_purchase(run: Run = DEFAULT_RUN) -> Column:
+    """Whether a transaction is a lump sum, being of one of the run's purchase types; never null."""
+    return F.isnotnull("txn_type") & F.col("txn_type").isin(*run.purchase_types)
 
 
 def submitted_in(run: Run) -> Column:
@@ -51,7 +50,7 @@ def trailing_window(sips: DataFrame, run: Run) -> DataFrame:
 
 def purchase_extract(transactions: DataFrame, run: Run) -> DataFrame:
     """The purchases of the run's days, of any amount."""
-    return _near_run(transactions.where(is_purchase()), "transaction_date", run).where(dated_in(run))
+    return _near_run(transactions.where(is_purchase(run)), "transaction_date", run).where(dated_in(run))
 
 
 def amount_threshold(rows: DataFrame, minimum: Decimal, column: str = "amount") -> DataFrame:
@@ -78,9 +77,9 @@ def latest_delivery(rows: DataFrame, number: str) -> DataFrame:
     return last_row(rows, ["account", number], ["received_at", "row_pos"])
 
 
-def paid_purchases(transactions: DataFrame) -> DataFrame:
+def paid_purchases(transactions: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
     """The purchases with an amount above 0."""
-    return computed_once(transactions, "amount").where(is_purchase() & (F.col("amount") > 0))
+    return computed_once(transactions, "amount").where(is_purchase(run) & (F.col("amount") > 0))
 
 
 def both_products(sips: DataFrame, transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -112,15 +111,15 @@ def both_products(sips: DataFrame, transactions: DataFrame, keep: Sequence[str]
     return sips.unionByName(transactions, allowMissingColumns=True)
 
 
-def due_in_run(book: Book, run: Run) -> DataFrame:
+def due_in_run(book: Book, run: Run, keep: Sequence[str] = ()) -> DataFrame:
     """The SIPs and large purchases that one run confirms, in the shape of ``both_products``."""
     purchases = amount_threshold(purchase_extract(book.transactions, run), run.minimum)
-    return both_products(trailing_window(book.sips, run), purchases)
+    return both_products(trailing_window(book.sips, run), purchases, keep)
 
 
-def due_ever(book: Book, minimum: Decimal) -> DataFrame:
+def due_ever(book: Book, run: Run) -> DataFrame:
     """The feed's SIPs and large purchases of any readable date, as in ``both_products`` and with ``received_at``."""
-    purchases = amount_threshold(book.transactions.where(is_purchase()), minimum)
+    purchases = amount_threshold(book.transactions.where(is_purchase(run)), run.minimum)
     sips, purchases = computed_once(book.sips, "submitted_at"), computed_once(purchases, "txn_date")
     return both_products(sips, purchases, keep=["received_at"]).where(F.col("event_date").isNotNull())
 
@@ -132,5 +131,6 @@ def received_by(book: Book, run: Run) -> Book:
 
 
 def _near_run(rows: DataFrame, cell: str, run: Run) -> DataFrame:
-    """Drop rows of other months unparsed, if the rows still have their date cell."""
-    return rows.where(may_fall_between(cell, run.start, run.as_of)) if cell in rows.columns else rows
+    """Drop rows of other months unparsed, if the rows still have their date cell and its formats allow it."""
+    is_testable = cell in rows.columns and set(run.date_formats) <= set(DATE_FORMATS)
+    return rows.where(may_fall_between(cell, run.start, run.as_of)) if is_testable else rows

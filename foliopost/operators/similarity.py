@@ -1,11 +1,14 @@
 """All pairs of texts at most two edits apart, found exactly and without comparing all pairs.
 
 Two edits leave one of a text's three thirds untouched, so a pair must share a third at nearly the same place (Li, Deng,
-Wang and Feng, "Pass-Join", 2011). That is cheap, and enough unless very many texts share the third, as with a common
-surname. Texts in such a crowd are matched through their *variants* instead: what is left after deleting up to two
-characters. Close texts always share a variant, and texts that share one are nearly always close.
+Wang and Feng, "Pass-Join", 2011). Texts meet in a *bucket* for each third: its *owners*, all of one length, and the
+*seekers* that hold it at a fitting place. That is enough unless very many texts share the third, as with a common
+surname. What is left of close texts without that third is still close, so a crowded bucket is split again on the rest,
+until each has few owners.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from foliopost.operators.hot_keys import spread_join
 from foliopost.sinks.scratch import Scratch
 
 MAX_EDITS = 2
+MAX_OWNERS = 256
+
 _SEGMENTS = MAX_EDITS + 1
 
 # Where a text may hold a segment of a partner that is `shorter` by some characters. There is always an untouched
@@ -28,67 +33,72 @@ _PROBES = [
 
 def close_pairs(rows: DataFrame, group: str, column: str) -> DataFrame:
     """``group``, ``text_a``, ``text_b`` and ``distance`` for each pair of a group's distinct texts within two edits."""
+    scratch, found = Scratch(rows.sparkSession), []
     texts = rows.select(group, F.col(column).alias("text")).distinct()
-    entries = Scratch(rows.sparkSession).keep(_shared_segments(texts, group))
-    variants = _variants(entries.where("is_crowded").select(group, "text").distinct(), group)
-    return _matches(entries.where(~F.col("is_crowded")), group).unionByName(_matches(variants, group)).distinct()
+    entries = texts.withColumn("shorter", F.explode(F.lit(list(range(MAX_EDITS + 1))))).withColumns(
+        {"rest": F.col("text"), "bucket": F.xxhash64(group), "is_own": F.col("shorter") == 0}
+    )
+    while True:
+        entries = scratch.keep(_split(entries.where(_owner_length() >= 0), group))
+        found.append(_matches(entries.where(~F.col("is_crowded")), group))
+        if entries.where("is_crowded").isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        entries = _without_common_ends(entries.where("is_crowded"))
+
 
+def _owner_length() -> Column:
+    """How long the rest of a bucket's owners is."""
+    return F.length("rest") - F.col("shorter")
 
-def _shared_segments(texts: DataFrame, group: str) -> DataFrame:
-    """A row per text and ``bucket`` in which it can meet another text; ``is_own`` marks the text's own segments."""
+
+def _split(entries: DataFrame, group: str) -> DataFrame:
+    """Move each entry on to the buckets of the thirds of its ``rest`` in which it can meet another text."""
     probes = F.array(*(F.struct(*map(F.lit, probe)) for probe in _PROBES))
-    length = F.length("text") - F.col("shorter")
+    length = _owner_length()
     start, end = (F.floor((F.col("segment") + edge) * length / _SEGMENTS).cast("int") for edge in (0, 1))
-    piece = F.col("text").substr(start + F.col("shift") + 1, end - start)
+    place = start + F.col("shift") + 1
     entries = (
-        texts.select("*", F.inline(probes).alias("shorter", "segment", "shift"))
-        .where(length >= 0)
+        entries.select("*", F.inline(probes).alias("difference", "segment", "shift"))
+        .where((F.col("difference") == F.col("shorter")) & place.between(1, F.length("rest") - (end - start) + 1))
         .select(
-            group,
-            "text",
-            length.alias("length"),
-            F.xxhash64(group, length, "segment", piece).alias("bucket"),
-            ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("is_own"),
-        )
-    )
-    # A bucket is a crowd once comparing a text with its members would cost more than writing out the text's variants.
-    n_variants = F.pow(F.max("length"), 2) / 2
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(
-            (F.count_if("is_own") > n_variants).alias("is_crowded"),
-            (F.bool_or("is_own") & (F.count("*") > 1)).alias("is_shared"),
+            *(group, "text", "shorter"),
+            F.overlay("rest", F.lit(""), place, end - start).alias("rest"),
+            F.xxhash64("bucket", length, "segment", F.col("rest").substr(place, end - start)).alias("bucket"),
+            (F.col("is_own") & (F.col("shift") == 0)).alias("is_own"),
         )
-        .where("is_shared")
     )
-    return spread_join(entries, buckets, ["bucket"]).select(group, "text", "bucket", "is_own", "is_crowded")
+    # Owners that differ only in their last two characters are all close, so there is nothing left to split.
+    is_crowded = (F.count_if("is_own") > MAX_OWNERS) & (F.max(_owner_length()) > MAX_EDITS)
+    is_shared = F.bool_or("is_own") & (F.count("*") > 1)
+    buckets = entries.groupBy("bucket").agg(is_crowded.alias("is_crowded"), is_shared.alias("is_shared"))
+    return spread_join(entries, buckets.where("is_shared").drop("is_shared"), ["bucket"])
 
 
-def _variants(texts: DataFrame, group: str) -> DataFrame:
-    """A row per text and hashed variant. Deleting at the place after the end deletes nothing."""
-    text = F.col("text")
-    once = _without(text, F.col("first"))
-    twice = _without(once, F.col("second"))
-    return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .withColumn("second", F.explode(F.sequence(F.col("first"), F.length(once) + 1)))
-        .select(group, "text", F.xxhash64(twice).alias("bucket"))
-        .distinct()
-        .withColumn("is_own", F.lit(True))
-    )
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Take off the ``rest`` what all of a bucket's entries begin or end with, which changes no distance."""
 
+    def common_length(text: Column) -> Column:
+        same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-def _without(text: Column, place: Column) -> Column:
-    return F.overlay(text, F.lit(""), place, 1)
+    head = F.least(common_length(F.col("rest")), F.min(_owner_length()))
+    tail = F.least(common_length(F.reverse("rest")), F.min(_owner_length()) - head)
+    ends = entries.groupBy("bucket").agg(head.alias("head"), tail.alias("tail"))
+    middle = F.col("rest").substr(F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    return spread_join(entries, ends, ["bucket"]).withColumn("rest", middle)
 
 
 def _matches(entries: DataFrame, group: str) -> DataFrame:
-    """Compare each bucket's own texts with all its texts, a pair of own texts only once."""
+    """Compare each bucket's owners with all its texts, a pair of owners only once."""
     owners = entries.where("is_own").select(group, "bucket", F.col("text").alias("one"))
-    met = owners.join(entries.withColumnRenamed("text", "other"), [group, "bucket"]).where("one < other OR NOT is_own")
-    return met.select(
-        group,
-        F.least("one", "other").alias("text_a"),
-        F.greatest("one", "other").alias("text_b"),
-        F.levenshtein("one", "other", MAX_EDITS).cast("long").alias("distance"),
-    ).where(F.col("distance") > 0)
+    met = spread_join(entries.withColumnRenamed("text", "other"), owners, [group, "bucket"])
+    return (
+        met.where("one < other OR NOT is_own")
+        .select(
+            group,
+            F.least("one", "other").alias("text_a"),
+            F.greatest("one", "other").alias("text_b"),
+            F.levenshtein("one", "other", MAX_EDITS).cast("long").alias("distance"),
+        )
+        .where(F.col("distance") > 0)
+    )

@@ -17,7 +17,7 @@ from foliopost.templates import KINDS
 
 def number_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Which report row becomes which numbered line of which confirmation."""
-    items = messages.run_items(read_feed(spark, data_dir), run)
+    items = messages.run_items(read_feed(spark, data_dir, run), run)
     lines = digests.number_items(items, messages.MESSAGE, ["scheme", "amount_text"])
     kind = messages.message_kind().alias("kind")
     return lines.select(*INVESTOR, kind, "item_no", "client_pos", "row_pos", "scheme", "amount_text")
@@ -25,26 +25,26 @@ def number_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def dispatch_order(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each account's messages in sending order: single SIPs, then SIP digests, then lump sums."""
-    book = read_feed(spark, data_dir)
+    book = read_feed(spark, data_dir, run)
     ordered = messages.dispatch_order(messages.count_messages(book.clients, due_in_run(book, run)))
     return ordered.select("account", "send_no", "ucc", "investor", "kind", "n_items", "client_pos")
 
 
 def sip_cohort_rows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The week's merged SIP rows, each marked by whether its investor has one of them or several."""
-    rows = checkpoint(merged_sips(read_feed(spark, data_dir), run).select(*INVESTOR, "client_pos", "row_pos", "scheme"))
+    rows = checkpoint(merged_sips(read_feed(spark, data_dir, run), run).select(*INVESTOR, "client_pos", "row_pos", "scheme"))
     return spread_join(rows, digests.investor_cohorts(digests.investor_counts(rows)), INVESTOR)
 
 
 def distinct_investors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every investor with a large purchase this week, including those who must be reached without mail."""
-    purchases = amount_threshold(purchase_extract(read_transactions(spark, data_dir), run), run.minimum)
+    purchases = amount_threshold(purchase_extract(read_transactions(spark, data_dir, run), run), run.minimum)
     return digests.distinct_investors(cohort_rows(with_code(read_clients(spark, data_dir)), purchases, CLIENT))
 
 
 def account_run_summary(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The week's figures for every configured account, including those with nothing to send."""
-    book = read_feed(spark, data_dir)
+    book = read_feed(spark, data_dir, run)
     counts = [f"n_{kind}" for kind in KINDS]
     per_investor = (
         messages.count_messages(book.clients, due_in_run(book, run))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.operators.joins import INVESTOR
-from foliopost.operators.messages import ITEM_FIELDS, MESSAGE, MESSAGE_BY_NAME, compose_messages, run_items
+from foliopost.operators.messages import MESSAGE_BY_NAME, compose_single_messages, confirm_rows, run_items
+from foliopost.operators.selection import due_in_run
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.scratch import checkpoint
 from foliopost.sources.feed import read_feed
 from foliopost.sources.tables import read_templates
 
@@ -20,7 +20,9 @@ def lumpsum_confirmations(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
 def sip_single_confirmations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """One confirmation for each investor with exactly one SIP registered this week."""
-    return _confirmations(spark, data_dir, run, product="sip", kind="sip_single")
+    items = run_items(read_feed(spark, data_dir, run), run).where(F.col("product") == "sip")
+    messages = compose_single_messages(items, {"sip_single": read_templates(spark, data_dir)["sip_single"]})
+    return messages.drop("product", "kind", "from_address")
 
 
 def sip_digest_confirmations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -33,21 +35,22 @@ def confirmations_by_name(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
     Mere namesakes then share one too; ``namesake_exposure`` shows who would be affected.
     """
-    items = run_items(read_feed(spark, data_dir), run)
-    items = checkpoint(items.select(*MESSAGE, "client_pos", "row_pos", "email", *ITEM_FIELDS))
-    codes = items.groupBy(*MESSAGE_BY_NAME).agg(F.count_distinct("ucc").alias("n_codes"))
-    messages = compose_messages(items, read_templates(spark, data_dir), MESSAGE_BY_NAME).join(codes, [*MESSAGE_BY_NAME])
-    return messages.select("account", "investor", "kind", "ucc", "to_address", "body_html", "n_items", "n_codes")
+    book, templates = read_feed(spark, data_dir, run), read_templates(spark, data_dir)
+    due = due_in_run(book, run).withColumn("code", F.col("ucc"))
+    messages = confirm_rows(book.clients, due, templates, MESSAGE_BY_NAME, listed=["code"])
+    n_codes = F.size(F.array_distinct("code")).cast("long").alias("n_codes")
+    return messages.select("account", "investor", "kind", "ucc", "to_address", "body_html", "n_items", n_codes)
 
 
 def paged_confirmations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """All confirmations, with long digests continued over several messages so that none outgrows a mailbox."""
-    items = run_items(read_feed(spark, data_dir), run)
-    messages = compose_messages(items, read_templates(spark, data_dir), max_items=run.max_items or ITEMS_PER_PAGE)
+    book, templates = read_feed(spark, data_dir, run), read_templates(spark, data_dir)
+    messages = confirm_rows(book.clients, due_in_run(book, run), templates, max_items=run.max_items or ITEMS_PER_PAGE)
     return messages.select(*INVESTOR, "kind", "part", "to_address", "body_html", "n_items")
 
 
 def _confirmations(spark: SparkSession, data_dir: str, run: Run, product: str, kind: str) -> DataFrame:
-    items = run_items(read_feed(spark, data_dir), run).where(F.col("product") == product)
-    messages = compose_messages(items, {kind: read_templates(spark, data_dir)[kind]}, max_items=run.max_items)
-    return messages.where(F.col("kind") == kind).drop("product", "kind", "from_address", "sequel")
+    book, templates = read_feed(spark, data_dir, run), {kind: read_templates(spark, data_dir)[kind]}
+    due = due_in_run(book, run).where(F.col("product") == product)
+    messages = confirm_rows(book.clients, due, templates, max_items=run.max_items)
+    return messages.where(F.col("kind") == kind).drop("product", "kind", "from_address")

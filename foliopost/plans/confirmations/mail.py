@@ -1,28 +1,21 @@
 """The week's confirmations as complete mail messages, and their delivery."""
 
-from email.headerregistry import Address
-from email.utils import format_datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.folders import full_uri
-from foliopost.functions.dates import moment
-from foliopost.functions.mime import CRLF, encode_header, html_message
 from foliopost.functions.text import is_well_formed_email
-from foliopost.operators.hot_keys import spread_join
-from foliopost.operators.joins import CLIENT, INVESTOR
-from foliopost.operators.messages import message_product
+from foliopost.operators.joins import INVESTOR
+from foliopost.operators.messages import distinct_items
 from foliopost.operators.selection import LEDGER_ITEM, due_in_run
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.batches import KeyedTable
-from foliopost.sinks.outbox import run_outbox
-from foliopost.sinks.partitioned import read_dated, write_dated_tables
-from foliopost.sinks.relay import RECEIPT, PickupFolder, Relay, deliver
+from foliopost.sinks.batches import BatchTable, KeyedTable
+from foliopost.sinks.outbox import BATCH_OUTBOX, PAGE_ITEMS, batch_outbox, listed_items, run_outbox
+from foliopost.sinks.relay import CONNECTIONS, RECEIPT, PickupFolder, Relay, deliver
 from foliopost.sinks.scratch import Scratch, new_folder
+from foliopost.sinks.spool import as_mail, write_spool
 from foliopost.sources.feed import read_feed
 from foliopost.sources.tables import read_table, read_templates
-from foliopost.templates import Template, Templates, by_kind
 
 
 def mail_spool_export(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
@@ -30,53 +23,42 @@ def mail_spool_export(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 
     Messages with a malformed address go to ``out/undeliverable`` instead.
     """
-    out, templates = out or new_folder(spark, "mail"), read_templates(spark, data_dir)
-    is_deliverable = is_well_formed_email("to_address")
     with Scratch(spark) as scratch:
-        outbox = scratch.keep(run_outbox(read_feed(spark, data_dir), templates, run))
-        spool = as_mail(outbox.where(is_deliverable), templates, run)
-        write_dated_tables({"spool": spool, "undeliverable": outbox.where(~is_deliverable)}, out, run.day)
-    return read_dated(spark, f"{out}/spool", spool.schema, run.day).select(*INVESTOR, "kind", "to_address", "mime_text")
+        outbox = scratch.keep(run_outbox(read_feed(spark, data_dir, run), read_templates(spark, data_dir), run))
+        spool = write_spool(outbox, out or new_folder(spark, "mail"), run.as_of)
+    return spool.select(*INVESTOR, "kind", "to_address", "mime_text")
 
 
 def outbox_delivery(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None, relay: Relay | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    relay: Relay | None = None,
+    connections: int = CONNECTIONS,
+    page_items: int | None = PAGE_ITEMS,
 ) -> DataFrame:
     """Hand the week's mail to a relay, by default the pickup folder ``out/pickup``, and give each message's status.
 
-    Besides the relay's answer, the status can be ``bad_address``, or ``already_sent`` if the ledger shows that earlier
-    runs confirmed all of the message's items. Receipts are kept in ``out/receipts``, and calling again with the same
-    ``out`` sends only what is still open.
+    An item goes into a message only if neither the ledger nor an earlier message in ``out/delivery_outbox`` has it.
+    Messages are stored before they are handed over and never change, so calling again with the same ``out`` sends what
+    is still open and puts late items into messages of their own. The status is the relay's answer, from
+    ``out/receipts``, or ``bad_address``; such a message isn't stored, so its items go out once the address is mended.
     """
-    out, book, templates = out or new_folder(spark, "mail"), read_feed(spark, data_dir), read_templates(spark, data_dir)
-    ledger = read_table(spark, data_dir, "sent_ledger")
-    confirmed = ledger.where(F.col("sent_at") < moment(run.as_of)).select(*LEDGER_ITEM).distinct()
-    unconfirmed = spread_join(due_in_run(book, run), confirmed, LEDGER_ITEM, "left_anti")
-    news = unconfirmed.select(*CLIENT, "product", F.lit(True).alias("has_news")).distinct()
-    outbox = run_outbox(book, templates, run).withColumn("product", message_product())
-    held = F.when(F.col("has_news").isNull(), "already_sent").when(~is_well_formed_email("to_address"), "bad_address")
-    outbox = Scratch(spark).keep(spread_join(outbox, news, [*CLIENT, "product"], "left").withColumn("held", held))
-
+    out, templates = out or new_folder(spark, "mail"), read_templates(spark, data_dir)
+    outbox = BatchTable(spark, f"{out}/delivery_outbox", BATCH_OUTBOX)
     receipts = KeyedTable(spark, f"{out}/receipts", RECEIPT, ["message_id"])
-    relay = relay or PickupFolder(full_uri(spark, f"{out}/pickup"))
-    deliver(as_mail(outbox.where(F.col("held").isNull()), templates, run), relay, receipts)
-    return outbox.join(receipts.read(), "message_id", "left").select(
-        "message_id", *INVESTOR, "kind", "to_address", F.coalesce("status", "held").alias("status"), "reply"
-    )
-
-
-def as_mail(outbox: DataFrame, templates: Templates, run: Run) -> DataFrame:
-    """Outbox rows with well-formed addresses as ``mime_text``, with the envelope's ``sender`` and ``to_address``."""
-
-    def fixed_headers(template: Template) -> str:
-        sender = Address(template.sender_name, addr_spec=template.sender_address)
-        values = {"From": sender, "Subject": template.subject, "Date": format_datetime(run.as_of)}
-        return "".join(encode_header(name, value) for name, value in values.items())
+    book, batch, item = read_feed(spark, data_dir, run), outbox.next_batch(), list(LEDGER_ITEM)
+    known = read_table(spark, data_dir, "sent_ledger").select(*item).union(listed_items(outbox.read()).select(*item))
+    due = distinct_items(book.clients, due_in_run(book, run, keep=["received_at"]))
+    with Scratch(spark) as scratch:
+        new = scratch.keep(due.join(known.distinct(), item, "left_anti"))
+        messages = Scratch(spark).keep(batch_outbox(new, templates, f"{run.day}-{batch}", page_items))
 
-    sender, recipient = by_kind(templates, lambda template: template.sender_address), F.trim("to_address")
-    message_id = F.format_string("Message-ID: <%s@%s>", "message_id", F.substring_index(sender, "@", -1))
-    own_headers = F.concat(F.lit("To: "), recipient, F.lit(CRLF), message_id, F.lit(CRLF))
-    text = html_message(F.concat(by_kind(templates, fixed_headers), own_headers), "body_html")
-    return outbox.select(
-        "message_id", *INVESTOR, "kind", sender.alias("sender"), recipient.alias("to_address"), text.alias("mime_text")
-    )
+    is_deliverable = is_well_formed_email("to_address")
+    outbox.write(messages.where(is_deliverable), batch)
+    relay = relay or PickupFolder(full_uri(spark, f"{out}/pickup"))
+    deliver(as_mail(outbox.read(), templates, run.as_of), relay, receipts, connections)
+    held = messages.where(~is_deliverable).withColumn("status", F.lit("bad_address"))
+    outcomes = outbox.read().join(receipts.read(), "message_id").unionByName(held, allowMissingColumns=True)
+    return outcomes.select("message_id", *INVESTOR, "kind", "to_address", "ref_nos", "status", "reply")

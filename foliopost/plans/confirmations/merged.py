@@ -14,7 +14,7 @@ from foliopost.sources.feed import read_clients, read_feed, read_transactions
 def merged_sip_export(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Store the week's merged SIP table in ``out/merged_sips`` and return it as read back."""
     out = out or new_folder(spark, "merged")
-    return export_dated(joins.merged_sips(read_feed(spark, data_dir), run), f"{out}/merged_sips", run.day)
+    return export_dated(joins.merged_sips(read_feed(spark, data_dir, run), run), f"{out}/merged_sips", run.day)
 
 
 def merged_lumpsum_export(
@@ -22,12 +22,12 @@ def merged_lumpsum_export(
 ) -> DataFrame:
     """Store the week's merged purchases of any size in ``out/merged_lumpsums`` and return them as read back."""
     out = out or new_folder(spark, "merged")
-    return export_dated(joins.merged_lumpsums(read_feed(spark, data_dir), run), f"{out}/merged_lumpsums", run.day)
+    return export_dated(joins.merged_lumpsums(read_feed(spark, data_dir, run), run), f"{out}/merged_lumpsums", run.day)
 
 
 def merged_export(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Store both merged tables as text in ``out/spreadsheets``, for each account's staff, and return them stacked."""
-    out, book = f"{out or new_folder(spark, 'merged')}/spreadsheets", read_feed(spark, data_dir)
+    out, book = f"{out or new_folder(spark, 'merged')}/spreadsheets", read_feed(spark, data_dir, run)
     sips = export_text(joins.merged_sips(book, run), f"{out}/merged_sips", run.day)
     lumpsums = export_text(joins.merged_lumpsums(book, run), f"{out}/merged_lumpsums", run.day)
     return sips.unionByName(lumpsums, allowMissingColumns=True)
@@ -35,6 +35,6 @@ def merged_export(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, ou
 
 def drop_placeholder(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The week's merged purchases without the empty row that can head an account's table."""
-    purchases = purchase_extract(read_transactions(spark, data_dir), run)
+    purchases = purchase_extract(read_transactions(spark, data_dir, run), run)
     merged = joins.join_lumpsum(read_clients(spark, data_dir), purchases)
     return joins.drop_placeholder(merged.select(*joins.CLIENT, "client_pos", "row_pos", "amount"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliopost.functions.dates import week_start
 from foliopost.operators.joins import INVESTOR
-from foliopost.operators.messages import MESSAGE, compose_messages, mail_items
+from foliopost.operators.messages import MESSAGE, confirm_rows
 from foliopost.operators.rejects import rejected_rows
 from foliopost.operators.selection import due_ever, received_by
 from foliopost.run import DEFAULT_RUN, Run
@@ -18,7 +18,7 @@ from foliopost.sources.tables import read_templates
 def outbox_write(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Write the week's messages to ``out/outbox`` and its unusable rows to ``out/rejects``; return the former."""
     out = out or new_folder(spark, "outbox")
-    book = read_feed(spark, data_dir)
+    book = read_feed(spark, data_dir, run)
     outbox = run_outbox(book, read_templates(spark, data_dir), run)
     write_dated_tables({"outbox": outbox, "rejects": rejected_rows(book, run)}, out, run.day)
     return read_dated(spark, f"{out}/outbox", outbox.schema, run.day)
@@ -30,7 +30,7 @@ def outbox_rerun(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out
     The rerun replaces all of its own date and nothing else. The result lists the messages finally in ``out/outbox``.
     """
     path = f"{out or new_folder(spark, 'outbox')}/outbox"
-    book, templates, earlier = read_feed(spark, data_dir), read_templates(spark, data_dir), run.shifted(-1)
+    book, templates, earlier = read_feed(spark, data_dir, run), read_templates(spark, data_dir), run.shifted(-1)
     for week, rows in ((earlier, received_by(book, earlier)), (run, received_by(book, run)), (run, book)):
         outbox = run_outbox(rows, templates, week)
         write_dated(outbox, path, week.day)
@@ -44,9 +44,9 @@ def weekly_backfill(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN,
     it covers.
     """
     path = f"{out or new_folder(spark, 'outbox')}/backfill"
-    book = read_feed(spark, data_dir)
-    items = mail_items(book.clients, due_ever(book, run.minimum).withColumn("week_start", week_start("event_date")))
-    messages = compose_messages(items, read_templates(spark, data_dir), ["week_start", *MESSAGE], run.max_items)
+    book = read_feed(spark, data_dir, run)
+    due = due_ever(book, run).withColumn("week_start", week_start("event_date"))
+    messages = confirm_rows(book.clients, due, read_templates(spark, data_dir), ["week_start", *MESSAGE], run.max_items)
     outbox = outbox_rows(messages, "week_start")
     replace_periods(outbox, path, "week_start")
     stored = read_back(spark, path, outbox.schema)

@@ -7,6 +7,7 @@ from foliopost.functions import dates
 from foliopost.layouts import REPORTS, TRANSACTIONS
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sources import catalog
+from foliopost.sources.landing import workbook_grid
 from foliopost.sources.tables import read_table
 
 
@@ -38,3 +39,8 @@ def window_bounds(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     )
     gap = F.datediff(F.to_date("window_start"), F.to_date("previous.mtime")) - 1
     return periods.withColumn("uncovered_days", F.when(gap < 0, 0).otherwise(gap).cast("long")).drop("previous")
+
+
+def stored_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled rows of the first sheet of every workbook that is stored as bytes; for a damaged one, its error."""
+    return workbook_grid(read_table(spark, data_dir, "workbook_files").where(F.col("path").endswith(".xls")))

@@ -70,8 +70,9 @@ def _ingest(
     out = out or new_folder(spark, "ingest")
     archive, schema, name = read_archive(spark, data_dir), StructType.fromDDL(columns), layout.report
     with Scratch(spark) as scratch:
-        sheets = scratch.keep(archive.current_sheets([layout]).where(F.col("path").isNotNull()))
-        rows = prepare(data_rows(sheets, archive.grid, [layout]).select("account", "path", "row_pos", *layout.headers))
+        sheets, grid = archive.open_current(scratch, [layout])
+        sheets = scratch.keep(sheets.where(F.col("path").isNotNull()))
+        rows = prepare(data_rows(sheets, grid, [layout]).select("account", "path", "row_pos", *layout.headers))
         rows = scratch.keep(rows)
         set_aside = {"unsound": sheets.where(~F.col("is_sound")).select("path", "account", "missing_headers")}
         if "reason" in rows.columns:

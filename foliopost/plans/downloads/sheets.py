@@ -67,23 +67,21 @@ def footer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts' current reports in one table of cells by header, keeping every extra column that any has."""
-    archive = read_archive(spark, data_dir)
-    rows = data_rows(Scratch(spark).keep(archive.current_sheets()), archive.grid)
-    return cells_by_header(rows, keep=["account", "report", "row_pos"])
+    sheets, grid = read_archive(spark, data_dir).open_current(Scratch(spark))
+    return cells_by_header(data_rows(sheets, grid), keep=["account", "report", "row_pos"])
 
 
 def dropped_client_impact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The real clients on the row that the client layout skips, and what was due to them this week."""
-    archive = read_archive(spark, data_dir)
-    sheets = Scratch(spark).keep(archive.current_sheets())
-    report = F.col("report")
-    at_skipped = archive.grid.where(F.col("row_pos").isin(*CLIENTS.skipped_rows))
+    sheets, grid = read_archive(spark, data_dir).open_current(scratch := Scratch(spark))
+    sheets, report = scratch.keep(sheets), F.col("report")
+    at_skipped = grid.where(F.col("row_pos").isin(*CLIENTS.skipped_rows))
     skipped = promote_header(trim_footer(sheet_rows(sheets.where(report == CLIENTS.report), at_skipped)))
     dropped = with_code(skipped.select("account", normalize_key("ucc").alias("ucc"), "investor"))
 
-    is_due_purchase = is_purchase() & dated_in(run) & (F.col("amount") >= run.minimum)
+    is_due_purchase = is_purchase(run) & dated_in(run) & (F.col("amount") >= run.minimum)
     figures = (
-        type_transactions(type_sips(data_rows(sheets, archive.grid)))
+        type_transactions(type_sips(data_rows(sheets, grid), run), run)
         .groupBy(*CLIENT)
         .agg(
             F.bool_or(report == CLIENTS.report).alias("listed_again"),

@@ -26,7 +26,7 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     Each week's codes go into one sketch of fixed size, and the longer figure merges sketches rather than rows.
     """
     weeks = (
-        with_code(due_ever(read_feed(spark, data_dir), run.minimum))
+        with_code(due_ever(read_feed(spark, data_dir, run), run))
         .groupBy("account", week_start("event_date").alias("week"))
         .agg(F.hll_sketch_agg("ucc", HLL_BITS).alias("codes"))
     )

@@ -1,6 +1,6 @@
 """Exact figures on the money coming in."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foliopost.functions.amounts import parse_amount, total
 from foliopost.functions.dates import parse_day, week_start
 from foliopost.functions.text import ascii_upper, is_filled, null_if_blank
-from foliopost.operators.joins import CLIENT, INVESTOR, current_contacts, has_contact, with_code
+from foliopost.operators.joins import CLIENT, INVESTOR, cohort_rows, current_contacts, has_contact, with_code
 from foliopost.operators.selection import (
     both_products,
     computed_once,
@@ -19,6 +19,7 @@ from foliopost.operators.selection import (
     trailing_window,
 )
 from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.scratch import Scratch
 from foliopost.sources.feed import read_clients, read_settled_purchases, read_sips, read_transactions
 
 TRIAL_MINIMUMS = (1000, 5000, 10000, 25000, 50000, 100000)
@@ -29,7 +30,7 @@ def weekly_inflow_rollup(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     """Lump-sum inflow by account and week, with subtotals, and the part of it that reaches the minimum."""
     large = F.when(F.col("amount") >= run.minimum, F.col("amount"))
     cells = (
-        read_settled_purchases(spark, data_dir)
+        read_settled_purchases(spark, data_dir, run)
         .groupBy("account", week_start("txn_date").alias("week_start"))
         .agg(
             F.count("*").alias("n_orders"),
@@ -84,7 +85,7 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str, minimums: Sequence
 def split_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The weeks in which a client invests the minimum or more in smaller pieces, and so gets no confirmation."""
     weeks = (
-        with_code(read_settled_purchases(spark, data_dir))
+        with_code(read_settled_purchases(spark, data_dir, run))
         .groupBy(*CLIENT, week_start("txn_date").alias("week_start"))
         .agg(
             F.count("*").alias("n_orders"),
@@ -98,10 +99,16 @@ def split_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def top_schemes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, places: int = 5) -> DataFrame:
     """The funds that drew most money this week, per account and product."""
-    sips = latest_delivery(read_sips(spark, data_dir).drop("submission_date"), "reg_no")
-    orders = latest_delivery(read_transactions(spark, data_dir).drop("transaction_date"), "order_no")
+
+    def settled(rows: DataFrame, number: str, in_week: Callable[[DataFrame, Run], DataFrame]) -> DataFrame:
+        # Only a number with some delivery in the week can have its latest one there.
+        touched = Scratch(spark).keep(in_week(rows, run).select("account", number))
+        return in_week(latest_delivery(cohort_rows(rows, touched, ["account", number]), number), run)
+
+    sips = settled(read_sips(spark, data_dir, run), "reg_no", trailing_window)
+    orders = settled(read_transactions(spark, data_dir, run), "order_no", purchase_extract)
     schemes = (
-        both_products(trailing_window(sips, run), purchase_extract(orders, run))
+        both_products(sips, orders)
         .where((F.col("amount") > 0) & is_filled("scheme"))
         .groupBy("account", "product", ascii_upper(F.trim("scheme")).alias("scheme_key"))
         .agg(F.count("*").alias("n_orders"), total("amount").alias("total"))
@@ -113,7 +120,7 @@ def top_schemes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, plac
 
 def sip_start_reminders(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The clients whose first SIP debit falls in the coming week, with the address and amount for a reminder."""
-    plans = latest_delivery(read_sips(spark, data_dir), "reg_no").withColumn("starts", parse_day("start_date"))
+    plans = latest_delivery(read_sips(spark, data_dir, run), "reg_no").withColumn("starts", parse_day("start_date"))
     is_coming = F.col("starts").between(run.day + timedelta(days=1), run.day + timedelta(days=run.days))
     coming = (
         computed_once(plans, "starts")

@@ -3,51 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliopost.book import Book
 from foliopost.functions.dates import moment
-from foliopost.operators.joins import current_contacts, join_clients
-from foliopost.operators.selection import LEDGER_ITEM, due_ever, last_row
+from foliopost.operators.messages import distinct_items
+from foliopost.operators.selection import LEDGER_ITEM, due_ever
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.batches import BatchTable
-from foliopost.sinks.outbox import batch_outbox
+from foliopost.sinks.batches import BatchTable, KeyedTable
+from foliopost.sinks.outbox import PAGE_ITEMS, batch_outbox
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.feed import read_feed
 from foliopost.sources.tables import read_table, read_templates
-from foliopost.templates import Templates
 
 CATCH_UP_RUN = DEFAULT_RUN.shifted(1)
 
 _LEDGER = "account string, product string, ref_no long, first_sent_at timestamp_ntz, n_sends long, is_caught_up boolean"
 
 
-def sent_ledger_merge(spark: SparkSession, data_dir: str, run: Run = CATCH_UP_RUN, out: str | None = None) -> DataFrame:
+def sent_ledger_merge(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = CATCH_UP_RUN,
+    out: str | None = None,
+    page_items: int | None = PAGE_ITEMS,
+) -> DataFrame:
     """Confirm every due item that the ledger lacks, and return the merged ledger as read back.
 
-    The first call stores the ledger in ``out/ledger`` with one row per item. Messages go to ``out/catch_up_outbox``.
-    """
-    out = out or new_folder(spark, "ledger")
-    ledger = BatchTable(spark, f"{out}/ledger", _LEDGER)
-    if not ledger.batches():
-        sends = read_table(spark, data_dir, "sent_ledger").groupBy(*LEDGER_ITEM)
-        items = sends.agg(F.min("sent_at").alias("first_sent_at"), F.count("*").alias("n_sends"))
-        ledger.write(items.withColumn("is_caught_up", F.lit(False)), 0)
-    catch_up(read_feed(spark, data_dir), read_templates(spark, data_dir), run, ledger, f"{out}/catch_up_outbox")
-    is_new = F.col("is_caught_up") & (F.col("first_sent_at") == moment(run.as_of))
-    return ledger.read().select(*LEDGER_ITEM, "first_sent_at", "n_sends", is_new.alias("is_new"))
-
+    ``out/ledger`` has one row per item. Every call takes in what ``sent_ledger`` has gained, and then the items that
+    neither has. Their messages, of at most ``page_items``, go to ``out/catch_up_outbox``.
 
-def catch_up(book: Book, templates: Templates, run: Run, ledger: BatchTable, outbox_path: str) -> None:
-    """Write messages for the reachable due items that the ledger lacks, then add the items to it.
-
-    Both go under the ledger's next batch number. A run that stops in between leaves that number free, so the restart
-    replaces its messages; a run after a finished one finds nothing left to confirm.
+    Both tables are written under the ledger's next batch number. A call that stops in between leaves that number free,
+    so the restart replaces its messages; a call after a finished one finds nothing left to confirm.
     """
-    batch = ledger.next_batch()
-    reachable = join_clients(current_contacts(book.clients), due_ever(book, run.minimum))
-    items = last_row(reachable, LEDGER_ITEM, ["received_at", "row_pos"])
-    with Scratch(ledger.spark) as scratch:
-        new = scratch.keep(items.join(ledger.read(), list(LEDGER_ITEM), "left_anti"))
-        messages = batch_outbox(new, templates, run, f"catch-up-{batch}")
-        BatchTable(ledger.spark, outbox_path, messages.schema).write(messages, batch)
-        entry = {"first_sent_at": moment(run.as_of), "n_sends": F.lit(1).cast("long"), "is_caught_up": F.lit(True)}
-        ledger.write(new.withColumns(entry), batch)
+    out, book, item = out or new_folder(spark, "ledger"), read_feed(spark, data_dir, run), list(LEDGER_ITEM)
+    ledger = KeyedTable(spark, f"{out}/ledger", _LEDGER, item)
+    batch, stored = ledger.next_batch(), ledger.read()
+    sends = read_table(spark, data_dir, "sent_ledger")
+    sent = sends.groupBy(*item).agg(
+        F.min("sent_at").alias("first_sent_at"), F.count("*").alias("n_sends"), F.lit(False).alias("is_caught_up")
+    )
+    known = sends.select(*item).union(stored.select(*item)).distinct()
+    with Scratch(spark) as scratch:
+        new = scratch.keep(distinct_items(book.clients, due_ever(book, run)).join(known, item, "left_anti"))
+        messages = batch_outbox(new, read_templates(spark, data_dir), f"catch-up-{batch}", page_items)
+        BatchTable(spark, f"{out}/catch_up_outbox", messages.schema).write(messages, batch)
+        caught_up = new.select(*item, moment(run.as_of), F.lit(1), F.lit(True))
+        ledger.write(sent.join(stored, sent.columns, "left_anti").union(caught_up), batch)
+    is_new = F.col("is_caught_up") & (F.col("first_sent_at") == moment(run.as_of))
+    return ledger.read().select(*item, "first_sent_at", "n_sends", is_new.alias("is_new"))

@@ -14,8 +14,8 @@ from foliopost.sources.tables import read_table
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many items went out once, repeatedly, never, or without cause."""
-    book = read_feed(spark, data_dir)
-    is_large_purchase = is_purchase() & (F.col("amount") >= run.minimum) & F.col("txn_date").isNotNull()
+    book = read_feed(spark, data_dir, run)
+    is_large_purchase = is_purchase(run) & (F.col("amount") >= run.minimum) & F.col("txn_date").isNotNull()
     deliveries = both_products(
         book.sips.withColumn("is_due", F.col("submitted_at").isNotNull()),
         book.transactions.withColumn("is_due", F.coalesce(is_large_purchase, F.lit(False))),

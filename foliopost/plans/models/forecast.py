@@ -20,7 +20,7 @@ def message_volume_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAU
     first_monday = run.day - timedelta(days=run.day.weekday(), weeks=weeks)
     week = F.floor(F.datediff("event_date", F.lit(first_monday)) / 7).alias("week")
     sums = (
-        with_code(due_ever(read_feed(spark, data_dir), run.minimum))
+        with_code(due_ever(read_feed(spark, data_dir, run), run))
         .select("account", "product", "ucc", week)
         .where(F.col("week").between(0, weeks - 1))
         .distinct()

@@ -33,8 +33,8 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     """
     cutoff = run.start.date()
     training_cutoff = cutoff - timedelta(days=HORIZON_DAYS)
-    bought = F.when(is_purchase() & (F.col("amount") > 0), F.col("amount"))
-    rows = read_transactions(spark, data_dir).select(
+    bought = F.when(is_purchase(run) & (F.col("amount") > 0), F.col("amount"))
+    rows = read_transactions(spark, data_dir, run).select(
         *CLIENT,
         F.to_date("received_at").alias("day"),
         bought.alias("bought"),
@@ -68,7 +68,7 @@ def sip_rejection_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     instalment = parse_amount("installment_amt")
     notice = F.datediff(parse_day("start_date"), F.to_date(F.coalesce("submitted_at", "received_at")))
     plans = Scratch(spark).keep(
-        latest_delivery(read_sips(spark, data_dir), "reg_no").select(
+        latest_delivery(read_sips(spark, data_dir, run), "reg_no").select(
             "account",
             "reg_no",
             F.when(instalment > 0, F.log(instalment)).alias("size"),

@@ -48,7 +48,7 @@ def unmatched_client_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_client_keys(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The clients listed more than once, and the surplus rows they put into the week's joins."""
-    book = read_feed(spark, data_dir)
+    book = read_feed(spark, data_dir, run)
     repeated = (
         with_code(book.clients)
         .groupBy(*CLIENT)
@@ -67,7 +67,7 @@ def duplicate_client_keys(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
 def namesake_exposure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whose investments would be mailed to another client if confirmations were grouped by name alone."""
-    book = read_feed(spark, data_dir)
+    book = read_feed(spark, data_dir, run)
     own = checkpoint(count_messages(book.clients, due_in_run(book, run)))
     recipients = own.groupBy(*MESSAGE_BY_NAME).agg(
         F.max_by("ucc", "last_pos").alias("recipient_ucc"),

@@ -41,7 +41,7 @@ def cell_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confirmation_funnel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every feed row's fate in the week's run: confirmed, or the first reason why not."""
-    book = read_feed(spark, data_dir)
+    book = read_feed(spark, data_dir, run)
     # Only the due rows still need their client; all others collapse to a few rows per account before the join.
     pending_code = F.when(F.col("obstacle").isNull(), F.col("ucc")).alias("ucc")
     counts = screened_rows(book, run).groupBy("account", pending_code, "product", "obstacle").count()
@@ -68,13 +68,13 @@ def weekly_window_gaps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     first_run = -F.floor(seconds_between(earliest, moment(run.as_of)) / SECONDS_PER_WEEK)
     last_run = F.floor(seconds_between(moment(run.as_of), latest) / SECONDS_PER_WEEK)
     n_runs = F.greatest(last_run - first_run + 1, F.lit(0)).alias("n_runs")
-    due = due_ever(read_feed(spark, data_dir), run.minimum)
+    due = due_ever(read_feed(spark, data_dir, run), run)
     return due.select("product", "row_pos", "account", "event_date", "received_at", n_runs).where("n_runs != 1")
 
 
 def unusual_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each purchase due this week beside the median of its client's earlier ones, to catch mistyped amounts."""
-    orders = with_code(read_settled_purchases(spark, data_dir)).select(*CLIENT, "order_no", "txn_date", "amount")
+    orders = with_code(read_settled_purchases(spark, data_dir, run)).select(*CLIENT, "order_no", "txn_date", "amount")
     orders = Scratch(spark).keep(orders)
     due = amount_threshold(orders.where(dated_in(run)), run.minimum)
 

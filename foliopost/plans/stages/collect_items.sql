@@ -1,5 +1,4 @@
-SELECT account, ucc, investor, product, min(item_no) AS first_item_no,
-    list(client_pos ORDER BY item_no) AS client_positions, list(row_pos ORDER BY item_no) AS row_positions,
-    list(scheme ORDER BY item_no) AS schemes
+SELECT account, ucc, investor, product, list(client_pos ORDER BY item_no) AS client_positions,
+    list(row_pos ORDER BY item_no) AS row_positions, list(scheme ORDER BY item_no) AS schemes
 FROM items
-GROUP BY account, ucc, investor, product, (item_no - 1) // 100000
+GROUP BY account, ucc, investor, product

@@ -19,27 +19,23 @@ def investor_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def investor_cohorts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each investor in the week's merged SIP table, as ``single`` or ``multiple``."""
-    return digests.investor_cohorts(digests.investor_counts(joins.merged_sips(read_feed(spark, data_dir), run)))
+    return digests.investor_cohorts(digests.investor_counts(joins.merged_sips(read_feed(spark, data_dir, run), run)))
 
 
 def cohort_rows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, cohort: str = "multiple") -> DataFrame:
     """The week's merged SIP rows of the investors in one cohort."""
-    merged = joins.merged_sips(read_feed(spark, data_dir), run)
+    merged = joins.merged_sips(read_feed(spark, data_dir, run), run)
     rows = checkpoint(merged.select(*INVESTOR, "client_pos", "row_pos", "scheme"))
     investors = digests.investor_cohorts(digests.investor_counts(rows)).where(F.col("cohort") == cohort)
     return joins.cohort_rows(rows, investors, INVESTOR)
 
 
 def collect_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The chunks in which each digest's items are gathered, with the number of each chunk's first item."""
+    """Each message's items in order, as arrays of their client positions, row positions and schemes."""
+    names = {"client_pos": "client_positions", "row_pos": "row_positions", "scheme": "schemes"}
     chunks = digests.collect_items(_items(spark, data_dir, run), MESSAGE, ["scheme"])
-    return chunks.select(
-        *MESSAGE,
-        (F.col("before") + 1).alias("first_item_no"),
-        F.col("items.client_pos").alias("client_positions"),
-        F.col("items.row_pos").alias("row_positions"),
-        F.col("items.scheme").alias("schemes"),
-    )
+    whole = digests.concat_items(chunks, MESSAGE, lambda item, _: item["scheme"], listed=list(names))
+    return whole.select(*MESSAGE, *names).withColumnsRenamed(names)
 
 
 def last_recipient(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -74,4 +70,4 @@ def union_messages(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 
 
 def _items(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
-    return messages.run_items(read_feed(spark, data_dir), run)
+    return messages.run_items(read_feed(spark, data_dir, run), run)

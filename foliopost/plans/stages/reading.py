@@ -81,5 +81,4 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = read_archive(spark, data_dir)
-    return grid.sheet_rows(Scratch(spark).keep(archive.current_sheets()), archive.grid)
+    return grid.sheet_rows(*read_archive(spark, data_dir).open_current(Scratch(spark)))

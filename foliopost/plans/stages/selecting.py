@@ -12,17 +12,17 @@ _PURCHASE = ("row_pos", "account", "ucc", "order_no", "amount", "txn_date")
 
 def trailing_window(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The SIPs submitted in the look-back, before any client is looked up."""
-    return selection.trailing_window(read_sips(spark, data_dir), run).select(*_SIP)
+    return selection.trailing_window(read_sips(spark, data_dir, run), run).select(*_SIP)
 
 
 def purchase_extract(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The purchases dated in the look-back, of any amount."""
-    return selection.purchase_extract(read_transactions(spark, data_dir), run).select(*_PURCHASE)
+    return selection.purchase_extract(read_transactions(spark, data_dir, run), run).select(*_PURCHASE)
 
 
 def amount_threshold(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The transactions of any type and date that reach the minimum."""
-    return selection.amount_threshold(read_transactions(spark, data_dir), run.minimum).select(*_PURCHASE)
+    return selection.amount_threshold(read_transactions(spark, data_dir, run), run.minimum).select(*_PURCHASE)
 
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,22 +7,25 @@ A run writes these tables under its output folder, each below ``as_of_date=<day>
 - ``merged_sips`` and ``merged_lumpsums``: the week's rows beside their clients, purchases before the minimum
 - ``rejects``: rows that could not be used, with the reason
 - ``outbox``: the rendered confirmations
+- ``spreadsheets``, if the run asks for them: the merged tables as text, with every column of the reports
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.book import Book
-from foliopost.folders import is_written
+from foliopost.folders import escape_glob, is_written
 from foliopost.operators.grid import describe_sheets
-from foliopost.operators.joins import merged_lumpsums, merged_sips
-from foliopost.operators.rejects import rejected_rows
+from foliopost.operators.joins import has_contact, merged_lumpsums, merged_sips
+from foliopost.operators.merged_sheets import merged_sheets
+from foliopost.operators.messages import compose_messages
+from foliopost.operators.rejects import rejected_rows, unreachable_rows, unreadable_rows
+from foliopost.operators.selection import both_products
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.outbox import run_outbox
+from foliopost.sinks.outbox import dated_outbox
 from foliopost.sinks.partitioned import (
     date_folder,
     export_dated,
@@ -32,18 +35,25 @@ from foliopost.sinks.partitioned import (
     write_dated_tables,
 )
 from foliopost.sinks.scratch import Scratch, new_folder
-from foliopost.sources.catalog import ALL_FORMATS, report_per_kind
+from foliopost.sinks.spreadsheet import write_sheets
+from foliopost.sources.catalog import ALL_FORMATS, WORKBOOKS, report_per_kind
 from foliopost.sources.landing import list_files, read_exports
 from foliopost.sources.reports import book_of, check_accounts, read_archive, runnable_rows
 from foliopost.sources.tables import read_templates
 from foliopost.templates import Templates
 
 
-def weekly_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
-    """Run the week for all accounts from their stored workbooks, and return the outbox as read back."""
-    archive, templates = read_archive(spark, data_dir), read_templates(spark, data_dir)
-    sheets = archive.current_sheets(run.layouts)
-    return run_sheets(sheets, archive.grid, templates, run, out or new_folder(spark, "weekly"))
+def weekly_run(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    formats: Sequence[str] = WORKBOOKS,
+) -> DataFrame:
+    """Run the week for all accounts from their stored exports, and return the outbox as read back."""
+    with Scratch(spark) as scratch:
+        sheets, grid = read_archive(spark, data_dir).open_current(scratch, run.layouts, formats)
+        return run_sheets(sheets, grid, read_templates(spark, data_dir), run, out or new_folder(spark, "weekly"))
 
 
 def weekly_run_from_folder(
@@ -51,17 +61,18 @@ def weekly_run_from_folder(
 ) -> DataFrame:
     """Run the week from the files in ``landing/account=<account>/``. Only the chosen files are opened."""
     with Scratch(spark) as scratch:
-        chosen = scratch.keep(report_per_kind(list_files(spark, landing), formats).drop("n_exports"))
-        grid = reduce(DataFrame.unionByName, map(scratch.keep, read_exports(spark, landing, chosen)))
+        files = scratch.keep(list_files(spark, landing))
+        chosen = scratch.keep(report_per_kind(files, formats).drop("n_exports"))
+        grid = scratch.keep(read_exports(landing, files.join(chosen, "path", "left_semi")))
         return run_sheets(describe_sheets(chosen, grid, run.layouts), grid, templates, run, out)
 
 
 def weekly_run_rejects(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Write only the run's rejects, to review the reports before anything is sent, and return them as read back."""
-    out, archive = out or new_folder(spark, "weekly"), read_archive(spark, data_dir)
+    out = out or new_folder(spark, "weekly")
     with Scratch(spark) as scratch:
-        checked = scratch.keep(check_accounts(archive.current_sheets(run.layouts)))
-        book = book_of(scratch.keep(runnable_rows(checked, archive.grid, run.layouts), "report"), run.layouts)
+        sheets, grid = read_archive(spark, data_dir).open_current(scratch, run.layouts)
+        book = book_of(scratch.keep(runnable_rows(check_accounts(sheets), grid, run), "report"), run.layouts)
         return export_dated(rejected_rows(book, run), f"{out}/rejects", run.day).drop("as_of_date")
 
 
@@ -70,32 +81,51 @@ def run_sheets(sheets: DataFrame, grid: DataFrame, templates: Templates, run: Ru
     spark = grid.sparkSession
     checked = record_sheets(check_accounts(sheets), run, out)
     with Scratch(spark) as scratch:
-        book = book_of(scratch.keep(runnable_rows(checked, grid, run.layouts), "report"), run.layouts)
-        tables = run_tables(book, templates, run)
+        rows = scratch.keep(runnable_rows(checked, grid, run, keep=["cells"] * run.spreadsheets), "report")
+        tables = run_tables(book_of(rows, run.layouts), templates, run, scratch)
         write_dated_tables(tables, out, run.day)
+        if run.spreadsheets:
+            write_spreadsheets(checked, rows, run, out)
     return read_dated(spark, f"{out}/outbox", tables["outbox"].schema, run.day)
 
 
-def record_sheets(checked: DataFrame, run: Run, out: str, keep_earlier: bool = False) -> DataFrame:
-    """Store which exports a run uses and which accounts it skips, and return the former as read back.
-
-    Each choice gets a new ``run_id``. With ``keep_earlier``, the one that an earlier start on this date stored stands.
-    """
+def record_sheets(checked: DataFrame, run: Run, out: str) -> DataFrame:
+    """Store which exports a run uses, under a new ``run_id``, and which accounts it skips; return the former."""
     checked = checked.withColumn("run_id", F.lit(uuid4().hex))
-    spark, folder = checked.sparkSession, date_folder(f"{out}/sheets", run.day)
-    if not (keep_earlier and is_written(spark, folder)):
-        write_dated(checked, f"{out}/sheets", run.day, partition_by=())
-    stored = read_back(spark, folder, checked.schema)
-    faults = stored.where(F.isnotnull("problem")).select("account", "report", "path", "problem", "missing_headers")
-    write_dated(faults, f"{out}/skipped_accounts", run.day, partition_by=())
+    write_dated(checked, f"{out}/sheets", run.day, partition_by=())
+    stored = read_back(checked.sparkSession, date_folder(f"{out}/sheets", run.day), checked.schema)
+    record_skipped(stored, run, out)
     return stored
 
 
-def run_tables(book: Book, templates: Templates, run: Run) -> dict[str, DataFrame]:
-    """The tables that a run files by account, by name."""
+def record_skipped(checked: DataFrame, run: Run, out: str) -> None:
+    """Store each absent or unsound report, for which a run leaves its account out."""
+    faults = checked.where(F.isnotnull("problem")).select("account", "report", "path", "problem", "missing_headers")
+    write_dated(faults, f"{out}/skipped_accounts", run.day, partition_by=())
+
+
+def recorded_sheets(spark: SparkSession, run: Run, out: str) -> DataFrame | None:
+    """The choice of exports that an earlier start on this date stored, if any did."""
+    folder = date_folder(f"{out}/sheets", run.day)
+    return spark.read.parquet(escape_glob(folder)) if is_written(spark, folder) else None
+
+
+def run_tables(book: Book, templates: Templates, run: Run, scratch: Scratch) -> dict[str, DataFrame]:
+    """The tables that a run files by account, by name. The week's rows meet their clients once, for all of them."""
+    sips, lumpsums = merged_sips(book, run), merged_lumpsums(book, run)
+    stacked = sips.withColumn("is_sip", F.lit(True)).unionByName(lumpsums, allowMissingColumns=True)
+    merged, is_sip = scratch.keep(stacked), F.isnotnull("is_sip")
+    sips, lumpsums = merged.where(is_sip).select(*sips.columns), merged.where(~is_sip).select(*lumpsums.columns)
+    items = both_products(sips, lumpsums.where(F.col("amount") >= run.minimum), ["client_pos", "investor", "email"])
     return {
-        "outbox": run_outbox(book, templates, run),
-        "merged_sips": merged_sips(book, run),
-        "merged_lumpsums": merged_lumpsums(book, run),
-        "rejects": rejected_rows(book, run),
+        "outbox": dated_outbox(compose_messages(items.where(has_contact()), templates, max_items=run.max_items), run),
+        "merged_sips": sips,
+        "merged_lumpsums": lumpsums,
+        "rejects": unreadable_rows(book).unionByName(unreachable_rows(items)),
     }
+
+
+def write_spreadsheets(checked: DataFrame, rows: DataFrame, run: Run, out: str) -> None:
+    """Replace the run's date of ``out/spreadsheets``, from the ``runnable_rows`` with their ``cells``."""
+    book = book_of(rows, run.layouts, keep=["cells"])
+    write_sheets(merged_sheets(checked.where(F.isnull("account_problem")), book, run), f"{out}/spreadsheets", run.day)

@@ -23,14 +23,16 @@ def archive_replay(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, w
     times = F.array(*(moment(run.shifted(-back).as_of) for back in range(weeks)))
     visible = archive.files.withColumn("as_of", F.explode(times)).where(F.col("mtime") <= as_of)
     keys = ["as_of", "account"]
-    sheets = describe_sheets(report_per_kind(visible, WORKBOOKS, keys), archive.grid, run.layouts)
-    rows = runnable_rows(scratch.keep(check_accounts(sheets, keys)), archive.grid, run.layouts, keep=["as_of"])
+    chosen = scratch.keep(report_per_kind(visible, WORKBOOKS, keys))
+    grid = scratch.keep(archive.rows_of(chosen))
+    checked = scratch.keep(check_accounts(describe_sheets(chosen, grid, run.layouts), keys))
+    rows = runnable_rows(checked, grid, run, keep=["as_of"])
     book = book_of(scratch.keep(rows, "report"), run.layouts, keep=["as_of"])
 
     start = as_of - days(run.days)
     sips = computed_once(book.sips, "submitted_at").where(F.col("submitted_at").between(start, as_of))
     in_days = F.col("txn_date").between(F.to_date(start), F.to_date(as_of))
-    purchases = computed_once(book.transactions, "txn_date").where(is_purchase() & in_days)
+    purchases = computed_once(book.transactions, "txn_date").where(is_purchase(run) & in_days)
     due = both_products(sips, amount_threshold(purchases, run.minimum), keep=["as_of"])
     messages = count_messages(book.clients, due, scope=["as_of"])
     return messages.select(F.to_date(as_of).alias("as_of_date"), *INVESTOR, "kind", "to_address", "n_items")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliopost.plans.weekly.job import record_sheets, run_tables
+from foliopost.plans.weekly.job import record_sheets, record_skipped, recorded_sheets, run_tables, write_spreadsheets
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.batches import BatchTable
-from foliopost.sinks.partitioned import date_folder, read_dated, replace_partitions, side_by_side
+from foliopost.sinks.partitioned import date_folder, read_dated, replace_partitions, side_by_side, write_dated_tables
 from foliopost.sinks.scratch import Scratch, new_folder
+from foliopost.sources.catalog import ALL_FORMATS
 from foliopost.sources.reports import Archive, book_of, check_accounts, read_archive, runnable_rows
 from foliopost.sources.tables import read_templates
 from foliopost.templates import Templates
@@ -33,24 +34,36 @@ def run_in_waves(
     The first start, which may be a plain ``weekly_run``, fixes the choice of exports, so files that land in between
     change nothing. A wave's accounts are recorded in ``out/finished_accounts`` only once all their tables are written.
     Recorded accounts are never touched again; the others are written anew, which replaces whatever a stop left of them.
-    ``stop_after`` ends this start after so many waves.
+    The very first wave replaces the whole date, so nothing outlives an earlier choice of exports. ``stop_after`` ends
+    this start after so many waves.
     """
     spark = archive.grid.sparkSession
-    sheets = record_sheets(check_accounts(archive.current_sheets(run.layouts)), run, out, keep_earlier=True)
     finished = _finished_accounts(spark, run, out)
-    unfinished = sheets.join(finished.read(), ["run_id", "account"], "left_anti")
-    pending = unfinished.withColumn("wave", F.pmod(F.xxhash64("account"), F.lit(waves)))
-    # Without any accounts, one empty wave still creates the tables.
-    due_waves = (sorted(row.wave for row in pending.select("wave").distinct().take(waves)) or [0])[:stop_after]
     status = F.coalesce("account_problem", F.lit("done")).alias("status")
     with Scratch(spark) as scratch:
-        pending = scratch.keep(pending.where(F.col("wave").isin(due_waves)))
-        rows = scratch.keep(runnable_rows(pending, archive.grid, run.layouts, keep=["wave"]), "wave", "report")
+        if (sheets := recorded_sheets(spark, run, out)) is None:
+            sheets, grid = archive.open_current(scratch, run.layouts)
+            sheets = record_sheets(check_accounts(sheets), run, out)
+        else:
+            grid = archive.rows_of(sheets, ALL_FORMATS)
+            record_skipped(sheets, run, out)
+        is_first = finished.lookup(sheets, ["run_id"]).isEmpty()
+        if is_first and run.spreadsheets:
+            write_spreadsheets(sheets, scratch.keep(runnable_rows(sheets, grid, run, keep=["cells"])), run, out)
+        unfinished = sheets.join(finished.read(), ["run_id", "account"], "left_anti")
+        pending = scratch.keep(unfinished.withColumn("wave", F.pmod(F.xxhash64("account"), F.lit(waves))))
+        # Without any accounts, one empty wave still creates the tables.
+        due_waves = (sorted(row.wave for row in pending.select("wave").distinct().take(waves)) or [0])[:stop_after]
+        rows = runnable_rows(pending.where(F.col("wave").isin(due_waves)), grid, run, keep=["wave"])
+        rows = scratch.keep(rows, "wave", "report")
         for wave in due_waves:
             in_wave = F.col("wave") == wave
-            tables = run_tables(book_of(rows.where(in_wave), run.layouts), templates, run)
-            folders = {name: date_folder(f"{out}/{name}", run.day) for name in tables}
-            side_by_side(spark, *(partial(replace_partitions, tables[name], folders[name]) for name in tables))
+            tables = run_tables(book_of(rows.where(in_wave), run.layouts), templates, run, scratch)
+            if is_first and wave == due_waves[0]:
+                write_dated_tables(tables, out, run.day)
+            else:
+                folders = {name: date_folder(f"{out}/{name}", run.day) for name in tables}
+                side_by_side(spark, *(partial(replace_partitions, tables[name], folders[name]) for name in tables))
             accounts = pending.where(in_wave).groupBy("run_id", "account", status)
             finished.write(accounts.agg(F.count("path").alias("n_reports")), finished.next_batch())
 

@@ -4,7 +4,8 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from foliopost.layouts import LAYOUTS, Layout
+from foliopost.functions.dates import DATE_FORMATS, format_fields
+from foliopost.layouts import LAYOUTS, PURCHASE, Layout
 
 
 @dataclass(frozen=True)
@@ -13,8 +14,12 @@ class Run:
 
     Jobs never read the clock, so any run can be repeated later with the same result. ``as_of`` is wall-clock time
     without a zone, like the times in the reports. With ``max_items``, a digest that is longer continues in further
-    messages. ``layouts`` tells the weekly job how to read the three reports, and any further columns that they declare
-    are carried into the merged tables.
+    messages. ``date_formats`` are tried in order on submission and transaction dates, and ``purchase_types`` are the
+    transaction types that count as lump sums, spelled exactly.
+
+    ``layouts`` tells the weekly job how to read the three reports, and any further columns that they declare are
+    carried into the merged tables. With ``spreadsheets``, it also writes those tables as text, with every column of
+    the reports, declared or not.
     """
 
     as_of: datetime
@@ -22,12 +27,19 @@ class Run:
     minimum: Decimal = Decimal(10000)
     max_items: int | None = None
     layouts: tuple[Layout, ...] = field(default=LAYOUTS, repr=False)
+    date_formats: tuple[str, ...] = DATE_FORMATS
+    purchase_types: tuple[str, ...] = (PURCHASE,)
+    spreadsheets: bool = False
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:
             raise ValueError("as_of is wall-clock time and must not carry a zone")
         if self.days < 1:
             raise ValueError(f"the look-back must be at least one day, not {self.days}")
+        if not (self.date_formats and self.purchase_types):
+            raise ValueError("a run needs at least one date format and one purchase type")
+        for date_format in self.date_formats:
+            format_fields(date_format)
 
     @property
     def start(self) -> datetime:

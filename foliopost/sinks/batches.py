@@ -6,12 +6,14 @@ writer at a time.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from foliopost.folders import MARK_SUCCESS, escape_glob, written_folders
+from foliopost.folders import MARK_SUCCESS, escape_glob, is_written, written_folders
 from foliopost.operators.joins import cohort_rows
 from foliopost.sinks.scratch import Scratch
 
@@ -29,6 +31,10 @@ class BatchTable:
         numbers = sorted(int(name.removeprefix("batch=")) for name in written_folders(self.spark, self.path))
         return [number for number in numbers if before is None or number < before]
 
+    def has(self, batch: int) -> bool:
+        """Whether this batch is finished."""
+        return is_written(self.spark, f"{self.path}/batch={batch}")
+
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
         return max(self.batches(), default=-1) + 1
@@ -56,50 +62,96 @@ class BatchTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
-class KeyedTable(BatchTable):
-    """A table in which a batch's rows replace all earlier rows with the same keys.
+class LookupTable(BatchTable):
+    """A table in which every batch looks up earlier rows, without having to read its whole history.
 
-    A batch stores only the keys it changes, except that every ``SNAPSHOT_EVERY``-th one stores the whole table, so
-    a read never has to look further back than that.
+    Each ``FAN_IN`` batches are compacted into one folder under ``<path>_compacted``, each ``FAN_IN`` of those again, and
+    so on. So a row is rewritten, and a read opens folders, only logarithmically often. With ``sort_by``, a date or
+    whole-number column, files are sorted by it and a lookup on it reads only the row groups and pages that it touches.
     """
 
-    SNAPSHOT_EVERY = 16
+    FAN_IN = 8
+    LOOKUP_RANGES = 64
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, sort_by: str | None = None) -> None:
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.sort_by = sort_by
+        self._compacted = BatchTable(spark, f"{path}_compacted", self.schema)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Upsert one batch and return what was stored for it."""
-        rows = rows.select(*self.schema.names)
-        if batch and batch % self.SNAPSHOT_EVERY == 0:
-            rows = self._newest(rows.withColumn("batch", F.lit(batch)).unionByName(self._scan(self._needed(batch))))
-        return super().write(rows, batch)
+        """Store one batch and return it as read back."""
+        stored = super().write(self._sorted(rows), batch)
+        if (span := self._span(batch)) > 1:
+            together = self._scan([batch]).unionByName(self._history(batch, since=batch + 1 - span))
+            self._compacted.write(self._sorted(self._current(together)), batch)
+        return stored
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, or the table as it stood before some batch."""
+        before = self.next_batch() if before is None else before
+        rows = self._history(before)
+        return self._current(rows) if before > 1 else rows.drop("batch")
+
+    def lookup(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose keys occur in ``rows``."""
+        before = self.next_batch() if before is None else before
+        history = self._history(before)
+        if before and self.sort_by in keys:
+            history = history.where(self._touched_ranges(rows))
+        return self._current(cohort_rows(history, rows, keys))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("batch")
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+
+    def _span(self, batch: int) -> int:
+        """How many batches, up to this one, are compacted when it is written."""
+        span = 1
+        while (batch + 1) % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        return span
+
+    def _history(self, before: int, since: int = 0) -> DataFrame:
+        batch, single, compacted = before - 1, [], []
+        while batch >= since:
+            if self._span(batch) > 1 and self._compacted.has(batch):
+                compacted.append(batch)
+                batch -= self._span(batch)
+            else:
+                single += [batch] * self.has(batch)
+                batch -= 1
+        return self._scan(single).unionByName(self._compacted._scan(compacted))
+
+    def _touched_ranges(self, rows: DataFrame) -> Column:
+        """A filter that can reach the scan and holds for all of the rows' values of ``sort_by``."""
+        value = F.col(self.sort_by)
+        number = (F.unix_date(value) if self.schema[self.sort_by].dataType == DateType() else value).cast("double")
+        low, high = rows.agg(F.min(number), F.max(number)).first()
+        slot = F.width_bucket(number, F.lit(low), F.lit(high), self.LOOKUP_RANGES)
+        ranges = rows.groupBy(slot).agg(F.min(value), F.max(value)).collect()
+        return reduce(or_, (value.between(first, last) for _, first, last in ranges), F.lit(False))
+
+
+class KeyedTable(LookupTable):
+    """A table in which a batch's rows replace all earlier rows with the same keys. Look rows up only by those."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], sort_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, sort_by)
+        self.keys = list(keys)
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the new rows together with the stored rows of the same keys."""
         rows = rows.select(*self.schema.names)
         with Scratch(self.spark) as scratch:
-            if self.batches(before=batch):
+            if batch:
                 new = scratch.keep(rows)
                 rows = self.lookup(new, self.keys, before=batch).unionByName(new)
             self.write(combine(rows), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before some batch."""
-        batches = self._needed(before)
-        rows = self._scan(batches)
-        return self._newest(rows) if len(batches) > 1 else rows.drop("batch")
-
-    def lookup(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The current rows whose keys, which must be among the table's, occur in ``rows``."""
-        return self._newest(cohort_rows(self._scan(self._needed(before)), rows, keys))
-
-    def _needed(self, before: int | None) -> list[int]:
-        batches = self.batches(before)
-        snapshot = max((batch for batch in batches if batch % self.SNAPSHOT_EVERY == 0), default=0)
-        return [batch for batch in batches if batch >= snapshot]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
         return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank", "batch")

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.book import Book
-from foliopost.operators.messages import compose_messages, message_id, run_items
+from foliopost.operators.messages import compose_messages, confirm_rows, message_id, message_product
+from foliopost.operators.selection import due_in_run
 from foliopost.run import Run
 from foliopost.templates import Templates
 
-# A batch can span any length of time, so its messages are always limited.
-BATCH_MESSAGE_ITEMS = 1000
+# How many items a message lists by default in jobs that, unlike a weekly run, can span any length of time.
+PAGE_ITEMS = 1000
+
+OUTBOX = (
+    "message_id string, account string, ucc string, investor string, kind string, from_address string, "
+    "to_address string, subject string, body_html string, n_items long, client_pos long"
+)
+BATCH_OUTBOX = f"{OUTBOX}, occasion string, ref_nos array<long>"
 
 _COLUMNS = (
     *("account", "ucc", "investor", "kind"),
@@ -20,23 +27,32 @@ _COLUMNS = (
 def outbox_rows(messages: DataFrame, occasion: str, *keep: str) -> DataFrame:
     """Messages in the outbox's columns. The column named by ``occasion``, a date or a batch, goes into their IDs.
 
-    Each further message of a long digest has an ID of its own, and pages keep their ``part``.
+    The pages of a long digest keep their ``part``, and each has an ID of its own.
     """
     marks = [occasion, "part"] if "part" in messages.columns else [occasion]
-    return messages.select(message_id(*marks, "sequel").alias("message_id"), *_COLUMNS, *marks, *keep)
+    return messages.select(message_id(*marks).alias("message_id"), *_COLUMNS, *marks, *keep)
 
 
 def run_outbox(book: Book, templates: Templates, run: Run) -> DataFrame:
     """A run's outbox rows of all three kinds, made in one pass over both products and ready to file under its date."""
-    messages = compose_messages(run_items(book, run), templates, max_items=run.max_items)
+    return dated_outbox(confirm_rows(book.clients, due_in_run(book, run), templates, max_items=run.max_items), run)
+
+
+def dated_outbox(messages: DataFrame, run: Run) -> DataFrame:
+    """Messages as the outbox rows that are filed under a run's date."""
     return outbox_rows(messages.withColumn("as_of_date", F.lit(run.day)), "as_of_date").drop("as_of_date")
 
 
-def batch_outbox(items: DataFrame, templates: Templates, run: Run, batch: str) -> DataFrame:
+def batch_outbox(items: DataFrame, templates: Templates, batch: str, page_items: int | None) -> DataFrame:
     """Outbox rows for items that are confirmed outside a weekly run, with the ``ref_nos`` that each message lists.
 
-    ``batch`` must differ from batch to batch.
+    ``batch`` must differ from batch to batch. A message lists at most ``page_items``, or all if that is None.
     """
-    messages = compose_messages(items, templates, max_items=run.max_items or BATCH_MESSAGE_ITEMS, listed=["ref_no"])
+    messages = compose_messages(items, templates, max_items=page_items, listed=["ref_no"])
     labelled = messages.withColumns({"occasion": F.lit(batch), "ref_nos": F.col("ref_no")})
     return outbox_rows(labelled, "occasion", "ref_nos")
+
+
+def listed_items(outbox: DataFrame) -> DataFrame:
+    """The rows of ``batch_outbox`` once for each item that they list, with its ``product`` and ``ref_no``."""
+    return outbox.withColumns({"product": message_product(), "ref_no": F.explode("ref_nos")})

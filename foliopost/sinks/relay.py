@@ -4,7 +4,7 @@ import os
 import smtplib
 import ssl
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -18,6 +18,7 @@ from foliopost.sinks.batches import BatchTable
 from foliopost.sinks.scratch import Scratch
 
 RECEIPT = "message_id string, status string, reply string"
+CONNECTIONS = 8
 
 _ENVELOPE = ("message_id", "sender", "to_address", "mime_text")
 
@@ -56,7 +57,7 @@ class SmtpRelay:
                     connection.sendmail(sender, [recipient], text)
                 except smtplib.SMTPRecipientsRefused as refusal:
                     return _declined(*refusal.recipients[recipient])
-                except smtplib.SMTPDataError as refusal:
+                except (smtplib.SMTPSenderRefused, smtplib.SMTPDataError) as refusal:
                     return _declined(refusal.smtp_code, refusal.smtp_error)
                 return "accepted", ""
 
@@ -85,7 +86,7 @@ class PickupFolder:
 
 
 def deliver(
-    mail: DataFrame, relay: Relay, receipts: BatchTable, connections: int = 8, wave_size: int = 100_000
+    mail: DataFrame, relay: Relay, receipts: BatchTable, connections: int = CONNECTIONS, wave_size: int = 100_000
 ) -> None:
     """Hand over the mail that was neither accepted nor refused before, and store a receipt for each message.
 
@@ -105,11 +106,26 @@ def deliver(
 
 
 def _hand_over(relay: Relay, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    with relay.connect() as send:
+    """Receipts for a task's mail. Once the connection fails the rest is deferred, since a retry would send all again."""
+    connection, send, failure = ExitStack(), None, None
+
+    def attempt(*message: str) -> tuple[str, str]:
+        nonlocal send, failure
+        if not failure:
+            try:
+                send = send or connection.enter_context(relay.connect())
+                return send(*message)
+            except OSError as error:
+                failure = repr(error)
+        return "deferred", failure
+
+    try:
         for batch in batches:
-            mail = zip(*(batch[column].to_pylist() for column in _ENVELOPE))
-            statuses, replies = zip(*(send(*message) for message in mail))
+            statuses, replies = zip(*map(attempt, *(batch[column].to_pylist() for column in _ENVELOPE)))
             yield pa.record_batch({"message_id": batch["message_id"], "status": statuses, "reply": replies})
+    finally:
+        with suppress(OSError):
+            connection.close()
 
 
 def _declined(code: int, words: bytes) -> tuple[str, str]:

@@ -2,10 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliopost.folders import escape_glob
+from foliopost.functions.delimited import join_cells, split_cells, split_records
+from foliopost.session import many_folders
 from foliopost.sinks.partitioned import BY_ACCOUNT, date_folder, restore_account
+from foliopost.sinks.scratch import Scratch
+
+# The most lines below the header in one file, so that any spreadsheet program can open it.
+PART_LINES = 65_000
 
 # Quotes are doubled and spaces kept, as spreadsheets expect.
 _DIALECT = {
@@ -24,3 +31,31 @@ def export_text(rows: DataFrame, path: str, day: date) -> DataFrame:
     writer.partitionBy(*BY_ACCOUNT).csv(folder, mode="overwrite")
     stored = rows.sparkSession.read.options(**_DIALECT).csv(escape_glob(folder), rows.schema)
     return restore_account(stored.select(*rows.columns))
+
+
+def write_sheets(lines: DataFrame, path: str, day: date) -> None:
+    """Replace one date of a folder of sheets, given as ``account``, ``product``, ``line_no`` and ``cells``.
+
+    A sheet is a file of just its cells, in order, under ``account=<account>/product=<product>/part=0``. A long one
+    continues in further parts, which are written side by side and each repeat line 0, the headers.
+    """
+    spark, file = lines.sparkSession, ["account", "product", "part"]
+    part = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / PART_LINES)
+    with Scratch(spark) as scratch, many_folders(spark):
+        lines = scratch.keep(lines.withColumns({"part": part, "value": join_cells("cells")}).drop("cells"))
+        headers = lines.where("line_no = 0").drop("part").join(lines.select(*file).distinct(), ["account", "product"])
+        ordered = lines.where("line_no > 0").unionByName(headers).repartition(*file).sortWithinPartitions(*file, "line_no")
+        writer = ordered.drop("line_no").write.options(partitionOverwriteMode="static")
+        writer.partitionBy(*file).mode("overwrite").text(date_folder(path, day))
+
+
+def read_sheets(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """One date of ``write_sheets`` as read back."""
+    reader = spark.read.schema("value string, account string, product string, part long")
+    with many_folders(spark):
+        files = restore_account(reader.text(escape_glob(date_folder(path, day)), wholetext=True))
+    records = files.withColumn("value", split_records("value")).withColumn("width", F.size(split_cells(F.get("value", 0))))
+    lines = records.select("*", F.posexplode("value").alias("place", "line")).where("place > 0 OR part = 0")
+    cells = F.slice(F.concat(split_cells("line"), F.array_repeat(F.lit(None), "width")), 1, "width")
+    line_no = F.col("part") * PART_LINES + F.col("place")
+    return lines.select("account", "product", line_no.alias("line_no"), cells.alias("cells"))

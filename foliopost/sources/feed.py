@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliopost.book import Book, type_sips, type_transactions
 from foliopost.operators.selection import latest_delivery, paid_purchases
+from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sources.tables import read_table
 
 Reader = Callable[[SparkSession, str, str], DataFrame]
@@ -17,24 +18,25 @@ def read_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "client_list")
 
 
-def read_sips(spark: SparkSession, data_dir: str, reader: Reader = read_table) -> DataFrame:
+def read_sips(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, reader: Reader = read_table) -> DataFrame:
     """Every delivery of a SIP registration, typed."""
-    return type_sips(reader(spark, data_dir, "sip_register"))
+    return type_sips(reader(spark, data_dir, "sip_register"), run)
 
 
-def read_transactions(spark: SparkSession, data_dir: str, reader: Reader = read_table) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, reader: Reader = read_table
+) -> DataFrame:
     """Every delivery of an order, typed."""
-    return type_transactions(reader(spark, data_dir, "fund_transactions"))
+    return type_transactions(reader(spark, data_dir, "fund_transactions"), run)
 
 
-def read_settled_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_settled_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The orders that, as last delivered, are purchases with a readable date and an amount above 0."""
-    orders = latest_delivery(read_transactions(spark, data_dir), "order_no")
-    return paid_purchases(orders).where(F.col("txn_date").isNotNull())
+    orders = latest_delivery(read_transactions(spark, data_dir, run), "order_no")
+    return paid_purchases(orders, run).where(F.col("txn_date").isNotNull())
 
 
-def read_feed(spark: SparkSession, data_dir: str, reader: Reader = read_table) -> Book:
+def read_feed(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, reader: Reader = read_table) -> Book:
     """The whole feed. With ``stream_table`` as the reader, SIPs and transactions are streams; clients never are."""
-    return Book(
-        read_clients(spark, data_dir), read_sips(spark, data_dir, reader), read_transactions(spark, data_dir, reader)
-    )
+    sips, transactions = (read(spark, data_dir, run, reader) for read in (read_sips, read_transactions))
+    return Book(read_clients(spark, data_dir), sips, transactions)

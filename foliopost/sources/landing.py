@@ -5,122 +5,137 @@ everywhere in Spark, names that start with ``.`` or ``_`` are hidden, which suit
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
+from io import BufferedReader
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliopost.folders import escape_glob, full_uri, open_file_system, source_file
+from foliopost.folders import full_uri, open_file_system
 from foliopost.functions.delimited import split_cells, split_lines
-from foliopost.operators.hot_keys import running_total
-from foliopost.session import many_folders
 from foliopost.sources.xls import read_sheet
 
-FILES_PER_READ = 200_000
+SPLIT_BYTES = 16 << 20
 
 _PREFIX = "account="
+_DECODED = "account string, path string, row_pos long, cells array<string>, error string"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of a landing folder, with times in UTC. Tasks list the account folders side by side.
+    """The listing of a landing folder, with each file's ``size`` and its time in UTC. Only tasks list anything.
 
     Spark's own file sources pass over empty files, and an empty download must not let an older one stand in.
     """
     uri = full_uri(spark, root)
-    file_system, top = open_file_system(uri)
-    entries = file_system.get_file_info(FileSelector(top))
-    folders = [entry.base_name for entry in entries if entry.base_name.startswith(_PREFIX) and not entry.is_file]
-    schema = pa.schema({"account": pa.string(), "path": pa.string(), "mtime": pa.timestamp("us")})
+    schema = pa.schema({"account": pa.string(), "path": pa.string(), "mtime": pa.timestamp("us"), "size": pa.int64()})
+
+    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = open_file_system(uri)
+        entries = file_system.get_file_info(FileSelector(top))
+        folders = [entry.base_name for entry in entries if entry.base_name.startswith(_PREFIX) and not entry.is_file]
+        yield pa.record_batch({"folder": pa.array(folders, pa.string())})
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, top = open_file_system(uri)
         for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
             account = unquote(folder.removeprefix(_PREFIX))
             files = [
-                {"account": account, "path": f"{folder}/{file.base_name}", "mtime": file.mtime_ns // 1000}
+                dict(zip(schema.names, (account, f"{folder}/{file.base_name}", file.mtime_ns // 1000, file.size)))
                 for file in file_system.get_file_info(FileSelector(f"{top}/{folder}"))
                 if file.is_file and not file.base_name.startswith((".", "_"))
             ]
             yield pa.RecordBatch.from_pylist(files, schema)
 
-    names = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
-    return names.mapInArrow(list_folders, "account string, path string, mtime timestamp_ntz")
+    folders = _spread(spark.range(1, numPartitions=1).mapInArrow(list_root, "folder string"))
+    return folders.mapInArrow(list_folders, "account string, path string, mtime timestamp_ntz, size long")
 
 
-def report_scan(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
-    """The grid of some or all ``.csv`` exports: every line, empty ones too, with its number from 0.
+def report_scan(root: str, files: DataFrame) -> DataFrame:
+    """The grid of the ``.csv`` exports in a listing: every line, empty ones too, with its number from 0.
 
-    A large file is read in splits like any text file. Lines are numbered within each split, and the splits' line counts
-    give the offsets.
+    A large file is read in splits, side by side. Each split but its last is first read for its number of lines.
     """
-    lines = _load(spark, root, "csv", paths, format="text", lineSep="\n").select(
-        _relative_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
-        "value",
+    read = partial(_read_splits, full_uri(files.sparkSession, root), SPLIT_BYTES)
+
+    def with_content(splits: DataFrame) -> DataFrame:
+        wanted = _spread(splits.select("account", "path", "start", "first_pos"))
+        return wanted.mapInArrow(read, "account string, path string, start long, first_pos long, content string")
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(SPLIT_BYTES)))
+    texts = files.where(F.col("path").endswith(".csv") & (F.col("size") > 0))
+    splits = texts.withColumn("start", starts).withColumn("first_pos", F.lit(0).cast("long"))
+    so_far = F.sum(F.size(split_lines("content"))).over(Window.partitionBy("path").orderBy("start"))
+    later = with_content(splits.where(F.col("start") + SPLIT_BYTES < F.col("size"))).withColumns(
+        {"start": F.col("start") + SPLIT_BYTES, "first_pos": so_far}
     )
-    numbered = running_total(lines, ["path"], ["order"], F.col("split"), F.lit(1))
-    cells = split_cells(F.regexp_replace("value", r"\r\z", ""))
-    return numbered.select(_account().alias("account"), "path", F.col("before").alias("row_pos"), cells.alias("cells"))
+    numbered = splits.where("start = 0").unionByName(later, allowMissingColumns=True)
+    grid = content_grid(with_content(numbered), "first_pos")
+    return grid.withColumn("row_pos", F.col("first_pos") + F.col("row_pos")).drop("first_pos")
 
 
-def content_grid(files: DataFrame) -> DataFrame:
+def content_grid(files: DataFrame, *keep: str) -> DataFrame:
     """The grid of ``.csv`` exports that arrive as rows, with their text in ``content``."""
-    lines = files.select("account", "path", F.posexplode(split_lines("content")).alias("row_pos", "line"))
-    return lines.select("account", "path", F.col("row_pos").cast("long"), split_cells("line").alias("cells"))
+    lines = files.select("account", "path", *keep, F.posexplode(split_lines("content")).alias("row_pos", "line"))
+    return lines.select("account", "path", F.col("row_pos").cast("long"), split_cells("line").alias("cells"), *keep)
+
 
+def decode_workbooks(root: str, files: DataFrame) -> DataFrame:
+    """The grid of the ``.xls`` exports in a listing, as in ``workbook_grid``."""
+    uri = full_uri(files.sparkSession, root)
 
-def decode_workbooks(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
-    """The grid of some or all ``.xls`` exports. A file that can't be read gives one row with only its ``error``."""
-    files = _load(spark, root, "xls", paths, format="binaryFile").select(_relative_path().alias("path"), "content")
-    rows = files.mapInArrow(_decode, "path string, row_pos long, cells array<string>, error string")
-    return rows.select(_account().alias("account"), "*")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = open_file_system(uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with file_system.open_input_file(f"{top}/{file['path']}") as stream:
+                yield _decode(**file, content=stream.read())
 
+    return _spread(files.where(F.col("path").endswith(".xls")).select("account", "path")).mapInArrow(read, _DECODED)
 
-def read_exports(spark: SparkSession, root: str, chosen: DataFrame) -> Iterator[DataFrame]:
-    """The grid of the exports whose ``path`` is in ``chosen``, in one or more parts; no other file is opened.
 
-    Spark's readers take their paths as a list, so a part covers at most ``FILES_PER_READ`` files. An unreadable
-    workbook gives no rows, and so counts as unsound.
-    """
-    names = (row.path for row in chosen.select("path").dropna().toLocalIterator())
-    while True:
-        paths = list(islice(names, FILES_PER_READ))
-        texts = report_scan(spark, root, [path for path in paths if path.endswith(".csv")])
-        workbooks = decode_workbooks(spark, root, [path for path in paths if path.endswith(".xls")])
-        yield texts.unionByName(workbooks.where(F.col("error").isNull()).drop("error"))
-        if len(paths) < FILES_PER_READ:
-            return
-
-
-def _load(spark: SparkSession, root: str, ending: str, paths: list[str] | None, **source: str) -> DataFrame:
-    places = [root] if paths is None else [f"{root}/{path}" for path in paths]
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}")
-    with many_folders(spark):
-        files = reader.load([escape_glob(place) for place in places], **source)
-    return files.where(_relative_path().startswith(_PREFIX))
-
-
-def _relative_path() -> Column:
-    return F.substring_index(source_file(), "/", -2)
-
-
-def _account() -> Column:
-    text = F.substring(F.substring_index("path", "/", 1), len(_PREFIX) + 1, 1 << 16)
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    text = pa.string()
-    schema = pa.schema({"path": text, "row_pos": pa.int64(), "cells": pa.list_(text), "error": text})
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                sheet = read_sheet(content.as_py())
-                rows = [{"path": path, "row_pos": position, "cells": cells} for position, cells in sheet.items()]
-            except ValueError as error:
-                rows = [{"path": path, "error": str(error)}]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+def workbook_grid(files: DataFrame) -> DataFrame:
+    """The grid of workbooks with their bytes in ``content``. One that can't be read gives a row with its ``error``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_decode(*(cell.as_py() for cell in file)) for batch in batches for file in zip(*batch.columns))
+
+    return files.select("account", "path", "content").mapInArrow(read, _DECODED)
+
+
+def read_exports(root: str, files: DataFrame) -> DataFrame:
+    """The grid of the exports in a listing. An unreadable workbook gives no rows, and so counts as unsound."""
+    return report_scan(root, files).unionByName(decode_workbooks(root, files).where(F.isnull("error")).drop("error"))
+
+
+def _spread(work: DataFrame) -> DataFrame:
+    """Deal out rows that are small themselves but stand for much reading, which Spark would leave in a few tasks."""
+    spark = work.sparkSession
+    return work.repartition(spark.sparkContext.defaultParallelism, *work.columns)
+
+
+def _read_splits(uri: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``content`` of each split: the whole lines that begin in it."""
+    file_system, top = open_file_system(uri)
+    for split in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        start = split["start"][0].as_py()
+        with BufferedReader(file_system.open_input_file(f"{top}/{split['path'][0]}")) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline()
+            content = file.read(max(start + size - file.tell(), 0))
+            if content and not content.endswith(b"\n"):
+                content += file.readline()
+        # One byte-order mark is taken off every text, so a later split gets one of its own.
+        yield split.append_column("content", pa.array(["\ufeff" * bool(start) + content.decode(errors="replace")]))
+
+
+def _decode(account: str, path: str, content: bytes | None) -> pa.RecordBatch:
+    text, file = pa.string(), {"account": account, "path": path}
+    schema = pa.schema({"account": text, "path": text, "row_pos": pa.int64(), "cells": pa.list_(text), "error": text})
+    try:
+        rows = [{**file, "row_pos": position, "cells": cells} for position, cells in read_sheet(content or b"").items()]
+    except ValueError as error:
+        rows = [{**file, "error": str(error)}]
+    return pa.RecordBatch.from_pylist(rows, schema)

@@ -1,4 +1,4 @@
-"""Downloaded workbooks, as stored in the ``report_files`` and ``report_rows`` tables."""
+"""Downloaded reports, as stored in the ``report_files`` and ``report_rows`` tables."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,27 +9,44 @@ from pyspark.sql import functions as F
 from foliopost.book import Book, type_sips, type_transactions
 from foliopost.layouts import CLIENTS, LAYOUTS, SIPS, TRANSACTIONS, Layout
 from foliopost.operators.grid import column_names, data_rows, describe_sheets
+from foliopost.operators.sieve import narrowed
+from foliopost.run import Run
+from foliopost.sinks.scratch import Scratch
 from foliopost.sources.catalog import WORKBOOKS, file_catalog, report_per_kind
+from foliopost.sources.landing import content_grid
 from foliopost.sources.tables import read_table
 
+_GRID = ("path", "row_pos", "cells")
+
 
 class Archive(NamedTuple):
-    """A listing of files and the grid of their sheet rows."""
+    """A listing of files, with the text of the ``.csv`` ones, and the grid of the workbooks' sheet rows."""
 
     files: DataFrame
     grid: DataFrame
 
     def all_sheets(self, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
         """Every workbook of these reports, old ones included, as ``describe_sheets`` gives them."""
-        return self._describe(file_catalog(self.files, WORKBOOKS), layouts)
+        return describe_sheets(_of_reports(file_catalog(self.files, WORKBOOKS), layouts), self.grid, layouts)
+
+    def open_current(
+        self, scratch: Scratch, layouts: Sequence[Layout] = LAYOUTS, formats: Sequence[str] = WORKBOOKS
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each account's newest export of these reports, described, and the grid of just those exports.
 
-    def current_sheets(self, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-        """Each account's newest workbook of these reports, described; ``path`` is null where it has none."""
-        return self._describe(report_per_kind(self.files, WORKBOOKS), layouts)
+        ``path`` is null where an account has none. The archive is scanned once, and old exports go no further.
+        """
+        chosen = scratch.keep(_of_reports(report_per_kind(self.files, formats), layouts))
+        grid = scratch.keep(self.rows_of(chosen, formats))
+        return describe_sheets(chosen, grid, layouts), grid
 
-    def _describe(self, exports: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-        wanted = exports.where(F.col("report").isin(*(layout.report for layout in layouts)))
-        return describe_sheets(wanted.select("account", "report", "path", "mtime"), self.grid, layouts)
+    def rows_of(self, exports: DataFrame, formats: Sequence[str] = WORKBOOKS) -> DataFrame:
+        """The grid of the exports in a stored table with their ``path``."""
+        paths, is_text = exports.select("path"), F.col("path").endswith(".csv")
+        grid = narrowed(self.grid.select(*_GRID), paths.where(~is_text), "path")
+        if "csv" not in formats:
+            return grid
+        return grid.unionByName(content_grid(narrowed(self.files, paths.where(is_text), "path")).select(*_GRID))
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> Archive:
@@ -47,22 +64,24 @@ def check_accounts(sheets: DataFrame, keys: Sequence[str] = ("account",)) -> Dat
     return sheets.withColumns({"problem": problem, "account_problem": F.max(problem).over(Window.partitionBy(*keys))})
 
 
-def runnable_rows(
-    checked: DataFrame, grid: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The data rows of all three reports for the accounts without a problem, from one pass over the grid."""
-    rows = data_rows(checked.where(F.col("account_problem").isNull()), grid, layouts)
-    return rows.select(*keep, "account", "report", "row_pos", *column_names(layouts))
+def runnable_rows(checked: DataFrame, grid: DataFrame, run: Run, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed data rows of all three reports for the accounts without a problem, from one pass over the grid."""
+    rows = data_rows(checked.where(F.col("account_problem").isNull()), grid, run.layouts)
+    named = rows.select(*keep, "account", "report", "row_pos", *column_names(run.layouts))
+    return type_transactions(type_sips(named, run), run)
 
 
 def book_of(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep: Sequence[str] = ()) -> Book:
-    """Part data rows by report and type them."""
-    reports = {
-        layout.report: rows.where(F.col("report") == layout.report).select(*keep, "account", "row_pos", *layout.headers)
-        for layout in layouts
-    }
-    return Book(
-        reports[CLIENTS.report].withColumnRenamed("row_pos", "client_pos"),
-        type_sips(reports[SIPS.report]),
-        type_transactions(reports[TRANSACTIONS.report]),
-    )
+    """Part typed data rows by report."""
+    headers = {layout.report: layout.headers for layout in layouts}
+
+    def part(report: str, *typed: str) -> DataFrame:
+        return rows.where(F.col("report") == report).select(*keep, "account", "row_pos", *headers[report], *typed)
+
+    clients = part(CLIENTS.report).withColumnRenamed("row_pos", "client_pos")
+    return Book(clients, part(SIPS.report, "submitted_at"), part(TRANSACTIONS.report, "amount", "txn_date"))
+
+
+def _of_reports(exports: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    wanted = exports.where(F.col("report").isin(*(layout.report for layout in layouts)))
+    return wanted.select("account", "report", "path", "mtime")

@@ -18,6 +18,8 @@ SCHEMAS = {
     "sent_ledger": "account string, product string, ref_no long, sent_at timestamp_ntz",
     "report_files": "path string, account string, mtime timestamp_ntz, content string",
     "report_rows": "path string, account string, row_pos long, cells array<string>",
+    "workbook_files": "path string, account string, mtime timestamp_ntz, content binary",
+    "mail_answers": "answer_id long, address string, valid_from timestamp_ntz, reply string, bounce string",
     "distributor_accounts": "account string, account_name string",
     "message_templates": (
         "kind string, sender_name string, sender_address string, subject string, "

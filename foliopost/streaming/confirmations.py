@@ -7,11 +7,11 @@ from foliopost.functions.dates import SECONDS_PER_DAY, days, moment, time_slot,
 from foliopost.operators.digests import collect_items, concat_items
 from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.joins import CLIENT, current_contacts, join_clients, with_code
-from foliopost.operators.messages import ITEM_FIELDS, MESSAGE, mail_items, message_kind, message_product
+from foliopost.operators.messages import ITEM_FIELDS, MESSAGE, digest_sizes, mail_items, message_kind
 from foliopost.operators.selection import LEDGER_ITEM, due_ever, last_row
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.batches import BatchTable, KeyedTable
-from foliopost.sinks.outbox import batch_outbox
+from foliopost.sinks.batches import BatchTable, KeyedTable, LookupTable
+from foliopost.sinks.outbox import PAGE_ITEMS, batch_outbox, listed_items
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.feed import read_feed
 from foliopost.sources.tables import read_templates, stream_table
@@ -33,29 +33,33 @@ _UNANSWERED = "product string, row_pos long, account string, ref_no long, deadli
 
 
 def stream_incremental_outbox(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    page_items: int | None = PAGE_ITEMS,
 ) -> DataFrame:
     """Confirm each due item once, however late or often it arrives, and list the items with their messages.
 
-    A batch's new items are grouped by client and product, and their messages appended to
-    ``out/incremental_outbox/outbox``.
+    A batch's new items are grouped by client and product, at most ``page_items`` to a message, and their messages
+    appended to ``out/incremental_outbox/outbox``.
     """
     out = f"{out or new_folder(spark, 'stream')}/incremental_outbox"
-    book, templates = read_feed(spark, data_dir, stream_table), read_templates(spark, data_dir)
-    confirmed = BatchTable(spark, f"{out}/confirmed", _CONFIRMED)
+    book, templates = read_feed(spark, data_dir, run, stream_table), read_templates(spark, data_dir)
+    confirmed = LookupTable(spark, f"{out}/confirmed", _CONFIRMED, sort_by="ref_no")
 
     def store(due: DataFrame, batch: int) -> None:
         with Scratch(spark) as scratch:
             latest = last_row(due, _CLIENT_ITEM, ["received_at", "row_pos"])
             new = scratch.keep(join_clients(current_contacts(book.clients), latest))
-            if confirmed.batches(before=batch):
+            if batch:
                 repeats = confirmed.lookup(new, _CLIENT_ITEM, before=batch)
                 new = scratch.keep(new.join(repeats, list(_CLIENT_ITEM), "left_anti"))
-            messages = batch_outbox(new, templates, run, f"batch-{batch}")
+            messages = batch_outbox(new, templates, f"batch-{batch}", page_items)
             messages = BatchTable(spark, f"{out}/outbox", messages.schema).write(messages, batch)
-        confirmed.write(messages.withColumns({"product": message_product(), "ref_no": F.explode("ref_nos")}), batch)
+        confirmed.write(listed_items(messages), batch)
 
-    arrivals = with_code(due_ever(book, run.minimum)).select(*_CLIENT_ITEM, "received_at", "row_pos", *ITEM_FIELDS)
+    arrivals = with_code(due_ever(book, run)).select(*_CLIENT_ITEM, "received_at", "row_pos", *ITEM_FIELDS)
     drain(arrivals, out, store)
     return confirmed.read()
 
@@ -68,16 +72,16 @@ def stream_weekly_digests(
     Due rows are stored as they come, and a batch remakes only the digests it touches, of whatever week.
     """
     out = f"{out or new_folder(spark, 'stream')}/weekly_digests"
-    book, keys = read_feed(spark, data_dir, stream_table), ["week_start", *MESSAGE]
-    due = with_code(due_ever(book, run.minimum)).withColumn("week_start", week_start("event_date"))
+    book, keys = read_feed(spark, data_dir, run, stream_table), ["week_start", *MESSAGE]
+    due = with_code(due_ever(book, run)).withColumn("week_start", week_start("event_date"))
     arrivals = due.select(*_CLIENT_WEEK, "row_pos")
-    stored = BatchTable(spark, f"{out}/rows", arrivals.schema)
-    digests = KeyedTable(spark, f"{out}/digests", _DIGESTS, _CLIENT_WEEK)
+    stored = LookupTable(spark, f"{out}/rows", arrivals.schema, sort_by="week_start")
+    digests = KeyedTable(spark, f"{out}/digests", _DIGESTS, _CLIENT_WEEK, sort_by="week_start")
 
     def store(rows: DataFrame, batch: int) -> None:
         new = stored.write(rows, batch)
         touched = new.unionByName(stored.lookup(new, _CLIENT_WEEK, before=batch))
-        chunks = collect_items(mail_items(book.clients, touched), keys, fields=[])
+        chunks = collect_items(mail_items(book.clients, touched), keys, [], digest_sizes(book.clients, touched, keys))
         lists = concat_items(chunks, keys, lambda item, _: item["row_pos"].cast("string"), separator=",")
         digests.write(lists.withColumns({"kind": message_kind(), "row_list": F.col("text")}), batch)
 
@@ -94,10 +98,10 @@ def stream_overdue_confirmations(
     are kept as alerts in ``out/overdue/alerts``, and a ledger row that comes in any later batch closes them.
     """
     out = f"{out or new_folder(spark, 'stream')}/overdue"
-    due = due_ever(read_feed(spark, data_dir, stream_table), run.minimum)
+    due = due_ever(read_feed(spark, data_dir, run, stream_table), run)
     waiting = due.select(*LEDGER_ITEM, "row_pos", (F.col("received_at") + days(run.days)).alias("deadline"))
-    sends = BatchTable(spark, f"{out}/sends", _SENDS)
-    alerts = KeyedTable(spark, f"{out}/alerts", _UNANSWERED, [*LEDGER_ITEM, "row_pos"])
+    sends = LookupTable(spark, f"{out}/sends", _SENDS, sort_by="ref_no")
+    alerts = KeyedTable(spark, f"{out}/alerts", _UNANSWERED, [*LEDGER_ITEM, "row_pos"], sort_by="ref_no")
     span_days = 2 * run.days
 
     def store(events: DataFrame, batch: int) -> None:

@@ -44,7 +44,7 @@ def stream_client_upsert(spark: SparkSession, data_dir: str, out: str | None = N
 def stream_feed_health(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per account, product and day of arrival: the rows, and the unreadable, unmatched and late ones among them."""
     out = f"{out or new_folder(spark, 'stream')}/feed_health"
-    book = read_feed(spark, data_dir, stream_table)
+    book = read_feed(spark, data_dir, reader=stream_table)
     arrivals = both_products(book.sips, book.transactions, keep=["received_at"]).select(
         *CLIENT, "product", F.to_date("received_at").alias("received_date"), "event_date", "amount"
     )
@@ -79,7 +79,7 @@ def stream_purchase_sessions(
     A late purchase can extend a stored session or join two of them.
     """
     out = f"{out or new_folder(spark, 'stream')}/purchase_sessions"
-    purchases = with_code(read_transactions(spark, data_dir, stream_table)).where(is_purchase())
+    purchases = with_code(read_transactions(spark, data_dir, run, stream_table)).where(is_purchase(run))
     singles = amount_threshold(purchases, run.minimum).select(
         *CLIENT,
         F.col("received_at").alias("first_at"),

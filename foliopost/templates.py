@@ -49,4 +49,5 @@ def plain_templates(sender_name: str, sender_address: str) -> Templates:
 
 def by_kind(templates: Templates, text: Callable[[Template], Column | str]) -> Column:
     """Text from the template that a row's ``kind`` column names."""
-    return F.coalesce(*(F.when(F.col("kind") == kind, text(template)) for kind, template in templates.items()))
+    cases = (F.when(F.col("kind") == kind, text(template)) for kind, template in templates.items())
+    return F.coalesce(*cases, F.lit(None).cast("string"))

@@ -59,7 +59,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     plans = {"installment_amt": AMOUNTS, "submission_date": DATES, "start_date": [*DATES, *["29-1-2024 23:00"] * 9]}
     orders = {"investor": NAMES, "investment_amt": AMOUNTS, "transaction_date": DATES, "txn_type": TYPES}
     files, rows = _downloads(rng)
-    return {
+    tables = {
         "client_list": table(90, "client_pos", ucc=CODES, investor=NAMES, email=EMAILS, mobile=mobiles),
         "sip_register": table(250, "row_pos", reg_no=numbers, ucc=feed_codes, scheme=SCHEMES, status=STATUSES, **plans),
         "fund_transactions": table(900, "row_pos", order_no=numbers, ucc=feed_codes, scheme=SCHEMES, **orders),
@@ -68,6 +68,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "report_files": files,
         "report_rows": rows,
     }
+    replies = ["250 ok", "250 ok", "550 unknown", "451 busy", " 250 ok", None]
+    answers = table(150, "answer_id", address=EMAILS, reply=replies, bounce=[None, " ", "mailbox full"])
+    return tables | {"mail_answers": [answer | {"valid_from": moment()} for answer in answers]}
 
 
 def as_csv(rows: list[list], line_end: str = "\n", quoting: int = csv.QUOTE_MINIMAL) -> str:

@@ -53,4 +53,6 @@ def many_tasks(spark):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

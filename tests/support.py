@@ -1,5 +1,6 @@
 """Writing small input tables and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,7 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foliopost.sinks.batches import BatchTable
 from foliopost.sources.tables import SCHEMAS
@@ -19,6 +20,7 @@ from foliopost.specs import with_common_tables
 _TYPES = {
     "long": pa.int64(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
@@ -121,6 +123,25 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final plan of every query that ran in it, as lines of operators."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def recent() -> dict[int, object]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {one.executionId(): one for one in map(executions.apply, range(executions.size()))}
+
+    earlier = max(recent(), default=-1)
+    yield plans
+    for number, execution in recent().items():
+        if number > earlier:
+            tree, *details = execution.physicalPlanDescription().split("\n\n")
+            used = re.findall(r" (\(\d+\))", tree.split("== Initial Plan ==")[0])
+            plans.append("\n".join(" ".join(words[1:]) for words in map(str.split, details) if words and words[0] in used))
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """Every Parquet file below a folder, with the time it was written."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}

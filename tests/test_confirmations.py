@@ -6,17 +6,19 @@ from decimal import Decimal
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from foliopost.layouts import PURCHASE
 from foliopost.operators import digests
-from foliopost.operators.grid import union_accounts
 from foliopost.operators.messages import MESSAGE, compose_messages, run_items
 from foliopost.operators.selection import fill_nulls
 from foliopost.plans.confirmations import audit, letters, merged, outbox
+from foliopost.plans.stages.grouping import collect_items
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sources.feed import read_feed
 from foliopost.sources.tables import read_templates
+from foliopost.streaming.confirmations import stream_weekly_digests
 from tests.rows import TEMPLATE_ROWS, TEMPLATES, client, purchase, sip
 from tests.support import data_files, tuples, write_tables
 
@@ -85,13 +87,24 @@ def test_a_giant_digest_is_gathered_in_bounded_chunks(many_tasks, giant):
     assert sorted(tuples(chunks.select(F.size("items")))) == [(1,), (500,), *[(700,)] * 5]
 
 
-def test_a_digest_too_long_for_one_row_goes_on_in_further_messages(many_tasks, giant, monkeypatch):
-    monkeypatch.setattr(digests, "CHUNKS_PER_ROW", 4)
+def test_a_digest_of_hundreds_of_chunks_is_still_one_message(many_tasks, giant, monkeypatch):
+    monkeypatch.setattr(digests, "CHUNK_ITEMS", 10)
     data_dir, positions = giant
-    messages = outbox.outbox_write(many_tasks, data_dir).where("ucc = '1'").orderBy(F.desc("n_items"))
-    bodies, ids = zip(*tuples(messages, "body_html", "message_id"))
-    assert bodies == tuple(f"Client 1:{''.join(part)}." for part in (lines(positions)[:2800], lines(positions)[2800:]))
-    assert ids[0] == sha256(b"007:1:Client 1:lumpsum:2024-01-22").hexdigest() != ids[1]
+    messages = outbox.outbox_write(many_tasks, data_dir).where("ucc = '1'")
+    message_id = sha256(b"007:1:Client 1:lumpsum:2024-01-22").hexdigest()
+    assert tuples(messages, "message_id", "to_address", "n_items", "client_pos", "body_html") == [
+        (message_id, "later@example.com", 4000, 1, f"Client 1:{''.join(lines(positions))}.")
+    ]
+    weeks = stream_weekly_digests(many_tasks, data_dir).where("ucc = '1'")
+    assert tuples(weeks, "n_items", "row_list") == [(4000, ",".join(map(str, positions)))]
+    assert tuples(collect_items(many_tasks, data_dir).where("ucc = '1'"), "row_positions") == [(positions,)]
+
+
+def test_a_body_too_long_for_one_value_fails_by_name_unless_paged(many_tasks, giant, monkeypatch):
+    monkeypatch.setattr(digests, "MAX_TEXT_BYTES", 50_000)
+    with pytest.raises(SparkRuntimeException, match='"ucc":"1".*too long for one message; set max_items'):
+        letters.lumpsum_confirmations(many_tasks, giant[0]).collect()
+    assert letters.lumpsum_confirmations(many_tasks, giant[0], replace(DEFAULT_RUN, max_items=1000)).count() == 5
 
 
 def test_pages_hold_every_item_once(many_tasks, giant):
@@ -141,13 +154,16 @@ def test_a_run_refuses_zones_and_empty_look_backs():
         Run(datetime(2024, 1, 22, tzinfo=timezone.utc))
     with pytest.raises(ValueError, match="at least one day"):
         Run(datetime(2024, 1, 22), days=0)
+    with pytest.raises(ValueError, match="a date format needs"):
+        Run(datetime(2024, 1, 22), date_formats=("d-M",))
 
 
-def test_accounts_are_stacked_by_column_name(spark):
-    first = spark.createDataFrame([("1", "x")], "ucc string, remark string")
-    second = spark.createDataFrame([("555", "1")], "mobile string, ucc string")
-    stacked = union_accounts({"007": first, "7": second})
-    assert tuples(stacked, "account", "ucc", "remark", "mobile") == [("007", "1", "x", None), ("7", "1", None, "555")]
+def test_date_formats_and_purchase_types_are_settings(spark, tmp_path):
+    dates = ["18.1.2024", " 2024-01-19 9:30", "Jan 20, 24", "18-01-2024", "18x1x2024", "31.2.2024", "18.1.24"]
+    purchases = [purchase(n, "1", transaction_date=text, txn_type="Switch In") for n, text in enumerate(dates)]
+    data_dir = feed(tmp_path, [client(1, "1")], purchases=[*purchases, purchase(9, "1", transaction_date=dates[0])])
+    run = replace(DEFAULT_RUN, date_formats=("d.M.yyyy", "yyyy-M-d", "MMM d, yy"), purchase_types=("Switch In",))
+    assert sorted(tuples(audit.number_items(spark, data_dir, run), "row_pos")) == [(0,), (1,), (2,)]
 
 
 def test_nulls_are_filled_in_each_column_s_own_type(spark):

@@ -6,6 +6,8 @@ from struct import pack
 
 import pytest
 
+from foliopost.layouts import LAYOUTS
+from foliopost.plans.downloads.files import stored_workbook_rows
 from foliopost.sources.landing import decode_workbooks, list_files, report_scan
 from foliopost.sources.xls import read_sheet
 from tests.support import tuples
@@ -19,13 +21,23 @@ def land(root, files):
     return str(root)
 
 
-def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
-    lines = ["" if number % 7 == 0 else f"{number},{'é' * (number % 50)}x" for number in range(3000)]
+def scanned(spark, root, *paths):
+    files = list_files(spark, root)
+    return report_scan(root, files.where(files.path.isin(*paths)) if paths else files)
+
+
+@pytest.mark.parametrize("split_bytes", [37, 9000])
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("foliopost.sources.landing.SPLIT_BYTES", split_bytes)
+    lines = ["" if number % 7 == 0 else f"\ufeff{number},{'é' * (number % 50)}x" for number in range(500)]
     root = land(tmp_path, {"account=007/big.csv": ("\ufeff" + "\r\n".join(lines)).encode()})
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     expected = [("007", number, line.split(",") if line else []) for number, line in enumerate(lines)]
-    assert sorted(tuples(report_scan(session, root), "account", "row_pos", "cells")) == expected
+    assert sorted(tuples(scanned(spark, root), "account", "row_pos", "cells")) == expected
+
+
+def test_a_carriage_return_ends_no_line_on_its_own(spark, tmp_path):
+    root = land(tmp_path, {"account=1/a.csv": b"x,y\r", "account=2/b.csv": b"x,y\r\n"})
+    assert sorted(tuples(scanned(spark, root), "account", "cells")) == [("1", ["x", "y\r"]), ("2", ["x", "y"])]
 
 
 def test_listing_and_scan_agree_on_awkward_names(spark, tmp_path):
@@ -34,19 +46,31 @@ def test_listing_and_scan_agree_on_awkward_names(spark, tmp_path):
     root = land(tmp_path / "in [1] %", {odd: b"a\rb\n", **others, "elsewhere/stray.csv": b"no", "stray.csv": b"no"})
     listed = sorted(tuples(list_files(spark, root), "account", "path"))
     assert listed == [("007", "account=007/empty.csv"), ("007", "account=007/other.csv"), ("a/b +", odd)]
-    assert tuples(report_scan(spark, root, [odd, "account=007/empty.csv"])) == [("a/b +", odd, 0, ["a\rb"])]
-    assert sorted(tuples(report_scan(spark, root), "path")) == [("account=007/other.csv",), (odd,)]
+    assert tuples(scanned(spark, root, odd, "account=007/empty.csv")) == [("a/b +", odd, 0, ["a\rb"])]
+    assert sorted(tuples(scanned(spark, root), "path")) == [("account=007/other.csv",), (odd,)]
 
 
 def test_an_unreadable_workbook_is_reported_and_stops_nothing(spark, tmp_path):
     root = land(tmp_path, {"account=007/a.xls": text_workbook([["x"], [], [None, "y"]]), "account=8/b.xls": b"<html>"})
-    assert tuples(decode_workbooks(spark, root).orderBy("path", "row_pos"), "account", "row_pos", "cells", "error") == [
+    grid = decode_workbooks(root, list_files(spark, root))
+    assert tuples(grid.orderBy("path", "row_pos"), "account", "row_pos", "cells", "error") == [
         ("007", 0, ["x"], None),
         ("007", 2, [None, "y"], None),
         ("8", None, None, "not an .xls workbook"),
     ]
 
 
+def test_the_sample_workbooks_hold_the_reports_headers(spark, samples):
+    rows = tuples(stored_workbook_rows(spark, str(samples / "sf0.001")), "path", "row_pos", "cells", "error")
+    readable = {path for path, _, _, error in rows if not error}
+    sound = {
+        path
+        for path, row_pos, cells, _ in rows
+        if any(row_pos == layout.header_pos and set(layout.required.values()) <= set(cells) for layout in LAYOUTS)
+    }
+    assert len(readable) > 0.8 * len({path for path, *_ in rows}) and len(sound) > 0.8 * len(readable)
+
+
 @pytest.mark.parametrize("n_rows", [3, 400])
 def test_small_and_large_workbooks(n_rows):
     rows = [[f"row {number}", None, "₹ \U0001f331"] for number in range(n_rows)]

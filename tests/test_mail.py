@@ -13,7 +13,7 @@ from foliopost.plans.confirmations.mail import mail_spool_export, outbox_deliver
 from foliopost.sinks.batches import KeyedTable
 from foliopost.sinks.relay import RECEIPT, SmtpRelay, deliver
 from tests.awkward import awkward_tables
-from tests.rows import TEMPLATE_ROWS, client, purchase
+from tests.rows import TEMPLATE_ROWS, client, purchase, sip
 from tests.support import Stop, failing_write, query, stored, tuples, write_tables
 
 
@@ -38,22 +38,57 @@ def test_spooled_mail_decodes_to_the_message(spark, tmp_path):
     assert malformed and stored(tmp_path / "undeliverable", "to_address") == sorted(malformed)
 
 
-def test_delivery_hands_over_only_new_mail_and_only_once(spark, tmp_path):
-    sent = {"account": "007", "product": "lumpsum", "sent_at": datetime(2024, 1, 15, 9)}
-    data_dir = write_tables(
-        tmp_path / "in",
+def test_every_item_that_the_ledger_lacks_is_handed_over_exactly_once(spark, tmp_path):
+    def call(**tables):
+        result = outbox_delivery(spark, write_tables(tmp_path / "in", **tables), out=str(tmp_path), connections=2)
+        return sorted(tuples(result, "ucc", "kind", "ref_nos", "status"))
+
+    sent = {"account": "007", "product": "lumpsum", "sent_at": datetime(2024, 1, 22, 9)}
+    first = [("1", "lumpsum", [1], "accepted"), ("1", "sip_single", [1], "accepted")]
+    assert call(
         client_list=[client(1, "1"), client(2, "2", email="no address"), client(3, "3")],
+        sip_register=[sip(1, "1")],
         fund_transactions=[purchase(1, "1"), purchase(2, "2"), purchase(3, "3"), purchase(4, "1")],
         sent_ledger=[{**sent, "ref_no": 3}, {**sent, "ref_no": 4}],
         message_templates=TEMPLATE_ROWS,
-    )
-    expected = [("1", "accepted"), ("2", "bad_address"), ("3", "already_sent")]
-    assert sorted(tuples(outbox_delivery(spark, data_dir, out=str(tmp_path)), "ucc", "status")) == expected
-    (file,) = (tmp_path / "pickup").iterdir()
-    assert email.message_from_bytes(file.read_bytes())["To"] == "1@example.com"
-    written_at = file.stat().st_mtime_ns
-    assert sorted(tuples(outbox_delivery(spark, data_dir, out=str(tmp_path)), "ucc", "status")) == expected
-    assert file.stat().st_mtime_ns == written_at
+    ) == [*first, ("2", "lumpsum", [2], "bad_address")]
+    written = {file: file.stat().st_mtime_ns for file in (tmp_path / "pickup").iterdir()}
+    assert [email.message_from_bytes(file.read_bytes())["To"] for file in written] == ["1@example.com"] * 2
+
+    late = {"sip_register": [sip(2, "1")], "fund_transactions": [purchase(5, "1"), purchase(6, "1", order_no=1)]}
+    further = [("1", "lumpsum", [5], "accepted"), ("1", "sip_single", [2], "accepted"), ("2", "lumpsum", [2], "accepted")]
+    assert call(client_list=[client(4, "2")], **late) == call() == sorted(first + further)
+    assert len(list((tmp_path / "pickup").iterdir())) == 5
+    assert all(file.stat().st_mtime_ns == time for file, time in written.items())
+
+
+def test_a_dropped_connection_keeps_the_receipts_so_far(spark, tmp_path):
+    log = tmp_path / "accepted"
+
+    class FlakyRelay:
+        """Drops each connection after three messages."""
+
+        @contextmanager
+        def connect(self):
+            turns = iter(range(3))
+
+            def send(message_id, sender, recipient, text):
+                if next(turns, None) is None:
+                    raise smtplib.SMTPServerDisconnected("gone")
+                with log.open("a") as accepted:
+                    accepted.write(message_id + "\n")
+                return "accepted", ""
+
+            yield send
+            raise ConnectionResetError
+
+    rows = [(str(number), "desk@example.com", "to@example.com", "text") for number in range(5)]
+    mail = spark.createDataFrame(rows, "message_id string, sender string, to_address string, mime_text string")
+    receipts = KeyedTable(spark, str(tmp_path / "receipts"), RECEIPT, ["message_id"])
+    deliver(mail, FlakyRelay(), receipts, connections=1)
+    assert sorted(tuples(receipts.read(), "status")) == [("accepted",)] * 3 + [("deferred",)] * 2
+    deliver(mail, FlakyRelay(), receipts, connections=1)
+    assert sorted(log.read_text().split()) == list("01234")
 
 
 def test_delivery_resumes_after_a_stop_and_retries_deferred_mail(spark, tmp_path):

@@ -43,7 +43,8 @@ def test_a_family_is_one_household_but_several_persons(spark, tmp_path):
     assert sorted(persons) == [(1, 2), (3, 1), (4, 1), (5, 1)]
 
 
-def test_every_close_pair_of_names_is_found(spark, samples, tmp_path):
+def test_every_close_pair_of_names_is_found(spark, samples, tmp_path, monkeypatch):
+    monkeypatch.setattr("foliopost.operators.similarity.MAX_OWNERS", 8)
     rng = random.Random(5)
 
     def misspelled(name):
@@ -66,3 +67,17 @@ def test_every_close_pair_of_names_is_found(spark, samples, tmp_path):
         if account == other and a and abs(len(a) - len(b)) <= 2 and (distance := edit_distance(a, b)) <= 2
     ]
     assert sorted(tuples(similar_client_names(spark, write_tables(tmp_path, client_list=clients)))) == expected
+
+
+def test_thousands_of_long_names_that_share_a_third_are_split_apart(spark, tmp_path):
+    rng = random.Random(6)
+
+    def letters(count):
+        return "".join(rng.choices("abcdefgh", k=count))
+
+    title, trust = letters(330), letters(870)
+    names = [title + letters(570) for _ in range(2000)] + [trust + letters(30) for _ in range(1000)]
+    slips = {name: name[:500] + "x" + name[501:880] + name[881:] for name in names[::100]}
+    clients = [client(at, "1", investor=name) for at, name in enumerate([*names, *slips.values()])]
+    expected = sorted(("007", *sorted(pair), 2) for pair in slips.items())
+    assert sorted(tuples(similar_client_names(spark, write_tables(tmp_path, client_list=clients)))) == expected

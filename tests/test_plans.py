@@ -2,12 +2,16 @@
 
 import re
 
+import pytest
+
 from foliopost.operators.messages import run_items
 from foliopost.plans.confirmations.letters import lumpsum_confirmations
 from foliopost.plans.downloads.files import file_catalog, latest_files
+from foliopost.plans.downloads.ingest import ingest_client_reports, ingest_sip_reports, ingest_transaction_reports
+from foliopost.plans.weekly.job import weekly_run
 from foliopost.run import DEFAULT_RUN
 from foliopost.sources.feed import read_feed
-from tests.support import final_plan
+from tests.support import executed_plans, final_plan
 
 
 def test_items_read_only_what_they_need_and_parse_each_date_once(many_tasks, samples):
@@ -22,9 +26,21 @@ def test_items_read_only_what_they_need_and_parse_each_date_once(many_tasks, sam
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan)
 
 
-def test_ordinary_digests_take_one_shuffle(many_tasks, samples):
-    plan = final_plan(lumpsum_confirmations(many_tasks, str(samples / "sf0.001")))
-    assert re.findall(r"Exchange \w+|Python", plan) == ["Exchange hashpartitioning"]
+def test_the_flagship_counts_narrow_rows_and_then_gathers_its_items_in_one_plan(many_tasks, samples):
+    with executed_plans(many_tasks) as plans:
+        lumpsum_confirmations(many_tasks, str(samples / "sf0.001")).collect()
+    counting, gathering = (plan for plan in plans if "fund_transactions" in plan)
+    assert "scheme" not in counting and "collect_list" not in counting
+    assert len(re.findall("^Exchange", gathering, re.MULTILINE)) == 3 and "ExistingRDD" not in gathering
+    assert not any(re.search("InsertInto|Python|Cartesian", plan) for plan in plans)
+
+
+@pytest.mark.parametrize("job", [weekly_run, ingest_client_reports, ingest_sip_reports, ingest_transaction_reports])
+def test_the_archive_is_scanned_once_and_its_dates_parsed_in_one_query(many_tasks, samples, job):
+    with executed_plans(many_tasks) as plans:
+        job(many_tasks, str(samples / "sf0.001")).collect()
+    assert len(re.findall("^Scan .*report_rows.parquet", "\n".join(plans), re.MULTILINE)) == 1
+    assert sum("find_in_set" in plan for plan in plans) <= 1
 
 
 def test_listings_never_read_file_contents(many_tasks, samples):

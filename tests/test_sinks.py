@@ -1,14 +1,15 @@
 """Stored tables that take each batch once, and the shared working folder."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 
-from foliopost.sinks.batches import BatchTable, KeyedTable
+from foliopost.sinks.batches import BatchTable, KeyedTable, LookupTable
 from foliopost.sinks.scratch import Scratch, shared_folder
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 SCHEMA = "key string, value long"
 
@@ -24,9 +25,9 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     assert tuples(table.read(before=1)) == [("a", 1)]
 
 
-def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LookupTable, "FAN_IN", 3)
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     for batch, rows in enumerate([[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5), ("c", 6)], [("b", 7)]]):
         table.write(spark.createDataFrame(rows, SCHEMA), batch)
     assert sorted(tuples(table.read())) == [("a", 4), ("b", 7), ("c", 5), ("c", 6)]
@@ -34,6 +35,18 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path, monkeypatc
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_a_lookup_opens_few_folders_and_asks_the_scan_only_for_its_ranges(many_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(LookupTable, "FAN_IN", 2)
+    table = LookupTable(many_tasks, str(tmp_path / "table"), "id long", sort_by="id")
+    for batch in (0, 1, 2, 3, 3, 4, 5):
+        assert table.write(many_tasks.range(100 * batch, 100 * batch + 100), batch).count() == 100
+    assert sorted(tuples(table.read())) == [(number,) for number in range(600)]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=5"}
+    found = table.lookup(many_tasks.createDataFrame([(7,), (550,), (551,), (900,)], "id long"), ["id"], before=6)
+    assert sorted(tuples(found)) == [(7,), (550,), (551,)]
+    assert "And(GreaterThanOrEqual(id,550),LessThanOrEqual(id,551))" in final_plan(found)
+
+
 def test_working_tables_lie_in_the_shared_folder_and_are_tidied_away(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with Scratch(spark) as scratch:
@@ -42,6 +55,18 @@ def test_working_tables_lie_in_the_shared_folder_and_are_tidied_away(spark):
     assert shared.exists() and not file.exists()
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    Scratch(spark).keep(spark.range(1000).repartition(3))
+    for _ in range(50):
+        time.sleep(0.1 * bool(shuffle_files() - before))
+    assert shuffle_files() <= before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

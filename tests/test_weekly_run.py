@@ -1,8 +1,11 @@
 """The weekly job on hand-written reports. Clients and addresses are made up, and some cells broken on purpose."""
 
+import csv
+import email
 import os
 from dataclasses import replace
 from datetime import datetime
+from email.policy import default
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +13,9 @@ import pytest
 from foliopost import cli
 from foliopost.layouts import CLIENTS, PURCHASE, SIPS, TRANSACTIONS
 from foliopost.plans.weekly.job import weekly_run, weekly_run_from_folder
+from foliopost.plans.weekly.outputs import merged_report_sheets, reports_to_spool
 from foliopost.plans.weekly.resume import account_outcomes, run_in_waves
+from foliopost.plans.weekly.wider_settings import settings_catch_up
 from foliopost.run import DEFAULT_RUN
 from foliopost.sources.reports import read_archive
 from tests.awkward import as_csv
@@ -132,8 +137,7 @@ def test_layouts_can_keep_the_skipped_row_and_carry_more_columns(spark, tmp_path
     assert ("002", "two@example.com", "18-01-2024") in stored(tmp_path / "merged_sips", "ucc", "note", "sip_note")
 
 
-def test_run_from_a_folder_of_files(spark, tmp_path, landing, monkeypatch):
-    monkeypatch.setattr("foliopost.sources.landing.FILES_PER_READ", 6)
+def test_run_from_a_folder_of_files(spark, tmp_path, landing):
     weekly_run_from_folder(spark, landing, TEMPLATES, DEFAULT_RUN, str(tmp_path / "out"))
     assert_run_is_complete(tmp_path / "out")
 
@@ -192,3 +196,97 @@ def test_a_restart_finishes_a_plain_rerun_that_broke_off(spark, tmp_path):
         ("done", 5),
         ("missing_report", 0),
     ]
+
+
+def test_a_resumed_rerun_keeps_nothing_of_accounts_that_dropped_out(spark, tmp_path):
+    files = [file for account in ("stays", "turns-unsound", "nothing-due") for file in downloads(account)]
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
+    resumed, clean, later = tmp_path / "resumed", tmp_path / "clean", datetime(2024, 1, 22, 8, 30)
+    weekly_run(spark, data_dir, out=str(resumed))
+    emptied = [("nothing-due", name, later, sheet(one, [])) for name, one in (("s2", SIPS), ("Lumpsum_Report2", TRANSACTIONS))]
+    write_tables(tmp_path / "in", **workbooks(("turns-unsound", "status2", later, []), *emptied))
+    with patch("foliopost.plans.weekly.job.write_dated_tables", side_effect=Stop), pytest.raises(Stop):
+        weekly_run(spark, data_dir, out=str(resumed))
+    run_in_waves(read_archive(spark, data_dir), TEMPLATES, DEFAULT_RUN, str(resumed), waves=2)
+
+    weekly_run(spark, data_dir, out=str(clean))
+    for table in ("outbox", "merged_sips", "merged_lumpsums", "rejects"):
+        assert stored(resumed / table, "*") == stored(clean / table, "*")
+    outcomes = [("nothing-due", "done", 0, 0), ("stays", "done", 5, 7), ("turns-unsound", "bad_header", 0, 0)]
+    assert sorted(tuples(account_outcomes(spark, DEFAULT_RUN, str(resumed)))) == outcomes
+
+
+def with_column(report, layout, header, value):
+    """A report with one more column, which no layout declares."""
+    return [[*row, header if at == layout.header_pos else value] for at, row in enumerate(report)]
+
+
+def decoded(text):
+    mail = email.message_from_string(text, policy=default)
+    return mail["From"], mail["Subject"], mail["To"], mail.get_body().get_content()
+
+
+def test_from_a_landing_folder_to_spreadsheets_and_a_spool(spark, tmp_path, landing):
+    report = as_csv(with_column(SIP_REPORT, SIPS, "Folio", "0071"))
+    (tmp_path / "landing/account=007/status_new.csv").write_text(report)
+    out, week = tmp_path / "out", ["--as-of", "2024-01-22T09:00"]
+    wording = ["--templates", write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS)]
+    cli.main(["weekly_run_from_folder", "--input", landing, "--output", str(out), "--spreadsheets", *week, *wording])
+    cli.main(["spool_outbox", "--input", str(out), "--output", str(out), *week])
+
+    (file,) = out.glob("spreadsheets/as_of_date=2024-01-22/account=007/product=sip/*/part-*")
+    header, first, *others = csv.reader(file.read_text().splitlines())
+    assert header == ["UCC", "Investor", "E-Mail ID", *list(SIPS.required.values())[1:], "Folio"]
+    assert first == ["001", "Client One", "one@example.com", "Fund B", "2500", "2024-01-22 00:00:00", "10-02-2024", "0071"]
+    assert len(others) == 4
+    mail = [(account, *decoded(text)) for account, text in stored(out / "spool", "account", "mime_text")]
+    assert sorted(mail) == sorted((account, "Desk <desk@example.com>", kind, *rest) for account, kind, _, *rest in OUTBOX)
+
+
+def test_a_newer_text_export_reaches_the_spool_and_malformed_addresses_do_not(spark, tmp_path):
+    clients = sheet(CLIENTS, [("001", "One", " new@example.com "), ("", "", ""), ("005", "Five", "nowhere")])
+    text = {"path": "account=007/ActiveTrading.csv", "account": "007", "mtime": datetime(2024, 1, 22, 8, 1)}
+    write_tables(tmp_path / "in", report_files=[text | {"content": as_csv(clients)}])
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*downloads("007")))
+    spool = sorted(tuples(reports_to_spool(spark, data_dir, out=str(tmp_path))))
+    assert [(*row, decoded(text)[-1]) for *row, text in spool] == [
+        ("007", "001", "One", "lumpsum", "new@example.com", 2, "One:[1 Fund D 125,000.50][2 Fund B 10,000.00]."),
+        ("007", "001", "One", "sip_digest", "new@example.com", 2, "One:[1 Fund B 2500][2 Fund A 1000]."),
+    ]
+    assert stored(tmp_path / "undeliverable", "to_address") == [("nowhere",)]
+
+
+def test_spreadsheets_keep_awkward_cells_and_continue_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("foliopost.sinks.spreadsheet.PART_LINES", 2)
+    note = ' a, "b"\r\nc\\ '
+    clients = with_column(CLIENT_REPORT, CLIENTS, "Note", note)
+    orders = with_column(TRANSACTION_REPORT, TRANSACTIONS, "Note", "")
+    tables = workbooks(*downloads("007", clients, sheet(SIPS, []), orders))
+    sheets = merged_report_sheets(spark, write_tables(tmp_path, message_templates=TEMPLATE_ROWS, **tables))
+    lines = {(product, line_no): cells for _, product, line_no, cells in tuples(sheets)}
+    assert sorted(lines) == [*(("lumpsum", number) for number in range(6)), ("sip", 0)] and sheets.count() == 7
+    assert lines["lumpsum", 0] == [
+        *("UCC", "Investor_x", "E-Mail ID", "Note_x"),
+        *("Investor_y", "Scheme", "Investment Amt", "Transaction Date", "Transaction Type", "Note_y"),
+    ]
+    assert lines["lumpsum", 5] == ["005", "A & B", "five@example.com", note, "AB", "Fund A", "20000", "2024-01-18", PURCHASE, None]
+
+
+def test_wider_settings_confirm_only_what_was_passed_over(spark, tmp_path):
+    plans = [("001", "Fund", "1", day, "") for day in ("16.1.2024", "15.1.2024 8:59", "16-01-2024", "soon", "16.1.2024")]
+    orders = [("003", "", "Fund", "10000", *cells) for cells in (("22-1-24", "Switch In"), ("15-01-2024", "Switch In"))]
+    files = downloads("007", sips=sheet(SIPS, plans), transactions=sheet(TRANSACTIONS, orders, "txn_type"))
+    data_dir, out = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files)), tmp_path / "out"
+    weekly_run(spark, data_dir, out=str(out))
+    earlier = data_files(out / "outbox")
+    for _ in range(2):
+        assert sorted(tuples(settings_catch_up(spark, data_dir, out=str(out)), "product", "row_pos", "cause")) == [
+            ("lumpsum", 3, "date_format"),
+            ("lumpsum", 4, "purchase_type"),
+            ("sip", 2, "date_format"),
+            ("sip", 6, "date_format"),
+        ]
+    (catch_up,) = (out / "catch_up").iterdir()
+    assert stored(catch_up / "outbox", "ucc", "kind", "n_items") == [("001", "sip_digest", 2), ("003", "lumpsum", 2)]
+    assert stored(catch_up / "rejects", "row_pos", "reason") == [(5, "bad_date")]
+    assert data_files(out / "outbox") == earlier
