@@ -1,13 +1,18 @@
 """Connected components of rows that are linked by shared keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.operators.hot_keys import spread_join
 from foliopost.sinks.scratch import Scratch
 
+# So few edges are merged faster by one task than by the dozen further steps that they might need.
+LAST_STEP_EDGES = 250_000
+
 
 def link_rows(rows: DataFrame, row_id: str, links: Sequence[Column]) -> DataFrame:
     """Add ``component``, which is equal for rows that a chain of links connects and differs otherwise.
@@ -26,17 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node merges into its neighbour with the least hash, or stays if that is itself, and the edges
     inside a merged node are dropped. The graph shrinks by a constant share per step, so even a long chain needs only
-    logarithmically many (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each step is
-    written to the shared folder, so a lost executor repeats only a part of one step.
+    logarithmically many (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), and the last
+    one takes the at most ``LAST_STEP_EDGES`` that are left. Each step is written to the shared folder, so a lost
+    executor repeats only a part of one step.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.keep(_simplify(edges))
     steps = []
-    while not edges.isEmpty():
+    while edges.count() > LAST_STEP_EDGES:
         leaders = scratch.keep(_choose_leaders(edges))
         edges = scratch.keep(_simplify(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
         steps.append(leaders)
-    components = steps.pop() if steps else edges.toDF("node", "leader")
+    components = edges.coalesce(1).mapInArrow(_merge_all, edges.toDF("node", "leader").schema)
     for leaders in reversed(steps):
         components = _relabel(leaders, "leader", components)
     return components
@@ -52,6 +58,18 @@ def _choose_leaders(edges: DataFrame) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
 
 
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        nodes = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
+        ends, leaders = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
+        while (ends := leaders[ends]).size:
+            np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(leaders, leaders[leaders]):
+                leaders = leaders[leaders]
+            ends = ends[:, ends[0] != ends[1]]
+        yield pa.record_batch({"node": nodes.dictionary, "leader": nodes.dictionary.take(leaders)})
+
+
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     renames = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
     joined = spread_join(rows, renames, [column], "left")

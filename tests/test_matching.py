@@ -3,6 +3,8 @@
 import random
 from itertools import combinations, product
 
+import pytest
+
 from foliopost.operators.components import connected_components
 from foliopost.plans.identity.matching import investor_households, investor_identities, similar_client_names
 from tests.rows import client
@@ -18,7 +20,9 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_long_chains_and_large_stars_are_joined(spark):
+@pytest.mark.parametrize("last_step_edges", [0, 50, 10_000])
+def test_long_chains_and_large_stars_are_joined(spark, monkeypatch, last_step_edges):
+    monkeypatch.setattr("foliopost.operators.components.LAST_STEP_EDGES", last_step_edges)
     chain, star = [(node, node + 1) for node in range(200)], [(1000, leaf) for leaf in range(1001, 3000)]
     edges = spark.createDataFrame([*chain, *star, (5000, 5001), (5001, 5000), (7000, 7000)], "a long, b long")
     members = {}
