@@ -15,7 +15,7 @@ are one document, with the links of all its texts. Other columns are ignored, an
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliopost.llm.chosen_path import Search, descend, roots
@@ -69,10 +69,11 @@ class _SimilarityJoin:
         sets = self.keep(sketches.groupBy("digest").agg(F.min("id").alias("id"), F.max("id").alias("last"), *parts))
         firsts = sets.where("id < last").select("digest", F.col("id").alias("label"))
         self.links = [spread_join(sketches, firsts, ["digest"]).select("id", "label")]
-        self.top_nodes = self._branch(sets.withColumn("nodes", roots(search)))
+        paths = self._paths(sets.withColumn("nodes", roots(search)))
+        self.top_nodes = self.keep(sieved_join(paths, self.keep(self._shared(paths)), "node"))
 
         # Most sets are alone in every tree by now. Only the others are read again.
-        in_company = build_sieve(self.keep(self.top_nodes.select("id").distinct()))("id")
+        in_company = build_sieve(self.top_nodes.select("id"))("id")
         self.sets, self.texts = self.keep(sets.where(in_company)), self.keep(texts.where(in_company).dropna())
 
     def groups(self) -> DataFrame:
@@ -88,19 +89,19 @@ class _SimilarityJoin:
             return groups
         again = _with_label(spread_join(tiles.drop("label"), in_pieces, ["tile"], "left_semi"), groups)
         untried = possible_pairs(again, self.sets, self.search.percent, all_between_labels)
-        further = self._confirm(untried.select("a", "b").distinct())
+        further = self.keep(self._confirm(untried.select("a", "b").distinct()))
         return groups if further.isEmpty() else self._connect([groups, further])
 
-    def _branch(self, sets: DataFrame) -> DataFrame:
-        """``node``, ``id`` and ``n_sets`` one stride below each set's ``nodes``, for nodes that hold several sets.
+    def _paths(self, sets: DataFrame) -> DataFrame:
+        """``id`` and ``node`` for all that each set reaches one stride below its ``nodes``."""
+        return sets.select("id", F.explode(descend(F.col("nodes"), "tokens", self.search)).alias("node"))
 
-        Different trees often end in leaves with the very same members, and one of those is enough.
-        """
-        paths = sets.select("id", F.explode(descend(F.col("nodes"), "tokens", self.search)).alias("node"))
+    def _shared(self, paths: DataFrame) -> DataFrame:
+        """``node`` and ``n_sets`` where several sets meet. Of leaves with the very same members, one is enough."""
         sizes = paths.groupBy("node").agg(F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("id")).alias("members"))
         identity = F.when(F.col("n_sets") <= self.search.leaf_size, F.col("members")).otherwise(F.col("node"))
         shared = sizes.where("n_sets > 1").groupBy("n_sets", identity).agg(F.min("node").alias("node"))
-        return self.keep(sieved_join(paths, self.keep(shared.select("node", "n_sets")), "node"))
+        return shared.select("node", "n_sets")
 
     def _tiles(self) -> DataFrame:
         """``tile``, ``id`` and ``label`` of the members of all leaves."""
@@ -120,7 +121,8 @@ class _SimilarityJoin:
             if large.where(grows).isEmpty():
                 break
             growing = large.where(grows).groupBy("id").agg(F.collect_set("node").alias("nodes"))
-            members = self._branch(spread_join(self.sets, growing, ["id"]))
+            paths = self.keep(self._paths(self.sets.join(growing, "id")))
+            members = self.keep(spread_join(paths, self._shared(paths), ["node"]))
         self.links.append(settled)
         return reduce(DataFrame.unionByName, tiles)
 
@@ -129,13 +131,14 @@ class _SimilarityJoin:
 
         A set near the middle of a group follows the crowd in every tree, so its nodes' sizes add up to the most.
         """
-        largest, centrality = F.max(F.struct("n_sets", "node")).node, F.struct(F.sum("n_sets").alias("crowd"), "id")
-        sets = members.groupBy("id").agg(largest.alias("node"), centrality.alias("centrality"))
-        ranked = spread_join(members, sets.drop("node"), ["id"])
-        pivots = ranked.groupBy("node").agg(F.max("centrality").id.alias("b"))
-        pairs = spread_join(sets.withColumnRenamed("id", "a"), pivots, ["node"]).where("a != b").select("a", "b")
-        both_ends = self._confirm(pairs).select(F.explode(F.array("a", "b")).alias("id"), "b")
-        return both_ends.groupBy("id").agg(F.min("b").alias("label"))
+        own_nodes = Window.partitionBy("id")
+        ranked = members.withColumns(
+            {"crowd": F.sum("n_sets").over(own_nodes), "largest": F.max(F.struct("n_sets", "node")).over(own_nodes)}
+        )
+        pivots = ranked.groupBy("node").agg(F.max(F.struct("crowd", "id")).id.alias("b"))
+        pairs = spread_join(ranked.where("node = largest.node"), pivots, ["node"]).selectExpr("id AS a", "b")
+        both_ends = self._confirm(pairs.where("a != b")).select(F.explode(F.array("a", "b")).alias("id"), "b")
+        return self.keep(both_ends.groupBy("id").agg(F.min("b").alias("label")))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ids ``a`` and ``b`` whose full sets are similar."""
@@ -143,7 +146,7 @@ class _SimilarityJoin:
             with_text = spread_join(pairs.withColumn("id", F.col(end)), self.texts, ["id"])
             pairs = with_text.drop("id").withColumnRenamed("text", f"text_{end}")
         similar = is_similar("text_a", "text_b", self.search.width, self.search.percent)
-        return self.keep(pairs.where(similar).select("a", "b"))
+        return pairs.where(similar).select("a", "b")
 
     def _connect(self, links: list[DataFrame]) -> DataFrame:
         components = self.keep(connected_components(reduce(DataFrame.union, links).toDF("a", "b")))
