@@ -15,8 +15,9 @@ _FURNITURE_NAMES = frozenset(
     "sponsored subscribe widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# Elements that group paragraphs, as opposed to those that make up a text.
+# Elements that group paragraphs, and those that make up a text.
 _WRAPPERS = frozenset("article body center div form main section td".split())
+_PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 
 _QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -64,8 +65,8 @@ class Page:
         if all(block.link_chars == len(block.text) for block in chosen):
             return ""
         if not any(block.element.tag == "h1" for block in chosen):
-            above = [block for block in self._slots if block.element.tag == "h1" and block.position < chosen[0].position]
-            chosen = above[-1:] + chosen
+            above = self._slots[: self._slots.index(chosen[0])]
+            chosen = [block for block in above if block.element.tag == "h1"][-1:] + chosen
         return " ".join(block.text for block in chosen)
 
     def _measure(self) -> None:
@@ -75,23 +76,26 @@ class Page:
             self._n_blocks[block.element] += 1
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
-        self._headed, self._parents = set(), set()
+        self._headed = set()
         for element in self.elements[:0:-1]:
             for sums in (self._n_blocks, self._chars, self._link_chars):
                 sums[element.parent] += sums[element]
-            self._parents.add(element.parent)
             if element.tag == "h1" or element in self._headed:
                 self._headed.add(element.parent)
 
     def _classify(self) -> None:
         """Find the furniture, and each element's enclosing article element and the wrapper that its text counts for."""
         root = self.elements[0]
+        parents = {element.parent for element in self.elements}
+        with_prose = {element.parent for element in self.elements if element.tag in _PROSE}
+        alike = Counter((element.parent, element.role) for element in self.elements if element not in parents)
         self._furniture, self._articles, self._holders = set(), {root: None}, {root: root}
         for element in self.elements[1:]:
             parent = element.parent
             self._articles[element] = self._articles[parent] or (element if element.tag == "article" else None)
-            groups = element.tag in _WRAPPERS and (element in self._parents or element.tag in ("article", "main"))
-            self._holders[element] = element if groups else self._holders[parent]
+            is_plain = element.tag == "div" and element not in parents and element.n_breaks < 2
+            is_paragraph = is_plain and (parent in with_prose or alike[parent, element.role] > 1)
+            self._holders[element] = element if element.tag in _WRAPPERS and not is_paragraph else self._holders[parent]
             is_headline = element.tag == "h1" and self._articles[parent] not in (None, *self._furniture)
             if not is_headline and (parent in self._furniture or self._is_furniture(element)):
                 self._furniture.add(element)
@@ -109,8 +113,9 @@ class Page:
     def _is_slot(self, block: Block) -> bool:
         if block.element in self._furniture or self._roles[block] in self._matched:
             return False
-        novelty = self._template.tokens.get(block.element.role, {}).get("novelty")
-        return novelty is None or novelty > _POOL_NOVELTY or block.element.tag not in _WRAPPERS | {"p"}
+        known = self._template.tokens.get(block.element.role)
+        is_pooled = known and known["novelty"] is not None and known["novelty"] <= _POOL_NOVELTY
+        return not (is_pooled and (block.element.tag in _WRAPPERS or block.element.tag == "p" and known["once"]))
 
     def _is_link_list(self, element: Element) -> bool:
         return self._link_chars[element] > 0.8 * self._chars[element] and element.tag in ("div", "section", "ul", "ol")
@@ -124,13 +129,15 @@ class Page:
 
     def _article_parts(self, best: Element) -> list[Element]:
         """The elements of the article whose largest slot this is. Sites split one around adverts and into sections."""
-        if self._articles[best] or best.parent is None:
-            return [self._articles[best] or best]
+        around = best
+        while around and around.tag != "main":
+            around = around.parent
+        if self._articles[best] or around or best.parent is None:
+            return [self._articles[best] or around or best]
+        is_split, is_framed = best.names or best.tag == "section", best.parent.parent is not None
         siblings = [element for element in self.elements if element.parent is best.parent]
-        is_split = best.names or best.tag == "section"
-        continued = [one for one in siblings if one is best or is_split and (one.tag, one.names) == (best.tag, best.names)]
-        loose = [one for one in siblings if one.tag in ("p", "h1", "h2", "h3") and best.parent.parent is not None]
-        return continued + loose
+        continued = [one for one in siblings if is_split and (one.tag, one.names) == (best.tag, best.names)]
+        return [best, *continued, *(one for one in siblings if is_framed and one.tag in _PROSE)]
 
 
 def _words(element: Element) -> set[str]:

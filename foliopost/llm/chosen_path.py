@@ -25,8 +25,8 @@ class Search:
     """What counts as similar, and the shape of the trees that find it.
 
     Sets of ``width``-word shingles are similar if they share ``percent`` of their union. ``recall`` is the least chance
-    that a pair at exactly that similarity is found; more similar pairs are safer still. The trees grow in ``strides`` of
-    ``stride_levels`` levels, and a node of up to ``leaf_size`` sets is compared exhaustively instead of growing on.
+    that a pair at exactly that similarity is found; more similar pairs are safer still. The trees grow in ``strides``
+    of ``stride_levels`` levels, and a node of up to ``leaf_size`` sets is compared exhaustively instead of growing on.
     """
 
     width: int = 5

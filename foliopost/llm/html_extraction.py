@@ -75,4 +75,5 @@ def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Itera
 
     for hosts, cells, templates in batches:
         for part in slices(cells):
-            yield pa.array(map(main_text, hosts[part].to_pylist(), cells[part].to_pylist(), templates[part]), pa.string())
+            texts = map(main_text, hosts[part].to_pylist(), cells[part].to_pylist(), templates[part])
+            yield pa.array(texts, pa.string())

@@ -11,8 +11,8 @@ to hashed *shards*, each shard adds up what it gets and answers with the totals,
 answers. However frequent an n-gram is, it costs its shard one entry per bundle.
 
 A null or wordless text has no tokens and null scores. Every row is counted and scored, repeated or without an id. With
-no target text, both models are uniform and every difference is 0. Other columns are ignored, and an empty table gives an
-empty result.
+no target text, both models are uniform and every difference is 0. Other columns are ignored, and an empty table gives
+an empty result.
 """
 
 from collections.abc import Iterator

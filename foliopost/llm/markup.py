@@ -11,8 +11,8 @@ from xxhash import xxh3_64_intdigest
 # HTML elements by how they shape text: those that run on within a line, those that never have content, and those
 # whose content is not text of the page.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q ruby s samp small "
+    "span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr input link meta param source track".split())
 _OPAQUE = "script|style|title|textarea|noscript|template|iframe|svg"
@@ -46,6 +46,7 @@ class Element:
     parent: "Element | None"
     role: int
     position: int
+    n_breaks: int = 0
 
 
 @dataclass(eq=False, slots=True)
@@ -85,6 +86,7 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
         if text or tag == "br":
             pending.append(html.unescape(text) if text else " ")
             link_chars += len(text) * in_link
+            current.n_breaks += not text
         elif tag in INLINE or tag in ("html", "head", "body"):
             in_link = not is_end and "href" in attributes.lower() if tag == "a" else in_link
         else:

@@ -112,7 +112,7 @@ class _SimilarityJoin:
             busy = spread_join(members.where(F.col("n_sets") > _BUSY_SETS), settled, ["id"], "left_anti")
             if not busy.isEmpty():
                 settled = settled.union(self._settle(busy))
-            tiles.append(_with_label(members.where(~is_large), settled).select(F.col("node").alias("tile"), "id", "label"))
+            tiles.append(_with_label(members.where(~is_large), settled).selectExpr("node AS tile", "id", "label"))
             if members.where(is_large).isEmpty():
                 break
             large = self.keep(_with_main_label(_with_label(members.where(is_large), settled)))
@@ -162,8 +162,9 @@ def _with_label(rows: DataFrame, labels: DataFrame, id_col: str = "id", name: st
 def _with_main_label(members: DataFrame) -> DataFrame:
     """Add each node's most frequent label and how many sets have it and don't, dropping nodes in which all have it."""
     uses = members.groupBy("node", "label").count()
-    main = F.max(F.struct("count", "label"))
     nodes = uses.groupBy("node").agg(
-        main.label.alias("main_label"), main["count"].alias("n_main"), (F.sum("count") - main["count"]).alias("n_others")
+        F.max(F.struct("count", "label")).label.alias("main_label"),
+        F.max("count").alias("n_main"),
+        (F.sum("count") - F.max("count")).alias("n_others"),
     )
     return spread_join(members, nodes.where("n_others > 0"), ["node"])

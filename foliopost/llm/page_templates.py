@@ -61,7 +61,8 @@ def deduce_templates(tokens: DataFrame, support: Support) -> DataFrame:
         .agg(F.collect_list(entry).alias("tokens"), F.every("is_text").alias("only_text"))
         .where("NOT only_text")
     )
-    return scratch.keep(classes.groupBy("host").agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("template")))
+    in_page_order = F.sort_array(F.flatten(F.collect_list("tokens")))
+    return scratch.keep(classes.groupBy("host").agg(in_page_order.alias("template")))
 
 
 class Template:

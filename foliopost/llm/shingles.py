@@ -1,7 +1,7 @@
 """Sets of word shingles, and the sketches that stand in for them while similar sets are searched.
 
-A text's set holds its distinct runs of ``width`` words, with A to Z in lower case. A text with fewer words has its whole
-sequence as one shingle, and one without words has an empty set.
+A text's set holds its distinct runs of ``width`` words, with A to Z in lower case. A text with fewer words has its
+whole sequence as one shingle, and one without words has an empty set.
 """
 
 from collections.abc import Iterator, Sequence

@@ -44,7 +44,8 @@ def filter_urls(
     """
     scratch = Scratch(pages.sparkSession)
     urls = pages.select(F.col(id_col).alias("id"), *_parts(url_col))
-    links = scratch.keep(links.select("source", "target").where((url_host("source") != "") & (url_host("target") != "")))
+    has_hosts = (url_host("source") != "") & (url_host("target") != "")
+    links = scratch.keep(links.select("source", "target").where(has_hosts))
     leaders = connected_components(links.select(_alias("source").alias("a"), _alias("target").alias("b")))
 
     ends = links.select(F.explode(F.array("source", "target")).alias("url")).select(*_parts("url"))
@@ -68,7 +69,8 @@ def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
     @F.arrow_udf("array<string>")
     def targets(urls: pa.Array, cells: pa.Array) -> pa.Array:
-        return pa.array([list(_targets(url.as_py(), one.as_py())) for url, one in zip(urls, cells)], pa.list_(pa.string()))
+        per_page = [list(_targets(url.as_py(), markup.as_py())) for url, markup in zip(urls, cells)]
+        return pa.array(per_page, pa.list_(pa.string()))
 
     likely = pages.where(F.col(url_col).isNotNull() & F.col(html_col).rlike("(?i)canonical|refresh"))
     found = targets(F.make_valid_utf8(url_col), F.make_valid_utf8(html_col))

@@ -38,8 +38,8 @@ def test_every_row_is_marked_and_keeps_its_other_columns(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    docs = documents(spark, ROWS)
-    assert_same_rows(drop_exact_copies(docs), documents(spark, [*{row for row in ROWS if row[0] == KEPT[folded(row[1])]}]))
+    staying = {(doc_id, text) for doc_id, text in ROWS if doc_id == KEPT[folded(text)]}
+    assert_same_rows(drop_exact_copies(documents(spark, ROWS)), documents(spark, list(staying)))
 
 
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark, monkeypatch):

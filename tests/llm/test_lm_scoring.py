@@ -40,8 +40,8 @@ def brute_force(rows, targets, settings):
         own, is_target = grams(words), doc_id in targets
         size = target[()] - is_target * len(words)
         scale = size / max(background[()] - len(words), 1)
-        models = (lambda gram: target[gram] - is_target * own[gram], lambda gram: (background[gram] - own[gram]) * scale)
-        return doc_id, len(words), *(entropy(words, count, size) for count in models)
+        by_target = entropy(words, lambda gram: target[gram] - is_target * own[gram], size)
+        return doc_id, len(words), by_target, entropy(words, lambda gram: (background[gram] - own[gram]) * scale, size)
 
     return in_order(scores(*text) for text in texts)
 

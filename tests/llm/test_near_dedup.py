@@ -37,7 +37,7 @@ def crowd(rng, n_words, n_copies, most_edits):
     """Copies of one text with a few words replaced, some close enough to be linked and some not."""
     original = prose(rng, n_words)
     edits = (rng.sample(range(n_words), rng.randint(0, most_edits)) for _ in range(n_copies))
-    return [" ".join(rng.choice("XYZ") if at in places else word for at, word in enumerate(original)) for places in edits]
+    return [" ".join(rng.choice("XYZ") if at in edit else word for at, word in enumerate(original)) for edit in edits]
 
 
 def test_the_query_finds_what_brute_force_finds(spark, samples):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ def test_each_stage_s_decisions_take_effect(spark, samples):
     assert all(table.dtypes == original.dtypes for table in tables[:-1])
     good, distinct, apart, mixed = (tuples(table, "doc_id", "text") for table in tables[:-1])
 
-    outcomes = Counter((label, doc_id in dict(good)) for doc_id, label in sample_rows(folder, "labels", "doc_id", "quality"))
+    labels = sample_rows(folder, "labels", "doc_id", "quality")
+    outcomes = Counter((label, doc_id in dict(good)) for doc_id, label in labels)
     assert outcomes[1, False] + outcomes[0, True] < 0.02 * outcomes.total()
     assert sorted(folded(text) for _, text in distinct) == sorted({folded(text) for _, text in good})
     assert set(mixed) < set(apart) < set(distinct) < set(good)
@@ -43,8 +45,8 @@ def corpus(spark, rows):
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, unlabelled):
     docs = corpus(spark, ODD_ROWS + [(n, " ".join(prose(random.Random(n), 20)), "small") for n in range(5)])
-    stages = start_all({name: lambda run=run: run(spark, docs, unlabelled).toArrow() for name, run in corpus_pipeline.STAGES})
-    good, distinct, apart, mixed, encoded = (stage.result() for stage in stages.values())
+    stages = start_all({name: partial(stage, spark, docs, unlabelled) for name, stage in corpus_pipeline.STAGES})
+    good, distinct, apart, mixed, encoded = (stage.result().toArrow() for stage in stages.values())
     assert [len(table) for table in (good, distinct, apart, encoded)] == [14, 12, 12, 14]
     assert tuples(mixed, "source").count(("small",)) > 5
     for table in (good, distinct, apart, mixed):

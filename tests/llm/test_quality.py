@@ -89,7 +89,8 @@ def test_the_classifier_is_right_on_held_out_documents(spark, samples):
 def test_neither_held_out_labels_nor_the_partitioning_change_the_model(spark, samples):
     docs, labels = (read(spark, str(samples / "sf0.001")) for read in (read_documents, read_quality_labels))
     flipped = labels.withColumn("label", F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - label, label)"))
-    assert np.array_equal(quality_model(docs, labels).parameters, quality_model(docs.repartition(5), flipped).parameters)
+    one, other = quality_model(docs, labels), quality_model(docs.repartition(5), flipped)
+    assert np.array_equal(one.parameters, other.parameters)
 
 
 def test_the_machine_learns_what_only_a_word_and_metadata_together_tell(spark):

@@ -30,7 +30,8 @@ def judged(spark, urls, rules, links):
 
 def test_the_longest_fitting_rule_wins(spark, samples, tmp_path):
     urls = [url for (url,) in sample_rows(samples / "sf0.01", "pages", "url")] + [
-        *(None, None, "", "example.net/en/", "://", "x://net/", "http://c.net", "http://internet/", "http://a.net?/en/"),
+        *(None, None, "", "example.net/en/", "://", "x://net/"),
+        *("http://c.net", "http://internet/", "http://a.net?/en/"),
         *("HTTP://WWW.Example.NET/en/x#y", "http://example.net/EN/", "http://notexample.net/en/", "http://É.org/fr/\n"),
         *("http://a.net:8080/", "http://example.com/de", "a?u=http://b.net/c://d", "http://a.net/" + LONG_TEXT),
     ]
@@ -50,7 +51,8 @@ def test_a_block_reaches_every_alias_through_chains_cycles_and_uncrawled_urls(sp
 
 
 def test_an_explicit_allow_takes_precedence(spark):
-    rules = [("Bad.test", None, "block"), ("good.test", "/", "allow"), ("good.test", "/", "block"), (None, "/", "block")]
+    rules = [("Bad.test", None, "block"), ("good.test", "/", "allow"), ("good.test", "/", "block")]
+    rules += [(None, "/", "block"), ("other.test", "/", None)]
     urls = ["http://bad.test/", "http://good.test/", "http://other.test/"]
     expected = [("block", "bad.test", None), ("allow", "good.test/", None), ("allow", None, "good.test/")]
     assert judged(spark, urls, rules, [(urls[0], urls[1]), (urls[2], urls[0])]) == expected
