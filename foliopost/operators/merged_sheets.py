@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foliopost.book import Book
 from foliopost.functions.text import is_filled
-from foliopost.layouts import CLIENTS, SIPS, by_report
+from foliopost.layouts import CLIENTS, SIPS, TRANSACTIONS, by_report
 from foliopost.operators.hot_keys import renumber_rows, spread_join
 from foliopost.operators.joins import CLIENT, join_clients
 from foliopost.operators.selection import both_products, purchase_extract, trailing_window
@@ -19,6 +19,9 @@ SHEET = ("account", "product")
 # The merged code column's header, and the endings that tell a header of both reports apart.
 CODE_HEADER, CLIENT_ENDING, OTHER_ENDING = "UCC", "_x", "_y"
 
+# The one column of each report that is shown as it was understood instead of as it was written.
+_TYPED_COLUMNS = {CLIENTS.report: "ucc", SIPS.report: "submission_date", TRANSACTIONS.report: "transaction_date"}
+
 
 def merged_sheets(sheets: DataFrame, book: Book, run: Run) -> DataFrame:
     """``account``, ``product``, ``line_no`` and ``cells`` of two sheets for each account, even if they have no pairs.
@@ -46,10 +49,10 @@ def _columns(sheets: DataFrame, run: Run) -> DataFrame:
     """Per sheet, the ``client_columns`` and other ``columns``: their header, place and whether they are rewritten."""
     is_clients = F.col("report") == CLIENTS.report
     code = by_report(run.layouts, lambda layout: layout.required["ucc"])
-    date = by_report(run.layouts, lambda one: one.required.get("submission_date") or one.required.get("transaction_date"))
+    typed = by_report(run.layouts, lambda layout: layout.required[_TYPED_COLUMNS[layout.report]])
 
     def describe(header: Column, place: Column) -> Column:
-        return F.struct(header.alias("header"), place.alias("place"), (header == F.coalesce(date, code)).alias("is_typed"))
+        return F.struct(header.alias("header"), place.alias("place"), (header == typed).alias("is_typed"))
 
     def is_carried(column: Column) -> Column:
         is_leftmost = F.array_position("header", column.header) == column.place + 1
@@ -67,10 +70,11 @@ def _headers() -> Column:
     def marked(column: Column, ending: str) -> Column:
         return F.concat(column.header, F.when(F.array_contains(shared, column.header), ending).otherwise(""))
 
-    return F.concat(
-        F.transform("client_columns", lambda one: F.when(one.is_typed, CODE_HEADER).otherwise(marked(one, CLIENT_ENDING))),
-        F.transform("columns", lambda one: marked(one, OTHER_ENDING)),
-    )
+    def client_header(column: Column) -> Column:
+        return F.when(column.is_typed, CODE_HEADER).otherwise(marked(column, CLIENT_ENDING))
+
+    others = F.transform("columns", lambda column: marked(column, OTHER_ENDING))
+    return F.concat(F.transform("client_columns", client_header), others)
 
 
 def _picked(columns: str, cells: str, typed: Column) -> Column:

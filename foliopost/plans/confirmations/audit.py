@@ -32,7 +32,8 @@ def dispatch_order(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 
 def sip_cohort_rows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The week's merged SIP rows, each marked by whether its investor has one of them or several."""
-    rows = checkpoint(merged_sips(read_feed(spark, data_dir, run), run).select(*INVESTOR, "client_pos", "row_pos", "scheme"))
+    merged = merged_sips(read_feed(spark, data_dir, run), run)
+    rows = checkpoint(merged.select(*INVESTOR, "client_pos", "row_pos", "scheme"))
     return spread_join(rows, digests.investor_cohorts(digests.investor_counts(rows)), INVESTOR)
 
 

@@ -36,10 +36,11 @@ def _troubled_mailboxes(answers: DataFrame, run: Run) -> DataFrame:
     """Each ``box`` whose last ``outcome`` isn't acceptance, with its first failure since it was last accepted."""
     reply, outcome, order = F.col("reply"), F.col("outcome"), F.col("order")
     taken = F.when(is_blank("bounce"), "accepted").otherwise("bounced")
+    declined = F.when(reply.startswith("5"), "refused").otherwise("deferred")
     answers = answers.where(is_filled("address") & (F.col("valid_from") <= moment(run.as_of))).select(
         mailbox("address").alias("box"),
         F.struct("valid_from", "answer_id").alias("order"),
-        F.when(reply.startswith("2"), taken).when(reply.startswith("5"), "refused").otherwise("deferred").alias("outcome"),
+        F.when(reply.startswith("2"), taken).otherwise(declined).alias("outcome"),
     )
     latest = answers.groupBy("box").agg(
         F.max_by(outcome, order).alias("latest"), F.max(F.when(outcome == "accepted", order)).alias("last_accepted")

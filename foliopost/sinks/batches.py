@@ -65,8 +65,8 @@ class BatchTable:
 class LookupTable(BatchTable):
     """A table in which every batch looks up earlier rows, without having to read its whole history.
 
-    Each ``FAN_IN`` batches are compacted into one folder under ``<path>_compacted``, each ``FAN_IN`` of those again, and
-    so on. So a row is rewritten, and a read opens folders, only logarithmically often. With ``sort_by``, a date or
+    Each ``FAN_IN`` batches are compacted into one folder under ``<path>_compacted``, each ``FAN_IN`` of those again,
+    and so on. So a row is rewritten, and a read opens folders, only logarithmically often. With ``sort_by``, a date or
     whole-number column, files are sorted by it and a lookup on it reads only the row groups and pages that it touches.
     """
 

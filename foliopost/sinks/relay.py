@@ -106,7 +106,7 @@ def deliver(
 
 
 def _hand_over(relay: Relay, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Receipts for a task's mail. Once the connection fails the rest is deferred, since a retry would send all again."""
+    """Receipts for a task's mail. If the connection fails the rest is deferred, as a retry would send all again."""
     connection, send, failure = ExitStack(), None, None
 
     def attempt(*message: str) -> tuple[str, str]:

@@ -44,9 +44,9 @@ def write_sheets(lines: DataFrame, path: str, day: date) -> None:
     with Scratch(spark) as scratch, many_folders(spark):
         lines = scratch.keep(lines.withColumns({"part": part, "value": join_cells("cells")}).drop("cells"))
         headers = lines.where("line_no = 0").drop("part").join(lines.select(*file).distinct(), ["account", "product"])
-        ordered = lines.where("line_no > 0").unionByName(headers).repartition(*file).sortWithinPartitions(*file, "line_no")
-        writer = ordered.drop("line_no").write.options(partitionOverwriteMode="static")
-        writer.partitionBy(*file).mode("overwrite").text(date_folder(path, day))
+        files = lines.where("line_no > 0").unionByName(headers).repartition(*file)
+        writer = files.sortWithinPartitions(*file, "line_no").drop("line_no").write.partitionBy(*file)
+        writer.options(partitionOverwriteMode="static").mode("overwrite").text(date_folder(path, day))
 
 
 def read_sheets(spark: SparkSession, path: str, day: date) -> DataFrame:
@@ -54,7 +54,8 @@ def read_sheets(spark: SparkSession, path: str, day: date) -> DataFrame:
     reader = spark.read.schema("value string, account string, product string, part long")
     with many_folders(spark):
         files = restore_account(reader.text(escape_glob(date_folder(path, day)), wholetext=True))
-    records = files.withColumn("value", split_records("value")).withColumn("width", F.size(split_cells(F.get("value", 0))))
+    width = F.size(split_cells(F.get("value", 0)))
+    records = files.withColumn("value", split_records("value")).withColumn("width", width)
     lines = records.select("*", F.posexplode("value").alias("place", "line")).where("place > 0 OR part = 0")
     cells = F.slice(F.concat(split_cells("line"), F.array_repeat(F.lit(None), "width")), 1, "width")
     line_no = F.col("part") * PART_LINES + F.col("place")

@@ -139,7 +139,8 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         if number > earlier:
             tree, *details = execution.physicalPlanDescription().split("\n\n")
             used = re.findall(r" (\(\d+\))", tree.split("== Initial Plan ==")[0])
-            plans.append("\n".join(" ".join(words[1:]) for words in map(str.split, details) if words and words[0] in used))
+            operators = (words[1:] for words in map(str.split, details) if words and words[0] in used)
+            plans.append("\n".join(map(" ".join, operators)))
 
 
 def data_files(folder: Path) -> dict[Path, int]:

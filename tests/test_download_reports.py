@@ -39,7 +39,8 @@ def test_a_report_is_fresh_from_midnight_and_ties_go_to_the_greatest_path(spark,
         ("1", "ActiveTrading.xls", datetime(2024, 1, 21, 23, 59, 59)),
         ("", "notes.txt", january(22)),
     )
-    assert sorted(tuples(files.report_per_kind(spark, data_dir), "account", "report", "path", "n_exports", "status")) == [
+    result = files.report_per_kind(spark, data_dir)
+    assert sorted(tuples(result, "account", "report", "path", "n_exports", "status")) == [
         *(("", report, None, 0, "missing") for report in ("clients", "sips", "transactions")),
         ("1", "clients", "ActiveTrading.xls", 1, "stale"),
         ("1", "sips", "b.csv", 2, "fresh"),
@@ -50,7 +51,8 @@ def test_a_report_is_fresh_from_midnight_and_ties_go_to_the_greatest_path(spark,
 def test_only_whole_days_between_two_downloads_are_uncovered(spark, tmp_path):
     times = [january(1, hour=23), january(9, hour=0), january(18), january(18)]
     data_dir = listing(tmp_path, *(("1", f"Lumpsum_Report{n}.csv", time) for n, time in enumerate(times)))
-    assert tuples(files.window_bounds(spark, data_dir).orderBy("path"), "window_start", "from_date", "uncovered_days") == [
+    result = files.window_bounds(spark, data_dir).orderBy("path")
+    assert tuples(result, "window_start", "from_date", "uncovered_days") == [
         (datetime(2023, 12, 25, 23), "25-12-2023", None),
         (january(2, hour=0), "02-01-2024", 0),
         (january(11), "11-01-2024", 1),
@@ -92,7 +94,8 @@ def test_headers_are_compared_as_sets_with_those_of_the_download_before(spark, t
 def test_footers_are_held_against_all_rows_of_the_body(spark, tmp_path):
     whole = sheet(CLIENTS, [("1", "One", None), ("2", "Skipped", None), (None, None, None)])
     totals = [[*whole[:-2], ["Total Records", count], ["Total Records", "3"]] for count in ("4", "3.0")]
-    downloads = [("1", f"ActiveTrading{n}", january(22), rows) for n, rows in enumerate([whole, *totals, whole[:-2], []])]
+    versions = [whole, *totals, whole[:-2], []]
+    downloads = [("1", f"ActiveTrading{n}", january(22), rows) for n, rows in enumerate(versions)]
     result = sheets.footer_reconciliation(spark, write_tables(tmp_path, **workbooks(*downloads))).orderBy("path")
     expected = [(3, 3, "match"), (3, 4, "mismatch"), (3, None, "no_total"), (1, None, "no_total")]
     assert tuples(result, "n_body", "n_declared", "status") == expected

@@ -34,9 +34,9 @@ def sent(product, ref_no, time=RUN):
 
 
 def test_messages_go_out_by_kind_then_length_then_place(run_job):
-    clients = [client(place, str(place)) for place in (1, 2, 3)] + [client(4, "4", email=" "), client(5, "1", account="8")]
+    clients = [client(n, str(n)) for n in (1, 2, 3)] + [client(4, "4", email=" "), client(5, "1", account="8")]
     sips = [sip(1, "1"), sip(2, "1"), sip(3, "3"), sip(4, "2"), sip(5, "4"), sip(6, "1", account="8")]
-    purchases = [purchase(1, "2", "10000"), purchase(2, "1"), purchase(3, "3"), purchase(4, "3"), purchase(5, "2", "9999")]
+    purchases = [purchase(1, "2", "10000"), purchase(2, "2", "9999"), *map(purchase, (3, 4, 5), "133")]
     assert run_job(audit.dispatch_order, "account send_no kind ucc n_items", clients, sips, purchases) == [
         ("007", 1, "sip_single", "2", 1),
         ("007", 2, "sip_single", "3", 1),
@@ -57,7 +57,8 @@ def test_cohorts_count_pairs_and_need_a_name_but_no_address(run_job):
 
 def test_each_spelling_of_an_investor_is_listed_once(run_job):
     spellings = [("Pat", " "), ("Pat", "pat@example.com"), ("PAT", None), ("", "pat@example.com")]
-    clients = [client(n, "1", investor=name, email=email) for n, (name, email) in enumerate(spellings)] + [client(9, "2")]
+    clients = [client(n, "1", investor=name, email=email) for n, (name, email) in enumerate(spellings)]
+    clients += [client(9, "2")]
     purchases = [purchase(1, "1", "9999.995"), purchase(2, "1"), purchase(3, "2", "9999.994"), purchase(4, "2", "5000")]
     expected = [("1", "PAT", False), ("1", "Pat", True)]
     assert run_job(audit.distinct_investors, "ucc investor has_email", clients, purchases=purchases) == expected
@@ -84,7 +85,8 @@ def test_merged_tables_come_back_from_text_with_zeros_quotes_and_spaces(run_job)
 
 
 def test_a_late_row_replaces_this_week_s_message_but_not_last_week_s(run_job):
-    arrivals = [("10-01-2024", RUN - WEEK), ("10-01-2024", RUN - WEEK + SECOND), ("18-01-2024", RUN), ("18-01-2024", RUN + WEEK)]
+    arrivals = [("10-01-2024", RUN - WEEK), ("10-01-2024", RUN - WEEK + SECOND)]
+    arrivals += [("18-01-2024", RUN), ("18-01-2024", RUN + WEEK)]
     sips = [sip(n, "1", day, received_at=time) for n, (day, time) in enumerate(arrivals)] + [sip(9, "1", " ")]
     expected = [(date(2024, 1, 15), "sip_single", 1), (date(2024, 1, 22), "sip_digest", 2)]
     assert run_job(outbox.outbox_rerun, "as_of_date kind n_items", [client(1, "1")], sips) == expected
@@ -145,7 +147,8 @@ def test_a_confirmation_answers_a_row_within_a_week_either_way(run_job):
     sips = [sip(n, None, received_at=arrival) for n in range(1, 5)] + [sip(5, "1", received_at=arrival + SECOND)]
     times = [arrival - WEEK, arrival - WEEK - SECOND, RUN, RUN + SECOND]
     ledger = [sent("sip", n, time) for n, time in enumerate(times, 1)] + [sent("lumpsum", 2)]
-    assert run_job(stream_overdue_confirmations, "ref_no deadline", sips=sips, sent_ledger=ledger) == [(2, RUN), (4, RUN)]
+    overdue = run_job(stream_overdue_confirmations, "ref_no deadline", sips=sips, sent_ledger=ledger)
+    assert overdue == [(2, RUN), (4, RUN)]
 
 
 def test_an_address_fails_from_its_first_refusal_after_the_last_acceptance(run_job):
@@ -161,8 +164,9 @@ def test_an_address_fails_from_its_first_refusal_after_the_last_acceptance(run_j
     ]
     columns = ("answer_id", "address", "valid_from", "reply", "bounce")
     rows = [dict(zip(columns, (number, *answer))) for number, answer in enumerate(answers)]
-    unnamed = [client(n, "1", investor=None, email=f"{box}@example.com") for n, box in ((0, "old"), (5, "busy"), (6, ""))]
-    clients = [*unnamed, client(1, "1"), client(2, "2", email="1@example.com "), client(3, "3", email="busy@example.com")]
+    boxes = {0: "old", 5: "busy", 6: ""}
+    clients = [client(n, "1", investor=None, email=f"{box}@example.com") for n, box in boxes.items()]
+    clients += [client(1, "1"), client(2, "2", email="1@example.com "), client(3, "3", email="busy@example.com")]
     wanted = "ucc to_address outcome failing_since other_address"
     assert run_job(undeliverable_clients, wanted, clients, mail_answers=rows) == [
         ("1", "1@example.com", "bounced", RUN - WEEK, "old@example.com"),

@@ -78,8 +78,9 @@ def test_the_catch_up_takes_in_what_the_ledger_gains_between_calls(spark, tmp_pa
         return sorted(tuples(ledger, "ref_no", "n_sends", "is_new"))
 
     sent = {"account": "007", "product": "lumpsum", "sent_at": datetime(2024, 1, 22, 9)}
-    tables = {"client_list": [client(1, "1")], "message_templates": TEMPLATE_ROWS, "sent_ledger": [sent | {"ref_no": 9}]}
-    assert call(fund_transactions=[purchase(0, "1"), purchase(1, "1")], **tables) == [(0, 1, True), (1, 1, True), (9, 1, False)]
+    tables = {"client_list": [client(1, "1")], "message_templates": TEMPLATE_ROWS}
+    first = call(fund_transactions=[purchase(0, "1"), purchase(1, "1")], sent_ledger=[sent | {"ref_no": 9}], **tables)
+    assert first == [(0, 1, True), (1, 1, True), (9, 1, False)]
     later = call(fund_transactions=[purchase(2, "1")], sent_ledger=[sent | {"ref_no": number} for number in (2, 9, 77)])
     assert later == [(0, 1, True), (1, 1, True), (2, 1, False), (9, 2, False), (77, 1, False)]
     assert stored(tmp_path / "catch_up_outbox", "ref_nos") == [([0],), ([1],)]

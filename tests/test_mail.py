@@ -56,7 +56,7 @@ def test_every_item_that_the_ledger_lacks_is_handed_over_exactly_once(spark, tmp
     assert [email.message_from_bytes(file.read_bytes())["To"] for file in written] == ["1@example.com"] * 2
 
     late = {"sip_register": [sip(2, "1")], "fund_transactions": [purchase(5, "1"), purchase(6, "1", order_no=1)]}
-    further = [("1", "lumpsum", [5], "accepted"), ("1", "sip_single", [2], "accepted"), ("2", "lumpsum", [2], "accepted")]
+    further = [(*row, "accepted") for row in (("1", "lumpsum", [5]), ("1", "sip_single", [2]), ("2", "lumpsum", [2]))]
     assert call(client_list=[client(4, "2")], **late) == call() == sorted(first + further)
     assert len(list((tmp_path / "pickup").iterdir())) == 5
     assert all(file.stat().st_mtime_ns == time for file, time in written.items())

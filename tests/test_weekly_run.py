@@ -203,7 +203,8 @@ def test_a_resumed_rerun_keeps_nothing_of_accounts_that_dropped_out(spark, tmp_p
     data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
     resumed, clean, later = tmp_path / "resumed", tmp_path / "clean", datetime(2024, 1, 22, 8, 30)
     weekly_run(spark, data_dir, out=str(resumed))
-    emptied = [("nothing-due", name, later, sheet(one, [])) for name, one in (("s2", SIPS), ("Lumpsum_Report2", TRANSACTIONS))]
+    layouts = {"status2": SIPS, "Lumpsum_Report2": TRANSACTIONS}
+    emptied = [("nothing-due", name, later, sheet(layout, [])) for name, layout in layouts.items()]
     write_tables(tmp_path / "in", **workbooks(("turns-unsound", "status2", later, []), *emptied))
     with patch("foliopost.plans.weekly.job.write_dated_tables", side_effect=Stop), pytest.raises(Stop):
         weekly_run(spark, data_dir, out=str(resumed))
@@ -237,10 +238,11 @@ def test_from_a_landing_folder_to_spreadsheets_and_a_spool(spark, tmp_path, land
     (file,) = out.glob("spreadsheets/as_of_date=2024-01-22/account=007/product=sip/*/part-*")
     header, first, *others = csv.reader(file.read_text().splitlines())
     assert header == ["UCC", "Investor", "E-Mail ID", *list(SIPS.required.values())[1:], "Folio"]
-    assert first == ["001", "Client One", "one@example.com", "Fund B", "2500", "2024-01-22 00:00:00", "10-02-2024", "0071"]
+    assert first == [*CLIENT_REPORT[2], "Fund B", "2500", "2024-01-22 00:00:00", "10-02-2024", "0071"]
     assert len(others) == 4
     mail = [(account, *decoded(text)) for account, text in stored(out / "spool", "account", "mime_text")]
-    assert sorted(mail) == sorted((account, "Desk <desk@example.com>", kind, *rest) for account, kind, _, *rest in OUTBOX)
+    expected = [(account, "Desk <desk@example.com>", kind, *rest) for account, kind, _, *rest in OUTBOX]
+    assert sorted(mail) == sorted(expected)
 
 
 def test_a_newer_text_export_reaches_the_spool_and_malformed_addresses_do_not(spark, tmp_path):
@@ -269,14 +271,19 @@ def test_spreadsheets_keep_awkward_cells_and_continue_in_parts(spark, tmp_path,
         *("UCC", "Investor_x", "E-Mail ID", "Note_x"),
         *("Investor_y", "Scheme", "Investment Amt", "Transaction Date", "Transaction Type", "Note_y"),
     ]
-    assert lines["lumpsum", 5] == ["005", "A & B", "five@example.com", note, "AB", "Fund A", "20000", "2024-01-18", PURCHASE, None]
+    assert lines["lumpsum", 5] == [
+        *("005", "A & B", "five@example.com", note),
+        *("AB", "Fund A", "20000", "2024-01-18", PURCHASE, None),
+    ]
 
 
 def test_wider_settings_confirm_only_what_was_passed_over(spark, tmp_path):
-    plans = [("001", "Fund", "1", day, "") for day in ("16.1.2024", "15.1.2024 8:59", "16-01-2024", "soon", "16.1.2024")]
+    days = ("16.1.2024", "15.1.2024 8:59", "16-01-2024", "soon", "16.1.2024")
+    plans = [("001", "Fund", "1", day, "") for day in days]
     orders = [("003", "", "Fund", "10000", *cells) for cells in (("22-1-24", "Switch In"), ("15-01-2024", "Switch In"))]
     files = downloads("007", sips=sheet(SIPS, plans), transactions=sheet(TRANSACTIONS, orders, "txn_type"))
-    data_dir, out = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files)), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
+    out = tmp_path / "out"
     weekly_run(spark, data_dir, out=str(out))
     earlier = data_files(out / "outbox")
     for _ in range(2):
