@@ -4,8 +4,9 @@
 2. The sets are branched down independent random trees (``chosen_path``). A set that is alone in a node drops out.
 3. In a busy node, every set is tried once against the node's most central one. Those that match it are *settled* and
    need no links among themselves, so a huge group of near copies costs time in proportion to its size.
-4. A node with few other sets is a leaf, and so is any at the deepest level. Leaves are cut into tiles of bounded size
-   and compared exhaustively, on bitmaps that can rule a pair out but never lose one (``tiles``).
+4. A small node is a leaf, and so is any at the deepest level. Branching can't part a *crowd* of settled sets, so all
+   large nodes that one crowd dominates become a single leaf. Leaves are cut into tiles of bounded size and compared
+   exhaustively, on bitmaps that can rule a pair out but never lose one (``tiles``).
 5. Each tile proposes only a spanning forest of its possible pairs, and those are confirmed on the full sets. Where
    that leaves a tile in pieces, all its possible pairs between the pieces are tried too.
 
@@ -28,6 +29,7 @@ from foliopost.operators.sieve import build_sieve, sieved_join
 from foliopost.sinks.scratch import Scratch
 
 _BUSY_SETS = 32
+_CROWD_SHARE = 0.25
 
 
 def near_duplicate_groups(
@@ -107,7 +109,7 @@ class _SimilarityJoin:
         """``tile``, ``id`` and ``label`` of the members of all leaves."""
         members, settled, tiles = self.top_nodes, self.links[0].limit(0), []
         leaf_size = self.search.leaf_size
-        is_large = F.col("n_sets") > leaf_size
+        is_large, is_crowd = F.col("n_sets") > leaf_size, F.col("n_main") >= _CROWD_SHARE * F.col("n_sets")
         for strides_left in reversed(range(self.search.strides)):
             busy = spread_join(members.where(F.col("n_sets") > _BUSY_SETS), settled, ["id"], "left_anti")
             if not busy.isEmpty():
@@ -116,11 +118,14 @@ class _SimilarityJoin:
             if members.where(is_large).isEmpty():
                 break
             large = self.keep(_with_main_label(_with_label(members.where(is_large), settled)))
-            grows = (F.col("n_others") > leaf_size) & F.lit(strides_left > 0)
-            tiles.append(cut_into_tiles(large.where(~grows), leaf_size))
-            if large.where(grows).isEmpty():
+            crowds = large.where(is_crowd).select(F.xxhash64("main_label").alias("node"), "id", "label").distinct()
+            tiles.append(cut_into_tiles(_with_main_label(crowds), leaf_size))
+            if large.where(~is_crowd).isEmpty():
                 break
-            growing = large.where(grows).groupBy("id").agg(F.collect_set("node").alias("nodes"))
+            if not strides_left:
+                tiles.append(cut_into_tiles(large.where(~is_crowd), leaf_size))
+                break
+            growing = large.where(~is_crowd).groupBy("id").agg(F.collect_set("node").alias("nodes"))
             paths = self.keep(self._paths(self.sets.join(growing, "id")))
             members = self.keep(spread_join(paths, self._shared(paths), ["node"]))
         self.links.append(settled)
