@@ -10,6 +10,7 @@ column, so repeated rows, other columns and empty tables pass as they are.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,28 +70,40 @@ class PieceCodec:
 
 def _encode(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Slices of the texts, each with its ids."""
-    segmenter, known, known_chars = Segmenter(model), {}, 0
+    segmenter, breaks, known, known_chars = Segmenter(model), _breaks(model), {}, 0
     for texts in (batch[part] for batch in batches for part in slices(batch, _SLICE_BYTES)):
         if known_chars > _MAX_REMEMBERED_CHARS:
             known, known_chars = {}, 0
-        lists = _marked_words(texts)
+        lists = _marked_words(texts, breaks)
         words = lists.values.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        new = sorted(word for word in distinct if word not in known)
-        known.update(zip(new, segmenter.segment(new)))
-        known_chars += sum(map(len, new))
-        spelled = pa.array([known[word] for word in distinct], pa.binary()).take(words.indices)
+        spellings = np.fromiter(map(known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(~spellings.astype(bool))
+        new = new[pc.sort_indices(words.dictionary.take(new))]
+        spellings[new] = np.fromiter(segmenter.segment(distinct[new]), object, len(new))
+        known.update(zip(distinct[new], spellings[new]))
+        known_chars += sum(map(len, distinct[new]))
+        spelled = pa.array(spellings.tolist(), pa.binary()).take(words.indices)
         offsets, ids = (np.frombuffer(buffer, np.int32) for buffer in spelled.buffers()[1:])
         yield texts, pa.ListArray.from_arrays(offsets[lists.offsets] // 4, ids, mask=texts.is_null())
 
 
-def _marked_words(texts: pa.Array) -> pa.ListArray:
-    """Each text with a space before it, cut before every run of spaces. Null and empty texts have no words."""
+def _breaks(model: PieceModel) -> np.ndarray:
+    """For every two bytes, whether a word ends between them: the second begins a character, and no piece has both."""
+    breaks = np.ones((256, 256), bool)
+    breaks[:, 0x80:0xC0] = False
+    for before, after in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
+        breaks[before, after] = False
+    return breaks
+
+
+def _marked_words(texts: pa.Array, breaks: np.ndarray) -> pa.ListArray:
+    """Each text with a space before it, cut into words. Null and empty texts have none."""
     marked = [b" " + text if text else b"" for text in texts.cast(pa.large_binary()).to_pylist()]
     ends, data = np.cumsum([0, *map(len, marked)]), b"".join(marked)
-    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    codes = np.frombuffer(data, np.uint8)
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = is_space[1:] & ~is_space[:-1]
+    begins[1:-1] = breaks[codes[:-1], codes[1:]]
     begins[ends] = True
     cuts = np.flatnonzero(begins).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

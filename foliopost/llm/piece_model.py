@@ -1,8 +1,9 @@
 """A SentencePiece vocabulary, and the Viterbi search that segments many words at once.
 
-A *marked word* is a run of spaces and what follows it up to the next space. No piece reaches from one into the next, so
-each is segmented alone. Sorted, the words are the leaves of a trie in depth-first order. The best way to reach a letter
-depends only on the letters before it, so each word takes over the lattice of the prefix it shares with the last.
+A *marked word* is a stretch of text, with the spaces before it, that no piece reaches out of; so it ends before the
+next space, line break or punctuation, and is segmented alone. Sorted, the words are the leaves of a trie in depth-first
+order. The best way to reach a letter depends only on the letters before it, so each word takes over the lattice of the
+prefix that it shares with the last.
 
 A unigram model scores a path by the sum of its pieces' log probabilities. The scores of a BPE model are merge ranks,
 and their sum would lead to other ids than the model was trained with. There a step may only be taken from a piece that
@@ -11,8 +12,7 @@ merging would leave standing beside the next. Just one path consists of such ste
 
 import math
 from array import array
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -45,14 +45,24 @@ def load_piece_model(path: str) -> PieceModel:
     probe = "  Ａﬁ\té  x "
     if not all(map(library.is_byte, byte_ids)) or library.normalize(probe) != f" {probe}".replace(" ", _MARK):
         raise ValueError(f"{path} changes or loses text; only lossless models with byte fallback are supported")
-    if any(" " in piece.lstrip(" ") for piece in ids):
-        raise ValueError(f"{path} has pieces that span several words")
     surfaces = {n: piece.encode() for piece, n in ids.items()} | {n: bytes([byte]) for byte, n in enumerate(byte_ids)}
     scores = {piece: library.get_score(n) for piece, n in ids.items()}
     are_ranks = all(score.is_integer() for score in scores.values())
     return PieceModel(ids, scores, byte_ids, [surfaces.get(n, b"") for n in range(len(pieces))], are_ranks)
 
 
+class _Memo(dict):
+    """A function's results by argument, of which it keeps a bounded number."""
+
+    def __init__(self, function: Callable[[str], object]) -> None:
+        self._function = function
+
+    def __missing__(self, key: str) -> object:
+        if len(self) >= _MAX_REMEMBERED:
+            self.clear()
+        return self.setdefault(key, self._function(key))
+
+
 class Segmenter:
     """Segments marked words by a model, inside one task."""
 
@@ -60,8 +70,8 @@ class Segmenter:
         self._model = model
         self._beginnings = {piece[:end] for piece in model.ids for end in range(len(piece))}
         self._unknown_score = min(model.scores.values()) - 10
-        self._steps = lru_cache(_MAX_REMEMBERED)(self._find_steps)
-        self._last_merged = lru_cache(_MAX_REMEMBERED)(self._merge)
+        self._steps = _Memo(self._find_steps)
+        self._last_merged = _Memo(self._merge)
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[bytes]:
         """The ids of each word, as an array of 32-bit numbers."""
@@ -78,13 +88,13 @@ class Segmenter:
             del lattice[shared + 1 :]
             ending = lattice[-1][4]
             for letter in word[shared:]:
-                best, (ending, pieces) = None, steps(ending + letter)
+                best, (ending, pieces) = None, steps[ending + letter]
                 for piece, length, score, ids in pieces:
                     before = lattice[-length]
                     if not is_bpe:
                         if best is None or before[0] + score > best[0]:
                             best = before[0] + score, piece, ids, before, ending
-                    elif length == 1 or last_merged(before[1] + piece) == length:
+                    elif length == 1 or last_merged[before[1] + piece] == length:
                         best = 0.0, piece, ids, before, ending
                         break
                 lattice.append(best)
@@ -105,11 +115,14 @@ class Segmenter:
 
     def _merge(self, text: str) -> int:
         """The length of the last piece if merging by rank leaves one or two pieces of this text, else 0."""
-        scores, parts = self._model.scores, list(text)
-        while len(parts) > 1:
-            ranks = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (first := max(ranks)) == -math.inf:
-                break
+        score, parts = self._model.scores.get, list(text)
+        ranks = [score(left + right, -math.inf) for left, right in pairwise(parts)]
+        while ranks and (first := max(ranks)) > -math.inf:
             at = ranks.index(first)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = score(parts[at - 1] + parts[at], -math.inf)
+            if at < len(ranks):
+                ranks[at] = score(parts[at] + parts[at + 1], -math.inf)
         return len(parts[-1]) if len(parts) <= 2 else 0

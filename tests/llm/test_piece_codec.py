@@ -4,6 +4,7 @@ import os
 import random
 from array import array
 from itertools import product
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def test_a_unigram_model_gets_the_likeliest_segmentation_and_each_prefix_one_ste
         return [[head, *rest] for head in heads for rest in splits(word[len(head) :])] if word else [[]]
 
     segmenter = Segmenter(PieceModel(ids, scores, [], [], is_bpe=False))
+    steps = segmenter._steps = MagicMock(**{"__getitem__.side_effect": segmenter._steps.__getitem__})
     best = (max(splits(word), key=lambda pieces: sum(map(scores.get, pieces))) for word in words)
     for found, expected in zip(segmenter.segment(words), best, strict=True):
         assert sorted(array("i", found)) == sorted(map(ids.get, expected))
-    assert sum(segmenter._steps.cache_info()[:2]) == len(words)
+    assert steps.__getitem__.call_count == len(words)
