@@ -4,8 +4,7 @@ import re
 from urllib.parse import urlsplit
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Asks Spark for the marker file that tells a finished write from a broken one, whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -16,11 +15,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def source_file() -> Column:
-    """The path of the file that a scanned row came from, without URL escapes."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-
-
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,6 +32,13 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def has_folders(spark: SparkSession, parent: str) -> bool:
+    """Whether a folder holds any other."""
+    file_system, location = locate(spark, parent)
+    entries = file_system.listStatusIterator(location)
+    return any(entries.next().isDirectory() for _ in iter(entries.hasNext, False))
+
+
 def written_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` whose write ran to its end."""
     file_system, markers = locate(spark, f"{escape_glob(parent)}/*/_SUCCESS")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from foliopost.folders import MARK_SUCCESS, escape_glob, exists, source_file
+from foliopost.folders import MARK_SUCCESS, escape_glob, exists
 from foliopost.session import many_folders
 
 BY_ACCOUNT = ("account",)
@@ -30,12 +30,12 @@ def replace_periods(rows: DataFrame, path: str, period: str) -> None:
     """Write rows by period and account in place of every period they cover, and leave the other periods alone."""
     spark, keys = rows.sparkSession, [period, "account"]
     if exists(spark, path):
-        # Replacing partitions would miss the accounts that have no rows left in a covered period.
-        covered = rows.select(*keys).distinct()
-        folder = F.regexp_replace(source_file(), "/[^/]*$", "").alias("folder")
-        stored = spark.read.schema(rows.schema).parquet(escape_glob(path)).select(*keys, folder).distinct()
-        for emptied in stored.join(covered, period, "left_semi").join(covered, keys, "left_anti").toLocalIterator():
-            rows.drop(*keys).limit(0).write.parquet(emptied.folder, mode="overwrite")
+        # Replacing partitions would miss accounts that have no rows left, so a period with any is first emptied whole.
+        covered, stored = (table.select(*keys).distinct() for table in (rows, read_back(spark, path, rows.schema)))
+        shrunk = stored.join(covered, period, "left_semi").join(covered, keys, "left_anti").select(period).distinct()
+        for (value,) in shrunk.collect():
+            nothing = rows.drop(period).limit(0)
+            _write(nothing, f"{path}/{period}={value}", BY_ACCOUNT, "overwrite", partitionOverwriteMode="static")
     replace_partitions(rows, path, keys)
 
 

@@ -1,5 +1,7 @@
 """Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="foliopost-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return folder or context.getCheckpointDir()
 
 
@@ -60,3 +62,10 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)
+
+
+def _temporary_folder() -> str:
+    """A new local folder that goes, with the client data in it, when this process ends."""
+    folder = tempfile.mkdtemp(prefix="foliopost-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

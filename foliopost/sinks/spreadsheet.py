@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliopost.folders import escape_glob
+from foliopost.folders import escape_glob, has_folders
 from foliopost.functions.delimited import join_cells, split_cells, split_records
 from foliopost.session import many_folders
 from foliopost.sinks.partitioned import BY_ACCOUNT, date_folder, restore_account
@@ -51,9 +51,11 @@ def write_sheets(lines: DataFrame, path: str, day: date) -> None:
 
 def read_sheets(spark: SparkSession, path: str, day: date) -> DataFrame:
     """One date of ``write_sheets`` as read back."""
-    reader = spark.read.schema("value string, account string, product string, part long")
-    with many_folders(spark):
-        files = restore_account(reader.text(escape_glob(date_folder(path, day)), wholetext=True))
+    folder = date_folder(path, day)
+    files = spark.createDataFrame([], "value string, account string, product string, part long")
+    if has_folders(spark, folder):
+        with many_folders(spark):
+            files = restore_account(spark.read.schema(files.schema).text(escape_glob(folder), wholetext=True))
     width = F.size(split_cells(F.get("value", 0)))
     records = files.withColumn("value", split_records("value")).withColumn("width", width)
     lines = records.select("*", F.posexplode("value").alias("place", "line")).where("place > 0 OR part = 0")
