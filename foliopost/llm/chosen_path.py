@@ -19,46 +19,59 @@ from foliopost.functions.text import ColumnOrName
 from foliopost.llm.shingles import N_TOKENS
 from foliopost.llm.words import scramble
 
+# A node that is still large after a stride roots so many independent subtrees. Few nodes do, so that is far cheaper
+# than the further whole trees that their pairs would otherwise need.
+_SUBTREES = 2
+
 
 @dataclass(frozen=True)
 class Search:
     """What counts as similar, and the shape of the trees that find it.
 
     Sets of ``width``-word shingles are similar if they share ``percent`` of their union. ``recall`` is the least chance
-    that a pair at exactly that similarity is found; more similar pairs are safer still. The trees grow in ``strides``
-    of ``stride_levels`` levels, and a node of up to ``leaf_size`` sets is compared exhaustively instead of growing on.
+    that a pair at exactly that similarity is found; more similar pairs are safer still. The trees grow in strides of
+    ``stride_levels`` levels, and a node of up to ``leaf_size`` sets is compared exhaustively instead of growing on.
     """
 
     width: int = 5
     percent: int = 80
-    recall: float = 0.9999
+    recall: float = 0.99999
     leaf_size: int = 256
-    strides: int = 2
     stride_levels: int = 4
 
     def __post_init__(self) -> None:
         if not (50 <= self.percent <= 100 and 0 < self.recall <= 1 - 1e-9):
             raise ValueError("percent must be from 50 to 100, and recall between 0 and 1")
-        if min(self.width, self.leaf_size, self.strides, self.stride_levels) < 1:
-            raise ValueError("width, leaf_size, strides and stride_levels must be positive")
+        if min(self.width, self.leaf_size, self.stride_levels) < 1:
+            raise ValueError("width, leaf_size and stride_levels must be positive")
+
+    def n_strides(self, n_sets: int) -> int:
+        """How deep the trees may grow: enough to part so many sets into leaves even if all are half one passage."""
+        return max(math.ceil(math.log2(n_sets / self.leaf_size + 1) / self.stride_levels), 2)
 
-    @property
-    def n_trees(self) -> int:
+    def n_trees(self, n_strides: int) -> int:
         """The fewest independent trees that reach the recall even for a pair that is followed to the deepest level."""
         similarity, (always, chance) = self.percent / 100, divmod(100 / self.percent, 1)
         agreeing = np.arange(N_TOKENS + 1)
         ways = np.array([math.comb(N_TOKENS, n) for n in agreeing], float)
         likelihood = ways * similarity**agreeing * (1 - similarity) ** (N_TOKENS - agreeing)
         together = np.ones(N_TOKENS + 1)
-        for _ in range(self.strides * self.stride_levels):
-            per_child = together * agreeing / N_TOKENS
-            together = 1 - (1 - per_child) ** always * (1 - chance * per_child)
+        for _ in range(n_strides):
+            together = 1 - (1 - together) ** _SUBTREES
+            for _ in range(self.stride_levels):
+                per_child = together * agreeing / N_TOKENS
+                together = 1 - (1 - per_child) ** always * (1 - chance * per_child)
         return next(n for n in count(1) if likelihood @ (1 - together) ** n <= 1 - self.recall)
 
 
-def roots(search: Search) -> Column:
+def roots(n_trees: int) -> Column:
     """An array of the root node of each tree."""
-    return F.array(*(F.xxhash64(F.lit(tree)) for tree in range(search.n_trees)))
+    return F.array(*(F.xxhash64(F.lit(tree)) for tree in range(n_trees)))
+
+
+def subtree_roots(nodes: Column) -> Column:
+    """An array of the roots from which an array of nodes grows on."""
+    return F.flatten(F.transform(nodes, lambda node: F.array(*(F.xxhash64(node, F.lit(n)) for n in range(_SUBTREES)))))
 
 
 def descend(nodes: Column, tokens: ColumnOrName, search: Search) -> Column:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliopost.llm.chosen_path import Search, descend, roots
+from foliopost.llm.chosen_path import Search, descend, roots, subtree_roots
 from foliopost.llm.columns import quoted_columns
 from foliopost.llm.shingles import is_similar, sketch
 from foliopost.llm.tiles import all_between_labels, cut_into_tiles, possible_pairs, spanning_forest
@@ -28,8 +28,9 @@ from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.sieve import build_sieve, sieved_join
 from foliopost.sinks.scratch import Scratch
 
-_BUSY_SETS = 32
-_CROWD_SHARE = 0.25
+# These choose the cheaper way to treat a node and change no result: from how many sets settling pays, what share of
+# them makes a crowd, and up to how many blocks comparing all costs less than branching.
+_BUSY_SETS, _CROWD_SHARE, _TILED_BLOCKS = 32, 0.25, 4
 
 
 def near_duplicate_groups(
@@ -71,7 +72,8 @@ class _SimilarityJoin:
         sets = self.keep(sketches.groupBy("digest").agg(F.min("id").alias("id"), F.max("id").alias("last"), *parts))
         firsts = sets.where("id < last").select("digest", F.col("id").alias("label"))
         self.links = [spread_join(sketches, firsts, ["digest"]).select("id", "label")]
-        paths = self._paths(sets.withColumn("nodes", roots(search)))
+        self.n_strides = search.n_strides(sets.count())
+        paths = self._paths(sets.withColumn("nodes", roots(search.n_trees(self.n_strides))))
         self.top_nodes = self.keep(sieved_join(paths, self.keep(self._shared(paths)), "node"))
 
         # Most sets are alone in every tree by now. Only the others are read again.
@@ -110,7 +112,7 @@ class _SimilarityJoin:
         members, settled, tiles = self.top_nodes, self.links[0].limit(0), []
         leaf_size = self.search.leaf_size
         is_large, is_crowd = F.col("n_sets") > leaf_size, F.col("n_main") >= _CROWD_SHARE * F.col("n_sets")
-        for strides_left in reversed(range(self.search.strides)):
+        for strides_left in reversed(range(self.n_strides)):
             busy = spread_join(members.where(F.col("n_sets") > _BUSY_SETS), settled, ["id"], "left_anti")
             if not busy.isEmpty():
                 settled = settled.union(self._settle(busy))
@@ -120,12 +122,11 @@ class _SimilarityJoin:
             large = self.keep(_with_main_label(_with_label(members.where(is_large), settled)))
             crowds = large.where(is_crowd).select(F.xxhash64("main_label").alias("node"), "id", "label").distinct()
             tiles.append(cut_into_tiles(_with_main_label(crowds), leaf_size))
-            if large.where(~is_crowd).isEmpty():
+            grows = ~is_crowd & (F.col("n_sets") > _TILED_BLOCKS * leaf_size) & F.lit(strides_left > 0)
+            tiles.append(cut_into_tiles(large.where(~is_crowd & ~grows), leaf_size))
+            if large.where(grows).isEmpty():
                 break
-            if not strides_left:
-                tiles.append(cut_into_tiles(large.where(~is_crowd), leaf_size))
-                break
-            growing = large.where(~is_crowd).groupBy("id").agg(F.collect_set("node").alias("nodes"))
+            growing = large.where(grows).groupBy("id").agg(subtree_roots(F.collect_set("node")).alias("nodes"))
             paths = self.keep(self._paths(self.sets.join(growing, "id")))
             members = self.keep(spread_join(paths, self._shared(paths), ["node"]))
         self.links.append(settled)

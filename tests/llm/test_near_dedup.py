@@ -55,7 +55,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 
 
 def test_crowds_are_settled_branched_and_tiled_without_losing_a_link(many_tasks):
-    rng, search = random.Random(2), Search(leaf_size=24)
+    rng, search = random.Random(2), Search(leaf_size=12)
     passage = " ".join(prose(rng, 90))
     sharing = [f"{passage} {' '.join(prose(rng, 12))}" for _ in range(150)]
     texts = crowd(rng, 120, 300, 6) + crowd(rng, 60, 100, 3) + sharing + [text + " more" for text in sharing[::9]]
@@ -70,14 +70,19 @@ def test_no_link_is_lost_when_the_bitmaps_rule_nothing_out(spark, monkeypatch):
 
 
 def test_the_trees_reach_their_recall_at_the_threshold(spark):
-    search = Search(width=1, percent=80, recall=0.9, strides=1, stride_levels=8)
+    search = Search(width=1, percent=80, recall=0.9, stride_levels=8)
 
     def deepest_nodes(first, last):
         words = F.transform(F.sequence(F.lit(first), F.lit(last)), lambda word: F.concat_ws("-", "id", word))
-        return descend(roots(search), sketch(F.array_join(words, " "), 1).tokens, search)
+        return descend(roots(search.n_trees(1)), sketch(F.array_join(words, " "), 1).tokens, search)
 
     found = spark.range(3000).where(F.arrays_overlap(deepest_nodes(1, 90), deepest_nodes(11, 100))).count() / 3000
-    assert 0.87 < found < 0.99 and search.n_trees < Search().n_trees
+    assert 0.87 < found < 0.99
+
+
+def test_a_larger_corpus_gets_deeper_trees_but_few_more():
+    shallow, deep = SEARCH.n_strides(0), SEARCH.n_strides(10**10)
+    assert (shallow, deep) == (2, 7) and SEARCH.n_trees(deep) < 2 * SEARCH.n_trees(shallow)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
