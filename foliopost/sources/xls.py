@@ -18,8 +18,8 @@ _BOF, _EOF, _CONTINUE, _FILE_PASS, _BOUND_SHEET = 0x0809, 0x000A, 0x003C, 0x002F
 _DATE_1904, _FORMAT, _XF, _SST = 0x0022, 0x041E, 0x00E0, 0x00FC
 _LABEL_SST, _LABEL, _NUMBER, _RK, _MUL_RK, _FORMULA, _STRING = 0x00FD, 0x0204, 0x0203, 0x027E, 0x00BD, 0x0006, 0x0207
 
-# Built-in number formats that show a date.
-_DATE_FORMATS = (14, 15, 16, 17, 22)
+# Built-in number formats that show a date or time.
+_DATE_FORMATS = range(14, 23)
 
 
 def read_sheet(content: bytes) -> dict[int, list[str | None]]:
@@ -59,7 +59,9 @@ def _workbook_stream(content: bytes) -> bytes:
     if size < small_limit:
         small_sectors = _split(_chain(sectors, table, unpack_from("<i", entries[0], 116)[0]), 64)
         sectors, table = small_sectors, _numbers(_chain(sectors, table, small_table))
-    return _chain(sectors, table, start)[:size]
+    if len(stream := _chain(sectors, table, start)) < size:
+        raise ValueError("the workbook is cut off")
+    return stream[:size]
 
 
 def _chain(sectors: Sequence[bytes], table: Sequence[int], number: int) -> bytes:
@@ -130,8 +132,8 @@ def _cells(stream: bytes) -> Iterator[tuple[int, int, str]]:
 
 
 def _shows_date(number_format: str) -> bool:
-    """Whether a format has a day or a year outside its quoted text, brackets and escapes."""
-    return bool(re.search("[dy]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", number_format.lower())))
+    """Whether a format has a part of a date or time outside its quoted text, brackets and escapes."""
+    return bool(re.search("[dmyhs]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", number_format.lower())))
 
 
 def _texts(parts: Sequence[bytes], count: int = 1) -> Iterator[str]:
