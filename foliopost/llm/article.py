@@ -38,10 +38,12 @@ class Page:
         self._matched = template.match(self._positions)
         self._measure()
         self._classify()
-        self._slots = [block for block in self.blocks if self._is_slot(block)]
-        self._held = Counter()
-        for block in self._slots:
-            self._held[self._holders[block.element]] += len(block.text) - block.link_chars
+        self._slots, self._held, self._set_aside = [], Counter(), Counter()
+        for block in self.blocks:
+            if block.element not in self._furniture:
+                self._slots += [block] * (is_slot := self._is_slot(block))
+                sums = self._held if is_slot else self._set_aside
+                sums[self._holders[block.element]] += len(block.text) - block.link_chars
 
     def tokens(self) -> list[tuple]:
         """A row for each of the page's tokens, as ``deduce_templates`` takes them."""
@@ -91,12 +93,12 @@ class Page:
         alike = Counter((element.parent, element.role) for element in self.elements if element not in parents)
         self._furniture, self._articles, self._holders = set(), {root: None}, {root: root}
         for element in self.elements[1:]:
-            parent = element.parent
-            self._articles[element] = self._articles[parent] or (element if element.tag == "article" else None)
+            parent, article = element.parent, self._articles[element.parent]
+            self._articles[element] = article or (element if element.tag == "article" else None)
             is_plain = element.tag == "div" and element not in parents and element.n_breaks < 2
             is_paragraph = is_plain and (parent in with_prose or alike[parent, element.role] > 1)
             self._holders[element] = element if element.tag in _WRAPPERS and not is_paragraph else self._holders[parent]
-            is_headline = element.tag == "h1" and self._articles[parent] not in (None, *self._furniture)
+            is_headline = element.tag == "h1" and article and article not in self._furniture
             if not is_headline and (parent in self._furniture or self._is_furniture(element)):
                 self._furniture.add(element)
 
@@ -111,7 +113,7 @@ class Page:
         return not (is_frame and prose > 0.7 * page_prose)
 
     def _is_slot(self, block: Block) -> bool:
-        if block.element in self._furniture or self._roles[block] in self._matched:
+        if self._roles[block] in self._matched:
             return False
         known = self._template.tokens.get(block.element.role)
         is_pooled = known and known["novelty"] is not None and known["novelty"] <= _POOL_NOVELTY
@@ -123,7 +125,8 @@ class Page:
     def _weight(self, element: Element) -> float:
         """The prose that this slot holds on an average page of the host, so that no single page misleads."""
         known = self._template.tokens.get(element.role)
-        chars = known["chars"] if known and known["once"] and known["chars"] else self._held[element]
+        is_known = known and known["once"] and known["chars"]
+        chars = known["chars"] - self._set_aside[element] if is_known else self._held[element]
         named = self._articles[element] or element.tag == "main" or _words(element) & _ARTICLE_NAMES
         return chars * _HINT_BONUS ** (bool(named) + (element in self._headed and element.parent is not None))
 

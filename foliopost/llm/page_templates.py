@@ -80,13 +80,13 @@ class Template:
     def match(self, positions: Mapping[int, int]) -> set[int]:
         """The tokens of a page that the template accounts for, given where the page first has each of its tokens.
 
-        From the outside in, a class is valid for the page if the page has all its tokens in the template's order.
+        From the outside in, a class is valid for the page if the page has all its tokens. Those count that stand in the
+        template's order with a neighbour, so a part that moves about, like an advert, doesn't void the rest.
         """
         matched, pending = set(), list(self._nested[None])
         while pending:
             members = self._members[vector := pending.pop()]
             if all(token in positions for token in members):
                 pending += self._nested[vector]
-                if all(positions[earlier] < positions[later] for earlier, later in pairwise(members)):
-                    matched.update(members)
+                matched.update(*(pair for pair in pairwise(members) if positions[pair[0]] < positions[pair[1]]))
         return matched
