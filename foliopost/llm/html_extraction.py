@@ -60,7 +60,8 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
             yield pa.array([(child_role(0, page.main_text()), page.tokens()) for page in parsed], _PAGE_TOKENS)
 
     tokenized = pages.select("host", tokenize("html").alias("parsed")).select("host", "parsed.*")
-    return tokenized.dropDuplicates(["host", "page"]).select("host", "page", F.inline("tokens"))
+    distinct = tokenized.groupBy("host", "page").agg(F.max("tokens").alias("tokens"))
+    return distinct.select("host", "page", F.inline("tokens"))
 
 
 def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
