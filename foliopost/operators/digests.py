@@ -54,7 +54,8 @@ def collect_items(
     ``items`` is a chunk's array of ``client_pos``, ``row_pos`` and ``fields``, in order. ``before`` is the number of
     items in the digest's earlier chunks and ``n_items`` that in all of them; ``is_whole`` marks a digest's only chunk.
 
-    The digests are counted at once. ``sizes``, the keys and ``n_items``, can offer a cheaper way than from the items.
+    The digests are counted at once. ``sizes`` can offer a cheaper way than from the items: the keys and ``n_items``,
+    which may be too high but never too low.
     """
     items = items.select(*keys, *_ITEM_ORDER, *fields)
     in_order = F.sort_array(F.collect_list(F.struct(*_ITEM_ORDER, *fields))).alias("items")

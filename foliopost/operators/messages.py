@@ -13,7 +13,7 @@ from foliopost.functions.text import ColumnOrName
 from foliopost.operators.digests import collect_items, concat_items, last_recipient, paginate, single_items
 from foliopost.operators.hot_keys import renumber_rows
 from foliopost.operators.joins import CLIENT, INVESTOR, current_contacts, has_contact, join_clients, with_code
-from foliopost.operators.selection import LEDGER_ITEM, due_in_run, last_row
+from foliopost.operators.selection import LEDGER_ITEM, due_in_run, last_row, maybe_due
 from foliopost.run import Run
 from foliopost.templates import KINDS, Templates, by_kind
 
@@ -72,17 +72,20 @@ def digest_sizes(clients: DataFrame, due: DataFrame, keys: Sequence[str] = MESSA
     return sizes if "ucc" in keys else sizes.groupBy(*keys).agg(F.sum("n_items").alias("n_items"))
 
 
-def confirm_rows(
-    clients: DataFrame,
-    due: DataFrame,
+def run_messages(
+    book: Book,
+    run: Run,
     templates: Templates,
+    product: str | None = None,
     keys: Sequence[str] = MESSAGE,
-    max_items: int | None = None,
     listed: Sequence[str] = (),
 ) -> DataFrame:
-    """The messages, as in ``compose_messages``, that confirm some due rows to their clients."""
-    sizes = digest_sizes(clients, due, keys)
-    return compose_messages(mail_items(clients, due), templates, keys, max_items, listed, sizes)
+    """A run's messages, as in ``compose_messages``, of both products or one. ``code`` can list the items' codes."""
+    due, candidates = due_in_run(book, run).withColumn("code", F.col("ucc")), maybe_due(book, run)
+    if product:
+        due, candidates = (rows.where(F.col("product") == product) for rows in (due, candidates))
+    sizes = digest_sizes(book.clients, candidates, keys)
+    return compose_messages(mail_items(book.clients, due), templates, keys, run.max_items, listed, sizes)
 
 
 def compose_messages(

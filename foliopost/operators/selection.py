@@ -117,6 +117,13 @@ def due_in_run(book: Book, run: Run, keep: Sequence[str] = ()) -> DataFrame:
     return both_products(trailing_window(book.sips, run), purchases, keep)
 
 
+def maybe_due(book: Book, run: Run) -> DataFrame:
+    """``account``, ``ucc`` and ``product`` of the rows of ``due_in_run`` and some more, found without parsing."""
+    sips = _near_run(book.sips, "submission_date", run).select("account", "ucc", F.lit("sip").alias("product"))
+    purchases = _near_run(book.transactions.where(is_purchase(run)), "transaction_date", run)
+    return sips.union(purchases.select("account", "ucc", F.lit("lumpsum")))
+
+
 def due_ever(book: Book, run: Run) -> DataFrame:
     """The feed's SIPs and large purchases of any readable date, as in ``both_products`` and with ``received_at``."""
     purchases = amount_threshold(book.transactions.where(is_purchase(run)), run.minimum)

@@ -1,11 +1,12 @@
 """The week's confirmations, rendered but not stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.operators.joins import INVESTOR
-from foliopost.operators.messages import MESSAGE_BY_NAME, compose_single_messages, confirm_rows, run_items
-from foliopost.operators.selection import due_in_run
+from foliopost.operators.messages import MESSAGE_BY_NAME, compose_single_messages, run_items, run_messages
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sources.feed import read_feed
 from foliopost.sources.tables import read_templates
@@ -36,8 +37,7 @@ def confirmations_by_name(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     Mere namesakes then share one too; ``namesake_exposure`` shows who would be affected.
     """
     book, templates = read_feed(spark, data_dir, run), read_templates(spark, data_dir)
-    due = due_in_run(book, run).withColumn("code", F.col("ucc"))
-    messages = confirm_rows(book.clients, due, templates, MESSAGE_BY_NAME, listed=["code"])
+    messages = run_messages(book, replace(run, max_items=None), templates, keys=MESSAGE_BY_NAME, listed=["code"])
     n_codes = F.size(F.array_distinct("code")).cast("long").alias("n_codes")
     return messages.select("account", "investor", "kind", "ucc", "to_address", "body_html", "n_items", n_codes)
 
@@ -45,12 +45,11 @@ def confirmations_by_name(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 def paged_confirmations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """All confirmations, with long digests continued over several messages so that none outgrows a mailbox."""
     book, templates = read_feed(spark, data_dir, run), read_templates(spark, data_dir)
-    messages = confirm_rows(book.clients, due_in_run(book, run), templates, max_items=run.max_items or ITEMS_PER_PAGE)
+    messages = run_messages(book, replace(run, max_items=run.max_items or ITEMS_PER_PAGE), templates)
     return messages.select(*INVESTOR, "kind", "part", "to_address", "body_html", "n_items")
 
 
 def _confirmations(spark: SparkSession, data_dir: str, run: Run, product: str, kind: str) -> DataFrame:
     book, templates = read_feed(spark, data_dir, run), {kind: read_templates(spark, data_dir)[kind]}
-    due = due_in_run(book, run).where(F.col("product") == product)
-    messages = confirm_rows(book.clients, due, templates, max_items=run.max_items)
+    messages = run_messages(book, run, templates, product)
     return messages.where(F.col("kind") == kind).drop("product", "kind", "from_address")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliopost.functions.dates import week_start
 from foliopost.operators.joins import INVESTOR
-from foliopost.operators.messages import MESSAGE, confirm_rows
+from foliopost.operators.messages import MESSAGE, compose_messages, digest_sizes, mail_items
 from foliopost.operators.rejects import rejected_rows
 from foliopost.operators.selection import due_ever, received_by
 from foliopost.run import DEFAULT_RUN, Run
@@ -46,7 +46,9 @@ def weekly_backfill(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN,
     path = f"{out or new_folder(spark, 'outbox')}/backfill"
     book = read_feed(spark, data_dir, run)
     due = due_ever(book, run).withColumn("week_start", week_start("event_date"))
-    messages = confirm_rows(book.clients, due, read_templates(spark, data_dir), ["week_start", *MESSAGE], run.max_items)
+    keys, templates = ["week_start", *MESSAGE], read_templates(spark, data_dir)
+    sizes = digest_sizes(book.clients, due, keys)
+    messages = compose_messages(mail_items(book.clients, due), templates, keys, run.max_items, sizes=sizes)
     outbox = outbox_rows(messages, "week_start")
     replace_periods(outbox, path, "week_start")
     stored = read_back(spark, path, outbox.schema)

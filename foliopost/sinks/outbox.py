@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.book import Book
-from foliopost.operators.messages import compose_messages, confirm_rows, message_id, message_product
-from foliopost.operators.selection import due_in_run
+from foliopost.operators.messages import compose_messages, message_id, message_product, run_messages
 from foliopost.run import Run
 from foliopost.templates import Templates
 
@@ -35,7 +34,7 @@ def outbox_rows(messages: DataFrame, occasion: str, *keep: str) -> DataFrame:
 
 def run_outbox(book: Book, templates: Templates, run: Run) -> DataFrame:
     """A run's outbox rows of all three kinds, made in one pass over both products and ready to file under its date."""
-    return dated_outbox(confirm_rows(book.clients, due_in_run(book, run), templates, max_items=run.max_items), run)
+    return dated_outbox(run_messages(book, run, templates), run)
 
 
 def dated_outbox(messages: DataFrame, run: Run) -> DataFrame:

@@ -30,7 +30,7 @@ def test_the_flagship_counts_narrow_rows_and_then_gathers_its_items_in_one_plan(
     with executed_plans(many_tasks) as plans:
         lumpsum_confirmations(many_tasks, str(samples / "sf0.001")).collect()
     counting, gathering = (plan for plan in plans if "fund_transactions" in plan)
-    assert "scheme" not in counting and "collect_list" not in counting
+    assert not re.search("scheme|find_in_set|collect_list", counting)
     assert len(re.findall("^Exchange", gathering, re.MULTILINE)) == 3 and "ExistingRDD" not in gathering
     assert not any(re.search("InsertInto|Python|Cartesian", plan) for plan in plans)
 
