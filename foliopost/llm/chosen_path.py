@@ -21,7 +21,7 @@ from foliopost.llm.words import scramble
 
 # A node that is still large after a stride roots so many independent subtrees. Few nodes do, so that is far cheaper
 # than the further whole trees that their pairs would otherwise need.
-_SUBTREES = 2
+_SUBTREES = 3
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,10 @@ class Search:
         """How deep the trees may grow: enough to part so many sets into leaves even if all are half one passage."""
         return max(math.ceil(math.log2(n_sets / self.leaf_size + 1) / self.stride_levels), 2)
 
+    def paths_per_tree(self, n_strides: int) -> float:
+        """How many nodes of a tree a set reaches on average at this depth, if none above was a leaf."""
+        return (100 / self.percent) ** (n_strides * self.stride_levels) * _SUBTREES ** (n_strides - 1)
+
     def n_trees(self, n_strides: int) -> int:
         """The fewest independent trees that reach the recall even for a pair that is followed to the deepest level."""
         similarity, (always, chance) = self.percent / 100, divmod(100 / self.percent, 1)

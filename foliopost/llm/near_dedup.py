@@ -4,8 +4,8 @@
 2. The sets are branched down independent random trees (``chosen_path``). A set that is alone in a node drops out.
 3. In a busy node, every set is tried once against the node's most central one. Those that match it are *settled* and
    need no links among themselves, so a huge group of near copies costs time in proportion to its size.
-4. A small node is a leaf, and so is any at the deepest level. Branching can't part a *crowd* of settled sets, so all
-   large nodes that one crowd dominates become a single leaf. Leaves are cut into tiles of bounded size and compared
+4. A small node is a leaf, and so is any at the deepest level. Branching can't part a *crowd* of very similar sets, so
+   all large nodes that one crowd fills become a single leaf. Leaves are cut into tiles of bounded size and compared
    exhaustively, on bitmaps that can rule a pair out but never lose one (``tiles``).
 5. Each tile proposes only a spanning forest of its possible pairs, and those are confirmed on the full sets. Where
    that leaves a tile in pieces, all its possible pairs between the pieces are tried too.
@@ -29,8 +29,8 @@ from foliopost.operators.sieve import build_sieve, sieved_join
 from foliopost.sinks.scratch import Scratch
 
 # These choose the cheaper way to treat a node and change no result: from how many sets settling pays, what share of
-# them makes a crowd, and up to how many blocks comparing all costs less than branching.
-_BUSY_SETS, _CROWD_SHARE, _TILED_BLOCKS = 32, 0.25, 4
+# their paths makes a crowd, and up to how many blocks comparing all costs less than branching.
+_BUSY_SETS, _CROWD_SHARE, _TILED_BLOCKS = 32, 0.35, 4
 
 
 def near_duplicate_groups(
@@ -73,7 +73,8 @@ class _SimilarityJoin:
         firsts = sets.where("id < last").select("digest", F.col("id").alias("label"))
         self.links = [spread_join(sketches, firsts, ["digest"]).select("id", "label")]
         self.n_strides = search.n_strides(sets.count())
-        paths = self._paths(sets.withColumn("nodes", roots(search.n_trees(self.n_strides))))
+        self.n_trees = search.n_trees(self.n_strides)
+        paths = self._paths(sets.withColumn("nodes", roots(self.n_trees)))
         self.top_nodes = self.keep(sieved_join(paths, self.keep(self._shared(paths)), "node"))
 
         # Most sets are alone in every tree by now. Only the others are read again.
@@ -109,39 +110,35 @@ class _SimilarityJoin:
 
     def _tiles(self) -> DataFrame:
         """``tile``, ``id`` and ``label`` of the members of all leaves."""
-        members, settled, tiles = self.top_nodes, self.links[0].limit(0), []
-        leaf_size = self.search.leaf_size
-        is_large, is_crowd = F.col("n_sets") > leaf_size, F.col("n_main") >= _CROWD_SHARE * F.col("n_sets")
-        for strides_left in reversed(range(self.n_strides)):
-            busy = spread_join(members.where(F.col("n_sets") > _BUSY_SETS), settled, ["id"], "left_anti")
+        members, settled, small, large = self.top_nodes, self.links[0].limit(0), [], []
+        n_sets, leaf_size = F.col("n_sets"), self.search.leaf_size
+        for stride in range(1, self.n_strides + 1):
+            busy = spread_join(members.where(n_sets > _BUSY_SETS), settled, ["id"], "left_anti")
             if not busy.isEmpty():
                 settled = settled.union(self._settle(busy))
-            tiles.append(_with_label(members.where(~is_large), settled).selectExpr("node AS tile", "id", "label"))
-            if members.where(is_large).isEmpty():
+            small.append(members.where(n_sets <= leaf_size).selectExpr("node AS tile", "id"))
+            if members.where(n_sets > leaf_size).isEmpty():
                 break
-            large = self.keep(_with_main_label(_with_label(members.where(is_large), settled)))
-            crowds = large.where(is_crowd).select(F.xxhash64("main_label").alias("node"), "id", "label").distinct()
-            tiles.append(cut_into_tiles(_with_main_label(crowds), leaf_size))
-            grows = ~is_crowd & (F.col("n_sets") > _TILED_BLOCKS * leaf_size) & F.lit(strides_left > 0)
-            tiles.append(cut_into_tiles(large.where(~is_crowd & ~grows), leaf_size))
-            if large.where(grows).isEmpty():
+            n_paths = self.n_trees * self.search.paths_per_tree(stride)
+            nodes = self.keep(_with_crowd(members.where(n_sets > leaf_size), n_paths))
+            grows = F.isnull("crowd") & (n_sets > _TILED_BLOCKS * leaf_size) & F.lit(stride < self.n_strides)
+            large.append(nodes.where(~grows).select(F.coalesce("crowd", "node").alias("node"), "id"))
+            if nodes.where(grows).isEmpty():
                 break
-            growing = large.where(grows).groupBy("id").agg(subtree_roots(F.collect_set("node")).alias("nodes"))
+            growing = nodes.where(grows).groupBy("id").agg(subtree_roots(F.collect_set("node")).alias("nodes"))
             paths = self.keep(self._paths(self.sets.join(growing, "id")))
             members = self.keep(spread_join(paths, self._shared(paths), ["node"]))
         self.links.append(settled)
-        return reduce(DataFrame.unionByName, tiles)
+        tiles = _with_label(reduce(DataFrame.union, small), settled)
+        if large:
+            leaves = _with_label(reduce(DataFrame.union, large).distinct(), settled)
+            tiles = tiles.unionByName(cut_into_tiles(leaves, leaf_size))
+        return tiles
 
     def _settle(self, members: DataFrame) -> DataFrame:
-        """``id`` and ``label`` of the sets that match the most central set of their largest node, and of those.
-
-        A set near the middle of a group follows the crowd in every tree, so its nodes' sizes add up to the most.
-        """
-        own_nodes = Window.partitionBy("id")
-        ranked = members.withColumns(
-            {"crowd": F.sum("n_sets").over(own_nodes), "largest": F.max(F.struct("n_sets", "node")).over(own_nodes)}
-        )
-        pivots = ranked.groupBy("node").agg(F.max(F.struct("crowd", "id")).id.alias("b"))
+        """``id`` and ``label`` of the sets that match the most central set of their largest node, and of those."""
+        ranked = _with_own_nodes(members)
+        pivots = ranked.groupBy("node").agg(F.max("centrality").id.alias("b"))
         pairs = spread_join(ranked.where("node = largest.node"), pivots, ["node"]).selectExpr("id AS a", "b")
         both_ends = self._confirm(pairs.where("a != b")).select(F.explode(F.array("a", "b")).alias("id"), "b")
         return self.keep(both_ends.groupBy("id").agg(F.min("b").alias("label")))
@@ -165,12 +162,22 @@ def _with_label(rows: DataFrame, labels: DataFrame, id_col: str = "id", name: st
     return spread_join(rows, labels.toDF(id_col, name), [id_col], "left").withColumn(name, F.coalesce(name, id_col))
 
 
-def _with_main_label(members: DataFrame) -> DataFrame:
-    """Add each node's most frequent label and how many sets have it and don't, dropping nodes in which all have it."""
-    uses = members.groupBy("node", "label").count()
-    nodes = uses.groupBy("node").agg(
-        F.max(F.struct("count", "label")).label.alias("main_label"),
-        F.max("count").alias("n_main"),
-        (F.sum("count") - F.max("count")).alias("n_others"),
+def _with_own_nodes(members: DataFrame) -> DataFrame:
+    """Add each set's ``n_nodes``, its ``largest`` one and its ``centrality``.
+
+    A set near the middle of a group follows the majority in every tree, so its nodes' sizes add up to the most.
+    """
+    own = Window.partitionBy("id")
+    return members.select(
+        "*",
+        F.count("*").over(own).alias("n_nodes"),
+        F.max(F.struct("n_sets", "node")).over(own).alias("largest"),
+        F.struct(F.sum("n_sets").over(own).alias("company"), "id").alias("centrality"),
     )
-    return spread_join(members, nodes.where("n_others > 0"), ["node"])
+
+
+def _with_crowd(members: DataFrame, n_paths: float) -> DataFrame:
+    """Add ``crowd`` to large nodes whose sets reach one on many of their paths. It names the most central of them."""
+    is_crowd = F.avg("n_nodes") >= _CROWD_SHARE * n_paths
+    crowd = F.when(is_crowd, F.xxhash64(F.max("centrality").id)).alias("crowd")
+    return spread_join(members, _with_own_nodes(members).groupBy("node").agg(crowd), ["node"])

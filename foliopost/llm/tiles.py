@@ -18,12 +18,23 @@ _PAIRS = pa.list_(pa.struct({"first": pa.int32(), "second": pa.int32(), "bound":
 
 
 def cut_into_tiles(leaves: DataFrame, block_size: int) -> DataFrame:
-    """``tile``, ``id`` and ``label``, such that any two members of a ``node`` meet unless both have its ``main_label``.
+    """``tile``, ``id`` and ``label``, such that any two members of a ``node`` meet unless both have its main label.
 
-    The ``n_main`` members with that label and the ``n_others`` are hashed into separate blocks of about ``block_size``,
+    The members with that most frequent label and the others are hashed into separate blocks of about ``block_size``,
     and a tile is two blocks.
     """
-    other_blocks, main_blocks = (F.ceil(F.col(count) / block_size) for count in ("n_others", "n_main"))
+    shapes = (
+        leaves.groupBy("node", "label")
+        .count()
+        .groupBy("node")
+        .agg(
+            F.max(F.struct("count", "label")).label.alias("main_label"),
+            F.ceil(F.max("count") / block_size).alias("main_blocks"),
+            F.ceil((F.sum("count") - F.max("count")) / block_size).alias("other_blocks"),
+        )
+    )
+    leaves = spread_join(leaves, shapes.where("other_blocks > 0"), ["node"])
+    other_blocks, main_blocks = F.col("other_blocks"), F.col("main_blocks")
     is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node", "id")
     block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.sequence(F.lit(0), other_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1)
