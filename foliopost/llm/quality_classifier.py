@@ -36,7 +36,7 @@ _STEP_ROWS, _MIN_STEPS = 64, 400
 class Training:
     """The model's size and how it is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, whose features the driver holds: 8 bytes for each of a
+    It learns from at most ``max_examples`` labelled documents, whose features are collected: 8 bytes for each of a
     document's different words. ``metadata`` names further input columns. Numbers count by their order of magnitude and
     other values as categories.
     """

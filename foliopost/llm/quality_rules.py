@@ -79,7 +79,7 @@ def apply_quality_rules(
 def calibrate(examples: DataFrame) -> float:
     """The threshold on ``score`` with the fewest errors against ``label``; of equally good ones, the middle one.
 
-    Spark counts every example into a histogram of a thousand steps, and only that reaches the driver.
+    Spark counts every example into a histogram of a thousand steps, and only that is collected.
     """
     histogram = examples.groupBy(F.floor(F.col("score") * _THRESHOLD_STEPS), "label").count().collect()
     if all(label == 1 for _, label, _ in histogram):
