@@ -20,7 +20,7 @@ from foliopost.llm.article import Page
 from foliopost.llm.columns import or_empty, url_host
 from foliopost.llm.markup import child_role
 from foliopost.llm.page_templates import Support, Template, deduce_templates
-from foliopost.llm.words import slices
+from foliopost.llm.words import limit_batches, slices
 from foliopost.operators.hot_keys import spread_join
 
 _MAX_REMEMBERED_TEMPLATES = 256
@@ -45,6 +45,7 @@ def extract_main_text(
     html_col: str = "html",
 ) -> DataFrame:
     """Per row: the id, the URL and ``text``, its blocks in page order with references decoded and single spaces."""
+    limit_batches(pages.sparkSession)
     markup = F.make_valid_utf8(or_empty(html_col))
     hosted = pages.select(id_col, url_col, url_host(url_col), markup).toDF("id", "url", "host", "html")
     matched = spread_join(hosted, deduce_templates(_page_tokens(hosted.where("host != ''")), support), ["host"], "left")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from foliopost.llm.columns import or_empty
 from foliopost.llm.packing import pack, unpack
-from foliopost.llm.words import hash_words, pair_ids, scramble, slices, split_words
+from foliopost.llm.words import hash_words, limit_batches, pair_ids, scramble, slices, split_words
 from foliopost.sinks.scratch import Scratch
 
 _BUNDLE = "ids array<long>, targets array<boolean>, lengths array<long>, vocabulary binary, words binary"
@@ -84,6 +84,7 @@ def cross_entropy_difference(
     Entropies are bits per token, and ``score`` is the first less the second: the lower, the more like the target.
     ``is_target`` picks the target's rows, with null for false; add a separate target corpus to ``docs`` by union.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long"), F.coalesce(is_target, F.lit(False)), or_empty(text_col))
     bundled = texts.toDF("id", "target", "text").mapInArrow(partial(_bundle, size=settings.bundle_bytes), _BUNDLE)
     scratch = Scratch(docs.sparkSession)

@@ -23,6 +23,7 @@ from foliopost.llm.chosen_path import Search, descend, roots, subtree_roots
 from foliopost.llm.columns import quoted_columns
 from foliopost.llm.shingles import is_similar, sketch
 from foliopost.llm.tiles import all_between_labels, cut_into_tiles, possible_pairs, spanning_forest
+from foliopost.llm.words import limit_batches
 from foliopost.operators.components import connected_components
 from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.sieve import build_sieve, sieved_join
@@ -37,6 +38,7 @@ def near_duplicate_groups(
     docs: DataFrame, search: Search = Search(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Per row: the id, ``n_shingles``, ``component_id``, the least id that links lead to, and ``kept`` if its own."""
+    limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = scratch.keep(texts.select("id", sketch("text", search.width).alias("set")).select("id", "set.*"))

@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 
 from foliopost.functions.text import ColumnOrName
 from foliopost.llm.piece_model import PieceModel, Segmenter
-from foliopost.llm.words import slices
+from foliopost.llm.words import limit_batches, slices
 
-_SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_CHARS = 4 << 20
+_MAX_REMEMBERED_CHARS = 3 << 20
 
 
 class PieceCodec:
     """The column expressions of one model, which is sent to each executor once."""
 
     def __init__(self, spark: SparkSession, model: PieceModel) -> None:
+        limit_batches(spark)
         self._shared = spark.sparkContext.broadcast(tuple(model))
 
     def encode(self, text: ColumnOrName) -> Column:
@@ -71,7 +71,7 @@ class PieceCodec:
 def _encode(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Slices of the texts, each with its ids."""
     segmenter, breaks, known, known_chars = Segmenter(model), _breaks(model), {}, 0
-    for texts in (batch[part] for batch in batches for part in slices(batch, _SLICE_BYTES)):
+    for texts in (batch[part] for batch in batches for part in slices(batch)):
         if known_chars > _MAX_REMEMBERED_CHARS:
             known, known_chars = {}, 0
         lists = _marked_words(texts, breaks)

@@ -23,7 +23,7 @@ from pyspark.sql.types import NumericType
 from foliopost.llm.columns import or_empty
 from foliopost.llm.labelled import bounded_sample, one_label_each
 from foliopost.llm.text_statistics import count_structure, distinct_per_text, ratios
-from foliopost.llm.words import hash_words, slices, split_words
+from foliopost.llm.words import hash_words, limit_batches, slices, split_words
 from foliopost.operators.hot_keys import spread_join
 
 # A statistic is spread over the two nearest of these marks on a logarithmic scale, so its effect can take any shape.
@@ -90,6 +90,7 @@ def fit_quality_model(
     docs: DataFrame, labels: DataFrame, training: Training = Training(), id_col: str = "doc_id", text_col: str = "text"
 ) -> QualityModel:
     """Learn from the documents that ``labels`` names by id, with the ``label`` 1 for good and 0 for bad."""
+    limit_batches(docs.sparkSession)
     inputs = docs.select(F.col(id_col).alias("id"), _inputs(docs, text_col, training.metadata).alias("inputs"))
     known = spread_join(one_label_each(labels, docs, id_col), inputs.select("id").distinct(), ["id"])
     chosen = F.broadcast(bounded_sample(known, training.max_examples, training.seed))
@@ -108,6 +109,7 @@ def fit_quality_model(
 
 def quality_score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Column:
     """For the rows of ``docs``, the probability from 0 to 1 that each is good."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
     shell = model._replace(parameters=None)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from foliopost.llm.labelled import bounded_sample, one_label_each
 from foliopost.llm.text_statistics import COUNTS, ratios, text_counts
+from foliopost.llm.words import limit_batches
 from foliopost.operators.hot_keys import spread_join
 from foliopost.sinks.scratch import Scratch
 
@@ -61,6 +62,7 @@ def apply_quality_rules(
     ``labels`` has the id and ``label``, 1 for good and 0 for bad. A row is kept if it passes the fixed limits and
     scores below the threshold.
     """
+    limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession)
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.llm.columns import or_empty
+from foliopost.llm.words import limit_batches
 from foliopost.operators.hot_keys import spread_join
 from foliopost.sinks.scratch import Scratch
 
@@ -70,6 +71,7 @@ def scan_secrets(
     Places count code points and the end is exclusive. ``verdict`` is ``example`` if at least ``example_owners`` owners
     hold the value, else ``unlikely`` if it doesn't look random, else ``live``.
     """
+    limit_batches(docs.sparkSession)
     found = docs.select(
         F.col(id_col).alias("id"),
         F.col(owner_col).alias("owner"),

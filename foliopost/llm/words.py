@@ -1,4 +1,4 @@
-"""Arrow texts as NumPy arrays of words, for code that runs inside tasks."""
+"""Arrow batches of texts as NumPy arrays of words."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -7,10 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
+BATCH_BYTES = 8_000_000
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of some texts in order: each one's place in ``vocabulary`` and the number of its text."""
@@ -25,6 +29,15 @@ class Words(NamedTuple):
         return np.bincount(self.owners, values, self.n_texts).astype(np.int64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send Python ``BATCH_BYTES`` at a time from now on, unless it has set a size of its own.
+
+    Every task holds several copies of a batch outside the heap, and with whole texts each would reach the default.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, so that working memory doesn't depend on the Arrow batch size."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
