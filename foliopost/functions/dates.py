@@ -20,7 +20,9 @@ DATE_FORMATS = ("d-M-yyyy", "d/M/yyyy", "d-MMM-yyyy")
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _FIELDS = {
     "d": "([0-9][0-9]?)",
+    "dd": "([0-9][0-9])",
     "M": "([0-9][0-9]?)",
+    "MM": "([0-9][0-9])",
     "MMM": f"((?i:{'|'.join(_MONTHS)}))",
     "yy": "([0-9][0-9])",
     "yyyy": "(?!0000)([0-9]{4})",
@@ -46,8 +48,8 @@ def days(count: int) -> Column:
 def parse_dayfirst(cell: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Read a date in the first of the formats that gives a possible one, with an optional ``H:mm`` or ``H:mm:ss``.
 
-    A format arranges ``d``, ``M`` or ``MMM``, and ``yyyy`` or ``yy``, meaning 20yy, around any separators. Anything
-    else gives null; no format is ever guessed.
+    A format arranges ``d`` or ``dd``, ``M``, ``MM`` or ``MMM``, and ``yyyy`` or ``yy``, meaning 20yy, around any
+    separators. Anything else gives null; no format is ever guessed.
     """
     return F.coalesce(*(text.try_cast("timestamp_ntz") for text in _readings(cell, formats)))
 
@@ -61,7 +63,7 @@ def format_fields(date_format: str) -> list[str]:
     """The three fields of a date format, in its order."""
     fields = re.findall("[A-Za-z]+", date_format)
     if not set(fields) <= set(_FIELDS) or sorted(field[0] for field in fields) != ["M", "d", "y"]:
-        raise ValueError(f"a date format needs d, M or MMM, and yy or yyyy, with separators; not {date_format!r}")
+        raise ValueError(f"a date format needs a separate day, month and year, like d.M.yy; not {date_format!r}")
     return fields
 
 
@@ -126,9 +128,10 @@ def _readings(cell: ColumnOrName, formats: Sequence[str]) -> list[Column]:
 def _rearranged(cell: ColumnOrName, date_format: str) -> Column:
     shape = re.sub("[A-Za-z]+", lambda field: _FIELDS[field[0]], re.escape(date_format))
     pattern = rf"\A *{shape}{_TIME} *\z"
-    parts = {field: F.regexp_extract(cell, pattern, group) for group, field in enumerate(format_fields(date_format), 1)}
-    year = parts["yyyy"] if "yyyy" in parts else F.concat(F.lit("20"), parts["yy"])
-    month = parts["M"] if "M" in parts else _month_number(parts["MMM"])
+    fields = format_fields(date_format)
+    parts = {field[0]: F.regexp_extract(cell, pattern, group) for group, field in enumerate(fields, 1)}
+    year = F.concat(F.lit("20"), parts["y"]) if "yy" in fields else parts["y"]
+    month = _month_number(parts["M"]) if "MMM" in fields else parts["M"]
     day = F.concat_ws("-", year, month, parts["d"])
     return F.when(as_column(cell).rlike(pattern), F.concat(day, F.regexp_extract(cell, pattern, 4)))
 

@@ -1,7 +1,6 @@
 """Confirming the report rows that a run passed over until its settings were widened."""
 
 from dataclasses import replace
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from foliopost.operators.rejects import rejected_rows
 from foliopost.operators.selection import due_in_run, is_purchase
 from foliopost.plans.weekly.job import recorded_sheets, weekly_run
 from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.batches import BatchTable
 from foliopost.sinks.outbox import outbox_rows
-from foliopost.sinks.partitioned import date_folder, read_dated, write_dated_tables
+from foliopost.sinks.partitioned import date_folder, write_dated
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.catalog import ALL_FORMATS
 from foliopost.sources.reports import book_of, read_archive, runnable_rows
@@ -29,6 +29,11 @@ WIDER_RUN = replace(
     purchase_types=(PURCHASE, "purchase (pip)", "Switch In"),
 )
 
+_ITEMS = (
+    "account string, product string, row_pos long, ucc string, investor string, to_address string, item_date date, "
+    "cause string"
+)
+
 
 def settings_catch_up(
     spark: SparkSession, data_dir: str, run: Run = WIDER_RUN, out: str | None = None, earlier: Run | None = None
@@ -36,9 +41,9 @@ def settings_catch_up(
     """Confirm the report rows that only added date formats or purchase types make due, and list them with the cause.
 
     ``earlier`` is the run as it was, by default with the standard formats and types. If ``out`` doesn't hold it yet, it
-    is made first. Its exports are then read again, and its tables are left alone. ``out/catch_up/<settings>`` gets the
-    ``outbox`` of the newly due rows, these ``items``, and the ``rejects`` that remain. Repeating a catch-up replaces
-    those with the same messages.
+    is made first. Its exports are then read again, and its tables are left alone. ``out/catch_up`` gets the ``outbox``
+    of the newly due rows, the ``rejects`` that remain and, last of all, these ``items``. Rows that are among them are
+    never confirmed again, so a catch-up can be restarted, repeated or followed by a still wider one.
     """
     out = out or new_folder(spark, "weekly")
     earlier = earlier or replace(run, date_formats=DATE_FORMATS, purchase_types=(PURCHASE,))
@@ -47,21 +52,19 @@ def settings_catch_up(
     if not is_written(spark, date_folder(f"{out}/outbox", run.day)):
         weekly_run(spark, data_dir, earlier, out, ALL_FORMATS)
     sheets, templates = recorded_sheets(spark, run, out), read_templates(spark, data_dir)
-    settings = [(one.date_formats, sorted(one.purchase_types)) for one in (earlier, run)]
-    label = sha256(repr(settings).encode()).hexdigest()[:12]
-
+    confirmed = BatchTable(spark, date_folder(f"{out}/catch_up/items", run.day), _ITEMS)
+    batch = confirmed.next_batch()
     with Scratch(spark) as scratch:
         rows = runnable_rows(sheets, read_archive(spark, data_dir).rows_of(sheets, ALL_FORMATS), run)
         book = book_of(scratch.keep(rows, "report"), run.layouts)
-        items = scratch.keep(join_clients(current_contacts(book.clients), _newly_due(book, run, earlier)))
+        due = _newly_due(book, run, earlier).join(confirmed.read(), ["account", "product", "row_pos"], "left_anti")
+        items = scratch.keep(join_clients(current_contacts(book.clients), due))
         messages = compose_messages(items, templates, max_items=run.max_items)
-        listed = items.withColumnsRenamed({"email": "to_address", "event_date": "item_date"}).select(
-            "account", "product", "row_pos", "ucc", "investor", "to_address", "item_date", "cause"
-        )
-        outbox = outbox_rows(messages.withColumn("occasion", F.lit(f"{run.day}-{label}")), "occasion")
-        tables = {"outbox": outbox, "items": listed, "rejects": rejected_rows(book, run)}
-        write_dated_tables(tables, f"{out}/catch_up/{label}", run.day)
-    return read_dated(spark, f"{out}/catch_up/{label}/items", listed.schema, run.day).drop("as_of_date")
+        outbox = outbox_rows(messages.withColumn("occasion", F.lit(f"{run.day}-catch-up-{batch}")), "occasion")
+        BatchTable(spark, date_folder(f"{out}/catch_up/outbox", run.day), outbox.schema).write(outbox, batch)
+        write_dated(rejected_rows(book, run), f"{out}/catch_up/rejects", run.day)
+        confirmed.write(items.withColumnsRenamed({"email": "to_address", "event_date": "item_date"}), batch)
+    return confirmed.read()
 
 
 def _newly_due(book: Book, run: Run, earlier: Run) -> DataFrame:

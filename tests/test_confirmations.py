@@ -159,10 +159,10 @@ def test_a_run_refuses_zones_and_empty_look_backs():
 
 
 def test_date_formats_and_purchase_types_are_settings(spark, tmp_path):
-    dates = ["18.1.2024", " 2024-01-19 9:30", "Jan 20, 24", "18-01-2024", "18x1x2024", "31.2.2024", "18.1.24"]
+    dates = ["18.1.2024", " 2024-01-19 9:30", "Jan 20, 24", "18-01-2024", "18x1x2024", "31.2.2024", "2024-1-19"]
     purchases = [purchase(n, "1", transaction_date=text, txn_type="Switch In") for n, text in enumerate(dates)]
     data_dir = feed(tmp_path, [client(1, "1")], purchases=[*purchases, purchase(9, "1", transaction_date=dates[0])])
-    run = replace(DEFAULT_RUN, date_formats=("d.M.yyyy", "yyyy-M-d", "MMM d, yy"), purchase_types=("Switch In",))
+    run = replace(DEFAULT_RUN, date_formats=("d.M.yyyy", "yyyy-MM-dd", "MMM d, yy"), purchase_types=("Switch In",))
     assert sorted(tuples(audit.number_items(spark, data_dir, run), "row_pos")) == [(0,), (1,), (2,)]
 
 

@@ -15,7 +15,7 @@ from foliopost.layouts import CLIENTS, PURCHASE, SIPS, TRANSACTIONS
 from foliopost.plans.weekly.job import weekly_run, weekly_run_from_folder
 from foliopost.plans.weekly.outputs import merged_report_sheets, reports_to_spool
 from foliopost.plans.weekly.resume import account_outcomes, run_in_waves
-from foliopost.plans.weekly.wider_settings import settings_catch_up
+from foliopost.plans.weekly.wider_settings import WIDER_RUN, settings_catch_up
 from foliopost.run import DEFAULT_RUN
 from foliopost.sources.reports import read_archive
 from tests.awkward import as_csv
@@ -286,6 +286,7 @@ def test_wider_settings_confirm_only_what_was_passed_over(spark, tmp_path):
     out = tmp_path / "out"
     weekly_run(spark, data_dir, out=str(out))
     earlier = data_files(out / "outbox")
+    assert settings_catch_up(spark, data_dir, replace(WIDER_RUN, purchase_types=(PURCHASE,)), str(out)).count() == 2
     for _ in range(2):
         assert sorted(tuples(settings_catch_up(spark, data_dir, out=str(out)), "product", "row_pos", "cause")) == [
             ("lumpsum", 3, "date_format"),
@@ -293,7 +294,7 @@ def test_wider_settings_confirm_only_what_was_passed_over(spark, tmp_path):
             ("sip", 2, "date_format"),
             ("sip", 6, "date_format"),
         ]
-    (catch_up,) = (out / "catch_up").iterdir()
-    assert stored(catch_up / "outbox", "ucc", "kind", "n_items") == [("001", "sip_digest", 2), ("003", "lumpsum", 2)]
-    assert stored(catch_up / "rejects", "row_pos", "reason") == [(5, "bad_date")]
+    messages = stored(out / "catch_up/outbox", "ucc", "kind", "n_items")
+    assert messages == [("001", "sip_digest", 2), ("003", "lumpsum", 2)]
+    assert stored(out / "catch_up/rejects", "row_pos", "reason") == [(5, "bad_date")]
     assert data_files(out / "outbox") == earlier
