@@ -31,7 +31,7 @@ from foliopost.sinks.scratch import Scratch
 
 # These choose the cheaper way to treat a node and change no result: from how many sets settling pays, what share of
 # their paths makes a crowd, and up to how many blocks comparing all costs less than branching.
-_BUSY_SETS, _CROWD_SHARE, _TILED_BLOCKS = 32, 0.35, 4
+_BUSY_SETS, _CROWD_SHARE, _TILED_BLOCKS = 32, 0.35, 16
 
 
 def near_duplicate_groups(

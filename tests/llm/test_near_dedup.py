@@ -54,10 +54,11 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert Counter(tuples(near_duplicate_groups(documents(spark, rows), SEARCH))) == brute_force(rows, SEARCH)
 
 
-def test_crowds_are_settled_branched_and_tiled_without_losing_a_link(many_tasks):
+def test_crowds_are_settled_branched_and_tiled_without_losing_a_link(many_tasks, monkeypatch):
+    monkeypatch.setattr("foliopost.llm.near_dedup._TILED_BLOCKS", 2)
     rng, search = random.Random(2), Search(leaf_size=12)
     passage = " ".join(prose(rng, 90))
-    sharing = [f"{passage} {' '.join(prose(rng, 12))}" for _ in range(150)]
+    sharing = [f"{passage} {' '.join(prose(rng, 40))}" for _ in range(150)]
     texts = crowd(rng, 120, 300, 6) + crowd(rng, 60, 100, 3) + sharing + [text + " more" for text in sharing[::9]]
     rows = list(enumerate(texts))
     assert Counter(tuples(near_duplicate_groups(documents(many_tasks, rows), search))) == brute_force(rows, search)
