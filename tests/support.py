@@ -73,8 +73,9 @@ def read_tables(folder: Path) -> dict[str, list[dict]]:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                connection.register(table.stem, pq.read_table(table))
         return pa.table(connection.sql(statement))
 
 
