@@ -70,13 +70,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, where a document is a repository and its source the owner.
 
     ``spans`` has every base match and the live candidates of wider shapes; ``base_sha256`` digests the former.
-    ``live_spans`` is what needs revoking, and ``n_examples`` counts the spans that many owners share.
+    ``live_spans`` is what needs revoking, and ``n_examples`` counts the spans that many owners share. Every row gets
+    the spans of its own text, even if its id is null or repeated.
     """
-    docs = read_documents(spark, data_dir)
-    found = scan_secrets(docs, owner_col="source", repository_col="doc_id")
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source", row.alias("row"))
+    found = scan_secrets(docs, owner_col="source", repository_col="doc_id", id_col="row")
     reported = found.where(F.col("kind").isin(*BASE_DETECTORS) | (F.col("verdict") == "live"))
     span = F.struct("start", F.array_position(F.lit(list(DETECTORS)), F.col("kind")), "kind", "end", "verdict")
-    gathered = reported.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("found"))
+    gathered = reported.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("found"))
 
     def spans(field: str, *values: str) -> Column:
         return F.filter(F.coalesce("found", F.array()), lambda one: one[field].isin(*values))
@@ -84,8 +86,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(chosen: Column) -> Column:
         return F.array_join(F.transform(chosen, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    return spread_join(docs.select("doc_id"), gathered, ["doc_id"], "left").select(
-        "doc_id",
+    return spread_join(docs.select("row"), gathered, ["row"], "left").select(
+        "row.doc_id",
         *(F.size(spans("kind", kind)).cast("long").alias(f"n_{kind}") for kind in BASE_DETECTORS),
         F.sha2(listed(spans("kind", *BASE_DETECTORS)), 256).alias("base_sha256"),
         listed(spans("kind", *DETECTORS)).alias("spans"),
