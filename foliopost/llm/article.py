@@ -19,7 +19,7 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _WRAPPERS = frozenset("article body center div form main section td".split())
 _PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 
-_QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category|overflow)[-_]\S+")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A slot is filled from a pool, like a rotating advert, if no more than this share of its texts are different.
 _POOL_NOVELTY = 0.1
@@ -38,12 +38,18 @@ class Page:
         self._matched = template.match(self._positions)
         self._measure()
         self._classify()
-        self._slots, self._held, self._set_aside = [], Counter(), Counter()
-        for block in self.blocks:
-            if block.element not in self._furniture:
-                self._slots += [block] * (is_slot := self._is_slot(block))
-                sums = self._held if is_slot else self._set_aside
-                sums[self._holders[block.element]] += len(block.text) - block.link_chars
+        prose = [block for block in self.blocks if block.element not in self._furniture]
+        fixed = self._template_text(prose)
+        self._slots, self._held, self._set_aside = [one for one in prose if one not in fixed], Counter(), Counter()
+        for block in prose:
+            sums = self._set_aside if block in fixed else self._held
+            sums[self._holders[block.element]] += block.prose_chars
+
+    def identity(self) -> int:
+        """A hash that copies of a page share: of its article elements' prose, or of all its prose if they have none."""
+        prose = [block for block in self._slots if block.prose_chars]
+        marked = [block for block in prose if self._articles[block.element]]
+        return child_role(0, " ".join(block.text for block in marked or prose))
 
     def tokens(self) -> list[tuple]:
         """A row for each of the page's tokens, as ``deduce_templates`` takes them."""
@@ -64,7 +70,7 @@ class Page:
             if element.parent in inside and not self._is_link_list(element):
                 inside.add(element)
         chosen = [block for block in self._slots if block.element in inside]
-        if all(block.link_chars == len(block.text) for block in chosen):
+        if not any(block.prose_chars for block in chosen):
             return ""
         if not any(block.element.tag == "h1" for block in chosen):
             above = self._slots[: self._slots.index(chosen[0])]
@@ -112,6 +118,22 @@ class Page:
         prose, page_prose = (self._chars[one] - self._link_chars[one] for one in (element, self.elements[0]))
         return not (is_frame and prose > 0.7 * page_prose)
 
+    def _template_text(self, prose: list[Block]) -> set[Block]:
+        """The blocks that the template accounts for.
+
+        If they are most of an article element, on this page and on an average one, the host's pages are versions of one
+        article, and its paragraphs are no part of the template.
+        """
+        fixed = {block for block in prose if not self._is_slot(block)}
+        shared, own, usual = Counter(), Counter(), Counter()
+        for block in prose:
+            own[self._articles[block.element]] += block.prose_chars
+            shared[self._articles[block.element]] += block.prose_chars * (block in fixed)
+        for article, role in {(self._articles[block.element], self._holders[block.element].role) for block in prose}:
+            usual[article] += self._template.tokens.get(role, {}).get("chars", 0)
+        versions = {article for article in own if article and 2 * shared[article] > max(own[article], usual[article])}
+        return {one for one in fixed if one.element.tag in _WRAPPERS or self._articles[one.element] not in versions}
+
     def _is_slot(self, block: Block) -> bool:
         if self._roles[block] in self._matched:
             return False

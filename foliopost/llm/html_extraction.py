@@ -4,9 +4,9 @@ The pages are read twice: once for the tokens from which ``page_templates`` dedu
 each page against that of its host. What the template always says is dropped, and so is what markup names as a menu,
 advert, comment or the like. The latter alone serves for hosts with too few pages to have a template.
 
-Null or empty HTML gives an empty text. Pages without a host have no template. Every row gives one row, and pages with
-the same main text count once towards a template, so a much-copied article isn't mistaken for one. Other columns are
-ignored, and an empty table gives an empty result.
+Null or empty HTML gives an empty text. Pages without a host have no template. Every row gives one row. Copies of a page
+count once towards a template, so a much-copied article isn't mistaken for one, and an article element that is mostly
+the same on all of a host's pages stays whole. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from foliopost.llm.article import Page
 from foliopost.llm.columns import or_empty, url_host
-from foliopost.llm.markup import child_role
 from foliopost.llm.page_templates import Support, Template, deduce_templates
 from foliopost.llm.words import limit_batches, slices
 from foliopost.operators.hot_keys import spread_join
@@ -58,7 +57,7 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for cells in (batch[part] for batch in batches for part in slices(batch)):
             parsed = (Page(cell.as_py(), Template()) for cell in cells)
-            yield pa.array([(child_role(0, page.main_text()), page.tokens()) for page in parsed], _PAGE_TOKENS)
+            yield pa.array([(page.identity(), page.tokens()) for page in parsed], _PAGE_TOKENS)
 
     tokenized = pages.select("host", tokenize("html").alias("parsed")).select("host", "parsed.*")
     distinct = tokenized.groupBy("host", "page").agg(F.max("tokens").alias("tokens"))

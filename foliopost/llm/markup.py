@@ -58,6 +58,10 @@ class Block:
     link_chars: int
     position: int
 
+    @property
+    def prose_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
 
 def scan(page: str) -> Iterator[tuple[bool, str, str, str]]:
     """Tags as (is an end tag, name, attributes, "") and text as (False, "", "", text), without comments and code."""
