@@ -70,12 +70,16 @@ class Features(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """A fitted machine. Row f of ``parameters`` holds feature f's weight and then its factors."""
+    """A fitted machine. Row f of ``parameters`` holds feature f's weight and then its factors.
+
+    ``saw_both`` says that there were good and bad examples. Without, its scores can't tell the two apart.
+    """
 
     training: Training
     n_examples: int
     bias: float
     parameters: np.ndarray
+    saw_both: bool = False
 
     def forward(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
         """Each row's probability of being good, and its sums of weights and of factors."""
@@ -169,8 +173,9 @@ def _descend(features: Features, labels: np.ndarray, order: np.ndarray, training
     shape = (training.n_features, 1 + training.rank)
     if not len(labels):
         return QualityModel(training, 0, 0.0, np.zeros(shape, np.float32))
-    prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    model = QualityModel(training, len(labels), prior, random.normal(0, 0.01, shape).astype(np.float32))
+    n_bad, n_good = np.bincount(labels, minlength=2).tolist()
+    prior, parameters = float(np.log((n_good + 1) / (n_bad + 1))), random.normal(0, 0.01, shape).astype(np.float32)
+    model = QualityModel(training, len(labels), prior, parameters, saw_both=min(n_bad, n_good) > 0)
     history = np.ones(shape, np.float32)
     for _ in range(max(_MIN_STEPS, training.epochs * len(labels) // _STEP_ROWS)):
         rows = random.choice(order, min(_STEP_ROWS, len(order)), replace=False).astype(np.intp)
