@@ -19,9 +19,9 @@ from foliopost.sinks.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. With no labelled one to learn from, it rejects none."""
+    """The documents that the quality classifier accepts. Unless it has good and bad examples, it rejects none."""
     model = quality_model(docs, read_quality_labels(spark, sf_dir))
-    return docs.where(quality_score(docs, model) >= MIN_QUALITY) if model.n_examples else docs
+    return docs.where(quality_score(docs, model) >= MIN_QUALITY) if model.saw_both else docs
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
