@@ -53,6 +53,12 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, unlabelled):
         assert table.column_names == docs.columns and set(tuples(table, "epoch", "kept", "row")) == {("own",) * 3}
 
 
+def test_bad_examples_alone_don_t_empty_the_corpus(spark, tmp_path):
+    spark.range(1).selectExpr("id AS doc_id", "0 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = corpus(spark, [(n, " ".join(prose(random.Random(n), 60))) for n in range(3)])
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 3
+
+
 def test_an_empty_corpus_stays_empty(spark, unlabelled):
     corpus(spark, []).write.parquet(f"{unlabelled}/documents.parquet")
     assert corpus_pipeline.run(spark, unlabelled).count() == 0
