@@ -22,7 +22,7 @@ from foliopost.functions.text import ColumnOrName
 from foliopost.llm.piece_model import PieceModel, Segmenter
 from foliopost.llm.words import limit_batches, slices
 
-_MAX_REMEMBERED_CHARS = 3 << 20
+_MAX_REMEMBERED_BYTES = 2 << 20
 
 
 class PieceCodec:
@@ -70,20 +70,19 @@ class PieceCodec:
 
 def _encode(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Slices of the texts, each with its ids."""
-    segmenter, breaks, known, known_chars = Segmenter(model), _breaks(model), {}, 0
+    segmenter, breaks = Segmenter(model), _breaks(model)
+    known, spellings = pa.array([], pa.string()), pa.array([], pa.binary())
     for texts in (batch[part] for batch in batches for part in slices(batch)):
-        if known_chars > _MAX_REMEMBERED_CHARS:
-            known, known_chars = {}, 0
+        while known.nbytes > _MAX_REMEMBERED_BYTES:
+            # Words are known in the order of their first use, so the frequent ones stay.
+            known, spellings = known[: len(known) // 2], spellings[: len(known) // 2]
         lists = _marked_words(texts, breaks)
-        words = lists.values.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        spellings = np.fromiter(map(known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(~spellings.astype(bool))
-        new = new[pc.sort_indices(words.dictionary.take(new))]
-        spellings[new] = np.fromiter(segmenter.segment(distinct[new]), object, len(new))
-        known.update(zip(distinct[new], spellings[new]))
-        known_chars += sum(map(len, distinct[new]))
-        spelled = pa.array(spellings.tolist(), pa.binary()).take(words.indices)
+        words = pa.concat_arrays([known, lists.values]).dictionary_encode()
+        new = words.dictionary[len(known) :]
+        order = pc.sort_indices(new)
+        found = pa.array(segmenter.segment(new.take(order).to_numpy(zero_copy_only=False)), pa.binary())
+        spellings = pa.concat_arrays([spellings, found.take(pc.sort_indices(order))])
+        known, spelled = words.dictionary, spellings.take(words.indices[len(known) :])
         offsets, ids = (np.frombuffer(buffer, np.int32) for buffer in spelled.buffers()[1:])
         yield texts, pa.ListArray.from_arrays(offsets[lists.offsets] // 4, ids, mask=texts.is_null())
 

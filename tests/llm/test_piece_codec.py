@@ -6,13 +6,15 @@ from array import array
 from itertools import product
 from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from foliopost.llm.piece_codec import _encode
 from foliopost.llm.piece_model import PieceModel, Segmenter, load_piece_model
 from foliopost.llm.queries import PIECE_MODEL_FILE, encoded_documents, piece_codec
-from tests.llm.corpus import ODD_ROWS, documents, sample_rows
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from tests.support import tuples
 
 
@@ -41,6 +43,15 @@ def test_awkward_texts_get_the_library_s_ids_and_come_back_exactly(spark, model_
         assert decoded == text and ids == (None if text is None else library.encode(text))
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 500, 1 << 20])
+def test_ids_don_t_depend_on_which_words_a_task_remembers(model_file, monkeypatch, remembered_bytes):
+    monkeypatch.setattr("foliopost.llm.piece_codec._MAX_REMEMBERED_BYTES", remembered_bytes)
+    rng, library = random.Random(12), SentencePieceProcessor(model_file=model_file)
+    texts = [" ".join(prose(rng, n_words, "abcé")) for n_words in (0, 200, 1, 200, 0, 200)] * 2
+    encoded = _encode((pa.array([text]) for text in texts), load_piece_model(model_file))
+    assert [ids[0].as_py() for _, ids in encoded] == library.encode(texts)
+
+
 def test_a_literal_word_mark_survives_and_invalid_input_is_replaced(spark):
     codec, mark = piece_codec(spark), "a\N{LOWER ONE EIGHTH BLOCK}b"
     texts = [F.lit(mark), F.unhex(F.lit("61FF")).cast("string")]
