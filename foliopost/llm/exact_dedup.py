@@ -2,7 +2,7 @@
 
 Texts are equal if they are identical once A to Z are in lower case. Each step looks only at the groups that the one
 before left with several members. So the first two shuffle a dozen bytes a document, and only the texts that survive
-both are folded and hashed in full, or ever shuffled.
+both are folded and hashed in full. Marking copies moves no text, and dropping them shuffles only the survivors.
 
 A null text equals the empty one. Repeated rows all count as members, and a null id is smaller than any other. An empty
 table gives an empty result.
@@ -26,13 +26,14 @@ def text_digest(text: ColumnOrName) -> Column:
 
 
 def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add or replace ``keep_id``, the largest id among a row's equals, ``group_size`` and ``kept``.
+    """Each row without its text, and with ``keep_id``, the largest id among its equals, ``group_size`` and ``kept``.
 
-    ``kept`` says that the row has that id, so repeated rows are all marked alike.
+    These replace columns of the same names. ``kept`` says that the row has that id, so repeated rows are marked alike.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
     digest = spare_name(docs, "digest")
     unique, survivors = _refine(docs, text_col, digest)
+    unique, survivors = unique.drop(text_col), Scratch(docs.sparkSession).keep(survivors.drop(text_col))
     groups = survivors.groupBy(digest).agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")})
     marked = alone.unionByName(spread_join(survivors, groups, [digest]).drop(digest))
@@ -55,8 +56,7 @@ def _refine(docs: DataFrame, text_col: str, digest: str) -> tuple[DataFrame, Dat
     probes = scratch.keep(docs.select(length.alias("length"), prefix.alias("prefix")))
     same_length = spread_join(probes, _repeated(probes, "length"), ["length"], "left_semi")
     survives = build_sieve(scratch.keep(_repeated(same_length, "length", "prefix")))(length, prefix)
-    survivors = docs.where(survives).withColumn(digest, F.unhex(text_digest(text_col)))
-    return docs.where(~survives), scratch.keep(survivors)
+    return docs.where(~survives), docs.where(survives).withColumn(digest, F.unhex(text_digest(text_col)))
 
 
 def _repeated(rows: DataFrame, *keys: str) -> DataFrame:

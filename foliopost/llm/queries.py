@@ -48,8 +48,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact copies, the one of them that stays and the digest of their text."""
-    marked = mark_exact_copies(read_documents(spark, data_dir).select("doc_id", "text"))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", text_digest("text").alias("text_sha256"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", text_digest("text").alias("text_sha256"))
+    return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ def test_the_query_gives_what_its_sql_states_without_python(spark, samples):
 
 def test_every_row_is_marked_and_keeps_its_other_columns(spark):
     marked = mark_exact_copies(documents(spark, ROWS))
+    assert "text" not in marked.columns
     expected = [(doc_id, KEPT[folded(text)], len(GROUPS[folded(text)])) for doc_id, text in ROWS]
     assert Counter(tuples(marked, "doc_id", "keep_id", "group_size", "kept", "digest", "_tag")) == Counter(
         (*row, row[0] == row[1], "own", "own") for row in expected
