@@ -1,5 +1,6 @@
 """URL rules and the spreading of blocks to aliases. All hosts are made up."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -50,6 +51,22 @@ def test_a_block_reaches_every_alias_through_chains_cycles_and_uncrawled_urls(sp
     assert judged(spark, [*urls, "no url"], [("bad.test", "/", "block")], links) == expected
 
 
+def test_a_graph_contracted_on_the_cluster_gives_the_verdicts_of_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr("foliopost.operators.components.LAST_STEP_EDGES", 0)
+    rng, own = random.Random(13), {"bad": "block", "good": "allow", "other": None}
+    hosts = rng.choices(list(own), [8, 1, 60], k=300)
+    by_rule = {f"http://{host}.test/{number}": own[host] for number, host in enumerate(hosts)}
+    urls = list(by_rule)
+    links = [(url, urls[0]) for url in urls[:100]] + [tuple(rng.sample(urls[100:], 2)) for _ in range(90)]
+    aliases = {url: {url} for url in urls}
+    for source, target in links:
+        aliases.update(dict.fromkeys(both := aliases[source] | aliases[target], both))
+    inherited = {url: min(filter(None, map(by_rule.get, aliases[url])), default="allow") for url in urls}
+    result = judged(spark, urls, [("bad.test", "/", "block"), ("good.test", "/", "allow")], links)
+    assert [verdict for verdict, *_ in result] == [by_rule[url] or inherited[url] for url in urls]
+    assert ("block", None, "bad.test/") in result
+
+
 def test_an_explicit_allow_takes_precedence(spark):
     rules = [("Bad.test", None, "block"), ("good.test", "/", "allow"), ("good.test", "/", "block")]
     rules += [(None, "/", "block"), ("other.test", "/", None)]
