@@ -46,10 +46,10 @@ class Page:
             sums[self._holders[block.element]] += block.prose_chars
 
     def identity(self) -> int:
-        """A hash that copies of a page share: of its article elements' prose, or of all its prose if they have none."""
-        prose = [block for block in self._slots if block.prose_chars]
-        marked = [block for block in prose if self._articles[block.element]]
-        return child_role(0, " ".join(block.text for block in marked or prose))
+        """A hash that copies of a page share: of the article element around its largest slot, else of all its prose."""
+        article = self._articles[max(self._held, key=self._weight, default=self.elements[0])]
+        own = (block for block in self._slots if article in (None, self._articles[block.element]))
+        return child_role(0, " ".join(block.text for block in own if block.prose_chars))
 
     def tokens(self) -> list[tuple]:
         """A row for each of the page's tokens, as ``deduce_templates`` takes them."""
