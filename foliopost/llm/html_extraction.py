@@ -47,8 +47,11 @@ def extract_main_text(
     limit_batches(pages.sparkSession)
     markup = F.make_valid_utf8(or_empty(html_col))
     hosted = pages.select(id_col, url_col, url_host(url_col), markup).toDF("id", "url", "host", "html")
-    matched = spread_join(hosted, deduce_templates(_page_tokens(hosted.where("host != ''")), support), ["host"], "left")
-    text = F.arrow_udf(_main_texts, "string")("host", "html", "template")
+    hosted = hosted.withColumn("digest", F.xxhash64("html"))
+    layouts, templates = deduce_templates(_page_tokens(hosted.where("host != ''")), support)
+    laid_out = spread_join(hosted, layouts, ["host", "digest"], "left")
+    matched = spread_join(laid_out, templates, ["host", "layout"], "left")
+    text = F.arrow_udf(_main_texts, "string")("host", "layout", "html", "template")
     return matched.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
 
 
@@ -59,22 +62,20 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
             parsed = (Page(cell.as_py(), Template()) for cell in cells)
             yield pa.array([(page.identity(), page.tokens()) for page in parsed], _PAGE_TOKENS)
 
-    tokenized = pages.select("host", tokenize("html").alias("parsed")).select("host", "parsed.*")
-    distinct = tokenized.groupBy("host", "page").agg(F.max("tokens").alias("tokens"))
-    return distinct.select("host", "page", F.inline("tokens"))
+    return pages.select("host", "digest", tokenize("html").alias("parsed")).select("host", "digest", "parsed.*")
 
 
-def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _main_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     known = {}
 
-    def main_text(host: str, markup: str, tokens: pa.ListScalar) -> str:
-        if host not in known:
+    def main_text(layout: tuple[str, int], markup: str, tokens: pa.ListScalar) -> str:
+        if layout not in known:
             if len(known) >= _MAX_REMEMBERED_TEMPLATES:
                 known.clear()
-            known[host] = Template(tokens.as_py() or ())
-        return Page(markup, known[host]).main_text()
+            known[layout] = Template(tokens.as_py() or ())
+        return Page(markup, known[layout]).main_text()
 
-    for hosts, cells, templates in batches:
+    for hosts, layouts, cells, templates in batches:
         for part in slices(cells):
-            texts = map(main_text, hosts[part].to_pylist(), cells[part].to_pylist(), templates[part])
-            yield pa.array(texts, pa.string())
+            keys = zip(hosts[part].to_pylist(), layouts[part].to_pylist())
+            yield pa.array(map(main_text, keys, cells[part].to_pylist(), templates[part]), pa.string())

@@ -7,6 +7,9 @@ parts, so no host's pages ever meet in one task.
 
 A class is kept if it is frequent and holds markup; text that merely recurs forms classes without any. Each token names
 the element it lies in, which nests the classes into a template. What pages hold besides are the template's slots.
+
+A page's *layout* is the set of its host's template tokens that it has. Each layout gets a row with just those tokens,
+so no row outgrows a page, however many classes the host has.
 """
 
 from collections import defaultdict
@@ -23,22 +26,22 @@ from foliopost.sinks.scratch import Scratch
 
 @dataclass(frozen=True)
 class Support:
-    """A class is frequent if at least ``pages`` different pages have it, and at least ``share`` of its host's.
-
-    So a template has at most 1 / ``share`` times as many tokens as an average page.
-    """
+    """A class is frequent if at least ``pages`` different pages have it, however many others their host has."""
 
     pages: int = 4
-    share: float = 0.02
 
 
-def deduce_templates(tokens: DataFrame, support: Support) -> DataFrame:
-    """``host`` and its ``template``, an array of the tokens of its classes, for the hosts that have any.
+def deduce_templates(pages: DataFrame, support: Support) -> tuple[DataFrame, DataFrame]:
+    """The ``layout`` of each ``host`` and ``digest`` that has one, and the ``template`` of each host and layout.
 
-    ``tokens`` has a row per ``host``, ``page`` and ``token``, with the token of its ``parent`` element, null for the
-    root, ``is_text``, its ``count``, its first ``position`` and the ``chars`` of prose that it holds.
+    ``pages`` has a ``host``, a ``digest`` of the markup, a hash ``page`` that copies share, and ``tokens``. Each has
+    its ``token``, that of its ``parent`` element, null for the root, ``is_text``, its ``count``, its first ``position``
+    and the ``chars`` of prose that it holds.
     """
-    scratch = Scratch(tokens.sparkSession)
+    scratch = Scratch(pages.sparkSession)
+    pages = scratch.keep(pages)
+    distinct = pages.groupBy("host", "page").agg(F.max("tokens").alias("tokens"))
+    tokens = distinct.select("host", "page", F.inline("tokens"))
     vectors = tokens.groupBy("host", "token", "parent", "is_text").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
         F.count("*").alias("n_pages"),
@@ -50,23 +53,32 @@ def deduce_templates(tokens: DataFrame, support: Support) -> DataFrame:
     owners = F.when(~F.col("is_text"), F.col("token")).otherwise(F.col("parent"))
     vectors = scratch.keep(vectors.withColumn("owner", owners))
     texts = vectors.where("is_text").groupBy("host", "owner").agg((F.count("*") / F.sum("n_pages")).alias("novelty"))
-    hosts = vectors.where("parent IS NULL").select("host", F.col("n_pages").alias("host_pages"))
-    frequent = spread_join(vectors.where(F.col("n_pages") >= support.pages), hosts, ["host"])
-    frequent = frequent.where(F.col("n_pages") >= support.share * F.col("host_pages"))
-    once = F.col("n_uses") == F.col("n_pages")
-    entry = F.struct("position", "token", "parent", "is_text", "vector", once.alias("once"), "chars", "novelty")
-    classes = (
-        frequent.join(texts, ["host", "owner"], "left")
-        .groupBy("host", "vector")
-        .agg(F.collect_list(entry).alias("tokens"), F.every("is_text").alias("only_text"))
-        .where("NOT only_text")
+    frequent = vectors.where(F.col("n_pages") >= support.pages)
+    classes = frequent.groupBy("host", "vector").agg(F.count("*").alias("size"), F.every("is_text").alias("only_text"))
+    members = spread_join(frequent, classes.where("NOT only_text"), ["host", "vector"])
+    once = (F.col("n_uses") == F.col("n_pages")).alias("once")
+    entry = F.struct("position", "token", "parent", "vector", "size", once, "chars", "novelty")
+    members = spread_join(members, texts, ["host", "owner"], "left")
+    entries = scratch.keep(members.select("host", "token", entry.alias("entry")))
+    uses = pages.select("host", "digest", F.explode("tokens.token").alias("token"))
+    layouts = scratch.keep(
+        spread_join(uses, entries, ["host", "token"], "left_semi")
+        .groupBy("host", "digest")
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+        .withColumn("layout", F.xxhash64("tokens"))
     )
-    in_page_order = F.sort_array(F.flatten(F.collect_list("tokens")))
-    return scratch.keep(classes.groupBy("host").agg(in_page_order.alias("template")))
+    return layouts.drop("tokens"), scratch.keep(_layout_templates(layouts, entries))
+
+
+def _layout_templates(layouts: DataFrame, entries: DataFrame) -> DataFrame:
+    distinct = layouts.select("host", "layout", "tokens").distinct()
+    tokens = distinct.select("host", "layout", F.explode("tokens").alias("token"))
+    in_page_order = F.sort_array(F.collect_list("entry")).alias("template")
+    return spread_join(tokens, entries, ["host", "token"]).groupBy("host", "layout").agg(in_page_order)
 
 
 class Template:
-    """One host's classes, nested, for matching its pages inside a task."""
+    """One layout's classes, nested, for matching its pages inside a task."""
 
     def __init__(self, tokens: Iterable[Mapping] = ()) -> None:
         self.tokens = {entry["token"]: entry for entry in tokens}
@@ -86,7 +98,7 @@ class Template:
         matched, pending = set(), list(self._nested[None])
         while pending:
             members = self._members[vector := pending.pop()]
-            if all(token in positions for token in members):
+            if sum(token in positions for token in members) == self.tokens[members[0]]["size"]:
                 pending += self._nested[vector]
                 matched.update(*(pair for pair in pairwise(members) if positions[pair[0]] < positions[pair[1]]))
         return matched
