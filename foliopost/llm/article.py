@@ -1,7 +1,8 @@
 """Choosing the slot of one page that holds its article, for code that runs inside tasks."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 from foliopost.llm.markup import Block, Element, child_role, parse_page
 from foliopost.llm.page_templates import Template
@@ -21,8 +22,6 @@ _PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 
 _QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category|overflow)[-_]\S+")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A slot is filled from a pool, like a rotating advert, if no more than this share of its texts are different.
-_POOL_NOVELTY = 0.1
 _HINT_BONUS = 3
 
 
@@ -36,6 +35,11 @@ class Page:
         self._positions = {element.role: element.position for element in reversed(self.elements)}
         self._positions.update((self._roles[block], block.position) for block in reversed(self.blocks))
         self._matched = template.match(self._positions)
+        self._n_pages = {
+            block: entry["n_pages"]
+            for block, role in self._roles.items()
+            if (entry := (template.tokens if role in self._matched else template.pooled).get(role))
+        }
         self._measure()
         self._classify()
         prose = [block for block in self.blocks if block.element not in self._furniture]
@@ -53,12 +57,14 @@ class Page:
 
     def tokens(self) -> list[tuple]:
         """A row for each of the page's tokens, as ``deduce_templates`` takes them."""
-        chars = Counter()
+        chars = Counter({element.role: 0 for element in self.elements})
         for element, held in self._held.items():
             chars[element.role] += held
+        for block in self._slots:
+            chars[self._roles[block]] += block.prose_chars
         uses = Counter((element.role, element.parent and element.parent.role, False) for element in self.elements)
         uses.update((role, block.element.role, True) for block, role in self._roles.items())
-        return [(*token, count, self._positions[token[0]], chars[token[0]]) for token, count in uses.items()]
+        return [(*token, count, self._positions[token[0]], chars.get(token[0])) for token, count in uses.items()]
 
     def main_text(self) -> str:
         """The remaining blocks of the article's slot, joined by spaces."""
@@ -119,27 +125,77 @@ class Page:
         return not (is_frame and prose > 0.7 * page_prose)
 
     def _template_text(self, prose: list[Block]) -> set[Block]:
-        """The blocks that the template accounts for.
-
-        If they are most of an article element, on this page and on an average one, the host's pages are versions of one
-        article, and its paragraphs are no part of the template.
-        """
+        """The blocks that the template or a pool accounts for, except those that recur because an article does."""
         fixed = {block for block in prose if not self._is_slot(block)}
-        shared, own, usual = Counter(), Counter(), Counter()
+        if not fixed:
+            return fixed
+        parts = defaultdict(list)
         for block in prose:
-            own[self._articles[block.element]] += block.prose_chars
-            shared[self._articles[block.element]] += block.prose_chars * (block in fixed)
-        for article, role in {(self._articles[block.element], self._holders[block.element].role) for block in prose}:
-            usual[article] += self._template.tokens.get(role, {}).get("chars", 0)
-        versions = {article for article in own if article and 2 * shared[article] > max(own[article], usual[article])}
-        return {one for one in fixed if one.element.tag in _WRAPPERS or self._articles[one.element] not in versions}
+            parts[self._part(block)].append(block)
+        copied = self._copied_text(parts, fixed)
+        for part, blocks in parts.items():
+            if self._is_one_article(part, blocks, fixed):
+                # Where some pages have other articles, what all pages share outside the copied slots is template.
+                slots = {block.element.role for block in blocks if block in copied}
+                is_mixed = slots and not self._has_fixed_headline(blocks)
+                copied |= self._together([one for one in blocks if not is_mixed or one.element.role in slots])
+        return fixed - copied
+
+    def _is_one_article(self, part: Element, blocks: list[Block], fixed: set[Block]) -> bool:
+        """Whether fixed text is most of an article, on this page and on an average one, so pages are its versions."""
+        usual = sum(self._known(role, "chars") for role in {self._holders[block.element].role for block in blocks})
+        is_article = part.tag == "article" or self._has_fixed_headline(blocks) and _words(part) & _ARTICLE_NAMES
+        return bool(is_article) and 2 * _prose_chars(fixed.intersection(blocks)) > max(_prose_chars(blocks), usual)
+
+    def _has_fixed_headline(self, blocks: list[Block]) -> bool:
+        return any(block.element.tag == "h1" and self._roles[block] in self._matched for block in blocks)
+
+    def _copied_text(self, parts: dict[Element, list[Block]], fixed: set[Block]) -> set[Block]:
+        """The pooled paragraphs of the article and, if it is mostly shared with some pages, what else comes with it."""
+        if not (paragraph := self._find_paragraph(parts, fixed)):
+            return set()
+        part, slot = self._part(paragraph), paragraph.element.role
+        shared = [block for block in parts[part] if 0 < self._n_pages.get(block, 0) < self._known(part.role, "n_pages")]
+        copied = {one for one in parts[part] if one.element.role == slot and self._roles[one] not in self._matched}
+        paragraphs = {block for block in shared if block.element.role == slot}
+        if paragraphs and 2 * _prose_chars(shared) > _prose_chars(parts[part]):
+            copied |= paragraphs | self._together(shared)
+        return copied
+
+    def _find_paragraph(self, parts: dict[Element, list[Block]], fixed: set[Block]) -> Block | None:
+        """A block of the slot with most prose on an average page, among those that vary and may be the article's.
+
+        A part may be the article if markup hints at that or it has text of its own. If the page would be left with a
+        headline only, so may any run of paragraphs.
+        """
+        own = {part for part, blocks in parts.items() for one in blocks if one not in fixed and _is_body_text(one)}
+        weights = {}
+        for part, blocks in parts.items():
+            bonus = self._bonus(part)
+            if bonus > 1 or part in own or not own and len(blocks) > 1:
+                for block in blocks:
+                    if block.prose_chars and self._n_pages.get(block, 0) < self._known(block.element.role, "n_pages"):
+                        weights[block] = bonus * self._known(block.element.role, "slot_chars")
+        return max(weights, key=weights.get, default=None)
+
+    def _together(self, blocks: list[Block]) -> set[Block]:
+        """The shared blocks of a copied article. A wrapper's text on half or twice as many pages is an insert."""
+        shared = [block for block in blocks if block in self._n_pages]
+        copies = self._n_pages.get(max(shared, key=lambda block: block.prose_chars, default=None))
+        inserts = (one for one in shared if not copies / 2 < self._n_pages[one] < copies * 2)
+        return set(shared) - {block for block in inserts if block.element.tag in _WRAPPERS}
+
+    def _part(self, block: Block) -> Element:
+        return self._articles[block.element] or self._holders[block.element]
+
+    def _known(self, role: int, figure: str) -> float:
+        return self._template.tokens.get(role, {}).get(figure, 0)
 
     def _is_slot(self, block: Block) -> bool:
         if self._roles[block] in self._matched:
             return False
-        known = self._template.tokens.get(block.element.role)
-        is_pooled = known and known["novelty"] is not None and known["novelty"] <= _POOL_NOVELTY
-        return not (is_pooled and (block.element.tag in _WRAPPERS or block.element.tag == "p" and known["once"]))
+        tag, is_pooled = block.element.tag, block in self._n_pages
+        return not (is_pooled and (tag in _WRAPPERS or tag == "p" and self._known(block.element.role, "once")))
 
     def _is_link_list(self, element: Element) -> bool:
         return self._link_chars[element] > 0.8 * self._chars[element] and element.tag in ("div", "section", "ul", "ol")
@@ -149,8 +205,11 @@ class Page:
         known = self._template.tokens.get(element.role)
         is_known = known and known["once"] and known["chars"]
         chars = known["chars"] - self._set_aside[element] if is_known else self._held[element]
+        return chars * self._bonus(element)
+
+    def _bonus(self, element: Element) -> int:
         named = self._articles[element] or element.tag == "main" or _words(element) & _ARTICLE_NAMES
-        return chars * _HINT_BONUS ** (bool(named) + (element in self._headed and element.parent is not None))
+        return _HINT_BONUS ** (bool(named) + (element in self._headed and element.parent is not None))
 
     def _article_parts(self, best: Element) -> list[Element]:
         """The elements of the article whose largest slot this is. Sites split one around adverts and into sections."""
@@ -165,5 +224,13 @@ class Page:
         return [best, *continued, *(one for one in siblings if is_framed and one.tag in _PROSE)]
 
 
+def _prose_chars(blocks: Iterable[Block]) -> int:
+    return sum(block.prose_chars for block in blocks)
+
+
+def _is_body_text(block: Block) -> bool:
+    return block.prose_chars > 0 and block.element.tag != "h1"
+
+
 def _words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_PARTS.findall(_QUALIFIED.sub("", element.names))}

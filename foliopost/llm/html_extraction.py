@@ -2,7 +2,8 @@
 
 The pages are read twice: once for the tokens from which ``page_templates`` deduces the templates, and once to match
 each page against that of its host. What the template always says is dropped, and so is what markup names as a menu,
-advert, comment or the like. The latter alone serves for hosts with too few pages to have a template.
+advert, comment or the like. The latter alone serves for hosts with too few pages to have a template. A text that
+recurs in a slot with few different texts goes as a rotating advert, unless it belongs to the article of near copies.
 
 Null or empty HTML gives an empty text. Pages without a host have no template. Every row gives one row. Copies of a page
 count once towards a template, so a much-copied article isn't mistaken for one, and an article element that is mostly
@@ -21,6 +22,7 @@ from foliopost.llm.columns import or_empty, url_host
 from foliopost.llm.page_templates import Support, Template, deduce_templates
 from foliopost.llm.words import limit_batches, slices
 from foliopost.operators.hot_keys import spread_join
+from foliopost.operators.sieve import sieved_join
 
 _MAX_REMEMBERED_TEMPLATES = 256
 _TOKEN = pa.struct(
@@ -47,11 +49,11 @@ def extract_main_text(
     limit_batches(pages.sparkSession)
     markup = F.make_valid_utf8(or_empty(html_col))
     hosted = pages.select(id_col, url_col, url_host(url_col), markup).toDF("id", "url", "host", "html")
-    hosted = hosted.withColumn("digest", F.xxhash64("html"))
-    layouts, templates = deduce_templates(_page_tokens(hosted.where("host != ''")), support)
-    laid_out = spread_join(hosted, layouts, ["host", "digest"], "left")
-    matched = spread_join(laid_out, templates, ["host", "layout"], "left")
-    text = F.arrow_udf(_main_texts, "string")("host", "layout", "html", "template")
+    hosted = hosted.withColumn("source", F.concat_ws(" ", "host", F.xxhash64("html")))
+    common, rare = deduce_templates(_page_tokens(hosted.where("host != ''")), support)
+    # Pages repeat each other's rare tokens, so their table is far larger in memory than on disk and isn't broadcast.
+    matched = spread_join(sieved_join(hosted, rare.hint("merge"), "source", "left"), common, ["host"], "left")
+    text = F.arrow_udf(_main_texts, "string")("host", "html", "common", "rare")
     return matched.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
 
 
@@ -62,20 +64,20 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
             parsed = (Page(cell.as_py(), Template()) for cell in cells)
             yield pa.array([(page.identity(), page.tokens()) for page in parsed], _PAGE_TOKENS)
 
-    return pages.select("host", "digest", tokenize("html").alias("parsed")).select("host", "digest", "parsed.*")
+    return pages.select("host", "source", tokenize("html").alias("parsed")).select("host", "source", "parsed.*")
 
 
-def _main_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     known = {}
 
-    def main_text(layout: tuple[str, int], markup: str, tokens: pa.ListScalar) -> str:
-        if layout not in known:
+    def main_text(host: str, markup: str, common: pa.ListScalar, rare: pa.ListScalar) -> str:
+        if host not in known:
             if len(known) >= _MAX_REMEMBERED_TEMPLATES:
                 known.clear()
-            known[layout] = Template(tokens.as_py() or ())
-        return Page(markup, known[layout]).main_text()
+            known[host] = Template(common.as_py() or ())
+        return Page(markup, known[host].extended(rare.as_py() or ())).main_text()
 
-    for hosts, layouts, cells, templates in batches:
+    for hosts, cells, common, rare in batches:
         for part in slices(cells):
-            keys = zip(hosts[part].to_pylist(), layouts[part].to_pylist())
-            yield pa.array(map(main_text, keys, cells[part].to_pylist(), templates[part]), pa.string())
+            texts = map(main_text, hosts[part].to_pylist(), cells[part].to_pylist(), common[part], rare[part])
+            yield pa.array(texts, pa.string())

@@ -8,12 +8,12 @@ parts, so no host's pages ever meet in one task.
 A class is kept if it is frequent and holds markup; text that merely recurs forms classes without any. Each token names
 the element it lies in, which nests the classes into a template. What pages hold besides are the template's slots.
 
-A page's *layout* is the set of its host's template tokens that it has. Each layout gets a row with just those tokens,
-so no row outgrows a page, however many classes the host has.
+Tokens that are common on a host make up one row for all its pages. Rarer ones are listed for each page that has them,
+so rows stay small however many layouts a host has, and no class is left out.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from foliopost.operators.hot_keys import spread_join
 from foliopost.sinks.scratch import Scratch
 
+# A slot draws on a pool, like a rotating advert, if no more than this share of its texts are different.
+_POOL_NOVELTY = 0.1
+# Tokens on this share of a host's pages go into its row, which thus has at most 50 times those of an average page.
+_COMMON_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class Support:
@@ -32,11 +37,13 @@ class Support:
 
 
 def deduce_templates(pages: DataFrame, support: Support) -> tuple[DataFrame, DataFrame]:
-    """The ``layout`` of each ``host`` and ``digest`` that has one, and the ``template`` of each host and layout.
+    """The ``common`` tokens of each ``host``'s template, and the ``rare`` ones of each ``source`` that has any.
+
+    ``pages`` has a ``host``, a key ``source`` for host and markup, a hash ``page`` that copies share, and ``tokens``.
+    Each has its ``token``, that of its ``parent`` element, null for the root, ``is_text``, its ``count``, its first
+    ``position`` and the ``chars`` of prose that it holds, null for a text that the markup rules out.
 
-    ``pages`` has a ``host``, a ``digest`` of the markup, a hash ``page`` that copies share, and ``tokens``. Each has
-    its ``token``, that of its ``parent`` element, null for the root, ``is_text``, its ``count``, its first ``position``
-    and the ``chars`` of prose that it holds.
+    Texts that recur in a slot with a pool are listed as well, without a ``vector``.
     """
     scratch = Scratch(pages.sparkSession)
     pages = scratch.keep(pages)
@@ -52,36 +59,37 @@ def deduce_templates(pages: DataFrame, support: Support) -> tuple[DataFrame, Dat
     # An element's own row is joined by a summary of the texts in it, which shows whether they come from a small pool.
     owners = F.when(~F.col("is_text"), F.col("token")).otherwise(F.col("parent"))
     vectors = scratch.keep(vectors.withColumn("owner", owners))
-    texts = vectors.where("is_text").groupBy("host", "owner").agg((F.count("*") / F.sum("n_pages")).alias("novelty"))
+    novelty, slot_total = F.count("*") / F.sum("n_pages"), F.sum(F.col("chars") * F.col("n_pages"))
+    texts = vectors.where("is_text")
+    slots = scratch.keep(texts.groupBy("host", "owner").agg(novelty.alias("novelty"), slot_total.alias("slot_total")))
     frequent = vectors.where(F.col("n_pages") >= support.pages)
-    classes = frequent.groupBy("host", "vector").agg(F.count("*").alias("size"), F.every("is_text").alias("only_text"))
+    classes = frequent.groupBy("host", "vector").agg(F.every("is_text").alias("only_text"))
     members = spread_join(frequent, classes.where("NOT only_text"), ["host", "vector"])
     once = (F.col("n_uses") == F.col("n_pages")).alias("once")
-    entry = F.struct("position", "token", "parent", "vector", "size", once, "chars", "novelty")
-    members = spread_join(members, texts, ["host", "owner"], "left")
-    entries = scratch.keep(members.select("host", "token", entry.alias("entry")))
-    uses = pages.select("host", "digest", F.explode("tokens.token").alias("token"))
-    layouts = scratch.keep(
-        spread_join(uses, entries, ["host", "token"], "left_semi")
-        .groupBy("host", "digest")
-        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-        .withColumn("layout", F.xxhash64("tokens"))
+    slot_chars = (F.zeroifnull("slot_total") / F.col("n_pages")).alias("slot_chars")
+    members = spread_join(members, slots, ["host", "owner"], "left").select(
+        "host", "position", "token", "parent", "vector", "n_pages", once, "chars", slot_chars
     )
-    return layouts.drop("tokens"), scratch.keep(_layout_templates(layouts, entries))
-
-
-def _layout_templates(layouts: DataFrame, entries: DataFrame) -> DataFrame:
-    distinct = layouts.select("host", "layout", "tokens").distinct()
-    tokens = distinct.select("host", "layout", F.explode("tokens").alias("token"))
-    in_page_order = F.sort_array(F.collect_list("entry")).alias("template")
-    return spread_join(tokens, entries, ["host", "token"]).groupBy("host", "layout").agg(in_page_order)
+    pools = slots.where(F.col("novelty") <= _POOL_NOVELTY)
+    pooled = spread_join(texts.where("n_pages > 1 AND chars IS NOT NULL"), pools, ["host", "owner"], "left_semi")
+    known = members.unionByName(pooled.select("host", "token", "n_pages"), allowMissingColumns=True)
+    hosts = vectors.where("parent IS NULL").select("host", F.col("n_pages").alias("host_pages"))
+    entry = F.struct(*known.drop("host").columns).alias("entry")
+    is_common = (F.col("n_pages") >= _COMMON_SHARE * F.col("host_pages")).alias("is_common")
+    entries = scratch.keep(spread_join(known, hosts, ["host"]).select("host", "token", entry, is_common))
+    in_page_order = F.sort_array(F.collect_set("entry"))
+    common = entries.where("is_common").groupBy("host").agg(in_page_order.alias("common"))
+    uses = pages.select("host", "source", F.explode("tokens.token").alias("token"))
+    rare = spread_join(uses, entries.where("NOT is_common"), ["host", "token"])
+    return scratch.keep(common), scratch.keep(rare.groupBy("source").agg(in_page_order.alias("rare")))
 
 
 class Template:
-    """One layout's classes, nested, for matching its pages inside a task."""
+    """One host's classes, nested, and on how many pages each pooled text is, for matching its pages inside a task."""
 
-    def __init__(self, tokens: Iterable[Mapping] = ()) -> None:
-        self.tokens = {entry["token"]: entry for entry in tokens}
+    def __init__(self, tokens: Sequence[Mapping] = ()) -> None:
+        self.tokens = {entry["token"]: entry for entry in tokens if entry["vector"] is not None}
+        self.pooled = {entry["token"]: entry for entry in tokens if entry["vector"] is None}
         self._members, self._nested = defaultdict(list), defaultdict(list)
         for token, entry in self.tokens.items():
             self._members[entry["vector"]].append(token)
@@ -89,6 +97,10 @@ class Template:
             around = self.tokens.get(self.tokens[first]["parent"])
             self._nested[around and around["vector"]].append(vector)
 
+    def extended(self, tokens: Sequence[Mapping]) -> "Template":
+        """This template with further classes and pooled texts."""
+        return Template([*self.tokens.values(), *self.pooled.values(), *tokens]) if tokens else self
+
     def match(self, positions: Mapping[int, int]) -> set[int]:
         """The tokens of a page that the template accounts for, given where the page first has each of its tokens.
 
@@ -98,7 +110,7 @@ class Template:
         matched, pending = set(), list(self._nested[None])
         while pending:
             members = self._members[vector := pending.pop()]
-            if sum(token in positions for token in members) == self.tokens[members[0]]["size"]:
+            if all(token in positions for token in members):
                 pending += self._nested[vector]
                 matched.update(*(pair for pair in pairwise(members) if positions[pair[0]] < positions[pair[1]]))
         return matched
