@@ -92,9 +92,17 @@ def deliver(
 
     Receipts are stored after each wave of about ``wave_size`` messages, so a restart repeats at most one wave. Mail
     can't be taken back: a message whose receipt was lost with its task goes out again, under the same Message-ID.
+
+    Waves and ``connections`` apply to servers only. A pickup folder is filled from all partitions in one job, which a
+    restart repeats as a whole, under the same file names.
     """
     settled = receipts.read().where(F.col("status") != "deferred")
     pending = mail.join(settled, "message_id", "left_anti").select(*_ENVELOPE)
+    hand_over = partial(_hand_over, relay)
+    if isinstance(relay, PickupFolder):
+        if not pending.isEmpty():
+            receipts.write(pending.mapInArrow(hand_over, RECEIPT), receipts.next_batch())
+        return
     waves = -(-pending.count() // wave_size)
     if not waves:
         return
@@ -102,7 +110,7 @@ def deliver(
         pending = scratch.keep(pending.withColumn("wave", F.pmod(F.xxhash64("message_id"), F.lit(waves))), "wave")
         for wave in range(waves):
             share = pending.where(F.col("wave") == wave).repartition(connections, "message_id")
-            receipts.write(share.mapInArrow(partial(_hand_over, relay), RECEIPT), receipts.next_batch())
+            receipts.write(share.mapInArrow(hand_over, RECEIPT), receipts.next_batch())
 
 
 def _hand_over(relay: Relay, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pytest
 
 from foliopost.plans.confirmations.mail import mail_spool_export, outbox_delivery
 from foliopost.sinks.batches import KeyedTable
-from foliopost.sinks.relay import RECEIPT, SmtpRelay, deliver
+from foliopost.sinks.relay import RECEIPT, PickupFolder, SmtpRelay, deliver
 from tests.awkward import awkward_tables
 from tests.rows import TEMPLATE_ROWS, client, purchase, sip
 from tests.support import Stop, failing_write, query, stored, tuples, write_tables
@@ -62,6 +62,17 @@ def test_every_item_that_the_ledger_lacks_is_handed_over_exactly_once(spark, tmp
     assert all(file.stat().st_mtime_ns == time for file, time in written.items())
 
 
+def test_a_pickup_folder_is_filled_from_all_partitions_at_once(spark, tmp_path):
+    envelope = "string(id) message_id", "'desk@example.com' sender", "'to@example.com' to_address", "'text' mime_text"
+    mail = spark.range(60, numPartitions=12).selectExpr(*envelope)
+    receipts = KeyedTable(spark, str(tmp_path / "receipts"), RECEIPT, ["message_id"])
+    for _ in range(2):
+        deliver(mail, PickupFolder((tmp_path / "pickup").as_uri()), receipts, connections=2, wave_size=30)
+    assert receipts.batches() == [0] and len(list((tmp_path / "receipts").rglob("*.parquet"))) == 12
+    assert tuples(receipts.read(), "status") == [("accepted",)] * 60
+    assert {file.name for file in (tmp_path / "pickup").iterdir()} == {f"{number}.eml" for number in range(60)}
+
+
 def test_a_dropped_connection_keeps_the_receipts_so_far(spark, tmp_path):
     log = tmp_path / "accepted"
 
