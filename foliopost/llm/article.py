@@ -129,9 +129,7 @@ class Page:
         fixed = {block for block in prose if not self._is_slot(block)}
         if not fixed:
             return fixed
-        parts = defaultdict(list)
-        for block in prose:
-            parts[self._part(block)].append(block)
+        parts = self._parts(prose)
         copied = self._copied_text(parts, fixed)
         for part, blocks in parts.items():
             if self._is_one_article(part, blocks, fixed):
@@ -154,7 +152,7 @@ class Page:
         """The pooled paragraphs of the article and, if it is mostly shared with some pages, what else comes with it."""
         if not (paragraph := self._find_paragraph(parts, fixed)):
             return set()
-        part, slot = self._part(paragraph), paragraph.element.role
+        part, slot = next(part for part in parts if paragraph in parts[part]), paragraph.element.role
         shared = [block for block in parts[part] if 0 < self._n_pages.get(block, 0) < self._known(part.role, "n_pages")]
         copied = {one for one in parts[part] if one.element.role == slot and self._roles[one] not in self._matched}
         paragraphs = {block for block in shared if block.element.role == slot}
@@ -185,8 +183,17 @@ class Page:
         inserts = (one for one in shared if not copies / 2 < self._n_pages[one] < copies * 2)
         return set(shared) - {block for block in inserts if block.element.tag in _WRAPPERS}
 
-    def _part(self, block: Block) -> Element:
-        return self._articles[block.element] or self._holders[block.element]
+    def _parts(self, prose: list[Block]) -> dict[Element, list[Block]]:
+        """The blocks by article element, else by wrapper. A run of like wrappers counts for the one around it."""
+        n_alike = Counter(element.role for element in self.elements)
+        n_filled = Counter(element.role for element in {block.element for block in prose})
+        around, parts = {}, defaultdict(list)
+        for element in self.elements:
+            around[element] = around[element.parent] if n_alike[element.role] > 1 else self._holders[element]
+        for block in prose:
+            in_run = self._holders[block.element] is block.element and n_filled[block.element.role] > 1
+            parts[self._articles[block.element] or (around if in_run else self._holders)[block.element]].append(block)
+        return parts
 
     def _known(self, role: int, figure: str) -> float:
         return self._template.tokens.get(role, {}).get(figure, 0)
