@@ -6,7 +6,11 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A Python task holds several copies of a batch outside the heap, and with long texts each would reach the default.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from foliopost.folders import escape_glob, locate
-from foliopost.session import session_defaults
+from foliopost.session import SMALL_BATCHES, session_defaults
 
 # Nothing goes back to a step once it is stored, so its shuffle files needn't wait for the next garbage collection.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -51,7 +51,7 @@ class Scratch:
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once and return them as read from disk, without their lineage."""
         path = f"{self._folder}/{uuid4().hex}"
-        with session_defaults(self._spark, _DROP_SHUFFLE_FILES):
+        with session_defaults(self._spark, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
             rows.write.parquet(path, partitionBy=list(partition_by))
         self._file_system.deleteOnExit(self._location)
         return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
