@@ -40,9 +40,13 @@ def limit_batches(spark: SparkSession) -> None:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, so that working memory doesn't depend on the Arrow batch size."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    return runs_of(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def runs_of(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to about ``size``."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=-1)).tolist()
+    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
 def split_words(texts: pa.Array) -> Words:
