@@ -18,14 +18,18 @@ from foliopost.llm.piece_model import load_piece_model
 from foliopost.llm.quality_classifier import QualityModel, Training, fit_quality_model, quality_score
 from foliopost.llm.quality_rules import apply_quality_rules
 from foliopost.llm.secret_scan import BASE_DETECTORS, DETECTORS, scan_secrets
+from foliopost.llm.sequence_packing import cut_documents, pack_pieces
 from foliopost.llm.tables import read_documents, read_pages, read_quality_labels
+from foliopost.llm.token_alignment import align_tokens, count_pairs
 from foliopost.llm.url_filters import declared_links, filter_urls
+from foliopost.llm.vocabularies import ByteBpe, SentencePieces
 from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.sieve import sieved_join
 from foliopost.sinks.scratch import Scratch
 
 MIN_QUALITY = 0.7
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_MODEL_FILE = "byte_bpe_50k.json"
 # The crawl's URL policy, as host, path and verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -123,15 +127,36 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score", "threshold")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    vocabulary = ByteBpe(spark, tokenizer_file(BYTE_MODEL_FILE), read_special=True)
+    pieces = cut_documents(read_documents(spark, data_dir), vocabulary)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    a, b = ByteBpe(spark, tokenizer_file(BYTE_MODEL_FILE)), SentencePieces(spark, tokenizer_file(PIECE_MODEL_FILE))
+    alignment = align_tokens("text", a, b, ["sizes", "pairs", "notation"])
+    aligned = read_documents(spark, data_dir).select("doc_id", alignment.alias("found")).select("doc_id", "found.*")
+    digest = F.when(F.col("notation") != "", F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    scored = count_pairs(aligned.select("doc_id", "sizes", "pairs", digest)).documents
+    return scored.select("doc_id", "sizes.*", "n_best", "count_sum", "groups_sha256")
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The classifier as used in production. It never sees a quarter of the labels, which remain for measuring it."""
     return fit_quality_model(docs, labels.where(~_held_out()), Training(metadata=("n_chars",)))
 
 
 def piece_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> PieceCodec:
-    """The tokenizer as used in production, from a folder on the submitting machine; by default ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
-    return PieceCodec(spark, load_piece_model(path))
+    """The tokenizer as used in production."""
+    return PieceCodec(spark, load_piece_model(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)))
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary in a folder on the submitting machine; by default ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out() -> Column:
