@@ -6,55 +6,69 @@ writer at a time.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from foliopost.folders import MARK_SUCCESS, escape_glob, is_written, written_folders
+from foliopost.folders import MARK_SUCCESS, escape_glob, written_folders
+from foliopost.operators.hot_keys import position_block
 from foliopost.operators.joins import cohort_rows
 from foliopost.sinks.scratch import Scratch
 
 
+def number_bucket(number: str, n_buckets: int = 64) -> Column:
+    """A bucket that neighbouring numbers share, so that a batch of recent ones touches few."""
+    return F.pmod(position_block(number), F.lit(n_buckets))
+
+
 class BatchTable:
-    """A table to which batches are appended."""
+    """A table to which batches are appended.
+
+    ``bucket`` is a never-null expression of key columns with few values, such as a week or a ``number_bucket``. With
+    it, each batch is partitioned by that value, and a lookup reads only the partitions that its rows fall in.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, bucket: Column | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._partitions = {} if bucket is None else {"bucket": bucket.cast("string")}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in order."""
         numbers = sorted(int(name.removeprefix("batch=")) for name in written_folders(self.spark, self.path))
         return [number for number in numbers if before is None or number < before]
 
-    def has(self, batch: int) -> bool:
-        """Whether this batch is finished."""
-        return is_written(self.spark, f"{self.path}/batch={batch}")
-
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch and return it as read back."""
-        folder = f"{self.path}/batch={batch}"
-        rows.select(*self.schema.names).write.options(**MARK_SUCCESS).parquet(folder, mode="overwrite")
-        return self.spark.read.schema(self.schema).parquet(escape_glob(folder))
+        rows = rows.select(*self.schema.names).withColumns(self._partitions)
+        writer = rows.write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
+        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite", partitionBy=list(self._partitions))
+        return self._scan([batch]).select(*self.schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it stood before some batch."""
-        return self._scan(self.batches(before)).drop("batch")
+        rows = self._scan(batches := self.batches(before))
+        return (self._current(rows) if len(batches) > 1 else rows).select(*self.schema.names)
 
     def lookup(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The stored rows whose keys occur in ``rows``. If those are few, the table is filtered as it is read."""
-        return cohort_rows(self.read(before), rows, keys)
+        """The rows of ``read`` whose keys occur in ``rows``."""
+        stored = self._scan(batches := self.batches(before))
+        if batches and self._partitions:
+            touched = rows.select(self._partitions["bucket"]).distinct().collect()
+            stored = stored.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
+        return self._current(cohort_rows(stored, rows, keys)).select(*self.schema.names)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
+        schema = StructType([*self.schema, *StructType.fromDDL("batch long, bucket string")])
         if not batches:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
@@ -62,85 +76,18 @@ class BatchTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
-class LookupTable(BatchTable):
-    """A table in which every batch looks up earlier rows, without having to read its whole history.
-
-    Each ``FAN_IN`` batches are compacted into one folder under ``<path>_compacted``, each ``FAN_IN`` of those again,
-    and so on. So a row is rewritten, and a read opens folders, only logarithmically often. With ``sort_by``, a date or
-    whole-number column, files are sorted by it and a lookup on it reads only the row groups and pages that it touches.
-    """
-
-    FAN_IN = 8
-    LOOKUP_RANGES = 64
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, sort_by: str | None = None) -> None:
-        super().__init__(spark, path, schema)
-        self.sort_by = sort_by
-        self._compacted = BatchTable(spark, f"{path}_compacted", self.schema)
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store one batch and return it as read back."""
-        stored = super().write(self._sorted(rows), batch)
-        if (span := self._span(batch)) > 1:
-            together = self._scan([batch]).unionByName(self._history(batch, since=batch + 1 - span))
-            self._compacted.write(self._sorted(self._current(together)), batch)
-        return stored
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or the table as it stood before some batch."""
-        before = self.next_batch() if before is None else before
-        rows = self._history(before)
-        return self._current(rows) if before > 1 else rows.drop("batch")
-
-    def lookup(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows of ``read`` whose keys occur in ``rows``."""
-        before = self.next_batch() if before is None else before
-        history = self._history(before)
-        if before and self.sort_by in keys:
-            history = history.where(self._touched_ranges(rows))
-        return self._current(cohort_rows(history, rows, keys))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("batch")
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
-
-    def _span(self, batch: int) -> int:
-        """How many batches, up to this one, are compacted when it is written."""
-        span = 1
-        while (batch + 1) % (span * self.FAN_IN) == 0:
-            span *= self.FAN_IN
-        return span
-
-    def _history(self, before: int, since: int = 0) -> DataFrame:
-        batch, single, compacted = before - 1, [], []
-        while batch >= since:
-            if self._span(batch) > 1 and self._compacted.has(batch):
-                compacted.append(batch)
-                batch -= self._span(batch)
-            else:
-                single += [batch] * self.has(batch)
-                batch -= 1
-        return self._scan(single).unionByName(self._compacted._scan(compacted))
-
-    def _touched_ranges(self, rows: DataFrame) -> Column:
-        """A filter that can reach the scan and holds for all of the rows' values of ``sort_by``."""
-        value = F.col(self.sort_by)
-        number = (F.unix_date(value) if self.schema[self.sort_by].dataType == DateType() else value).cast("double")
-        low, high = rows.agg(F.min(number), F.max(number)).first()
-        slot = F.width_bucket(number, F.lit(low), F.lit(high), self.LOOKUP_RANGES)
-        ranges = rows.groupBy(slot).agg(F.min(value), F.max(value)).collect()
-        return reduce(or_, (value.between(first, last) for _, first, last in ranges), F.lit(False))
-
-
-class KeyedTable(LookupTable):
+class KeyedTable(BatchTable):
     """A table in which a batch's rows replace all earlier rows with the same keys. Look rows up only by those."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], sort_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        bucket: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, sort_by)
+        super().__init__(spark, path, schema, bucket)
         self.keys = list(keys)
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -154,4 +101,4 @@ class KeyedTable(LookupTable):
 
     def _current(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank", "batch")
+        return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)

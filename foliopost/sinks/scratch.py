@@ -3,6 +3,9 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from foliopost.session import SMALL_BATCHES, session_defaults
 # Nothing goes back to a step once it is stored, so its shuffle files needn't wait for the next garbage collection.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_enclosing_step: ContextVar[ExitStack | None] = ContextVar("enclosing_step", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
@@ -40,13 +45,16 @@ class Scratch:
     """A new folder of working tables. Unlike a checkpoint, such a table tells Spark its size and can be read in part.
 
     As a context manager it removes the folder at the end, which suits jobs whose results are written elsewhere by
-    then. Otherwise the folder lasts as long as the application, as a returned DataFrame may still read from it.
+    then. Otherwise a returned DataFrame may still read from it, so it lasts until the end of an enclosing
+    ``tidy_step`` or else of the application.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
         self._file_system, self._location = locate(spark, self._folder)
+        if step := _enclosing_step.get():
+            step.push(self)
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once and return them as read from disk, without their lineage."""
@@ -64,6 +72,14 @@ class Scratch:
         self._file_system.delete(self._location, True)
 
 
+@contextmanager
+def tidy_step() -> Iterator[None]:
+    """Remove, at the end of a block, all working tables of the operators that it called. Store its result elsewhere."""
+    with ExitStack() as step:
+        step.callback(_enclosing_step.reset, _enclosing_step.set(step))
+        yield
+
+
 def _temporary_folder() -> str:
     """A new local folder that goes, with the client data in it, when this process ends."""
     folder = tempfile.mkdtemp(prefix="foliopost-")

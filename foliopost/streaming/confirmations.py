@@ -10,7 +10,7 @@ from foliopost.operators.joins import CLIENT, current_contacts, join_clients, wi
 from foliopost.operators.messages import ITEM_FIELDS, MESSAGE, digest_sizes, mail_items, message_kind
 from foliopost.operators.selection import LEDGER_ITEM, due_ever, last_row
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.batches import BatchTable, KeyedTable, LookupTable
+from foliopost.sinks.batches import BatchTable, KeyedTable, number_bucket
 from foliopost.sinks.outbox import PAGE_ITEMS, batch_outbox, listed_items
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.feed import read_feed
@@ -46,7 +46,7 @@ def stream_incremental_outbox(
     """
     out = f"{out or new_folder(spark, 'stream')}/incremental_outbox"
     book, templates = read_feed(spark, data_dir, run, stream_table), read_templates(spark, data_dir)
-    confirmed = LookupTable(spark, f"{out}/confirmed", _CONFIRMED, sort_by="ref_no")
+    confirmed = BatchTable(spark, f"{out}/confirmed", _CONFIRMED, number_bucket("ref_no"))
 
     def store(due: DataFrame, batch: int) -> None:
         with Scratch(spark) as scratch:
@@ -75,8 +75,8 @@ def stream_weekly_digests(
     book, keys = read_feed(spark, data_dir, run, stream_table), ["week_start", *MESSAGE]
     due = with_code(due_ever(book, run)).withColumn("week_start", week_start("event_date"))
     arrivals = due.select(*_CLIENT_WEEK, "row_pos")
-    stored = LookupTable(spark, f"{out}/rows", arrivals.schema, sort_by="week_start")
-    digests = KeyedTable(spark, f"{out}/digests", _DIGESTS, _CLIENT_WEEK, sort_by="week_start")
+    stored = BatchTable(spark, f"{out}/rows", arrivals.schema, F.col("week_start"))
+    digests = KeyedTable(spark, f"{out}/digests", _DIGESTS, _CLIENT_WEEK, F.col("week_start"))
 
     def store(rows: DataFrame, batch: int) -> None:
         new = stored.write(rows, batch)
@@ -100,8 +100,8 @@ def stream_overdue_confirmations(
     out = f"{out or new_folder(spark, 'stream')}/overdue"
     due = due_ever(read_feed(spark, data_dir, run, stream_table), run)
     waiting = due.select(*LEDGER_ITEM, "row_pos", (F.col("received_at") + days(run.days)).alias("deadline"))
-    sends = LookupTable(spark, f"{out}/sends", _SENDS, sort_by="ref_no")
-    alerts = KeyedTable(spark, f"{out}/alerts", _UNANSWERED, [*LEDGER_ITEM, "row_pos"], sort_by="ref_no")
+    sends = BatchTable(spark, f"{out}/sends", _SENDS, number_bucket("ref_no"))
+    alerts = KeyedTable(spark, f"{out}/alerts", _UNANSWERED, [*LEDGER_ITEM, "row_pos"], number_bucket("ref_no"))
     span_days = 2 * run.days
 
     def store(events: DataFrame, batch: int) -> None:

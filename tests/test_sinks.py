@@ -7,9 +7,9 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from foliopost.sinks.batches import BatchTable, KeyedTable, LookupTable
-from foliopost.sinks.scratch import Scratch, shared_folder
-from tests.support import final_plan, tuples
+from foliopost.sinks.batches import BatchTable, KeyedTable, number_bucket
+from foliopost.sinks.scratch import Scratch, shared_folder, tidy_step
+from tests.support import tuples
 
 SCHEMA = "key string, value long"
 
@@ -25,26 +25,25 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     assert tuples(table.read(before=1)) == [("a", 1)]
 
 
-def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(LookupTable, "FAN_IN", 3)
+def test_upserts_replace_whole_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     for batch, rows in enumerate([[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5), ("c", 6)], [("b", 7)]]):
         table.write(spark.createDataFrame(rows, SCHEMA), batch)
     assert sorted(tuples(table.read())) == [("a", 4), ("b", 7), ("c", 5), ("c", 6)]
     assert sorted(tuples(table.read(before=2))) == [("a", 4), ("b", 3)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
-def test_a_lookup_opens_few_folders_and_asks_the_scan_only_for_its_ranges(many_tasks, tmp_path, monkeypatch):
-    monkeypatch.setattr(LookupTable, "FAN_IN", 2)
-    table = LookupTable(many_tasks, str(tmp_path / "table"), "id long", sort_by="id")
+def test_a_lookup_opens_only_the_buckets_that_it_touches(many_tasks, tmp_path):
+    table = BatchTable(many_tasks, str(tmp_path / "table"), "id long", number_bucket("id"))
     for batch in (0, 1, 2, 3, 3, 4, 5):
-        assert table.write(many_tasks.range(100 * batch, 100 * batch + 100), batch).count() == 100
-    assert sorted(tuples(table.read())) == [(number,) for number in range(600)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=5"}
-    found = table.lookup(many_tasks.createDataFrame([(7,), (550,), (551,), (900,)], "id long"), ["id"], before=6)
-    assert sorted(tuples(found)) == [(7,), (550,), (551,)]
-    assert "And(GreaterThanOrEqual(id,550),LessThanOrEqual(id,551))" in final_plan(found)
+        assert table.write(many_tasks.range(100_000 * batch, 100_000 * (batch + 1), 1000), batch).count() == 100
+    assert table.write(many_tasks.range(0), 6).count() == 0
+    assert sorted(tuples(table.read())) == [(number,) for number in range(0, 600_000, 1000)]
+    # The files of all other buckets are spoilt, so opening one would fail.
+    for file in tmp_path.glob("table/*/bucket=[1-79]/*.parquet"):
+        file.write_bytes(b"PAR1")
+    wanted = many_tasks.createDataFrame([(7000,), (550_000,), (551_000,), (900_000,)], "id long")
+    assert sorted(tuples(table.lookup(wanted, ["id"], before=6))) == [(7000,), (550_000,), (551_000,)]
 
 
 def test_working_tables_lie_in_the_shared_folder_and_are_tidied_away(spark):
@@ -55,6 +54,16 @@ def test_working_tables_lie_in_the_shared_folder_and_are_tidied_away(spark):
     assert shared.exists() and not file.exists()
 
 
+def test_a_tidy_step_removes_its_own_working_tables_and_no_others(spark):
+    def new_file():
+        return Path(urlsplit(Scratch(spark).keep(spark.range(3)).inputFiles()[0]).path)
+
+    before = new_file()
+    with tidy_step():
+        inside = new_file()
+    assert [file.exists() for file in (before, inside, new_file())] == [True, False, True]
+
+
 def test_a_stored_step_leaves_no_shuffle_files(spark):
     def shuffle_files():
         folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
