@@ -8,9 +8,11 @@ from decimal import Decimal
 from email.utils import parseaddr
 
 from foliopost.jobs import Job, all_jobs
+from foliopost.plans.downloads.files import decode_folder
 from foliopost.plans.weekly.job import weekly_run_from_folder
 from foliopost.plans.weekly.outputs import spool_outbox
-from foliopost.run import DEFAULT_RUN, Run
+from foliopost.plans.weekly.receipts import deliver_spool
+from foliopost.run import DEFAULT_RUN, GROUPINGS, Run
 from foliopost.session import build_session
 from foliopost.sinks.outbox import PAGE_ITEMS
 from foliopost.sinks.relay import CONNECTIONS, SmtpRelay
@@ -23,6 +25,12 @@ _INPUTS = {
     "landing": "landing folder of exports",
     "run_folder": "output folder of an earlier run",
 }
+# The jobs that make a weekly run from downloaded reports, and those that only file the feed's messages.
+_WEEKLY_JOBS = (
+    *("weekly_run", "weekly_run_from_folder", "weekly_run_resume"),
+    *("reports_to_spool", "reports_to_receipts", "merged_report_sheets"),
+)
+_FEED_OUTBOX_JOBS = ("outbox_write", "outbox_rerun", "mail_spool_export")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             getattr(args, "max_items", None),
             date_formats=tuple(args.date_formats),
             purchase_types=tuple(args.purchase_types),
-            spreadsheets=getattr(args, "spreadsheets", False),
+            **{name: getattr(args, name) for name in ("spreadsheets", "stored_workbooks", "group_by") if name in args},
         )
     options |= {name: getattr(args, name) for name in ("formats", "page_items", "connections") if name in takes}
     if "templates" in takes:
@@ -56,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="foliopost", description="Investor confirmations for fund distributors.")
     commands = parser.add_subparsers(required=True, metavar="<job>")
-    for job in (weekly_run_from_folder, spool_outbox, *all_jobs().values()):
+    for job in (weekly_run_from_folder, decode_folder, spool_outbox, deliver_spool, *all_jobs().values()):
         summary = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(job.__name__, help=summary.splitlines()[0], description=summary), job)
     return parser
@@ -74,19 +82,25 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         usual = DEFAULT_RUN if takes["run"].default is inspect.Parameter.empty else takes["run"].default
         command.add_argument("--date-formats", nargs="+", default=usual.date_formats, help="default: %(default)s")
         command.add_argument("--purchase-types", nargs="+", default=usual.purchase_types, help="default: %(default)s")
+        if job.__name__ in _WEEKLY_JOBS + _FEED_OUTBOX_JOBS:
+            command.add_argument("--group-by", choices=GROUPINGS, default=usual.group_by, help="default: %(default)s")
+        if job.__name__ in _WEEKLY_JOBS:
+            command.add_argument("--spreadsheets", action="store_true", help="also write every report column as text")
+        if job.__name__ in _WEEKLY_JOBS and "data_dir" in takes:
+            switch = {"action": argparse.BooleanOptionalAction, "default": usual.stored_workbooks}
+            command.add_argument("--stored-workbooks", **switch, help="also read workbook_files (default: %(default)s)")
     if "page_items" in takes:
         command.add_argument("--page-items", type=int, default=PAGE_ITEMS, help="per message (default: %(default)s)")
     elif "run" in takes:
         command.add_argument("--max-items", type=int, help="continue longer digests in further messages")
     if "formats" in takes:
         command.add_argument("--formats", nargs="+", choices=ALL_FORMATS, default=takes["formats"].default)
-        command.add_argument("--spreadsheets", action="store_true", help="also write every report column as text")
     if "templates" in takes:
         wording = command.add_mutually_exclusive_group(required=True)
         wording.add_argument("--templates", help="folder that holds message_templates.parquet")
         wording.add_argument("--sender", help="'Name <address>', to use the built-in wording")
     if "relay" in takes:
-        command.add_argument("--smtp-host", help="send through this server instead of filling <output>/pickup")
+        command.add_argument("--smtp-host", help="send through this server; without it no connection is opened")
         command.add_argument("--connections", type=int, default=CONNECTIONS, help="at once (default: %(default)s)")
         command.add_argument("--smtp-port", type=int, default=SmtpRelay.port)
         command.add_argument("--smtp-user", help="its password is read from SMTP_PASSWORD on the executors")

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a write into this folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

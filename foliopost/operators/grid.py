@@ -18,9 +18,14 @@ from foliopost.operators.hot_keys import spread_join
 def describe_sheets(exports: DataFrame, grid: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add each export's ``header``, ``last_pos``, ``n_rows``, ``missing_headers`` and ``is_sound``.
 
-    An export is sound if its header row holds every required header. One without rows is kept, and is unsound.
+    An export is sound if its header row holds every required header. One without rows is kept, and is unsound. So is a
+    damaged workbook, whose ``error`` is taken over from the grid.
     """
-    extents = grid.groupBy("path").agg(F.max("row_pos").alias("last_pos"), F.count("*").alias("n_rows"))
+    if "error" in grid.columns:
+        exports = exports.join(grid.select("path", "error").dropna(), "path", "left")
+    else:
+        exports = exports.withColumn("error", F.lit(None).cast("string"))
+    extents = grid.groupBy("path").agg(F.max("row_pos").alias("last_pos"), F.count("row_pos").alias("n_rows"))
     headers = grid.where(F.col("row_pos").isin(*{layout.header_pos for layout in layouts})).select(
         "path", "row_pos", F.col("cells").alias("header")
     )

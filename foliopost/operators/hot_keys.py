@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foliopost.functions.text import ColumnOrName
 
 BLOCK_BITS = 16
+BROADCAST_KEYS = 1_000_000
 
 _BLOCK = ["_hash", "_block"]
 
@@ -38,6 +39,12 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.withColumn(name, tag).join(right.withColumn(name, tag), [name, *keys], how).drop(name)
 
 
+def narrowed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored list, which is broadcast if it is counted to be short."""
+    keys = listed.select(key)
+    return spread_join(rows, F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, [key], "left_semi")
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], block: Column, weight: Column
 ) -> DataFrame:
@@ -54,11 +61,19 @@ def running_total(
 
 
 def renumber_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "row_no", start: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str = "row_no",
+    start: int = 0,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Number each key's rows without gaps. ``order`` is ascending and ends in a whole-number position."""
+    """Number each key's rows without gaps. ``order`` is ascending and ends in a whole-number position.
+
+    Rows at the same position go by ``ties``.
+    """
     *leading, position = order
-    numbered = running_total(rows, keys, order, F.struct(*leading, position_block(position)), F.lit(1))
+    numbered = running_total(rows, keys, [*order, *ties], F.struct(*leading, position_block(position)), F.lit(1))
     return numbered.select(*rows.columns, (F.col("before") + start).alias(name))
 
 

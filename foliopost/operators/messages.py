@@ -24,6 +24,11 @@ MESSAGE_BY_NAME = ("account", "investor", "product")
 ITEM_FIELDS = ("scheme", "start_date", "amount_text")
 
 
+def message_keys(run: Run) -> Sequence[str]:
+    """The columns that all items of one message share under a run's grouping."""
+    return MESSAGE_BY_NAME if run.group_by == "name" else MESSAGE
+
+
 def message_kind() -> Column:
     """The kind of message for a digest's ``product`` and ``n_items``."""
     return (
@@ -38,9 +43,9 @@ def message_product() -> Column:
     return F.when(F.col("kind") == "lumpsum", "lumpsum").otherwise("sip")
 
 
-def message_id(*occasion: ColumnOrName) -> Column:
+def message_id(*occasion: ColumnOrName, keys: Sequence[str] = MESSAGE) -> Column:
     """An ID that is the same whenever the same message is made again for the same occasion, such as a run's date."""
-    return F.sha2(F.concat_ws(":", *INVESTOR, "kind", *occasion), 256)
+    return F.sha2(F.concat_ws(":", *(key for key in keys if key != "product"), "kind", *occasion), 256)
 
 
 def mail_items(clients: DataFrame, due: DataFrame) -> DataFrame:
@@ -167,6 +172,10 @@ def union_messages(*frames: DataFrame) -> DataFrame:
 
 
 def dispatch_order(messages: DataFrame) -> DataFrame:
-    """Add ``send_no`` from 1 per account: single SIPs, SIP digests, lump sums; longest first, then in list order."""
+    """Add ``send_no`` from 1 per account: single SIPs, SIP digests, lump sums; longest first, then in list order.
+
+    The pages of a long digest go out in the order of their ``part``.
+    """
+    ties = [name for name in ("part", "message_id") if name in messages.columns]
     order = [F.array_position(F.lit(list(KINDS)), F.col("kind")), -F.col("n_items"), "client_pos"]
-    return renumber_rows(messages, ["account"], order, name="send_no", start=1)
+    return renumber_rows(messages, ["account"], order, name="send_no", start=1, ties=ties)

@@ -11,7 +11,6 @@ from foliopost.sinks.scratch import Scratch
 
 BITS_PER_KEY = 64
 MAX_BYTES = 32 << 20
-BROADCAST_KEYS = 100_000
 
 # The size of the bitmaps that Spark's ``bitmap_construct_agg`` makes.
 _CHUNK_BITS = 1 << 15
@@ -56,10 +55,3 @@ def sieved_join(rows: DataFrame, listed: DataFrame, key: str, how: str = "inner"
     if how in ("inner", "left_semi"):
         return joined
     return rows.where(~may_match).unionByName(joined, allowMissingColumns=True)
-
-
-def narrowed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in a stored list. A list that is counted to be short is broadcast instead of sieved."""
-    if listed.count() <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(listed.select(key)), key, "left_semi")
-    return sieved_join(rows, listed.select(key), key, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliopost.folders import full_uri
 from foliopost.functions.text import is_well_formed_email
 from foliopost.operators.joins import INVESTOR
-from foliopost.operators.messages import distinct_items
+from foliopost.operators.messages import dispatch_order, distinct_items
 from foliopost.operators.selection import LEDGER_ITEM, due_in_run
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.batches import BatchTable, KeyedTable
@@ -58,7 +58,8 @@ def outbox_delivery(
     is_deliverable = is_well_formed_email("to_address")
     outbox.write(messages.where(is_deliverable), batch)
     relay = relay or PickupFolder(full_uri(spark, f"{out}/pickup"))
-    deliver(as_mail(outbox.read(), templates, run.as_of), relay, receipts, connections)
+    deliver(as_mail(dispatch_order(outbox.read()), templates, run.as_of), relay, receipts, connections)
     held = messages.where(~is_deliverable).withColumn("status", F.lit("bad_address"))
-    outcomes = outbox.read().join(receipts.read(), "message_id").unionByName(held, allowMissingColumns=True)
+    answered = outbox.read().join(receipts.read().drop("to_address"), "message_id")
+    outcomes = answered.unionByName(held, allowMissingColumns=True)
     return outcomes.select("message_id", *INVESTOR, "kind", "to_address", "ref_nos", "status", "reply")

@@ -1,4 +1,4 @@
-"""What lies in the download folders, judged by names and times alone."""
+"""What lies in the download folders: exports by their names and times, and the rows of workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from foliopost.functions import dates
 from foliopost.layouts import REPORTS, TRANSACTIONS
 from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.partitioned import read_back, write_table
+from foliopost.sinks.scratch import Scratch
 from foliopost.sources import catalog
-from foliopost.sources.landing import workbook_grid
+from foliopost.sources.landing import decode_workbooks, list_files
 from foliopost.sources.tables import read_table
+from foliopost.sources.workbooks import workbook_grid
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +46,18 @@ def window_bounds(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def stored_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled rows of the first sheet of every workbook that is stored as bytes; for a damaged one, its error."""
-    return workbook_grid(read_table(spark, data_dir, "workbook_files").where(F.col("path").endswith(".xls")))
+    books = read_table(spark, data_dir, "workbook_files").where(F.col("path").endswith(".xls"))
+    return workbook_grid(books, Scratch(spark))
+
+
+def decode_folder(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """Write the rows of every workbook in a landing folder to ``out/workbook_rows``, and return them as read back.
+
+    A damaged file stops no other. It gives no rows and is named, with its ``error``, in ``out/damaged_workbooks``.
+    """
+    with Scratch(spark) as scratch:
+        grid = decode_workbooks(landing, scratch.keep(list_files(spark, landing)), scratch)
+        write_table(grid.select("account", "path", "error").dropna(), f"{out}/damaged_workbooks", partition_by=())
+        rows = grid.where(F.isnull("error")).drop("error")
+        write_table(rows, f"{out}/workbook_rows", partition_by=())
+    return read_back(spark, f"{out}/workbook_rows", rows.schema)

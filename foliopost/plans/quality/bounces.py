@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliopost.functions.dates import moment
-from foliopost.functions.text import is_blank, is_filled, is_well_formed_email, mailbox
+from foliopost.functions.text import is_well_formed_email, mailbox
 from foliopost.operators.hot_keys import spread_join
 from foliopost.operators.joins import CLIENT, INVESTOR, current_contacts, with_code
 from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.answers import answers_until
 from foliopost.sinks.scratch import Scratch
 from foliopost.sources.feed import read_clients
 from foliopost.sources.tables import read_table
@@ -34,14 +34,7 @@ def undeliverable_clients(spark: SparkSession, data_dir: str, run: Run = REVIEW_
 
 def _troubled_mailboxes(answers: DataFrame, run: Run) -> DataFrame:
     """Each ``box`` whose last ``outcome`` isn't acceptance, with its first failure since it was last accepted."""
-    reply, outcome, order = F.col("reply"), F.col("outcome"), F.col("order")
-    taken = F.when(is_blank("bounce"), "accepted").otherwise("bounced")
-    declined = F.when(reply.startswith("5"), "refused").otherwise("deferred")
-    answers = answers.where(is_filled("address") & (F.col("valid_from") <= moment(run.as_of))).select(
-        mailbox("address").alias("box"),
-        F.struct("valid_from", "answer_id").alias("order"),
-        F.when(reply.startswith("2"), taken).otherwise(declined).alias("outcome"),
-    )
+    answers, outcome, order = answers_until(answers, run.as_of), F.col("outcome"), F.col("order")
     latest = answers.groupBy("box").agg(
         F.max_by(outcome, order).alias("latest"), F.max(F.when(outcome == "accepted", order)).alias("last_accepted")
     )

@@ -2,8 +2,8 @@
 
 A run writes these tables under its output folder, each below ``as_of_date=<day>``, and a rerun replaces only that day:
 
-- ``sheets``: the export chosen for each account and report, and what was found in it
-- ``skipped_accounts``: each absent or unsound report, for which its account was left out
+- ``sheets``: the export chosen for each account and report, what was found in it, and the run's settings
+- ``skipped_accounts``: each absent, damaged or unsound report, for which its account was left out
 - ``merged_sips`` and ``merged_lumpsums``: the week's rows beside their clients, purchases before the minimum
 - ``rejects``: rows that could not be used, with the reason
 - ``outbox``: the rendered confirmations
@@ -11,29 +11,22 @@ A run writes these tables under its output folder, each below ``as_of_date=<day>
 """
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliopost.book import Book
-from foliopost.folders import escape_glob, is_written
 from foliopost.operators.grid import describe_sheets
 from foliopost.operators.joins import has_contact, merged_lumpsums, merged_sips
 from foliopost.operators.merged_sheets import merged_sheets
-from foliopost.operators.messages import compose_messages
+from foliopost.operators.messages import compose_messages, message_keys
 from foliopost.operators.rejects import rejected_rows, unreachable_rows, unreadable_rows
 from foliopost.operators.selection import both_products
+from foliopost.plans.weekly.record import RunRecord
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.outbox import dated_outbox
-from foliopost.sinks.partitioned import (
-    date_folder,
-    export_dated,
-    read_back,
-    read_dated,
-    write_dated,
-    write_dated_tables,
-)
+from foliopost.sinks.outbox import OUTBOX, PAGED_OUTBOX, dated_outbox
+from foliopost.sinks.partitioned import export_dated, read_dated, write_dated_tables
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sinks.spreadsheet import write_sheets
 from foliopost.sources.catalog import ALL_FORMATS, WORKBOOKS, report_per_kind
@@ -51,9 +44,10 @@ def weekly_run(
     formats: Sequence[str] = WORKBOOKS,
 ) -> DataFrame:
     """Run the week for all accounts from their stored exports, and return the outbox as read back."""
+    out, archive = out or new_folder(spark, "weekly"), read_archive(spark, data_dir, run.stored_workbooks)
     with Scratch(spark) as scratch:
-        sheets, grid = read_archive(spark, data_dir).open_current(scratch, run.layouts, formats)
-        return run_sheets(sheets, grid, read_templates(spark, data_dir), run, out or new_folder(spark, "weekly"))
+        run_sheets(*archive.open_current(scratch, run.layouts, formats), read_templates(spark, data_dir), run, out)
+    return _stored_outbox(spark, run, out)
 
 
 def weekly_run_from_folder(
@@ -62,70 +56,58 @@ def weekly_run_from_folder(
     """Run the week from the files in ``landing/account=<account>/``. Only the chosen files are opened."""
     with Scratch(spark) as scratch:
         files = scratch.keep(list_files(spark, landing))
-        chosen = scratch.keep(report_per_kind(files, formats).drop("n_exports"))
-        grid = scratch.keep(read_exports(landing, files.join(chosen, "path", "left_semi")))
-        return run_sheets(describe_sheets(chosen, grid, run.layouts), grid, templates, run, out)
+        chosen = scratch.keep(report_per_kind(files, formats).join(files.select("path", "size"), "path", "left"))
+        grid = read_exports(landing, chosen, scratch)
+        run_sheets(describe_sheets(chosen.drop("n_exports", "size"), grid, run.layouts), grid, templates, run, out)
+    return _stored_outbox(spark, run, out)
 
 
 def weekly_run_rejects(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Write only the run's rejects, to review the reports before anything is sent, and return them as read back."""
     out = out or new_folder(spark, "weekly")
     with Scratch(spark) as scratch:
-        sheets, grid = read_archive(spark, data_dir).open_current(scratch, run.layouts)
+        sheets, grid = read_archive(spark, data_dir, run.stored_workbooks).open_current(scratch, run.layouts)
         book = book_of(scratch.keep(runnable_rows(check_accounts(sheets), grid, run), "report"), run.layouts)
         return export_dated(rejected_rows(book, run), f"{out}/rejects", run.day).drop("as_of_date")
 
 
-def run_sheets(sheets: DataFrame, grid: DataFrame, templates: Templates, run: Run, out: str) -> DataFrame:
-    """Write all of a run's tables from one described sheet per account and report, and return the outbox."""
-    spark = grid.sparkSession
-    checked = record_sheets(check_accounts(sheets), run, out)
-    with Scratch(spark) as scratch:
+def run_sheets(sheets: DataFrame, grid: DataFrame, templates: Templates | None, run: Run, out: str) -> None:
+    """Write all of a run's tables from one described sheet per account and report.
+
+    Without ``templates`` no mail is made, and the date's outbox stays, with the record of the run that made it.
+    """
+    record = RunRecord(grid.sparkSession, out, run.day)
+    with Scratch(grid.sparkSession) as scratch:
+        checked = record.start(check_accounts(sheets), run) if templates else scratch.keep(check_accounts(sheets))
+        record.name_skipped(checked)
         rows = scratch.keep(runnable_rows(checked, grid, run, keep=["cells"] * run.spreadsheets), "report")
-        tables = run_tables(book_of(rows, run.layouts), templates, run, scratch)
-        write_dated_tables(tables, out, run.day)
+        write_dated_tables(run_tables(book_of(rows, run.layouts), templates, run, scratch), out, run.day)
         if run.spreadsheets:
             write_spreadsheets(checked, rows, run, out)
-    return read_dated(spark, f"{out}/outbox", tables["outbox"].schema, run.day)
-
-
-def record_sheets(checked: DataFrame, run: Run, out: str) -> DataFrame:
-    """Store which exports a run uses, under a new ``run_id``, and which accounts it skips; return the former."""
-    checked = checked.withColumn("run_id", F.lit(uuid4().hex))
-    write_dated(checked, f"{out}/sheets", run.day, partition_by=())
-    stored = read_back(checked.sparkSession, date_folder(f"{out}/sheets", run.day), checked.schema)
-    record_skipped(stored, run, out)
-    return stored
-
+    if templates:
+        record.finish()
 
-def record_skipped(checked: DataFrame, run: Run, out: str) -> None:
-    """Store each absent or unsound report, for which a run leaves its account out."""
-    faults = checked.where(F.isnotnull("problem")).select("account", "report", "path", "problem", "missing_headers")
-    write_dated(faults, f"{out}/skipped_accounts", run.day, partition_by=())
 
-
-def recorded_sheets(spark: SparkSession, run: Run, out: str) -> DataFrame | None:
-    """The choice of exports that an earlier start on this date stored, if any did."""
-    folder = date_folder(f"{out}/sheets", run.day)
-    return spark.read.parquet(escape_glob(folder)) if is_written(spark, folder) else None
-
-
-def run_tables(book: Book, templates: Templates, run: Run, scratch: Scratch) -> dict[str, DataFrame]:
+def run_tables(book: Book, templates: Templates | None, run: Run, scratch: Scratch) -> dict[str, DataFrame]:
     """The tables that a run files by account, by name. The week's rows meet their clients once, for all of them."""
     sips, lumpsums = merged_sips(book, run), merged_lumpsums(book, run)
     stacked = sips.withColumn("is_sip", F.lit(True)).unionByName(lumpsums, allowMissingColumns=True)
     merged, is_sip = scratch.keep(stacked), F.isnotnull("is_sip")
     sips, lumpsums = merged.where(is_sip).select(*sips.columns), merged.where(~is_sip).select(*lumpsums.columns)
     items = both_products(sips, lumpsums.where(F.col("amount") >= run.minimum), ["client_pos", "investor", "email"])
-    return {
-        "outbox": dated_outbox(compose_messages(items.where(has_contact()), templates, max_items=run.max_items), run),
-        "merged_sips": sips,
-        "merged_lumpsums": lumpsums,
-        "rejects": unreadable_rows(book).unionByName(unreachable_rows(items)),
-    }
+    rejects = unreadable_rows(book).unionByName(unreachable_rows(items))
+    tables = {"merged_sips": sips, "merged_lumpsums": lumpsums, "rejects": rejects}
+    if not templates:
+        return tables
+    messages = compose_messages(items.where(has_contact()), templates, message_keys(run), run.max_items)
+    return {"outbox": dated_outbox(messages, run), **tables}
 
 
 def write_spreadsheets(checked: DataFrame, rows: DataFrame, run: Run, out: str) -> None:
     """Replace the run's date of ``out/spreadsheets``, from the ``runnable_rows`` with their ``cells``."""
     book = book_of(rows, run.layouts, keep=["cells"])
     write_sheets(merged_sheets(checked.where(F.isnull("account_problem")), book, run), f"{out}/spreadsheets", run.day)
+
+
+def _stored_outbox(spark: SparkSession, run: Run, out: str) -> DataFrame:
+    return read_dated(spark, f"{out}/outbox", StructType.fromDDL(PAGED_OUTBOX if run.max_items else OUTBOX), run.day)

@@ -3,17 +3,17 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from foliopost.operators.joins import INVESTOR
-from foliopost.plans.weekly.job import weekly_run
+from foliopost.plans.weekly.job import run_sheets, weekly_run
 from foliopost.run import DEFAULT_RUN, Run
-from foliopost.sinks.outbox import OUTBOX
-from foliopost.sinks.partitioned import date_folder, read_back
-from foliopost.sinks.scratch import new_folder
+from foliopost.sinks.outbox import PAGED_OUTBOX
+from foliopost.sinks.partitioned import date_folder, read_finished
+from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sinks.spool import write_spool
 from foliopost.sinks.spreadsheet import read_sheets
 from foliopost.sources.catalog import ALL_FORMATS
+from foliopost.sources.reports import read_archive
 
 
 def reports_to_spool(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
@@ -28,14 +28,16 @@ def spool_outbox(spark: SparkSession, run_folder: str, run: Run, out: str) -> Da
 
     Messages with a malformed address go to ``out/undeliverable``. Doing it again replaces that date and no other.
     """
-    outbox = read_back(spark, date_folder(f"{run_folder}/outbox", run.day), StructType.fromDDL(OUTBOX))
+    outbox = read_finished(spark, date_folder(f"{run_folder}/outbox", run.day), PAGED_OUTBOX)
     return write_spool(outbox, out, run.as_of)
 
 
 def merged_report_sheets(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:
-    """Run the week with spreadsheets, from the newest exports of either format, and return their lines as read back."""
-    out = out or new_folder(spark, "weekly")
-    weekly_run(spark, data_dir, replace(run, spreadsheets=True), out, ALL_FORMATS)
+    """Run the week with spreadsheets and without mail, from exports of either format, and read their lines back."""
+    out, archive = out or new_folder(spark, "weekly"), read_archive(spark, data_dir, run.stored_workbooks)
+    with Scratch(spark) as scratch:
+        sheets, grid = archive.open_current(scratch, run.layouts, ALL_FORMATS)
+        run_sheets(sheets, grid, None, replace(run, spreadsheets=True), out)
     return read_sheets(spark, f"{out}/spreadsheets", run.day)

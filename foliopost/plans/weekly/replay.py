@@ -24,7 +24,7 @@ def archive_replay(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, w
     visible = archive.files.withColumn("as_of", F.explode(times)).where(F.col("mtime") <= as_of)
     keys = ["as_of", "account"]
     chosen = scratch.keep(report_per_kind(visible, WORKBOOKS, keys))
-    grid = scratch.keep(archive.rows_of(chosen))
+    grid = scratch.keep(archive.rows_of(chosen, scratch))
     checked = scratch.keep(check_accounts(describe_sheets(chosen, grid, run.layouts), keys))
     rows = runnable_rows(checked, grid, run, keep=["as_of"])
     book = book_of(scratch.keep(rows, "report"), run.layouts, keep=["as_of"])

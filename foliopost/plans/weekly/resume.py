@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliopost.plans.weekly.job import record_sheets, record_skipped, recorded_sheets, run_tables, write_spreadsheets
+from foliopost.plans.weekly.job import run_tables, write_spreadsheets
+from foliopost.plans.weekly.record import RunRecord
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.batches import BatchTable
 from foliopost.sinks.partitioned import date_folder, read_dated, replace_partitions, side_by_side, write_dated_tables
@@ -19,8 +20,8 @@ from foliopost.templates import Templates
 
 def weekly_run_resume(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out: str | None = None) -> DataFrame:
     """Run the week in two sittings, stopping after half of the accounts, and report each account's outcome."""
-    out = out or new_folder(spark, "weekly")
-    start = partial(run_in_waves, read_archive(spark, data_dir), read_templates(spark, data_dir), run, out, waves=2)
+    out, archive = out or new_folder(spark, "weekly"), read_archive(spark, data_dir, run.stored_workbooks)
+    start = partial(run_in_waves, archive, read_templates(spark, data_dir), run, out, waves=2)
     start(stop_after=1)
     start()
     return account_outcomes(spark, run, out)
@@ -35,25 +36,28 @@ def run_in_waves(
     change nothing. A wave's accounts are recorded in ``out/finished_accounts`` only once all their tables are written.
     Recorded accounts are never touched again; the others are written anew, which replaces whatever a stop left of them.
     The very first wave replaces the whole date, so nothing outlives an earlier choice of exports. ``stop_after`` ends
-    this start after so many waves.
+    this start after so many waves. A restart with other settings is refused, as it would mix two runs.
     """
     spark = archive.grid.sparkSession
-    finished = _finished_accounts(spark, run, out)
+    finished, record = _finished_accounts(spark, run, out), RunRecord(spark, out, run.day)
+    if (started := record.settings()) not in (None, run):
+        raise ValueError(f"this date was started as {started}; finish it so, or replace it with weekly_run")
     status = F.coalesce("account_problem", F.lit("done")).alias("status")
     with Scratch(spark) as scratch:
-        if (sheets := recorded_sheets(spark, run, out)) is None:
+        if (sheets := record.sheets()) is None:
             sheets, grid = archive.open_current(scratch, run.layouts)
-            sheets = record_sheets(check_accounts(sheets), run, out)
+            sheets = record.start(check_accounts(sheets), run)
         else:
-            grid = archive.rows_of(sheets, ALL_FORMATS)
-            record_skipped(sheets, run, out)
+            grid = archive.rows_of(sheets, scratch, ALL_FORMATS)
+        record.name_skipped(sheets)
         is_first = finished.lookup(sheets, ["run_id"]).isEmpty()
         if is_first and run.spreadsheets:
             write_spreadsheets(sheets, scratch.keep(runnable_rows(sheets, grid, run, keep=["cells"])), run, out)
         unfinished = sheets.join(finished.read(), ["run_id", "account"], "left_anti")
         pending = scratch.keep(unfinished.withColumn("wave", F.pmod(F.xxhash64("account"), F.lit(waves))))
         # Without any accounts, one empty wave still creates the tables.
-        due_waves = (sorted(row.wave for row in pending.select("wave").distinct().take(waves)) or [0])[:stop_after]
+        open_waves = sorted(row.wave for row in pending.select("wave").distinct().take(waves)) or [0]
+        due_waves = open_waves[:stop_after]
         rows = runnable_rows(pending.where(F.col("wave").isin(due_waves)), grid, run, keep=["wave"])
         rows = scratch.keep(rows, "wave", "report")
         for wave in due_waves:
@@ -66,6 +70,8 @@ def run_in_waves(
                 side_by_side(spark, *(partial(replace_partitions, tables[name], folders[name]) for name in tables))
             accounts = pending.where(in_wave).groupBy("run_id", "account", status)
             finished.write(accounts.agg(F.count("path").alias("n_reports")), finished.next_batch())
+    if due_waves == open_waves:
+        record.finish()
 
 
 def account_outcomes(spark: SparkSession, run: Run, out: str) -> DataFrame:

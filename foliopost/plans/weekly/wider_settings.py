@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.book import Book
-from foliopost.folders import is_written
 from foliopost.functions.dates import DATE_FORMATS, parse_day
+from foliopost.functions.text import null_if_blank
 from foliopost.layouts import PURCHASE
+from foliopost.operators.hot_keys import renumber_rows
 from foliopost.operators.joins import current_contacts, join_clients
-from foliopost.operators.messages import compose_messages
+from foliopost.operators.messages import compose_messages, message_keys
 from foliopost.operators.rejects import rejected_rows
 from foliopost.operators.selection import due_in_run, is_purchase
-from foliopost.plans.weekly.job import recorded_sheets, weekly_run
+from foliopost.plans.weekly.job import weekly_run
+from foliopost.plans.weekly.record import RunRecord
+from foliopost.plans.weekly.resume import run_in_waves
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.batches import BatchTable
 from foliopost.sinks.outbox import outbox_rows
-from foliopost.sinks.partitioned import date_folder, write_dated
+from foliopost.sinks.partitioned import date_folder, read_back, write_dated
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.catalog import ALL_FORMATS
 from foliopost.sources.reports import book_of, read_archive, runnable_rows
 from foliopost.sources.tables import read_templates
+from foliopost.templates import Templates
 
 WIDER_RUN = replace(
     DEFAULT_RUN,
@@ -29,42 +33,62 @@ WIDER_RUN = replace(
     purchase_types=(PURCHASE, "purchase (pip)", "Switch In"),
 )
 
-_ITEMS = (
-    "account string, product string, row_pos long, ucc string, investor string, to_address string, item_date date, "
-    "cause string"
-)
+_ITEM = ("account", "ucc", "product", "item")
+_CONFIRMED = "account string, ucc string, product string, item string, occurrence long"
 
 
-def settings_catch_up(
-    spark: SparkSession, data_dir: str, run: Run = WIDER_RUN, out: str | None = None, earlier: Run | None = None
-) -> DataFrame:
+def settings_catch_up(spark: SparkSession, data_dir: str, run: Run = WIDER_RUN, out: str | None = None) -> DataFrame:
     """Confirm the report rows that only added date formats or purchase types make due, and list them with the cause.
 
-    ``earlier`` is the run as it was, by default with the standard formats and types. If ``out`` doesn't hold it yet, it
-    is made first. Its exports are then read again, and its tables are left alone. ``out/catch_up`` gets the ``outbox``
-    of the newly due rows, the ``rejects`` that remain and, last of all, these ``items``. Rows that are among them are
-    never confirmed again, so a catch-up can be restarted, repeated or followed by a still wider one.
+    ``run`` gives the date and the wider formats and types. All else, and the exports, come from the record of that
+    date's run in ``out``, whose tables are left alone. If that run broke off it is finished first, and if there is none
+    it is made with the standard formats and types.
+
+    ``out/catch_up`` gets the ``outbox`` of the newly due rows, the ``rejects`` that remain, the list of ``items`` and
+    what is ``confirmed``. That remembers a row by what it says and not by where it stood. So a catch-up can be
+    restarted, repeated, widened further or follow a rerun from newer exports, and confirms each item once.
     """
     out = out or new_folder(spark, "weekly")
-    earlier = earlier or replace(run, date_formats=DATE_FORMATS, purchase_types=(PURCHASE,))
+    record, templates = RunRecord(spark, out, run.day), read_templates(spark, data_dir)
+    earlier = record.settings() or replace(run, date_formats=DATE_FORMATS, purchase_types=(PURCHASE,))
     if run.date_formats[: len(earlier.date_formats)] != earlier.date_formats:
         raise ValueError("new date formats must follow the earlier ones, or rows that were confirmed could change")
-    if not is_written(spark, date_folder(f"{out}/outbox", run.day)):
+    run = replace(earlier, date_formats=run.date_formats, purchase_types=run.purchase_types)
+    archive = read_archive(spark, data_dir, run.stored_workbooks)
+    if record.sheets() is None:
         weekly_run(spark, data_dir, earlier, out, ALL_FORMATS)
-    sheets, templates = recorded_sheets(spark, run, out), read_templates(spark, data_dir)
-    confirmed = BatchTable(spark, date_folder(f"{out}/catch_up/items", run.day), _ITEMS)
-    batch = confirmed.next_batch()
+    elif not record.is_finished():
+        run_in_waves(archive, templates, earlier, out, waves=1)
+
+    sheets, out = record.sheets(), f"{out}/catch_up"
     with Scratch(spark) as scratch:
-        rows = runnable_rows(sheets, read_archive(spark, data_dir).rows_of(sheets, ALL_FORMATS), run)
+        rows = runnable_rows(sheets, archive.rows_of(sheets, scratch, ALL_FORMATS), run)
         book = book_of(scratch.keep(rows, "report"), run.layouts)
-        due = _newly_due(book, run, earlier).join(confirmed.read(), ["account", "product", "row_pos"], "left_anti")
-        items = scratch.keep(join_clients(current_contacts(book.clients), due))
-        messages = compose_messages(items, templates, max_items=run.max_items)
-        outbox = outbox_rows(messages.withColumn("occasion", F.lit(f"{run.day}-catch-up-{batch}")), "occasion")
-        BatchTable(spark, date_folder(f"{out}/catch_up/outbox", run.day), outbox.schema).write(outbox, batch)
-        write_dated(rejected_rows(book, run), f"{out}/catch_up/rejects", run.day)
-        confirmed.write(items.withColumnsRenamed({"email": "to_address", "event_date": "item_date"}), batch)
-    return confirmed.read()
+        items = scratch.keep(join_clients(current_contacts(book.clients), _newly_due(book, run, earlier)))
+        _confirm_once(items, templates, run, out, scratch)
+        write_dated(rejected_rows(book, run), f"{out}/rejects", run.day)
+        listed = items.select("account", "product", "row_pos", "ucc", "investor", "email", "event_date", "cause")
+        listed = listed.withColumnsRenamed({"email": "to_address", "event_date": "item_date"})
+        write_dated(listed, f"{out}/items", run.day, partition_by=())
+    return read_back(spark, date_folder(f"{out}/items", run.day), listed.schema)
+
+
+def _confirm_once(items: DataFrame, templates: Templates, run: Run, out: str, scratch: Scratch) -> None:
+    """Add a batch of messages for the items that no earlier batch has. A stop in between leaves its number free.
+
+    An item is known by its number or, without one, by its cells, and by how many rows like it come before.
+    """
+    spark, keys = items.sparkSession, message_keys(run)
+    confirmed = BatchTable(spark, date_folder(f"{out}/confirmed", run.day), _CONFIRMED)
+    cells = F.to_json(F.struct("scheme", "amount_text", "event_date", "submitted_at", "start_date"))
+    named = items.withColumn("item", F.coalesce(null_if_blank("ref_no"), cells))
+    counted = renumber_rows(named, _ITEM, ["row_pos"], name="occurrence")
+    new = scratch.keep(counted.join(confirmed.read(), [*_ITEM, "occurrence"], "left_anti"))
+    batch = confirmed.next_batch()
+    messages = compose_messages(new, templates, keys, run.max_items)
+    outbox = outbox_rows(messages.withColumn("occasion", F.lit(f"{run.day}-catch-up-{batch}")), "occasion", keys=keys)
+    BatchTable(spark, date_folder(f"{out}/outbox", run.day), outbox.schema).write(outbox, batch)
+    confirmed.write(new, batch)
 
 
 def _newly_due(book: Book, run: Run, earlier: Run) -> DataFrame:

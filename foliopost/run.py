@@ -1,12 +1,15 @@
 """The settings that decide what one run confirms."""
 
-from dataclasses import dataclass, field, replace
+import json
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from foliopost.functions.dates import DATE_FORMATS, format_fields
 from foliopost.layouts import LAYOUTS, PURCHASE, Layout
 
+GROUPINGS = ("client", "name")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -19,7 +22,10 @@ class Run:
 
     ``layouts`` tells the weekly job how to read the three reports, and any further columns that they declare are
     carried into the merged tables. With ``spreadsheets``, it also writes those tables as text, with every column of
-    the reports, declared or not.
+    the reports, declared or not. With ``stored_workbooks``, it also chooses among the files that are stored as bytes.
+
+    ``group_by`` says who shares a message in the weekly job and the outbox: a ``client``, or an account's clients
+    with the same ``name``. The latter joins one person's several codes, but also mere namesakes.
     """
 
     as_of: datetime
@@ -30,6 +36,8 @@ class Run:
     date_formats: tuple[str, ...] = DATE_FORMATS
     purchase_types: tuple[str, ...] = (PURCHASE,)
     spreadsheets: bool = False
+    stored_workbooks: bool = False
+    group_by: str = "client"
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:
@@ -38,9 +46,22 @@ class Run:
             raise ValueError(f"the look-back must be at least one day, not {self.days}")
         if not (self.date_formats and self.purchase_types):
             raise ValueError("a run needs at least one date format and one purchase type")
+        if self.group_by not in GROUPINGS:
+            raise ValueError(f"messages are grouped by one of {GROUPINGS}, not by {self.group_by!r}")
         for date_format in self.date_formats:
             format_fields(date_format)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Run":
+        """The run that ``to_json`` wrote down."""
+        values = json.loads(text, object_hook=_with_tuples)
+        typed = {"as_of": datetime.fromisoformat(values["as_of"]), "minimum": Decimal(values["minimum"])}
+        return cls(**values | typed | {"layouts": tuple(Layout(**layout) for layout in values["layouts"])})
+
+    def to_json(self) -> str:
+        """All settings as text."""
+        return json.dumps(asdict(self), default=str)
+
     @property
     def start(self) -> datetime:
         """The first moment of the look-back."""
@@ -56,4 +77,8 @@ class Run:
         return replace(self, as_of=self.as_of + timedelta(weeks=weeks))
 
 
+def _with_tuples(fields: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()}
+
+
 DEFAULT_RUN = Run(as_of=datetime(2024, 1, 22, 9))

@@ -1,10 +1,19 @@
 """The outbox: one row per message that is ready to send."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.book import Book
-from foliopost.operators.messages import compose_messages, message_id, message_product, run_messages
+from foliopost.operators.messages import (
+    MESSAGE,
+    compose_messages,
+    message_id,
+    message_keys,
+    message_product,
+    run_messages,
+)
 from foliopost.run import Run
 from foliopost.templates import Templates
 
@@ -15,6 +24,7 @@ OUTBOX = (
     "message_id string, account string, ucc string, investor string, kind string, from_address string, "
     "to_address string, subject string, body_html string, n_items long, client_pos long"
 )
+PAGED_OUTBOX = f"{OUTBOX}, part long"
 BATCH_OUTBOX = f"{OUTBOX}, occasion string, ref_nos array<long>"
 
 _COLUMNS = (
@@ -23,23 +33,24 @@ _COLUMNS = (
 )
 
 
-def outbox_rows(messages: DataFrame, occasion: str, *keep: str) -> DataFrame:
+def outbox_rows(messages: DataFrame, occasion: str, *keep: str, keys: Sequence[str] = MESSAGE) -> DataFrame:
     """Messages in the outbox's columns. The column named by ``occasion``, a date or a batch, goes into their IDs.
 
     The pages of a long digest keep their ``part``, and each has an ID of its own.
     """
     marks = [occasion, "part"] if "part" in messages.columns else [occasion]
-    return messages.select(message_id(*marks).alias("message_id"), *_COLUMNS, *marks, *keep)
+    return messages.select(message_id(*marks, keys=keys).alias("message_id"), *_COLUMNS, *marks, *keep)
 
 
 def run_outbox(book: Book, templates: Templates, run: Run) -> DataFrame:
     """A run's outbox rows of all three kinds, made in one pass over both products and ready to file under its date."""
-    return dated_outbox(run_messages(book, run, templates), run)
+    return dated_outbox(run_messages(book, run, templates, keys=message_keys(run)), run)
 
 
 def dated_outbox(messages: DataFrame, run: Run) -> DataFrame:
     """Messages as the outbox rows that are filed under a run's date."""
-    return outbox_rows(messages.withColumn("as_of_date", F.lit(run.day)), "as_of_date").drop("as_of_date")
+    dated = messages.withColumn("as_of_date", F.lit(run.day))
+    return outbox_rows(dated, "as_of_date", keys=message_keys(run)).drop("as_of_date")
 
 
 def batch_outbox(items: DataFrame, templates: Templates, batch: str, page_items: int | None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from foliopost.folders import MARK_SUCCESS, escape_glob, exists
+from foliopost.folders import MARK_SUCCESS, escape_glob, exists, is_written
 from foliopost.session import many_folders
 
 BY_ACCOUNT = ("account",)
@@ -45,6 +45,13 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return restore_account(spark.read.schema(schema).parquet(escape_glob(path)).select(*schema.names))
 
 
+def read_finished(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A table that another job wrote. Half of one would pass for a short one, so its write must have ended."""
+    if not is_written(spark, path):
+        raise FileNotFoundError(f"{path} is missing or was not written to its end")
+    return read_back(spark, path, StructType.fromDDL(columns))
+
+
 def restore_account(rows: DataFrame) -> DataFrame:
     """Undo the one loss in filing by account: a folder name can't tell empty text from null, which no account is."""
     return rows.withColumn("account", F.coalesce("account", F.lit("")))

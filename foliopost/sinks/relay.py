@@ -10,20 +10,21 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.folders import open_file_system
+from foliopost.sinks.answers import RecordedServer
 from foliopost.sinks.batches import BatchTable
 from foliopost.sinks.scratch import Scratch
 
-RECEIPT = "message_id string, status string, reply string"
+RECEIPT = "message_id string, to_address string, text_hash long, status string, reply string"
 CONNECTIONS = 8
 
-_ENVELOPE = ("message_id", "sender", "to_address", "mime_text")
+_ENVELOPE = ("message_id", "send_no", "sender", "to_address", "mime_text")
 
-# Takes a message's ID, sender, recipient and text; gives "accepted", "refused" or "deferred" and the server's words.
-Send = Callable[[str, str, str, str], tuple[str, str]]
+# Takes the values of an envelope; gives "accepted", "refused" or "deferred" and the server's words.
+Send = Callable[[str, int, str, str, str], tuple[str, str]]
 
 
 class Relay(Protocol):
@@ -52,7 +53,7 @@ class SmtpRelay:
             if self.user:
                 connection.login(self.user, os.environ[self.password_variable])
 
-            def send(message_id: str, sender: str, recipient: str, text: str) -> tuple[str, str]:
+            def send(message_id: str, send_no: int, sender: str, recipient: str, text: str) -> tuple[str, str]:
                 try:
                     connection.sendmail(sender, [recipient], text)
                 except smtplib.SMTPRecipientsRefused as refusal:
@@ -66,7 +67,7 @@ class SmtpRelay:
 
 @dataclass(frozen=True)
 class PickupFolder:
-    """A folder from which a mail server collects ``.eml`` files. ``uri`` must be reachable from every executor."""
+    """A folder from which a mail server collects ``.eml`` files by name. Every executor must reach ``uri``."""
 
     uri: str
 
@@ -75,49 +76,68 @@ class PickupFolder:
         file_system, folder = open_file_system(self.uri)
         file_system.create_dir(folder)
 
-        def send(message_id: str, sender: str, recipient: str, text: str) -> tuple[str, str]:
+        def send(message_id: str, send_no: int, sender: str, recipient: str, text: str) -> tuple[str, str]:
             # Written under another name first, so the server never collects half a message.
             with file_system.open_output_stream(f"{folder}/{message_id}.part") as file:
                 file.write(text.encode("ascii"))
-            file_system.move(f"{folder}/{message_id}.part", f"{folder}/{message_id}.eml")
+            file_system.move(f"{folder}/{message_id}.part", f"{folder}/{send_no:012}-{message_id}.eml")
             return "accepted", ""
 
         yield send
 
 
+def text_hash() -> Column:
+    """Tells whether a message is still the one that a receipt is for."""
+    return F.xxhash64("mime_text")
+
+
 def deliver(
-    mail: DataFrame, relay: Relay, receipts: BatchTable, connections: int = CONNECTIONS, wave_size: int = 100_000
+    mail: DataFrame,
+    relay: Relay | RecordedServer,
+    receipts: BatchTable,
+    connections: int = CONNECTIONS,
+    wave_size: int = 100_000,
 ) -> None:
-    """Hand over the mail that was neither accepted nor refused before, and store a receipt for each message.
+    """Hand over the mail that was neither accepted before nor refused at its address, and store a receipt for each.
 
-    Receipts are stored after each wave of about ``wave_size`` messages, so a restart repeats at most one wave. Mail
-    can't be taken back: a message whose receipt was lost with its task goes out again, under the same Message-ID.
+    A server gets each account's messages over one connection, by ``send_no``. Receipts are stored after each wave of
+    about ``wave_size`` messages, so a restart repeats at most one wave. Mail can't be taken back: a message whose
+    receipt was lost with its task goes out again, under the same Message-ID.
 
-    Waves and ``connections`` apply to servers only. A pickup folder is filled from all partitions in one job, which a
-    restart repeats as a whole, under the same file names.
+    A pickup folder and a recorded server keep the order in their files' names. They are filled from all partitions in
+    one job, which a restart repeats as a whole.
     """
-    settled = receipts.read().where(F.col("status") != "deferred")
-    pending = mail.join(settled, "message_id", "left_anti").select(*_ENVELOPE)
-    hand_over = partial(_hand_over, relay)
-    if isinstance(relay, PickupFolder):
-        if not pending.isEmpty():
-            receipts.write(pending.mapInArrow(hand_over, RECEIPT), receipts.next_batch())
-        return
-    waves = -(-pending.count() // wave_size)
-    if not waves:
+    earlier, status = receipts.read(), F.col("status")
+    unaccepted = mail.join(earlier.where(status == "accepted"), "message_id", "left_anti")
+    pending = unaccepted.join(earlier.where(status == "refused"), ["message_id", "to_address"], "left_anti")
+    pending = pending.select("account", *_ENVELOPE, text_hash().alias("text_hash"))
+    hand_over, n_waves = partial(_hand_over, relay), -(-pending.count() // wave_size)
+    if not n_waves:
         return
     with Scratch(mail.sparkSession) as scratch:
-        pending = scratch.keep(pending.withColumn("wave", F.pmod(F.xxhash64("message_id"), F.lit(waves))), "wave")
-        for wave in range(waves):
-            share = pending.where(F.col("wave") == wave).repartition(connections, "message_id")
-            receipts.write(share.mapInArrow(hand_over, RECEIPT), receipts.next_batch())
+        if isinstance(relay, RecordedServer):
+            attempts = [relay.take(pending, receipts.next_batch())]
+        elif isinstance(relay, PickupFolder):
+            attempts = [pending.mapInArrow(hand_over, RECEIPT)]
+        else:
+            shares = (wave.repartition(connections, "account") for wave in _waves(pending, n_waves, wave_size, scratch))
+            attempts = (share.sortWithinPartitions("send_no").mapInArrow(hand_over, RECEIPT) for share in shares)
+        for attempt in attempts:
+            receipts.write(attempt, receipts.next_batch())
+
+
+def _waves(mail: DataFrame, n_groups: int, size: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The mail by groups of accounts. An account with more than ``size`` messages goes on in later waves."""
+    wave = F.floor((F.col("send_no") - 1) / size) * n_groups + F.pmod(F.xxhash64("account"), F.lit(n_groups))
+    stored = scratch.keep(mail.withColumn("wave", wave), "wave")
+    return (stored.where(F.col("wave") == wave) for (wave,) in sorted(stored.select("wave").distinct().collect()))
 
 
 def _hand_over(relay: Relay, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Receipts for a task's mail. If the connection fails the rest is deferred, as a retry would send all again."""
     connection, send, failure = ExitStack(), None, None
 
-    def attempt(*message: str) -> tuple[str, str]:
+    def attempt(*message: str | int) -> tuple[str, str]:
         nonlocal send, failure
         if not failure:
             try:
@@ -130,7 +150,8 @@ def _hand_over(relay: Relay, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     try:
         for batch in batches:
             statuses, replies = zip(*map(attempt, *(batch[column].to_pylist() for column in _ENVELOPE)))
-            yield pa.record_batch({"message_id": batch["message_id"], "status": statuses, "reply": replies})
+            receipts = batch.select(["message_id", "to_address", "text_hash"])
+            yield receipts.append_column("status", pa.array(statuses)).append_column("reply", pa.array(replies))
     finally:
         with suppress(OSError):
             connection.close()

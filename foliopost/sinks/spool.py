@@ -1,20 +1,28 @@
 """The spool: complete mail messages, filed by date and account for a relay to pick up."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from email.headerregistry import Address
 from email.utils import format_datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.functions.mime import CRLF, encode_header, html_message
 from foliopost.functions.text import is_well_formed_email
 from foliopost.operators.joins import INVESTOR
-from foliopost.sinks.partitioned import read_dated, write_dated_tables
+from foliopost.operators.messages import dispatch_order
+from foliopost.sinks.outbox import OUTBOX
+from foliopost.sinks.partitioned import date_folder, read_dated, read_finished, write_dated_tables
+from foliopost.sinks.scratch import Scratch
 from foliopost.templates import Template, by_kind
 
+_SPOOL = (
+    "message_id string, account string, ucc string, investor string, kind string, send_no long, sender string, "
+    "to_address string, n_items long, mime_text string"
+)
+
 
 class Heading(NamedTuple):
     """The part of a template that goes into the headers of a mail."""
@@ -27,20 +35,28 @@ class Heading(NamedTuple):
 def write_spool(outbox: DataFrame, out: str, as_of: datetime) -> DataFrame:
     """Replace one date of ``out/spool`` with the mail of one run's stored outbox, and return it as read back.
 
-    Messages with a malformed address go to ``out/undeliverable`` instead. Nothing but the outbox is read.
+    Every message gets its ``send_no`` within its account. Those with a malformed address go to ``out/undeliverable``
+    with theirs. Nothing but the outbox is read.
     """
-    headings = {}
-    for kind, sender, subject in outbox.groupBy("kind").agg(F.max("from_address"), F.max("subject")).collect():
-        name, _, address = sender.removesuffix(">").rpartition(" <")
-        headings[kind] = Heading(name, address, subject)
-    is_deliverable = is_well_formed_email("to_address")
-    spool = as_mail(outbox.where(is_deliverable), headings, as_of)
-    write_dated_tables({"spool": spool, "undeliverable": outbox.where(~is_deliverable)}, out, as_of.date())
+    headings, is_deliverable = {}, is_well_formed_email("to_address")
+    with Scratch(outbox.sparkSession) as scratch:
+        outbox = scratch.keep(dispatch_order(outbox))
+        for kind, sender, subject in outbox.groupBy("kind").agg(F.max("from_address"), F.max("subject")).collect():
+            name, _, address = sender.removesuffix(">").rpartition(" <")
+            headings[kind] = Heading(name, address, subject)
+        spool = as_mail(outbox.where(is_deliverable), headings, as_of)
+        write_dated_tables({"spool": spool, "undeliverable": outbox.where(~is_deliverable)}, out, as_of.date())
     return read_dated(outbox.sparkSession, f"{out}/spool", spool.schema, as_of.date())
 
 
+def read_spool(spark: SparkSession, out: str, day: date) -> tuple[DataFrame, DataFrame]:
+    """The mail and the undeliverable messages that ``write_spool`` stored for a date."""
+    spool = read_finished(spark, date_folder(f"{out}/spool", day), _SPOOL)
+    return spool, read_finished(spark, date_folder(f"{out}/undeliverable", day), f"{OUTBOX}, send_no long")
+
+
 def as_mail(outbox: DataFrame, headings: Mapping[str, Heading | Template], as_of: datetime) -> DataFrame:
-    """Outbox rows with well-formed addresses as ``mime_text``, with the envelope's ``sender`` and ``to_address``."""
+    """Numbered outbox rows with well-formed addresses as ``mime_text``, with a ``sender`` and ``to_address``."""
 
     def fixed_headers(heading: Heading) -> str:
         sender = Address(heading.sender_name, addr_spec=heading.sender_address)
@@ -52,4 +68,4 @@ def as_mail(outbox: DataFrame, headings: Mapping[str, Heading | Template], as_of
     own_headers = F.concat(F.lit("To: "), recipient, F.lit(CRLF), message_id, F.lit(CRLF))
     text = html_message(F.concat(by_kind(headings, fixed_headers), own_headers), "body_html")
     envelope = (sender.alias("sender"), recipient.alias("to_address"))
-    return outbox.select("message_id", *INVESTOR, "kind", *envelope, "n_items", text.alias("mime_text"))
+    return outbox.select("message_id", *INVESTOR, "kind", "send_no", *envelope, "n_items", text.alias("mime_text"))

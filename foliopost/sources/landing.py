@@ -2,26 +2,36 @@
 
 Paths in listings and grids are relative to the root, and the account is the folder's text, leading zeros and all. As
 everywhere in Spark, names that start with ``.`` or ``_`` are hidden, which suits files that are still being written.
+
+Spark's own file sources read just the files of a given listing, and each byte of them once.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from io import BufferedReader
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliopost.folders import full_uri, open_file_system
+from foliopost.folders import escape_glob, full_uri, open_file_system
 from foliopost.functions.delimited import split_cells, split_lines
-from foliopost.sources.xls import read_sheet
+from foliopost.operators.grid import conform_columns
+from foliopost.operators.hot_keys import spread_join
+from foliopost.session import many_folders, session_defaults
+from foliopost.sinks.scratch import Scratch
+from foliopost.sources.workbooks import workbook_grid
 
+# A text export of up to this size is read as one value, and a larger one in splits of this size.
 SPLIT_BYTES = 16 << 20
+# A file source takes its paths from the driver, so a longer listing is read in several scans.
+FILES_PER_SCAN = 100_000
 
 _PREFIX = "account="
-_DECODED = "account string, path string, row_pos long, cells array<string>, error string"
+_GRID = "account string, path string, row_pos long, cells array<string>"
+_BYTE_ORDER_MARK = "\ufeff".encode()
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -49,93 +59,95 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(files, schema)
 
-    folders = _spread(spark.range(1, numPartitions=1).mapInArrow(list_root, "folder string"))
+    folders = spark.range(1, numPartitions=1).mapInArrow(list_root, "folder string")
+    folders = folders.repartition(spark.sparkContext.defaultParallelism, "folder")
     return folders.mapInArrow(list_folders, "account string, path string, mtime timestamp_ntz, size long")
 
 
-def report_scan(root: str, files: DataFrame) -> DataFrame:
-    """The grid of the ``.csv`` exports in a listing: every line, empty ones too, with its number from 0.
-
-    A large file is read in splits, side by side. Each split but its last is first read for its number of lines.
-    """
-    read = partial(_read_splits, full_uri(files.sparkSession, root), SPLIT_BYTES)
-
-    def with_content(splits: DataFrame) -> DataFrame:
-        wanted = _spread(splits.select("account", "path", "start", "first_pos"))
-        return wanted.mapInArrow(read, "account string, path string, start long, first_pos long, content string")
-
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(SPLIT_BYTES)))
-    texts = files.where(F.col("path").endswith(".csv") & (F.col("size") > 0))
-    splits = texts.withColumn("start", starts).withColumn("first_pos", F.lit(0).cast("long"))
-    so_far = F.sum(F.size(split_lines("content"))).over(Window.partitionBy("path").orderBy("start"))
-    later = with_content(splits.where(F.col("start") + SPLIT_BYTES < F.col("size"))).withColumns(
-        {"start": F.col("start") + SPLIT_BYTES, "first_pos": so_far}
-    )
-    numbered = splits.where("start = 0").unionByName(later, allowMissingColumns=True)
-    grid = content_grid(with_content(numbered), "first_pos")
-    return grid.withColumn("row_pos", F.col("first_pos") + F.col("row_pos")).drop("first_pos")
-
-
-def content_grid(files: DataFrame, *keep: str) -> DataFrame:
-    """The grid of ``.csv`` exports that arrive as rows, with their text in ``content``."""
-    lines = files.select("account", "path", *keep, F.posexplode(split_lines("content")).alias("row_pos", "line"))
-    return lines.select("account", "path", F.col("row_pos").cast("long"), split_cells("line").alias("cells"), *keep)
+def report_scan(root: str, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The stored grid of the ``.csv`` exports in a listing: every line, empty ones too, with its number from 0."""
+    spark, size = files.sparkSession, F.col("size")
+    scratch, texts = scratch or Scratch(spark), files.where(F.col("path").endswith(".csv"))
 
+    def whole(scan: DataFrame) -> DataFrame:
+        return scratch.keep(content_grid(scan.withColumnRenamed("value", "content")))
 
-def decode_workbooks(root: str, files: DataFrame) -> DataFrame:
-    """The grid of the ``.xls`` exports in a listing, as in ``workbook_grid``."""
-    uri = full_uri(files.sparkSession, root)
+    def in_splits(scan: DataFrame) -> DataFrame:
+        lines = scan.select("account", "path", "size", "start", "value", F.monotonically_increasing_id().alias("id"))
+        with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}):
+            lines = scratch.keep(lines)
+        return scratch.keep(_numbered_lines(lines))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = open_file_system(uri)
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with file_system.open_input_file(f"{top}/{file['path']}") as stream:
-                yield _decode(**file, content=stream.read())
+    grids = _scans(root, texts.where(size <= SPLIT_BYTES), spark.read.format("text").options(wholetext=True), whole)
+    grids += _scans(root, texts.where(size > SPLIT_BYTES), spark.read.format("text").options(lineSep="\n"), in_splits)
+    return reduce(DataFrame.union, grids, _no_rows(spark, _GRID))
 
-    return _spread(files.where(F.col("path").endswith(".xls")).select("account", "path")).mapInArrow(read, _DECODED)
 
+def content_grid(files: DataFrame) -> DataFrame:
+    """The grid of ``.csv`` exports that arrive as rows, with their text in ``content``."""
+    lines = files.select("account", "path", F.posexplode(split_lines("content")).alias("row_pos", "line"))
+    return lines.select("account", "path", F.col("row_pos").cast("long"), split_cells("line").alias("cells"))
 
-def workbook_grid(files: DataFrame) -> DataFrame:
-    """The grid of workbooks with their bytes in ``content``. One that can't be read gives a row with its ``error``."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_decode(*(cell.as_py() for cell in file)) for batch in batches for file in zip(*batch.columns))
-
-    return files.select("account", "path", "content").mapInArrow(read, _DECODED)
 
+def decode_workbooks(root: str, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The stored grid of the ``.xls`` exports in a listing, as in ``workbook_grid``."""
+    spark, books = files.sparkSession, files.where(F.col("path").endswith(".xls"))
+    scratch, reader = scratch or Scratch(spark), spark.read.format("binaryFile")
+    grids = _scans(root, books, reader, lambda scan: scratch.keep(workbook_grid(scan, scratch)))
+    empty = books.where("size = 0").select("account", "path", F.lit("the file is empty").alias("error"))
+    decoded = reduce(DataFrame.union, grids, _no_rows(spark, f"{_GRID}, error string"))
+    return decoded.unionByName(empty, allowMissingColumns=True)
 
-def read_exports(root: str, files: DataFrame) -> DataFrame:
-    """The grid of the exports in a listing. An unreadable workbook gives no rows, and so counts as unsound."""
-    return report_scan(root, files).unionByName(decode_workbooks(root, files).where(F.isnull("error")).drop("error"))
 
+def read_exports(root: str, files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored grid of the exports of both formats in a listing, with the ``error`` of each damaged workbook."""
+    texts, books = report_scan(root, files, scratch), decode_workbooks(root, files, scratch)
+    return books.unionByName(texts, allowMissingColumns=True)
 
-def _spread(work: DataFrame) -> DataFrame:
-    """Deal out rows that are small themselves but stand for much reading, which Spark would leave in a few tasks."""
-    spark = work.sparkSession
-    return work.repartition(spark.sparkContext.defaultParallelism, *work.columns)
 
+def _scans(
+    root: str, files: DataFrame, reader: DataFrameReader, store: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """What ``store`` makes of each scan of a listing's non-empty files.
 
-def _read_splits(uri: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``content`` of each split: the whole lines that begin in it."""
-    file_system, top = open_file_system(uri)
-    for split in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        start = split["start"][0].as_py()
-        with BufferedReader(file_system.open_input_file(f"{top}/{split['path'][0]}")) as file:
-            if start:
-                file.seek(start - 1)
-                file.readline()
-            content = file.read(max(start + size - file.tell(), 0))
-            if content and not content.endswith(b"\n"):
-                content += file.readline()
-        # One byte-order mark is taken off every text, so a later split gets one of its own.
-        yield split.append_column("content", pa.array(["\ufeff" * bool(start) + content.decode(errors="replace")]))
+    A scan's rows get their file's ``account``, ``path`` and ``size``, and the ``start`` of their split.
+    """
+    spark, results = files.sparkSession, []
+    listed = files.where("size > 0").select("account", "path").toLocalIterator()
+    while group := list(islice(listed, FILES_PER_SCAN)):
+        with many_folders(spark):
+            scan = reader.load([escape_glob(f"{root}/{file.path}") for file in group])
+        encoded = F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B"))
+        origin = {"path": F.url_decode(encoded), "size": "_metadata.file_size", "start": "_metadata.file_block_start"}
+        accounts = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in group]))
+        placed = conform_columns(scan, scan.drop("path").columns, origin)
+        results.append(store(placed.join(F.broadcast(accounts), "path", "left")))
+    return results
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """The grid of lines that were cut at LF, and whose ``id`` counts up by one within each split of a file.
+
+    Only a summary of each split passes through its file's window. A CR belongs to the line's end only if an LF follows,
+    and the file's size tells whether one follows the last line: then the lines account for all but a byte-order mark.
+    """
+    splits = lines.groupBy("path", "start", "size").agg(
+        F.min("id").alias("first_id"),
+        F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("value") + 1).alias("n_bytes"),
+    )
+    file, n_lines = Window.partitionBy("path"), F.sum("n_lines")
+    is_closed = (F.col("size") - F.sum("n_bytes").over(file)).isin(0, len(_BYTE_ORDER_MARK))
+    offsets = splits.select(
+        "path",
+        "start",
+        (n_lines.over(file.orderBy("start")) - F.col("n_lines") - F.col("first_id")).alias("shift"),
+        (n_lines.over(file) - (~is_closed).cast("int")).alias("n_closed"),
+    )
+    placed = spread_join(lines, offsets, ["path", "start"]).withColumn("row_pos", F.col("id") + F.col("shift"))
+    line = F.when(F.expr("row_pos < n_closed"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
+    return placed.select("account", "path", "row_pos", split_cells(line).alias("cells"))
 
 
-def _decode(account: str, path: str, content: bytes | None) -> pa.RecordBatch:
-    text, file = pa.string(), {"account": account, "path": path}
-    schema = pa.schema({"account": text, "path": text, "row_pos": pa.int64(), "cells": pa.list_(text), "error": text})
-    try:
-        rows = [{**file, "row_pos": position, "cells": cells} for position, cells in read_sheet(content or b"").items()]
-    except ValueError as error:
-        rows = [{**file, "error": str(error)}]
-    return pa.RecordBatch.from_pylist(rows, schema)
+def _no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    return spark.createDataFrame([], columns).limit(0)

@@ -1,4 +1,4 @@
-"""Downloaded reports, as stored in the ``report_files`` and ``report_rows`` tables."""
+"""Downloaded reports, as stored in the ``report_files``, ``report_rows`` and ``workbook_files`` tables."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,24 +9,29 @@ from pyspark.sql import functions as F
 from foliopost.book import Book, type_sips, type_transactions
 from foliopost.layouts import CLIENTS, LAYOUTS, SIPS, TRANSACTIONS, Layout
 from foliopost.operators.grid import column_names, data_rows, describe_sheets
-from foliopost.operators.sieve import narrowed
+from foliopost.operators.hot_keys import narrowed
 from foliopost.run import Run
 from foliopost.sinks.scratch import Scratch
 from foliopost.sources.catalog import WORKBOOKS, file_catalog, report_per_kind
 from foliopost.sources.landing import content_grid
 from foliopost.sources.tables import read_table
+from foliopost.sources.workbooks import workbook_grid
 
 _GRID = ("path", "row_pos", "cells")
 
 
 class Archive(NamedTuple):
-    """A listing of files, with the text of the ``.csv`` ones, and the grid of the workbooks' sheet rows."""
+    """A listing of files, with the text of the ``.csv`` ones, and the grid of the workbooks' sheet rows.
+
+    ``binary_files`` can list further files with their bytes, which compete with the others to be the current exports.
+    """
 
     files: DataFrame
     grid: DataFrame
+    binary_files: DataFrame | None = None
 
     def all_sheets(self, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-        """Every workbook of these reports, old ones included, as ``describe_sheets`` gives them."""
+        """Every workbook of these reports in the grid, old ones included, as ``describe_sheets`` gives them."""
         return describe_sheets(_of_reports(file_catalog(self.files, WORKBOOKS), layouts), self.grid, layouts)
 
     def open_current(
@@ -36,22 +41,31 @@ class Archive(NamedTuple):
 
         ``path`` is null where an account has none. The archive is scanned once, and old exports go no further.
         """
-        chosen = scratch.keep(_of_reports(report_per_kind(self.files, formats), layouts))
-        grid = scratch.keep(self.rows_of(chosen, formats))
+        listing = self.files.drop("content")
+        if self.binary_files is not None:
+            listing = listing.unionByName(self.binary_files.drop("content"))
+        chosen = scratch.keep(_of_reports(report_per_kind(listing, formats), layouts))
+        grid = scratch.keep(self.rows_of(chosen, scratch, formats))
         return describe_sheets(chosen, grid, layouts), grid
 
-    def rows_of(self, exports: DataFrame, formats: Sequence[str] = WORKBOOKS) -> DataFrame:
-        """The grid of the exports in a stored table with their ``path``."""
+    def rows_of(self, exports: DataFrame, scratch: Scratch, formats: Sequence[str] = WORKBOOKS) -> DataFrame:
+        """The grid of the exports in a stored table with their ``path``. No other workbook is decoded."""
         paths, is_text = exports.select("path"), F.col("path").endswith(".csv")
-        grid = narrowed(self.grid.select(*_GRID), paths.where(~is_text), "path")
+        texts, grid = self.files, narrowed(self.grid.select(*_GRID), paths.where(~is_text), "path")
+        if self.binary_files is not None:
+            decoded = workbook_grid(narrowed(self.binary_files, paths.where(~is_text), "path"), scratch)
+            grid = grid.unionByName(decoded.drop("account"), allowMissingColumns=True)
+            texts = texts.unionByName(self.binary_files.withColumn("content", F.col("content").cast("string")))
         if "csv" not in formats:
             return grid
-        return grid.unionByName(content_grid(narrowed(self.files, paths.where(is_text), "path")).select(*_GRID))
+        lines = content_grid(narrowed(texts, paths.where(is_text), "path"))
+        return grid.unionByName(lines.select(*_GRID), allowMissingColumns=True)
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> Archive:
-    """The download folders of all accounts."""
-    return Archive(read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_rows"))
+def read_archive(spark: SparkSession, data_dir: str, stored_workbooks: bool = False) -> Archive:
+    """The download folders of all accounts, and on request also the files that are stored as bytes."""
+    files, grid = read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_rows")
+    return Archive(files, grid, read_table(spark, data_dir, "workbook_files") if stored_workbooks else None)
 
 
 def check_accounts(sheets: DataFrame, keys: Sequence[str] = ("account",)) -> DataFrame:
@@ -59,8 +73,12 @@ def check_accounts(sheets: DataFrame, keys: Sequence[str] = ("account",)) -> Dat
 
     ``sheets`` has a row per account and report. An older export never stands in for a faulty one.
     """
-    problem = F.when(F.col("path").isNull(), "missing_report").when(~F.col("is_sound"), "bad_header")
-    # Of the two, "missing_report" sorts last.
+    problem = (
+        F.when(F.isnull("path"), "missing_report")
+        .when(F.isnotnull("error"), "damaged")
+        .when(~F.col("is_sound"), "bad_header")
+    )
+    # The worse a problem, the later its name sorts.
     return sheets.withColumns({"problem": problem, "account_problem": F.max(problem).over(Window.partitionBy(*keys))})
 
 

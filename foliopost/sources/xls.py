@@ -1,42 +1,47 @@
-"""The cell values of one ``.xls`` workbook's first sheet, after the public [MS-CFB] and [MS-XLS] specifications.
+"""Unpacking the records of an ``.xls`` workbook, after the public [MS-CFB] and [MS-XLS] specifications.
 
-Spark has no reader for the format. This is the per-file helper of ``decode_workbooks``; a sheet holds at most 65,536
-rows, so a file is always a small piece of work.
+Spark has no reader for the format, whose records can only be found one after the other. This per-file helper does just
+that, and ``workbooks`` makes sense of them. A sheet holds at most 65,536 rows, so a file is a bounded piece of work.
 """
 
-import re
 from collections.abc import Iterator, Sequence
-from datetime import datetime, time, timedelta
+from itertools import count
 from struct import error as StructError
 from struct import pack, unpack, unpack_from
+from typing import NamedTuple
 
 _SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 _VERSION = 0x0600
 
 # Record types.
 _BOF, _EOF, _CONTINUE, _FILE_PASS, _BOUND_SHEET = 0x0809, 0x000A, 0x003C, 0x002F, 0x0085
-_DATE_1904, _FORMAT, _XF, _SST = 0x0022, 0x041E, 0x00E0, 0x00FC
-_LABEL_SST, _LABEL, _NUMBER, _RK, _MUL_RK, _FORMULA, _STRING = 0x00FD, 0x0204, 0x0203, 0x027E, 0x00BD, 0x0006, 0x0207
+_DATE_1904, _FORMAT, _XF, _SST, _STRING = 0x0022, 0x041E, 0x00E0, 0x00FC, 0x0207
+_TEXT_CELLS = _LABEL_SST, _LABEL, _RICH_LABEL = 0x00FD, 0x0204, 0x00D6
+_VALUE_CELLS = _NUMBER, _RK, _MUL_RK, _BOOL_ERR, _FORMULA = 0x0203, 0x027E, 0x00BD, 0x0205, 0x0006
 
-# Built-in number formats that show a date or time.
-_DATE_FORMATS = range(14, 23)
 
+class Record(NamedTuple):
+    """A cell of the first sheet, at ``row`` and ``column``, or an entry of the workbook's tables, under its ``key``.
 
-def read_sheet(content: bytes) -> dict[int, list[str | None]]:
-    """The text of the cells by row position. Rows end at their last value, which may be empty text.
-
-    Whole numbers lose their fraction and dates come out day first, as in a text export. Raises ``ValueError`` for
-    anything but an intact, unencrypted Excel 97-2003 workbook.
+    A cell's ``kind`` is ``inline``, ``shared``, with a ``ref`` to a ``text`` entry, ``truth``, or ``number``, with a
+    ``ref`` to a ``style``, which in turn has one to a ``format``. ``epoch_1904`` says where the dates count from.
     """
-    rows: dict[int, list[str | None]] = {}
+
+    kind: str
+    row: int | None = None
+    column: int | None = None
+    ref: int | None = None
+    key: int | None = None
+    number: float | None = None
+    text: str | None = None
+
+
+def read_records(content: bytes) -> list[Record]:
+    """A workbook's records. Raises ``ValueError`` for anything but an intact, unencrypted Excel 97-2003 file."""
     try:
-        for row, column, text in _cells(_workbook_stream(content)):
-            cells = rows.setdefault(row, [])
-            cells.extend([None] * (column + 1 - len(cells)))
-            cells[column] = text
+        return list(_entries_and_cells(_workbook_stream(content)))
     except (StructError, LookupError, OverflowError) as error:
         raise ValueError("the workbook is damaged or cut off") from error
-    return rows
 
 
 def _workbook_stream(content: bytes) -> bytes:
@@ -70,7 +75,7 @@ def _chain(sectors: Sequence[bytes], table: Sequence[int], number: int) -> bytes
         if len(found) > len(sectors):
             raise ValueError("the workbook's sectors run in a circle")
         found.append(sectors[number])
-        number = table[number]
+        number = table[number] if len(found[-1]) == len(sectors[0]) else -1
     return b"".join(found)
 
 
@@ -90,56 +95,50 @@ def _records(stream: bytes, offset: int) -> Iterator[tuple[int, list[bytes]]]:
             yield kind, parts
 
 
-def _cells(stream: bytes) -> Iterator[tuple[int, int, str]]:
-    texts, styles, sheets, date_formats, epoch = [], [], [], set(_DATE_FORMATS), datetime(1899, 12, 30)
+def _entries_and_cells(stream: bytes) -> Iterator[Record]:
+    sheets, styles = [], count()
     for kind, (data, *rest) in _records(stream, 0):
         if kind == _FILE_PASS or kind == _BOF and unpack_from("<H", data)[0] != _VERSION:
             raise ValueError("the workbook is encrypted or older than Excel 97")
         if kind == _SST:
-            texts = list(_texts([data[8:], *rest], unpack_from("<I", data, 4)[0]))
+            texts = _texts([data[8:], *rest], unpack_from("<I", data, 4)[0])
+            yield from (Record("text", key=key, text=text) for key, text in enumerate(texts))
         elif kind == _XF:
-            styles.append(unpack_from("<H", data, 2)[0])
-        elif kind == _FORMAT and _shows_date(next(_texts([data[2:]]))):
-            date_formats.add(unpack_from("<H", data)[0])
+            yield Record("style", key=next(styles), ref=unpack_from("<H", data, 2)[0])
+        elif kind == _FORMAT:
+            yield Record("format", key=unpack_from("<H", data)[0], text=next(_texts([data[2:]])))
         elif kind == _DATE_1904 and data[0]:
-            epoch = datetime(1904, 1, 1)
+            yield Record("epoch_1904")
         elif kind == _BOUND_SHEET and data[5] == 0:
             sheets.append(unpack_from("<I", data)[0])
-    date_styles = {style for style, number_format in enumerate(styles) if number_format in date_formats}
+    yield from _cells(stream, sheets[0])
 
-    def shown(number: float, style: int) -> str:
-        if style in date_styles:
-            when = epoch + timedelta(seconds=round(number * 86400))
-            return when.strftime("%d-%m-%Y" if when.time() == time() else "%d-%m-%Y %H:%M:%S")
-        return str(int(number)) if number.is_integer() else repr(number)
 
+def _cells(stream: bytes, offset: int) -> Iterator[Record]:
     row = column = style = 0
-    for kind, (data, *rest) in _records(stream, sheets[0]):
-        if kind in (_LABEL_SST, _LABEL, _NUMBER, _RK, _MUL_RK, _FORMULA):
+    for kind, (data, *rest) in _records(stream, offset):
+        if kind in _TEXT_CELLS + _VALUE_CELLS:
             row, column, style = unpack_from("<3H", data)
         if kind == _LABEL_SST:
-            yield row, column, texts[unpack_from("<I", data, 6)[0]]
-        elif kind in (_LABEL, _STRING):
+            yield Record("shared", row, column, unpack_from("<I", data, 6)[0])
+        elif kind in (_LABEL, _RICH_LABEL, _STRING):
             # A string record holds the text result of the formula before it.
-            yield row, column, next(_texts([data[6:] if kind == _LABEL else data, *rest]))
+            yield Record("inline", row, column, text=next(_texts([data if kind == _STRING else data[6:], *rest])))
         elif kind == _NUMBER or kind == _FORMULA and data[12:14] != b"\xff\xff":
-            yield row, column, shown(unpack_from("<d", data, 6)[0], style)
+            yield Record("number", row, column, style, number=unpack_from("<d", data, 6)[0])
+        elif kind == _BOOL_ERR and not data[7] or kind == _FORMULA and data[6] == 1:
+            yield Record("truth", row, column, number=data[6 if kind == _BOOL_ERR else 8])
         elif kind in (_RK, _MUL_RK):
             for step in range((len(data) - 4) // 6):
                 style, packed = unpack_from("<Hi", data, 4 + 6 * step)
                 number = float(packed >> 2) if packed & 2 else unpack("<d", pack("<ii", 0, packed & ~3))[0]
-                yield row, column + step, shown(number / 100 if packed & 1 else number, style)
-
-
-def _shows_date(number_format: str) -> bool:
-    """Whether a format has a part of a date or time outside its quoted text, brackets and escapes."""
-    return bool(re.search("[dmyhs]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", number_format.lower())))
+                yield Record("number", row, column + step, style, number=number / 100 if packed & 1 else number)
 
 
-def _texts(parts: Sequence[bytes], count: int = 1) -> Iterator[str]:
+def _texts(parts: Sequence[bytes], n_texts: int = 1) -> Iterator[str]:
     """Consecutive strings. One that runs on into the next part states its character width again there."""
     part = offset = 0
-    for _ in range(count):
+    for _ in range(n_texts):
         while offset >= len(parts[part]):
             part, offset = part + 1, offset - len(parts[part])
         remaining, flags = unpack_from("<HB", parts[part], offset)

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from foliopost.operators.hot_keys import position_block, renumber_rows, running_total, spread_join, with_neighbour
+from foliopost.operators.hot_keys import (
+    narrowed,
+    position_block,
+    renumber_rows,
+    running_total,
+    spread_join,
+    with_neighbour,
+)
 from foliopost.operators.percentiles import distribution, percentile
 from tests.support import assert_same_rows, final_plan, tuples
 
@@ -74,3 +81,11 @@ def test_spread_join_lets_spark_split_a_hot_key_between_aggregates(spark):
 def test_spread_join_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="different types"):
         spread_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_short_and_long_lists_narrow_alike(many_tasks, monkeypatch, limit):
+    monkeypatch.setattr("foliopost.operators.hot_keys.BROADCAST_KEYS", limit)
+    found = narrowed(many_tasks.range(50), many_tasks.range(40, 60), "id")
+    assert_same_rows(found, many_tasks.range(40, 50))
+    assert ("Broadcast" in final_plan(found)) == bool(limit)

@@ -1,17 +1,13 @@
-"""Reading export files: text in splits, and binary workbooks."""
+"""Reading export files from a landing folder."""
 
-import random
-from contextlib import suppress
-from struct import pack
+from itertools import product
 
 import pytest
 
-from foliopost.layouts import LAYOUTS
-from foliopost.plans.downloads.files import stored_workbook_rows
+from foliopost.plans.downloads.files import decode_folder
 from foliopost.sources.landing import decode_workbooks, list_files, report_scan
-from foliopost.sources.xls import read_sheet
-from tests.support import tuples
-from tests.workbooks import record, section, text_workbook, wide_text, workbook
+from tests.support import executed_plans, stored, tuples
+from tests.workbooks import text_workbook
 
 
 def land(root, files):
@@ -60,71 +56,34 @@ def test_an_unreadable_workbook_is_reported_and_stops_nothing(spark, tmp_path):
     ]
 
 
-def test_the_sample_workbooks_hold_the_reports_headers(spark, samples):
-    rows = tuples(stored_workbook_rows(spark, str(samples / "sf0.001")), "path", "row_pos", "cells", "error")
-    readable = {path for path, _, _, error in rows if not error}
-    sound = {
-        path
-        for path, row_pos, cells, _ in rows
-        if any(row_pos == layout.header_pos and set(layout.required.values()) <= set(cells) for layout in LAYOUTS)
-    }
-    assert len(readable) > 0.8 * len({path for path, *_ in rows}) and len(sound) > 0.8 * len(readable)
-
-
-@pytest.mark.parametrize("n_rows", [3, 400])
-def test_small_and_large_workbooks(n_rows):
-    rows = [[f"row {number}", None, "₹ \U0001f331"] for number in range(n_rows)]
-    assert read_sheet(text_workbook(rows)) == dict(enumerate(rows))
-
-
-def test_number_date_and_formula_cells():
-    patterns = {164: "dd/mm/yyyy", 165: '[Red]0 "days"'}
-    formats = [record(0x041E, pack("<H", number) + wide_text(pattern)) for number, pattern in patterns.items()]
-    styles = [record(0x00E0, pack("<HH16x", 0, number_format)) for number_format in (0, 22, 164, 165)]
-    cells = [
-        record(0x0203, pack("<3Hd", 0, 0, 0, 1001.0)),
-        record(0x0203, pack("<3Hd", 0, 1, 1, 45313.375)),
-        record(0x027E, pack("<3Hi", 0, 2, 2, 45313 << 2 | 2)),
-        record(0x00BD, pack("<HH" + "Hi" * 3 + "H", 1, 1, 3, -5 << 2 | 2, 0, 1250050 << 2 | 3, 0, 0x3FF80000, 3)),
-        section(0x0020, record(0x0203, pack("<3Hd", 9, 0, 0, 1.0))),
-        record(0x0006, pack("<3Hd8x", 2, 0, 0, 2.5)),
-        record(0x0006, pack("<3H6xH8x", 2, 1, 0, 0xFFFF)) + record(0x0207, wide_text("Total")),
-        record(0x0201, pack("<3H", 3, 0, 0)),
-        record(0x0204, pack("<3H", 4, 0, 0) + wide_text("")),
-    ]
-    assert read_sheet(workbook(cells, formats + styles)) == {
-        0: ["1001", "22-01-2024 09:00:00", "22-01-2024"],
-        1: [None, "-5", "12500.5", "1.5"],
-        2: ["2.5", "Total"],
-        4: [""],
-    }
-
-
-def test_shared_texts_run_on_into_further_records():
-    formatted = pack("<HBH", 4, 8, 2) + b"bold"
-    table = [
-        record(0x00FC, pack("<II", 3, 3) + pack("<HB", 6, 0) + b"caf\xe9"),
-        record(0x003C, b"\x01" + " ₹".encode("utf-16-le") + formatted + bytes(4)),
-        record(0x003C, bytes(4) + wide_text("last")),
-    ]
-    cells = [record(0x00FD, pack("<3HI", 0, index, 0, index)) for index in range(3)]
-    assert read_sheet(workbook(cells, table)) == {0: ["café ₹", "bold", "last"]}
-
-
-@pytest.mark.parametrize(
-    "content", [workbook([], [record(0x002F, bytes(6))]), workbook([], version=0x0500)], ids=["encrypted", "old"]
-)
-def test_unsupported_workbooks_are_refused(content):
-    with pytest.raises(ValueError, match="encrypted or older"):
-        read_sheet(content)
-
-
-def test_damage_gives_a_result_or_a_value_error():
-    # The workbook is corrupted on purpose, by cutting it off or overwriting bytes at random.
-    rng, intact = random.Random(3), text_workbook([["some", "₹ text"]] * 20)
-    for _ in range(3000):
-        damaged = bytearray(intact[: rng.choice([len(intact), rng.randrange(1, len(intact))])])
-        for _ in range(rng.randrange(12)):
-            damaged[rng.randrange(len(damaged))] = rng.randrange(256)
-        with suppress(ValueError):
-            read_sheet(bytes(damaged))
+def test_a_folder_s_damaged_workbooks_are_named_and_give_no_rows(spark, tmp_path):
+    # Two files are emptied or cut off on purpose.
+    book = text_workbook([["x"]])
+    files = {"a [1].xls": book, "empty.xls": b"", "cut.xls": book[:-500], "other.XLS": book}
+    root = land(tmp_path / "in", {f"account=007/{name}": content for name, content in files.items()})
+    assert tuples(decode_folder(spark, root, str(tmp_path))) == [("007", "account=007/a [1].xls", 0, ["x"])]
+    assert stored(tmp_path / "damaged_workbooks", "path") == [("account=007/cut.xls",), ("account=007/empty.xls",)]
+
+
+@pytest.mark.parametrize("split_bytes", [4, 9000])
+def test_every_beginning_and_ending_reads_alike_whole_and_in_splits(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("foliopost.sources.landing.SPLIT_BYTES", split_bytes)
+    monkeypatch.setattr("foliopost.sources.landing.FILES_PER_SCAN", 15)
+    endings = {"": ["b"], "\n": ["b"], "\r\n": ["b"], "\r": ["b\r"], "\r\r\n": ["b\r"], "\n\n": ["b", ""]}
+    files, expected = {"account=007/mark.csv": "\ufeff".encode()}, []
+    for number, (mark, first, ending) in enumerate(product(["", "\ufeff"], ["", "007"], endings)):
+        files[path := f"account=007/{number} +%.csv"] = f"{mark}{first}\nb{ending}".encode()
+        expected += [("007", path, at, [line] * bool(line)) for at, line in enumerate([first, *endings[ending]])]
+    assert sorted(tuples(scanned(spark, land(tmp_path, files)))) == sorted(expected)
+
+
+def test_spark_s_text_source_reads_each_chosen_file_once_and_no_other(many_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr("foliopost.sources.landing.SPLIT_BYTES", 100)
+    files = {"account=1/large.csv": b"line\n" * 50, "account=1/small.csv": b"line\n"}
+    root = land(tmp_path, files | {"account=1/stale.csv": b"line\n"})
+    chosen = many_tasks.createDataFrame([("1", path, len(files[path])) for path in files], ["account", "path", "size"])
+    with executed_plans(many_tasks) as plans:
+        assert report_scan(root, chosen).count() == 51
+    scans = [line for plan in plans for line in plan.splitlines() if line.startswith("Scan text")]
+    assert [[name for name in ("small", "large", "stale") if name in scan] for scan in scans] == [["small"], ["large"]]
+    assert not any("InArrow" in plan or "EvalPython" in plan for plan in plans)

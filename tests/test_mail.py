@@ -17,6 +17,12 @@ from tests.rows import TEMPLATE_ROWS, client, purchase, sip
 from tests.support import Stop, failing_write, query, stored, tuples, write_tables
 
 
+def numbered_mail(spark, count, n_partitions=3):
+    envelope = "'desk@example.com' sender", "'to@example.com' to_address", "'text' mime_text"
+    numbers = "string(id) message_id", "'007' account", "id + 1 send_no"
+    return spark.range(count, numPartitions=n_partitions).selectExpr(*numbers, *envelope)
+
+
 def test_spooled_mail_decodes_to_the_message(spark, tmp_path):
     sender, subject = 'Désk, "Funds"', "₹ booked, " + "a long subject " * 9 + "indeed"
     templates = [{**row, "sender_name": sender, "subject": subject} for row in TEMPLATE_ROWS]
@@ -63,14 +69,13 @@ def test_every_item_that_the_ledger_lacks_is_handed_over_exactly_once(spark, tmp
 
 
 def test_a_pickup_folder_is_filled_from_all_partitions_at_once(spark, tmp_path):
-    envelope = "string(id) message_id", "'desk@example.com' sender", "'to@example.com' to_address", "'text' mime_text"
-    mail = spark.range(60, numPartitions=12).selectExpr(*envelope)
+    mail = numbered_mail(spark, 60, n_partitions=12)
     receipts = KeyedTable(spark, str(tmp_path / "receipts"), RECEIPT, ["message_id"])
     for _ in range(2):
         deliver(mail, PickupFolder((tmp_path / "pickup").as_uri()), receipts, connections=2, wave_size=30)
     assert receipts.batches() == [0] and len(list((tmp_path / "receipts").rglob("*.parquet"))) == 12
     assert tuples(receipts.read(), "status") == [("accepted",)] * 60
-    assert {file.name for file in (tmp_path / "pickup").iterdir()} == {f"{number}.eml" for number in range(60)}
+    assert [int(file.stem.partition("-")[2]) for file in sorted(tmp_path.glob("pickup/*"))] == list(range(60))
 
 
 def test_a_dropped_connection_keeps_the_receipts_so_far(spark, tmp_path):
@@ -83,7 +88,7 @@ def test_a_dropped_connection_keeps_the_receipts_so_far(spark, tmp_path):
         def connect(self):
             turns = iter(range(3))
 
-            def send(message_id, sender, recipient, text):
+            def send(message_id, send_no, sender, recipient, text):
                 if next(turns, None) is None:
                     raise smtplib.SMTPServerDisconnected("gone")
                 with log.open("a") as accepted:
@@ -93,8 +98,7 @@ def test_a_dropped_connection_keeps_the_receipts_so_far(spark, tmp_path):
             yield send
             raise ConnectionResetError
 
-    rows = [(str(number), "desk@example.com", "to@example.com", "text") for number in range(5)]
-    mail = spark.createDataFrame(rows, "message_id string, sender string, to_address string, mime_text string")
+    mail = numbered_mail(spark, 5)
     receipts = KeyedTable(spark, str(tmp_path / "receipts"), RECEIPT, ["message_id"])
     deliver(mail, FlakyRelay(), receipts, connections=1)
     assert sorted(tuples(receipts.read(), "status")) == [("accepted",)] * 3 + [("deferred",)] * 2
@@ -112,21 +116,20 @@ def test_delivery_resumes_after_a_stop_and_retries_deferred_mail(spark, tmp_path
         def connect(self):
             yield self.send
 
-        def send(self, message_id, sender, recipient, text):
+        def send(self, message_id, send_no, sender, recipient, text):
             with log.open("a") as attempts:
                 attempts.write(message_id + "\n")
             is_first_try = log.read_text().split().count(message_id) == 1
             return {"0": "refused", "1": "deferred" if is_first_try else "accepted"}.get(message_id, "accepted"), ""
 
-    rows = [(str(number), "desk@example.com", "to@example.com", "text") for number in range(30)]
-    mail = spark.createDataFrame(rows, "message_id string, sender string, to_address string, mime_text string")
+    mail = numbered_mail(spark, 30)
     receipts = KeyedTable(spark, str(tmp_path / "receipts"), RECEIPT, ["message_id"])
     with failing_write("receipts", when="before", batch=1), pytest.raises(Stop):
         deliver(mail, MoodyRelay(), receipts, connections=2, wave_size=15)
     assert 0 < len(log.read_text().split()) < 30
     for _ in range(2):
         deliver(mail, MoodyRelay(), receipts, connections=2)
-    assert sorted(map(int, log.read_text().split())) == [0, 1, *range(1, 30)]
+    assert list(map(int, log.read_text().split())) == [*range(15), 1, *range(15, 30)]
     assert sorted(tuples(receipts.read(), "status")) == [("accepted",)] * 29 + [("refused",)]
 
 
@@ -138,7 +141,7 @@ def test_smtp_answers_become_statuses(monkeypatch):
         connection = server.return_value.__enter__.return_value
         connection.sendmail.side_effect = answers
         with SmtpRelay("mail.example.com", user="desk").connect() as send:
-            results = [send("id", "desk@example.com", "to@example.com", "text") for _ in answers]
+            results = [send("id", 1, "desk@example.com", "to@example.com", "text") for _ in answers]
     assert results == [("accepted", ""), ("refused", "550 unknown"), ("deferred", "451 busy")]
     assert [name for name, _, _ in connection.method_calls] == ["starttls", "login", *["sendmail"] * 3]
     connection.login.assert_called_once_with("desk", "made-up")

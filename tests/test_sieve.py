@@ -18,9 +18,3 @@ def test_even_an_overfull_sieve_changes_no_join(spark, monkeypatch, how):
     rows = spark.range(500).selectExpr("nullif(id, 7) AS key", "id AS _tag")
     listed = spark.range(0, 90_000, 3).selectExpr("id AS key", "-id AS value")
     assert_same_rows(sieve.sieved_join(rows, listed, "key", how), rows.join(listed, "key", how))
-
-
-@pytest.mark.parametrize("limit", [0, 100])
-def test_short_and_long_lists_narrow_alike(spark, monkeypatch, limit):
-    monkeypatch.setattr(sieve, "BROADCAST_KEYS", limit)
-    assert_same_rows(sieve.narrowed(spark.range(50), spark.range(40, 60), "id"), spark.range(40, 50))

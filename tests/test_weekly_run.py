@@ -16,7 +16,8 @@ from foliopost.plans.weekly.job import weekly_run, weekly_run_from_folder
 from foliopost.plans.weekly.outputs import merged_report_sheets, reports_to_spool
 from foliopost.plans.weekly.resume import account_outcomes, run_in_waves
 from foliopost.plans.weekly.wider_settings import WIDER_RUN, settings_catch_up
-from foliopost.run import DEFAULT_RUN
+from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.partitioned import write_dated_tables
 from foliopost.sources.reports import read_archive
 from tests.awkward import as_csv
 from tests.rows import TEMPLATE_ROWS, TEMPLATES, sheet, workbooks
@@ -179,6 +180,8 @@ def test_a_restart_finishes_a_broken_run_and_spares_finished_accounts(spark, tmp
     everything = data_files(outbox)
     run_in_waves(read_archive(spark, data_dir), TEMPLATES, DEFAULT_RUN, str(out))
     assert data_files(outbox) == everything
+    with pytest.raises(ValueError, match="days=7"):
+        run_in_waves(read_archive(spark, data_dir), TEMPLATES, replace(DEFAULT_RUN, days=3), str(out))
 
 
 def test_a_restart_finishes_a_plain_rerun_that_broke_off(spark, tmp_path):
@@ -264,7 +267,7 @@ def test_spreadsheets_keep_awkward_cells_and_continue_in_parts(spark, tmp_path,
     clients = with_column(CLIENT_REPORT, CLIENTS, "Note", note)
     orders = with_column(TRANSACTION_REPORT, TRANSACTIONS, "Note", "")
     tables = workbooks(*downloads("007", clients, sheet(SIPS, []), orders))
-    sheets = merged_report_sheets(spark, write_tables(tmp_path, message_templates=TEMPLATE_ROWS, **tables))
+    sheets = merged_report_sheets(spark, write_tables(tmp_path, **tables))
     lines = {(product, line_no): cells for _, product, line_no, cells in tuples(sheets)}
     assert sorted(lines) == [*(("lumpsum", number) for number in range(6)), ("sip", 0)] and sheets.count() == 7
     assert lines["lumpsum", 0] == [
@@ -298,3 +301,44 @@ def test_wider_settings_confirm_only_what_was_passed_over(spark, tmp_path):
     assert messages == [("001", "sip_digest", 2), ("003", "lumpsum", 2)]
     assert stored(out / "catch_up/rejects", "row_pos", "reason") == [(5, "bad_date")]
     assert data_files(out / "outbox") == earlier
+
+
+def switches(*orders):
+    """A report of orders, given as code and number, that only the wider settings take for purchases."""
+    rows = [(code, "", "Fund", "10000", "18-01-2024", "Switch In", number) for code, number in orders]
+    return sheet(TRANSACTIONS, rows, "txn_type", "order_no")
+
+
+def test_a_catch_up_knows_its_items_again_in_a_newer_export(spark, tmp_path):
+    files = downloads("007", transactions=switches(("001", "71"), ("004", None)))
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
+    settings_catch_up(spark, data_dir, out=str(tmp_path))
+    newer = switches(("003", "72"), ("004", None), ("004", None), ("001", "71"))
+    write_tables(tmp_path / "in", **workbooks(("007", "Lumpsum_Report2", datetime(2024, 1, 22, 8, 30), newer)))
+    weekly_run(spark, data_dir, out=str(tmp_path))
+    items = sorted(tuples(settings_catch_up(spark, data_dir, out=str(tmp_path)), "row_pos", "ucc"))
+    assert items == [(3, "003"), (4, "004"), (5, "004"), (6, "001")]
+    messages = stored(tmp_path / "catch_up/outbox", "batch", "ucc", "n_items")
+    assert messages == [("0", "001", 1), ("0", "004", 1), ("1", "003", 1), ("1", "004", 1)]
+
+
+def test_a_catch_up_finishes_a_broken_run_with_the_settings_that_it_had(spark, tmp_path):
+    plans = sheet(SIPS, [("001", "Fund", "1", day, "") for day in ("16.1.2024", "soon")])
+    files = downloads("007", sips=plans, transactions=switches(("003", "71")))
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
+
+    def only_the_outbox(tables, *where):
+        write_dated_tables({"outbox": tables["outbox"]}, *where)
+        raise Stop
+
+    with patch("foliopost.plans.weekly.job.write_dated_tables", only_the_outbox), pytest.raises(Stop):
+        weekly_run(spark, data_dir, replace(WIDER_RUN, purchase_types=(PURCHASE,)), str(tmp_path))
+    assert tuples(settings_catch_up(spark, data_dir, out=str(tmp_path)), "ucc", "cause") == [("003", "purchase_type")]
+    assert stored(tmp_path / "outbox", "ucc") + stored(tmp_path / "catch_up/outbox", "ucc") == [("001",), ("003",)]
+    assert stored(tmp_path / "rejects", "row_pos", "reason") == [(3, "bad_date")]
+
+
+def test_a_run_s_settings_come_back_as_they_were_written_down():
+    layouts = (replace(CLIENTS, skipped_rows=()), SIPS, TRANSACTIONS)
+    run = replace(WIDER_RUN, minimum=DEFAULT_RUN.minimum / 3, max_items=5, layouts=layouts, group_by="name")
+    assert Run.from_json(run.to_json()) == run

@@ -2,9 +2,25 @@
 
 from struct import pack
 
+from pyspark.sql import SparkSession
+
+from foliopost.sinks.scratch import Scratch
+from foliopost.sources.workbooks import workbook_grid
+from tests.support import tuples
+
 END, FREE, TABLE = -2, -1, -3
 
 
+def decoded_sheets(spark: SparkSession, *contents: bytes) -> list[dict[int, list]]:
+    """The cells of each workbook by row."""
+    files = [("007", str(number), content) for number, content in enumerate(contents)]
+    grid = workbook_grid(spark.createDataFrame(files, "account string, path string, content binary"), Scratch(spark))
+    sheets = [{} for _ in contents]
+    for path, row_pos, cells in tuples(grid, "path", "row_pos", "cells"):
+        sheets[int(path)][row_pos] = cells
+    return sheets
+
+
 def record(kind: int, data: bytes = b"") -> bytes:
     return pack("<HH", kind, len(data)) + data
 
