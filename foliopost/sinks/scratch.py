@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliopost.folders import escape_glob, locate
+from foliopost.folders import MARK_SUCCESS, escape_glob, locate
 from foliopost.session import SMALL_BATCHES, session_defaults
 
 # Nothing goes back to a step once it is stored, so its shuffle files needn't wait for the next garbage collection.
@@ -41,6 +41,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
+def store_step(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a step's result to a new folder and mark it as finished."""
+    with session_defaults(rows.sparkSession, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
+        rows.write.options(**MARK_SUCCESS).parquet(path, partitionBy=list(partition_by))
+
+
 class Scratch:
     """A new folder of working tables. Unlike a checkpoint, such a table tells Spark its size and can be read in part.
 
@@ -59,8 +65,7 @@ class Scratch:
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once and return them as read from disk, without their lineage."""
         path = f"{self._folder}/{uuid4().hex}"
-        with session_defaults(self._spark, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
-            rows.write.parquet(path, partitionBy=list(partition_by))
+        store_step(rows, path, *partition_by)
         self._file_system.deleteOnExit(self._location)
         return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
