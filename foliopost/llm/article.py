@@ -1,8 +1,12 @@
-"""Choosing the slot of one page that holds its article, for code that runs inside tasks."""
+"""Choosing the slot of one page that holds its article, for code that runs inside tasks.
+
+The slot is the wrapper with the most prose that its host's template doesn't account for; of equal ones, the first. From
+within it go only the template's own text and what is plainly marked as furniture. A mere fragment of an id or class
+counts against a wrapper in that choice, but never removes text.
+"""
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections import Counter
 
 from foliopost.llm.markup import Block, Element, child_role, parse_page
 from foliopost.llm.page_templates import Template
@@ -16,13 +20,22 @@ _FURNITURE_NAMES = frozenset(
     "sponsored subscribe widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# Elements that group paragraphs, and those that make up a text.
+# Words that only say where a part of the page lies, what shape it has or whose it is.
+_LAYOUT_NAMES = _ARTICLE_NAMES | frozenset(
+    "area articles bar block body bottom box button buttons col column container global icons inline inner item js "
+    "left link links list mobile module outer page panel posts primary reader right row secondary section side signup "
+    "site slot sticky stories text thread tools top unit user wrap wrapper".split()
+)
+# Elements that group paragraphs, those that make up a text, and those that can say what the text after them is.
 _WRAPPERS = frozenset("article body center div form main section td".split())
-_PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote dl figure ol p pre ul".split())
+_LABELS = _HEADINGS - {"h1"} | frozenset("caption dd dt li summary td th".split())
 
 _QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category|overflow)[-_]\S+")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HINT_BONUS = 3
+# In choosing the slot: the factor for a hint of an article and for one of furniture, and what template text is worth.
+_HINT_BONUS, _HINT_PENALTY, _FIXED_WORTH = 3, 0.1, 0.02
 
 
 class Page:
@@ -35,67 +48,69 @@ class Page:
         self._positions = {element.role: element.position for element in reversed(self.elements)}
         self._positions.update((self._roles[block], block.position) for block in reversed(self.blocks))
         self._matched = template.match(self._positions)
-        self._n_pages = {
-            block: entry["n_pages"]
-            for block, role in self._roles.items()
-            if (entry := (template.tokens if role in self._matched else template.pooled).get(role))
-        }
         self._measure()
         self._classify()
-        prose = [block for block in self.blocks if block.element not in self._furniture]
-        fixed = self._template_text(prose)
-        self._slots, self._held, self._set_aside = [one for one in prose if one not in fixed], Counter(), Counter()
-        for block in prose:
-            sums = self._set_aside if block in fixed else self._held
-            sums[self._holders[block.element]] += block.prose_chars
+        self._prose = [block for block in self.blocks if block.element not in self._furniture]
+        self._fixed, self._held, self._set_aside = set(filter(self._is_fixed, self._prose)), Counter(), Counter()
+        for block in self._prose:
+            self._held[self._holders[block.element]] += block.prose_chars
+            self._set_aside[self._holders[block.element]] += block.prose_chars * (block in self._fixed)
 
     def identity(self) -> int:
         """A hash that copies of a page share: of the article element around its largest slot, else of all its prose."""
         article = self._articles[max(self._held, key=self._weight, default=self.elements[0])]
-        own = (block for block in self._slots if article in (None, self._articles[block.element]))
+        own = (block for block in self._prose if article in (None, self._articles[block.element]))
         return child_role(0, " ".join(block.text for block in own if block.prose_chars))
 
     def tokens(self) -> list[tuple]:
         """A row for each of the page's tokens, as ``deduce_templates`` takes them."""
-        chars = Counter({element.role: 0 for element in self.elements})
-        for element, held in self._held.items():
-            chars[element.role] += held
-        for block in self._slots:
-            chars[self._roles[block]] += block.prose_chars
+        chars, parts = Counter({element.role: 0 for element in self.elements}), {}
+        for block in self._prose:
+            role, holder = self._roles[block], self._holders[block.element]
+            chars[role] += block.prose_chars
+            chars[holder.role] += block.prose_chars
+            part = (self._articles[holder] or holder).role
+            parts[role] = parts[part] = part
         uses = Counter((element.role, element.parent and element.parent.role, False) for element in self.elements)
         uses.update((role, block.element.role, True) for block, role in self._roles.items())
-        return [(*token, count, self._positions[token[0]], chars.get(token[0])) for token, count in uses.items()]
+        return [(*key, n, self._positions[key[0]], chars.get(key[0]), parts.get(key[0])) for key, n in uses.items()]
 
     def main_text(self) -> str:
         """The remaining blocks of the article's slot, joined by spaces."""
-        if not self._held:
+        if not any(self._held.values()):
             return ""
         best = max(self._held, key=self._weight)
         inside = set(self._article_parts(best))
+        start = next(one.position for one in self._prose if self._holders[one.element] is best and one.prose_chars)
         for element in self.elements:
-            if element.parent in inside and not self._is_link_list(element):
+            is_cited = element.tag in _PROSE and self._holders[element] is best or self._articles[element]
+            if element.parent in inside and (is_cited and element.position > start or not self._is_link_list(element)):
                 inside.add(element)
-        chosen = [block for block in self._slots if block.element in inside]
+        # A slot that wins on recurring text alone holds one article that several pages show.
+        fixed = self._fixed if self._held[best] > self._set_aside[best] else set()
+        chosen = _without_inserts([block for block in self._prose if block.element in inside], fixed)
         if not any(block.prose_chars for block in chosen):
             return ""
         if not any(block.element.tag == "h1" for block in chosen):
-            above = self._slots[: self._slots.index(chosen[0])]
-            chosen = [block for block in above if block.element.tag == "h1"][-1:] + chosen
+            above = self._prose[: self._prose.index(chosen[0])]
+            chosen = [block for block in above if block.element.tag == "h1" and block not in fixed][-1:] + chosen
         return " ".join(block.text for block in chosen)
 
     def _measure(self) -> None:
-        """Add up each element's blocks, their length and link text, and note which elements hold a headline."""
+        """Add up each element's blocks, their length and link text, and note which hold a headline or an article."""
         self._n_blocks, self._chars, self._link_chars = (dict.fromkeys(self.elements, 0) for _ in range(3))
         for block in self.blocks:
             self._n_blocks[block.element] += 1
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
-        self._headed = set()
+        self._headed, self._with_article = set(), set()
         for element in self.elements[:0:-1]:
             for sums in (self._n_blocks, self._chars, self._link_chars):
                 sums[element.parent] += sums[element]
             if element.tag == "h1" or element in self._headed:
                 self._headed.add(element.parent)
+            if element.tag in ("article", "main") or element in self._with_article:
+                self._with_article.add(element.parent)
 
     def _classify(self) -> None:
         """Find the furniture, and each element's enclosing article element and the wrapper that its text counts for."""
@@ -103,120 +118,52 @@ class Page:
         parents = {element.parent for element in self.elements}
         with_prose = {element.parent for element in self.elements if element.tag in _PROSE}
         alike = Counter((element.parent, element.role) for element in self.elements if element not in parents)
-        self._furniture, self._articles, self._holders = set(), {root: None}, {root: root}
+        self._furniture, self._suspect, self._articles, self._holders = {}, set(), {root: None}, {root: root}
         for element in self.elements[1:]:
-            parent, article = element.parent, self._articles[element.parent]
-            self._articles[element] = article or (element if element.tag == "article" else None)
+            parent = element.parent
+            self._articles[element] = self._articles[parent] or (element if element.tag == "article" else None)
             is_plain = element.tag == "div" and element not in parents and element.n_breaks < 2
             is_paragraph = is_plain and (parent in with_prose or alike[parent, element.role] > 1)
             self._holders[element] = element if element.tag in _WRAPPERS and not is_paragraph else self._holders[parent]
-            is_headline = element.tag == "h1" and article and article not in self._furniture
-            if not is_headline and (parent in self._furniture or self._is_furniture(element)):
-                self._furniture.add(element)
+            outermost = self._furniture.get(parent) or self._is_furniture(element) and element
+            if outermost and not (element.tag in _HEADINGS and self._is_own_header(outermost)):
+                self._furniture[element] = outermost
+            is_vouched_for = element in self._headed or element.tag == "main" or self._articles[element]
+            if parent in self._suspect or element.names and not is_vouched_for and _words(element) & _FURNITURE_NAMES:
+                self._suspect.add(element)
 
     def _is_furniture(self, element: Element) -> bool:
         if element.tag == "article" and self._articles[element.parent]:
             return element not in self._headed
-        if element.tag not in _FURNITURE_TAGS and not (element.names and _words(element) & _FURNITURE_NAMES):
+        if element.tag not in _FURNITURE_TAGS and not any(map(_names_furniture, element.names.split())):
             return False
         # Some sites wrap everything in a form, or forget to close a menu.
-        is_frame = element in self._headed and self._n_blocks[element] > 2
+        is_form = element.tag == "form"
+        is_frame = (is_form or element in self._headed) and self._n_blocks[element] > 2
         prose, page_prose = (self._chars[one] - self._link_chars[one] for one in (element, self.elements[0]))
-        return not (is_frame and prose > 0.7 * page_prose)
-
-    def _template_text(self, prose: list[Block]) -> set[Block]:
-        """The blocks that the template or a pool accounts for, except those that recur because an article does."""
-        fixed = {block for block in prose if not self._is_slot(block)}
-        if not fixed:
-            return fixed
-        parts = self._parts(prose)
-        copied = self._copied_text(parts, fixed)
-        for part, blocks in parts.items():
-            if self._is_one_article(part, blocks, fixed):
-                # Where some pages have other articles, what all pages share outside the copied slots is template.
-                slots = {block.element.role for block in blocks if block in copied}
-                is_mixed = slots and not self._has_fixed_headline(blocks)
-                copied |= self._together([one for one in blocks if not is_mixed or one.element.role in slots])
-        return fixed - copied
-
-    def _is_one_article(self, part: Element, blocks: list[Block], fixed: set[Block]) -> bool:
-        """Whether fixed text is most of an article, on this page and on an average one, so pages are its versions."""
-        usual = sum(self._known(role, "chars") for role in {self._holders[block.element].role for block in blocks})
-        is_article = part.tag == "article" or self._has_fixed_headline(blocks) and _words(part) & _ARTICLE_NAMES
-        return bool(is_article) and 2 * _prose_chars(fixed.intersection(blocks)) > max(_prose_chars(blocks), usual)
-
-    def _has_fixed_headline(self, blocks: list[Block]) -> bool:
-        return any(block.element.tag == "h1" and self._roles[block] in self._matched for block in blocks)
-
-    def _copied_text(self, parts: dict[Element, list[Block]], fixed: set[Block]) -> set[Block]:
-        """The pooled paragraphs of the article and, if it is mostly shared with some pages, what else comes with it."""
-        if not (paragraph := self._find_paragraph(parts, fixed)):
-            return set()
-        part, slot = next(part for part in parts if paragraph in parts[part]), paragraph.element.role
-        shared = [block for block in parts[part] if 0 < self._n_pages.get(block, 0) < self._known(part.role, "n_pages")]
-        copied = {one for one in parts[part] if one.element.role == slot and self._roles[one] not in self._matched}
-        paragraphs = {block for block in shared if block.element.role == slot}
-        if paragraphs and 2 * _prose_chars(shared) > _prose_chars(parts[part]):
-            copied |= paragraphs | self._together(shared)
-        return copied
-
-    def _find_paragraph(self, parts: dict[Element, list[Block]], fixed: set[Block]) -> Block | None:
-        """A block of the slot with most prose on an average page, among those that vary and may be the article's.
-
-        A part may be the article if markup hints at that or it has text of its own. If the page would be left with a
-        headline only, so may any run of paragraphs.
-        """
-        own = {part for part, blocks in parts.items() for one in blocks if one not in fixed and _is_body_text(one)}
-        weights = {}
-        for part, blocks in parts.items():
-            bonus = self._bonus(part)
-            if bonus > 1 or part in own or not own and len(blocks) > 1:
-                for block in blocks:
-                    if block.prose_chars and self._n_pages.get(block, 0) < self._known(block.element.role, "n_pages"):
-                        weights[block] = bonus * self._known(block.element.role, "slot_chars")
-        return max(weights, key=weights.get, default=None)
-
-    def _together(self, blocks: list[Block]) -> set[Block]:
-        """The shared blocks of a copied article. A wrapper's text on half or twice as many pages is an insert."""
-        shared = [block for block in blocks if block in self._n_pages]
-        copies = self._n_pages.get(max(shared, key=lambda block: block.prose_chars, default=None))
-        inserts = (one for one in shared if not copies / 2 < self._n_pages[one] < copies * 2)
-        return set(shared) - {block for block in inserts if block.element.tag in _WRAPPERS}
-
-    def _parts(self, prose: list[Block]) -> dict[Element, list[Block]]:
-        """The blocks by article element, else by wrapper. A run of like wrappers counts for the one around it."""
-        n_alike = Counter(element.role for element in self.elements)
-        n_filled = Counter(element.role for element in {block.element for block in prose})
-        around, parts = {}, defaultdict(list)
-        for element in self.elements:
-            around[element] = around[element.parent] if n_alike[element.role] > 1 else self._holders[element]
-        for block in prose:
-            in_run = self._holders[block.element] is block.element and n_filled[block.element.role] > 1
-            parts[self._articles[block.element] or (around if in_run else self._holders)[block.element]].append(block)
-        return parts
+        return not (is_frame and prose > 0.7 * page_prose or is_form and element in self._with_article)
 
-    def _known(self, role: int, figure: str) -> float:
-        return self._template.tokens.get(role, {}).get(figure, 0)
+    def _is_own_header(self, element: Element) -> bool:
+        """Whether this heads a text rather than the site, so that its headings stay."""
+        is_inner = element.tag in _HEADINGS or self._articles[element] or element.parent.tag in ("main", "section")
+        return bool(is_inner) and "header" in {element.tag, *_words(element)}
 
-    def _is_slot(self, block: Block) -> bool:
-        if self._roles[block] in self._matched:
-            return False
-        tag, is_pooled = block.element.tag, block in self._n_pages
-        return not (is_pooled and (tag in _WRAPPERS or tag == "p" and self._known(block.element.role, "once")))
+    def _is_fixed(self, block: Block) -> bool:
+        """Whether the template emits this text, always or from a pool that it draws on for a slot."""
+        role, tag, slot = self._roles[block], block.element.tag, self._template.tokens.get(block.element.role)
+        takes_inserts = tag in _WRAPPERS and tag != "td" or tag == "p" and slot and slot["once"]
+        return role in self._matched or role in self._template.pooled and bool(takes_inserts)
 
     def _is_link_list(self, element: Element) -> bool:
         return self._link_chars[element] > 0.8 * self._chars[element] and element.tag in ("div", "section", "ul", "ol")
 
     def _weight(self, element: Element) -> float:
         """The prose that this slot holds on an average page of the host, so that no single page misleads."""
-        known = self._template.tokens.get(element.role)
-        is_known = known and known["once"] and known["chars"]
-        chars = known["chars"] - self._set_aside[element] if is_known else self._held[element]
-        return chars * self._bonus(element)
-
-    def _bonus(self, element: Element) -> int:
-        named = self._articles[element] or element.tag == "main" or _words(element) & _ARTICLE_NAMES
-        return _HINT_BONUS ** (bool(named) + (element in self._headed and element.parent is not None))
+        known, held, fixed = self._template.tokens.get(element.role), self._held[element], self._set_aside[element]
+        usual = known["chars"] if known and known["once"] and held > fixed else held
+        is_named = self._articles[element] or element.tag == "main" or _words(element) & _ARTICLE_NAMES
+        bonus = _HINT_BONUS ** (bool(is_named) + (element in self._headed and element.parent is not None))
+        return (max(usual - fixed, 0) + _FIXED_WORTH * fixed) * (_HINT_PENALTY if element in self._suspect else bonus)
 
     def _article_parts(self, best: Element) -> list[Element]:
         """The elements of the article whose largest slot this is. Sites split one around adverts and into sections."""
@@ -225,18 +172,26 @@ class Page:
             around = around.parent
         if self._articles[best] or around or best.parent is None:
             return [self._articles[best] or around or best]
-        is_split, is_framed = best.names or best.tag == "section", best.parent.parent is not None
+        is_framed = best.parent.parent is not None
         siblings = [element for element in self.elements if element.parent is best.parent]
-        continued = [one for one in siblings if is_split and (one.tag, one.names) == (best.tag, best.names)]
+        alike = (one for one in siblings if best.tag == "section" or best.names and one.names == best.names)
+        continued = [one for one in alike if one.tag == best.tag]
         return [best, *continued, *(one for one in siblings if is_framed and one.tag in _PROSE)]
 
 
-def _prose_chars(blocks: Iterable[Block]) -> int:
-    return sum(block.prose_chars for block in blocks)
+def _without_inserts(blocks: list[Block], fixed: set[Block]) -> list[Block]:
+    """The page's own blocks, and the template's headings and labels that lead up to one of them."""
+    kept, leads_to_text = [], False
+    for block in reversed(blocks):
+        leads_to_text = block not in fixed or leads_to_text and block.element.tag in _LABELS and block.prose_chars > 0
+        kept += [block] * leads_to_text
+    return kept[::-1]
 
 
-def _is_body_text(block: Block) -> bool:
-    return block.prose_chars > 0 and block.element.tag != "h1"
+def _names_furniture(name: str) -> bool:
+    """Whether an id or class says nothing but that, as ``ad-slot`` does and ``market-share`` doesn't."""
+    words = {word.lower() for word in _NAME_PARTS.findall(name)} - _LAYOUT_NAMES
+    return bool(words) and words <= _FURNITURE_NAMES
 
 
 def _words(element: Element) -> set[str]:

@@ -3,11 +3,11 @@
 The pages are read twice: once for the tokens from which ``page_templates`` deduces the templates, and once to match
 each page against that of its host. What the template always says is dropped, and so is what markup names as a menu,
 advert, comment or the like. The latter alone serves for hosts with too few pages to have a template. A text that
-recurs in a slot with few different texts goes as a rotating advert, unless it belongs to the article of near copies.
+recurs beside different articles, in a slot with few different texts, goes as a rotating advert.
 
-Null or empty HTML gives an empty text. Pages without a host have no template. Every row gives one row. Copies of a page
-count once towards a template, so a much-copied article isn't mistaken for one, and an article element that is mostly
-the same on all of a host's pages stays whole. Other columns are ignored, and an empty table gives an empty result.
+Null or empty HTML gives an empty text, and a page of any length is read whole. Of slots that tie, the first is taken.
+Pages without a host have no template. Every row gives one row. Copies and versions of an article count once towards a
+template, so they aren't mistaken for one. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ _TOKEN = pa.struct(
         "count": pa.int32(),
         "position": pa.int32(),
         "chars": pa.int32(),
+        "part": pa.int64(),
     }
 )
 _PAGE_TOKENS = pa.struct({"page": pa.int64(), "tokens": pa.list_(_TOKEN)})
@@ -50,14 +51,16 @@ def extract_main_text(
     markup = F.make_valid_utf8(or_empty(html_col))
     hosted = pages.select(id_col, url_col, url_host(url_col), markup).toDF("id", "url", "host", "html")
     hosted = hosted.withColumn("source", F.concat_ws(" ", "host", F.xxhash64("html")))
-    common, rare = deduce_templates(_page_tokens(hosted.where("host != ''")), support)
+    common, rare = deduce_templates(page_tokens(hosted.where("host != ''")), support)
     # Pages repeat each other's rare tokens, so their table is far larger in memory than on disk and isn't broadcast.
     matched = spread_join(sieved_join(hosted, rare.hint("merge"), "source", "left"), common, ["host"], "left")
     text = F.arrow_udf(_main_texts, "string")("host", "html", "common", "rare")
     return matched.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
 
 
-def _page_tokens(pages: DataFrame) -> DataFrame:
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """What ``deduce_templates`` takes, for pages with a ``host``, a ``source`` and ``html``."""
+
     @F.arrow_udf(from_arrow_type(_PAGE_TOKENS))
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for cells in (batch[part] for batch in batches for part in slices(batch)):

@@ -8,6 +8,9 @@ parts, so no host's pages ever meet in one task.
 A class is kept if it is frequent and holds markup; text that merely recurs forms classes without any. Each token names
 the element it lies in, which nests the classes into a template. What pages hold besides are the template's slots.
 
+Versions of one article share text too. So pages whose main part is mostly found on others are folded into one before
+a text's support is counted, and a text belongs to the template only if it stands beside enough different articles.
+
 Tokens that are common on a host make up one row for all its pages. Rarer ones are listed for each page that has them,
 so rows stay small however many layouts a host has, and no class is left out.
 """
@@ -23,11 +26,13 @@ from pyspark.sql import functions as F
 from foliopost.operators.hot_keys import spread_join
 from foliopost.sinks.scratch import Scratch
 
-# A slot draws on a pool, like a rotating advert, if no more than this share of its texts are different.
-_POOL_NOVELTY = 0.1
+# A slot draws on a pool, like a rotating advert, if its texts are on average on so many pages, of so many articles.
+_POOL_PAGES, _POOL_ARTICLES = 10, 2
 # Tokens on this share of a host's pages go into its row, which thus has at most 50 times those of an average page.
 _COMMON_SHARE = 0.02
 
+_PAGE = ["host", "page"]
+
 
 @dataclass(frozen=True)
 class Support:
@@ -41,37 +46,25 @@ def deduce_templates(pages: DataFrame, support: Support) -> tuple[DataFrame, Dat
 
     ``pages`` has a ``host``, a key ``source`` for host and markup, a hash ``page`` that copies share, and ``tokens``.
     Each has its ``token``, that of its ``parent`` element, null for the root, ``is_text``, its ``count``, its first
-    ``position`` and the ``chars`` of prose that it holds, null for a text that the markup rules out.
+    ``position`` and the ``chars`` of prose that it holds, null for a text that the markup rules out. Other texts have
+    their ``part``, the token of the article element or wrapper around them, and so has that element itself.
 
     Texts that recur in a slot with a pool are listed as well, without a ``vector``.
     """
     scratch = Scratch(pages.sparkSession)
     pages = scratch.keep(pages)
-    distinct = pages.groupBy("host", "page").agg(F.max("tokens").alias("tokens"))
-    tokens = distinct.select("host", "page", F.inline("tokens"))
-    vectors = tokens.groupBy("host", "token", "parent", "is_text").agg(
-        F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
-        F.count("*").alias("n_pages"),
-        F.sum("count").alias("n_uses"),
-        F.avg("position").alias("position"),
-        F.avg("chars").alias("chars"),
-    )
-    # An element's own row is joined by a summary of the texts in it, which shows whether they come from a small pool.
-    owners = F.when(~F.col("is_text"), F.col("token")).otherwise(F.col("parent"))
-    vectors = scratch.keep(vectors.withColumn("owner", owners))
-    novelty, slot_total = F.count("*") / F.sum("n_pages"), F.sum(F.col("chars") * F.col("n_pages"))
-    texts = vectors.where("is_text")
-    slots = scratch.keep(texts.groupBy("host", "owner").agg(novelty.alias("novelty"), slot_total.alias("slot_total")))
-    frequent = vectors.where(F.col("n_pages") >= support.pages)
+    distinct = scratch.keep(pages.groupBy("host", "page").agg(F.max("tokens").alias("tokens")))
+    vectors = scratch.keep(_occurrence_vectors(distinct.join(scratch.keep(_originals(distinct)), _PAGE, "left")))
+    frequent = vectors.where(F.expr("if(is_text, n_articles, n_pages)") >= support.pages)
     classes = frequent.groupBy("host", "vector").agg(F.every("is_text").alias("only_text"))
-    members = spread_join(frequent, classes.where("NOT only_text"), ["host", "vector"])
     once = (F.col("n_uses") == F.col("n_pages")).alias("once")
-    slot_chars = (F.zeroifnull("slot_total") / F.col("n_pages")).alias("slot_chars")
-    members = spread_join(members, slots, ["host", "owner"], "left").select(
-        "host", "position", "token", "parent", "vector", "n_pages", once, "chars", slot_chars
+    members = spread_join(frequent, classes.where("NOT only_text"), ["host", "vector"]).select(
+        "host", "position", "token", "parent", "vector", "n_pages", once, "chars"
     )
-    pools = slots.where(F.col("novelty") <= _POOL_NOVELTY)
-    pooled = spread_join(texts.where("n_pages > 1 AND chars IS NOT NULL"), pools, ["host", "owner"], "left_semi")
+    texts = vectors.where("is_text")
+    is_pool = (F.avg("n_pages") >= _POOL_PAGES) & (F.avg("n_articles") >= _POOL_ARTICLES)
+    pools = texts.groupBy("host", "parent").agg(is_pool.alias("is_pool")).where("is_pool")
+    pooled = spread_join(texts.where("n_articles > 1 AND chars IS NOT NULL"), pools, ["host", "parent"], "left_semi")
     known = members.unionByName(pooled.select("host", "token", "n_pages"), allowMissingColumns=True)
     hosts = vectors.where("parent IS NULL").select("host", F.col("n_pages").alias("host_pages"))
     entry = F.struct(*known.drop("host").columns).alias("entry")
@@ -84,6 +77,41 @@ def deduce_templates(pages: DataFrame, support: Support) -> tuple[DataFrame, Dat
     return scratch.keep(common), scratch.keep(rare.groupBy("source").agg(in_page_order.alias("rare")))
 
 
+def _originals(pages: DataFrame) -> DataFrame:
+    """Per page ``is_original``: whether most of its largest varying part is on no other page.
+
+    A part varies if it has a text that not all pages with such a part have. A notice doesn't, however long it is.
+    """
+    tokens = pages.select(*_PAGE, F.inline("tokens")).where("part IS NOT NULL").drop("count")
+    recurring = tokens.groupBy("host", "token").count().where("count > 1")
+    n_pages, prose = F.coalesce("count", F.lit(1)), F.col("is_text") & (F.col("chars") > 0)
+    parts = (
+        spread_join(tokens, recurring, ["host", "token"], "left")
+        .groupBy(*_PAGE, "part")
+        .agg(
+            F.sum(F.when(prose, F.col("chars"))).alias("size"),
+            F.sum(F.when(prose & (n_pages == 1), F.col("chars"))).alias("own"),
+            (F.min(F.when(prose, n_pages)) < F.greatest(F.max(n_pages), F.lit(2))).alias("varies"),
+        )
+    )
+    largest = F.max(F.struct("size", "own"))
+    return parts.where("varies").groupBy(*_PAGE).agg((2 * largest.own > largest.size).alias("is_original"))
+
+
+def _occurrence_vectors(pages: DataFrame) -> DataFrame:
+    """Each token's ``vector`` and figures. Its ``n_articles`` counts all its pages that aren't original as one."""
+    is_original = F.col("is_original").eqNullSafe(True)
+    tokens = pages.select(*_PAGE, "is_original", F.inline("tokens"))
+    return tokens.groupBy("host", "token", "parent", "is_text").agg(
+        F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
+        F.count("*").alias("n_pages"),
+        (F.count_if(is_original) + F.bool_or(~is_original).cast("int")).alias("n_articles"),
+        F.sum("count").alias("n_uses"),
+        F.avg("position").alias("position"),
+        F.avg("chars").alias("chars"),
+    )
+
+
 class Template:
     """One host's classes, nested, and on how many pages each pooled text is, for matching its pages inside a task."""
 
