@@ -5,24 +5,27 @@
 3. In a busy node, every set is tried once against the node's most central one. Those that match it are *settled* and
    need no links among themselves, so a huge group of near copies costs time in proportion to its size.
 4. A small node is a leaf, and so is any at the deepest level. Branching can't part a *crowd* of very similar sets, so
-   all large nodes that one crowd fills become a single leaf. Leaves are cut into tiles of bounded size and compared
-   exhaustively, on bitmaps that can rule a pair out but never lose one (``tiles``).
+   all large nodes that one crowd fills become a single leaf. Where many of a leaf's sets are unsettled, only those that
+   share one of their rarest shingles stay together (``prefixes``). Leaves are cut into tiles of bounded size and
+   compared exhaustively, on bitmaps that can rule a pair out but never lose one (``tiles``).
 5. Each tile proposes only a spanning forest of its possible pairs, and those are confirmed on the full sets. Where
    that leaves a tile in pieces, all its possible pairs between the pieces are tried too.
 
 A null or wordless text has an empty set and is linked with nothing. So is a row without an id. Rows that share an id
-are one document, with the links of all its texts. Other columns are ignored, and an empty table gives an empty result.
+are one document, with the links of all its texts. A text of any length is compared whole. Other columns are ignored,
+and an empty table gives an empty result.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliopost.llm.chosen_path import Search, descend, roots, subtree_roots
 from foliopost.llm.columns import quoted_columns
+from foliopost.llm.prefixes import prefix_nodes
 from foliopost.llm.shingles import is_similar, sketch
-from foliopost.llm.tiles import all_between_labels, cut_into_tiles, possible_pairs, spanning_forest
+from foliopost.llm.tiles import all_between_labels, cut_into_tiles, leaf_shapes, possible_pairs, spanning_forest
 from foliopost.llm.words import limit_batches
 from foliopost.operators.components import connected_components
 from foliopost.operators.hot_keys import spread_join
@@ -30,8 +33,8 @@ from foliopost.operators.sieve import build_sieve, sieved_join
 from foliopost.sinks.scratch import Scratch
 
 # These choose the cheaper way to treat a node and change no result: from how many sets settling pays, what share of
-# their paths makes a crowd, and up to how many blocks comparing all costs less than branching.
-_BUSY_SETS, _CROWD_SHARE, _TILED_BLOCKS = 32, 0.35, 16
+# their paths makes a crowd, and up to how many blocks comparing all costs less than branching, and than filtering.
+_BUSY_SETS, _CROWD_SHARE, _TILED_BLOCKS, _UNFILTERED_BLOCKS = 32, 0.35, 16, 4
 
 
 def near_duplicate_groups(
@@ -69,7 +72,7 @@ class _SimilarityJoin:
     """The steps of the join and their stored tables. Ids with the same ``label`` are known to be connected."""
 
     def __init__(self, sketches: DataFrame, texts: DataFrame, search: Search, scratch: Scratch) -> None:
-        self.search, self.keep = search, scratch.keep
+        self.search, self.scratch, self.keep = search, scratch, scratch.keep
         parts = (F.any_value(name).alias(name) for name in ("size", "tokens", "parity"))
         sets = self.keep(sketches.groupBy("digest").agg(F.min("id").alias("id"), F.max("id").alias("last"), *parts))
         firsts = sets.where("id < last").select("digest", F.col("id").alias("label"))
@@ -103,9 +106,10 @@ class _SimilarityJoin:
         """``id`` and ``node`` for all that each set reaches one stride below its ``nodes``."""
         return sets.select("id", F.explode(descend(F.col("nodes"), "tokens", self.search)).alias("node"))
 
-    def _shared(self, paths: DataFrame) -> DataFrame:
+    def _shared(self, paths: DataFrame, matters: Column | bool = True) -> DataFrame:
         """``node`` and ``n_sets`` where several sets meet. Of leaves with the very same members, one is enough."""
-        sizes = paths.groupBy("node").agg(F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        n_sets = F.when(F.lit(matters), F.count("*")).alias("n_sets")
+        sizes = paths.groupBy("node").agg(n_sets, F.bit_xor(F.xxhash64("id")).alias("members"))
         identity = F.when(F.col("n_sets") <= self.search.leaf_size, F.col("members")).otherwise(F.col("node"))
         shared = sizes.where("n_sets > 1").groupBy("n_sets", identity).agg(F.min("node").alias("node"))
         return shared.select("node", "n_sets")
@@ -134,9 +138,26 @@ class _SimilarityJoin:
         tiles = _with_label(reduce(DataFrame.union, small), settled)
         if large:
             leaves = _with_label(reduce(DataFrame.union, large).distinct(), settled)
-            tiles = tiles.unionByName(cut_into_tiles(leaves, leaf_size))
+            tiles = tiles.unionByName(self._large_tiles(self.keep(leaves).withColumn("leads", F.lit(True)), settled))
         return tiles
 
+    def _large_tiles(self, leaves: DataFrame, settled: DataFrame) -> DataFrame:
+        """The tiles of large leaves. Those with many unsettled members first pass the filter of ``prefixes``."""
+        leaf_size = self.search.leaf_size
+        shapes, is_dense = self.keep(leaf_shapes(leaves, leaf_size)), F.col("other_blocks") > _UNFILTERED_BLOCKS
+        tiles = cut_into_tiles(leaves, shapes.where(~is_dense))
+        if shapes.where(is_dense).isEmpty():
+            return tiles
+        dense = spread_join(leaves.drop("leads"), shapes.where(is_dense), ["node"], "left_semi")
+        prefixes = prefix_nodes(spread_join(self.texts, dense, ["id"], "left_semi"), self.search, self.scratch)
+        meetings = self.keep(spread_join(prefixes, self._shared(prefixes, F.bool_or("leads")), ["node"]))
+        few = meetings.where(F.col("n_sets") <= leaf_size).selectExpr("node AS tile", "id")
+        # Sets that meet many others do so in many nodes alike, so they stay in their leaf and are tiled there once.
+        many = meetings.where(F.col("n_sets") > leaf_size).groupBy("id").agg(F.bool_or("leads").alias("leads"))
+        rest = self.keep(dense.join(many, "id"))
+        tiles = tiles.unionByName(cut_into_tiles(rest, leaf_shapes(rest, leaf_size)))
+        return tiles.unionByName(_with_label(few, settled))
+
     def _settle(self, members: DataFrame) -> DataFrame:
         """``id`` and ``label`` of the sets that match the most central set of their largest node, and of those."""
         ranked = _with_own_nodes(members)

@@ -40,6 +40,17 @@ def sketch(text: ColumnOrName, width: int) -> Column:
     return sketches(or_empty(text))
 
 
+def shingle_hashes(text: ColumnOrName, width: int) -> Column:
+    """An array with a hash of each shingle in a text's set."""
+
+    @F.arrow_udf("array<long>")
+    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (batch[part] for batch in batches for part in slices(batch)):
+            yield pa.array([own.view(np.int64) for own in _shingle_hashes(texts, width)], pa.list_(pa.int64()))
+
+    return hashes(or_empty(text))
+
+
 def is_similar(left: ColumnOrName, right: ColumnOrName, width: int, percent: int) -> Column:
     """Whether the full sets of two texts with words share at least ``percent`` of their union. Nothing is hashed."""
 

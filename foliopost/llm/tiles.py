@@ -17,25 +17,29 @@ PairChoice = Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]]
 _PAIRS = pa.list_(pa.struct({"first": pa.int32(), "second": pa.int32(), "bound": pa.float64()}))
 
 
-def cut_into_tiles(leaves: DataFrame, block_size: int) -> DataFrame:
-    """``tile``, ``id`` and ``label``, such that any two members of a ``node`` meet unless both have its main label.
+def leaf_shapes(leaves: DataFrame, block_size: int) -> DataFrame:
+    """Per ``node``, how many blocks its *main* members fill, who need not meet each other, and how many the others.
 
-    The members with that most frequent label and the others are hashed into separate blocks of about ``block_size``,
-    and a tile is two blocks.
+    The main members are the larger of two groups: those with the most frequent ``label``, which is then the
+    ``main_label``, and those for whom ``leads`` is false.
     """
-    shapes = (
-        leaves.groupBy("node", "label")
-        .count()
-        .groupBy("node")
-        .agg(
-            F.max(F.struct("count", "label")).label.alias("main_label"),
-            F.ceil(F.max("count") / block_size).alias("main_blocks"),
-            F.ceil((F.sum("count") - F.max("count")) / block_size).alias("other_blocks"),
-        )
+    labels = leaves.groupBy("node", "label").agg(F.count("*").alias("n"), F.count_if(~F.col("leads")).alias("n_led"))
+    n_main = F.greatest(F.max("n"), F.sum("n_led"))
+    return labels.groupBy("node").agg(
+        F.when(F.max("n") == n_main, F.max(F.struct("n", "label")).label).alias("main_label"),
+        F.ceil(n_main / block_size).alias("main_blocks"),
+        F.ceil((F.sum("n") - n_main) / block_size).alias("other_blocks"),
     )
+
+
+def cut_into_tiles(leaves: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``tile``, ``id`` and ``label``, such that any two members of a ``node`` meet unless both are main ones.
+
+    The main members and the others are hashed into separate blocks, and a tile is two blocks.
+    """
     leaves = spread_join(leaves, shapes.where("other_blocks > 0"), ["node"])
     other_blocks, main_blocks = F.col("other_blocks"), F.col("main_blocks")
-    is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node", "id")
+    is_main, draw = F.coalesce(F.col("label") == F.col("main_label"), ~F.col("leads")), F.xxhash64("node", "id")
     block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.sequence(F.lit(0), other_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1)
     placed = leaves.select("node", "id", "label", block.alias("block"), F.explode(partners).alias("partner"))

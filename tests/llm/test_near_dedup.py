@@ -64,6 +64,23 @@ def test_crowds_are_settled_branched_and_tiled_without_losing_a_link(many_tasks,
     assert Counter(tuples(near_duplicate_groups(documents(many_tasks, rows), search))) == brute_force(rows, search)
 
 
+def test_form_letters_are_not_compared_in_pairs_and_their_few_links_are_found(spark, monkeypatch):
+    rng, search, tile_rows = random.Random(6), Search(leaf_size=16), []
+    passage = prose(rng, 170)
+    letters = [passage + prose(rng, 30) for _ in range(900)]
+    # Links through rare shingles, through the passage alone, and by a letter that is just short enough for those.
+    letters += [letter[:-5] for letter in letters[:9]] + [passage[5:] + prose(rng, n_own) for n_own in range(10, 30, 2)]
+    rows = list(enumerate(map(" ".join, letters)))
+
+    def counted(members, *others):
+        tile_rows.append(members.count())
+        return tiles.possible_pairs(members, *others)
+
+    monkeypatch.setattr("foliopost.llm.near_dedup.possible_pairs", counted)
+    assert Counter(tuples(near_duplicate_groups(documents(spark, rows), search))) == brute_force(rows, search)
+    assert sum(tile_rows) < len(rows) ** 2 / search.leaf_size / 5
+
+
 def test_no_link_is_lost_when_the_bitmaps_rule_nothing_out(spark, monkeypatch):
     monkeypatch.setattr(tiles, "similarity_bounds", lambda sizes, *_: 1 - np.eye(len(sizes)))
     rows = list(enumerate(crowd(random.Random(3), 100, 30, 5)))
