@@ -4,9 +4,10 @@ The forest (Liu, Ting and Zhou, "Isolation forest", 2008) splits the ratios of `
 unlike the good ones is alone after few splits, so a short mean path makes a high anomaly score. The score from which
 documents are rejected is the one that misjudges the fewest of all labelled documents.
 
-A null or empty text has counts of 0 and fails the fixed limits. Every row is judged, repeated or without an id. With
-fewer than two good examples all scores are 0.5, and with no bad example the forest rejects nothing. Other columns are
-ignored, and an empty table gives an empty result.
+A null or empty text has counts of 0 and fails the fixed limits, and one of any length is counted whole. Every row is
+judged, repeated or without an id. With fewer than two good examples no forest can grow and all scores are 0.5. Then,
+and with no bad example, the threshold is 1 and only the fixed limits reject. Other columns are ignored, and an empty
+table gives an empty result.
 """
 
 import math
@@ -71,8 +72,9 @@ def apply_quality_rules(
     examples = scratch.keep(spread_join(counted.where(~failed), one_label_each(labels, docs, id_col), ["id"]))
 
     sample = bounded_sample(examples.where("label = 1"), rules.n_trees * rules.tree_rows, rules.seed).toArrow()
-    score = _anomaly_score(grow_forest(ratios({name: sample[name].to_numpy() for name in COUNTS}), rules))
-    threshold = calibrate(examples.select(score.alias("score"), "label"))
+    forest = grow_forest(ratios({name: sample[name].to_numpy() for name in COUNTS}), rules)
+    score = _anomaly_score(forest)
+    threshold = calibrate(examples.select(score.alias("score"), "label")) if forest.usual_length else 1.0
     scored = counted.select(F.col("id").alias(id_col), *COUNTS, "base_failed", score.alias("anomaly_score"))
     kept = ~F.col("base_failed") & (F.col("anomaly_score") < threshold)
     return scored.withColumns({"threshold": F.lit(threshold), "kept": kept})

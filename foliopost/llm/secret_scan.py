@@ -4,8 +4,9 @@ Patterns find candidates. Only their SHA-256 leaves the scanning task, and it is
 distinct repositories and owners. A value that many unrelated owners hold comes from a tutorial or a test suite; a
 random-looking one that only one owner holds is likely to be live.
 
-A null or empty text has no candidates. All null owners count as one owner, and likewise an owner's null repositories.
-Repeated rows repeat their spans but raise no count. Other columns are ignored, and an empty table gives no rows.
+A null or empty text has no candidates, and one of any length is scanned whole. All null owners count as one owner, and
+likewise an owner's null repositories. Repeated rows repeat their spans but raise no count. Other columns are ignored,
+and an empty table gives no rows.
 """
 
 import hashlib
@@ -63,13 +64,15 @@ def scan_secrets(
     owner_col: str,
     repository_col: str,
     example_owners: int = 3,
+    example_repositories: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per candidate: the id, ``kind``, ``start``, ``end``, ``sha256``, ``n_repositories``, ``n_owners``.
 
     Places count code points and the end is exclusive. ``verdict`` is ``example`` if at least ``example_owners`` owners
-    hold the value, else ``unlikely`` if it doesn't look random, else ``live``.
+    hold the value, or several do in at least ``example_repositories``. Else it is ``unlikely`` if the value doesn't
+    look random, ``live`` if a single owner holds it, and ``shared`` between those cases.
     """
     limit_batches(docs.sparkSession)
     found = docs.select(
@@ -87,11 +90,13 @@ def scan_secrets(
         .groupBy("sha256")
         .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
     )
-    verdict = F.when(F.col("n_owners") >= example_owners, "example").when(F.col("looks_random"), "live")
+    is_shared = F.col("n_owners") > 1
+    is_copied = (F.col("n_owners") >= example_owners) | is_shared & (F.col("n_repositories") >= example_repositories)
+    verdict = F.when(is_copied, "example").when(~F.col("looks_random"), "unlikely").when(is_shared, "shared")
     return spread_join(candidates, ownership, ["sha256"]).select(
         F.col("id").alias(id_col),
         *("kind", "start", "end", "sha256", "n_repositories", "n_owners"),
-        verdict.otherwise("unlikely").alias("verdict"),
+        verdict.otherwise("live").alias("verdict"),
     )
 
 

@@ -1,18 +1,27 @@
 """The quality rules against plain Python, and both quality models against labels that they haven't seen."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foliopost.llm.quality_classifier import Features, QualityModel, Training, fit_quality_model, quality_score
+from foliopost.llm.quality_classifier import (
+    Features,
+    QualityModel,
+    Training,
+    extract_features,
+    fit_quality_model,
+    quality_score,
+)
 from foliopost.llm.quality_rules import Rules, anomaly_scores, apply_quality_rules, calibrate, grow_forest
 from foliopost.llm.queries import quality_model, quality_rule_verdicts, quality_scores
 from foliopost.llm.tables import read_documents, read_quality_labels
-from tests.llm.corpus import ODD_ROWS, documents, sample_rows, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words_of
 from tests.support import tuples
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -49,6 +58,29 @@ def test_odd_rows_are_counted_and_without_bad_labels_only_the_limits_reject(spar
     assert Counter(tuples(judged, *BASE, "kept")) == Counter((*row, not row[-1]) for row in expected)
 
 
+@pytest.mark.parametrize("labels", [[(0, 0)], [(0, 0), (1, 1)]])
+def test_with_too_few_good_labels_only_the_limits_reject(spark, labels):
+    rows = [(n, " ".join(prose(random.Random(n), 80))) for n in range(20)] + [(20, "too short")]
+    judged = apply_quality_rules(documents(spark, rows), labels_of(spark, *labels))
+    assert sorted(tuples(judged, "doc_id", "kept")) == [(n, n < 20) for n in range(21)]
+
+
+def test_scores_are_those_of_walking_each_tree():
+    rng = np.random.default_rng(2)
+    forest, points = grow_forest(rng.normal(size=(99, 3)), Rules(n_trees=9, tree_rows=20)), rng.normal(0, 2, (40, 3))
+
+    def path_length(point, tree, node=1):
+        at = tree, node
+        if forest.split[at] == np.inf:
+            return forest.length[at]
+        value, low, high = point[forest.feature[at]], forest.low[at], forest.high[at]
+        goes_on = (high - low) / (max(high, value) - min(low, value))
+        return 1 + goes_on * path_length(point, tree, 2 * node + (value > forest.split[at]))
+
+    means = np.array([np.mean([path_length(point, tree) for tree in range(9)]) for point in points])
+    assert anomaly_scores(forest, points) == pytest.approx(2 ** (-means / forest.usual_length))
+
+
 def test_the_forest_rejects_bad_documents_whose_labels_it_never_saw(spark, samples):
     docs, labels = (read(spark, str(samples / "sf0.01")) for read in (read_documents, read_quality_labels))
     judged = apply_quality_rules(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
@@ -77,6 +109,21 @@ def test_the_sum_of_squares_gives_all_pairwise_interactions():
     assert scores[0] == pytest.approx(1 / (1 + np.exp(-logit)))
 
 
+def test_documents_score_as_if_every_pair_of_their_features_were_summed(spark):
+    training, rng = Training(word_buckets=64, rank=3), random.Random(6)
+    model = QualityModel(training, 1, 0.1, np.random.default_rng(6).normal(0, 0.2, (training.n_features, 4)))
+    texts = ["", *(" ".join(prose(rng, rng.randrange(60))) for _ in range(15))]
+
+    def plain_score(text):
+        _, index, value = extract_features(pa.array([text]), np.zeros((1, 0), int), training)
+        terms = model.parameters[index] * value[:, None]
+        logit = 0.1 + terms[:, 0].sum() + sum(one[1:] @ other[1:] for one, other in combinations(terms, 2))
+        return pytest.approx(1 / (1 + np.exp(-logit)))
+
+    docs = documents(spark, list(enumerate(texts)))
+    assert sorted(tuples(docs.select("doc_id", quality_score(docs, model)))) == list(enumerate(map(plain_score, texts)))
+
+
 def test_the_classifier_is_right_on_held_out_documents(spark, samples):
     labels = dict(sample_rows(samples / "sf0.01", "labels", "doc_id", "quality"))
     rows = tuples(quality_scores(spark, str(samples / "sf0.01")))

@@ -88,6 +88,21 @@ def test_pages_declare_canonical_links_and_redirects(spark):
     assert sorted(tuples(declared_links(pages))) == [("http://a.test/one/two/a", target) for target in targets]
 
 
+def test_the_query_follows_the_links_in_the_pages_html(spark, tmp_path):
+    moved, canonical = '<meta http-equiv=refresh content="0;url={}">'.format, "<link rel=canonical href={}>".format
+    pages = [
+        ("http://short.test/", moved("http://mirror.test/a"), "block", "net/"),
+        ("http://mirror.test/a", canonical("//bad.net/a"), "block", "net/"),
+        ("http://other.test/", moved("//bad.net/b") + canonical("//example.net/en/b"), "allow", "example.net/en/"),
+        ("http://a.org/fr/", canonical("//bad.net/c"), "allow", None),
+        ("http://lone.test/", canonical("/home"), "allow", None),
+    ]
+    rows = [(page_id, *page[:2]) for page_id, page in enumerate(pages)]
+    documents(spark, rows, "page_id url html").write.parquet(str(tmp_path / "pages.parquet"))
+    result = url_verdicts(spark, str(tmp_path)).orderBy("page_id")
+    assert tuples(result, "verdict", "alias_rule") == [page[2:] for page in pages]
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], [], []) == []
     assert judged(spark, ["http://a.test/"], [], []) == [("allow", None, None)]
