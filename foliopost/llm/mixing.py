@@ -7,8 +7,8 @@ Only that cut is joined to the documents, so with few sources no text is shuffle
 
 A null source is a source of its own. A null or negative token count is 0; such a document is drawn like any other,
 unless its whole source has no tokens and so no weight. A source's rows that share an id, null included, are drawn
-together. No document is split, so a source falls short of its quota by less than the next one. An empty table gives an
-empty result.
+together. No document is split, however long, so a source falls short of its quota by less than the next one. An empty
+table gives an empty result.
 """
 
 import math
@@ -33,6 +33,9 @@ class Recipe:
     The budget is ``budget_tokens``, or else ``budget_share`` of all tokens. The mix is flattened until the entropy of
     its weights reaches ``entropy`` times that of equal weights, or until a source would be read more than
     ``max_epochs`` times, whichever comes first. A budget beyond ``max_epochs`` of the whole corpus is cut to that.
+
+    With ``from_natural``, ``entropy`` is instead the share of the way from the natural mix's entropy to that of equal
+    weights. Such a target evens out any corpus, however even it is already.
     """
 
     budget_share: float = 0.8
@@ -41,6 +44,7 @@ class Recipe:
     max_epochs: float = 2.0
     block_docs: int = 1024
     seed: int = 0
+    from_natural: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.entropy <= 1:
@@ -121,11 +125,13 @@ def _bisect_exponent(
     sources: DataFrame, share: Column, n_sources: int, mean_epochs: float, recipe: Recipe
 ) -> tuple[float, float]:
     """The least exponent that flattens no further than the recipe allows, else 1, and the sum of the raised shares."""
+    floor = -sources.agg(F.sum(share * F.ln(share))).first()[0] if recipe.from_natural else 0
+    target = floor + recipe.entropy * (math.log(n_sources) - floor)
 
     def steep_enough(mix: Row) -> bool:
         entropy = math.log(mix.norm) - mix.exponent * mix.log_sum / mix.norm
         most_epochs = mean_epochs * mix.least ** (mix.exponent - 1) / mix.norm
-        return entropy <= recipe.entropy * math.log(n_sources) and most_epochs <= recipe.max_epochs
+        return entropy <= target and most_epochs <= recipe.max_epochs
 
     low, high, steps = 0.0, 1.0, 1 << _HALVINGS_PER_PASS
     raised = F.pow(share, "exponent")

@@ -11,7 +11,7 @@ from foliopost.llm.exact_dedup import mark_exact_copies, text_digest
 from foliopost.llm.html_extraction import extract_main_text
 from foliopost.llm.labelled import one_label_each
 from foliopost.llm.lm_scoring import cross_entropy_difference
-from foliopost.llm.mixing import mix_sources
+from foliopost.llm.mixing import Recipe, mix_sources
 from foliopost.llm.near_dedup import near_duplicate_groups
 from foliopost.llm.piece_codec import PieceCodec
 from foliopost.llm.piece_model import load_piece_model
@@ -28,6 +28,8 @@ from foliopost.operators.sieve import sieved_join
 from foliopost.sinks.scratch import Scratch
 
 MIN_QUALITY = 0.7
+# As many tokens as the corpus has, with the sources evened out by three quarters of the entropy that they lack.
+MIX = Recipe(budget_share=1.0, entropy=0.75, from_natural=True)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 BYTE_MODEL_FILE = "byte_bpe_50k.json"
 # The crawl's URL policy, as host, path and verdict.
@@ -42,7 +44,7 @@ URL_RULES = (
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a document into a training mix of evened-out sources, with sizes counted in words."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("n_words"))
-    return mix_sources(Scratch(spark).keep(docs), F.col("n_words"))
+    return mix_sources(Scratch(spark).keep(docs), F.col("n_words"), MIX)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from foliopost.llm.columns import word_count
 from foliopost.llm.mixing import Recipe, mix_sources, plan_mixture
-from tests.llm.corpus import ODD_ROWS, documents
+from foliopost.llm.queries import MIX, source_mixture
+from tests.llm.corpus import ODD_ROWS, documents, sample_rows, words_of
 from tests.support import final_plan, tuples
 
 RNG = random.Random(1)
@@ -29,6 +31,39 @@ def planned(spark, recipe):
     return {row.origin.source: row for row in plan.collect()}
 
 
+def plain_weights(totals):
+    """The weights and the exponent of ``MIX``, by halving one interval."""
+
+    def weights(exponent):
+        return {source: n**exponent / sum(other**exponent for other in totals.values()) for source, n in totals.items()}
+
+    def entropy(exponent):
+        return -sum(weight * math.log(weight) for weight in weights(exponent).values())
+
+    low, high, target = 0, 1, entropy(1) + MIX.entropy * (entropy(0) - entropy(1))
+    for _ in range(24):
+        middle = (low + high) / 2
+        epochs = max(weight * sum(totals.values()) / totals[source] for source, weight in weights(middle).items())
+        low, high = (low, middle) if entropy(middle) <= target and epochs <= MIX.max_epochs else (middle, high)
+    return weights(high), high
+
+
+def test_the_query_reweights_the_sources_and_draws_as_plain_python_does(spark, samples):
+    rows, sources = sample_rows(samples / "sf0.01", "documents", "doc_id", "text", "source"), defaultdict(list)
+    # Each of these sources fits one block, so every epoch reads it in the order of the hashed ids.
+    keys = dict(tuples(table(spark, rows).select("doc_id", F.xxhash64(F.lit(MIX.seed), "doc_id"))))
+    for doc_id, text, source in sorted(rows, key=lambda row: keys[row[0]]):
+        sources[source].append((doc_id, len(words_of(text))))
+    totals = {source: sum(size for _, size in docs) for source, docs in sources.items()}
+    (weights, exponent), expected = plain_weights(totals), []
+    for source, docs in sources.items():
+        stream, quota = list(product(range(2), docs)), round(weights[source] * sum(totals.values()))
+        spent = accumulate(size for _, (_, size) in stream)
+        expected += [(doc_id, epoch) for (epoch, (doc_id, _)), n_tokens in zip(stream, spent) if n_tokens <= quota]
+    assert exponent < 0.9 and {epoch for _, epoch in expected} == {0, 1} and len(dict(expected)) < len(rows)
+    assert sorted(tuples(source_mixture(spark, str(samples / "sf0.01")), "doc_id", "epoch")) == sorted(expected)
+
+
 def test_the_exponent_meets_the_target_entropy(spark):
     plan = planned(spark, Recipe(entropy=0.9, max_epochs=100))
     assert -sum(row.weight * math.log(row.weight) for row in plan.values()) == pytest.approx(0.9 * math.log(4))
