@@ -1,27 +1,36 @@
 """From raw documents to tokenized training data: filter, deduplicate twice, mix the sources and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and all but the last
-return the columns that they were given. Null and empty texts count as empty, repeated rows go in the exact
-deduplication, other columns pass through, and an empty table stays empty. The operators say more on each.
+return the columns that they were given. Null and empty texts count as empty, very long ones are taken whole, repeated
+rows go in the exact deduplication, other columns pass through, and an empty table stays empty. The operators say more.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliopost.folders import escape_glob, locate, written_folders
 from foliopost.llm.columns import quoted_columns, word_count
 from foliopost.llm.exact_dedup import drop_exact_copies
 from foliopost.llm.mixing import mix_sources
 from foliopost.llm.near_dedup import drop_near_duplicates
 from foliopost.llm.quality_classifier import quality_score
-from foliopost.llm.queries import MIN_QUALITY, piece_codec, quality_model
+from foliopost.llm.queries import MIN_QUALITY, MIX, piece_codec, quality_model
 from foliopost.llm.tables import read_documents, read_quality_labels
-from foliopost.sinks.scratch import Scratch
+from foliopost.sinks.scratch import new_folder, store_step, tidy_step
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Unless it has good and bad examples, it rejects none."""
-    model = quality_model(docs, read_quality_labels(spark, sf_dir))
-    return docs.where(quality_score(docs, model) >= MIN_QUALITY) if model.saw_both else docs
+    """The documents that the quality classifier accepts. Unless it has good and bad examples, it rejects none.
+
+    If the table has no ``n_chars``, the classifier gets the length of the text.
+    """
+    sized = docs if "n_chars" in docs.columns else docs.withColumn("n_chars", F.length("text"))
+    model = quality_model(sized, read_quality_labels(spark, sf_dir))
+    if not model.saw_both:
+        return docs
+    return sized.where(quality_score(sized, model) >= MIN_QUALITY).select(*quoted_columns(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +46,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix draws it: those of large sources perhaps never, of small ones up to twice."""
     packed = docs.select("doc_id", "source", F.struct(*quoted_columns(docs)).alias("row"))
-    return mix_sources(packed, word_count("row.text")).select("row.*")
+    return mix_sources(packed, word_count("row.text"), MIX).select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +64,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored in the shared folder and read back by the next."""
-    docs, scratch = read_documents(spark, sf_dir), Scratch(spark)
-    for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is stored below ``out`` and read back by the next.
+
+    Started again with the same ``out``, a run goes on after the last stage that was finished, so each corpus needs its
+    own. By default that is a new place in the shared folder. A stage's working tables go as soon as its result is
+    stored, and so does the result before it if this run made that.
+    """
+    out, docs = out or new_folder(spark, "corpus"), read_documents(spark, sf_dir)
+    pending, own_result = STAGES, None
+    for number, (name, _) in enumerate(STAGES, 1):
+        for attempt in written_folders(spark, f"{out}/{name}"):
+            docs, pending = spark.read.parquet(escape_glob(f"{out}/{name}/{attempt}")), STAGES[number:]
+    for name, stage in pending:
+        result = f"{out}/{name}/{uuid4().hex}"
+        with tidy_step():
+            store_step(stage(spark, docs, sf_dir), result)
+        if own_result:
+            file_system, location = locate(spark, own_result)
+            file_system.delete(location, True)
+        docs, own_result = spark.read.parquet(escape_glob(result)), result
     return docs
