@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from foliopost.llm.queries import piece_codec
 from foliopost.llm.tables import read_documents
 from foliopost.sinks.scratch import Scratch
 from tests.llm.corpus import ODD_ROWS, documents, folded, prose, sample_rows, words_of
-from tests.support import start_all, tuples
+from tests.support import Stop, start_all, tuples
 
 
 def test_each_stage_s_decisions_take_effect(spark, samples):
@@ -29,7 +30,7 @@ def test_each_stage_s_decisions_take_effect(spark, samples):
     assert sorted(folded(text) for _, text in distinct) == sorted({folded(text) for _, text in good})
     assert set(mixed) < set(apart) < set(distinct) < set(good)
     drawn, offered = (sum(len(words_of(text)) for _, text in rows) for rows in (mixed, apart))
-    assert 0.7 < drawn / offered <= 0.8
+    assert 0.9 < drawn / offered <= 1 and len(set(mixed)) < len(mixed)
     assert sorted(tuples(docs.select("doc_id", piece_codec(spark).decode("token_ids")))) == sorted(mixed)
 
 
@@ -45,12 +46,14 @@ def corpus(spark, rows):
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, unlabelled):
     docs = corpus(spark, ODD_ROWS + [(n, " ".join(prose(random.Random(n), 20)), "small") for n in range(5)])
+    docs = docs.drop("n_chars").withColumns(dict.fromkeys(["token_ids", "n_tokens"], F.lit("own")))
     stages = start_all({name: partial(stage, spark, docs, unlabelled) for name, stage in corpus_pipeline.STAGES})
     good, distinct, apart, mixed, encoded = (stage.result().toArrow() for stage in stages.values())
     assert [len(table) for table in (good, distinct, apart, encoded)] == [14, 12, 12, 14]
     assert tuples(mixed, "source").count(("small",)) > 5
     for table in (good, distinct, apart, mixed):
         assert table.column_names == docs.columns and set(tuples(table, "epoch", "kept", "row")) == {("own",) * 3}
+    assert all(len(ids or []) == n_tokens for ids, n_tokens in tuples(encoded, "token_ids", "n_tokens"))
 
 
 def test_bad_examples_alone_don_t_empty_the_corpus(spark, tmp_path):
@@ -62,3 +65,25 @@ def test_bad_examples_alone_don_t_empty_the_corpus(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, unlabelled):
     corpus(spark, []).write.parquet(f"{unlabelled}/documents.parquet")
     assert corpus_pipeline.run(spark, unlabelled).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage_and_leaves_no_working_table(spark, tmp_path, monkeypatch):
+    shared, calls = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(shared.glob("scratch-*"))
+
+    def stage(name, spark, docs, sf_dir):
+        assert set(shared.glob("scratch-*")) == before
+        calls.append(name)
+        marked = Scratch(spark).keep(docs.withColumn("text", F.concat("text", F.lit(name))))
+        if calls == list("abcd"):
+            (tmp_path / "out/d/half-written").mkdir(parents=True)
+            raise Stop
+        return marked
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abcde"])
+    corpus(spark, [(1, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    start = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(Stop):
+        start()
+    assert tuples(start(), "text") == tuples(start(), "text") == [("abcde",)] and calls == list("abcdde")
+    assert sorted(mark.parts[-3] for mark in tmp_path.glob("out/*/*/_SUCCESS")) == ["c", "e"]
