@@ -6,15 +6,17 @@ Lewis, "Intelligent selection of language model training data", 2010). Every doc
 left out of both, since a model would otherwise just recognise it.
 
 Every n-gram is counted, by its hash, and neither model is ever in one place. A row per token would be too costly
-to shuffle, so documents travel in *bundles* of a few megabytes. Each bundle sends the counts of its distinct n-grams
-to hashed *shards*, each shard adds up what it gets and answers with the totals, and each bundle is scored with its
-answers. However frequent an n-gram is, it costs its shard one entry per bundle.
-
-A null or wordless text has no tokens and null scores. Every row is counted and scored, repeated or without an id. With
-no target text, both models are uniform and every difference is 0. Other columns are ignored, and an empty table gives
-an empty result.
+to shuffle, so documents travel in *bundles* of a few megabytes, which send the counts of their distinct n-grams towards
+hashed *shards*. No sender addresses more than a fixed number of nodes. With more shards than that, nodes add up what
+they get and pass it on by the next digit of the hash, and the totals return the same way. So however large the corpus
+and however frequent an n-gram, each group holds about one shard's worth of counts, in a bounded number of messages.
+
+A null or wordless text has no tokens and null scores, and one of any length is scored whole. Every row is counted and
+scored, repeated or without an id. With no target text, both models are uniform and every difference is 0. Other columns
+are ignored, and an empty table gives an empty result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,44 +30,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliopost.llm.columns import or_empty
-from foliopost.llm.packing import pack, unpack
+from foliopost.llm.packing import pack, pack_hashes, unpack
 from foliopost.llm.words import hash_words, limit_batches, pair_ids, scramble, slices, split_words
 from foliopost.sinks.scratch import Scratch
 
 _BUNDLE = "ids array<long>, targets array<boolean>, lengths array<long>, vocabulary binary, words binary"
-_REQUEST = "bundle long, shard long, keys binary, counts binary"
-_ANSWER = "bundle long, shard long, counts binary, n_words long"
+_REQUEST = "sender long, node long, keys binary, counts binary"
+_ANSWER = "sender long, node long, counts binary, n_words long"
 _SCORES = "id long, n_tokens long, is_target boolean, target_entropy double, background_entropy double"
 
-# The bits of an n-gram's hash that tell it from the million others in its shard. The lowest marks single words.
-_KEY_MASK = np.uint64((1 << 42) - 1)
-
 
 @dataclass(frozen=True)
 class NgramSettings:
     """The models' ``order``, and ``smoothing``: as how many sightings of a context the next lower order counts.
 
-    The two sizes bound a task's memory and change no result.
+    The two sizes bound a task's memory, and ``fan_out`` how many nodes a sender addresses. They change no result.
     """
 
     order: int = 2
     smoothing: float = 1000.0
     bundle_bytes: int = 4 << 20
     shard_tokens: int = 1 << 20
+    fan_out: int = 1 << 13
+
+
+class _Route(NamedTuple):
+    """Nodes are numbered with ``n_hops`` digits of a ``base``. Each hop sets one of them to that of a key's shard."""
+
+    base: int
+    n_hops: int
+
+    @classmethod
+    def to(cls, n_shards: int, fan_out: int) -> "_Route":
+        n_hops = max(math.ceil(math.log(n_shards, fan_out)), 1)
+        return cls(math.ceil(n_shards ** (1 / n_hops)), n_hops)
+
+    def digits(self, keys: np.ndarray, hop: int) -> np.ndarray:
+        return (scramble(keys) // self.base**hop % self.base).astype(np.min_scalar_type(self.base))
+
+    def next_nodes(self, node: int, keys: np.ndarray, hop: int) -> np.ndarray:
+        return node + (self.digits(keys, hop).astype(np.int64) - node // self.base**hop % self.base) * self.base**hop
 
 
 class _Corpus(NamedTuple):
     n_tokens: int
     n_target_tokens: int
     n_words: int
-    n_shards: int
+    route: _Route
 
 
 class _Grams(NamedTuple):
-    """A bundle's distinct n-grams by shard, and for each order and token the place of the one that it ends."""
+    """A bundle's distinct n-grams by first hop, and for each order and token the place of the one that it ends."""
 
     keys: np.ndarray
-    shards: np.ndarray
     places: np.ndarray
     owners: np.ndarray
     in_target: np.ndarray
@@ -92,16 +109,16 @@ def cross_entropy_difference(
     sizes = bundles.select(F.inline(F.arrays_zip("lengths", "targets")))
     totals = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("targets"), F.col("lengths")))).first()
     n_tokens, n_target_tokens = (total or 0 for total in totals)
-    n_shards = n_tokens // settings.shard_tokens + 1
+    route = _Route.to(n_tokens // settings.shard_tokens + 1, settings.fan_out)
 
-    requests = bundles.drop("ids").mapInArrow(partial(_request, order=settings.order, n_shards=n_shards), _REQUEST)
-    answers = scratch.keep(requests.groupBy("shard").applyInArrow(_answer, _ANSWER))
-    corpus = _Corpus(n_tokens, n_target_tokens, answers.agg(F.sum("n_words")).first()[0] or 0, n_shards)
+    requests = bundles.drop("ids").mapInArrow(partial(_request, order=settings.order, route=route), _REQUEST)
+    answers, n_words = _exchange(requests, route, 1, scratch)
+    corpus = _Corpus(n_tokens, n_target_tokens, n_words, route)
 
     def score(bundle: pa.Table, own_answers: pa.Table) -> pa.Table:
         return _score(bundle, own_answers, corpus, settings)
 
-    scores = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, _SCORES)
+    scores = bundles.groupBy("bundle").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
     difference = F.col("target_entropy") - F.col("background_entropy")
     return scores.withColumnRenamed("id", id_col).withColumn("score", difference)
 
@@ -116,7 +133,7 @@ def _bundle(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.record_batch([*lists, *packed], ["ids", "targets", "lengths", "vocabulary", "words"])
 
 
-def _grams(bundle: pa.RecordBatch | pa.Table, order: int, n_shards: int) -> _Grams:
+def _grams(bundle: pa.RecordBatch | pa.Table, order: int, route: _Route) -> _Grams:
     """The n-grams of a one-row table. One that would begin before its text has the key 0, whose count isn't used."""
     lengths = bundle["lengths"][0].values.to_numpy()
     hashes = unpack(bundle["vocabulary"])[0][unpack(bundle["words"])[0]]
@@ -127,41 +144,69 @@ def _grams(bundle: pa.RecordBatch | pa.Table, order: int, n_shards: int) -> _Gra
         grams.append((scramble(np.roll(grams[-1], 1)) + hashes << 1) * (depth >= n_before))
     coded = pa.array(np.concatenate(grams)).dictionary_encode()
     keys = coded.dictionary.to_numpy()
-    shards = (scramble(keys) % n_shards).astype(np.min_scalar_type(n_shards))
-    by_shard, ranks = np.argsort(shards, kind="stable"), np.empty(len(keys), np.int64)
-    ranks[by_shard] = np.arange(len(keys))
+    by_node, ranks = np.argsort(route.digits(keys, 0), kind="stable"), np.empty(len(keys), np.int64)
+    ranks[by_node] = np.arange(len(keys))
     in_target = bundle["targets"][0].values.to_numpy(zero_copy_only=False)[owners]
-    return _Grams(keys[by_shard], shards[by_shard], ranks[coded.indices].reshape(order, -1), owners, in_target, depth)
+    return _Grams(keys[by_node], ranks[coded.indices].reshape(order, -1), owners, in_target, depth)
 
 
-def _request(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """For each bundle and shard, the keys of the n-grams, and for each its count in all texts and in target ones."""
+def _request(batches: Iterator[pa.RecordBatch], order: int, route: _Route) -> Iterator[pa.RecordBatch]:
+    """Each bundle's messages: the keys of its n-grams, and for each its count in all texts and in target ones."""
     for bundle in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        grams = _grams(bundle, order, n_shards)
+        grams, number = _grams(bundle, order, route), bundle["bundle"].to_numpy().astype(np.uint64)
         uses = (grams.places, grams.places[:, grams.in_target])
         counts = np.column_stack([np.bincount(places.ravel(), minlength=len(grams.keys)) for places in uses])
-        shards, starts = np.unique(grams.shards, return_index=True)
-        bounds = np.append(starts, len(grams.keys))
-        yield pa.record_batch(
-            {
-                "bundle": pa.repeat(bundle["bundle"][0], len(shards)),
-                "shard": shards.astype(np.int64),
-                "keys": pack(grams.keys & _KEY_MASK, bounds),
-                "counts": pack(counts.ravel(), 2 * bounds),
-            }
-        )
+        nodes = route.next_nodes(int(scramble(number)[0]) % route.base**route.n_hops, grams.keys, 0)
+        yield _messages(int(number[0]), nodes, grams.keys, counts)
+
+
+def _exchange(requests: DataFrame, route: _Route, hop: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The answers to requests that have come so many hops, and the number of different words in the corpus."""
+    if hop == route.n_hops:
+        answers = scratch.keep(requests.groupBy("node").applyInArrow(_answer, _ANSWER))
+        return answers, answers.agg(F.sum("n_words")).first()[0] or 0
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        (keys, sums, _), node = _added_up(received), received["node"][0].as_py()
+        onward = np.argsort(route.digits(keys, hop), kind="stable")
+        return pa.table(_messages(node, route.next_nodes(node, keys[onward], hop), keys[onward], sums[onward]))
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, totals, places = _added_up(received)
+        totals[np.argsort(route.digits(keys, hop), kind="stable")] = _counts(replies.sort_by("node")).T
+        return _replies(received, totals[places])
+
+    with Scratch(requests.sparkSession) as further:
+        received = further.keep(requests).groupBy("node")
+        replies, n_words = _exchange(received.applyInArrow(pass_on, _REQUEST), route, hop + 1, further)
+        return scratch.keep(received.cogroup(replies.groupBy("sender")).applyInArrow(pass_back, _ANSWER)), n_words
+
+
+def _messages(sender: int, nodes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One message for each run of keys that go to the same node."""
+    starts = np.flatnonzero(np.diff(nodes, prepend=-1))
+    bounds = np.append(starts, len(keys))
+    cells = {"keys": pack_hashes(keys, bounds), "counts": pack(counts.ravel(), 2 * bounds)}
+    return pa.record_batch({"sender": np.full(len(starts), sender), "node": nodes[starts], **cells})
+
+
+def _added_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted so that arrival doesn't matter, their two sums, and the place of each key asked for."""
+    keys, places = np.unique(np.frombuffer(b"".join(requests["keys"].to_pylist()), np.uint64), return_inverse=True)
+    return keys, np.column_stack([np.bincount(places, counts) for counts in _counts(requests)]), places
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """Each of a shard's requests with the corpus's counts instead of its own. The first tells the number of words."""
-    keys, bounds = unpack(requests["keys"])
-    coded = pa.array(keys).dictionary_encode()
-    places = coded.indices.to_numpy()
-    totals = np.column_stack([np.bincount(places, counts)[places] for counts in _counts(requests)])
-    n_words = np.zeros(len(requests), np.int64)
-    n_words[0] = np.count_nonzero(coded.dictionary.to_numpy() & 1)
-    answers = requests.select(["bundle", "shard"]).append_column("counts", pack(totals.ravel(), 2 * bounds))
-    return answers.append_column("n_words", [n_words])
+    """A shard's replies. The lowest bit of a key marks a single word."""
+    keys, totals, places = _added_up(requests)
+    return _replies(requests, totals[places], np.count_nonzero(keys & 1))
+
+
+def _replies(requests: pa.Table, totals: np.ndarray, n_words: int = 0) -> pa.Table:
+    """Each request with the corpus's counts instead of its own. The first also carries a number of words."""
+    bounds = np.append(0, np.cumsum(pc.binary_length(requests["keys"]).to_numpy() // 8))
+    replies = requests.select(["sender", "node"]).append_column("counts", pack(totals.ravel(), 2 * bounds))
+    return replies.append_column("n_words", [n_words * (np.arange(len(requests)) == 0)])
 
 
 def _counts(messages: pa.Table) -> np.ndarray:
@@ -170,8 +215,8 @@ def _counts(messages: pa.Table) -> np.ndarray:
 
 
 def _score(bundle: pa.Table, answers: pa.Table, corpus: _Corpus, settings: NgramSettings) -> pa.Table:
-    grams, lengths = _grams(bundle, settings.order, corpus.n_shards), bundle["lengths"][0].values.to_numpy()
-    everywhere, in_target = _counts(answers.sort_by("shard"))
+    grams, lengths = _grams(bundle, settings.order, corpus.route), bundle["lengths"][0].values.to_numpy()
+    everywhere, in_target = _counts(answers.sort_by("node"))
     own = [np.bincount(ids)[ids] for ids in (pair_ids(grams.owners, places) for places in grams.places)]
     target_size = corpus.n_target_tokens - lengths[grams.owners] * grams.in_target
     scale = target_size / np.maximum(corpus.n_tokens - lengths[grams.owners], 1)

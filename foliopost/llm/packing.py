@@ -22,6 +22,12 @@ def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
+def pack_hashes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Cells of eight bytes a number instead, which is shorter for numbers that use all their bits."""
+    cuts = (8 * bounds).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(values)])
+
+
 def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all cells in one array, and the bounds of each cell's run."""
     whole = pa.chunked_array(cells if isinstance(cells, pa.ChunkedArray) else [cells]).cast(pa.large_binary())

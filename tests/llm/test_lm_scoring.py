@@ -57,8 +57,10 @@ def test_the_query_scores_as_plain_counting_does(spark, samples):
     assert in_order(tuples(result, *COLUMNS)) == brute_force(rows, good, NgramSettings())
 
 
-def test_odd_rows_in_many_bundles_and_shards_score_the_same(many_tasks):
-    rng, settings = random.Random(7), NgramSettings(order=3, smoothing=5, bundle_bytes=300, shard_tokens=20_000)
+@pytest.mark.parametrize("fan_out", [3, 100], ids=["three hops", "one hop"])
+def test_odd_rows_in_many_bundles_and_shards_score_the_same(many_tasks, fan_out):
+    rng = random.Random(7)
+    settings = NgramSettings(order=3, smoothing=5, bundle_bytes=300, shard_tokens=20_000, fan_out=fan_out)
     rows = ODD_ROWS + [(doc_id, " ".join(prose(rng, rng.randrange(40), "abC"))) for doc_id in range(60)]
     scored = cross_entropy_difference(documents(many_tasks, rows), F.col("doc_id") % 5 == 0, settings)
     assert in_order(tuples(scored, *COLUMNS)) == brute_force(rows, range(-5, 60, 5), settings)
