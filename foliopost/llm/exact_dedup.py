@@ -4,8 +4,8 @@ Texts are equal if they are identical once A to Z are in lower case. Each step l
 before left with several members. So the first two shuffle a dozen bytes a document, and only the texts that survive
 both are folded and hashed in full. Marking copies moves no text, and dropping them shuffles only the survivors.
 
-A null text equals the empty one. Repeated rows all count as members, and a null id is smaller than any other. An empty
-table gives an empty result.
+A null text equals the empty one, and texts of any length are compared whole. Repeated rows all count as members, and a
+null id is smaller than any other. An empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame

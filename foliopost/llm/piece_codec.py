@@ -4,9 +4,9 @@ Each task cuts its texts into marked words and segments only the distinct ones t
 shared-prefix search of ``piece_model``. The ids are those of the SentencePiece library, except that a literal U+2581 is
 spelled in bytes instead of being taken for a space. So every valid UTF-8 text decodes to exactly itself.
 
-Null gives null and the empty text gives no ids. Bytes that aren't valid UTF-8 become U+FFFD. In decoding, ids that are
-null, out of range or control symbols stand for nothing. Both are column expressions that look at no other row or
-column, so repeated rows, other columns and empty tables pass as they are.
+Null gives null, the empty text gives no ids, and one of any length is encoded whole. Bytes that aren't valid UTF-8
+become U+FFFD. In decoding, ids that are null, out of range or control symbols stand for nothing. Both are column
+expressions that look at no other row or column, so repeated rows, other columns and empty tables pass as they are.
 """
 
 from collections.abc import Iterator

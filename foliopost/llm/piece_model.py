@@ -8,6 +8,8 @@ prefix that it shares with the last.
 A unigram model scores a path by the sum of its pieces' log probabilities. The scores of a BPE model are merge ranks,
 and their sum would lead to other ids than the model was trained with. There a step may only be taken from a piece that
 merging would leave standing beside the next. Just one path consists of such steps, and it is the BPE segmentation.
+
+Of unigram paths that tie, the one with the longer last piece wins. Of equal merges, the leftmost comes first.
 """
 
 import math

@@ -4,9 +4,9 @@ Each feature has a weight and a short vector of factors, and every pair of a doc
 product of their vectors (Rendle, "Factorization machines", 2010). The sum over all pairs is half of the squared sum
 less the sum of squares, so scoring takes time in proportion to the text and needs no shuffle.
 
-A null text is scored as the empty one, and a null metadata value is a category of its own. Every row is scored,
-repeated or without an id, and equal inputs get equal scores. Without examples every score is 0.5. An empty table gives
-an empty result.
+A null text is scored as the empty one, a very long one by all its words, and a null metadata value is a category of
+its own. Every row is scored, repeated or without an id, and equal inputs get equal scores. Without examples every score
+is 0.5. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator, Sequence

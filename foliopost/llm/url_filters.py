@@ -7,7 +7,7 @@ blocks one of its aliases and none allows one; otherwise it is allowed.
 
 A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Null HTML has no links. Rules
 without a host or verdict are ignored, a null path is empty, and of two equally long rules the allowing one wins. Every
-row gives one row. Other columns are ignored, and an empty table gives an empty result.
+row gives one row, whatever its length. Other columns are ignored, and an empty table gives an empty result.
 """
 
 import html

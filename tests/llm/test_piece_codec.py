@@ -77,3 +77,9 @@ def test_a_unigram_model_gets_the_likeliest_segmentation_and_each_prefix_one_ste
     for found, expected in zip(segmenter.segment(words), best, strict=True):
         assert sorted(array("i", found)) == sorted(map(ids.get, expected))
     assert steps.__getitem__.call_count == len(words)
+
+
+@pytest.mark.parametrize("is_bpe, expected", [(False, [0, 1]), (True, [1, 0])])
+def test_ties_go_to_the_longer_last_piece_or_the_leftmost_merge(is_bpe, expected):
+    model = PieceModel({"a": 0, "aa": 1}, {"a": -1.0, "aa": -2.0}, range(256), [b"a", b"aa"], is_bpe)
+    assert [list(memoryview(ids).cast("i")) for ids in Segmenter(model).segment(["aaa"])] == [expected]
