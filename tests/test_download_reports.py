@@ -4,7 +4,9 @@ from datetime import date, datetime
 
 from foliopost.layouts import CLIENTS, SIPS, TRANSACTIONS
 from foliopost.plans.downloads import files, sheets
+from foliopost.plans.history.orders import sip_status_changes
 from foliopost.plans.weekly.replay import archive_replay
+from foliopost.streaming.downloads import stream_latest_exports
 from tests.rows import sheet, workbooks
 from tests.support import tuples, write_tables
 
@@ -115,3 +117,33 @@ def test_a_replayed_run_sees_only_the_exports_saved_by_its_time(spark, tmp_path)
         (date(2024, 1, 15), "sip_digest", "old@example.com", 2),
         (date(2024, 1, 22), "sip_digest", "new@example.com", 2),
     ]
+
+
+def test_the_skipped_client_s_items_are_counted_unless_its_code_is_blank(spark, tmp_path):
+    def clients(account, *codes):
+        return account, "ActiveTrading", january(22), sheet(CLIENTS, [(code, "Pat", "") for code in codes])
+
+    days = ("15-01-2024 9:00", "15-01-2024 9:00", "15-01-2024 8:59")
+    plans = "lost", "status", january(22), sheet(SIPS, [("2", "Fund", "1", day, "") for day in days])
+    reports = clients("lost", "1", "2.0"), clients("again", "2", "2"), clients("blank", "1", " "), clients("short", "1")
+    result = sheets.dropped_client_impact(spark, write_tables(tmp_path, **workbooks(plans, *reports)))
+    assert sorted(tuples(result)) == [("again", "2", "Pat", True, 0, 0), ("lost", "2", "Pat", False, 2, 0)]
+
+
+def test_a_status_changes_between_exports_in_the_order_of_their_paths(spark, tmp_path):
+    def export(name, *statuses):
+        rows = [("1", "Fund", "", "", "", "71", status) for status in statuses]
+        return "007", name, january(22), sheet(SIPS, rows, "reg_no", "status")
+
+    exports = export("d", "active"), export("c", "Active"), export("b", " "), export("a", "Pending", "Active", "")
+    result = sip_status_changes(spark, write_tables(tmp_path, **workbooks(*exports))).orderBy("path")
+    assert tuples(result, "old_status", "new_status") == [(None, "Active"), ("Active", "active")]
+
+
+def test_an_account_is_ready_with_three_reports_of_one_calendar_day(spark, tmp_path):
+    entries = [(account, f"{account}/{name}", january(22, 23)) for account in "12" for name in ("a.xls", "b.csv")]
+    entries += [(account, f"{account}/Lumpsum_Report.xls", january(22)) for account in "123"]
+    entries += [("1", "1/ActiveTrading.xls", january(22, 0)), ("2", "2/ActiveTrading.xls", january(21, 23))]
+    result = stream_latest_exports(spark, listing(tmp_path, *entries, ("4", "4/notes.txt", january(22))))
+    expected = [("1", "1/b.csv", True), ("2", "2/b.csv", False), ("3", None, False)]
+    assert sorted(tuples(result, "account", "sips_path", "is_ready")) == expected

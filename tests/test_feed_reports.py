@@ -6,11 +6,15 @@ from decimal import Decimal
 import pytest
 
 from foliopost.plans.confirmations import audit, letters, merged, outbox
-from foliopost.plans.insights.inflow import top_schemes
+from foliopost.plans.insights import inflow
+from foliopost.plans.insights.estimates import approx_heavy_clients
 from foliopost.plans.ledger import review
+from foliopost.plans.models.forecast import message_volume_forecast
+from foliopost.plans.quality import clients as client_quality
 from foliopost.plans.quality.bounces import undeliverable_clients
-from foliopost.plans.quality.feed import unusual_purchases, weekly_window_gaps
+from foliopost.plans.quality.feed import confirmation_funnel, unusual_purchases, weekly_window_gaps
 from foliopost.streaming.confirmations import stream_overdue_confirmations
+from foliopost.streaming.feed import stream_feed_health
 from tests.rows import TEMPLATE_ROWS, client, purchase, sip
 from tests.support import tuples, write_tables
 
@@ -116,7 +120,7 @@ def test_schemes_are_ranked_by_each_order_s_latest_delivery(run_job):
     moved_away = purchase(9, "1", order_no=1, transaction_date="01-12-2023", received_at=RUN)
     purchases = [purchase(n, "1", scheme=name) for n, name in enumerate(["b", "Gone", " a", "C", "c ", " "])]
     expected = [(1, "C", 2), (2, "A", 1), (3, "B", 1)]
-    assert run_job(top_schemes, "place scheme_key n_orders", purchases=[*purchases, moved_away]) == expected
+    assert run_job(inflow.top_schemes, "place scheme_key n_orders", purchases=[*purchases, moved_away]) == expected
 
 
 def test_the_ledger_is_reconciled_item_by_item(run_job):
@@ -172,3 +176,121 @@ def test_an_address_fails_from_its_first_refusal_after_the_last_acceptance(run_j
         ("1", "1@example.com", "bounced", RUN - WEEK, "old@example.com"),
         ("2", "1@example.com", "bounced", RUN - WEEK, None),
     ]
+
+
+def test_each_row_leaves_the_funnel_at_its_first_obstacle(run_job):
+    clients = [client(1, "1"), client(2, "1"), client(3, "2", email=" "), client(4, "2", investor=""), client(5, " ")]
+    sips = [sip(1, "1", "15-01-2024 9:00"), sip(2, "1", "15-01-2024 8:59:59"), sip(3, " "), sip(4, "2")]
+    purchases = [purchase(1, "1", "x", transaction_date=""), purchase(2, "1", "x", txn_type=None)]
+    purchases += [purchase(3, "1", txn_type=None), purchase(4, "9", ""), purchase(5, "1", "9,999.995")]
+    assert run_job(confirmation_funnel, "product outcome n_rows", clients, sips, purchases) == [
+        *(("lumpsum", name, 1) for name in ("bad_amount", "bad_date", "below_minimum", "confirmed", "other_type")),
+        *(("sip", name, 1) for name in ("confirmed", "no_client", "no_contact", "outside_week")),
+    ]
+
+
+def test_the_summary_counts_repeats_and_gives_idle_accounts_zeros(run_job):
+    clients = [client(1, "1"), client(2, "1"), client(3, "2"), client(4, " "), client(5, "1", account="unlisted")]
+    rows = [sip(1, "1"), sip(2, "2"), sip(3, " ")], [purchase(1, "1", "10000"), purchase(2, "2", "9999.99")]
+    accounts = [{"account": account, "account_name": "Desk"} for account in ("007", "idle")]
+    figures = "account n_clients n_sip_single n_sip_digest n_lumpsum n_both lumpsum_total"
+    found = run_job(audit.account_run_summary, figures, clients, *rows, distributor_accounts=accounts)
+    assert found == [("007", 2, 1, 1, 1, 1, 20000), ("idle", 0, 0, 0, 0, 0, 0)]
+
+
+def test_a_code_is_suggested_only_if_just_one_fits_loosely(run_job):
+    clients = [*map(client, range(5), ["007", "07", "0K1", "0K1", " "]), client(5, "9", account="other")]
+    sips, purchases = list(map(sip, range(4), ["7", "7", " ", "00"])), list(map(purchase, range(3), [" k1", "7", "9"]))
+    columns = "ucc n_sips n_transactions n_candidates suggested_ucc"
+    found = run_job(client_quality.unmatched_client_codes, columns, clients, sips, purchases)
+    assert found == [(" k1", 0, 1, 1, "0K1"), ("00", 1, 0, 0, None), ("7", 2, 1, 2, None), ("9", 0, 1, 0, None)]
+
+
+def test_repeated_clients_show_their_last_address_even_if_blank(run_job):
+    clients = [client(1, "1"), client(2, "1", investor="CLIENT 1"), client(9, "1", investor=" ", email=" ")]
+    clients += map(client, range(3, 8), ["2", "2", " ", " ", "3"])
+    rows = [sip(1, "1", "22-01-2024 9:00"), sip(2, "1", "22-01-2024 9:01")], [purchase(1, "1", "10000")]
+    columns = "ucc n_rows n_names n_emails last_email n_due n_surplus"
+    found = run_job(client_quality.duplicate_client_keys, columns, clients, *rows)
+    assert found == [("1", 3, 2, 1, " ", 2, 4), ("2", 2, 1, 1, "2@example.com", 0, 0)]
+
+
+def test_namesakes_are_exposed_to_the_last_one_with_an_item(run_job):
+    emails = ["own@example.com", " PAT@example.com", "pat@example.com", " ", "early@example.com"]
+    clients = [client(n, str(n), investor="Pat", email=email) for n, email in enumerate(emails)]
+    sips = [*map(sip, range(5), "00123"), sip(5, "4", "15-01-2024 8:59")]
+    found = run_job(client_quality.namesake_exposure, "ucc recipient_ucc own_email n_items same_mailbox", clients, sips)
+    assert found == [("0", "2", emails[0], 2, False), ("1", "2", emails[1], 1, True)]
+
+
+def test_holder_names_are_held_against_the_last_filled_one(run_job):
+    clients = [client(n, "1", investor=name) for n, name in enumerate(["Old Name", "Ann Amy Lee", " "])]
+    names = [" ann  AMY lee", "Amy Ann Lee", "A Lee", "Ann Amy Lee Amy", "Old Name", " "]
+    purchases = [purchase(n, "1", investor=name) for n, name in enumerate(names)]
+    found = run_job(client_quality.holder_name_mismatches, "row_pos mismatch", clients, purchases=purchases)
+    assert found == [(1, "reordered"), (2, "abbreviated"), (3, "different"), (4, "different")]
+
+
+def test_an_address_is_shared_only_under_another_filled_code(run_job):
+    emails = ["a@example.com", " A@Example.com", *["b@example.com"] * 3, "dotless@example", " "]
+    clients = [client(n, code, email=email) for n, (code, email) in enumerate(zip("1233 45", emails))]
+    figures = "n_rows n_blank_code n_blank_name n_blank_email n_malformed n_shared n_reachable"
+    found = run_job(client_quality.client_contact_quality, figures, [*clients, client(7, "6", investor=None)])
+    assert found == [(8, 1, 1, 1, 1, 2, 4)]
+
+
+def test_delays_run_from_the_first_arrival_to_the_first_send(run_job):
+    delays = [-SECOND / 2, WEEK, WEEK, WEEK + SECOND, 9 * WEEK]
+    purchases = [purchase(n, None, received_at=RUN - delay) for n, delay in enumerate(delays)]
+    rows = [sip(0, "1", received_at=RUN + SECOND / 2)], [*purchases, purchase(9, "1", order_no=3, received_at=RUN)]
+    ledger = [*(sent("lumpsum", n) for n in range(4)), sent("lumpsum", 1, RUN + WEEK), sent("sip", 0)]
+    figures = "product n_items p50_seconds p95_seconds max_seconds n_over_week"
+    found = run_job(review.confirmation_delay, figures, [], *rows, sent_ledger=ledger)
+    assert found == [("lumpsum", 4, 604800, 604801, 604801, 1), ("sip", 1, -1, -1, -1, 0)]
+
+
+def test_each_minimum_includes_itself_and_a_week_of_blank_amounts_gives_zeros(run_job):
+    purchases = [purchase(1, "1", "5000", transaction_date="15-01-2024"), purchase(2, "1", "1000"), purchase(3, "2")]
+    purchases.append(purchase(4, "1", " ", transaction_date="14-01-2024 23:59"))
+    clients, figures = [client(1, "1"), client(2, "1")], "week_start minimum n_messages n_items total"
+    found = run_job(inflow.threshold_sensitivity, figures, clients, purchases=purchases)
+    filled = [(date(2024, 1, 15), 1000, 1, 4, 12000), (date(2024, 1, 15), 5000, 1, 2, 10000)]
+    assert len(found) == 12 and [row for row in found if row[2:] != (0, 0, 0)] == filled
+
+
+def test_split_purchases_reach_the_minimum_only_together(run_job):
+    purchases = [purchase(1, "1"), purchase(2, "1", "9999.99", order_no=1), purchase(3, "1", "0.01", scheme=" ")]
+    purchases += map(purchase, range(4, 11), "12233  ", ["", "10000", "1", "5000", "4999.99", "6000", "6000"])
+    found = run_job(inflow.split_purchases, "ucc n_orders total largest n_schemes", purchases=purchases)
+    assert found == [("1", 2, 10000, Decimal("9999.99"), 1)]
+
+
+def test_reminders_cover_the_coming_seven_days_of_plans_as_last_delivered(run_job):
+    starts = [("22-01-2024 23:59", "1"), ("23-01-2024", "20"), ("29-01-2024 23:59", " "), ("30-01-2024", "300")]
+    starts += [("25-01-2024", "unreadable"), ("25-01-2024", "4000")]
+    sips = [sip(n, "1", start_date=start, installment_amt=amount) for n, (start, amount) in enumerate(starts)]
+    sips.append(sip(9, "1", reg_no=5, start_date="25-01-2024", status="Cancelled"))
+    clients = [client(1, "1"), client(2, "1", email="new@example.com"), client(3, "1", email="")]
+    found = run_job(inflow.sip_start_reminders, "to_address n_plans first_start total_instalment", clients, sips)
+    assert found == [("new@example.com", 3, date(2024, 1, 23), 20)]
+
+
+def test_a_client_with_one_row_in_a_hundred_is_heavy(run_job):
+    codes = ["a"] * 3 + ["b"] * 3 + [" "] * 50 + list(map(str, range(294)))
+    found = run_job(approx_heavy_clients, "ucc est_rows account_rows", purchases=list(map(purchase, range(350), codes)))
+    assert found == [("a", 3, 300), ("b", 3, 300)]
+
+
+def test_the_trend_counts_empty_weeks_and_never_forecasts_below_zero(run_job):
+    days = ["15-01-2024", "21-01-2024 23:59", "21-01-2024", "22-01-2024", "05-11-2023"]
+    rows = list(map(sip, range(5), "11 23", days)), [purchase(1, "1", "10000", transaction_date="06-11-2023")]
+    lumpsums, sips = run_job(message_volume_forecast, "product slope intercept forecast", [], *rows)
+    assert lumpsums[1:] == pytest.approx((-1 / 22, 7 / 22, 0)) and sips[1:] == pytest.approx((1 / 22, -3 / 22, 8 / 22))
+
+
+def test_a_row_is_late_from_the_second_day_and_can_have_several_faults(run_job):
+    purchases = [purchase(1, "1", " ", transaction_date="17-01-2024"), purchase(2, " ", "x", transaction_date=None)]
+    purchases.append(purchase(3, "1", transaction_date="16-01-2024 23:59"))
+    clients, figures = list(map(client, range(3), "11 ")), "product n_rows n_bad_date n_bad_amount n_no_client n_late"
+    found = run_job(stream_feed_health, figures, clients, [sip(1, "2", installment_amt="x")], purchases)
+    assert found == [("lumpsum", 3, 1, 1, 1, 1), ("sip", 1, 0, 1, 1, 0)]
