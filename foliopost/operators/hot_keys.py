@@ -33,16 +33,25 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if differing := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"join keys of different types would hash differently: {differing}")
-    name, tag = "_tag", F.xxhash64(*keys)
-    while name in map(str.lower, left_types | right_types):
-        name += "_"
+    name, tag = _tag_name(*left_types, *right_types), F.xxhash64(*keys)
     return left.withColumn(name, tag).join(right.withColumn(name, tag), [name, *keys], how).drop(name)
 
 
 def narrowed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in a stored list, which is broadcast if it is counted to be short."""
-    keys = listed.select(key)
-    return spread_join(rows, F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, [key], "left_semi")
+    return spread_join(rows, _broadcast_if_short(listed.select(key)), [key], "left_semi")
+
+
+def split_by_list(rows: DataFrame, listed: DataFrame, *keys: ColumnOrName) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys hash like a row of a stored list with columns of the same types, and all the others.
+
+    This spares the others a costly exact step. A short list is broadcast, at eight bytes a key, and no row moves.
+    With a longer one, both parts read the same shuffle of the rows.
+    """
+    name = _tag_name(*rows.columns)
+    hashes = _broadcast_if_short(listed.select(F.xxhash64(*listed.columns).alias(name)))
+    is_listed = F.xxhash64(*keys) == F.col(name)
+    return rows.join(hashes, is_listed, "left_semi"), rows.join(hashes, is_listed, "left_anti")
 
 
 def running_total(
@@ -101,6 +110,17 @@ def with_neighbour(
     return blocked.join(carried, _BLOCK).withColumn(side, neighbour).drop(*_BLOCK)
 
 
+def _broadcast_if_short(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def _tag_name(*taken: str) -> str:
+    name = "_tag"
+    while name in map(str.lower, taken):
+        name += "_"
+    return name
+
+
 def _with_block(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     # Structs are equal even where their fields are null, so joining on one loses no row. The hash makes it sort fast.
     return rows.withColumn("_block", F.struct(*keys, block.alias("_place"))).withColumn("_hash", F.xxhash64("_block"))

@@ -11,6 +11,7 @@ from foliopost.operators.hot_keys import (
     position_block,
     renumber_rows,
     running_total,
+    split_by_list,
     spread_join,
     with_neighbour,
 )
@@ -89,3 +90,16 @@ def test_short_and_long_lists_narrow_alike(many_tasks, monkeypatch, limit):
     found = narrowed(many_tasks.range(50), many_tasks.range(40, 60), "id")
     assert_same_rows(found, many_tasks.range(40, 50))
     assert ("Broadcast" in final_plan(found)) == bool(limit)
+
+
+@pytest.mark.parametrize("n_listed", [100, 101], ids=["broadcast", "shuffled"])
+def test_a_list_of_any_length_splits_rows_alike_and_moves_them_at_most_once(many_tasks, monkeypatch, n_listed):
+    monkeypatch.setattr("foliopost.operators.hot_keys.BROADCAST_KEYS", 100)
+    rows = many_tasks.range(900).selectExpr("if(id < 600, nullif(id, 7), 3) AS key", "id AS _TAG")
+    named, others = split_by_list(rows, many_tasks.range(0, 3 * n_listed, 3), "key")
+    plan = final_plan(named.union(others))
+    assert ("BroadcastHashJoin" in plan) == (n_listed == 100)
+    assert plan.count("+- Exchange hashpartitioning(xxhash64(key") == (n_listed > 100)
+    is_named = F.expr(f"(key % 3 = 0 AND key < {3 * n_listed}) <=> true")
+    assert_same_rows(named, rows.where(is_named))
+    assert_same_rows(others, rows.where(~is_named))
