@@ -10,6 +10,7 @@ to shuffle, so documents travel in *bundles* of a few megabytes, which send the
 hashed *shards*. No sender addresses more than a fixed number of nodes. With more shards than that, nodes add up what
 they get and pass it on by the next digit of the hash, and the totals return the same way. So however large the corpus
 and however frequent an n-gram, each group holds about one shard's worth of counts, in a bounded number of messages.
+The number of tasks follows the number of shards, so what one task reads doesn't grow either.
 
 A null or wordless text has no tokens and null scores, and one of any length is scored whole. Every row is counted and
 scored, repeated or without an id. With no target text, both models are uniform and every difference is 0. Other columns
@@ -26,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foliopost.llm.columns import or_empty
@@ -44,7 +45,8 @@ _SCORES = "id long, n_tokens long, is_target boolean, target_entropy double, bac
 class NgramSettings:
     """The models' ``order``, and ``smoothing``: as how many sightings of a context the next lower order counts.
 
-    The two sizes bound a task's memory, and ``fan_out`` how many nodes a sender addresses. They change no result.
+    The two sizes bound a task's memory, ``fan_out`` how many nodes a sender addresses, and a task works through about
+    ``task_shards`` shards in turn; raise that if the tasks become too many. None of these changes a result.
     """
 
     order: int = 2
@@ -52,6 +54,7 @@ class NgramSettings:
     bundle_bytes: int = 4 << 20
     shard_tokens: int = 1 << 20
     fan_out: int = 1 << 13
+    task_shards: int = 3
 
 
 class _Route(NamedTuple):
@@ -59,11 +62,16 @@ class _Route(NamedTuple):
 
     base: int
     n_hops: int
+    n_tasks: int
 
     @classmethod
-    def to(cls, n_shards: int, fan_out: int) -> "_Route":
-        n_hops = max(math.ceil(math.log(n_shards, fan_out)), 1)
-        return cls(math.ceil(n_shards ** (1 / n_hops)), n_hops)
+    def plan(cls, n_tokens: int, settings: NgramSettings, n_cores: int) -> "_Route":
+        n_shards = n_tokens // settings.shard_tokens + 1
+        n_hops = max(math.ceil(math.log(n_shards, settings.fan_out)), 1)
+        return cls(math.ceil(n_shards ** (1 / n_hops)), n_hops, max(n_shards // settings.task_shards, n_cores))
+
+    def grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(self.n_tasks, key).groupBy(key)
 
     def digits(self, keys: np.ndarray, hop: int) -> np.ndarray:
         return (scramble(keys) // self.base**hop % self.base).astype(np.min_scalar_type(self.base))
@@ -109,7 +117,7 @@ def cross_entropy_difference(
     sizes = bundles.select(F.inline(F.arrays_zip("lengths", "targets")))
     totals = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("targets"), F.col("lengths")))).first()
     n_tokens, n_target_tokens = (total or 0 for total in totals)
-    route = _Route.to(n_tokens // settings.shard_tokens + 1, settings.fan_out)
+    route = _Route.plan(n_tokens, settings, docs.sparkSession.sparkContext.defaultParallelism)
 
     requests = bundles.drop("ids").mapInArrow(partial(_request, order=settings.order, route=route), _REQUEST)
     answers, n_words = _exchange(requests, route, 1, scratch)
@@ -118,7 +126,7 @@ def cross_entropy_difference(
     def score(bundle: pa.Table, own_answers: pa.Table) -> pa.Table:
         return _score(bundle, own_answers, corpus, settings)
 
-    scores = bundles.groupBy("bundle").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
+    scores = route.grouped(bundles, "bundle").cogroup(route.grouped(answers, "sender")).applyInArrow(score, _SCORES)
     difference = F.col("target_entropy") - F.col("background_entropy")
     return scores.withColumnRenamed("id", id_col).withColumn("score", difference)
 
@@ -163,7 +171,7 @@ def _request(batches: Iterator[pa.RecordBatch], order: int, route: _Route) -> It
 def _exchange(requests: DataFrame, route: _Route, hop: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """The answers to requests that have come so many hops, and the number of different words in the corpus."""
     if hop == route.n_hops:
-        answers = scratch.keep(requests.groupBy("node").applyInArrow(_answer, _ANSWER))
+        answers = scratch.keep(route.grouped(requests, "node").applyInArrow(_answer, _ANSWER))
         return answers, answers.agg(F.sum("n_words")).first()[0] or 0
 
     def pass_on(received: pa.Table) -> pa.Table:
@@ -177,9 +185,10 @@ def _exchange(requests: DataFrame, route: _Route, hop: int, scratch: Scratch) ->
         return _replies(received, totals[places])
 
     with Scratch(requests.sparkSession) as further:
-        received = further.keep(requests).groupBy("node")
+        received = route.grouped(further.keep(requests), "node")
         replies, n_words = _exchange(received.applyInArrow(pass_on, _REQUEST), route, hop + 1, further)
-        return scratch.keep(received.cogroup(replies.groupBy("sender")).applyInArrow(pass_back, _ANSWER)), n_words
+        answers = received.cogroup(route.grouped(replies, "sender")).applyInArrow(pass_back, _ANSWER)
+        return scratch.keep(answers), n_words
 
 
 def _messages(sender: int, nodes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

@@ -24,7 +24,6 @@ from foliopost.llm.token_alignment import align_tokens, count_pairs
 from foliopost.llm.url_filters import declared_links, filter_urls
 from foliopost.llm.vocabularies import ByteBpe, SentencePieces
 from foliopost.operators.hot_keys import spread_join
-from foliopost.operators.sieve import sieved_join
 from foliopost.sinks.scratch import Scratch
 
 MIN_QUALITY = 0.7
@@ -111,7 +110,8 @@ def entropy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document is like those labelled as good, rather than like the corpus at large."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     good = one_label_each(read_quality_labels(spark, data_dir), docs, "doc_id").where("label = 1")
-    marked = sieved_join(docs, Scratch(spark).keep(good.toDF("doc_id", "label")), "doc_id", "left")
+    # Labels grow with the corpus and so are never broadcast. The shuffle also deals the texts into even bundles.
+    marked = spread_join(docs, good.toDF("doc_id", "label").hint("merge"), ["doc_id"], "left")
     return cross_entropy_difference(marked, F.col("label") == 1)
 
 
