@@ -2,7 +2,8 @@
 
 Texts are equal if they are identical once A to Z are in lower case. Each step looks only at the groups that the one
 before left with several members. So the first two shuffle a dozen bytes a document, and only the texts that survive
-both are folded and hashed in full. Marking copies moves no text, and dropping them shuffles only the survivors.
+both are folded and hashed in full. They are picked by a join on the hashes of the surviving groups. While those are
+few enough to broadcast, no other text moves; beyond that, the texts are shuffled once.
 
 A null text equals the empty one, and texts of any length are compared whole. Repeated rows all count as members, and a
 null id is smaller than any other. An empty table gives an empty result.
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from foliopost.functions.text import ColumnOrName
 from foliopost.llm.columns import fold_case, or_empty, quoted_columns, spare_name
-from foliopost.operators.hot_keys import spread_join
-from foliopost.operators.sieve import build_sieve
+from foliopost.operators.hot_keys import split_by_list, spread_join
 from foliopost.sinks.scratch import Scratch
 
 PREFIX_CHARS = 128
@@ -31,9 +31,12 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     These replace columns of the same names. ``kept`` says that the row has that id, so repeated rows are marked alike.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
-    digest = spare_name(docs, "digest")
-    unique, survivors = _refine(docs, text_col, digest)
-    unique, survivors = unique.drop(text_col), Scratch(docs.sparkSession).keep(survivors.drop(text_col))
+    scratch, probe, digest = Scratch(docs.sparkSession), spare_name(docs, "probe"), spare_name(docs, "digest")
+    probed = scratch.keep(docs.withColumn(probe, _probe(text_col)).drop(text_col))
+    shared = scratch.keep(_shared_probes(probed.select(f"{probe}.*")))
+    unique = split_by_list(probed, shared, probe)[1].drop(probe)
+    survivors = split_by_list(docs, shared, _probe(text_col))[0]
+    survivors = scratch.keep(survivors.withColumn(digest, F.unhex(text_digest(text_col))).drop(text_col))
     groups = survivors.groupBy(digest).agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")})
     marked = alone.unionByName(spread_join(survivors, groups, [digest]).drop(digest))
@@ -42,21 +45,23 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Exactly one row of each group of equal texts, one with the largest id, with its columns unchanged."""
-    digest = spare_name(docs, "digest")
-    unique, survivors = _refine(docs, text_col, digest)
+    scratch, probe = Scratch(docs.sparkSession), _probe(text_col)
+    shared = scratch.keep(_shared_probes(scratch.keep(docs.select(probe.alias("probe")).select("probe.*"))))
+    survivors, unique = split_by_list(docs, shared, probe)
     last = F.max_by(F.struct(*quoted_columns(docs)), F.struct(id_col, F.xxhash64(text_col)))
-    return unique.union(survivors.groupBy(digest).agg(last.alias("row")).select("row.*"))
+    return unique.union(survivors.groupBy(F.unhex(text_digest(text_col))).agg(last.alias("row")).select("row.*"))
 
 
-def _refine(docs: DataFrame, text_col: str, digest: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that length and prefix prove unique, and the others with their full hash in the column ``digest``."""
-    scratch = Scratch(docs.sparkSession)
-    length = F.octet_length(or_empty(text_col))
+def _probe(text_col: str) -> Column:
+    """A struct of the text's ``length`` and the hash of its ``prefix``."""
     prefix = F.xxhash64(fold_case(F.substring(or_empty(text_col), 1, PREFIX_CHARS)))
-    probes = scratch.keep(docs.select(length.alias("length"), prefix.alias("prefix")))
+    return F.struct(F.octet_length(or_empty(text_col)).alias("length"), prefix.alias("prefix"))
+
+
+def _shared_probes(probes: DataFrame) -> DataFrame:
+    """Each ``probe`` that several rows have. Prefixes are compared only where a length is shared."""
     same_length = spread_join(probes, _repeated(probes, "length"), ["length"], "left_semi")
-    survives = build_sieve(scratch.keep(_repeated(same_length, "length", "prefix")))(length, prefix)
-    return docs.where(~survives), docs.where(survives).withColumn(digest, F.unhex(text_digest(text_col)))
+    return _repeated(same_length, "length", "prefix").select(F.struct("length", "prefix").alias("probe"))
 
 
 def _repeated(rows: DataFrame, *keys: str) -> DataFrame:

@@ -51,5 +51,12 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark, monke
     assert drop_exact_copies(docs).count() == 4
 
 
+def test_groups_too_many_to_broadcast_give_the_same_rows(spark, many_tasks, monkeypatch):
+    expected = [operator(documents(spark, ROWS)) for operator in (mark_exact_copies, drop_exact_copies)]
+    monkeypatch.setattr("foliopost.operators.hot_keys.BROADCAST_KEYS", 0)
+    assert_same_rows(mark_exact_copies(documents(many_tasks, ROWS)), expected[0])
+    assert_same_rows(drop_exact_copies(documents(many_tasks, ROWS)), expected[1])
+
+
 def test_an_empty_table(spark):
     assert mark_exact_copies(documents(spark, [])).count() == drop_exact_copies(documents(spark, [])).count() == 0
