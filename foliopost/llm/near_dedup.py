@@ -28,8 +28,7 @@ from foliopost.llm.shingles import is_similar, sketch
 from foliopost.llm.tiles import all_between_labels, cut_into_tiles, leaf_shapes, possible_pairs, spanning_forest
 from foliopost.llm.words import limit_batches
 from foliopost.operators.components import connected_components
-from foliopost.operators.hot_keys import spread_join
-from foliopost.operators.sieve import build_sieve, sieved_join
+from foliopost.operators.hot_keys import split_by_list, spread_join
 from foliopost.sinks.scratch import Scratch
 
 # These choose the cheaper way to treat a node and change no result: from how many sets settling pays, what share of
@@ -61,11 +60,11 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, search, id_col, text_col).select(F.col(id_col).alias("id"), "kept")
     verdicts = groups.where("id IS NOT NULL").groupBy("id", "kept").count()
     surplus = Scratch(docs.sparkSession).keep(verdicts.where("NOT kept OR count > 1"))
-    affected = build_sieve(surplus.select("id"))(id_col) & F.col(id_col).isNotNull()
+    affected, others = split_by_list(docs, surplus.select("id"), id_col)
     dropped = surplus.where("NOT kept").select(F.col("id").alias(id_col))
-    staying = spread_join(docs.where(affected), dropped, [id_col], "left_anti")
+    staying = spread_join(affected, dropped, [id_col], "left_anti")
     one = F.max_by(F.struct(*quoted_columns(docs)), F.xxhash64(text_col))
-    return docs.where(~affected).union(staying.groupBy(id_col).agg(one.alias("row")).select("row.*"))
+    return others.union(staying.groupBy(id_col).agg(one.alias("row")).select("row.*"))
 
 
 class _SimilarityJoin:
@@ -80,11 +79,12 @@ class _SimilarityJoin:
         self.n_strides = search.n_strides(sets.count())
         self.n_trees = search.n_trees(self.n_strides)
         paths = self._paths(sets.withColumn("nodes", roots(self.n_trees)))
-        self.top_nodes = self.keep(sieved_join(paths, self.keep(self._shared(paths)), "node"))
+        # The shared nodes grow with the corpus and so are never broadcast.
+        self.top_nodes = self.keep(paths.join(self.keep(self._shared(paths)).hint("merge"), "node"))
 
         # Most sets are alone in every tree by now. Only the others are read again.
-        in_company = build_sieve(self.top_nodes.select("id"))("id")
-        self.sets, self.texts = self.keep(sets.where(in_company)), self.keep(texts.where(in_company).dropna())
+        in_company = self.keep(self.top_nodes.select("id").distinct())
+        self.sets, self.texts = (self.keep(split_by_list(rows, in_company, "id")[0]) for rows in (sets, texts.dropna()))
 
     def groups(self) -> DataFrame:
         """``id`` and ``label``, the least id of its group, for every document that is linked to another."""
