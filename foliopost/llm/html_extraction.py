@@ -21,8 +21,7 @@ from foliopost.llm.article import Page
 from foliopost.llm.columns import or_empty, url_host
 from foliopost.llm.page_templates import Support, Template, deduce_templates
 from foliopost.llm.words import limit_batches, slices
-from foliopost.operators.hot_keys import spread_join
-from foliopost.operators.sieve import sieved_join
+from foliopost.operators.hot_keys import split_by_list, spread_join
 
 _MAX_REMEMBERED_TEMPLATES = 256
 _TOKEN = pa.struct(
@@ -52,8 +51,10 @@ def extract_main_text(
     hosted = pages.select(id_col, url_col, url_host(url_col), markup).toDF("id", "url", "host", "html")
     hosted = hosted.withColumn("source", F.concat_ws(" ", "host", F.xxhash64("html")))
     common, rare = deduce_templates(page_tokens(hosted.where("host != ''")), support)
+    with_rare, others = split_by_list(hosted, rare.select("source"), "source")
     # Pages repeat each other's rare tokens, so their table is far larger in memory than on disk and isn't broadcast.
-    matched = spread_join(sieved_join(hosted, rare.hint("merge"), "source", "left"), common, ["host"], "left")
+    with_rare = spread_join(with_rare, rare.hint("merge"), ["source"], "left")
+    matched = spread_join(others.unionByName(with_rare, allowMissingColumns=True), common, ["host"], "left")
     text = F.arrow_udf(_main_texts, "string")("host", "html", "common", "rare")
     return matched.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
 
