@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from foliopost.operators.hot_keys import spread_join
 from foliopost.sinks.scratch import Scratch
 
-# So few edges are merged faster by one task than by the dozen further steps that they might need.
-LAST_STEP_EDGES = 250_000
+# A remainder of so few edges isn't worth the further steps on the cluster that it might need.
+LAST_STEP_EDGES = 1_000
 
 
 def link_rows(rows: DataFrame, row_id: str, links: Sequence[Column]) -> DataFrame:
