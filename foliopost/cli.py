@@ -12,6 +12,7 @@ from foliopost.plans.downloads.files import decode_folder
 from foliopost.plans.weekly.job import weekly_run_from_folder
 from foliopost.plans.weekly.outputs import spool_outbox
 from foliopost.plans.weekly.receipts import deliver_spool
+from foliopost.plans.weekly.wider_settings import deliver_catch_up
 from foliopost.run import DEFAULT_RUN, GROUPINGS, Run
 from foliopost.session import build_session
 from foliopost.sinks.outbox import PAGE_ITEMS
@@ -25,6 +26,8 @@ _INPUTS = {
     "landing": "landing folder of exports",
     "run_folder": "output folder of an earlier run",
 }
+# The jobs whose input is no folder of tables.
+_FOLDER_JOBS = (weekly_run_from_folder, decode_folder, spool_outbox, deliver_spool, deliver_catch_up)
 # The jobs that make a weekly run from downloaded reports, and those that only file the feed's messages.
 _WEEKLY_JOBS = (
     *("weekly_run", "weekly_run_from_folder", "weekly_run_resume"),
@@ -64,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="foliopost", description="Investor confirmations for fund distributors.")
     commands = parser.add_subparsers(required=True, metavar="<job>")
-    for job in (weekly_run_from_folder, decode_folder, spool_outbox, deliver_spool, *all_jobs().values()):
+    for job in (*_FOLDER_JOBS, *all_jobs().values()):
         summary = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(job.__name__, help=summary.splitlines()[0], description=summary), job)
     return parser

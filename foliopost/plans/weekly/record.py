@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from foliopost.folders import escape_glob, exists, is_written, touch
 from foliopost.run import Run
+from foliopost.sinks.batches import BatchTable
 from foliopost.sinks.partitioned import date_folder, read_back, write_dated
 
+_CAUGHT_UP = "account string, ucc string, product string, item string, occurrence long"
+
 
 class RunRecord:
     """One date's choice of exports with the run's settings, and a mark that all its tables are written.
@@ -22,7 +25,12 @@ class RunRecord:
         self._folder = date_folder(f"{out}/sheets", day)
 
     def start(self, checked: DataFrame, run: Run) -> DataFrame:
-        """Store the checked sheets under a new ``run_id``, and return them as read back."""
+        """Store the checked sheets under a new ``run_id``, and return them as read back.
+
+        Once a catch-up has confirmed items of this date, a rerun can't add date formats or purchase types, as its
+        outbox would confirm them again. It is refused before anything is replaced.
+        """
+        self._refuse_repeats(run)
         checked = checked.withColumns({"run_id": F.lit(uuid4().hex), "settings": F.lit(run.to_json())})
         write_dated(checked, f"{self._out}/sheets", self._day, partition_by=())
         return read_back(self._spark, self._folder, checked.schema)
@@ -50,3 +58,17 @@ class RunRecord:
         sheets = self.sheets()
         first = sheets and sheets.select("settings").first()
         return first and Run.from_json(first.settings)
+
+    def caught_up(self) -> BatchTable:
+        """The items that this date's catch-ups have confirmed, a batch for each that ended. They outlast reruns."""
+        return BatchTable(self._spark, date_folder(f"{self._out}/catch_up/confirmed", self._day), _CAUGHT_UP)
+
+    def _refuse_repeats(self, run: Run) -> None:
+        caught_up = self.caught_up()
+        if not caught_up.batches() or not (earlier := self.settings()):
+            return
+        added = {*run.date_formats, *run.purchase_types} - {*earlier.date_formats, *earlier.purchase_types}
+        if added and not caught_up.read().isEmpty():
+            raise ValueError(
+                f"a catch-up has confirmed items of {self._day}: rerun without {sorted(added)}, then catch up again"
+            )

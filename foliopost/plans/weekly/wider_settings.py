@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.book import Book
+from foliopost.folders import full_uri
 from foliopost.functions.dates import DATE_FORMATS, parse_day
 from foliopost.functions.text import null_if_blank
 from foliopost.layouts import PURCHASE
@@ -15,13 +16,17 @@ from foliopost.operators.messages import compose_messages, message_keys
 from foliopost.operators.rejects import rejected_rows
 from foliopost.operators.selection import due_in_run, is_purchase
 from foliopost.plans.weekly.job import weekly_run
+from foliopost.plans.weekly.receipts import deliver_spool
 from foliopost.plans.weekly.record import RunRecord
 from foliopost.plans.weekly.resume import run_in_waves
 from foliopost.run import DEFAULT_RUN, Run
+from foliopost.sinks.answers import RecordedServer
 from foliopost.sinks.batches import BatchTable
-from foliopost.sinks.outbox import outbox_rows
+from foliopost.sinks.outbox import PAGED_OUTBOX, outbox_rows
 from foliopost.sinks.partitioned import date_folder, read_back, write_dated
+from foliopost.sinks.relay import CONNECTIONS, PickupFolder, Relay
 from foliopost.sinks.scratch import Scratch, new_folder
+from foliopost.sinks.spool import write_spool
 from foliopost.sources.catalog import ALL_FORMATS
 from foliopost.sources.reports import book_of, read_archive, runnable_rows
 from foliopost.sources.tables import read_templates
@@ -34,7 +39,6 @@ WIDER_RUN = replace(
 )
 
 _ITEM = ("account", "ucc", "product", "item")
-_CONFIRMED = "account string, ucc string, product string, item string, occurrence long"
 
 
 def settings_catch_up(spark: SparkSession, data_dir: str, run: Run = WIDER_RUN, out: str | None = None) -> DataFrame:
@@ -47,6 +51,7 @@ def settings_catch_up(spark: SparkSession, data_dir: str, run: Run = WIDER_RUN,
     ``out/catch_up`` gets the ``outbox`` of the newly due rows, the ``rejects`` that remain, the list of ``items`` and
     what is ``confirmed``. That remembers a row by what it says and not by where it stood. So a catch-up can be
     restarted, repeated, widened further or follow a rerun from newer exports, and confirms each item once.
+    ``deliver_catch_up`` sends its messages.
     """
     out = out or new_folder(spark, "weekly")
     record, templates = RunRecord(spark, out, run.day), read_templates(spark, data_dir)
@@ -65,7 +70,7 @@ def settings_catch_up(spark: SparkSession, data_dir: str, run: Run = WIDER_RUN,
         rows = runnable_rows(sheets, archive.rows_of(sheets, scratch, ALL_FORMATS), run)
         book = book_of(scratch.keep(rows, "report"), run.layouts)
         items = scratch.keep(join_clients(current_contacts(book.clients), _newly_due(book, run, earlier)))
-        _confirm_once(items, templates, run, out, scratch)
+        _confirm_once(items, record.caught_up(), templates, run, out, scratch)
         write_dated(rejected_rows(book, run), f"{out}/rejects", run.day)
         listed = items.select("account", "product", "row_pos", "ucc", "investor", "email", "event_date", "cause")
         listed = listed.withColumnsRenamed({"email": "to_address", "event_date": "item_date"})
@@ -73,13 +78,37 @@ def settings_catch_up(spark: SparkSession, data_dir: str, run: Run = WIDER_RUN,
     return read_back(spark, date_folder(f"{out}/items", run.day), listed.schema)
 
 
-def _confirm_once(items: DataFrame, templates: Templates, run: Run, out: str, scratch: Scratch) -> None:
+def deliver_catch_up(
+    spark: SparkSession,
+    run_folder: str,
+    run: Run,
+    out: str,
+    relay: Relay | RecordedServer | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Hand the open mail of a date's catch-ups to a relay, by default ``out/pickup``, and give the receipts.
+
+    The spool, attempts and receipts go below ``out/catch_up``, so those of the weekly run stay as they are. Calling
+    again sends what later catch-ups have added and retries what was deferred. The messages of a catch-up that broke off
+    are held back, since its restart may give them other items.
+    """
+    n_ended = RunRecord(spark, run_folder, run.day).caught_up().next_batch()
+    if not n_ended:
+        raise FileNotFoundError(f"{run_folder} has no finished catch-up of {run.day}")
+    outbox = BatchTable(spark, date_folder(f"{run_folder}/catch_up/outbox", run.day), PAGED_OUTBOX)
+    relay, out = relay or PickupFolder(full_uri(spark, f"{out}/pickup")), f"{out}/catch_up"
+    write_spool(outbox.read(before=n_ended), out, run.as_of)
+    return deliver_spool(spark, out, run, out, relay, connections)
+
+
+def _confirm_once(
+    items: DataFrame, confirmed: BatchTable, templates: Templates, run: Run, out: str, scratch: Scratch
+) -> None:
     """Add a batch of messages for the items that no earlier batch has. A stop in between leaves its number free.
 
     An item is known by its number or, without one, by its cells, and by how many rows like it come before.
     """
     spark, keys = items.sparkSession, message_keys(run)
-    confirmed = BatchTable(spark, date_folder(f"{out}/confirmed", run.day), _CONFIRMED)
     cells = F.to_json(F.struct("scheme", "amount_text", "event_date", "submitted_at", "start_date"))
     named = items.withColumn("item", F.coalesce(null_if_blank("ref_no"), cells))
     counted = renumber_rows(named, _ITEM, ["row_pos"], name="occurrence")

@@ -15,7 +15,7 @@ from foliopost.layouts import CLIENTS, PURCHASE, SIPS, TRANSACTIONS
 from foliopost.plans.weekly.job import weekly_run, weekly_run_from_folder
 from foliopost.plans.weekly.outputs import merged_report_sheets, reports_to_spool
 from foliopost.plans.weekly.resume import account_outcomes, run_in_waves
-from foliopost.plans.weekly.wider_settings import WIDER_RUN, settings_catch_up
+from foliopost.plans.weekly.wider_settings import WIDER_RUN, deliver_catch_up, settings_catch_up
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.partitioned import write_dated_tables
 from foliopost.sources.reports import read_archive
@@ -338,6 +338,37 @@ def test_a_catch_up_finishes_a_broken_run_with_the_settings_that_it_had(spark, t
     assert stored(tmp_path / "rejects", "row_pos", "reason") == [(3, "bad_date")]
 
 
+def test_a_rerun_is_refused_if_it_would_repeat_a_catch_up(spark, tmp_path):
+    files, out = downloads("007", transactions=switches(("003", "71"))), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
+    settings_catch_up(spark, data_dir, out=str(out))
+    earlier = data_files(out)
+    with pytest.raises(ValueError, match="rerun without .*Switch In"):
+        weekly_run(spark, data_dir, WIDER_RUN, str(out))
+    assert data_files(out) == earlier
+
+
+def test_each_finished_catch_up_is_delivered_once_and_a_broken_one_is_held_back(spark, tmp_path):
+    files, out = downloads("007", transactions=switches(("001", "71"))), str(tmp_path)
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
+    with pytest.raises(FileNotFoundError, match="no finished catch-up"):
+        deliver_catch_up(spark, out, DEFAULT_RUN, out)
+    settings_catch_up(spark, data_dir, out=out)
+    newer = switches(("003", "72"), ("003", "73"), ("001", "71"))
+    write_tables(tmp_path / "in", **workbooks(("007", "Lumpsum_Report2", datetime(2024, 1, 22, 8, 30), newer)))
+    weekly_run(spark, data_dir, out=out)
+    with failing_write("confirmed", "before"), pytest.raises(Stop):
+        settings_catch_up(spark, data_dir, out=out)
+    assert tuples(deliver_catch_up(spark, out, DEFAULT_RUN, out), "ucc", "status") == [("001", "accepted")]
+
+    settings_catch_up(spark, data_dir, out=out)
+    cli.main(["deliver_catch_up", "--input", out, "--output", out, "--as-of", "2024-01-22T09:00"])
+    receipts = stored(tmp_path / "catch_up/receipts", "ucc", "n_items", "status", "is_outdated")
+    assert receipts == [("001", 1, "accepted", False), ("003", 2, "accepted", False)]
+    picked_up = [email.message_from_bytes(file.read_bytes())["To"] for file in tmp_path.glob("pickup/*")]
+    assert sorted(picked_up) == ["one@example.com", "three@example.com"]
+
+
 def test_a_run_s_settings_come_back_as_they_were_written_down():
     layouts = (replace(CLIENTS, skipped_rows=()), SIPS, TRANSACTIONS)
     run = replace(WIDER_RUN, minimum=DEFAULT_RUN.minimum / 3, max_items=5, layouts=layouts, group_by="name")
