@@ -4,11 +4,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from foliopost.llm.lm_scoring import NgramSettings, cross_entropy_difference
 from foliopost.llm.queries import entropy_differences
+from foliopost.llm.words import hash_words
 from tests.llm.corpus import ODD_ROWS, documents, folded, prose, sample_rows, words_of
 from tests.support import tuples
 
@@ -66,6 +69,17 @@ def test_odd_rows_in_many_bundles_and_shards_score_the_same(many_tasks, fan_out)
     assert in_order(tuples(scored, *COLUMNS)) == brute_force(rows, range(-5, 60, 5), settings)
 
 
+def test_words_whose_keys_agree_in_their_low_bits_are_counted_apart(spark):
+    numbers = pa.array(np.arange(5_000_000)).cast(pa.string())
+    low_bits = (hash_words(numbers) >> 8) % (1 << 41)
+    in_turn = np.argsort(low_bits)
+    first = np.flatnonzero(np.diff(low_bits[in_turn]) == 0)[0]
+    one, other = in_turn[first : first + 2]
+    rows = [(0, f"{one} {one} a"), (1, f"{other} a"), (2, f"a {one}"), (3, f"{other} b")]
+    scored = cross_entropy_difference(documents(spark, rows), F.col("doc_id") % 2 == 0)
+    assert in_order(tuples(scored, *COLUMNS)) == brute_force(rows, {0, 2}, NgramSettings())
+
+
 def test_unmarked_documents_of_the_target_s_kind_score_lowest(spark):
     rng = random.Random(8)
     rows = [(n, " ".join(prose(rng, 80, "abcde" if n < 100 else "defgh"))) for n in range(300)]
