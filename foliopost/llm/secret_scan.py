@@ -54,9 +54,8 @@ MIN_BITS_PER_CHAR = 3.0
 
 _PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|change_?me|your[_-]|xxxx|12345678", re.IGNORECASE)
 _CHARACTER_CLASSES = tuple(re.compile(pattern) for pattern in ("[0-9]", "[a-z]", "[A-Z]"))
-_CANDIDATE = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "sha256": pa.string(), "looks_random": pa.bool_()}
-)
+_PLACES = dict.fromkeys(("match_start", "start", "end"), pa.int64())
+_CANDIDATE = pa.struct({"kind": pa.string(), **_PLACES, "sha256": pa.string(), "looks_random": pa.bool_()})
 
 
 def scan_secrets(
@@ -73,6 +72,8 @@ def scan_secrets(
     Places count code points and the end is exclusive. ``verdict`` is ``example`` if at least ``example_owners`` owners
     hold the value, or several do in at least ``example_repositories``. Else it is ``unlikely`` if the value doesn't
     look random, ``live`` if a single owner holds it, and ``shared`` between those cases.
+
+    ``start`` is where the value begins, and ``match_start`` where its whole match does, as at the name in ``token=``.
     """
     limit_batches(docs.sparkSession)
     found = docs.select(
@@ -97,13 +98,16 @@ def scan_secrets(
         F.col("id").alias(id_col),
         *("kind", "start", "end", "sha256", "n_repositories", "n_owners"),
         verdict.otherwise("live").alias("verdict"),
+        "match_start",
     )
 
 
 def _candidates(text: Column) -> Column:
     any_shape = "|".join(detector.pattern for detector in DETECTORS.values())
 
-    @F.arrow_udf("array<struct<kind string, start long, end long, sha256 string, looks_random boolean>>")
+    @F.arrow_udf(
+        "array<struct<kind string, match_start long, start long, end long, sha256 string, looks_random boolean>>"
+    )
     def find(texts: pa.Array) -> pa.Array:
         # One pass of Arrow's automaton rules most texts out before Python looks for places.
         suspect = pc.match_substring_regex(texts, any_shape).to_pylist()
@@ -119,7 +123,7 @@ def _matches(cell: pa.StringScalar) -> Iterator[tuple]:
             if len(value := match[1]) >= min_chars:
                 random = _looks_random(value, n_classes=3 if kind == "opaque" else 2)
                 if random or kind != "opaque":
-                    yield kind, *match.span(1), hashlib.sha256(value.encode()).hexdigest(), random
+                    yield kind, match.start(), *match.span(1), hashlib.sha256(value.encode()).hexdigest(), random
 
 
 def _looks_random(value: str, n_classes: int) -> bool:
