@@ -57,6 +57,13 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it, or None if it lies on another file system, such as an object store."""
+    file_system, location = locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """For Python code inside a task: the Arrow file system behind a full URI, and the path on it."""
     parts = urlsplit(uri)

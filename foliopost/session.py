@@ -46,6 +46,7 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     for each would cost more than the listing.
     """
     settings = {
+        **SMALL_BATCHES,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
     }

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from foliopost.folders import MARK_SUCCESS, escape_glob, exists, is_written
+from foliopost.folders import MARK_SUCCESS, escape_glob, exists, is_written, mounted_path
 from foliopost.session import many_folders
+from foliopost.sinks.small_files import ParquetFiles, write_folders
 
 BY_ACCOUNT = ("account",)
 
@@ -23,7 +24,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_ACC
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_ACCOUNT) -> None:
     """Write rows in place of the partitions they fall in, and leave the others alone."""
-    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+    _write_with_spark(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def replace_periods(rows: DataFrame, path: str, period: str) -> None:
@@ -35,7 +36,7 @@ def replace_periods(rows: DataFrame, path: str, period: str) -> None:
         shrunk = stored.join(covered, period, "left_semi").join(covered, keys, "left_anti").select(period).distinct()
         for (value,) in shrunk.collect():
             nothing = rows.drop(period).limit(0)
-            _write(nothing, f"{path}/{period}={value}", BY_ACCOUNT, "overwrite", partitionOverwriteMode="static")
+            _write(nothing, f"{path}/{period}={value}", BY_ACCOUNT, "overwrite")
     replace_partitions(rows, path, keys)
 
 
@@ -64,7 +65,7 @@ def date_folder(path: str, day: date) -> str:
 
 def write_dated(rows: DataFrame, path: str, day: date, partition_by: Sequence[str] = BY_ACCOUNT) -> None:
     """Replace one date of a table, by account. Accounts that no longer have rows lose theirs; other dates stay."""
-    _write(rows, date_folder(path, day), partition_by, "overwrite", partitionOverwriteMode="static")
+    _write(rows, date_folder(path, day), partition_by, "overwrite")
 
 
 def write_dated_tables(tables: Mapping[str, DataFrame], out: str, day: date) -> None:
@@ -97,8 +98,24 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
         write.result()
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    if tuple(partition_by) == BY_ACCOUNT and mounted_path(rows.sparkSession, path):
+        with many_folders(rows.sparkSession):
+            write_folders(_by_account(rows), path, BY_ACCOUNT, ParquetFiles, mode)
+    else:
+        _write_with_spark(rows, path, partition_by, mode, partitionOverwriteMode="static")
+
+
+def _by_account(rows: DataFrame) -> DataFrame:
+    return _balanced(rows, BY_ACCOUNT).sortWithinPartitions(*BY_ACCOUNT)
+
+
+def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     # Rebalancing gives a small account one file and spreads a large one over as many tasks as its size calls for.
-    writer = rows.hint("rebalance", *partition_by).write.options(**options, **MARK_SUCCESS)
+    return rows.hint("rebalance", *partition_by)
+
+
+def _write_with_spark(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
+    writer = _balanced(rows, partition_by).write.options(**options, **MARK_SUCCESS)
     with many_folders(rows.sparkSession):
         writer.parquet(path, mode, partitionBy=list(partition_by))

@@ -5,15 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliopost.folders import escape_glob, has_folders
+from foliopost.folders import escape_glob, has_folders, mounted_path
 from foliopost.functions.delimited import join_cells, split_cells, split_records
 from foliopost.session import many_folders
 from foliopost.sinks.partitioned import BY_ACCOUNT, date_folder, restore_account
 from foliopost.sinks.scratch import Scratch
+from foliopost.sinks.small_files import TextFiles, has_many_folders, read_folders, write_folders
 
 # The most lines below the header in one file, so that any spreadsheet program can open it.
 PART_LINES = 65_000
 
+_FILE = ("account", "product", "part")
+
 # Quotes are doubled and spaces kept, as spreadsheets expect.
 _DIALECT = {
     "header": True,
@@ -39,21 +42,26 @@ def write_sheets(lines: DataFrame, path: str, day: date) -> None:
     A sheet is a file of just its cells, in order, under ``account=<account>/product=<product>/part=0``. A long one
     continues in further parts, which are written side by side and each repeat line 0, the headers.
     """
-    spark, file = lines.sparkSession, ["account", "product", "part"]
+    spark, folder = lines.sparkSession, date_folder(path, day)
     part = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / PART_LINES)
     with Scratch(spark) as scratch, many_folders(spark):
         lines = scratch.keep(lines.withColumns({"part": part, "value": join_cells("cells")}).drop("cells"))
-        headers = lines.where("line_no = 0").drop("part").join(lines.select(*file).distinct(), ["account", "product"])
-        files = lines.where("line_no > 0").unionByName(headers).repartition(*file)
-        writer = files.sortWithinPartitions(*file, "line_no").drop("line_no").write.partitionBy(*file)
-        writer.options(partitionOverwriteMode="static").mode("overwrite").text(date_folder(path, day))
+        headers = lines.where("line_no = 0").drop("part").join(lines.select(*_FILE).distinct(), ["account", "product"])
+        files = lines.where("line_no > 0").unionByName(headers).repartition(*_FILE)
+        files = files.sortWithinPartitions(*_FILE, "line_no").drop("line_no")
+        if mounted_path(spark, folder):
+            write_folders(files, folder, _FILE, TextFiles, "overwrite")
+        else:
+            files.write.partitionBy(*_FILE).options(partitionOverwriteMode="static").mode("overwrite").text(folder)
 
 
 def read_sheets(spark: SparkSession, path: str, day: date) -> DataFrame:
     """One date of ``write_sheets`` as read back."""
     folder = date_folder(path, day)
     files = spark.createDataFrame([], "value string, account string, product string, part long")
-    if has_folders(spark, folder):
+    if has_many_folders(spark, folder, "account"):
+        files = restore_account(read_folders(spark, folder, _FILE, TextFiles, files.schema))
+    elif has_folders(spark, folder):
         with many_folders(spark):
             files = restore_account(spark.read.schema(files.schema).text(escape_glob(folder), wholetext=True))
     width = F.size(split_cells(F.get("value", 0)))

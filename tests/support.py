@@ -149,6 +149,12 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
+def file_writers(*folders: Path) -> set[str]:
+    """The libraries that wrote the Parquet files of the account folders below some folders."""
+    files = (file for folder in folders for file in folder.glob("**/account=*/*.parquet"))
+    return {pq.read_metadata(file).created_by.split()[0] for file in files}
+
+
 def _kind(column_type: pa.DataType) -> str:
     return f"list of {column_type.value_type}" if pa.types.is_list(column_type) else str(column_type)
 
