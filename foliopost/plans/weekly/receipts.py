@@ -22,7 +22,7 @@ from foliopost.sinks.answers import RecordedServer
 from foliopost.sinks.batches import KeyedTable
 from foliopost.sinks.partitioned import date_folder, export_dated
 from foliopost.sinks.relay import CONNECTIONS, RECEIPT, PickupFolder, Relay, deliver, text_hash
-from foliopost.sinks.scratch import new_folder
+from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sinks.spool import read_spool
 from foliopost.sources.catalog import ALL_FORMATS
 from foliopost.sources.tables import read_table
@@ -71,8 +71,14 @@ def deliver_spool(
     has a new address. ``is_outdated`` marks an accepted message that a rerun has changed since, for staff to follow up.
     """
     (spool, undeliverable), attempts = read_spool(spark, run_folder, run.day), _attempts(spark, run, out)
-    deliver(spool, relay or PickupFolder(full_uri(spark, f"{out}/pickup")), attempts, connections)
+    with Scratch(spark) as scratch:
+        # The spool is needed three times, and has a file for every account.
+        spool = scratch.keep(spool)
+        deliver(spool, relay or PickupFolder(full_uri(spark, f"{out}/pickup")), attempts, connections)
+        return export_dated(_receipts(spool, undeliverable, attempts.read()), f"{out}/receipts", run.day)
 
+
+def _receipts(spool: DataFrame, undeliverable: DataFrame, attempts: DataFrame) -> DataFrame:
     spooled = spool.select(*_MESSAGE, "to_address", text_hash().alias("spooled_hash"))
     messages = spooled.union(undeliverable.select(*_MESSAGE, F.trim("to_address"), F.lit(None)))
     is_accepted = F.col("status").eqNullSafe("accepted")
@@ -80,8 +86,8 @@ def deliver_spool(
         "is_outdated": is_accepted & ~F.col("text_hash").eqNullSafe(F.col("spooled_hash")),
         "status": F.when(is_accepted | F.isnotnull("spooled_hash"), F.col("status")).otherwise("bad_address"),
     }
-    receipts = messages.join(attempts.read().drop("to_address"), "message_id", "left").withColumns(outcomes)
-    return export_dated(receipts.drop("spooled_hash", "text_hash"), f"{out}/receipts", run.day)
+    receipts = messages.join(attempts.drop("to_address"), "message_id", "left").withColumns(outcomes)
+    return receipts.drop("spooled_hash", "text_hash")
 
 
 def _attempts(spark: SparkSession, run: Run, out: str) -> KeyedTable:

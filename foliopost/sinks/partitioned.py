@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from foliopost.folders import MARK_SUCCESS, escape_glob, exists, is_written, mounted_path
 from foliopost.session import many_folders
-from foliopost.sinks.small_files import ParquetFiles, write_folders
+from foliopost.sinks.small_files import ParquetFiles, has_many_folders, read_folders, write_folders
 
 BY_ACCOUNT = ("account",)
 
@@ -42,6 +42,8 @@ def replace_periods(rows: DataFrame, path: str, period: str) -> None:
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written table. The declared schema keeps account ``007`` from being read as the number 7."""
+    if has_many_folders(spark, path, "account"):
+        return restore_account(read_folders(spark, path, BY_ACCOUNT, ParquetFiles, schema))
     with many_folders(spark):
         return restore_account(spark.read.schema(schema).parquet(escape_glob(path)).select(*schema.names))
 

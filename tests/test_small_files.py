@@ -78,3 +78,18 @@ def test_each_of_many_accounts_gets_its_own_sheet_files(spark, tmp_path, monkeyp
     sheets = read_sheets(spark, str(tmp_path), DAY)
     assert len(sheets.inputFiles()) == (0 if is_mounted else 2 * len(ACCOUNTS))
     assert_same_rows(sheets, lines)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_tasks_list_and_read_many_folders_whoever_wrote_them(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr("foliopost.sinks.partitioned.mounted_path", lambda *_: None)
+    rows, path = account_rows(spark).withColumn("instant", F.timestamp_seconds("id")), str(tmp_path / "table")
+    write_table(rows, path)
+    (tmp_path / "table/account=007/.half-written").write_bytes(b"PAR1")
+    wider = rows.withColumn("part", F.lit(None).cast("long"))
+    table = read_back(spark, path, wider.schema)
+    assert table.inputFiles() == []
+    assert_same_rows(table, wider)
+    assert_same_rows(read_back(spark, path, rows.select("account").schema), rows.select("account"))
+    assert "Broadcast" not in table.join(table, "id")._jdf.queryExecution().sparkPlan().toString()
