@@ -40,7 +40,8 @@ def write_spool(outbox: DataFrame, out: str, as_of: datetime) -> DataFrame:
     """
     headings, is_deliverable = {}, is_well_formed_email("to_address")
     with Scratch(outbox.sparkSession) as scratch:
-        outbox = scratch.keep(dispatch_order(outbox))
+        # Numbering reads its rows twice, and a stored outbox has a file for every account.
+        outbox = scratch.keep(dispatch_order(scratch.keep(outbox)))
         for kind, sender, subject in outbox.groupBy("kind").agg(F.max("from_address"), F.max("subject")).collect():
             name, _, address = sender.removesuffix(">").rpartition(" <")
             headings[kind] = Heading(name, address, subject)
