@@ -12,7 +12,15 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from foliopost.folders import MARK_SUCCESS, escape_glob, exists, is_written, mounted_path
 from foliopost.session import many_folders
-from foliopost.sinks.small_files import ParquetFiles, has_many_folders, read_folders, write_folders
+from foliopost.sinks.scratch import Scratch
+from foliopost.sinks.small_files import (
+    ParquetFiles,
+    add_files,
+    has_many_folders,
+    list_folders,
+    read_folders,
+    write_folders,
+)
 
 BY_ACCOUNT = ("account",)
 
@@ -24,7 +32,21 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_ACC
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_ACCOUNT) -> None:
     """Write rows in place of the partitions they fall in, and leave the others alone."""
-    _write_with_spark(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+    spark = rows.sparkSession
+
+    def overwrite(rows: DataFrame) -> None:
+        _write_with_spark(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+
+    if tuple(partition_by) != BY_ACCOUNT or not mounted_path(spark, path) or not exists(spark, path):
+        overwrite(rows)
+        return
+    # Spark's driver swaps folders one by one, so it gets only the accounts that have something to replace.
+    present = restore_account(list_folders(spark, path, "account")).withColumnRenamed("path", "_folder")
+    with Scratch(spark) as scratch, many_folders(spark):
+        placed = scratch.keep(rows.join(present, "account", "left"))
+        if not (replacing := placed.where(F.isnotnull("_folder"))).isEmpty():
+            overwrite(replacing.drop("_folder"))
+        add_files(_by_account(placed.where(F.isnull("_folder")).drop("_folder")), path, BY_ACCOUNT, ParquetFiles)
 
 
 def replace_periods(rows: DataFrame, path: str, period: str) -> None:

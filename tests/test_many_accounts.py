@@ -3,9 +3,10 @@
 import pytest
 
 from foliopost.plans.weekly.outputs import reports_to_spool
+from foliopost.plans.weekly.resume import weekly_run_resume
 from tests.rows import TEMPLATE_ROWS, workbooks
-from tests.support import executed_plans, file_writers, tuples, write_tables
-from tests.test_weekly_run import MESSAGES, downloads
+from tests.support import executed_plans, file_writers, stored, tuples, write_tables
+from tests.test_weekly_run import MESSAGE_COLUMNS, MESSAGES, downloads
 
 ACCOUNTS = [f"00{number}" for number in range(6)]
 OUTBOX = [(account, *message) for account in ACCOUNTS for message in MESSAGES]
@@ -27,3 +28,11 @@ def test_the_spool_is_made_from_one_reading_of_the_outbox(spark, tmp_path, data_
     operators = [line for plan in plans for line in plan.splitlines()]
     assert sum(line.startswith("MapInArrow") and "read(" in line and "body_html" in line for line in operators) == 1
     assert file_writers(tmp_path / "out/spool") == IN_TASKS
+
+
+def test_a_later_wave_adds_its_accounts_without_swapping_folders(spark, tmp_path, data_dir):
+    outcomes = weekly_run_resume(spark, data_dir, out=str(tmp_path / "out"))
+    assert sorted(tuples(outcomes)) == [(account, "done", 5, 7) for account in ACCOUNTS]
+    assert set(stored(tmp_path / "out/finished_accounts", "batch")) == {("0",), ("1",)}
+    assert stored(tmp_path / "out/outbox", *MESSAGE_COLUMNS) == OUTBOX
+    assert file_writers(tmp_path / "out") == IN_TASKS

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from foliopost.sinks.partitioned import read_back, read_finished, write_dated, write_table
+from foliopost.sinks.partitioned import read_back, read_finished, replace_partitions, write_dated, write_table
 from foliopost.sinks.small_files import FEW_FOLDERS
 from foliopost.sinks.spreadsheet import read_sheets, write_sheets
 from tests.support import assert_same_rows, file_writers
@@ -93,3 +93,10 @@ def test_tasks_list_and_read_many_folders_whoever_wrote_them(spark, tmp_path, mo
     assert_same_rows(table, wider)
     assert_same_rows(read_back(spark, path, rows.select("account").schema), rows.select("account"))
     assert "Broadcast" not in table.join(table, "id")._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_stored_accounts_are_replaced_and_new_ones_added(spark, tmp_path):
+    rows, path, account = account_rows(spark), str(tmp_path / "table"), F.col("account")
+    write_table(rows.where(account.isin(ODD_ACCOUNTS)), path)
+    replace_partitions(rows.where((account != "7") & (F.col("id") == 0)), path)
+    assert_same_rows(read_back(spark, path, rows.schema), rows.where((account == "7") | (F.col("id") == 0)))
