@@ -2,10 +2,12 @@
 
 import pytest
 
+from foliopost.plans.weekly.job import weekly_run
 from foliopost.plans.weekly.outputs import reports_to_spool
 from foliopost.plans.weekly.resume import weekly_run_resume
+from foliopost.run import DEFAULT_RUN
 from tests.rows import TEMPLATE_ROWS, workbooks
-from tests.support import executed_plans, file_writers, stored, tuples, write_tables
+from tests.support import data_files, executed_plans, file_writers, stored, tuples, write_tables
 from tests.test_weekly_run import MESSAGE_COLUMNS, MESSAGES, downloads
 
 ACCOUNTS = [f"00{number}" for number in range(6)]
@@ -36,3 +38,15 @@ def test_a_later_wave_adds_its_accounts_without_swapping_folders(spark, tmp_path
     assert set(stored(tmp_path / "out/finished_accounts", "batch")) == {("0",), ("1",)}
     assert stored(tmp_path / "out/outbox", *MESSAGE_COLUMNS) == OUTBOX
     assert file_writers(tmp_path / "out") == IN_TASKS
+
+
+def test_a_rerun_for_fewer_accounts_replaces_its_own_date_only(spark, tmp_path, data_dir):
+    out = tmp_path / "out"
+    weekly_run(spark, data_dir, DEFAULT_RUN.shifted(-1), str(out))
+    last_week = data_files(out)
+    assert sorted(tuples(weekly_run(spark, data_dir, out=str(out)), *MESSAGE_COLUMNS)) == OUTBOX
+    fewer = write_tables(tmp_path / "fewer", message_templates=TEMPLATE_ROWS, **workbooks(*FILES[3:]))
+    outbox = weekly_run(spark, fewer, out=str(out))
+    assert sorted(tuples(outbox, *MESSAGE_COLUMNS)) == OUTBOX[len(MESSAGES) :]
+    assert last_week.items() <= data_files(out).items()
+    assert (outbox.inputFiles(), file_writers(out)) == ([], IN_TASKS)
