@@ -5,10 +5,11 @@ import pytest
 from foliopost.plans.weekly.job import weekly_run
 from foliopost.plans.weekly.outputs import reports_to_spool
 from foliopost.plans.weekly.resume import weekly_run_resume
+from foliopost.plans.weekly.wider_settings import settings_catch_up
 from foliopost.run import DEFAULT_RUN
 from tests.rows import TEMPLATE_ROWS, workbooks
 from tests.support import data_files, executed_plans, file_writers, stored, tuples, write_tables
-from tests.test_weekly_run import MESSAGE_COLUMNS, MESSAGES, downloads
+from tests.test_weekly_run import MESSAGE_COLUMNS, MESSAGES, downloads, switches
 
 ACCOUNTS = [f"00{number}" for number in range(6)]
 OUTBOX = [(account, *message) for account in ACCOUNTS for message in MESSAGES]
@@ -50,3 +51,13 @@ def test_a_rerun_for_fewer_accounts_replaces_its_own_date_only(spark, tmp_path,
     assert sorted(tuples(outbox, *MESSAGE_COLUMNS)) == OUTBOX[len(MESSAGES) :]
     assert last_week.items() <= data_files(out).items()
     assert (outbox.inputFiles(), file_writers(out)) == ([], IN_TASKS)
+
+
+def test_a_catch_up_files_the_rejects_of_both_runs_by_account(spark, tmp_path):
+    files = [file for account in ACCOUNTS for file in downloads(account, transactions=switches(("003", "71")))]
+    data_dir = write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*files))
+    items = settings_catch_up(spark, data_dir, out=str(tmp_path))
+    assert sorted(tuples(items, "account", "cause")) == [(account, "purchase_type") for account in ACCOUNTS]
+    rejects = [(account, reason) for account in ACCOUNTS for reason in ("bad_date", "missing_email")]
+    for table in (tmp_path / "rejects", tmp_path / "catch_up/rejects"):
+        assert (stored(table, "account", "reason"), file_writers(table)) == (rejects, IN_TASKS)
