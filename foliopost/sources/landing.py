@@ -29,6 +29,9 @@ SPLIT_BYTES = 16 << 20
 # A file source takes its paths from the driver, so a longer listing is read in several scans.
 FILES_PER_SCAN = 100_000
 
+# By default Spark counts every file as 4 MB more than it is, which gives each few small exports a task of their own.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 _PREFIX = "account="
 _GRID = "account string, path string, row_pos long, cells array<string>"
 _BYTE_ORDER_MARK = "\ufeff".encode()
@@ -121,7 +124,8 @@ def _scans(
         origin = {"path": F.url_decode(encoded), "size": "_metadata.file_size", "start": "_metadata.file_block_start"}
         accounts = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in group]))
         placed = conform_columns(scan, scan.drop("path").columns, origin)
-        results.append(store(placed.join(F.broadcast(accounts), "path", "left")))
+        with session_defaults(spark, _PACK_SMALL_FILES):
+            results.append(store(placed.join(F.broadcast(accounts), "path", "left")))
     return results
 
 

@@ -7,6 +7,7 @@ from foliopost.plans.weekly.outputs import reports_to_spool
 from foliopost.plans.weekly.resume import weekly_run_resume
 from foliopost.plans.weekly.wider_settings import settings_catch_up
 from foliopost.run import DEFAULT_RUN
+from foliopost.sources.landing import list_files, report_scan
 from tests.rows import TEMPLATE_ROWS, workbooks
 from tests.support import data_files, executed_plans, file_writers, stored, tuples, write_tables
 from tests.test_weekly_run import MESSAGE_COLUMNS, MESSAGES, downloads, switches
@@ -61,3 +62,14 @@ def test_a_catch_up_files_the_rejects_of_both_runs_by_account(spark, tmp_path):
     rejects = [(account, reason) for account in ACCOUNTS for reason in ("bad_date", "missing_email")]
     for table in (tmp_path / "rejects", tmp_path / "catch_up/rejects"):
         assert (stored(table, "account", "reason"), file_writers(table)) == (rejects, IN_TASKS)
+
+
+def test_small_exports_share_tasks(spark, tmp_path):
+    session, n_cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    for account in range(20 * n_cores):
+        (tmp_path / f"account={account}").mkdir()
+        (tmp_path / f"account={account}/status.csv").write_text("a,b")
+    grid = report_scan(str(tmp_path), list_files(session, str(tmp_path)))
+    assert tuples(grid, "cells") == [(["a", "b"],)] * 20 * n_cores
+    assert len(grid.inputFiles()) <= 2 * n_cores
