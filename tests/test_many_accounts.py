@@ -2,6 +2,7 @@
 
 import pytest
 
+from foliopost.plans.downloads.ingest import ingest_transaction_reports
 from foliopost.plans.weekly.job import weekly_run
 from foliopost.plans.weekly.outputs import reports_to_spool
 from foliopost.plans.weekly.resume import weekly_run_resume
@@ -9,7 +10,7 @@ from foliopost.plans.weekly.wider_settings import settings_catch_up
 from foliopost.run import DEFAULT_RUN
 from foliopost.sources.landing import list_files, report_scan
 from tests.rows import TEMPLATE_ROWS, workbooks
-from tests.support import data_files, executed_plans, file_writers, stored, tuples, write_tables
+from tests.support import assert_same_rows, data_files, executed_plans, file_writers, stored, tuples, write_tables
 from tests.test_weekly_run import MESSAGE_COLUMNS, MESSAGES, downloads, switches
 
 ACCOUNTS = [f"00{number}" for number in range(6)]
@@ -73,3 +74,11 @@ def test_small_exports_share_tasks(spark, tmp_path):
     grid = report_scan(str(tmp_path), list_files(session, str(tmp_path)))
     assert tuples(grid, "cells") == [(["a", "b"],)] * 20 * n_cores
     assert len(grid.inputFiles()) <= 2 * n_cores
+
+
+def test_loaded_transactions_read_the_same_in_tasks_and_by_spark(spark, tmp_path, data_dir):
+    table = ingest_transaction_reports(spark, data_dir, out=str(tmp_path))
+    assert sorted(tuples(table, "account", "row_no")) == [(account, at) for account in ACCOUNTS for at in range(7)]
+    by_spark = spark.read.schema(table.schema).parquet(str(tmp_path / "transactions"))
+    assert_same_rows(table, by_spark.select(*table.columns))
+    assert (table.inputFiles(), file_writers(tmp_path / "transactions")) == ([], IN_TASKS)
