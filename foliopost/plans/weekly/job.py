@@ -31,7 +31,7 @@ from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sinks.spreadsheet import write_sheets
 from foliopost.sources.catalog import ALL_FORMATS, WORKBOOKS, report_per_kind
 from foliopost.sources.landing import list_files, read_exports
-from foliopost.sources.reports import book_of, check_accounts, read_archive, runnable_rows
+from foliopost.sources.reports import book_of, check_accounts, keep_typed, read_archive, runnable_rows
 from foliopost.sources.tables import read_templates
 from foliopost.templates import Templates
 
@@ -67,7 +67,7 @@ def weekly_run_rejects(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     out = out or new_folder(spark, "weekly")
     with Scratch(spark) as scratch:
         sheets, grid = read_archive(spark, data_dir, run.stored_workbooks).open_current(scratch, run.layouts)
-        book = book_of(scratch.keep(runnable_rows(check_accounts(sheets), grid, run), "report"), run.layouts)
+        book = book_of(keep_typed(runnable_rows(check_accounts(sheets), grid, run), scratch, "report"), run.layouts)
         return export_dated(rejected_rows(book, run), f"{out}/rejects", run.day).drop("as_of_date")
 
 
@@ -80,7 +80,7 @@ def run_sheets(sheets: DataFrame, grid: DataFrame, templates: Templates | None,
     with Scratch(grid.sparkSession) as scratch:
         checked = record.start(check_accounts(sheets), run) if templates else scratch.keep(check_accounts(sheets))
         record.name_skipped(checked)
-        rows = scratch.keep(runnable_rows(checked, grid, run, keep=["cells"] * run.spreadsheets), "report")
+        rows = keep_typed(runnable_rows(checked, grid, run, keep=["cells"] * run.spreadsheets), scratch, "report")
         write_dated_tables(run_tables(book_of(rows, run.layouts), templates, run, scratch), out, run.day)
         if run.spreadsheets:
             write_spreadsheets(checked, rows, run, out)

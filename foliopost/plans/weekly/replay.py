@@ -11,7 +11,7 @@ from foliopost.operators.selection import amount_threshold, both_products, compu
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.scratch import Scratch
 from foliopost.sources.catalog import WORKBOOKS, report_per_kind
-from foliopost.sources.reports import book_of, check_accounts, read_archive, runnable_rows
+from foliopost.sources.reports import book_of, check_accounts, keep_typed, read_archive, runnable_rows
 
 
 def archive_replay(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, weeks: int = 4) -> DataFrame:
@@ -27,7 +27,7 @@ def archive_replay(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, w
     grid = scratch.keep(archive.rows_of(chosen, scratch))
     checked = scratch.keep(check_accounts(describe_sheets(chosen, grid, run.layouts), keys))
     rows = runnable_rows(checked, grid, run, keep=["as_of"])
-    book = book_of(scratch.keep(rows, "report"), run.layouts, keep=["as_of"])
+    book = book_of(keep_typed(rows, scratch, "report"), run.layouts, keep=["as_of"])
 
     start = as_of - days(run.days)
     sips = computed_once(book.sips, "submitted_at").where(F.col("submitted_at").between(start, as_of))

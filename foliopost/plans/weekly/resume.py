@@ -13,7 +13,7 @@ from foliopost.sinks.batches import BatchTable
 from foliopost.sinks.partitioned import date_folder, read_dated, replace_partitions, side_by_side, write_dated_tables
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sources.catalog import ALL_FORMATS
-from foliopost.sources.reports import Archive, book_of, check_accounts, read_archive, runnable_rows
+from foliopost.sources.reports import Archive, book_of, check_accounts, keep_typed, read_archive, runnable_rows
 from foliopost.sources.tables import read_templates
 from foliopost.templates import Templates
 
@@ -52,14 +52,14 @@ def run_in_waves(
         record.name_skipped(sheets)
         is_first = finished.lookup(sheets, ["run_id"]).isEmpty()
         if is_first and run.spreadsheets:
-            write_spreadsheets(sheets, scratch.keep(runnable_rows(sheets, grid, run, keep=["cells"])), run, out)
+            write_spreadsheets(sheets, keep_typed(runnable_rows(sheets, grid, run, keep=["cells"]), scratch), run, out)
         unfinished = sheets.join(finished.read(), ["run_id", "account"], "left_anti")
         pending = scratch.keep(unfinished.withColumn("wave", F.pmod(F.xxhash64("account"), F.lit(waves))))
         # Without any accounts, one empty wave still creates the tables.
         open_waves = sorted(row.wave for row in pending.select("wave").distinct().take(waves)) or [0]
         due_waves = open_waves[:stop_after]
         rows = runnable_rows(pending.where(F.col("wave").isin(due_waves)), grid, run, keep=["wave"])
-        rows = scratch.keep(rows, "wave", "report")
+        rows = keep_typed(rows, scratch, "wave", "report")
         for wave in due_waves:
             in_wave = F.col("wave") == wave
             tables = run_tables(book_of(rows.where(in_wave), run.layouts), templates, run, scratch)

@@ -28,7 +28,7 @@ from foliopost.sinks.relay import CONNECTIONS, PickupFolder, Relay
 from foliopost.sinks.scratch import Scratch, new_folder
 from foliopost.sinks.spool import write_spool
 from foliopost.sources.catalog import ALL_FORMATS
-from foliopost.sources.reports import book_of, read_archive, runnable_rows
+from foliopost.sources.reports import book_of, keep_typed, read_archive, runnable_rows
 from foliopost.sources.tables import read_templates
 from foliopost.templates import Templates
 
@@ -68,7 +68,7 @@ def settings_catch_up(spark: SparkSession, data_dir: str, run: Run = WIDER_RUN,
     sheets, out = record.sheets(), f"{out}/catch_up"
     with Scratch(spark) as scratch:
         rows = runnable_rows(sheets, archive.rows_of(sheets, scratch, ALL_FORMATS), run)
-        book = book_of(scratch.keep(rows, "report"), run.layouts)
+        book = book_of(keep_typed(rows, scratch, "report"), run.layouts)
         items = scratch.keep(join_clients(current_contacts(book.clients), _newly_due(book, run, earlier)))
         _confirm_once(items, record.caught_up(), templates, run, out, scratch)
         write_dated(rejected_rows(book, run), f"{out}/rejects", run.day)

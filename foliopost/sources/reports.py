@@ -11,6 +11,7 @@ from foliopost.layouts import CLIENTS, LAYOUTS, SIPS, TRANSACTIONS, Layout
 from foliopost.operators.grid import column_names, data_rows, describe_sheets
 from foliopost.operators.hot_keys import narrowed
 from foliopost.run import Run
+from foliopost.session import session_defaults
 from foliopost.sinks.scratch import Scratch
 from foliopost.sources.catalog import WORKBOOKS, file_catalog, report_per_kind
 from foliopost.sources.landing import content_grid
@@ -19,6 +20,9 @@ from foliopost.sources.workbooks import workbook_grid
 
 _GRID = ("path", "row_pos", "cells")
 
+# Spark would read all cells, dates and amounts in one generated method, and the JVM compiles none of over 8,000 bytes.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class Archive(NamedTuple):
     """A listing of files, with the text of the ``.csv`` ones, and the grid of the workbooks' sheet rows.
@@ -89,6 +93,12 @@ def runnable_rows(checked: DataFrame, grid: DataFrame, run: Run, keep: Sequence[
     return type_transactions(type_sips(named, run), run)
 
 
+def keep_typed(rows: DataFrame, scratch: Scratch, *partition_by: str) -> DataFrame:
+    """Store typed data rows as ``Scratch.keep`` does, with the settings that suit their many expressions."""
+    with session_defaults(rows.sparkSession, _SHORT_METHODS):
+        return scratch.keep(rows, *partition_by)
+
+
 def book_of(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep: Sequence[str] = ()) -> Book:
     """Part typed data rows by report."""
     headers = {layout.report: layout.headers for layout in layouts}

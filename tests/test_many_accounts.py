@@ -8,6 +8,7 @@ from foliopost.plans.weekly.outputs import reports_to_spool
 from foliopost.plans.weekly.resume import weekly_run_resume
 from foliopost.plans.weekly.wider_settings import settings_catch_up
 from foliopost.run import DEFAULT_RUN
+from foliopost.sinks.scratch import store_step
 from foliopost.sources.landing import list_files, report_scan
 from tests.rows import TEMPLATE_ROWS, workbooks
 from tests.support import assert_same_rows, data_files, executed_plans, file_writers, stored, tuples, write_tables
@@ -65,6 +66,20 @@ def test_a_catch_up_files_the_rejects_of_both_runs_by_account(spark, tmp_path):
         assert (stored(table, "account", "reason"), file_writers(table)) == (rejects, IN_TASKS)
 
 
+def test_both_runs_of_a_catch_up_type_their_rows_in_methods_that_the_jvm_compiles(spark, data_dir, monkeypatch):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+
+    def store_and_note(rows, *place):
+        if "transaction_date" in rows.columns:
+            limits.append(int(spark.conf.get(setting)))
+        store_step(rows, *place)
+
+    monkeypatch.setattr("foliopost.sinks.scratch.store_step", store_and_note)
+    settings_catch_up(spark, data_dir)
+    assert limits == [8000, 8000]
+    assert spark.conf.get(setting, None) is None
+
+
 def test_small_exports_share_tasks(spark, tmp_path):
     session, n_cores = spark.newSession(), spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
