@@ -28,6 +28,8 @@ from foliopost.folders import MARK_SUCCESS, mounted_path, touch
 FEW_FOLDERS = 100
 
 _BATCH_BYTES, _BATCH_FILES = 4 << 20, 1000
+# Up to so many rows, dictionaries and statistics take more time and room than they save.
+_FEW_ROWS = 100
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -39,9 +41,11 @@ class ParquetFiles:
 
     @staticmethod
     def save(file: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
-        first = next(batches)
-        with pq.ParquetWriter(file, first.schema, store_schema=False) as writer:
-            for batch in chain([first], batches):
+        first, *more = islice(batches, 2)
+        is_long = bool(more) or len(first) > _FEW_ROWS
+        extras = {"use_dictionary": is_long, "write_statistics": is_long}
+        with pq.ParquetWriter(file, first.schema, store_schema=False, **extras) as writer:
+            for batch in chain([first], more, batches):
                 writer.write_batch(batch)
 
     @staticmethod

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -26,6 +27,19 @@ def test_unreadable_rows_are_quarantined_and_leave_no_gap_in_the_numbers(spark,
     assert quarantined == [(4, "five", "bad_amount"), (5, "five", "bad_date")]
 
 
+@pytest.mark.parametrize(("n_rows", "batch_rows", "is_long"), [(3, 1000, False), (300, 1000, True), (300, 7, True)])
+def test_only_long_files_get_dictionaries_and_statistics(spark, tmp_path, n_rows, batch_rows, is_long):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    report = sheet(TRANSACTIONS, [("1001", "Pat", "Fund", str(at), "1-1-2024") for at in range(n_rows)])
+    data_dir = write_tables(tmp_path / "in", **workbooks(("007", "Lumpsum_Report", NEW, report)))
+    table = ingest_transaction_reports(session, data_dir, out=str(tmp_path))
+    assert sorted(tuples(table, "row_no", "amount")) == [(at, at) for at in range(n_rows)]
+    (file,) = tmp_path.glob("transactions/account=007/*")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    assert {(column["has_dictionary_page"], column["is_stats_set"]) for column in columns} == {(is_long, is_long)}
+
+
 def test_an_unsound_export_is_named_and_no_older_one_stands_in(spark, tmp_path):
     sound = sheet(SIPS, [("1", "Fund", "500", "1-1-2024", "1-2-2024")])
     misspelled = [[f"{cell} " if cell == "UCC" else cell for cell in row] for row in sound]
