@@ -3,8 +3,9 @@
 import pytest
 
 from foliopost.plans.downloads.ingest import ingest_transaction_reports
-from foliopost.plans.weekly.job import weekly_run
+from foliopost.plans.weekly.job import weekly_run, weekly_run_rejects
 from foliopost.plans.weekly.outputs import reports_to_spool
+from foliopost.plans.weekly.replay import archive_replay
 from foliopost.plans.weekly.resume import weekly_run_resume
 from foliopost.plans.weekly.wider_settings import settings_catch_up
 from foliopost.run import DEFAULT_RUN
@@ -18,6 +19,7 @@ ACCOUNTS = [f"00{number}" for number in range(6)]
 OUTBOX = [(account, *message) for account in ACCOUNTS for message in MESSAGES]
 FILES = [file for account in ACCOUNTS for file in downloads(account)]
 IN_TASKS = {"parquet-cpp-arrow"}
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 @pytest.fixture
@@ -27,6 +29,20 @@ def data_dir(tmp_path, monkeypatch):
     return write_tables(tmp_path / "in", message_templates=TEMPLATE_ROWS, **workbooks(*FILES))
 
 
+@pytest.fixture
+def method_limits(spark, monkeypatch):
+    """The longest generated method that Spark was allowed, each time that typed rows were stored."""
+    limits = []
+
+    def store_and_note(rows, *place):
+        if "transaction_date" in rows.columns:
+            limits.append(int(spark.conf.get(METHOD_LIMIT)))
+        store_step(rows, *place)
+
+    monkeypatch.setattr("foliopost.sinks.scratch.store_step", store_and_note)
+    return limits
+
+
 def test_the_spool_is_made_from_one_reading_of_the_outbox(spark, tmp_path, data_dir):
     with executed_plans(spark) as plans:
         spool = reports_to_spool(spark, data_dir, out=str(tmp_path / "out"))
@@ -66,18 +82,16 @@ def test_a_catch_up_files_the_rejects_of_both_runs_by_account(spark, tmp_path):
         assert (stored(table, "account", "reason"), file_writers(table)) == (rejects, IN_TASKS)
 
 
-def test_both_runs_of_a_catch_up_type_their_rows_in_methods_that_the_jvm_compiles(spark, data_dir, monkeypatch):
-    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+def test_both_runs_of_a_catch_up_type_their_rows_in_methods_that_the_jvm_compiles(spark, data_dir, method_limits):
+    settings_catch_up(spark, data_dir)
+    assert method_limits == [8000, 8000]
+    assert spark.conf.get(METHOD_LIMIT, None) is None
 
-    def store_and_note(rows, *place):
-        if "transaction_date" in rows.columns:
-            limits.append(int(spark.conf.get(setting)))
-        store_step(rows, *place)
 
-    monkeypatch.setattr("foliopost.sinks.scratch.store_step", store_and_note)
-    settings_catch_up(spark, data_dir)
-    assert limits == [8000, 8000]
-    assert spark.conf.get(setting, None) is None
+@pytest.mark.parametrize("job", [weekly_run, weekly_run_rejects, weekly_run_resume, archive_replay])
+def test_the_weekly_jobs_type_their_rows_in_methods_that_the_jvm_compiles(spark, data_dir, method_limits, job):
+    job(spark, data_dir)
+    assert set(method_limits) == {8000}
 
 
 def test_small_exports_share_tasks(spark, tmp_path):
