sent_ledger_merge: shuffle only what will be mailed

Symptom: The catch-up wrote and read 276 MB of shuffle for 0.08 GB of input.
Evidence: Every due row met its client first, and 878,415 joined rows with all their columns (119 MB) were shuffled again before the ledger cut them to 247,028 new items.
Fix: Drop known items and the columns no message uses before the client join. The ledger is summed up once, and that table serves both the filter and the merge.
Effect: at 1 GB of input CPU 563 -> 500 s, shuffle 2.94 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.98 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 440 -> 252 MB; at 6 GB of input CPU 2135 -> 1627 s, shuffle 17.76 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 7.61 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 573 -> 470 MB; with hot keys, at 1 GB of input CPU 644 -> 460 s, shuffle 2.91 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.98 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 491 -> 252 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliopost.functions.dates import moment
-from foliopost.operators.messages import distinct_items
+from foliopost.operators.messages import ITEM_FIELDS, distinct_items
 from foliopost.operators.selection import LEDGER_ITEM, due_ever
 from foliopost.run import DEFAULT_RUN, Run
 from foliopost.sinks.batches import BatchTable, KeyedTable
@@ -16,6 +16,7 @@ from foliopost.sources.tables import read_table, read_templates
 CATCH_UP_RUN = DEFAULT_RUN.shifted(1)
 
 _LEDGER = "account string, product string, ref_no long, first_sent_at timestamp_ntz, n_sends long, is_caught_up boolean"
+_MAILED = (*LEDGER_ITEM, "ucc", "investor", "email", "client_pos", "row_pos", *ITEM_FIELDS)
 
 
 def sent_ledger_merge(
@@ -40,12 +41,21 @@ def sent_ledger_merge(
     sent = sends.groupBy(*item).agg(
         F.min("sent_at").alias("first_sent_at"), F.count("*").alias("n_sends"), F.lit(False).alias("is_caught_up")
     )
-    known = sends.select(*item).union(stored.select(*item)).distinct()
     with Scratch(spark) as scratch:
-        new = scratch.keep(distinct_items(book.clients, due_ever(book, run)).join(known, item, "left_anti"))
+        # Summed up once for both uses. Joining a stored table also leaves Spark free to split a much-repeated item.
+        sent = scratch.keep(sent)
+        unconfirmed = _without_known(due_ever(book, run), sent.select(*item).union(stored.select(*item)))
+        new = scratch.keep(distinct_items(book.clients, unconfirmed).select(*_MAILED))
         messages = batch_outbox(new, read_templates(spark, data_dir), f"catch-up-{batch}", page_items)
         BatchTable(spark, f"{out}/catch_up_outbox", messages.schema).write(messages, batch)
         caught_up = new.select(*item, moment(run.as_of), F.lit(1), F.lit(True))
         ledger.write(sent.join(stored, sent.columns, "left_anti").union(caught_up), batch)
     is_new = F.col("is_caught_up") & (F.col("first_sent_at") == moment(run.as_of))
     return ledger.read().select(*item, "first_sent_at", "n_sends", is_new.alias("is_new"))
+
+
+def _without_known(due: DataFrame, known: DataFrame) -> DataFrame:
+    """The due rows of the items that ``known`` lacks. An item keeps all its deliveries or none."""
+    # Spark would run an anti-join once per product, and read the known items for each.
+    marked = due.join(known.withColumn("is_known", F.lit(True)), list(LEDGER_ITEM), "left")
+    return marked.where(F.isnull("is_known")).drop("is_known")

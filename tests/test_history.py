@@ -84,3 +84,37 @@ def test_the_catch_up_takes_in_what_the_ledger_gains_between_calls(spark, tmp_pa
     later = call(fund_transactions=[purchase(2, "1")], sent_ledger=[sent | {"ref_no": number} for number in (2, 9, 77)])
     assert later == [(0, 1, True), (1, 1, True), (2, 1, False), (9, 2, False), (77, 1, False)]
     assert stored(tmp_path / "catch_up_outbox", "ref_nos") == [([0],), ([1],)]
+
+
+def test_the_catch_up_confirms_the_last_reachable_delivery_among_null_and_repeated_rows(many_tasks, tmp_path):
+    sent = {"account": "007", "product": "lumpsum", "sent_at": datetime(2024, 1, 22, 9)}
+    known = [purchase(1, "1"), purchase(2, "2", order_no=1)]
+    moved = [purchase(3, "1"), purchase(4, "2", "30000", order_no=3, scheme=None)]
+    moved += [purchase(position, ucc, order_no=3) for position, ucc in enumerate(["3", "unlisted", " ", None], 5)]
+    unnumbered = [purchase(9, "1", order_no=None), purchase(10, "1", "40000", order_no=None)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        client_list=[client(1, "1"), client(2, "2"), client(3, "3", email=None), client(4, None)] * 2,
+        sip_register=[sip(1, "1")],
+        fund_transactions=[*known, *moved, *unnumbered, purchase(11, "1", account=None)] * 2,
+        sent_ledger=[sent | {"ref_no": number} for number in (1, 1, None)],
+        message_templates=TEMPLATE_ROWS,
+    )
+    ledger = sent_ledger_merge(many_tasks, data_dir, out=str(tmp_path))
+    assert tuples(ledger.orderBy("product", "ref_no", "is_new"), "product", "ref_no", "n_sends", "is_new") == [
+        ("lumpsum", None, 1, False),
+        ("lumpsum", None, 1, True),
+        ("lumpsum", 1, 2, False),
+        ("lumpsum", 3, 1, True),
+        ("sip", 1, 1, True),
+    ]
+    bodies = ["Client 1:[1 Fund 40,000.00].", "Client 1:[1 Fund 500].", "Client 2:[1  30,000.00]."]
+    assert stored(tmp_path / "catch_up_outbox", "body_html") == [(body,) for body in bodies]
+
+
+def test_the_catch_up_starts_from_empty_tables(many_tasks, tmp_path):
+    def call(**tables):
+        return tuples(sent_ledger_merge(many_tasks, write_tables(tmp_path / "in", **tables)), "ref_no", "is_new")
+
+    assert call(message_templates=TEMPLATE_ROWS) == []
+    assert call(client_list=[client(1, "1")], sip_register=[sip(1, "1")]) == [(1, True)]

@@ -8,6 +8,7 @@ from foliopost.operators.messages import run_items
 from foliopost.plans.confirmations.letters import lumpsum_confirmations
 from foliopost.plans.downloads.files import file_catalog, latest_files
 from foliopost.plans.downloads.ingest import ingest_client_reports, ingest_sip_reports, ingest_transaction_reports
+from foliopost.plans.ledger.catch_up import sent_ledger_merge
 from foliopost.plans.weekly.job import weekly_run
 from foliopost.run import DEFAULT_RUN
 from foliopost.sources.feed import read_feed
@@ -49,3 +50,13 @@ def test_listings_never_read_file_contents(many_tasks, samples):
 
 def test_the_newest_files_are_picked_before_the_shuffle(many_tasks, samples):
     assert re.search("WindowGroupLimit .* Partial", final_plan(latest_files(many_tasks, str(samples / "sf0.001"))))
+
+
+def test_the_catch_up_drops_known_items_and_unused_columns_before_the_client_join(many_tasks, samples):
+    with executed_plans(many_tasks) as plans:
+        sent_ledger_merge(many_tasks, str(samples / "sf0.001"))
+    (choosing,) = (plan for plan in plans if "client_list" in plan)
+    first_join, second_join = re.findall("^SortMergeJoin.*", choosing, re.MULTILINE)
+    assert "ref_no" in first_join and "ucc" in second_join
+    assert not re.search("(mobile|status)#", choosing)
+    assert len(re.findall("^Scan .*sent_ledger.parquet", "\n".join(plans), re.MULTILINE)) == 1
