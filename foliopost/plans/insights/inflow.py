@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliopost.functions.amounts import parse_amount, total
+from foliopost.functions.amounts import AMOUNT, parse_amount, total
 from foliopost.functions.dates import parse_day, week_start
 from foliopost.functions.text import ascii_upper, is_filled, null_if_blank
 from foliopost.operators.joins import CLIENT, INVESTOR, cohort_rows, current_contacts, has_contact, with_code
@@ -84,14 +84,17 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str, minimums: Sequence
 
 def split_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The weeks in which a client invests the minimum or more in smaller pieces, and so gets no confirmation."""
+    # An order that reaches the minimum rules out its week, so its exact amount and its scheme needn't be shuffled.
+    amount = F.least("amount", F.ceil(F.lit(run.minimum))).cast(AMOUNT)
+    scheme = F.when(F.col("amount") < run.minimum, null_if_blank("scheme"))
     weeks = (
         with_code(read_settled_purchases(spark, data_dir, run))
         .groupBy(*CLIENT, week_start("txn_date").alias("week_start"))
         .agg(
             F.count("*").alias("n_orders"),
-            total("amount").alias("total"),
-            F.max("amount").alias("largest"),
-            F.count_distinct(null_if_blank("scheme")).alias("n_schemes"),
+            total(amount).alias("total"),
+            F.max(amount).alias("largest"),
+            F.count_distinct(scheme).alias("n_schemes"),
         )
     )
     return weeks.where((F.col("total") >= run.minimum) & (F.col("largest") < run.minimum))

@@ -124,6 +124,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run a DataFrame and give the uncompressed size of all the rows that it shuffled."""
+
+    def from_node(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return from_node(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(from_node(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return from_node(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that, after the block, holds the final plan of every query that ran in it, as lines of operators."""

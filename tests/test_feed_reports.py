@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -13,6 +14,7 @@ from foliopost.plans.models.forecast import message_volume_forecast
 from foliopost.plans.quality import clients as client_quality
 from foliopost.plans.quality.bounces import undeliverable_clients
 from foliopost.plans.quality.feed import confirmation_funnel, unusual_purchases, weekly_window_gaps
+from foliopost.run import Run
 from foliopost.streaming.confirmations import stream_overdue_confirmations
 from foliopost.streaming.feed import stream_feed_health
 from tests.rows import TEMPLATE_ROWS, client, purchase, sip
@@ -265,6 +267,25 @@ def test_split_purchases_reach_the_minimum_only_together(run_job):
     assert found == [("1", 2, 10000, Decimal("9999.99"), 1)]
 
 
+def test_split_purchases_pass_over_null_cells_and_repeated_rows(run_job):
+    figures = "account n_orders total largest n_schemes"
+    assert run_job(inflow.split_purchases, figures) == []
+    purchases = [purchase(n, "1", "4000", scheme=scheme) for n, scheme in enumerate(["Fund", "Fund", "fund", None])]
+    purchases += [purchase(4, "1", None), purchase(5, "1", transaction_date=None), purchase(6, "1", txn_type=None)]
+    purchases += [purchase(7, "1", order_no=None), purchase(8, "1", "1", order_no=None)]
+    purchases += [purchase(n, None, "6000") for n in (9, 10)]
+    purchases += [purchase(n, "1", "6000", account=None, scheme=None) for n in (11, 12)]
+    found = run_job(inflow.split_purchases, figures, purchases=purchases * 2)
+    assert found == [(None, 2, 12000, 6000, 0), ("007", 5, 16001, 4000, 2)]
+
+
+@pytest.mark.parametrize("minimum", ["99.51", "99.501"])
+def test_one_order_of_a_fractional_minimum_rules_out_its_week(run_job, minimum):
+    purchases = list(map(purchase, range(6), "112233", ["99.50", "1", "99.51", "1", "5000", "1"]))
+    job = partial(inflow.split_purchases, run=Run(RUN, minimum=Decimal(minimum)))
+    assert run_job(job, "ucc total largest", purchases=purchases) == [("1", Decimal("100.50"), Decimal("99.50"))]
+
+
 def test_reminders_cover_the_coming_seven_days_of_plans_as_last_delivered(run_job):
     starts = [("22-01-2024 23:59", "1"), ("23-01-2024", "20"), ("29-01-2024 23:59", " "), ("30-01-2024", "300")]
     starts += [("25-01-2024", "unreadable"), ("25-01-2024", "4000")]

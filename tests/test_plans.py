@@ -8,11 +8,13 @@ from foliopost.operators.messages import run_items
 from foliopost.plans.confirmations.letters import lumpsum_confirmations
 from foliopost.plans.downloads.files import file_catalog, latest_files
 from foliopost.plans.downloads.ingest import ingest_client_reports, ingest_sip_reports, ingest_transaction_reports
+from foliopost.plans.insights.inflow import split_purchases
 from foliopost.plans.ledger.catch_up import sent_ledger_merge
 from foliopost.plans.weekly.job import weekly_run
 from foliopost.run import DEFAULT_RUN
 from foliopost.sources.feed import read_feed
-from tests.support import executed_plans, final_plan
+from tests.rows import purchase
+from tests.support import executed_plans, final_plan, shuffled_bytes, write_tables
 
 
 def test_items_read_only_what_they_need_and_parse_each_date_once(many_tasks, samples):
@@ -60,3 +62,12 @@ def test_the_catch_up_drops_known_items_and_unused_columns_before_the_client_joi
     assert "ref_no" in first_join and "ucc" in second_join
     assert not re.search("(mobile|status)#", choosing)
     assert len(re.findall("^Scan .*sent_ledger.parquet", "\n".join(plans), re.MULTILINE)) == 1
+
+
+def test_the_schemes_of_large_orders_add_nothing_to_the_search_for_split_purchases(many_tasks, tmp_path):
+    def shuffled(n_schemes):
+        purchases = [purchase(n, "1", scheme=f"Fund {n % n_schemes:03}") for n in range(200)]
+        data_dir = write_tables(tmp_path / str(n_schemes), fund_transactions=purchases)
+        return shuffled_bytes(split_purchases(many_tasks, data_dir))
+
+    assert shuffled(200) == shuffled(1) > 0
