threshold_sensitivity: count each purchase in one band

Symptom: The report wrote and read 80 MB of shuffle for 0.06 GB of input.
Evidence: Each client's week carried a count and a sum for all six minimums through two shuffles, of 37 and 34 MB.
Fix: Count a purchase only under the greatest minimum it reaches, and add these bands up per minimum once they are weekly totals. Purchases are still summed before the client join, so a busy client brings only a row per week and band.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 264 -> 249 s, shuffle 0.84 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 202 MB; at 6 GB of input CPU 993 -> 774 s, shuffle 4.91 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 562 -> 453 MB; with hot keys, at 1 GB of input CPU 289 -> 250 s, shuffle 0.84 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 202 MB.

@@ -55,18 +55,24 @@ def weekly_inflow_rollup(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str, minimums: Sequence[int] = TRIAL_MINIMUMS) -> DataFrame:
-    """The lump-sum messages, items and money that each week would bring under other minimum amounts."""
+    """The lump-sum messages, items and money that each week would bring under other minimum amounts.
 
-    def reaching(minimum: int) -> Column:
-        amount = F.when(F.col("amount") >= minimum, F.col("amount"))
-        return F.struct(
-            F.lit(minimum).cast("long").alias("minimum"), F.count(amount).alias("n_rows"), total(amount).alias("total")
-        )
+    A purchase is counted only in its *band*: the greatest minimum that it reaches, or null. A client's messages are
+    counted in their top band of the week. Each minimum then sums up the week's bands from its own upwards.
+    """
+
+    def reaching(figure: str) -> Column:
+        return F.when(F.col("band") >= F.col("minimum"), F.col(figure)).otherwise(0)
 
     transactions = computed_once(read_transactions(spark, data_dir), "txn_date", "amount")
     purchases = transactions.where(is_purchase() & F.isnotnull("txn_date") & F.isnotnull("amount"))
-    client_weeks = purchases.groupBy(*CLIENT, week_start("txn_date").alias("week_start")).agg(
-        F.array(*map(reaching, minimums)).alias("trials")
+    band = F.coalesce(*(F.when(F.col("amount") >= minimum, minimum) for minimum in sorted(minimums, reverse=True)))
+    client_bands = (
+        purchases.groupBy(*CLIENT, week_start("txn_date").alias("week_start"), band.alias("band"))
+        .agg(F.count("*").alias("n_rows"), total("amount").alias("total"))
+        # One shuffle serves the window and the join. Even the busiest client has only a row per week and band here.
+        .repartition(*CLIENT)
+        .withColumn("top_band", F.max("band").over(Window.partitionBy(*CLIENT, "week_start")))
     )
     listings = (
         with_code(read_clients(spark, data_dir))
@@ -74,11 +80,20 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str, minimums: Sequence
         .groupBy(*CLIENT)
         .agg(F.count("*").alias("n_listings"), F.count_distinct("investor").alias("n_names"))
     )
-    trials = client_weeks.join(listings, list(CLIENT)).select("week_start", "n_listings", "n_names", F.inline("trials"))
-    return trials.groupBy("week_start", "minimum").agg(
-        F.sum(F.when(F.col("n_rows") > 0, F.col("n_names")).otherwise(0)).alias("n_messages"),
-        F.sum(F.col("n_rows") * F.col("n_listings")).alias("n_items"),
-        total(F.col("total") * F.col("n_listings")).alias("total"),
+    week_bands = (
+        client_bands.join(listings, list(CLIENT))
+        .groupBy("week_start", "band")
+        .agg(
+            F.sum(F.when(F.col("band") == F.col("top_band"), F.col("n_names")).otherwise(0)).alias("n_messages"),
+            F.sum(F.col("n_rows") * F.col("n_listings")).alias("n_items"),
+            total(F.col("total") * F.col("n_listings")).alias("total"),
+        )
+    )
+    trials = week_bands.withColumn("minimum", F.explode(F.lit(list(minimums))))
+    return trials.groupBy("week_start", F.col("minimum").cast("long").alias("minimum")).agg(
+        F.sum(reaching("n_messages")).alias("n_messages"),
+        F.sum(reaching("n_items")).alias("n_items"),
+        total(reaching("total")).alias("total"),
     )
 
 

@@ -260,6 +260,23 @@ def test_each_minimum_includes_itself_and_a_week_of_blank_amounts_gives_zeros(ru
     assert len(found) == 12 and [row for row in found if row[2:] != (0, 0, 0)] == filled
 
 
+def test_minimums_in_any_order_count_repeated_rows_and_pass_over_null_keys(run_job):
+    job = partial(inflow.threshold_sensitivity, minimums=(500, 0, 9000, 100, 700))
+    figures = "minimum n_messages n_items total"
+    assert run_job(job, figures) == []
+    clients = [client(1, "1"), client(1, "1"), client(2, "1", investor="Other"), client(3, "2")]
+    clients += [client(4, "3", email=None), client(5, None), client(6, "1", account=None)]
+    purchases = list(map(purchase, range(7), "1112223", ["100", "800", "-5", None, "499.99", "x", "9000"]))
+    purchases += [purchase(7, None), purchase(8, "1", account=None), purchase(9, "1", transaction_date=None)]
+    assert run_job(job, figures, clients, purchases=purchases * 2) == [
+        (0, 3, 16, Decimal("6399.98")),
+        (100, 3, 14, Decimal("6399.98")),
+        (500, 2, 6, 4800),
+        (700, 2, 6, 4800),
+        (9000, 0, 0, 0),
+    ]
+
+
 def test_split_purchases_reach_the_minimum_only_together(run_job):
     purchases = [purchase(1, "1"), purchase(2, "1", "9999.99", order_no=1), purchase(3, "1", "0.01", scheme=" ")]
     purchases += map(purchase, range(4, 11), "12233  ", ["", "10000", "1", "5000", "4999.99", "6000", "6000"])

@@ -8,12 +8,12 @@ from foliopost.operators.messages import run_items
 from foliopost.plans.confirmations.letters import lumpsum_confirmations
 from foliopost.plans.downloads.files import file_catalog, latest_files
 from foliopost.plans.downloads.ingest import ingest_client_reports, ingest_sip_reports, ingest_transaction_reports
-from foliopost.plans.insights.inflow import split_purchases
+from foliopost.plans.insights.inflow import TRIAL_MINIMUMS, split_purchases, threshold_sensitivity
 from foliopost.plans.ledger.catch_up import sent_ledger_merge
 from foliopost.plans.weekly.job import weekly_run
 from foliopost.run import DEFAULT_RUN
 from foliopost.sources.feed import read_feed
-from tests.rows import purchase
+from tests.rows import client, purchase
 from tests.support import executed_plans, final_plan, shuffled_bytes, write_tables
 
 
@@ -71,3 +71,19 @@ def test_the_schemes_of_large_orders_add_nothing_to_the_search_for_split_purchas
         return shuffled_bytes(split_purchases(many_tasks, data_dir))
 
     assert shuffled(200) == shuffled(1) > 0
+
+
+def test_more_trial_minimums_do_not_widen_what_is_shuffled_per_client(many_tasks, tmp_path):
+    clients, purchases = ([row(n, str(n)) for n in range(1000)] for row in (client, purchase))
+    data_dir = write_tables(tmp_path, client_list=clients, fund_transactions=purchases)
+    one, six = (threshold_sensitivity(many_tasks, data_dir, minimums) for minimums in ([1000], TRIAL_MINIMUMS))
+    assert shuffled_bytes(six) < 1.1 * shuffled_bytes(one)
+
+
+def test_a_busy_client_s_purchases_are_summed_before_any_minimum_is_tried(many_tasks, tmp_path):
+    def shuffled(n_orders):
+        purchases = [purchase(n, "1", str(20000 + n)) for n in range(n_orders)]
+        data_dir = write_tables(tmp_path / str(n_orders), client_list=[client(1, "1")], fund_transactions=purchases)
+        return shuffled_bytes(threshold_sensitivity(many_tasks, data_dir))
+
+    assert shuffled(1000) == shuffled(1) > 0
